@@ -1,0 +1,120 @@
+"""Iterative graph algorithms. Each step is a join and a partial aggregation, so a hub is never one task's."""
+
+from pyspark.sql import DataFrame
+
+from playshelf.functions import named
+from playshelf.functions.predicates import PLAYED
+from playshelf.functions.text import genres_of
+from playshelf.operators.catalog import distinct_games
+from playshelf.operators.skew import lookup, sized
+from playshelf.sources.scratch import concurrently, materialize, materialize_measured, write_scratch
+
+# The residual, relative to each game's own influence, at which the influences count as solved.
+INFLUENCE_TOLERANCE = 2e-5
+MAX_ITERATIONS = 200
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` but the lowest of its component, with that lowest node as its ``root``.
+
+    ``links`` has ``low < high``. Alternating large-star and small-star steps (Kiveris et al., 2014)
+    shorten chains of any length in logarithmically many iterations and never add links.
+    """
+    for _ in range(MAX_ITERATIONS):
+        links = write_scratch(links.distinct())
+        ends = links.selectExpr("stack(2, low, high, high, low) AS (node, neighbor)")
+        nodes, measured = materialize_measured(
+            ends.groupBy("node").agg(*named(root="least(node, min(neighbor))", degree="count(*)")),
+            nodes="count(*)",
+            unsettled="count_if(root < node AND degree > 1)",
+        )
+        if not measured["unsettled"]:
+            return nodes.where("root < node").select("node", "root")
+
+        roots = sized(nodes.selectExpr("node AS low", "root"), measured["nodes"])
+        lifted = lookup(links, roots, ["low"]).selectExpr("root AS low", "high")
+        lowest = sized(lifted.groupBy("high").agg(*named(root="min(low)")), measured["nodes"])
+        links = lookup(lifted, lowest, ["high"]).selectExpr("root AS low", "if(low = root, high, low) AS high")
+    raise RuntimeError(f"Components did not settle in {MAX_ITERATIONS} iterations")
+
+
+def influence(library: DataFrame, jump: float = 0.15) -> DataFrame:
+    """PageRank of games on the walk from game to player to game, with steps in proportion to playtime.
+
+    The ranks solve ``(I - (1 - jump) * walk) x = jump / games``. The walk goes there and back, so the
+    system's eigenvalues lie between ``jump`` and 1, and Chebyshev iteration needs about a quarter of the
+    steps that repeating the walk would.
+    """
+    plays = library.where(PLAYED).selectExpr("user_id", "game_id", "double(playtime_forever) AS minutes")
+
+    def totals(key: str) -> tuple[DataFrame, int]:
+        sums = plays.groupBy(key).agg(*named(total="sum(minutes)", players="count(*)"))
+        frame, measured = materialize_measured(sums, rows="count(*)")
+        return frame, measured["rows"]
+
+    (games, game_count), user_count = concurrently(
+        library.sparkSession, lambda: totals("game_id"), plays.select("user_id").distinct().count
+    )
+
+    def walk(state: DataFrame) -> DataFrame:
+        per_minute = sized(state.selectExpr("game_id", "influence / total AS rate"), game_count)
+        at_users = lookup(plays, per_minute, ["game_id"]).groupBy("user_id")
+        per_minute = sized(at_users.agg(*named(rate="sum(minutes * rate) / sum(minutes)")), user_count)
+        return lookup(plays, per_minute, ["user_id"]).selectExpr("game_id", "minutes * rate AS arriving")
+
+    uniform = 1 / max(game_count, 1)
+    center, radius = (1 + jump) / 2, (1 - jump) / 2
+    carried = {name: f"max({name})" for name in ("players", "total", "influence", "step")}
+    residual = f"{jump * uniform}D + {1 - jump}D * sum(arriving) - max(influence)"
+    state = games.selectExpr("*", f"{uniform}D AS influence", "0D AS step")
+    momentum, gain, ratio = 0.0, 1 / center, radius / center
+    for _ in range(MAX_ITERATIONS):
+        state, measured = materialize_measured(
+            state.unionByName(walk(state), allowMissingColumns=True)
+            .groupBy("game_id")
+            .agg(*named(**carried, residual=residual)),
+            worst="coalesce(max(abs(residual) / greatest(influence, 1e-300)), 0)",
+        )
+        if measured["worst"] <= INFLUENCE_TOLERANCE:
+            return state.select("game_id", "players", "influence")
+        step = f"{momentum}D * step + {gain}D * residual"
+        state = state.selectExpr("game_id", "players", "total", f"influence + {step} AS influence", f"{step} AS step")
+        gain = 2 / (2 * center - radius * ratio)
+        momentum, ratio = ratio * gain * radius / 2, gain * radius / 2
+    raise RuntimeError(f"Influence did not settle in {MAX_ITERATIONS} iterations")
+
+
+def spread_genres(library: DataFrame, catalog: DataFrame, iterations: int = 10) -> DataFrame:
+    """Genre shares for played games without genres, averaged back and forth between games and players.
+
+    Games with genres never change, so what they pass on is worked out once. Only the links to the
+    other games, a small part of all links, take part in the iterations.
+    """
+    known = distinct_games(catalog, "genre").select("game_id", genres_of("genre").alias("genres"))
+    links = lookup(library.where(PLAYED).select("user_id", "game_id"), known, ["game_id"], "left")
+    links = links.selectExpr("*", "genres IS NULL OR size(genres) = 0 AS unknown")
+    users = links.groupBy("user_id").agg(*named(games="count(*)", passes_on="bool_or(unknown)")).where("passes_on")
+    players = links.where("unknown").groupBy("game_id").agg(*named(players="count(*)"))
+    open_links = materialize(
+        lookup(lookup(links.where("unknown"), users, ["user_id"]), players, ["game_id"]).select(
+            "user_id", "game_id", "games", "players"
+        )
+    )
+
+    def mixes(shares: DataFrame, key: str) -> DataFrame:
+        return shares.groupBy(key, "genre").agg(*named(share="sum(share)"))
+
+    def to_games(user_shares: DataFrame) -> DataFrame:
+        reached = lookup(open_links, mixes(user_shares, "user_id"), ["user_id"])
+        return reached.selectExpr("game_id", "genre", "share / players AS share")
+
+    from_known = lookup(links.where("NOT unknown"), users, ["user_id"]).selectExpr(
+        "user_id", "1 / (size(genres) * games) AS share", "explode(genres) AS genre"
+    )
+    shares = constant = materialize(mixes(to_games(from_known), "game_id"))
+    for iteration in range(1, iterations):
+        from_unknown = lookup(open_links, shares, ["game_id"]).selectExpr("user_id", "genre", "share / games AS share")
+        shares = mixes(to_games(from_unknown).unionByName(constant), "game_id")
+        if iteration % 2 == 0:
+            shares = materialize(shares)
+    return shares.where("share > 0")

@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from playshelf.functions import named
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="playshelf-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/playshelf-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage, for results that are read twice or iterated on."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, taking the given SQL aggregates over all rows in the same pass."""
+    observation = Observation()
+    return materialize(frame.observe(observation, *named(**aggregates))), observation.get
+
+
+def write_scratch(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet files, whose true size replaces Spark's estimate.
+
+    A checkpoint keeps the estimate, and in a loop of self-joins that number soon has millions of digits.
+    """
+    path = new_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
