@@ -24,7 +24,7 @@ from playshelf.kernels import taste as kernels
 from playshelf.kernels.arrays import MILLION
 from playshelf.kernels.taste import BINS, CANDIDATE, LISTED_NEIGHBORS, MODEL_TERM, SEED, TERM_SEPARATOR
 from playshelf.operators.seeds import TASTE, Strategy, with_rules
-from playshelf.operators.skew import fan_out, lookup, rank_within, shuffled, top_n
+from playshelf.operators.skew import fan_out, lookup, rank_within, shuffled, sized, top_n
 from playshelf.operators.tfidf import tfidf_fit
 from playshelf.sources.scratch import materialize, materialize_measured
 
@@ -59,9 +59,12 @@ class Matching:
             )
         )
         self._games = games
-        self._tastes, measured = materialize_measured(
-            with_rules(sizes.where("candidate_blocks > 0"), strategies), split="count_if(seed_blocks > 1)"
+        tastes, measured = materialize_measured(
+            with_rules(sizes, strategies).where("gets_list AND candidate_blocks > 0").drop("gets_list"),
+            rows="count(*)",
+            split="count_if(seed_blocks > 1)",
         )
+        self._tastes = sized(tastes, measured["rows"])
         self._any_split = measured["split"] > 0
         if self._any_split:
             self._documents = materialize(documents)

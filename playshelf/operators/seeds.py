@@ -21,7 +21,8 @@ NEIGHBOR_PERCENT = 10
 class Strategy:
     """A term counts if between ``min_df_pct`` and ``max_df_pct`` percent of the seeds contain it.
 
-    With ``min_neighbors`` above 0, users with only a few seeds still get scores.
+    With ``min_neighbors`` above 0, users with only a few seeds still get scores. Users with fewer than
+    ``min_seeds`` get no list at all.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Strategy:
     min_df_pct: int
     max_df_pct: int
     min_neighbors: int = 0
+    min_seeds: int = 0
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -41,7 +43,7 @@ def by_playtime(percent: int = TOP_PLAYTIME_PERCENT) -> Strategy:
 
 BY_PLAYTIME = by_playtime()
 BY_COMPLETED = Strategy("completed", completed, 5, 50)
-BY_RECENT = Strategy("recent", recently_played, 5, 50, min_neighbors=1)
+BY_RECENT = Strategy("recent", recently_played, 5, 50, min_neighbors=1, min_seeds=1)
 STRATEGIES = (BY_PLAYTIME, BY_COMPLETED, BY_RECENT)
 
 
@@ -92,4 +94,5 @@ def with_rules(tastes: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
         f"{neighbors('seeds')} AS k",
         f"{neighbors('greatest(seeds - 1, 0)')} AS k_if_seed",
         f"if({setting('min_neighbors')} > 0, 0D, NULL) AS idle_score",
+        f"seeds >= {setting('min_seeds')} AS gets_list",
     )

@@ -7,7 +7,7 @@ FROM (
            coalesce(string_agg(seed_id, ',' ORDER BY place) FILTER (place <= least(k, 5)), '') AS similar_to
     FROM (
         SELECT *, least(seeds - is_seed::INT, greatest(min_k, (seeds - is_seed::INT) // 10)) AS k
-        FROM counted_members WHERE is_candidate
+        FROM counted_members WHERE is_candidate AND (seeds > 0 OR strategy <> 'recent')
     )
     LEFT JOIN seed_similarities USING (user_id, strategy, game_id)
     GROUP BY user_id, strategy, game_id, k, min_k

@@ -3,10 +3,12 @@ WITH library AS (
     SELECT *, true AS refreshed FROM build_library
     UNION ALL BY NAME
     SELECT *, false AS refreshed FROM owned_games WHERE user_id NOT IN (SELECT user_id FROM build_library)
+), pages AS (
+    SELECT * FROM store_pages ANTI JOIN dead_letters USING (game_id)
 ), checked AS (
     SELECT *,
-           game_id IN (SELECT game_id FROM game_details UNION SELECT game_id FROM store_pages WHERE outcome = 'ok') AS known,
-           game_id IN (SELECT game_id FROM dead_letters UNION SELECT game_id FROM store_pages WHERE outcome = 'rejected') AS lost
+           game_id IN (SELECT game_id FROM game_details UNION SELECT game_id FROM pages WHERE outcome = 'ok') AS known,
+           game_id IN (SELECT game_id FROM dead_letters UNION SELECT game_id FROM pages WHERE outcome = 'rejected') AS lost
     FROM library
 )
 SELECT user_id, refreshed, count(*) AS games,

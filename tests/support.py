@@ -144,7 +144,7 @@ def run_sql(folder, statement: str) -> pa.Table:
 def rows_of(result, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list of tuples, in a fixed order."""
     if isinstance(result, DataFrame):
-        result = result.toArrow()
+        result = (result.select(*columns) if columns else result).toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(result[column].to_pylist() for column in columns or result.column_names))
     return sorted(map(tuple, result), key=_order)
