@@ -21,6 +21,11 @@ def fields_of(line: str) -> Column:
     )
 
 
+def leading_number(line: str) -> str:
+    """SQL for ``number_field`` of a line's first field, without splitting the rest of the line."""
+    return rf"""try_cast(regexp_extract({line}, r'\A("?) *([0-9]{{1,18}}) *\1(,|\z)', 2) AS bigint)"""
+
+
 def text_field(fields: str, position: int) -> str:
     """SQL for the field at a 0-based position; null if it is missing or empty."""
     return f"nullif(get({fields}, {position}), '')"

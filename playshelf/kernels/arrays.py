@@ -1,7 +1,6 @@
 """Array helpers that the kernels share."""
 
 import numpy as np
-import pyarrow as pa
 
 MILLION = 1_000_000
 
@@ -9,7 +8,7 @@ MILLION = 1_000_000
 HALF = 0.50000001
 
 # Cells of a dense matrix that is built for one product.
-DENSE_CELLS = 2_000_000
+DENSE_CELLS = 500_000
 
 
 def to_millionths(values: np.ndarray) -> np.ndarray:
@@ -22,12 +21,6 @@ def places(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(1, len(sorted_keys) + 1) - np.searchsorted(sorted_keys, sorted_keys)
 
 
-def stack(parts: list[tuple], **types: pa.DataType) -> pa.Table:
-    """One table out of parts that each hold an array per column, in the order of ``types``."""
-    columns = zip(*parts) if parts else [()] * len(types)
-    return pa.table(
-        {
-            name: pa.chunked_array([pa.array(chunk, kind) for chunk in chunks], kind)
-            for (name, kind), chunks in zip(types.items(), columns)
-        }
-    )
+def joined(parts: list[tuple], columns: int) -> list[np.ndarray]:
+    """The columns of parts that each hold one array per column."""
+    return [np.concatenate([np.empty(0, np.int64), *(part[i] for part in parts)]) for i in range(columns)]

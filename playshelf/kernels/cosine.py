@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, HALF, MILLION, places, stack, to_millionths
+from playshelf.kernels.arrays import DENSE_CELLS, HALF, MILLION, joined, places, to_millionths
 
 # Small buckets are multiplied together in runs of about this many rows, large ones in strips of it.
 _RUN_ROWS = 96
@@ -31,7 +31,7 @@ def _dot_products(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, rest
     return dots
 
 
-def _close_pairs(table: pa.Table, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _close_pairs(table: pa.Table, threshold: int) -> list[np.ndarray]:
     bucket, rest = table["bucket"].to_numpy(), table["rest"].to_numpy()
     run = np.searchsorted(np.sort(bucket), bucket) // _RUN_ROWS
     order = np.lexsort((-rest, run))
@@ -49,7 +49,7 @@ def _close_pairs(table: pa.Table, threshold: int) -> tuple[np.ndarray, np.ndarra
         wanted = (one < other) & (bucket[start + one] == bucket[start + other])
         one, other = one[wanted], other[wanted]
         found.append((ids[start + one], ids[start + other], to_millionths(dots[one, other])))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    return joined(found, 3)
 
 
 def best_partners(table: pa.Table, threshold: int, count: int) -> pa.Table:
@@ -62,8 +62,7 @@ def best_partners(table: pa.Table, threshold: int, count: int) -> pa.Table:
     order = order[~repeat]
     order = order[np.lexsort((-similarity[order], games[order]))]
     best = order[places(games[order]) <= count]
-    columns = games[best], partners[best], similarity[best]
-    return stack([columns], game_id=pa.int64(), other_id=pa.int64(), similarity=pa.int64())
+    return pa.table({"game_id": games[best], "other_id": partners[best], "similarity": similarity[best]})
 
 
 def spanning_links(table: pa.Table, threshold: int) -> pa.Table:
@@ -77,4 +76,4 @@ def spanning_links(table: pa.Table, threshold: int) -> pa.Table:
         while np.any(roots != roots[roots]):
             roots = roots[roots]
     linked = ids != ids[roots]
-    return stack([(ids[roots][linked], ids[linked])], low=pa.int64(), high=pa.int64())
+    return pa.table({"low": ids[roots][linked], "high": ids[linked]})

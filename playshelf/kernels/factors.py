@@ -4,27 +4,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import places, stack
+from playshelf.kernels.arrays import DENSE_CELLS, joined, places
+
+# The best scores among this many of the longest game vectors rule out nearly all of the other games.
+_LEADING_GAMES = 512
 
 
 def _factors(table: pa.Table) -> np.ndarray:
-    return pc.list_flatten(table["factors"]).to_numpy().astype(np.float64).reshape(len(table), -1)
+    return pc.list_flatten(table["factors"]).to_numpy().reshape(len(table), -1)
 
 
 def best_games(table: pa.Table, count: int) -> pa.Table:
     """Each user's ``count`` highest-scoring games in the tile that reach ``floor`` and aren't in ``played``."""
     users = table.filter(table["is_user"])
-    games = table.filter(pc.invert(table["is_user"])).sort_by("id")
-    game_ids, floors, played = games["id"].to_numpy(), users["floor"].to_numpy(), users["played"].combine_chunks()
-    scores = _factors(users) @ _factors(games).T
-    scores[pc.list_parent_indices(played).to_numpy(), np.searchsorted(game_ids, played.flatten().to_numpy())] = -np.inf
-
-    hopeful = np.flatnonzero(scores.max(axis=1) >= floors)
-    scores, last = scores[hopeful], max(len(games) - count, 0)
-    needed = np.maximum(np.partition(scores, last, axis=1)[:, last], floors[hopeful])
-    row, column = np.nonzero(scores >= needed[:, None])
-    order = np.lexsort((-scores[row, column], row))
-    best = order[places(row[order]) <= count]
-    row, column = row[best], column[best]
-    columns = users["id"].to_numpy()[hopeful[row]], game_ids[column], scores[row, column]
-    return stack([columns], user_id=pa.int64(), game_id=pa.int64(), score=pa.float64())
+    games = table.filter(pc.invert(table["is_user"])).sort_by([("norm", "descending")])
+    tastes, traits, floors, game_ids = _factors(users), _factors(games).T, users["floor"].to_numpy(), games["id"]
+    played = users["played"].combine_chunks()
+    played_rows, played_columns = pc.list_parent_indices(played), pc.index_in(played.flatten(), game_ids)
+    played_rows, played_columns, game_ids = map(np.asarray, (played_rows, played_columns, game_ids))
+
+    parts, height = [], max(DENSE_CELLS // len(games), 1)
+    for start in range(0, len(users), height):
+        scores, needed = tastes[start : start + height] @ traits, floors[start : start + height]
+        cells = slice(*played_rows.searchsorted([start, start + height]))
+        scores[played_rows[cells] - start, played_columns[cells]] = -np.inf
+        if count <= len(games):
+            needed = np.maximum(needed, np.partition(scores[:, : _LEADING_GAMES + count], -count)[:, -count])
+        row, column = np.divmod(np.flatnonzero(scores >= needed[:, None]), len(games))
+        order = np.lexsort((game_ids[column], -scores[row, column], row))
+        best = order[places(row[order]) <= count]
+        parts.append((start + row[best], game_ids[column[best]], scores[row[best], column[best]]))
+    rows, found, scores = joined(parts, 3)
+    return pa.table({"user_id": users["id"].take(rows), "game_id": found, "score": scores})

@@ -1,7 +1,5 @@
 """Latent tastes from playtime, by implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008)."""
 
-import sys
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +12,10 @@ from playshelf.operators.skew import fan_out, lookup, rank_within, task_count, t
 from playshelf.sources.scratch import materialize, materialize_measured
 
 _NORM = "sqrt(aggregate(factors, 0D, (sum, x) -> sum + double(x) * x))"
-_ANY_SCORE = f"{-sys.float_info.max}D"
-_BEST_FIRST = "score DESC, game_id"
+_ANY_SCORE = "-3e38F"
+
+# Factors are far shorter than descriptions, so a tile takes this many times more of them.
+_TILE_SCALE = 8
 
 
 def _numbered(plays: DataFrame, key: str) -> DataFrame:
@@ -58,7 +58,7 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
     Games are put in blocks by falling norm. The first block gives every user a score to beat, and a
     later block is searched only for the users whose norm times its longest norm could reach that.
     """
-    block_rows = settings.TILE_ROWS.of(games)
+    block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
     by_norm = rank_within(
         games.selectExpr("*", f"{_NORM} AS norm", "size(factors) AS width"), ["width"], [F.desc("norm"), F.asc("game_id")]
     )
@@ -73,12 +73,12 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
 
     if last_block := measured["last_block"]:
         found = materialize(found)
-        floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, min(score), NULL)"))
+        floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, float(min(score)), NULL)"))
         # Norms are read off at blocks 1, 2, 4 and so on, which keeps their list short.
         starts = [2**power for power in range(last_block.bit_length())]
         norms = games.selectExpr(*(f"max(if(block = {start}, norm, 0))" for start in starts)).first()
         reach = " ".join(
-            f"WHEN {norm}D * norm + 1e-9 < floor THEN {start - 1}" for start, norm in zip(starts, norms)
+            f"WHEN {norm}D * norm * 1.0001 < floor THEN {start - 1}" for start, norm in zip(starts, norms)
         )
         requests = (
             users.join(floors, "user_id", "left")
@@ -87,17 +87,18 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
             .where("block > 0")
         )
         found = found.unionByName(_search(requests, games, played, n))
-    return top_n(found, ["user_id"], _BEST_FIRST, n).select("user_id", "rank", "game_id", "score")
+    return top_n(found, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
 
 
 def _search(requests: DataFrame, games: DataFrame, played: DataFrame, n: int) -> DataFrame:
     """For each requested user and block, the user's ``n`` best games in that block."""
-    loads = requests.groupBy("block").agg(*named(parts=f"ceil(count(*) / {settings.TILE_ROWS.of(games)})"))
+    block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
+    loads = requests.groupBy("block").agg(*named(parts=f"ceil(count(*) / {block_rows})"))
     users = lookup(requests.join(played, ["user_id", "block"], "left"), loads, ["block"]).selectExpr(
         "block", "pmod(xxhash64(user_id), parts) AS part", "true AS is_user", "user_id AS id", "factors", "floor", "played"
     )
     copies = lookup(games, loads, ["block"]).selectExpr(
-        "block", "explode(sequence(0L, parts - 1)) AS part", "false AS is_user", "game_id AS id", "factors"
+        "block", "explode(sequence(0L, parts - 1)) AS part", "false AS is_user", "game_id AS id", "factors", "norm"
     )
     tiles = fan_out(users.unionByName(copies, allowMissingColumns=True), "block", "part").groupBy("block", "part")
     return tiles.applyInArrow(lambda tile: best_games(tile, n), "user_id bigint, game_id bigint, score double")

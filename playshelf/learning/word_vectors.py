@@ -14,8 +14,12 @@ from playshelf.sources.scratch import materialize, materialize_measured
 MAX_VOCABULARY = 250_000
 MIN_OCCURRENCES = 5
 
+# A catalog with fewer tokens than this is read several times, but no more than MAX_PASSES.
+TRAINING_TOKENS = 1_000_000
+MAX_PASSES = 8
 
-def fit(documents: DataFrame, dimensions: int = 32, passes: int = 4) -> Word2VecModel | None:
+
+def fit(documents: DataFrame, dimensions: int = 32) -> Word2VecModel | None:
     """Word vectors learned from all descriptions; None if no word occurs often enough."""
     counts = documents.selectExpr("explode(tokens) AS word").groupBy("word").count()
     tokens, commonest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
@@ -27,7 +31,7 @@ def fit(documents: DataFrame, dimensions: int = 32, passes: int = 4) -> Word2Vec
         outputCol="vector",
         vectorSize=dimensions,
         minCount=min_count,
-        maxIter=passes,
+        maxIter=min(TRAINING_TOKENS // tokens + 1, MAX_PASSES),
         stepSize=0.05,
         numPartitions=task_count(documents),
         seed=RANDOM_SEED,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.functions.text import singular
-from playshelf.operators.seeds import TASTE
-from playshelf.operators.skew import fan_out, lookup, shuffled, top_n
-from playshelf.sources.scratch import materialize
+from playshelf.operators.seeds import TASTE, seed_texts
+from playshelf.operators.skew import LookupTable, lookup, top_n
+from playshelf.sources.scratch import concurrently, materialize
 
 CLOUD_SIZE = 200
 
@@ -16,27 +16,25 @@ PHRASE_THRESHOLD = 30.0
 _NUMBER = r"r'\A[0-9]+\z'"
 
 
-def _seed_texts(seeds: DataFrame, documents: DataFrame) -> DataFrame:
-    return fan_out(lookup(seeds.select(*TASTE, "game_id"), shuffled(documents), ["game_id"]), "user_id", "game_id")
+def _seed_words(seeds: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each seed's ``words`` in order, with '' in the place of numbers and of blanked tokens."""
+    text = f"array_join(transform(tokens, word -> if(NOT word RLIKE {_NUMBER}, word, '')), ' ')"
+    texts = seed_texts(seeds, documents.selectExpr("game_id", f"{text} AS text"), "octet_length(text)")
+    return texts.selectExpr(*TASTE, "split(text, ' ') AS words")
 
 
 def _folded_words(texts: DataFrame) -> DataFrame:
     """Occurrences per taste and ``stem``. The ``word`` shown is the singular if that occurs, else the plural."""
     return (
-        texts.selectExpr(*TASTE, "inline_outer(words)")
-        .where("word IS NOT NULL")
+        texts.selectExpr(*TASTE, "explode_outer(words) AS word")
+        .where("word != ''")
+        .selectExpr("*", f"{singular('word')} AS stem")
         .groupBy(*TASTE, "stem")
         .agg(*named(occurrences="count(*)", has_singular="bool_or(word = stem)"))
         .selectExpr(*TASTE, "stem", "if(has_singular, stem, concat(stem, 's')) AS word", "occurrences")
     )
 
 
-def _with_stems(documents: DataFrame) -> DataFrame:
-    """Each token as a struct of ``word`` and ``stem``; null for numbers and blanked tokens."""
-    entry = f"if(NOT word RLIKE {_NUMBER}, struct(word AS word, {singular('word')} AS stem), NULL)"
-    return documents.selectExpr("game_id", f"transform(tokens, word -> {entry}) AS words")
-
-
 def _largest(entries: DataFrame, label: str, size: int) -> DataFrame:
     order = f"occurrences DESC, {label}"
     highest = f"first(occurrences) OVER (PARTITION BY user_id, strategy ORDER BY {order})"
@@ -45,7 +43,7 @@ def _largest(entries: DataFrame, label: str, size: int) -> DataFrame:
 
 def word_frequencies(seeds: DataFrame, documents: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     """Each taste's commonest words, without numbers and with plurals folded, weighed against the commonest."""
-    words = _folded_words(_seed_texts(seeds, _with_stems(documents)))
+    words = _folded_words(_seed_words(seeds, documents))
     return _largest(words, "word", size).select(*TASTE, "rank", "word", "occurrences", "weight")
 
 
@@ -58,22 +56,26 @@ def phrase_frequencies(
     can form a phrase. A pair is one if it occurs more often than its words' counts explain, with a
     ``likelihood`` ratio above ``threshold``. Its occurrences then no longer count for the single words.
     """
-    texts = materialize(_seed_texts(seeds, _with_stems(documents)))
-    words = materialize(_folded_words(texts))
-    neighbors = "transform(words, (this, i) -> struct(get(words, i - 1).stem AS head, this.stem AS tail))"
+    texts = _seed_words(seeds, documents)
+    words = _folded_words(texts)
+    repeated, totals = concurrently(
+        seeds.sparkSession,
+        lambda: materialize(words.where("occurrences > 1")),
+        lambda: LookupTable(texts.groupBy(*TASTE).agg(*named(total="sum(size(array_remove(words, '')))")), TASTE),
+    )
     pairs = (
-        texts.selectExpr(*TASTE, f"inline({neighbors})")
-        .where("head != tail")
-        .groupBy(*TASTE, "head", "tail")
+        texts.selectExpr(*TASTE, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (one, other)")
+        .where("one != '' AND other != ''")
+        .groupBy(*TASTE, *named(head=singular("one"), tail=singular("other")))
         .agg(*named(together="count(*)"))
-        .where("together > 1")
+        .where("together > 1 AND head != tail")
     )
     for side in ("head", "tail"):
-        counts = words.selectExpr(*TASTE, f"stem AS {side}", f"word AS {side}_word", f"occurrences AS {side}s")
+        counts = repeated.selectExpr(*TASTE, f"stem AS {side}", f"word AS {side}_word", f"occurrences AS {side}s")
         pairs = lookup(pairs, counts, [*TASTE, side])
     phrases = materialize(
-        lookup(pairs, words.groupBy(*TASTE).agg(*named(total="sum(occurrences)")), TASTE)
-        .where("together / heads > tails / total")
+        totals.attach(pairs)
+        .where("together / heads > try_divide(tails, total)")
         .selectExpr("*", f"round({_log_likelihood()}, 6) AS likelihood")
         .where(f"likelihood > {threshold:f}")
     )
@@ -83,8 +85,10 @@ def phrase_frequencies(
         .groupBy(*TASTE, "stem")
         .agg(*named(absorbed="sum(together)"))
     )
-    singles = words.join(absorbed, [*TASTE, "stem"], "left").selectExpr(
-        *TASTE, "word AS term", "1 AS words", "occurrences - coalesce(absorbed, 0) AS occurrences"
+    singles = (
+        LookupTable(absorbed, [*TASTE, "stem"], "octet_length(stem)")
+        .attach(words, "left")
+        .selectExpr(*TASTE, "word AS term", "1 AS words", "occurrences - coalesce(absorbed, 0) AS occurrences")
     )
     doubles = phrases.selectExpr(
         *TASTE, "concat(head_word, ' ', tail_word) AS term", "2 AS words", "together AS occurrences", "likelihood"

@@ -1,18 +1,23 @@
 """Iterative graph algorithms. Each step is a join and a partial aggregation, so a hub is never one task's."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.functions.text import genres_of
 from playshelf.operators.catalog import distinct_games
-from playshelf.operators.skew import lookup, sized
+from playshelf.operators.skew import NARROW_ROW_BYTES, LookupTable, lookup, sized
 from playshelf.sources.scratch import concurrently, materialize, materialize_measured, write_scratch
 
 # The residual, relative to each game's own influence, at which the influences count as solved.
-INFLUENCE_TOLERANCE = 2e-5
+INFLUENCE_TOLERANCE = 1e-4
 MAX_ITERATIONS = 200
 
+# Genres whose shares travel together in one row.
+GENRES_PER_ROW = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the lowest of its component, with that lowest node as its ``root``.
@@ -41,46 +46,50 @@ def connected_components(links: DataFrame) -> DataFrame:
 def influence(library: DataFrame, jump: float = 0.15) -> DataFrame:
     """PageRank of games on the walk from game to player to game, with steps in proportion to playtime.
 
-    The ranks solve ``(I - (1 - jump) * walk) x = jump / games``. The walk goes there and back, so the
-    system's eigenvalues lie between ``jump`` and 1, and Chebyshev iteration needs about a quarter of the
-    steps that repeating the walk would.
+    The ranks solve ``(I - (1 - jump) * walk) x = jump / games``. The walk goes there and back, which makes
+    the system symmetric when games are weighed by their total minutes. So it is solved by conjugate
+    gradients, in about a fifth of the steps that repeating the walk would take. The form is that of
+    Chronopoulos and Gear (1989), whose sums can be taken while a step's result is written.
     """
     plays = library.where(PLAYED).selectExpr("user_id", "game_id", "double(playtime_forever) AS minutes")
-
-    def totals(key: str) -> tuple[DataFrame, int]:
-        sums = plays.groupBy(key).agg(*named(total="sum(minutes)", players="count(*)"))
-        frame, measured = materialize_measured(sums, rows="count(*)")
-        return frame, measured["rows"]
-
-    (games, game_count), user_count = concurrently(
-        library.sparkSession, lambda: totals("game_id"), plays.select("user_id").distinct().count
+    users = LookupTable(plays.groupBy("user_id").agg(*named(user_total="sum(minutes)")), ["user_id"])
+    links = materialize(users.attach(plays).selectExpr("* EXCEPT (user_total)", "minutes / user_total AS chance"))
+    diagonal = f"1 - {1 - jump}D * sum(minutes * chance) / sum(minutes)"
+    games = LookupTable(
+        links.groupBy("game_id").agg(*named(players="count(*)", total="sum(minutes)", diagonal=diagonal)), ["game_id"]
     )
 
-    def walk(state: DataFrame) -> DataFrame:
-        per_minute = sized(state.selectExpr("game_id", "influence / total AS rate"), game_count)
-        at_users = lookup(plays, per_minute, ["game_id"]).groupBy("user_id")
-        per_minute = sized(at_users.agg(*named(rate="sum(minutes * rate) / sum(minutes)")), user_count)
-        return lookup(plays, per_minute, ["user_id"]).selectExpr("game_id", "minutes * rate AS arriving")
-
-    uniform = 1 / max(game_count, 1)
-    center, radius = (1 + jump) / 2, (1 - jump) / 2
-    carried = {name: f"max({name})" for name in ("players", "total", "influence", "step")}
-    residual = f"{jump * uniform}D + {1 - jump}D * sum(arriving) - max(influence)"
-    state = games.selectExpr("*", f"{uniform}D AS influence", "0D AS step")
-    momentum, gain, ratio = 0.0, 1 / center, radius / center
+    def with_product(state: DataFrame) -> DataFrame:
+        """Add ``product``: the system's matrix times the column ``probe``."""
+        rates = sized(state.selectExpr("game_id", "probe / total AS rate"), games.rows)
+        visits = lookup(links, rates, ["game_id"]).groupBy("user_id").agg(*named(visits="sum(minutes * rate)"))
+        arrivals = lookup(links, sized(visits, users.rows), ["user_id"]).selectExpr("game_id", "chance * visits AS back")
+        carried = {name: f"max({name})" for name in state.columns if name != "game_id"}
+        both = state.unionByName(arrivals, allowMissingColumns=True).groupBy("game_id")
+        return both.agg(*named(**carried, product=f"max(probe) - {1 - jump}D * sum(back)"))
+
+    start = f"{jump / max(games.rows, 1)}D AS residual", "0D AS influence", "0D AS direction", "0D AS effect"
+    state, size, step = games.table.selectExpr("*", *start), math.inf, 1.0
     for _ in range(MAX_ITERATIONS):
         state, measured = materialize_measured(
-            state.unionByName(walk(state), allowMissingColumns=True)
-            .groupBy("game_id")
-            .agg(*named(**carried, residual=residual)),
-            worst="coalesce(max(abs(residual) / greatest(influence, 1e-300)), 0)",
+            with_product(state.selectExpr("*", "residual / diagonal AS probe")),
+            size="sum(residual * probe / total)",
+            curvature="sum(product * probe / total)",
+            mass="coalesce(sum(influence), 1)",
+            unsettled=f"count_if(abs(residual) > {INFLUENCE_TOLERANCE}D * influence)",
+        )
+        if not measured["unsettled"]:
+            return state.selectExpr("game_id", "players", f"influence / {measured['mass']}D AS influence")
+        momentum, size = measured["size"] / size, measured["size"]
+        step = size / (measured["curvature"] - momentum * size / step)
+        direction, effect = f"(probe + {momentum}D * direction)", f"(product + {momentum}D * effect)"
+        state = state.selectExpr(
+            *games.table.columns,
+            f"residual - {step}D * {effect} AS residual",
+            f"influence + {step}D * {direction} AS influence",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
         )
-        if measured["worst"] <= INFLUENCE_TOLERANCE:
-            return state.select("game_id", "players", "influence")
-        step = f"{momentum}D * step + {gain}D * residual"
-        state = state.selectExpr("game_id", "players", "total", f"influence + {step} AS influence", f"{step} AS step")
-        gain = 2 / (2 * center - radius * ratio)
-        momentum, ratio = ratio * gain * radius / 2, gain * radius / 2
     raise RuntimeError(f"Influence did not settle in {MAX_ITERATIONS} iterations")
 
 
@@ -90,31 +99,50 @@ def spread_genres(library: DataFrame, catalog: DataFrame, iterations: int = 10)
     Games with genres never change, so what they pass on is worked out once. Only the links to the
     other games, a small part of all links, take part in the iterations.
     """
-    known = distinct_games(catalog, "genre").select("game_id", genres_of("genre").alias("genres"))
-    links = lookup(library.where(PLAYED).select("user_id", "game_id"), known, ["game_id"], "left")
-    links = links.selectExpr("*", "genres IS NULL OR size(genres) = 0 AS unknown")
-    users = links.groupBy("user_id").agg(*named(games="count(*)", passes_on="bool_or(unknown)")).where("passes_on")
-    players = links.where("unknown").groupBy("game_id").agg(*named(players="count(*)"))
-    open_links = materialize(
-        lookup(lookup(links.where("unknown"), users, ["user_id"]), players, ["game_id"]).select(
-            "user_id", "game_id", "games", "players"
-        )
+    games = distinct_games(catalog, "genre").select("game_id", genres_of("genre").alias("genres"))
+    known = LookupTable(games.where("size(genres) > 0"), ["game_id"], "octet_length(string(genres))")
+    links = known.attach(library.where(PLAYED).select("user_id", "game_id"), "left")
+    degrees = links.groupBy("user_id").agg(*named(games="count(*)", unknown="count_if(genres IS NULL)"))
+    open_links = links.where("genres IS NULL")
+    users, unknown, (slots, slot_count, width, parts) = concurrently(
+        library.sparkSession,
+        lambda: LookupTable(degrees.where("unknown > 0"), ["user_id"]),
+        lambda: LookupTable(open_links.groupBy("game_id").agg(*named(players="count(*)")), ["game_id"]),
+        lambda: _genre_slots(known.table),
     )
-
-    def mixes(shares: DataFrame, key: str) -> DataFrame:
-        return shares.groupBy(key, "genre").agg(*named(share="sum(share)"))
-
-    def to_games(user_shares: DataFrame) -> DataFrame:
-        reached = lookup(open_links, mixes(user_shares, "user_id"), ["user_id"])
-        return reached.selectExpr("game_id", "genre", "share / players AS share")
-
-    from_known = lookup(links.where("NOT unknown"), users, ["user_id"]).selectExpr(
-        "user_id", "1 / (size(genres) * games) AS share", "explode(genres) AS genre"
+    open_links = materialize(unknown.attach(users.attach(open_links)).select("user_id", "game_id", "games", "players"))
+    mix_bytes = NARROW_ROW_BYTES + 8 * width
+
+    def summed(rows: DataFrame, key: str, share: str = "mix[{slot}] * weight") -> DataFrame:
+        sums = ", ".join(f"sum({share.format(slot=slot)})" for slot in range(width))
+        return rows.groupBy(key, "part").agg(*named(mix=f"array({sums})"))
+
+    def passed_to_games(user_mixes: DataFrame) -> DataFrame:
+        reached = lookup(open_links, sized(user_mixes, users.rows * parts, mix_bytes), ["user_id"])
+        return reached.selectExpr("game_id", "part", "mix", "1 / players AS weight")
+
+    from_known = users.attach(links).selectExpr("user_id", "size(genres) * games AS among", "explode(genres) AS genre")
+    from_known = lookup(from_known, sized(slots, slot_count), ["genre"])
+    user_mixes = summed(from_known, "user_id", "if(slot = {slot}, 1 / among, 0)")
+    mixes = constant = materialize(summed(passed_to_games(user_mixes), "game_id"))
+    for _ in range(iterations - 1):
+        reached = lookup(open_links, sized(mixes, unknown.rows * parts, mix_bytes), ["game_id"])
+        user_mixes = summed(reached.selectExpr("*", "1 / games AS weight"), "user_id")
+        passed = passed_to_games(user_mixes).unionByName(constant.selectExpr("*", "1D AS weight"))
+        mixes = materialize(summed(passed, "game_id"))
+    shares = mixes.selectExpr("game_id", "part", "posexplode(mix) AS (slot, share)").where("share > 0")
+    return lookup(shares, sized(slots, slot_count), ["part", "slot"]).select("game_id", "genre", "share")
+
+
+def _genre_slots(games: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """Each genre's ``part`` of a mix and ``slot`` in that part; and the numbers of genres, slots and parts."""
+    genres = games.selectExpr("explode(genres) AS genre").distinct()
+    count = genres.count()
+    parts = count // GENRES_PER_ROW + 1
+    slots, measured = materialize_measured(
+        genres.selectExpr("genre", f"pmod(xxhash64(genre), {parts}) AS part").selectExpr(
+            "*", "row_number() OVER (PARTITION BY part ORDER BY genre) - 1 AS slot"
+        ),
+        width="coalesce(max(slot), 0) + 1",
     )
-    shares = constant = materialize(mixes(to_games(from_known), "game_id"))
-    for iteration in range(1, iterations):
-        from_unknown = lookup(open_links, shares, ["game_id"]).selectExpr("user_id", "genre", "share / games AS share")
-        shares = mixes(to_games(from_unknown).unionByName(constant), "game_id")
-        if iteration % 2 == 0:
-            shares = materialize(shares)
-    return shares.where("share > 0")
+    return slots, count, measured["width"], parts

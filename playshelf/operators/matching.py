@@ -1,8 +1,8 @@
 """Comparing each user's candidates with that user's seeds, without ever shuffling the pairs.
 
 A taste's candidates are cut into blocks, and each block meets the seeds in a tile: one task
-multiplies the two small matrices and keeps only what is asked for. What moves between tasks is one
-row of terms per game, where a join on terms would move a row per pair and shared term.
+multiplies the two small matrices and keeps only what is asked for. What moves between tasks is a row
+per game, where a join on terms would move a row per pair and shared term.
 
 Nearly every tile can hold all its taste's seeds, and so fits the model and finishes the job itself.
 A taste with more seeds than that is split on both sides. Its model is then fitted by Spark and sent
@@ -19,21 +19,23 @@ from pyspark.sql import functions as F
 from playshelf import settings
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
-from playshelf.functions.text import terms_of
 from playshelf.kernels import taste as kernels
 from playshelf.kernels.arrays import MILLION
-from playshelf.kernels.taste import BINS, CANDIDATE, LISTED_NEIGHBORS, MODEL_TERM, SEED, TERM_SEPARATOR
+from playshelf.kernels.taste import BINS, CANDIDATE, LISTED_NEIGHBORS, MODEL_TERM, SEED, TILE
 from playshelf.operators.seeds import TASTE, Strategy, with_rules
-from playshelf.operators.skew import fan_out, lookup, rank_within, shuffled, sized, top_n
+from playshelf.operators.skew import LookupTable, lookup, rank_within, sized, task_count, top_n
 from playshelf.operators.tfidf import tfidf_fit
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.sources.scratch import concurrently, materialize, materialize_measured
 
-_CANDIDATE = [*TASTE, "game_id"]
-_TILE = [*TASTE, "candidate_block", "seed_block"]
+Kernel = Callable[[pa.Table], pa.Table]
+
+_GAME = [*TASTE, "game_id"]
+_RULES = ["seeds", "min_df", "max_df", "k", "k_if_seed"]
 
 _SUMS = "k bigint, matched bigint, total bigint, closest array<bigint>, similarities array<bigint>"
-_PAIRS = "seed_id bigint, similarity bigint, rank bigint"
-_TERMS = "seed_id bigint, term string, product double"
+_PAIRS = "k bigint, seed_id bigint, similarity bigint, rank bigint"
+_TERMS = "k bigint, seed_id bigint, term string, product double"
+_WEIGHTS = "is_seed boolean, term string, weight double"
 
 
 class Matching:
@@ -43,31 +45,38 @@ class Matching:
     never compared with itself, and ties go to the lowest seed id.
     """
 
-    def __init__(
-        self, seeds: DataFrame, candidates: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]
-    ):
-        self._documents, self._strategies = documents, strategies
-        games = seeds.selectExpr(*_CANDIDATE, f"{SEED} AS role").unionByName(
-            candidates.selectExpr(*_CANDIDATE, f"{CANDIDATE} AS role")
+    def __init__(self, seeds: DataFrame, candidates: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]):
+        games = seeds.selectExpr(*_GAME, f"{SEED} AS role").unionByName(
+            candidates.selectExpr(*_GAME, f"{CANDIDATE} AS role")
         )
+        tile_rows = settings.TILE_ROWS.of(games)
         sizes = games.groupBy(*TASTE).agg(
             *named(
                 seeds=f"count_if(role = {SEED})",
+                candidates=f"count_if(role = {CANDIDATE})",
                 lowest_seed=f"min(if(role = {SEED}, game_id, NULL))",
-                seed_blocks=f"ceil(count_if(role = {SEED}) / {settings.TILE_SEEDS.of(games)})",
-                candidate_blocks=f"ceil(count_if(role = {CANDIDATE}) / {settings.TILE_ROWS.of(games)})",
             )
         )
-        self._games = games
-        tastes, measured = materialize_measured(
-            with_rules(sizes, strategies).where("gets_list AND candidate_blocks > 0").drop("gets_list"),
-            rows="count(*)",
-            split="count_if(seed_blocks > 1)",
+        tastes = with_rules(sizes, strategies).selectExpr(
+            "*",
+            f"ceil(seeds / {settings.TILE_SEEDS.of(games)}) AS seed_blocks",
+            f"greatest(ceil(candidates / {tile_rows}), 1) AS candidate_blocks",
+        )
+        measures = {
+            "tastes": "count(*)",
+            "split": "count_if(seed_blocks > 1)",
+            "tiled_rows": "sum(if(max_df > 0, seeds * candidate_blocks + candidates * seed_blocks, 0))",
+        }
+        texts = documents.selectExpr("game_id", "if(size(tokens) > 0, array_join(tokens, ' '), NULL) AS text")
+        (tastes, measured), self._texts = concurrently(
+            games.sparkSession,
+            lambda: materialize_measured(tastes.where("gets_list"), **measures),
+            lambda: LookupTable(texts, ["game_id"], "octet_length(text)"),
         )
-        self._tastes = sized(tastes, measured["rows"])
+        self._games, self._tastes, self._strategies = games, sized(tastes, measured["tastes"]), strategies
         self._any_split = measured["split"] > 0
-        if self._any_split:
-            self._documents = materialize(documents)
+        # Most tiles are tiny, so they are handed to Python in packs.
+        self._packs = (measured["tiled_rows"] or 0) // (2 * tile_rows) + 8 * task_count(games)
 
     def scores(self) -> DataFrame:
         """One row per candidate, scored by the mean similarity of its ``k`` closest seeds, zeros included.
@@ -76,113 +85,110 @@ class Matching:
         """
         # Without neighbors, or with a lone seed that can keep no term, the answer needs no text.
         needs_text = "k > 0 AND (seeds > 1 OR max_df > 0)"
-        sums = self._whole(needs_text, kernels.neighbor_sums, _SUMS).drop("similarities")
+        sums = self._whole(kernels.neighbor_sums, _SUMS, needs_text).drop("similarities")
         if self._any_split:
             sums = sums.unionByName(self._split_sums())
         scored = sums.selectExpr(
-            *_CANDIDATE,
+            *_GAME,
             "k",
             "matched",
             f"if(k > 0, total / (k * {MILLION}D), NULL) AS score",
             "array_join(closest, ',') AS similar_to",
         )
-        plain = (
-            self._members(f"NOT ({needs_text})")
-            .where(f"role = {CANDIDATE}")
-            .withColumn("k", F.expr("if(game_id = lowest_seed, k_if_seed, k)"))
-            .selectExpr(
-                *_CANDIDATE,
-                "k",
-                "0L AS matched",
-                "idle_score AS score",
-                "if(k > 0, string(lowest_seed), '') AS similar_to",
-            )
+        own_k = "if(game_id = lowest_seed, k_if_seed, k)"
+        plain = self._members(f"NOT ({needs_text}) AND role = {CANDIDATE}").selectExpr(
+            *_GAME,
+            f"{own_k} AS k",
+            "0L AS matched",
+            "idle_score AS score",
+            f"if({own_k} > 0, string(lowest_seed), '') AS similar_to",
         )
         return scored.unionByName(plain)
 
     def pairs(self) -> DataFrame:
         """Every candidate and ``seed_id`` with a ``similarity`` above 0, ranked per candidate."""
-        pairs = self._whole("max_df > 0", kernels.ranked_pairs, _PAIRS)
+        pairs = self._whole(kernels.ranked_pairs, _PAIRS)
         if self._any_split:
-            pairs = pairs.unionByName(self._split_pairs())
-        return pairs.selectExpr(
-            *_CANDIDATE, "seed_id", f"{from_millionths('similarity')} AS similarity", "int(rank) AS rank"
-        )
+            pairs = pairs.unionByName(self._split_pairs)
+        return pairs.selectExpr(*_GAME, "seed_id", f"{from_millionths('similarity')} AS similarity", "int(rank) AS rank")
 
     def contributions(self) -> DataFrame:
         """Per candidate and term, the part of the candidate's score that the term earns, to six decimals."""
-        products = self._whole("max_df > 0", kernels.shared_terms, _TERMS)
-        neighbor_counts = self._with_own_k(self._members("max_df > 0")).select(*_CANDIDATE, "k")
+        products = self._whole(kernels.shared_terms, _TERMS)
         if self._any_split:
-            neighbors = lookup(self._split_pairs(), neighbor_counts, _CANDIDATE).where("rank <= k")
-            local = self._split(self._split_candidates, kernels.shared_terms, _TERMS)
-            products = products.unionByName(local.join(neighbors, [*_CANDIDATE, "seed_id"], "left_semi"))
-        sums = products.groupBy(*_CANDIDATE, "term").agg(*named(total="sum(product)"))
-        return sums.join(neighbor_counts, _CANDIDATE).selectExpr(
-            *_CANDIDATE, "term", f"{from_millionths(millionths('total / k'))} AS contribution"
-        )
+            within_tiles = self._split(kernels.shared_terms, _TERMS, self._split_candidates)
+            neighbors = self._split_pairs.where("rank <= k")
+            products = products.unionByName(within_tiles.join(neighbors, [*_GAME, "seed_id"], "left_semi"))
+        contribution = from_millionths(millionths("sum(product) / max(k)"))
+        return products.groupBy(*_GAME, "term").agg(*named(contribution=contribution))
+
+    def vectors(self) -> DataFrame:
+        """The seeds' and candidates' unit-length vectors: a ``weight`` per kept ``term``, and ``is_seed``."""
+        weights = self._whole(kernels.vectors, _WEIGHTS)
+        if self._any_split:
+            weights = weights.unionByName(self._split(kernels.vectors, _WEIGHTS, self._split_candidates))
+        return weights
 
     def _members(self, condition: str) -> DataFrame:
-        return lookup(self._games, self._tastes.where(condition), TASTE).selectExpr("*", "0L AS floor")
+        return lookup(self._games, self._tastes, TASTE).where(condition).selectExpr("*", "0L AS floor")
 
     @staticmethod
-    def _with_own_k(members: DataFrame) -> DataFrame:
-        """The candidates among ``members``, with ``k`` settled for those that are seeds themselves."""
-        seeds = members.where(f"role = {SEED}").selectExpr(*_CANDIDATE, "true AS is_seed")
-        candidates = members.where(f"role = {CANDIDATE}").join(seeds, _CANDIDATE, "left")
-        return candidates.withColumn("k", F.expr("if(is_seed, k_if_seed, k)")).drop("is_seed")
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each game with its terms, once for every block of the other side."""
-        terms = self._documents.select("game_id", F.array_join(terms_of("tokens"), TERM_SEPARATOR).alias("terms"))
-        return (
-            lookup(members, shuffled(terms), ["game_id"], "left")
-            .selectExpr("*", f"explode(sequence(0, if(role = {SEED}, candidate_blocks, seed_blocks) - 1)) AS other")
-            .selectExpr(
-                "* EXCEPT (terms, other, lowest_seed, idle_score, seed_blocks, candidate_blocks)",
-                "nullif(terms, '') AS terms",
-                f"if(role = {SEED}, other, pmod(xxhash64(game_id), candidate_blocks)) AS candidate_block",
-                f"if(role = {SEED}, pmod(xxhash64(game_id), seed_blocks), other) AS seed_block",
-            )
+    def _tiled(members: DataFrame) -> DataFrame:
+        """Each game in its own block, once for every block of the other side."""
+        other_blocks = f"explode(sequence(0, if(role = {SEED}, candidate_blocks, seed_blocks) - 1))"
+        return members.selectExpr("*", f"{other_blocks} AS other").selectExpr(
+            *_GAME,
+            *_RULES,
+            "role",
+            "floor",
+            "0D AS idf",
+            f"if(role = {SEED}, other, pmod(xxhash64(game_id), candidate_blocks)) AS candidate_block",
+            f"if(role = {SEED}, pmod(xxhash64(game_id), seed_blocks), other) AS seed_block",
         )
 
-    @staticmethod
-    def _run(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    def _run(self, kernel: Kernel, columns: str, tiles: DataFrame, text: str = "text") -> DataFrame:
+        packed = tiles.selectExpr("*", f"pmod(xxhash64({', '.join(TILE)}), {self._packs}) AS pack")
+        packs = self._texts.attach(packed, "left", partition_by=["pack"]).withColumn("text", F.expr(text))
         schema = f"user_id bigint, strategy string, game_id bigint, {columns}"
-        return fan_out(tiles, *_TILE).groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), schema)
+        return packs.groupBy("pack").applyInArrow(lambda pack: kernel(pack), schema)
+
+    def _whole(self, kernel: Kernel, columns: str, condition: str = "max_df > 0") -> DataFrame:
+        return self._run(kernel, columns, self._tiled(self._members(f"seed_blocks = 1 AND {condition}")))
 
-    def _whole(self, condition: str, kernel: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-        return self._run(self._tiles(self._members(f"seed_blocks = 1 AND {condition}")), kernel, columns)
+    def _split(self, kernel: Kernel, columns: str, candidates: DataFrame) -> DataFrame:
+        games = self._tiled(self._split_seeds.unionByName(candidates))
+        models = (
+            self._split_models.selectExpr("*", "explode(sequence(0, candidate_blocks - 1)) AS candidate_block")
+            .selectExpr("*", "explode(sequence(0, seed_blocks - 1)) AS seed_block")
+            .selectExpr(*TILE, *_RULES, f"{MODEL_TERM} AS role", "xxhash64(term) AS game_id", "0L AS floor", "idf", "term")
+        )
+        return self._run(kernel, columns, games.unionByName(models, allowMissingColumns=True), "coalesce(term, text)")
 
     @cached_property
     def _split_seeds(self) -> DataFrame:
-        return materialize(self._members("seed_blocks > 1").where(f"role = {SEED}"))
+        return materialize(self._members(f"seed_blocks > 1 AND role = {SEED}"))
 
     @cached_property
     def _split_candidates(self) -> DataFrame:
-        return materialize(self._with_own_k(self._members("seed_blocks > 1")))
+        """The candidates of split tastes. No tile can tell which are seeds too, so their ``k`` is settled here."""
+        seeds = self._split_seeds.selectExpr(*_GAME, "true AS is_seed")
+        candidates = self._members(f"seed_blocks > 1 AND role = {CANDIDATE}").join(seeds, _GAME, "left")
+        return materialize(candidates.withColumn("k", F.expr("if(is_seed, k_if_seed, k)")).drop("is_seed"))
 
     @cached_property
     def _split_models(self) -> DataFrame:
-        """The models of the split tastes. A kept term is in a set share of the seeds, which bounds their size."""
-        model = tfidf_fit(self._split_seeds.select(*_CANDIDATE), self._documents, self._strategies)
+        """The models of split tastes. A kept term is in a set share of the seeds, which bounds their size."""
+        documents = self._texts.table.selectExpr("game_id", "split(text, ' ') AS tokens")
+        model = tfidf_fit(self._split_seeds.select(*_GAME), documents, self._strategies)
         return materialize(lookup(model, self._tastes, TASTE))
 
-    def _split(self, candidates: DataFrame, kernel: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-        tiles = self._tiles(self._split_seeds.unionByName(candidates)).selectExpr("*", "0D AS idf")
-        models = (
-            self._split_models.selectExpr("*", "explode(sequence(0, candidate_blocks - 1)) AS candidate_block")
-            .selectExpr("*", "explode(sequence(0, seed_blocks - 1)) AS seed_block")
-            .selectExpr("*", f"{MODEL_TERM} AS role", "0L AS game_id", "0L AS floor", "term AS terms")
-        )
-        return self._run(tiles.unionByName(models.select(*tiles.columns)), kernel, columns)
-
+    @cached_property
     def _split_pairs(self) -> DataFrame:
-        pairs = materialize(self._split(self._split_candidates, kernels.ranked_pairs, _PAIRS).drop("rank"))
-        return rank_within(pairs, _CANDIDATE, [F.desc("similarity"), F.asc("seed_id")]).drop("group_size")
+        pairs = materialize(self._split(kernels.ranked_pairs, _PAIRS, self._split_candidates).drop("rank"))
+        return rank_within(pairs, _GAME, [F.desc("similarity"), F.asc("seed_id")]).drop("group_size")
 
     def _split_sums(self) -> DataFrame:
-        """The sums of ``kernels.neighbor_sums`` across tiles.
+        """``kernels.neighbor_sums`` across tiles.
 
         A candidate's k-th highest similarity, its ``floor``, is found two digits at a time from
         histograms. Tiles then add up what lies above it, and the remaining neighbors all equal it.
@@ -191,29 +197,30 @@ class Matching:
         at_or_above = "sum(sum(n)) OVER (PARTITION BY user_id, strategy, game_id ORDER BY edge DESC)"
         for step in (BINS**2, BINS, 1):
             edges = (
-                self._split(candidates, partial(kernels.similarity_bins, step=step), "edge bigint, n bigint")
-                .groupBy(*_CANDIDATE, "edge")
+                self._split(partial(kernels.similarity_bins, step=step), "edge bigint, n bigint", candidates)
+                .repartition(*_GAME)
+                .groupBy(*_GAME, "edge")
                 .agg(*named(reached=at_or_above))
             )
             candidates = materialize(
-                candidates.join(edges, _CANDIDATE, "left")
+                candidates.join(edges, _GAME, "left")
                 .groupBy(*candidates.drop("floor").columns)
                 .agg(*named(floor="max(if(reached >= k, edge, floor))"))
             )
 
-        parts = materialize(self._split(candidates, kernels.neighbor_sums, _SUMS))
-        above = parts.groupBy(*_CANDIDATE).agg(*named(above="sum(matched)", total="sum(total)"))
-        listed = parts.selectExpr(*_CANDIDATE, "inline_outer(arrays_zip(similarities, closest)) AS (similarity, id)")
+        parts = materialize(self._split(kernels.neighbor_sums, _SUMS, candidates))
+        above = parts.groupBy(*_GAME).agg(*named(above="sum(matched)", total="sum(total)"))
+        listed = parts.selectExpr(*_GAME, "inline_outer(arrays_zip(similarities, closest)) AS (similarity, id)")
         closest = (
-            top_n(listed, _CANDIDATE, "similarity DESC, id", LISTED_NEIGHBORS)
-            .groupBy(*_CANDIDATE)
+            top_n(listed, _GAME, "similarity DESC, id", LISTED_NEIGHBORS)
+            .groupBy(*_GAME)
             .agg(*named(closest="sort_array(collect_list(struct(rank, id))).id"))
         )
         return (
-            candidates.join(above, _CANDIDATE)
-            .join(closest, _CANDIDATE)
+            candidates.join(above, _GAME)
+            .join(closest, _GAME)
             .selectExpr(
-                *_CANDIDATE,
+                *_GAME,
                 "k",
                 "if(floor > 0, k, above) AS matched",
                 "total + (k - above) * floor AS total",

@@ -6,9 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from playshelf import settings
 from playshelf.functions import named
 from playshelf.operators.library import TOP_PLAYTIME_PERCENT, completed, recently_played, top_playtime
-from playshelf.sources.scratch import materialize
+from playshelf.operators.skew import LookupTable, lookup, sized
+from playshelf.sources.scratch import concurrently, materialize, materialize_measured
 
 # Every user has one taste per strategy. Tastes never affect each other.
 TASTE = ("user_id", "strategy")
@@ -73,6 +75,22 @@ def count_seeds(seeds: DataFrame) -> DataFrame:
     return seeds.groupBy(*TASTE).agg(*named(seeds="count(*)"))
 
 
+def seed_texts(seeds: DataFrame, texts: DataFrame, text_bytes: str) -> DataFrame:
+    """Each seed with its taste's number of ``seeds`` and its game's row of ``texts``, ready to be exploded.
+
+    While every taste is small, each lies in one partition, and counting its words takes no further
+    shuffle. Otherwise the seeds are spread out, and Spark counts in two stages.
+    """
+    (tastes, measured), table = concurrently(
+        seeds.sparkSession,
+        lambda: materialize_measured(count_seeds(seeds), tastes="count(*)", largest="coalesce(max(seeds), 0)"),
+        lambda: LookupTable(texts, ["game_id"], text_bytes),
+    )
+    counted = lookup(seeds.select(*TASTE, "game_id"), sized(tastes, measured["tastes"]), TASTE)
+    together = measured["largest"] <= settings.TILE_SEEDS.of(seeds)
+    return table.attach(counted, partition_by=TASTE if together else (*TASTE, "game_id"))
+
+
 def with_rules(tastes: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
     """Add what follows from a taste's strategy and its number of ``seeds``.
 

@@ -19,39 +19,43 @@ from playshelf.functions.numbers import from_millionths
 from playshelf.kernels import cosine as kernels
 from playshelf.kernels.arrays import MILLION
 from playshelf.operators.graph import connected_components
-from playshelf.operators.skew import fan_out, lookup, top_n
-from playshelf.operators.terms import word_counts
+from playshelf.operators.skew import LookupTable, fan_out, lookup, sized, top_n
 from playshelf.sources.scratch import materialize, materialize_measured
 
 
-def catalog_vectors(documents: DataFrame) -> DataFrame:
-    """Each game's unit-length TF-IDF vector over the whole catalog, as ``words`` and ``weights``, rarest first.
+def catalog_weights(documents: DataFrame) -> DataFrame:
+    """Each game's unit-length TF-IDF vector over the whole catalog: a ``weight`` per ``word``, with its ``df``.
 
-    Words in more than half of all games are left out, and so are games that then have none.
+    Words in more than half of all games are left out.
     """
     documents, measured = materialize_measured(documents, games="count(*)")
-    counts = word_counts(documents).where("word IS NOT NULL")
-    frequencies = counts.groupBy("word").agg(*named(df="count(*)")).where(f"2 * df <= {measured['games']}")
-    product = f"tf * (ln({1 + measured['games']} / (1 + df)) + 1)"
+    frequencies = (
+        documents.selectExpr("explode(array_distinct(tokens)) AS word")
+        .groupBy("word")
+        .agg(*named(df="count(*)"))
+        .where(f"2 * df <= {measured['games']}")
+    )
+    words = fan_out(documents, "game_id").selectExpr("game_id", "explode(tokens) AS word")
     return (
-        lookup(counts, frequencies, ["word"])
-        .groupBy("game_id")
-        .agg(*named(entries=f"sort_array(collect_list(struct(df, word, {product} AS product)))"))
-        .selectExpr("*", "explode(array(sqrt(aggregate(entries.product, 0D, (sum, x) -> sum + x * x)))) AS norm")
-        .selectExpr("game_id", "entries.word AS words", "transform(entries.product, x -> x / norm) AS weights")
+        LookupTable(frequencies, ["word"], "octet_length(word)")
+        .attach(words.groupBy("game_id", "word").agg(*named(tf="count(*)")))
+        .selectExpr("*", f"tf * (ln({1 + measured['games']} / (1 + df)) + 1) AS product")
+        .selectExpr("game_id", "word", "df", "product / sqrt(sum(product * product) OVER (PARTITION BY game_id)) AS weight")
     )
 
 
 def _identical_vectors(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each game with the lowest game that has the same vector, its ``original``; and the originals' vectors."""
+    """Each game with the lowest game that has the same vector, its ``original``; and the originals' vectors.
+
+    A vector is its ``words``, as 64-bit hashes and rarest first, and their ``weights``.
+    """
     vectors = materialize(
-        catalog_vectors(documents).selectExpr(
-            "game_id",
-            "xxhash64(words, weights) AS print_1",
-            "xxhash64(weights, words) AS print_2",
-            "transform(words, word -> xxhash64(word)) AS words",
-            "weights",
-        )
+        catalog_weights(documents)
+        .groupBy("game_id")
+        .agg(*named(entries="sort_array(collect_list(struct(df, xxhash64(word) AS word, weight)))"))
+        .selectExpr("game_id", "entries.word AS words", "entries.weight AS weights")
+        .selectExpr("*", "CAST(weights AS array<float>) AS rounded")
+        .selectExpr("* EXCEPT (rounded)", "xxhash64(words, rounded) AS print_1", "xxhash64(rounded, words) AS print_2")
     )
     prints = ["print_1", "print_2"]
     originals = materialize(
@@ -80,11 +84,14 @@ def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.
     # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.
     block_rows = max(settings.TILE_ROWS.of(vectors) // 2, 1)
     sizes, measured = materialize_measured(
-        entries.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"), entries="coalesce(sum(size), 0)"
+        entries.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"),
+        buckets="count(*)",
+        entries="coalesce(sum(size), 0)",
     )
+    blocks = sized(sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS blocks"), measured["buckets"])
     packs = measured["entries"] // block_rows + 1
     tiles = (
-        lookup(entries, sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS blocks"), ["bucket"])
+        lookup(entries, blocks, ["bucket"])
         .selectExpr("*", "pmod(xxhash64(game_id), blocks) AS own")
         .selectExpr("*", "explode(if(blocks > 2, array_remove(sequence(0, blocks - 1), own), array(own))) AS other")
         .selectExpr(

@@ -13,6 +13,9 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.sources.scratch import materialize, materialize_measured
 
+# What a row of a few numbers takes in a broadcast hash table.
+NARROW_ROW_BYTES = 96
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
@@ -32,9 +35,29 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def sized(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow join side of at most ``row_count`` rows for broadcast if that is few, else for a shuffle."""
-    return table.hint("broadcast") if row_count <= settings.BROADCAST_ROWS.of(table) else shuffled(table)
+def sized(table: DataFrame, rows: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Mark a join side that is known to have at most ``rows`` rows: for broadcast if it is small, else a shuffle."""
+    return table.hint("broadcast") if rows * row_bytes <= settings.BROADCAST_BYTES.of(table) else shuffled(table)
+
+
+class LookupTable:
+    """A table with one row per key that is computed once and measured, to be attached to many more rows.
+
+    ``extra_bytes`` is SQL for the size of a row's texts and arrays.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], extra_bytes: str = "0"):
+        self.table, measured = materialize_measured(table, rows="count(*)", extra=f"coalesce(sum({extra_bytes}), 0)")
+        self.keys, self.rows = keys, measured["rows"]
+        self.is_small = self.rows * NARROW_ROW_BYTES + measured["extra"] <= settings.BROADCAST_BYTES.of(table)
+
+    def attach(self, rows: DataFrame, how: str = "inner", partition_by: Sequence[str] = ()) -> DataFrame:
+        """``lookup``, with the result spread by ``partition_by``. A small table's values are never shuffled."""
+        if self.is_small:
+            placed = fan_out(rows, *partition_by) if partition_by else rows
+            return lookup(placed, self.table.hint("broadcast"), self.keys, how)
+        joined = lookup(rows, shuffled(self.table), self.keys, how)
+        return fan_out(joined, *partition_by) if partition_by else joined
 
 
 def task_count(rows: DataFrame) -> int:

@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame
 
 from playshelf.functions import named
-from playshelf.functions.csv import fields_of, number_field, text_field
+from playshelf.functions.csv import fields_of, leading_number, number_field, text_field
 from playshelf.operators.skew import shuffled
 from playshelf.schemas import FLAGS, HOLDING, LIBRARY_KEY
 
 
 def list_lines(status_files: DataFrame) -> DataFrame:
     """One typed row per line, but for headers and blank lines. ``valid`` says whether it has a game id."""
+    lines = r"posexplode(split(replace(content, '\r\n', '\n'), '\n')) AS (position, line)"
     return (
-        status_files.selectExpr("user_id", "status", r"posexplode(split(content, r'\r?\n')) AS (position, line)")
+        status_files.selectExpr("user_id", "status", lines)
         .where("position > 0 AND trim(line) != ''")
-        .select("user_id", "status", *named(line_no="position + 1"), fields_of("line").alias("fields"))
+        .select("*", *named(game_id=leading_number("line")), fields_of("line").alias("fields"))
         .selectExpr(
-            "* EXCEPT (fields)",
-            f"""inline(array(struct(
-                {number_field("fields", 0)} AS game_id,
-                {text_field("fields", 1)} AS name,
-                {number_field("fields", 2)} AS playtime_2weeks,
-                {number_field("fields", 3)} AS playtime_forever,
-                {text_field("fields", 4)} AS icon_url)))""",
+            "user_id",
+            "status",
+            "position + 1 AS line_no",
+            "game_id",
+            f"{text_field('fields', 1)} AS name",
+            f"{number_field('fields', 2)} AS playtime_2weeks",
+            f"{number_field('fields', 3)} AS playtime_forever",
+            f"{text_field('fields', 4)} AS icon_url",
+            "game_id IS NOT NULL AS valid",
         )
-        .selectExpr("*", "game_id IS NOT NULL AS valid")
     )
 
 

@@ -71,12 +71,6 @@ def term_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """How often each game uses each single word. A game without words has one row, with a null word."""
-    words = documents.selectExpr("game_id", "explode_outer(tokens) AS word")
-    return words.groupBy("game_id", "word").agg(*named(tf="count(word)"))
-
-
 def common_words(documents: DataFrame, percent: int = 10) -> DataFrame:
     """The words that occur in at least ``percent`` of the games that have any words."""
     # Each game with words has exactly one first word, so the same pass counts those games too.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playshelf.functions import named
 from playshelf.functions.predicates import UNFINISHED
 from playshelf.functions.text import terms_of
-from playshelf.operators.seeds import TASTE, Strategy, count_seeds, for_each_strategy, with_rules
-from playshelf.operators.skew import fan_out, lookup, shuffled
+from playshelf.operators.seeds import TASTE, Strategy, for_each_strategy, seed_texts, with_rules
+from playshelf.operators.skew import LookupTable
 
 
 def tfidf_fit(seeds: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
@@ -20,48 +20,31 @@ def tfidf_fit(seeds: DataFrame, documents: DataFrame, strategies: Sequence[Strat
 
     Seeds without a document count among the seeds all the same.
     """
-    tastes = with_rules(count_seeds(seeds), strategies).where("min_df <= max_df")
+    terms = documents.select("game_id", F.array_join(F.array_distinct(terms_of("tokens")), ",").alias("terms"))
     bounds = [*TASTE, "seeds", "min_df", "max_df"]
-    terms = documents.select("game_id", F.array_distinct(terms_of("tokens")).alias("terms"))
-    seed_terms = lookup(lookup(seeds, tastes, TASTE), shuffled(terms), ["game_id"])
     return (
-        fan_out(seed_terms, "user_id", "game_id")
-        .selectExpr(*bounds, "explode_outer(terms) AS term")
+        with_rules(seed_texts(seeds, terms, "octet_length(terms)"), strategies)
+        .where("min_df <= max_df AND terms != ''")
+        .selectExpr(*bounds, "explode(split(terms, ',')) AS term")
         .groupBy(*bounds, "term")
-        .agg(*named(df="count(term)"))
+        .agg(*named(df="count(*)"))
         .where("df >= min_df AND df <= max_df")
         .selectExpr(*TASTE, "term", "df", "ln((1 + seeds) / (1 + df)) + 1 AS idf")
     )
 
 
-def tfidf_transform(games: DataFrame, documents: DataFrame, model: DataFrame) -> DataFrame:
-    """``games``, each of one taste, as unit-length vectors: a row with a ``weight`` per term of the model."""
-    tokens = lookup(games, shuffled(documents), ["game_id"])
-    occurrences = fan_out(tokens, "user_id", "game_id").select(
-        *games.columns, F.explode_outer(terms_of("tokens")).alias("term")
-    )
-    length = "sqrt(sum(product * product) OVER (PARTITION BY user_id, strategy, game_id))"
-    return (
-        lookup(occurrences, shuffled(model.select(*TASTE, "term", "idf")), [*TASTE, "term"])
-        .repartition("user_id", "game_id")
-        .groupBy(*games.columns, "term")
-        .agg(*named(product="count(*) * first(idf)"))
-        .selectExpr(*games.columns, "term", f"product / {length} AS weight")
-    )
-
-
 def readiness(
     library: DataFrame, seeds: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]
 ) -> DataFrame:
     """Per user and strategy, how much the recommender has to work on, and a ``verdict`` on it."""
-    with_text = documents.selectExpr("game_id", "size(tokens) > 0 AS has_text")
+    with_text = LookupTable(documents.selectExpr("game_id", "size(tokens) > 0 AS has_text"), ["game_id"])
     users = (
-        lookup(library, with_text, ["game_id"], "left")
+        with_text.attach(library, "left")
         .groupBy("user_id")
         .agg(*named(candidates=f"count_if({UNFINISHED})", candidates_with_text=f"count_if({UNFINISHED} AND has_text)"))
     )
     seed_counts = (
-        lookup(seeds, with_text, ["game_id"], "left")
+        with_text.attach(seeds, "left")
         .groupBy(*TASTE)
         .agg(*named(seeds="count(*)", seeds_with_text="count_if(has_text)"))
     )

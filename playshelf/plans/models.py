@@ -6,7 +6,7 @@ from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.learning import clustering, completion, genres, held_out, preferences, topics, word_vectors
 from playshelf.operators.genres import playtime_shares
-from playshelf.operators.similar_games import catalog_vectors
+from playshelf.operators.similar_games import catalog_weights
 from playshelf.operators.skew import fan_out
 from playshelf.plans.texts import documents_of
 from playshelf.schemas import LIBRARY_KEY
@@ -67,8 +67,7 @@ def learn_genres(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def description_vectors(store: Store) -> DataFrame:
     """The catalog's TF-IDF vectors in the form that ``learning.clustering`` takes."""
-    vectors = catalog_vectors(documents_of(store))
-    return vectors.selectExpr("game_id AS id", "inline(arrays_zip(words, weights)) AS (feature, weight)")
+    return catalog_weights(documents_of(store)).selectExpr("game_id AS id", "word AS feature", "weight")
 
 
 def cluster_games(

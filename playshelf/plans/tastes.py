@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.functions import named
 from playshelf.operators import clouds, terms, tfidf
 from playshelf.operators.library import unfinished
 from playshelf.operators.matching import Matching
@@ -10,6 +9,7 @@ from playshelf.operators.recommend import score_unfinished
 from playshelf.operators.seeds import STRATEGIES, TASTE, count_seeds, for_each_strategy, select_seeds, strategy_named
 from playshelf.operators.skew import lookup
 from playshelf.plans.texts import documents_of
+from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import materialize
 from playshelf.sources.store import Store
 
@@ -32,16 +32,10 @@ def taste_vectors(
 ) -> DataFrame:
     """Each user's seeds and unfinished games as unit-length vectors over that user's own vocabulary."""
     store, strategies = Store(spark, data_dir, store_dir), [strategy_named(strategy)]
-    library, documents = store.read("owned_games"), materialize(documents_of(store))
+    library = store.read("owned_games")
     seeds = select_seeds(library, strategies)
-    candidates = lookup(for_each_strategy(unfinished(library), strategies), count_seeds(seeds), TASTE, "left_semi")
-    games = (
-        seeds.selectExpr(*TASTE, "game_id", "true AS is_seed")
-        .unionByName(candidates.selectExpr(*TASTE, "game_id", "false AS is_seed"))
-        .groupBy(*TASTE, "game_id")
-        .agg(*named(is_seed="bool_or(is_seed)"))
-    )
-    vectors = tfidf.tfidf_transform(games, documents, tfidf.tfidf_fit(seeds, documents, strategies))
+    candidates = for_each_strategy(unfinished(library).join(seeds, list(LIBRARY_KEY), "left_anti"), strategies)
+    vectors = Matching(seeds, candidates, documents_of(store), strategies).vectors()
     return vectors.selectExpr("user_id", "game_id", "term", "if(is_seed, 'seed', 'candidate') AS role", "weight")
 
 

@@ -21,8 +21,8 @@ class Limit:
 # Narrow rows of one key that a single task may sort. Larger groups are cut into ranges.
 GROUP_ROWS = Limit("spark.playshelf.groupRows", 200_000)
 
-# Narrow rows, counted beforehand, that may be sent to every executor.
-BROADCAST_ROWS = Limit("spark.playshelf.broadcastRows", 500_000)
+# Measured size of a table that may be sent to every executor.
+BROADCAST_BYTES = Limit("spark.playshelf.broadcastBytes", 48 * 2**20)
 
 # Vectors on one side of a matrix tile.
 TILE_ROWS = Limit("spark.playshelf.tileRows", 2_048)

@@ -10,7 +10,7 @@ from tests.support import configured
 # Limits so low that a few dozen rows are cut up the way a hot key's millions would be.
 TINY_LIMITS = {
     settings.GROUP_ROWS.key: "4",
-    settings.BROADCAST_ROWS.key: "0",
+    settings.BROADCAST_BYTES.key: "0",
     settings.TILE_ROWS.key: "6",
     settings.TILE_SEEDS.key: "7",
     settings.CHUNK_ITEMS.key: "3",

@@ -76,9 +76,9 @@ def test_preferences_find_held_out_plays(store, world):
 def test_suggestions_are_the_exact_best_products(spark, any_limits):
     draw = np.random.default_rng(3)
     users = draw.integers(-4, 5, (15, 3)).astype(float)
-    games = draw.integers(-4, 5, (70, 3)) * 0.5 ** draw.integers(0, 7, (70, 1))
-    played = draw.random((15, 70)) < 0.2
-    played[0], played[1, :68], users[2] = True, True, 0
+    games = draw.integers(-4, 5, (400, 3)) * 0.5 ** draw.integers(0, 7, (400, 1))
+    played = draw.random((15, 400)) < 0.2
+    played[0], played[1, :398], users[2] = True, True, 0
 
     found = preferences.suggest(
         spark.createDataFrame(enumerate(users.tolist()), "user_id bigint, factors array<float>"),

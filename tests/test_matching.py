@@ -77,6 +77,10 @@ def test_matching_equals_brute_force(spark, world, any_limits):
         matching.contributions(),
         [(*key, *entry) for key, taste in expected for entry in taste.contributions(key[2]).items()],
     )
+    assert_same_rows(
+        matching.vectors().where("NOT is_seed"),
+        [(*key, False, *entry) for key, taste in expected for entry in taste.vector(key[2]).items()],
+    )
 
 
 def test_scores_worked_out_by_hand(spark):
