@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from playshelf.jobs import JOBS
 from playshelf.session import build_session
 
-# How an option's text becomes a value, by the parameter's type. A table is given as a Parquet path.
+# How an option's text becomes a value, by the parameter's type. A table is given as a Parquet path,
+# and anything that isn't listed as JSON.
 _TABLE = DataFrame | None
 _PARSERS = {str: str, int: int, float: float, int | None: int, _TABLE: str}
 
@@ -30,8 +31,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--store-dir", help="folder for the tables that jobs write; default: a trial run")
         command.add_argument("--result", help="new folder to write the result to as Parquet; default: show it")
         for option in _options(job):
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=_PARSERS.get(option.annotation, json.loads), default=option.default)
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_PARSERS.get(option.annotation, json.loads),
+                default=option.default,
+                required=option.default is option.empty,
+            )
     return parser
 
 

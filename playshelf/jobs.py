@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playshelf.plans import catalog, community, ingest, libraries, models, recommendations, reports, tastes, texts
+from playshelf.plans import (
+    catalog,
+    community,
+    housekeeping,
+    ingest,
+    libraries,
+    models,
+    recommendations,
+    reports,
+    tastes,
+    texts,
+)
 from playshelf.streaming import catalog as catalog_streams
 from playshelf.streaming import libraries as library_streams
 from playshelf.streaming import monitoring
@@ -23,6 +34,7 @@ MODULES = (
     library_streams,
     catalog_streams,
     monitoring,
+    housekeeping,
 )
 
 # A job is a function of these modules that starts with the parameters below.

@@ -84,7 +84,7 @@ class _Pack:
         """Candidate rows, their k, seed rows and the similarities, a few at a time. A game's own is -1.
 
         An empty vector is 0 to everything, and of seeds at 0 only the lowest ids are ever listed,
-        so the other empty seeds are left out and empty candidates skip the product.
+        so the other empty seeds are left out.
         """
         tiles = np.arange(self.tiles[-1] + 2)
         row_bounds = (self.tiles * 3 + self.roles).searchsorted(tiles[:-1, None] * 3 + [SEED, CANDIDATE, MODEL_TERM])
@@ -94,22 +94,16 @@ class _Pack:
         for (first, middle, end), *bounds in zip(row_bounds.tolist(), column_bounds, column_bounds[1:]):
             if not first < middle < end:
                 continue
-            seeds, candidates, columns = np.arange(first, middle), np.arange(middle, end), range(*bounds)
+            seeds, columns = np.arange(first, middle), range(*bounds)
             seed_ids, seeds = self.ids[seeds], seeds[filled[seeds] | (seeds - first <= LISTED_NEIGHBORS)]
             matrix = self._dense(seeds, columns)
             height = max(DENSE_CELLS // max(matrix.shape), 1)
-            apart = len(candidates) > height
-            chosen = candidates[filled[candidates]] if apart else candidates
-            strips = [chosen[start : start + height] for start in range(0, len(chosen), height)]
-            for rows in filter(len, strips + [candidates[~filled[candidates]]] * apart):
-                if filled[rows].any():
-                    similarity = to_millionths(self._dense(rows, columns) @ matrix.T)
-                else:
-                    similarity = np.zeros((len(rows), min(len(seeds), LISTED_NEIGHBORS + 1)), np.int64)
-                ids, others = self.ids[rows], seeds[: similarity.shape[1]]
-                similarity[ids[:, None] == self.ids[others]] = -1
+            for start in range(middle, end, height):
+                rows = np.arange(start, min(start + height, end))
+                ids, similarity = self.ids[rows], to_millionths(self._dense(rows, columns) @ matrix.T)
+                similarity[ids[:, None] == self.ids[seeds]] = -1
                 is_seed = seed_ids.take(seed_ids.searchsorted(ids), mode="clip") == ids
-                yield rows, np.where(is_seed, k_if_seed[rows], k[rows]), others, similarity
+                yield rows, np.where(is_seed, k_if_seed[rows], k[rows]), seeds, similarity
 
     def result(self, rows: np.ndarray, **columns) -> pa.Table:
         keys = {name: self.table[name].take(rows) for name in ("user_id", "strategy", "game_id")}
@@ -152,13 +146,13 @@ def neighbor_sums(table: pa.Table) -> pa.Table:
 def similarity_bins(table: pa.Table, step: int) -> pa.Table:
     """Per candidate, how many similarities fall in each ``step`` above its ``floor``. The last bin is open."""
     pack, parts = _Pack(table), []
-    for rows, _, _, similarity in pack.strips():
+    for rows, k, _, similarity in pack.strips():
         bins = np.clip((similarity - pack.floors[rows, None]) // step, 0, BINS)
         counts = np.bincount((np.arange(len(rows))[:, None] * (BINS + 1) + bins)[bins > 0])
         row, found = np.divmod(np.flatnonzero(counts), BINS + 1)
-        parts.append((rows[row], found, counts[counts > 0]))
-    rows, bins, counts = joined(parts, 3)
-    return pack.result(rows, edge=pack.floors[rows] + bins * step, n=counts)
+        parts.append((rows[row], k[row], found, counts[counts > 0]))
+    rows, k, bins, counts = joined(parts, 4)
+    return pack.result(rows, k=k, edge=pack.floors[rows] + bins * step, n=counts)
 
 
 def _matches(pack: _Pack, neighbors_only: bool) -> list[np.ndarray]:

@@ -40,11 +40,14 @@ def owner_engagement(library: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _typical_lengths(library: DataFrame) -> DataFrame:
+    return exact_median(completed(library).where(PLAYED), "game_id", "playtime_forever")
+
+
 def time_to_finish(library: DataFrame) -> DataFrame:
     """Per user, the minutes still to play in unfinished games, going by their finishers' median playtime."""
-    lengths = exact_median(completed(library).where(PLAYED), "game_id", "playtime_forever")
     return (
-        lookup(unfinished(library), lengths, ["game_id"], "left")
+        lookup(unfinished(library), _typical_lengths(library), ["game_id"], "left")
         .groupBy("user_id")
         .agg(
             *named(
@@ -56,6 +59,33 @@ def time_to_finish(library: DataFrame) -> DataFrame:
     )
 
 
+def likely_statuses(library: DataFrame, min_supporters: int = 3) -> DataFrame:
+    """Unfinished games that probably belong on a list, because most users who marked the game put it there.
+
+    A game is suggested as completed only once the user has played it as long as its typical finisher.
+    """
+    marks = library.where("completed + broken + endless > 0").groupBy("game_id")
+    counts = marks.agg(
+        *named(
+            marked="count(*)",
+            as_broken="count_if(broken = 1)",
+            as_endless="count_if(endless = 1)",
+            as_completed=f"count_if({COMPLETED} AND {PLAYED})",
+        )
+    )
+    verdicts = " ".join(
+        f"WHEN as_{status} >= {min_supporters:d} AND 2 * as_{status} > marked "
+        f"THEN array(struct('{status}' AS status, as_{status} AS supporters))"
+        for status in ("broken", "endless", "completed")
+    )
+    games = counts.selectExpr("game_id", f"inline(CASE {verdicts} END)").join(_typical_lengths(library), "game_id", "left")
+    return (
+        lookup(unfinished(library), games, ["game_id"])
+        .where("status != 'completed' OR playtime_forever >= median")
+        .selectExpr("user_id", "game_id", "name", "playtime_forever", "status", "supporters", "median AS typical_minutes")
+    )
+
+
 def playtime_quantiles(library: DataFrame) -> DataFrame:
     """Per played game, estimates of the median, 90th and 99th percentile of its players' minutes."""
     quantiles = f"approx_percentile(playtime_forever, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"

@@ -159,3 +159,9 @@ def by_release_date(library: DataFrame, catalog: DataFrame, n: int = LIST_LENGTH
         "stack(2, 'retro', unix_date(release_date), 'new_release', -unix_date(release_date)) AS (strategy, position)",
     )
     return top_n(both_ways, TASTE, "position, game_id", n).select(*TASTE, "rank", "game_id", "release_date")
+
+
+def by_game_weight(library: DataFrame, weights: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Each user's ``n`` unfinished games with the highest ``score`` in ``weights``; 0 for a game without one."""
+    scored = lookup(unfinished(library), weights, ["game_id"], "left").fillna(0.0, ["score"])
+    return top_n(scored, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.operators import baskets, graph
+from playshelf.operators import baskets, engagement, graph, recommend
 from playshelf.operators.similar_users import overlapping_users
 from playshelf.sources.store import Store
 
@@ -35,6 +35,17 @@ def game_influence(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return graph.influence(Store(spark, data_dir, store_dir).read("owned_games"))
 
 
+def recommend_by_influence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each user's ten most influential unfinished games. It needs no seeds, which most users have too few of."""
+    library = Store(spark, data_dir, store_dir).read("owned_games")
+    return recommend.by_game_weight(library, graph.influence(library).selectExpr("game_id", "influence AS score"))
+
+
+def suggest_list_entries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Unfinished games that other users' lists suggest are broken, endless or already completed."""
+    return engagement.likely_statuses(Store(spark, data_dir, store_dir).read("owned_games"))
+
+
 def propagate_genres(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A genre mix for games without genres or details, from what their players also play."""
     store = Store(spark, data_dir, store_dir)

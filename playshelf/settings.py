@@ -1,37 +1,44 @@
-"""Sizes at which work is split further. They change how a result is computed, never the result.
+"""How work is split up and paced. These settings change how a result is computed, never the result.
 
 Each is read from the Spark session, so it can be tuned with ``--conf``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
-class Limit:
+class Setting:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The value in the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, source: DataFrame | SparkSession) -> int:
+        """The value in a session, or in the session that a DataFrame belongs to."""
+        session = source.sparkSession if isinstance(source, DataFrame) else source
+        return int(session.conf.get(self.key, str(self.default)))
 
 
 # Narrow rows of one key that a single task may sort. Larger groups are cut into ranges.
-GROUP_ROWS = Limit("spark.playshelf.groupRows", 200_000)
+GROUP_ROWS = Setting("spark.playshelf.groupRows", 200_000)
 
 # Measured size of a table that may be sent to every executor.
-BROADCAST_BYTES = Limit("spark.playshelf.broadcastBytes", 48 * 2**20)
+BROADCAST_BYTES = Setting("spark.playshelf.broadcastBytes", 48 * 2**20)
 
 # Vectors on one side of a matrix tile.
-TILE_ROWS = Limit("spark.playshelf.tileRows", 2_048)
+TILE_ROWS = Setting("spark.playshelf.tileRows", 2_048)
 
 # Seed games of one user that a tile may hold. A user with more is split on both sides.
-TILE_SEEDS = Limit("spark.playshelf.tileSeeds", 16_384)
+TILE_SEEDS = Setting("spark.playshelf.tileSeeds", 16_384)
 
 # Ids in one piece of a basket or hash bucket whose members are being paired up.
-CHUNK_ITEMS = Limit("spark.playshelf.chunkItems", 256)
+CHUNK_ITEMS = Setting("spark.playshelf.chunkItems", 256)
 
 # Stop words that are compiled into the query. A longer list is joined instead.
-INLINE_STOP_WORDS = Limit("spark.playshelf.inlineStopWords", 10_000)
+INLINE_STOP_WORDS = Setting("spark.playshelf.inlineStopWords", 10_000)
+
+# Input files in one batch of a stream.
+STREAM_BATCH_FILES = Setting("spark.playshelf.streamBatchFiles", 10_000)
+
+# Seconds between a running stream's batches. With 0 the stream stops once it has caught up.
+STREAM_INTERVAL = Setting("spark.playshelf.streamIntervalSeconds", 0)

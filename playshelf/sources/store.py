@@ -3,7 +3,7 @@
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf import schemas
+from playshelf import schemas, settings
 from playshelf.sources import files
 from playshelf.sources.commits import finished_commits, write_commit
 from playshelf.sources.formats import CSV, JSON_LINES
@@ -72,11 +72,10 @@ class Store:
             return read_status_folder(self.spark, folder)
         return self.read("status_files")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """An input table as a stream of the Parquet files that land in it."""
         reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[name].columns))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", settings.STREAM_BATCH_FILES.of(self.spark))
         if not files.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
             raise FileNotFoundError(f"No table at {self.data_dir}/{name}.parquet")
         # The file source takes a folder or a pattern. The braces let a single file pass as a pattern.

@@ -65,9 +65,9 @@ class Table:
         """
         return self._write(UPSERT if clear is None else PATCH, rows, clear)
 
-    def compact(self) -> None:
-        """Fold the origin and all changes into one snapshot."""
-        self.replace(self.read())
+    def compact(self) -> DataFrame:
+        """Fold the origin and all changes into one snapshot, and return it."""
+        return self.replace(self.read())
 
     def version(self) -> int:
         """The number of the newest commit, 0 if there is none."""
@@ -76,10 +76,6 @@ class Table:
     def has_snapshot(self) -> bool:
         return any(commit.kind == SNAPSHOT for commit in self._live_commits())
 
-    def has_changes(self) -> bool:
-        """Whether there is anything for ``compact`` to fold in."""
-        return any(commit.kind != SNAPSHOT for commit in self._live_commits())
-
     def check_schema(self) -> None:
         """Raise unless the Parquet files hold exactly the declared columns and types."""
         found = [self.spark.read.parquet(commit.path) for commit in self._live_commits()]

@@ -10,9 +10,7 @@ from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 
 
-def stream_details_backfill(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_details_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Route arriving store pages of due games into ``game_details`` or ``dead_letters``.
 
     An ok page lifts a dead letter that the stream made earlier, and a newer one replaces an older one.
@@ -33,6 +31,6 @@ def stream_details_backfill(
             lambda: store.table("backfill_progress").upsert(games.select("*", "page.name", "page.genre")),
         )
 
-    pages = catalog.store_pages(distinct_replies(store.stream("details_responses", files_per_batch)))
-    stream.drain(catalog.settle_games(pages, *named(replies="count(*)")), write)
+    pages = catalog.store_pages(distinct_replies(store.stream("details_responses")))
+    stream.run(catalog.settle_games(pages, *named(replies="count(*)")), write)
     return store.read("backfill_progress")

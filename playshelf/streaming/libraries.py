@@ -20,12 +20,7 @@ from playshelf.streaming.runner import Stream
 
 
 def stream_library_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
-    icon_base: str = ICON_BASE,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, icon_base: str = ICON_BASE
 ) -> DataFrame:
     """Merge arriving owned-games replies into ``owned_games``, deleting nothing. Returns the table.
 
@@ -43,7 +38,7 @@ def stream_library_upsert(
         )
         store.table("owned_games").upsert(flag_status(merged, lines))
 
-    lists = replies.game_lists(store.stream("owned_responses", files_per_batch))
+    lists = replies.game_lists(store.stream("owned_responses"))
     sightings = replies.listed_games(lists, "user_id", "fetched_at", "response_id", icon_base=icon_base)
     state = sightings.groupBy(*LIBRARY_KEY).agg(
         *named(
@@ -51,13 +46,11 @@ def stream_library_upsert(
             first_icon=f"min_by(icon_url, {REPLY_ORDER})",
         )
     )
-    stream.drain(state, write)
+    stream.run(state, write)
     return store.table("owned_games").read(missing_ok=True)
 
 
-def stream_cell_edits(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply arriving cell edits to ``owned_games``; a late old edit undoes no newer one. Returns the edited rows."""
     store = Store(spark, data_dir, store_dir)
     library, edited = store.table("owned_games"), store.table("edited_keys")
@@ -65,14 +58,12 @@ def stream_cell_edits(
     def write(cells: DataFrame) -> None:
         edited.upsert(library.upsert(edits.apply_changes(library.read(), cells, changed_only=True)))
 
-    requests = edits.valid_edits(store.stream("cell_edits", files_per_batch))
-    Stream(store, "cell_edits").drain(edits.latest_cells(requests), write)
+    requests = edits.valid_edits(store.stream("cell_edits"))
+    Stream(store, "cell_edits").run(edits.latest_cells(requests), write)
     return library.read().join(edited.read(), list(LIBRARY_KEY), "left_semi")
 
 
-def stream_recent_recommendations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_recent_recommendations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Redo a user's list in ``recent_recommendations`` when a recently-played reply arrives. Returns the table.
 
     The seeds come from the user's newest answered reply. One without games clears the list.
@@ -87,6 +78,6 @@ def stream_recent_recommendations(
         scores = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), documents, [BY_RECENT]).scores()
         table.upsert(top_scored(scores), clear=newest)
 
-    lists = replies.game_lists(store.stream("recent_responses", files_per_batch))
-    Stream(store, "recent_recommendations").drain(replies.newest_recent_lists(lists), write)
+    lists = replies.game_lists(store.stream("recent_responses"))
+    Stream(store, "recent_recommendations").run(replies.newest_recent_lists(lists), write)
     return table.read()

@@ -9,20 +9,16 @@ from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 
 
-def stream_player_count_hours(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_player_count_hours(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep ``player_count_hours``, each game's player statistics per hour, current. Returns the table."""
     store = Store(spark, data_dir, store_dir)
     hours = store.table("player_count_hours")
-    readings = player_counts(store.stream("player_count_responses", files_per_batch))
-    Stream(store, "player_count_hours").drain(hourly_statistics(readings), hours.upsert)
+    readings = player_counts(store.stream("player_count_responses"))
+    Stream(store, "player_count_hours").run(hourly_statistics(readings), hours.upsert)
     return hours.read()
 
 
-def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Runs of failed requests for a game that are at most 30 minutes apart, so that the fetcher can back off.
 
     The stream keeps ``failure_slots`` current. Bursts are read off that table, because one late
@@ -30,17 +26,15 @@ def stream_failure_bursts(
     """
     store = Store(spark, data_dir, store_dir)
     slots = store.table("failure_slots")
-    replies = {name: store.stream(f"{name}_responses", files_per_batch) for name in ("details", "player_count")}
-    Stream(store, "failure_bursts").drain(quality.failure_slots(quality.by_endpoint(replies)), slots.upsert)
+    replies = {name: store.stream(f"{name}_responses") for name in ("details", "player_count")}
+    Stream(store, "failure_bursts").run(quality.failure_slots(quality.by_endpoint(replies)), slots.upsert)
     return quality.failure_bursts(slots.read())
 
 
-def stream_reply_mismatches(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reply_mismatches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Games on which the two replies of one refresh disagree, whichever lands first. Keeps ``reply_mismatches``."""
     store = Store(spark, data_dir, store_dir)
     table = store.table("reply_mismatches")
-    pairs = mismatches.pair_replies(*(store.stream(f"{name}_responses", files_per_batch) for name in ("recent", "owned")))
-    Stream(store, "reply_mismatches").drain(pairs, lambda batch: table.upsert(mismatches.disagreements(batch)), "append")
+    pairs = mismatches.pair_replies(*(store.stream(f"{name}_responses") for name in ("recent", "owned")))
+    Stream(store, "reply_mismatches").run(pairs, lambda batch: table.upsert(mismatches.disagreements(batch)), "append")
     return table.read()

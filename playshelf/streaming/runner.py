@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf import settings
 from playshelf.sources import files
 from playshelf.sources.scratch import materialize_measured
 from playshelf.sources.store import Store
@@ -35,8 +36,8 @@ class Stream:
             files.touch(self.store.spark, f"{marker}{version}")
         return table.read(missing_ok=True, as_of=version)
 
-    def drain(self, changes: DataFrame, write: Callable[[DataFrame], object], mode: str = "update") -> None:
-        """Pass each batch of ``changes`` to ``write``, until all input that has landed is worked through."""
+    def run(self, changes: DataFrame, write: Callable[[DataFrame], object], mode: str = "update") -> None:
+        """Pass each batch of ``changes`` to ``write``, until caught up or, with an interval, until stopped."""
 
         def write_batch(batch: DataFrame, _: int) -> None:
             # Every action on the batch would otherwise load and commit the state again.
@@ -44,7 +45,9 @@ class Stream:
             if measured["rows"]:
                 write(rows)
 
-        writer = changes.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(availableNow=True)
+        interval = settings.STREAM_INTERVAL.of(changes)
+        trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
+        writer = changes.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
         with _defaults(self.store.spark, STATE_DEFAULTS):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         query.awaitTermination()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from playshelf.operators import graph
+from playshelf.operators.recommend import by_game_weight
 from tests.support import assert_same_rows, details, frame, holding
 
 
@@ -36,13 +37,18 @@ def test_components_follow_long_chains(spark):
     )
 
 
-def test_influence_solves_the_walk(library, minutes):
+def test_influence_solves_the_walk_and_orders_each_library(library, minutes):
     walk = (minutes / minutes.sum(axis=1, keepdims=True)).T @ (minutes / minutes.sum(axis=0))
     games = len(walk)
     expected = np.linalg.solve(np.eye(games) - 0.85 * walk, np.full(games, 0.15 / games))
 
     rows = zip(range(games), np.count_nonzero(minutes, axis=0).tolist(), expected.tolist())
-    assert_same_rows(graph.influence(library), rows, tolerance=2e-4)
+    influence = graph.influence(library)
+    assert_same_rows(influence, rows, tolerance=2e-4)
+
+    ranked = sorted(np.flatnonzero(minutes[2]).tolist(), key=lambda game: -expected[game]) + [77]
+    lists = by_game_weight(library, influence.selectExpr("game_id", "influence AS score"))
+    assert_same_rows(lists.where("user_id = 2").select("rank", "game_id"), enumerate(ranked, 1))
 
 
 def test_genres_spread_for_ten_iterations(spark, library, minutes):

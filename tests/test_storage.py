@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from playshelf.plans import ingest, libraries, reports
+from playshelf.plans import housekeeping, ingest, libraries, reports
 from playshelf.sources.store import Store
 from playshelf.sources.table import Layout, Table
 from tests.support import HEADER, holding, inputs, reply, rows_of
@@ -33,7 +33,7 @@ def test_writes_apply_in_order(spark, table):
     assert rows_of(table.read()) == expected
     table.compact()
     assert rows_of(table.read()) == expected
-    assert not table.has_changes()
+    assert {file.rpartition("/")[0][-8:] for file in table.read().inputFiles()} == {"commit=6"}
     assert rows_of(table.read(as_of=before)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
 
@@ -111,3 +111,19 @@ def test_sql_takes_values_as_data(spark, tmp_path):
         (1, "{x}")
     ]
     assert spark.catalog.listTables() == []
+
+
+def test_a_single_library_is_loaded_from_and_published_to_other_sources(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text(f"{HEADER},Completed,Broken,Endless,selected\n7,Seven,0,30,7.jpg,1,0,0,0\n")
+    locations = spark, inputs(tmp_path / "in", owned_games=[holding(1, 1)]), str(tmp_path / "out")
+    options, target = {"path": str(tmp_path / "mine.csv"), "header": "true"}, {"path": str(tmp_path / "published")}
+
+    housekeeping.load_table(*locations, table="owned_games", source="csv", options=options, user_id=2)
+    housekeeping.publish_table(*locations, table="owned_games", source="orc", options=target)
+    with pytest.raises(ValueError, match="never overwritten"):
+        housekeeping.publish_table(*locations, table="owned_games", source="orc", options=target, mode="overwrite")
+
+    assert rows_of(spark.read.orc(target["path"])) == [
+        (1, 1, "game 1", 0, 0, "old.jpg", 0, 0, 0, 0),
+        (2, 7, "Seven", 0, 30, "7.jpg", 1, 0, 0, 0),
+    ]

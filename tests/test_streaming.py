@@ -59,7 +59,7 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, sample_data, tmp
     for name, rows in later.items():
         land(folder, name, rows)
 
-    result = JOBS[job](spark, str(folder), str(tmp_path / "out"), files_per_batch=1)
+    result = JOBS[job](spark, str(folder), str(tmp_path / "out"))
     assert_same_rows(result, run_sql(source, expected_sql(job)))
 
 
