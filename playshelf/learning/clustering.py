@@ -12,20 +12,23 @@ from pyspark.sql.types import StructField, StructType
 
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import lookup
+from playshelf.operators.skew import LookupTable
 from playshelf.sources.scratch import materialize, materialize_measured
 
 MAX_ITERATIONS = 100
 
 
-def cluster(vectors: DataFrame, k: int, *, hashed_size: int, settled_share: float) -> tuple[DataFrame, DataFrame]:
+def cluster(
+    vectors: DataFrame, k: int, settled_share: float, *, hashed_size: int = 4_096, rough_distance: str = "euclidean"
+) -> tuple[DataFrame, DataFrame]:
     """Up to ``k`` clusters in which ``settled_share`` of the ids are closest to their own cluster's mean.
 
     Returns the members as ``id, cluster_id, cluster_size`` and the means as ``cluster_id, feature,
-    weight``. A cluster is named by its lowest id.
+    weight``. A cluster is named by its lowest id. For texts, a ``rough_distance`` of 'cosine' avoids
+    one huge cluster around the origin.
     """
     vectors = materialize(vectors)
-    members = _rough_clusters(vectors, k, hashed_size)
+    members = _rough_clusters(vectors, k, hashed_size, rough_distance)
     for _ in range(MAX_ITERATIONS):
         sizes = members.groupBy("cluster").agg(*named(cluster_id="min(id)", cluster_size="count(*)"))
         members = members.join(F.broadcast(sizes), "cluster").drop("cluster")
@@ -55,25 +58,29 @@ def nearest_centers(vectors: DataFrame, centers: DataFrame) -> DataFrame:
         # Rounding keeps the order of additions from separating equal vectors.
         distance = f"round({squares}D - 2 * coalesce(sum(weight * center_{place}), 0), 10)"
         distances.append(f"struct({distance} AS distance, {cluster_id}L AS cluster_id)")
+    by_feature = LookupTable(centers.groupBy("feature").agg(*named(**columns)), ["feature"], f"{8 * len(columns)}")
     return (
-        lookup(vectors, centers.groupBy("feature").agg(*named(**columns)), ["feature"], "left")
+        by_feature.attach(vectors, "left")
         .groupBy("id")
         .agg(*named(cluster_id=f"array_min(array({', '.join(distances)})).cluster_id"))
     )
 
 
-def _rough_clusters(vectors: DataFrame, k: int, hashed_size: int) -> DataFrame:
-    if k == 1 or vectors.isEmpty():
-        return vectors.selectExpr("id", "0 AS cluster").distinct()
+def _rough_clusters(vectors: DataFrame, k: int, hashed_size: int, distance: str) -> DataFrame:
     # Spark SQL has no constructor for MLlib's sparse vectors, but it reads their JSON form.
     sparse = f"struct(0 AS type, {hashed_size} AS size, entries.slot AS indices, entries.weight AS `values`)"
     as_vector = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType([StructField("v", VectorUDT())]))
     hashed = materialize(
-        vectors.groupBy("id", *named(slot=f"int(pmod(xxhash64(feature), {hashed_size}))"))
+        vectors.repartition("id")
+        .groupBy("id", *named(slot=f"int(pmod(xxhash64(feature), {hashed_size}))"))
         .agg(*named(weight="sum(weight)"))
         .groupBy("id")
-        .agg(*named(entries="sort_array(collect_list(struct(slot, weight)))"))
-        .select("id", as_vector["v"].alias("features"))
+        .agg(*named(entries="sort_array(collect_list(struct(slot, float(weight) AS weight)))"))
+        .select("id", F.xxhash64("entries").alias("print"), as_vector["v"].alias("features"))
     )
-    model = KMeans(k=k, maxIter=15, tol=1e-2, seed=RANDOM_SEED, predictionCol="cluster").fit(hashed)
-    return materialize(model.transform(hashed).select("id", "cluster"))
+    # MLlib fails when asked for more clusters than there are different vectors.
+    k = hashed.select("print").distinct().limit(k).count()
+    if k < 2:
+        return hashed.selectExpr("id", "0 AS cluster")
+    means = KMeans(k=k, maxIter=12, tol=1e-2, distanceMeasure=distance, seed=RANDOM_SEED, predictionCol="cluster")
+    return materialize(means.fit(hashed).transform(hashed).select("id", "cluster"))

@@ -8,47 +8,61 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.kernels.factors import best_games
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import fan_out, lookup, rank_within, task_count, top_n
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.operators.skew import LookupTable, fan_out, lookup, rank_within, task_count, top_n
+from playshelf.sources.scratch import concurrently, materialize, materialize_measured
 
 _NORM = "sqrt(aggregate(factors, 0D, (sum, x) -> sum + double(x) * x))"
 _ANY_SCORE = "-3e38F"
 
+# How much a game's popularity counts beside the learned tastes. Most users have played too few games
+# for factorization alone to beat a list of the most popular ones.
+POPULARITY_WEIGHT = 2.0
+
 # Factors are far shorter than descriptions, so a tile takes this many times more of them.
 _TILE_SCALE = 8
 
 
-def _numbered(plays: DataFrame, key: str) -> DataFrame:
-    """The distinct ids, each with a 32-bit ``id`` as ALS needs it. Tasks number their rows in turns."""
+def _numbered(plays: DataFrame, key: str) -> LookupTable:
+    """The distinct ids with their number of ``plays`` and a 32-bit ``id`` for ALS. Tasks number in turns."""
     position = f"monotonically_increasing_id() % {2**33}"
     number = f"int({position} * {task_count(plays)} + spark_partition_id())"
-    return materialize(fan_out(plays.select(key).distinct(), key).selectExpr(key, f"{number} AS id"))
+    counts = plays.groupBy(key).agg(*named(plays="count(*)"))
+    return LookupTable(fan_out(counts, key).sortWithinPartitions(key).selectExpr("*", f"{number} AS id"), [key])
 
 
 def learn_factors(
-    plays: DataFrame, rank: int = 16, iterations: int = 6, regularization: float = 0.3, alpha: float = 4.0
+    plays: DataFrame, rank: int = 16, iterations: int = 5, regularization: float = 0.1
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``factors`` of each user and of each game. Confidence in a play grows with the log of its hours."""
-    users, games = _numbered(plays, "user_id"), _numbered(plays, "game_id")
-    if users.isEmpty():
-        return tuple(ids.selectExpr("* EXCEPT (id)", "array(float(id)) AS factors") for ids in (users, games))
+    """The ``factors`` of each user and of each game. Confidence in a play grows with the log of its hours.
+
+    One more factor, the same for every user, adds the square root of the share of users who play the game.
+    """
+    users, games = concurrently(
+        plays.sparkSession, lambda: _numbered(plays, "user_id"), lambda: _numbered(plays, "game_id")
+    )
+    if not users.rows:
+        return tuple(ids.table.selectExpr(*ids.keys, "array(0F) AS factors") for ids in (users, games))
 
-    ratings = lookup(plays, users.withColumnRenamed("id", "user"), ["user_id"])
-    ratings = lookup(ratings, games.withColumnRenamed("id", "item"), ["game_id"])
+    ratings = games.attach(users.attach(plays).selectExpr("id AS player", "game_id", "playtime_forever"))
     blocks = task_count(plays)
     model = ALS(
+        userCol="player",
+        itemCol="id",
         rank=rank,
         maxIter=iterations,
         regParam=regularization,
         implicitPrefs=True,
-        alpha=alpha,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=RANDOM_SEED,
-    ).fit(ratings.selectExpr("`user`", "item", "float(log1p(playtime_forever / 60)) AS rating"))
-    return tuple(
-        ids.join(factors, "id").selectExpr("* EXCEPT (id, features)", "features AS factors")
-        for ids, factors in ((users, model.userFactors), (games, model.itemFactors))
+    ).fit(ratings.selectExpr("player", "id", "float(log1p(playtime_forever / 60)) AS rating"))
+
+    def extended(ids: LookupTable, learned: DataFrame, last: str) -> DataFrame:
+        return ids.table.join(learned, "id").selectExpr(*ids.keys, f"array_append(features, float({last})) AS factors")
+
+    return (
+        extended(users, model.userFactors, f"{POPULARITY_WEIGHT}"),
+        extended(games, model.itemFactors, f"sqrt(plays / {users.rows})"),
     )
 
 

@@ -36,7 +36,7 @@ def ingest_details(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def ingest_player_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One reading per player-count reply that holds a count."""
-    return replies.player_counts(Store(spark, data_dir, store_dir).read("player_count_responses"))
+    return replies.player_counts(Store(spark, data_dir, store_dir).read_to_parse("player_count_responses"))
 
 
 def read_status_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def probe_games(spark: SparkSession, data_dir: str, store_dir: str | None = None
     store = Store(spark, data_dir, store_dir)
 
     def archive(endpoint: str) -> DataFrame:
-        return store.replace(f"{endpoint}_archive", replies.newest_payloads(store.read(f"{endpoint}_responses")))
+        return store.replace(f"{endpoint}_archive", replies.newest_payloads(store.read_to_parse(f"{endpoint}_responses")))
 
     return replies.probe_report(*concurrently(spark, lambda: archive("details"), lambda: archive("player_count")))
 
@@ -72,4 +72,4 @@ def probe_games(spark: SparkSession, data_dir: str, store_dir: str | None = None
 def library_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For every owned game, the periods in which its name and playtime held. Replaces ``library_history``."""
     store = Store(spark, data_dir, store_dir)
-    return store.replace("library_history", history.validity_periods(store.read("owned_responses")))
+    return store.replace("library_history", history.validity_periods(store.read_to_parse("owned_responses")))

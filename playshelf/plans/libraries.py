@@ -18,7 +18,7 @@ def fresh_library(store: Store, icon_base: str = ICON_BASE) -> DataFrame:
 
 
 def _newest_libraries(store: Store) -> DataFrame:
-    return replies.newest_libraries(replies.game_lists(store.read("owned_responses")))
+    return replies.newest_libraries(replies.game_lists(store.read_to_parse("owned_responses")))
 
 
 def _flagged(store: Store, newest: DataFrame, icon_base: str) -> DataFrame:
@@ -40,7 +40,7 @@ def refresh_libraries(
     and appends to ``game_details`` and ``dead_letters``. Returns one row of counts per user.
     """
     store = Store(spark, data_dir, store_dir)
-    lists = materialize(replies.game_lists(store.read("owned_responses")))
+    lists = materialize(replies.game_lists(store.read_to_parse("owned_responses")))
     fresh, *_ = concurrently(
         spark,
         lambda: materialize(_flagged(store, replies.newest_libraries(lists), icon_base)),

@@ -78,7 +78,7 @@ def cluster_games(
     Replaces ``shelf_centers``, with which ``learning.clustering.nearest_centers`` places new games.
     """
     store = Store(spark, data_dir, store_dir)
-    members, centers = clustering.cluster(description_vectors(store), shelves, hashed_size=2**13, settled_share=0.93)
+    members, centers = clustering.cluster(description_vectors(store), shelves, 0.93, rough_distance="cosine")
     store.replace("shelf_centers", centers)
     return members.withColumnRenamed("id", "game_id")
 
@@ -90,7 +90,7 @@ def segment_players(
     store = Store(spark, data_dir, store_dir)
     shares = materialize(playtime_shares(store.read("owned_games"), store.read("game_details")))
     vectors = shares.selectExpr("user_id AS id", "genre AS feature", "share AS weight")
-    members, _ = clustering.cluster(vectors, segments, hashed_size=2**12, settled_share=0.97)
+    members, _ = clustering.cluster(vectors, segments, settled_share=0.97)
     favorites = shares.groupBy("user_id").agg(*named(top_genre="min_by(genre, struct(-minutes, genre))"))
     return favorites.join(members.toDF("user_id", "segment_id", "segment_size"), "user_id")
 

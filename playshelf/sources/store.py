@@ -62,6 +62,11 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_to_parse(self, name: str) -> DataFrame:
+        """A table of raw texts. They compress so well that a file too small to split is still worth sharing out."""
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows)
 
