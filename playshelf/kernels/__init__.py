@@ -1,4 +1,4 @@
-"""Matrix products on one tile of bounded size. Spark decides what goes into a tile and combines the results.
+"""Array work on one tile or batch of bounded size. Spark decides what goes in and combines the results.
 
 These are the only functions that run in Python on executors. They are sent along with the task and
 import nothing else from this library, so executors need numpy and pyarrow only.

@@ -16,6 +16,15 @@ def to_millionths(values: np.ndarray) -> np.ndarray:
     return (values * MILLION + HALF).astype(np.int64)
 
 
+def highest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` highest millionths of each row and their columns, best first and ties to the left."""
+    keys = np.arange(matrix.shape[1]) - (matrix << 32)
+    if count < keys.shape[1]:
+        keys.partition(count, axis=1)
+    keys = np.sort(keys[:, :count], axis=1)
+    return -(keys >> 32), keys & 0xFFFFFFFF
+
+
 def places(sorted_keys: np.ndarray) -> np.ndarray:
     """Each element's place among those with the same key, counting from 1."""
     return np.arange(1, len(sorted_keys) + 1) - np.searchsorted(sorted_keys, sorted_keys)

@@ -3,18 +3,20 @@
 A tile's row is the tail of a vector from its bucket's word on, with that tail's length as ``rest``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, HALF, MILLION, joined, places, to_millionths
+from playshelf.kernels.arrays import DENSE_CELLS, HALF, MILLION, highest, joined, places, to_millionths
 
 # Small buckets are multiplied together in runs of about this many rows, large ones in strips of it.
 _RUN_ROWS = 96
 
 
-def _dot_products(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, rest: np.ndarray, cut: float):
-    """Dot products of sparse rows in descending order of ``rest``, skipping those that can't reach ``cut``."""
+def _dot_products(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, rest: np.ndarray, cut: float) -> np.ndarray:
+    """Dot products of sparse rows with later ones. ``rest`` descends; pairs that can't reach ``cut`` stay 0."""
     _, columns, counts = np.unique(words, return_inverse=True, return_counts=True)
     shared = counts[columns] > 1
     rows, weights, columns = rows[shared], weights[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
@@ -27,11 +29,12 @@ def _dot_products(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, rest
         for start in range(0, len(rest), _RUN_ROWS):
             strip = slice(start, start + _RUN_ROWS)
             partners = slice(start, np.count_nonzero(rest * rest[start] >= cut))
-            dots[strip, partners] += matrix[strip] @ matrix[partners].T
+            dots[strip, partners] += np.triu(matrix[strip] @ matrix[partners].T, 1)
     return dots
 
 
-def _close_pairs(table: pa.Table, threshold: int) -> list[np.ndarray]:
+def _runs(table: pa.Table, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per run of buckets: its games, their dot products above the diagonal, and which pairs are close."""
     bucket, rest = table["bucket"].to_numpy(), table["rest"].to_numpy()
     run = np.searchsorted(np.sort(bucket), bucket) // _RUN_ROWS
     order = np.lexsort((-rest, run))
@@ -40,40 +43,43 @@ def _close_pairs(table: pa.Table, threshold: int) -> list[np.ndarray]:
     words, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "weights"))
     ids, cut = table["game_id"].to_numpy(), (threshold - HALF) / MILLION
 
-    found = []
     starts = np.unique(run[order], return_index=True)[1]
     for start, end in zip(starts, [*starts[1:], len(ids)]):
         cells = slice(*np.searchsorted(rows, [start, end]))
         dots = _dot_products(rows[cells] - start, words[cells], weights[cells], rest[start:end], cut)
-        one, other = np.divmod(np.flatnonzero(dots >= cut), len(dots))
-        wanted = (one < other) & (bucket[start + one] == bucket[start + other])
-        one, other = one[wanted], other[wanted]
-        found.append((ids[start + one], ids[start + other], to_millionths(dots[one, other])))
-    return joined(found, 3)
+        yield ids[start:end], dots, (dots >= cut) & (bucket[start:end, None] == bucket[start:end])
 
 
 def best_partners(table: pa.Table, threshold: int, count: int) -> pa.Table:
-    """Each game's ``count`` most similar partners in the tile, ties to the lowest id."""
-    one, other, similarity = _close_pairs(table, threshold)
-    games, partners, similarity = np.append(one, other), np.append(other, one), np.tile(similarity, 2)
-    order = np.lexsort((-similarity, partners, games))
-    repeat = np.zeros(len(order), bool)
-    repeat[1:] = (np.diff(games[order]) == 0) & (np.diff(partners[order]) == 0)
-    order = order[~repeat]
-    order = order[np.lexsort((-similarity[order], games[order]))]
-    best = order[places(games[order]) <= count]
-    return pa.table({"game_id": games[best], "other_id": partners[best], "similarity": similarity[best]})
+    """Each game's ``count`` most similar partners in each of its buckets, ties to the lowest id."""
+    parts = []
+    for ids, dots, close in _runs(table, threshold):
+        if np.count_nonzero(close) > 10 * count * len(ids):
+            # Among near copies nearly every pair is close, and listing them all would cost the most.
+            by_id, similarity = np.argsort(ids), to_millionths(dots * close)
+            values, columns = highest((similarity + similarity.T)[:, by_id], count)
+            parts.append((ids[np.nonzero(values)[0]], ids[by_id[columns[values > 0]]], values[values > 0]))
+            continue
+        one, other = np.divmod(np.flatnonzero(close), len(ids))
+        rows, partners = np.append(one, other), ids[np.append(other, one)]
+        values = np.tile(to_millionths(dots[one, other]), 2)
+        order = np.lexsort((partners, -values, rows))
+        best = order[places(rows[order]) <= count]
+        parts.append((ids[rows[best]], partners[best], values[best]))
+    return pa.table(joined(parts, 3), names=["game_id", "other_id", "similarity"])
 
 
 def spanning_links(table: pa.Table, threshold: int) -> pa.Table:
-    """Links that connect the same games as the tile's close pairs do, but at most one per game."""
-    one, other, _ = _close_pairs(table, threshold)
-    ids, ends = np.unique(np.append(one, other), return_inverse=True)
-    one, other = ends.reshape(2, -1)
-    roots = np.arange(len(ids))
-    while np.any(roots[one] != roots[other]):
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while np.any(roots != roots[roots]):
-            roots = roots[roots]
-    linked = ids != ids[roots]
-    return pa.table({"low": ids[roots][linked], "high": ids[linked]})
+    """Links that connect the same games as the close pairs do, but at most one per game and bucket."""
+    parts = []
+    for ids, _, close in _runs(table, threshold):
+        roots = np.arange(len(ids))
+        while len(one := np.flatnonzero(close.any(axis=1))):
+            ends = roots[one], roots[close[one].argmax(axis=1)]
+            np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+            while np.any(roots != roots[roots]):
+                roots = roots[roots]
+            close[one] &= roots[one, None] != roots
+        linked = ids != ids[roots]
+        parts.append((np.minimum(ids, ids[roots])[linked], np.maximum(ids, ids[roots])[linked]))
+    return pa.table(joined(parts, 2), names=["low", "high"])

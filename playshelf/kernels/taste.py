@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, joined, to_millionths
+from playshelf.kernels.arrays import DENSE_CELLS, highest, joined, to_millionths
 
 SEED, CANDIDATE, MODEL_TERM = 0, 1, 2
 TILE = ("user_id", "strategy", "candidate_block", "seed_block")
@@ -110,15 +110,6 @@ class _Pack:
         return pa.table({**keys, **columns})
 
 
-def _closest(similarity: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` highest values of each row and their columns, best first."""
-    keys = np.arange(similarity.shape[1]) - (similarity << 32)
-    if count < keys.shape[1]:
-        keys.partition(count, axis=1)
-    keys = np.sort(keys[:, :count], axis=1)
-    return -(keys >> 32), keys & 0xFFFFFFFF
-
-
 def vectors(table: pa.Table) -> pa.Table:
     """Every game's weights, from the first tile that holds it."""
     pack = _Pack(table)
@@ -131,7 +122,7 @@ def neighbor_sums(table: pa.Table) -> pa.Table:
     """Per candidate, the count and sum of its k best similarities above its ``floor``, and the first five."""
     pack, parts = _Pack(table), []
     for rows, k, seeds, similarity in pack.strips():
-        values, columns = _closest(similarity, k.max())
+        values, columns = highest(similarity, k.max())
         position = np.arange(values.shape[1])
         counted = (position < k[:, None]) & (values > pack.floors[rows, None])
         listed = position < np.minimum(k, LISTED_NEIGHBORS)[:, None]
@@ -160,7 +151,7 @@ def _matches(pack: _Pack, neighbors_only: bool) -> list[np.ndarray]:
     parts = []
     for rows, k, seeds, similarity in pack.strips():
         wanted = k if neighbors_only else np.full(len(rows), len(seeds))
-        values, columns = _closest(similarity, wanted.max())
+        values, columns = highest(similarity, wanted.max())
         row, position = np.nonzero((values > 0) & (np.arange(values.shape[1]) < wanted[:, None]))
         parts.append((rows[row], k[row], seeds[columns[row, position]], values[row, position], position + 1))
     return joined(parts, 5)

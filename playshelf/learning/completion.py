@@ -48,7 +48,8 @@ def training_examples(library: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     keepers = library.where("completed = 1").select("user_id").distinct().selectExpr("*", "true AS is_example")
     started = library.where(f"{PLAYED} AND broken = 0 AND endless = 0")
-    started = lookup(started, keepers, ["user_id"], "left").selectExpr("*", f"{held_out('user_id', 'game_id')} AS held_out")
+    started = started.selectExpr("*", f"{held_out('user_id', 'game_id')} AS held_out")
+    started = lookup(started, keepers, ["user_id"], "left")
 
     def statistics(side: str) -> DataFrame:
         sums = {
@@ -75,7 +76,7 @@ def fit(examples: DataFrame) -> PipelineModel | None:
 
 
 def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Each example's ``probability`` of completion; even odds without a model."""
+    """Each example's ``probability`` of completion, as a plain expression; even odds without a model."""
     log_odds = ["0D"]
     if model is not None:
         regression = model.stages[-1]

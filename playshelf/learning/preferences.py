@@ -18,6 +18,9 @@ _ANY_SCORE = "-3e38F"
 # for factorization alone to beat a list of the most popular ones.
 POPULARITY_WEIGHT = 2.0
 
+# ALS sends factors between all pairs of its blocks, so few users get few blocks.
+USERS_PER_BLOCK = 3_000
+
 # Factors are far shorter than descriptions, so a tile takes this many times more of them.
 _TILE_SCALE = 8
 
@@ -44,7 +47,7 @@ def learn_factors(
         return tuple(ids.table.selectExpr(*ids.keys, "array(0F) AS factors") for ids in (users, games))
 
     ratings = games.attach(users.attach(plays).selectExpr("id AS player", "game_id", "playtime_forever"))
-    blocks = task_count(plays)
+    blocks = min(users.rows // USERS_PER_BLOCK + 1, task_count(plays))
     model = ALS(
         userCol="player",
         itemCol="id",
@@ -73,9 +76,8 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
     later block is searched only for the users whose norm times its longest norm could reach that.
     """
     block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
-    by_norm = rank_within(
-        games.selectExpr("*", f"{_NORM} AS norm", "size(factors) AS width"), ["width"], [F.desc("norm"), F.asc("game_id")]
-    )
+    one_group = games.selectExpr("*", f"{_NORM} AS norm", "size(factors) AS width")
+    by_norm = rank_within(one_group, ["width"], [F.desc("norm"), F.asc("game_id")])
     games, measured = materialize_measured(
         by_norm.selectExpr("game_id", "factors", "norm", f"(rank - 1) div {block_rows} AS block"),
         last_block="coalesce(max(block), 0)",
@@ -109,7 +111,7 @@ def _search(requests: DataFrame, games: DataFrame, played: DataFrame, n: int) ->
     block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
     loads = requests.groupBy("block").agg(*named(parts=f"ceil(count(*) / {block_rows})"))
     users = lookup(requests.join(played, ["user_id", "block"], "left"), loads, ["block"]).selectExpr(
-        "block", "pmod(xxhash64(user_id), parts) AS part", "true AS is_user", "user_id AS id", "factors", "floor", "played"
+        "* EXCEPT (user_id, parts)", "pmod(xxhash64(user_id), parts) AS part", "true AS is_user", "user_id AS id"
     )
     copies = lookup(games, loads, ["block"]).selectExpr(
         "block", "explode(sequence(0L, parts - 1)) AS part", "false AS is_user", "game_id AS id", "factors", "norm"

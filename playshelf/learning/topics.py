@@ -15,12 +15,12 @@ from playshelf.operators.skew import lookup
 VOCABULARY_SIZE = 4_096
 
 # Each update of online LDA learns from about this many descriptions, freshly drawn from all of them.
-MINI_BATCH = 1_024
+MINI_BATCH = 2_048
 
 THEME_WORDS = 5
 
 
-def fit(documents: DataFrame, topics: int, updates: int = 30) -> PipelineModel | None:
+def fit(documents: DataFrame, topics: int, updates: int = 20) -> PipelineModel | None:
     """A model from ``tokens`` to a ``mix`` of topics; None if no word tells games apart."""
     games = documents.count()
     if games < 2:

@@ -18,6 +18,9 @@ MIN_OCCURRENCES = 5
 TRAINING_TOKENS = 1_000_000
 MAX_PASSES = 8
 
+# Tasks learn apart and are then averaged, which blurs the vectors if each sees too little.
+TOKENS_PER_TASK = 50_000
+
 
 def fit(documents: DataFrame, dimensions: int = 32) -> Word2VecModel | None:
     """Word vectors learned from all descriptions; None if no word occurs often enough."""
@@ -33,7 +36,7 @@ def fit(documents: DataFrame, dimensions: int = 32) -> Word2VecModel | None:
         minCount=min_count,
         maxIter=min(TRAINING_TOKENS // tokens + 1, MAX_PASSES),
         stepSize=0.05,
-        numPartitions=task_count(documents),
+        numPartitions=min(tokens // TOKENS_PER_TASK + 1, task_count(documents)),
         seed=RANDOM_SEED,
     ).fit(documents)
 

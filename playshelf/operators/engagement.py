@@ -78,12 +78,13 @@ def likely_statuses(library: DataFrame, min_supporters: int = 3) -> DataFrame:
         f"THEN array(struct('{status}' AS status, as_{status} AS supporters))"
         for status in ("broken", "endless", "completed")
     )
-    games = counts.selectExpr("game_id", f"inline(CASE {verdicts} END)").join(_typical_lengths(library), "game_id", "left")
-    return (
-        lookup(unfinished(library), games, ["game_id"])
-        .where("status != 'completed' OR playtime_forever >= median")
-        .selectExpr("user_id", "game_id", "name", "playtime_forever", "status", "supporters", "median AS typical_minutes")
+    games = (
+        counts.selectExpr("game_id", f"inline(CASE {verdicts} END)")
+        .join(_typical_lengths(library), "game_id", "left")
+        .withColumnRenamed("median", "typical_minutes")
     )
+    unlisted = unfinished(library).select("user_id", "game_id", "name", "playtime_forever")
+    return lookup(unlisted, games, ["game_id"]).where("status != 'completed' OR playtime_forever >= typical_minutes")
 
 
 def playtime_quantiles(library: DataFrame) -> DataFrame:

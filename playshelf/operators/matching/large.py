@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import named
-from playshelf.kernels.taste import BINS, LISTED_NEIGHBORS, MODEL_TERM, TILE, similarity_bins
+from playshelf.kernels.taste import BINS, LISTED_NEIGHBORS, MODEL_TERM, similarity_bins
 from playshelf.operators.matching import tiles
 from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, RULES, Kernel
 from playshelf.operators.seeds import TASTE, Strategy
@@ -43,7 +43,8 @@ class LargeTastes:
             tiled_rows="coalesce(sum(tiled_rows), 0)",
         )
         blocks = sized(blocks, self._measured["tastes"])
-        self._games = materialize(fan_out(lookup(described, blocks.drop(*RULES), TASTE), *GAME).selectExpr("*", "0L AS floor"))
+        in_blocks = lookup(described, blocks.drop(*RULES), TASTE).selectExpr("*", "0L AS floor")
+        self._games = materialize(fan_out(in_blocks, *GAME))
 
         documents = texts.table.selectExpr("game_id", "split(text, ' ') AS tokens")
         self._models = materialize(lookup(tfidf_fit(self._seeds, documents, strategies), blocks, TASTE))
@@ -53,9 +54,10 @@ class LargeTastes:
         models = (
             self._models.selectExpr("*", "explode(sequence(0, candidate_blocks - 1)) AS candidate_block")
             .selectExpr("*", "explode(sequence(0, seed_blocks - 1)) AS seed_block")
-            .selectExpr(*TILE, *RULES, "idf", "term", "xxhash64(term) AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
+            .selectExpr("*", "xxhash64(term) AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
         )
-        placed = tiles.place(self._games if games is None else games, "floor").unionByName(models)
+        placed = tiles.place(self._games if games is None else games, "floor")
+        placed = placed.unionByName(models.select(*placed.columns))
         return tiles.run(kernel, placed, self._texts, self._measured["tiled_rows"])
 
     @cached_property

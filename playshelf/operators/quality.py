@@ -11,7 +11,7 @@ from playshelf.functions.dates import MICROS_PER_SECOND, period_number, utc_day
 from playshelf.functions.json import any_object
 from playshelf.functions.predicates import FAILED, SUCCEEDED, THROTTLED
 from playshelf.operators.library import with_details
-from playshelf.operators.replies import MISSING_ICON_HASH, MISSING_NAME, TRUSTED_BODY
+from playshelf.operators.replies import MISSING_ICON_HASH, MISSING_NAME, TRUSTED_BODY, distinct_replies
 from playshelf.schemas import FLAGS
 
 LATE_AFTER_SECONDS = 3_600
@@ -53,13 +53,13 @@ def rule_violations(library: DataFrame, catalog: DataFrame, dead_letters: DataFr
     return _tally(with_details(library, catalog), LIBRARY_RULES).unionByName(_tally(games, CATALOG_RULES))
 
 
-def by_endpoint(replies: Mapping[str, DataFrame]) -> DataFrame:
+def _by_endpoint(replies: Mapping[str, DataFrame]) -> DataFrame:
     """Several reply tables, or streams, as one, with their names in ``endpoint``."""
     tagged = (rows.withColumn("endpoint", F.lit(endpoint)) for endpoint, rows in replies.items())
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
 
 
-def daily_health(replies: DataFrame) -> DataFrame:
+def daily_health(replies: Mapping[str, DataFrame]) -> DataFrame:
     """Per endpoint and UTC day: deliveries, and distinct replies that failed, were broken or came late."""
     findings = {
         "failed": FAILED,
@@ -68,7 +68,8 @@ def daily_health(replies: DataFrame) -> DataFrame:
         "late": f"unix_micros(landed_at) - unix_micros(fetched_at) > {LATE_AFTER_SECONDS * MICROS_PER_SECOND}",
     }
     return (
-        replies.select("*", any_object(TRUSTED_BODY).alias("object"))
+        _by_endpoint(replies)
+        .select("*", any_object(TRUSTED_BODY).alias("object"))
         .groupBy("endpoint", "response_id", *named(day=utc_day("fetched_at"), **findings))
         .agg(*named(deliveries="count(*)"))
         .groupBy("endpoint", "day")
@@ -79,15 +80,17 @@ def daily_health(replies: DataFrame) -> DataFrame:
     )
 
 
-def failure_slots(replies: DataFrame) -> DataFrame:
+def failure_slots(replies: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct failures per endpoint, game and time slot. Works on streams too.
 
     A slot is as long as the gap that ends a burst, so its failures always belong to the same burst.
     """
+    failures = {
+        endpoint: distinct_replies(rows.where(FAILED).select("response_id", "game_id", "fetched_at", "http_status"))
+        for endpoint, rows in replies.items()
+    }
     return (
-        replies.where(FAILED)
-        .select("endpoint", "response_id", "game_id", "fetched_at", "http_status")
-        .dropDuplicates(["endpoint", "response_id"])
+        _by_endpoint(failures)
         .groupBy("endpoint", "game_id", *named(slot=period_number("fetched_at", BURST_GAP_SECONDS)))
         .agg(
             *named(

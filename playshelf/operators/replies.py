@@ -10,6 +10,7 @@ from playshelf import schemas
 from playshelf.functions import named
 from playshelf.functions.json import any_object, parse_object, store_page
 from playshelf.functions.predicates import FAILED, REPLY_ORDER, SUCCEEDED
+from playshelf.kernels.repeats import first_per_batch
 
 ICON_BASE = "https://media.example.com/apps"
 
@@ -29,6 +30,9 @@ _FIRST_OF_EACH_ID = """
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """One row per reply, however often it was delivered."""
+    if replies.isStreaming:
+        # Unlike a batch, a stream would shuffle every copy of a reply to the same task.
+        replies = replies.mapInArrow(lambda batches: first_per_batch(batches, "response_id"), replies.schema)
     return replies.dropDuplicates(["response_id"])
 
 

@@ -5,6 +5,8 @@ cosine comes entirely from their tails from w on, and is at most the product of
 So a game is put only in the buckets of those words whose tail is still as long as the threshold, and
 common words make no buckets. This is the length-bounded prefix filter of Bayardo, Ma and Srikant
 (2007) and of Anastasiu and Karypis (2014). It loses no pair.
+
+Games that agree in all words that anyone else uses are copies. Only the lowest, their original, is searched.
 """
 
 from collections.abc import Callable
@@ -15,132 +17,122 @@ from pyspark.sql import DataFrame
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.functions.numbers import from_millionths
+from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.kernels import cosine as kernels
 from playshelf.kernels.arrays import MILLION
-from playshelf.operators.graph import connected_components
-from playshelf.operators.skew import LookupTable, fan_out, lookup, sized, top_n
+from playshelf.operators.catalog_vectors import catalog_weights
+from playshelf.operators.graphs.components import connected_components
+from playshelf.operators.skew import fan_out, lookup, sized, top_n
 from playshelf.sources.scratch import materialize, materialize_measured
 
+_PRINTS = ["print_1", "print_2"]
 
-def catalog_weights(documents: DataFrame) -> DataFrame:
-    """Each game's unit-length TF-IDF vector over the whole catalog: a ``weight`` per ``word``, with its ``df``.
 
-    Words in more than half of all games are left out.
-    """
-    documents, measured = materialize_measured(documents, games="count(*)")
-    frequencies = (
-        documents.selectExpr("explode(array_distinct(tokens)) AS word")
-        .groupBy("word")
-        .agg(*named(df="count(*)"))
-        .where(f"2 * df <= {measured['games']}")
+def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10) -> DataFrame:
+    """Each game's ``n`` most similar other games among those with at least ``min_similarity``."""
+    threshold = round(min_similarity * MILLION)
+    copies, originals = _copies_and_originals(documents)
+    kernel = partial(kernels.best_partners, threshold=threshold, count=n)
+    among_copies = originals.selectExpr("game_id", "game_id AS other_id", "copy_similarity AS similarity")
+    # A pair meets in several buckets. The product of its tails is the whole cosine in the rarest one.
+    partners = (
+        _search(originals, threshold, kernel, "game_id bigint, other_id bigint, similarity bigint")
+        .unionByName(among_copies.where(f"similarity >= {threshold}"))
+        .groupBy(*named(original="game_id", partner="other_id"))
+        .agg(*named(similarity="max(similarity)"))
     )
-    words = fan_out(documents, "game_id").selectExpr("game_id", "explode(tokens) AS word")
-    return (
-        LookupTable(frequencies, ["word"], "octet_length(word)")
-        .attach(words.groupBy("game_id", "word").agg(*named(tf="count(*)")))
-        .selectExpr("*", f"tf * (ln({1 + measured['games']} / (1 + df)) + 1) AS product")
-        .selectExpr("game_id", "word", "df", "product / sqrt(sum(product * product) OVER (PARTITION BY game_id)) AS weight")
+    # One more than n is kept, because each copy drops itself from the list that it shares.
+    order = "similarity DESC, other_id"
+    lowest = top_n(copies, ["original"], "game_id", n + 1).selectExpr("original AS partner", "game_id AS other_id")
+    lists = top_n(lookup(partners, lowest, ["partner"]), ["original"], order, n + 1).drop("rank")
+    pairs = lookup(copies, lists, ["original"]).where("game_id != other_id")
+    return top_n(pairs, ["game_id"], order, n).selectExpr(
+        "game_id", "other_id", "rank", f"{from_millionths('similarity')} AS similarity"
     )
 
 
-def _identical_vectors(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each game with the lowest game that has the same vector, its ``original``; and the originals' vectors.
+def families(games: DataFrame, documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Each of the distinct ``games`` with its family: all games that chains of close descriptions lead to."""
+    threshold = round(min_similarity * MILLION)
+    copies, originals = _copies_and_originals(documents)
+    kernel = partial(kernels.spanning_links, threshold=threshold)
+    roots = connected_components(_search(originals, threshold, kernel, "low bigint, high bigint"))
+    relatives = materialize(
+        lookup(copies, roots.withColumnRenamed("node", "original"), ["original"], "left")
+        .where(f"root IS NOT NULL OR copy_similarity >= {threshold}")
+        .selectExpr("game_id", "coalesce(root, original) AS family_id")
+        .where("game_id != family_id")
+    )
+    sizes = relatives.groupBy("family_id").agg(*named(family_size="count(*) + 1"))
+    members = games.join(relatives, "game_id", "left")
+    members = members.selectExpr("game_id", "coalesce(family_id, game_id) AS family_id")
+    return lookup(members, sizes, ["family_id"], "left").fillna(1, ["family_size"])
+
+
+def _shared_vectors(documents: DataFrame) -> DataFrame:
+    """Each game's words that other games use too, rarest first, with a 128-bit fingerprint of them.
 
-    A vector is its ``words``, as 64-bit hashes and rarest first, and their ``weights``.
+    An element of ``entries`` is the ``word`` as a hash, its ``weight``, and the tail's length as ``rest``.
     """
-    vectors = materialize(
+    tail = "PARTITION BY game_id ORDER BY df DESC, word DESC ROWS UNBOUNDED PRECEDING"
+    words, weights = "entries.word", "CAST(entries.weight AS array<decimal(13, 12)>)"
+    return (
         catalog_weights(documents)
+        .where("df > 1")
+        .selectExpr("game_id", "df", "xxhash64(word) AS word", "weight")
+        .selectExpr("*", f"sqrt(sum(weight * weight) OVER ({tail})) AS rest")
         .groupBy("game_id")
-        .agg(*named(entries="sort_array(collect_list(struct(df, xxhash64(word) AS word, weight)))"))
-        .selectExpr("game_id", "entries.word AS words", "entries.weight AS weights")
-        .selectExpr("*", "CAST(weights AS array<float>) AS rounded")
-        .selectExpr("* EXCEPT (rounded)", "xxhash64(words, rounded) AS print_1", "xxhash64(rounded, words) AS print_2")
+        .agg(*named(entries="sort_array(collect_list(struct(df, word, weight, rest)))"))
+        .selectExpr("*", f"xxhash64({words}, {weights}) AS print_1", f"xxhash64({weights}, {words}) AS print_2")
     )
-    prints = ["print_1", "print_2"]
+
+
+def _copies_and_originals(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each game with its ``original``, and the originals with their vectors; both with ``copy_similarity``."""
+    vectors = materialize(_shared_vectors(documents))
+    distinct = vectors.groupBy(*_PRINTS).agg(*named(game_id="min(game_id)", entries="min_by(entries, game_id)"))
     originals = materialize(
-        vectors.groupBy(*prints).agg(*named(game_id="min(game_id)", words="first(words)", weights="first(weights)"))
+        fan_out(distinct, "game_id").selectExpr(
+            *_PRINTS,
+            "game_id",
+            "entries.word AS words",
+            "entries.weight AS weights",
+            "entries.rest AS rests",
+            f"{millionths('pow(entries[0].rest, 2)')} AS copy_similarity",
+        )
     )
-    copies = lookup(vectors, originals.selectExpr(*prints, "game_id AS original"), prints)
-    return copies.select("game_id", "original"), originals.drop(*prints)
+    copies = lookup(vectors, originals.selectExpr(*_PRINTS, "game_id AS original", "copy_similarity"), _PRINTS)
+    return copies.select("game_id", "original", "copy_similarity"), originals
 
 
 def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``kernel`` on tiles such that every pair that can reach ``threshold`` millionths shares one."""
-    head_squares = """aggregate(weights, array(0D),
-        (sums, x) -> if(1 - element_at(sums, -1) < {bound}D, sums, array_append(sums, element_at(sums, -1) + x * x)))"""
-    bound = ((threshold - 1) / MILLION) ** 2
-    entries = (
-        vectors.selectExpr("*", f"posexplode({head_squares.format(bound=bound)}) AS (position, head)")
-        .where(f"1 - head >= {bound}D AND position < size(words)")
-        .selectExpr(
-            "game_id",
-            "words[position] AS bucket",
-            "sqrt(1 - head) + 1e-9 AS rest",
-            "slice(words, position + 1, size(words)) AS words",
-            "slice(weights, position + 1, size(words)) AS weights",
-        )
+    long_enough = f"filter(rests, rest -> rest >= {(threshold - 1) / MILLION}D)"
+    entries = vectors.selectExpr("*", f"posexplode({long_enough}) AS (position, rest)").selectExpr(
+        "game_id",
+        "rest",
+        "words[position] AS bucket",
+        "slice(words, position + 1, size(words)) AS words",
+        "slice(weights, position + 1, size(words)) AS weights",
     )
-    # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.
-    block_rows = max(settings.TILE_ROWS.of(vectors) // 2, 1)
     sizes, measured = materialize_measured(
         entries.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"),
         buckets="count(*)",
         entries="coalesce(sum(size), 0)",
     )
+
+    # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.
+    block_rows = max(settings.TILE_ROWS.of(vectors) // 2, 1)
     blocks = sized(sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS blocks"), measured["buckets"])
-    packs = measured["entries"] // block_rows + 1
     tiles = (
         lookup(entries, blocks, ["bucket"])
         .selectExpr("*", "pmod(xxhash64(game_id), blocks) AS own")
         .selectExpr("*", "explode(if(blocks > 2, array_remove(sequence(0, blocks - 1), own), array(own))) AS other")
         .selectExpr(
             *entries.columns,
-            f"if(blocks > 2, bucket, pmod(bucket, {packs})) AS pack",
+            f"if(blocks > 2, bucket, pmod(bucket, {measured['entries'] // block_rows + 1})) AS pack",
             "if(blocks > 2, least(own, other) * blocks + greatest(own, other), 0) AS block_pair",
         )
     )
-    return fan_out(tiles, "pack", "block_pair").groupBy("pack", "block_pair").applyInArrow(lambda t: kernel(t), schema)
-
-
-def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10) -> DataFrame:
-    """Each game's ``n`` most similar other games among those with at least ``min_similarity``.
-
-    Identical descriptions are searched for once, and share the answer.
-    """
-    threshold = round(min_similarity * MILLION)
-    copies, originals = _identical_vectors(documents)
-    kernel = partial(kernels.best_partners, threshold=threshold, count=n)
-    # A pair meets in several buckets. The product of its tails is the whole cosine in the rarest one.
-    partners = (
-        _search(originals, threshold, kernel, "game_id bigint, other_id bigint, similarity bigint")
-        .unionByName(originals.selectExpr("game_id", "game_id AS other_id", f"{MILLION}L AS similarity"))
-        .groupBy(*named(original="game_id", partner="other_id"))
-        .agg(*named(similarity="max(similarity)"))
-    )
-    # One more than n is kept, because each copy drops itself from the list that it shares.
-    order = "similarity DESC, other_id"
-    lowest = top_n(copies, ["original"], "game_id", n + 1).selectExpr("original AS partner", "game_id AS other_id")
-    lists = top_n(lookup(partners, lowest, ["partner"]), ["original"], order, n + 1).drop("rank")
-    pairs = lookup(copies, lists, ["original"]).where("game_id != other_id")
-    return top_n(pairs, ["game_id"], order, n).selectExpr(
-        "game_id", "other_id", "rank", f"{from_millionths('similarity')} AS similarity"
-    )
-
-
-def families(games: DataFrame, documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """Each of the distinct ``games`` with its family: all games that chains of close descriptions lead to."""
-    threshold = round(min_similarity * MILLION)
-    copies, originals = _identical_vectors(documents)
-    kernel = partial(kernels.spanning_links, threshold=threshold)
-    roots = connected_components(_search(originals, threshold, kernel, "low bigint, high bigint"))
-    relatives = materialize(
-        lookup(copies, roots.withColumnRenamed("node", "original"), ["original"], "left")
-        .selectExpr("game_id", "coalesce(root, original) AS family_id")
-        .where("game_id != family_id")
-    )
-    members = games.join(relatives, "game_id", "left").selectExpr("game_id", "coalesce(family_id, game_id) AS family_id")
-    sizes = relatives.groupBy("family_id").agg(*named(relatives="count(*)"))
-    return lookup(members, sizes, ["family_id"], "left").selectExpr(
-        "game_id", "family_id", "coalesce(relatives, 0) + 1 AS family_size"
-    )
+    groups = fan_out(tiles, "pack", "block_pair").groupBy("pack", "block_pair")
+    return groups.applyInArrow(lambda tile: kernel(tile), schema)

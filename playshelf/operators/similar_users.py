@@ -1,4 +1,7 @@
-"""Users whose libraries largely overlap, found by MinHash banding and then checked exactly."""
+"""Users whose libraries largely overlap, found by MinHash banding and then checked exactly.
+
+Users with the very same library are copies. Only the lowest, their original, is searched and checked.
+"""
 
 import math
 
@@ -10,6 +13,9 @@ from playshelf.operators.skew import co_occurrences, fan_out, lookup
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import materialize
 
+MIN_GAMES = 10
+MIN_JACCARD = 0.5
+
 # A band draws this many games from a library, each by the lowest value of another hash.
 DRAWS_PER_BAND = 4
 
@@ -20,59 +26,61 @@ USABLE_BANDS = 0.85
 
 # The chance of missing a pair that is exactly at the threshold. Closer pairs are missed far less.
 MISS_RATE = 0.01
+BANDS = math.ceil(math.log(MISS_RATE) / math.log1p(-USABLE_BANDS * MIN_JACCARD**DRAWS_PER_BAND))
 
 
-def overlapping_users(library: DataFrame, min_jaccard: float = 0.5, min_games: int = 10) -> DataFrame:
-    """Pairs ``user_id < other_id`` of users with ``min_games`` or more, with exact ``shared`` and ``jaccard``.
-
-    Users with the same library are searched for and checked once, through the lowest of them.
-    """
+def overlapping_users(library: DataFrame) -> DataFrame:
+    """Pairs ``user_id < other_id`` that share at least half of the games either owns, with exact counts."""
     owned = library.select(*LIBRARY_KEY)
-    prints = ["games", "print_1", "print_2"]
-    users = materialize(
-        owned.groupBy("user_id")
-        .agg(*named(games="count(*)", print_1="bit_xor(xxhash64(game_id))", print_2="bit_xor(xxhash64(0, game_id))"))
-        .where(f"games >= {min_games:d}")
-    )
-    lowest = users.groupBy(*prints).agg(*named(original="min(user_id)", copies="count(*)"))
-    users = materialize(lookup(users, lowest, prints).select("user_id", "games", "original", "copies"))
+    users = _with_originals(owned)
     originals = lookup(owned, users.where("user_id = original"), ["user_id"])
-    owned = originals.select(*LIBRARY_KEY)
 
-    same_library = users.where("copies > 1").selectExpr("user_id", "xxhash64(original) AS bucket")
-    pairs = co_occurrences(_band_buckets(originals, min_jaccard).unionByName(same_library), "bucket", "user_id")
+    among_copies = users.where("copies > 1").selectExpr("user_id", "xxhash64(original) AS bucket")
+    pairs = co_occurrences(_band_buckets(originals).unionByName(among_copies), "bucket", "user_id").drop("shared")
     for end in ("low", "high"):
         described = users.selectExpr(f"user_id AS {end}", f"games AS {end}_games", f"original AS {end}_original")
         pairs = lookup(pairs, described, [end])
-    pairs = materialize(pairs.where(f"least(low_games, high_games) / greatest(low_games, high_games) >= {min_jaccard}D"))
+    pairs = materialize(pairs.where(f"least(low_games, high_games) >= {MIN_JACCARD} * greatest(low_games, high_games)"))
 
-    checked = (
-        lookup(pairs.where("low_original != high_original"), owned.withColumnRenamed("user_id", "low"), ["low"])
-        .join(owned.withColumnRenamed("user_id", "high"), ["high", "game_id"], "left_semi")
-        .groupBy("low_original", "high_original", "low_games", "high_games")
-        .agg(*named(shared="count(*)", jaccard="count(*) / (low_games + high_games - count(*))"))
-        .where(f"jaccard >= {min_jaccard}D")
-    )
+    similar = _checked(pairs.where("low_original != high_original"), originals.select(*LIBRARY_KEY))
     for end in ("low", "high"):
         copies = users.selectExpr(f"original AS {end}_original", f"user_id AS {end}")
-        checked = lookup(copies, checked, [f"{end}_original"])
-    identical = pairs.where("low_original = high_original").selectExpr("low", "high", "low_games AS shared", "1D AS jaccard")
-    return checked.select(*identical.columns).unionByName(identical).selectExpr(
+        similar = lookup(copies, similar, [f"{end}_original"])
+    identical = pairs.where("low_original = high_original").selectExpr("*", "low_games AS shared", "1D AS jaccard")
+    return similar.unionByName(identical).selectExpr(
         "least(low, high) AS user_id", "greatest(low, high) AS other_id", "shared", "jaccard"
     )
 
 
-def _band_buckets(owned: DataFrame, min_jaccard: float) -> DataFrame:
-    """Each user's ``bucket`` per band. Two users share one with a chance of their Jaccard index to the fourth."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-USABLE_BANDS * min_jaccard**DRAWS_PER_BAND))
+def _with_originals(owned: DataFrame) -> DataFrame:
+    """The users with enough ``games``, each with their ``original`` and its number of ``copies``."""
+    prints = {"games": "count(*)", "print_1": "bit_xor(xxhash64(game_id))", "print_2": "bit_xor(xxhash64(0, game_id))"}
+    users = materialize(owned.groupBy("user_id").agg(*named(**prints)).where(f"games >= {MIN_GAMES}"))
+    lowest = users.groupBy(*prints).agg(*named(original="min(user_id)", copies="count(*)"))
+    return materialize(lookup(users, lowest, list(prints)).select("user_id", "games", "original", "copies"))
+
+
+def _band_buckets(owned: DataFrame) -> DataFrame:
+    """Each user's ``bucket`` per band. Two users agree on a draw with a chance equal to their Jaccard index."""
     draws = ", ".join(f"min_by(game_id, xxhash64(mixed + {draw}))" for draw in range(DRAWS_PER_BAND))
-    part = f"pmod(xxhash64(game_id), ceil(games * {bands} / {settings.GROUP_ROWS.of(owned)}))"
+    part = f"pmod(xxhash64(game_id), ceil(games * {BANDS} / {settings.GROUP_ROWS.of(owned)}))"
     return (
         fan_out(owned.selectExpr(*LIBRARY_KEY, f"{part} AS part"), "user_id", "part")
-        .selectExpr(*LIBRARY_KEY, f"explode(sequence(1, {bands})) AS band")
+        .selectExpr(*LIBRARY_KEY, f"explode(sequence(1, {BANDS})) AS band")
         .selectExpr("*", "shiftright(xxhash64(game_id, band), 1) AS mixed")
         .groupBy("user_id", "band")
         .agg(*named(draws=f"array({draws})"))
         .where(f"size(array_distinct(draws)) >= {MIN_DIFFERENT_DRAWS}")
         .selectExpr("user_id", "xxhash64(band, draws) AS bucket")
     )
+
+
+def _checked(pairs: DataFrame, owned: DataFrame) -> DataFrame:
+    """The pairs of originals that really reach the threshold, with ``shared`` and ``jaccard``."""
+    return (
+        lookup(pairs, owned.withColumnRenamed("user_id", "low"), ["low"])
+        .join(owned.withColumnRenamed("user_id", "high"), ["high", "game_id"], "left_semi")
+        .groupBy("low_original", "high_original", "low_games", "high_games")
+        .agg(*named(shared="count(*)", jaccard="count(*) / (low_games + high_games - count(*))"))
+        .where(f"jaccard >= {MIN_JACCARD}D")
+    )

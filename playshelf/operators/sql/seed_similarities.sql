@@ -12,5 +12,6 @@ WITH cosines AS (
     WHERE candidate.is_candidate AND seed.is_seed AND candidate.game_id <> seed.game_id
 )
 SELECT user_id, strategy, game_id, seed_id, coalesce(similarity, 0) AS similarity,
-       row_number() OVER (PARTITION BY user_id, strategy, game_id ORDER BY coalesce(similarity, 0) DESC, seed_id) AS place
+       row_number() OVER (PARTITION BY user_id, strategy, game_id ORDER BY coalesce(similarity, 0) DESC, seed_id)
+           AS place
 FROM pairs LEFT JOIN cosines USING (user_id, strategy, game_id, seed_id)

@@ -9,4 +9,5 @@ WITH tokens AS (
 )
 SELECT game_id, text_source, token AS term, 1 AS words, count(*) AS tf FROM tokens GROUP BY ALL
 UNION ALL
-SELECT game_id, text_source, token || ' ' || next_token, 2, count(*) FROM tokens WHERE next_token IS NOT NULL GROUP BY ALL
+SELECT game_id, text_source, token || ' ' || next_token, 2, count(*)
+FROM tokens WHERE next_token IS NOT NULL GROUP BY ALL

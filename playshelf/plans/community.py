@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.operators import baskets, engagement, graph, recommend
+from playshelf.operators import baskets, engagement, recommend
+from playshelf.operators.graphs.influence import influence
+from playshelf.operators.graphs.propagation import spread_genres
 from playshelf.operators.similar_users import overlapping_users
 from playshelf.sources.store import Store
 
@@ -32,13 +34,13 @@ def approx_similar_users(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def game_influence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each played game's weight in the network of players and playtime: an order for users without seeds."""
-    return graph.influence(Store(spark, data_dir, store_dir).read("owned_games"))
+    return influence(Store(spark, data_dir, store_dir).read("owned_games"))
 
 
 def recommend_by_influence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each user's ten most influential unfinished games. It needs no seeds, which most users have too few of."""
     library = Store(spark, data_dir, store_dir).read("owned_games")
-    return recommend.by_game_weight(library, graph.influence(library).selectExpr("game_id", "influence AS score"))
+    return recommend.by_game_weight(library, influence(library).selectExpr("game_id", "influence AS score"))
 
 
 def suggest_list_entries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -49,4 +51,4 @@ def suggest_list_entries(spark: SparkSession, data_dir: str, store_dir: str | No
 def propagate_genres(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A genre mix for games without genres or details, from what their players also play."""
     store = Store(spark, data_dir, store_dir)
-    return graph.spread_genres(store.read("owned_games"), store.read("game_details"))
+    return spread_genres(store.read("owned_games"), store.read("game_details"))

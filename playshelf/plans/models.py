@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.learning import clustering, completion, genres, held_out, preferences, topics, word_vectors
+from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.genres import playtime_shares
-from playshelf.operators.similar_games import catalog_weights
-from playshelf.operators.skew import fan_out
 from playshelf.plans.texts import documents_of
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import concurrently, materialize
@@ -23,12 +22,14 @@ def learn_play_preferences(spark: SparkSession, data_dir: str, store_dir: str |
     library, is_held_out = store.read("owned_games"), held_out(*LIBRARY_KEY)
     training = library.where(f"{PLAYED} AND NOT {is_held_out}")
     users, games = preferences.learn_factors(training)
-    saved = concurrently(spark, lambda: store.replace("user_factors", users), lambda: store.replace("game_factors", games))
+    saved = concurrently(
+        spark, lambda: store.replace("user_factors", users), lambda: store.replace("game_factors", games)
+    )
     suggestions = materialize(preferences.suggest(*saved, training))
     hits = preferences.held_out_hits(suggestions, library.where(f"{PLAYED} AND {is_held_out}"))
     store.replace("preference_quality", hits)
     owned = library.selectExpr(*LIBRARY_KEY, "true AS owned")
-    return suggestions.join(owned, list(LIBRARY_KEY), "left").selectExpr(*suggestions.columns, "owned IS NOT NULL AS owned")
+    return suggestions.join(owned, list(LIBRARY_KEY), "left").select(*suggestions.columns, "owned").fillna(False)
 
 
 def learn_completion_odds(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def description_topics(
     The shares of one game or user add up to 1. Saves ``topic_model``.
     """
     store = Store(spark, data_dir, store_dir)
-    documents = materialize(fan_out(documents_of(store), "game_id"))
+    documents = materialize(documents_of(store))
     model = topics.fit(documents, topic_count)
     games, _ = concurrently(
         spark, lambda: materialize(topics.game_mixes(model, documents)), lambda: store.save_model("topic_model", model)

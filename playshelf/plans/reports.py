@@ -81,12 +81,12 @@ def approx_playtime_quantiles(spark: SparkSession, data_dir: str, store_dir: str
 
 def playtime_gains(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Minutes played per game and day, from the growth of total playtime between refreshes."""
-    return history.daily_gains(Store(spark, data_dir, store_dir).read_to_parse("owned_responses"))
+    return history.daily_gains(Store(spark, data_dir, store_dir).read("owned_responses"))
 
 
 def player_count_trends(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each game's daily player peak against its previous week, and its rank among the day's games."""
-    readings = replies.player_counts(Store(spark, data_dir, store_dir).read_to_parse("player_count_responses"))
+    readings = replies.player_counts(Store(spark, data_dir, store_dir).read("player_count_responses"))
     return engagement.daily_trends(readings)
 
 
@@ -135,4 +135,4 @@ def audit_status_lists(spark: SparkSession, data_dir: str, store_dir: str | None
 def fetch_health(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per endpoint and day: failures, throttling, broken bodies, repeated deliveries and delays."""
     store = Store(spark, data_dir, store_dir)
-    return quality.daily_health(quality.by_endpoint({name: store.read(f"{name}_responses") for name in ENDPOINTS}))
+    return quality.daily_health({name: store.read(f"{name}_responses") for name in ENDPOINTS})

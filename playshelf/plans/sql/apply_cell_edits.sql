@@ -16,5 +16,6 @@ SELECT owned_games.* REPLACE (
        coalesce(cardinality(cells), 0)::INT AS cells_set
 FROM owned_games
 LEFT JOIN (
-    SELECT user_id, game_id, map_from_entries(list({key: column_name, value: new_value})) AS cells FROM latest GROUP BY ALL
+    SELECT user_id, game_id, map_from_entries(list({key: column_name, value: new_value})) AS cells
+    FROM latest GROUP BY ALL
 ) USING (user_id, game_id)

@@ -1,6 +1,7 @@
 -- uses: build_library
 SELECT user_id, game_id,
-       CASE WHEN fresh.user_id IS NULL THEN 'left_only' WHEN kept.user_id IS NULL THEN 'right_only' ELSE 'both' END AS side,
+       CASE WHEN fresh.user_id IS NULL THEN 'left_only' WHEN kept.user_id IS NULL THEN 'right_only'
+            ELSE 'both' END AS side,
        user_id IN (SELECT user_id FROM build_library) AS user_refreshed,
        kept.name AS name_existing, fresh.name AS name_new,
        kept.playtime_2weeks AS playtime_2weeks_existing, fresh.playtime_2weeks AS playtime_2weeks_new,

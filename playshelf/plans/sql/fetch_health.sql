@@ -1,5 +1,6 @@
 -- uses: answered_replies
-SELECT endpoint, make_timestamp(epoch_us(fetched_at))::DATE AS day, sum(copies)::BIGINT AS deliveries, count(*) AS replies,
+SELECT endpoint, make_timestamp(epoch_us(fetched_at))::DATE AS day, sum(copies)::BIGINT AS deliveries,
+       count(*) AS replies,
        count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed,
        count(*) FILTER (http_status = 429) AS throttled,
        count(*) FILTER (http_status = 200 AND payload IS NULL) AS malformed,

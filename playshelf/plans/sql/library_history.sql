@@ -8,7 +8,8 @@ WITH timeline AS (
     SELECT user_id, game_id, min(fetched_at) AS valid_from, last(next_at ORDER BY place) AS valid_to,
            name, playtime_forever, count(*) AS snapshots, last(next_id ORDER BY place) AS next_id
     FROM (
-        SELECT *, place - row_number() OVER (PARTITION BY user_id, game_id, name, playtime_forever ORDER BY place) AS run
+        SELECT *,
+               place - row_number() OVER (PARTITION BY user_id, game_id, name, playtime_forever ORDER BY place) AS run
         FROM ingest_owned_games JOIN timeline USING (user_id, fetched_at, response_id)
     )
     GROUP BY user_id, game_id, name, playtime_forever, run

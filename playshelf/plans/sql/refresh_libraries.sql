@@ -8,7 +8,8 @@ WITH library AS (
 ), checked AS (
     SELECT *,
            game_id IN (SELECT game_id FROM game_details UNION SELECT game_id FROM pages WHERE outcome = 'ok') AS known,
-           game_id IN (SELECT game_id FROM dead_letters UNION SELECT game_id FROM pages WHERE outcome = 'rejected') AS lost
+           game_id IN (SELECT game_id FROM dead_letters UNION SELECT game_id FROM pages WHERE outcome = 'rejected')
+               AS lost
     FROM library
 )
 SELECT user_id, refreshed, count(*) AS games,

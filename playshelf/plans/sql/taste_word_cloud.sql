@@ -11,7 +11,8 @@ WITH counts AS (
         ON singular.user_id = this.user_id AND singular.strategy = this.strategy AND singular.term || 's' = this.term
     GROUP BY ALL
 )
-SELECT user_id, strategy, (row_number() OVER (PARTITION BY user_id, strategy ORDER BY occurrences DESC, word))::INT AS rank,
+SELECT user_id, strategy,
+       (row_number() OVER (PARTITION BY user_id, strategy ORDER BY occurrences DESC, word))::INT AS rank,
        word, occurrences, occurrences / max(occurrences) OVER (PARTITION BY user_id, strategy) AS weight
 FROM folded
 QUALIFY rank <= 200

@@ -11,7 +11,7 @@ from playshelf.operators.skew import lookup
 from playshelf.plans.texts import documents_of
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import materialize
-from playshelf.sources.store import Store
+from playshelf.sources.store import Store, shared_out
 
 
 def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ def candidate_seed_similarity(
     store, strategies = Store(spark, data_dir, store_dir), [strategy_named(strategy)]
     library = store.read("owned_games")
     candidates = for_each_strategy(unfinished(library), strategies)
-    return Matching(select_seeds(library, strategies), candidates, documents_of(store), strategies).pairs().drop("strategy")
+    matching = Matching(select_seeds(library, strategies), candidates, documents_of(store), strategies)
+    return matching.pairs().drop("strategy")
 
 
 def candidate_scores(
@@ -73,5 +74,5 @@ def taste_word_cloud(spark: SparkSession, data_dir: str, store_dir: str | None =
 def taste_cloud_phrases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The word clouds with set phrases: words that belong together appear as one entry, weighed against the rest."""
     store = Store(spark, data_dir, store_dir)
-    documents = terms.blank_stop_words(terms.tokenize(store.read("game_details")), store.read("stop_words"))
+    documents = terms.blank_stop_words(terms.tokenize(shared_out(store.read("game_details"))), store.read("stop_words"))
     return clouds.phrase_frequencies(select_seeds(store.read("owned_games")), documents)

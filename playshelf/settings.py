@@ -37,6 +37,9 @@ CHUNK_ITEMS = Setting("spark.playshelf.chunkItems", 256)
 # Stop words that are compiled into the query. A longer list is joined instead.
 INLINE_STOP_WORDS = Setting("spark.playshelf.inlineStopWords", 10_000)
 
+# Commits that a table may have since its last snapshot. The upsert that exceeds them compacts it.
+OPEN_COMMITS = Setting("spark.playshelf.openCommits", 256)
+
 # Input files in one batch of a stream.
 STREAM_BATCH_FILES = Setting("spark.playshelf.streamBatchFiles", 10_000)
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 
@@ -38,8 +39,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, taking the given SQL aggregates over all rows in the same pass."""
-    observation = Observation()
-    return materialize(frame.observe(observation, *named(**aggregates))), observation.get
+    observed = frame.observe("measures", *named(**aggregates))
+    result = materialize(observed)
+    # An Observation would wait on the listener bus, which drops events when a large cluster floods it.
+    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return result, json.loads(measures.json())
 
 
 def write_scratch(frame: DataFrame) -> DataFrame:

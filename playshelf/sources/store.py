@@ -40,6 +40,9 @@ LAYOUTS = {
     ),
 }
 
+_UNPARSED = {"owned_responses", "recent_responses", "details_responses", "player_count_responses", "status_files"}
+_FEW_SPLITS = 4
+
 
 class Store:
     """Inputs in ``data_dir``, which is never written to, overlaid by what jobs have put in ``store_dir``.
@@ -60,12 +63,8 @@ class Store:
         return Table(self.spark, f"{self.store_dir}/{name}", layout, f"{self.data_dir}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def read_to_parse(self, name: str) -> DataFrame:
-        """A table of raw texts. They compress so well that a file too small to split is still worth sharing out."""
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+        rows = self.table(name).read()
+        return shared_out(rows) if name in _UNPARSED else rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows)
@@ -81,10 +80,9 @@ class Store:
         """An input table as a stream of the Parquet files that land in it."""
         reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[name].columns))
         reader = reader.option("maxFilesPerTrigger", settings.STREAM_BATCH_FILES.of(self.spark))
-        if not files.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
-            raise FileNotFoundError(f"No table at {self.data_dir}/{name}.parquet")
+        landed = self.table(name).read()
         # The file source takes a folder or a pattern. The braces let a single file pass as a pattern.
-        return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
+        return shared_out(reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"), landed)
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Save a new version of a model. If there was nothing to learn from, the last one stays."""
@@ -97,3 +95,13 @@ class Store:
         if not commits:
             raise FileNotFoundError(f"No model at {self.store_dir}/{name}")
         return commits[-1].path
+
+
+def shared_out(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` over all cores if their files, or those of ``scan``, are too small for Spark to split.
+
+    Texts compress so well that such a file can still be a lot to parse for one core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, rows.columns[0]) if 0 < splits < min(cores, _FEW_SPLITS) else rows

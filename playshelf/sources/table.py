@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf import settings
 from playshelf.functions import named
 from playshelf.schemas import Columns, ddl
 from playshelf.sources import files
@@ -63,7 +64,10 @@ class Table:
 
         Only the change is written; ``read`` merges it in until the table is next compacted.
         """
-        return self._write(UPSERT if clear is None else PATCH, rows, clear)
+        written = self._write(UPSERT if clear is None else PATCH, rows, clear)
+        if len(self._live_commits()) > settings.OPEN_COMMITS.of(self.spark):
+            self.compact()
+        return written
 
     def compact(self) -> DataFrame:
         """Fold the origin and all changes into one snapshot, and return it."""

@@ -27,7 +27,7 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, store_dir: str | N
     store = Store(spark, data_dir, store_dir)
     slots = store.table("failure_slots")
     replies = {name: store.stream(f"{name}_responses") for name in ("details", "player_count")}
-    Stream(store, "failure_bursts").run(quality.failure_slots(quality.by_endpoint(replies)), slots.upsert)
+    Stream(store, "failure_bursts").run(quality.failure_slots(replies), slots.upsert)
     return quality.failure_bursts(slots.read())
 
 

@@ -8,7 +8,9 @@ WITH failures AS (
 SELECT endpoint, game_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
        count(*) AS failures, count(*) FILTER (http_status = 429) AS throttled
 FROM (
-    SELECT *, count(*) FILTER (gap > 1800e6) OVER (PARTITION BY endpoint, game_id ORDER BY fetched_at, response_id) AS burst
+    SELECT *,
+           count(*) FILTER (gap > 1800e6)
+               OVER (PARTITION BY endpoint, game_id ORDER BY fetched_at, response_id) AS burst
     FROM failures
 )
 GROUP BY endpoint, game_id, burst

@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "4",
+            # Any cartesian product fails its test, and so does any reliance on the session's time zone.
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

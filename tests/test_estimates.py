@@ -29,9 +29,10 @@ def test_playtime_quantiles(spark):
     draw = random.Random(1)
     minutes = {n: sorted(int(draw.lognormvariate(5, 2)) + 1 for _ in range(n)) for n in (1, 2, 7, 100, 30_000)}
     library = [holding(user, n, value) for n, values in minutes.items() for user, value in enumerate(values)]
+    library += [holding(1, 0), holding(9, 1)]
     draw.shuffle(library)
 
-    found = rows_of(engagement.playtime_quantiles(frame(spark, "owned_games", library + [holding(1, 0), holding(9, 1)])))
+    found = rows_of(engagement.playtime_quantiles(frame(spark, "owned_games", library)))
 
     assert [row[:2] for row in found] == [(n, n) for n in minutes]
     for n, _, *estimates in found:

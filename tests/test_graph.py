@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from playshelf.operators import graph
+from playshelf.operators.graphs import propagation
+from playshelf.operators.graphs.components import connected_components
+from playshelf.operators.graphs.influence import influence
 from playshelf.operators.recommend import by_game_weight
 from tests.support import assert_same_rows, details, frame, holding
 
@@ -32,8 +34,8 @@ def test_components_follow_long_chains(spark):
     links = [sorted(pair) for pair in zip(chain, chain[1:])] + [[1000 + leaf, 2000] for leaf in range(50)] * 2
 
     assert_same_rows(
-        graph.connected_components(spark.createDataFrame(links, "low bigint, high bigint")),
-        [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in (*range(1001, 1050), 2000)],
+        connected_components(spark.createDataFrame(links, "low bigint, high bigint")),
+        [(node, 0) for node in range(300)] + [(node, 1000) for node in (*range(1000, 1050), 2000)],
     )
 
 
@@ -43,15 +45,16 @@ def test_influence_solves_the_walk_and_orders_each_library(library, minutes):
     expected = np.linalg.solve(np.eye(games) - 0.85 * walk, np.full(games, 0.15 / games))
 
     rows = zip(range(games), np.count_nonzero(minutes, axis=0).tolist(), expected.tolist())
-    influence = graph.influence(library)
-    assert_same_rows(influence, rows, tolerance=2e-4)
+    weights = influence(library)
+    assert_same_rows(weights, rows, tolerance=2e-4)
 
     ranked = sorted(np.flatnonzero(minutes[2]).tolist(), key=lambda game: -expected[game]) + [77]
-    lists = by_game_weight(library, influence.selectExpr("game_id", "influence AS score"))
+    lists = by_game_weight(library, weights.selectExpr("game_id", "influence AS score"))
     assert_same_rows(lists.where("user_id = 2").select("rank", "game_id"), enumerate(ranked, 1))
 
 
-def test_genres_spread_for_ten_iterations(spark, library, minutes):
+def test_genres_spread_for_ten_iterations(spark, library, minutes, monkeypatch):
+    monkeypatch.setattr(propagation, "GENRES_PER_ROW", 2)
     names, texts = ["action", "rpg", "sport"], ["Action", "RPG, action,, rpg", "", " , ", "Sport"]
     catalog = [details(game, genre=texts[game % 5]) for game in range(1, 30)]
     mixes = np.zeros((40, 3))
@@ -64,6 +67,6 @@ def test_genres_spread_for_ten_iterations(spark, library, minutes):
         mixes[unknown] = (links.T @ users / links.sum(axis=0)[:, None])[unknown]
 
     assert_same_rows(
-        graph.spread_genres(library, frame(spark, "game_details", catalog * 2)),
+        propagation.spread_genres(library, frame(spark, "game_details", catalog * 2)),
         [(game, names[n], float(share)) for (game, n), share in np.ndenumerate(mixes) if unknown[game] and share],
     )

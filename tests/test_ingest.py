@@ -101,6 +101,7 @@ def test_store_pages_are_classified_by_the_first_rule_that_applies(spark):
         (page_body(7, genres=[{"description": "A"}, {"id": "1"}]), 200, "rejected", "bad_genre"),
         (page_body(7, genres=[None]), 200, "rejected", "bad_genre"),
         ({"note": [1], "ok": False, **page_body(7, genres=[{"description": ""}])}, 200, "ok", None),
+        (page_body(7, metacritic=[], platforms="", genres={}), 200, "ok", None),
     ]
     rows = [reply(number, 7, body, status=status) for number, (body, status, *_) in enumerate(cases)]
 

@@ -19,6 +19,7 @@ def folder(tmp_path_factory):
     texts = [" ".join(draw.choices(words, k=draw.randint(1, 8))) for _ in range(50)]
     texts += ["same old text word1"] * 40 + ["same old text word1 word2", "the", None, "alone"]
     texts += [" ".join(f"link{number}" for number in range(start, start + 12)) for start in range(25)]
+    texts += [f"sequel {'saga ' * (number % 3 * 2)}title{number}" for number in range(15)] + ["sequel saga saga"]
     draw.shuffle(texts)
     catalog = [details(number, text and f"{text} everywhere") for number, text in enumerate(texts)]
     library = [holding(user, n, completed=1) for user in range(25) for n in draw.sample(range(16), draw.randint(1, 9))]
@@ -27,11 +28,22 @@ def folder(tmp_path_factory):
     return inputs(tmp_path_factory.mktemp("similarity"), **tables)
 
 
-@pytest.mark.parametrize("job", ["approx_similar_games", "edition_families", "co_completed_games", "frequent_game_sets"])
+@pytest.mark.parametrize(
+    "job", ["approx_similar_games", "edition_families", "co_completed_games", "frequent_game_sets"]
+)
 def test_no_pair_is_lost(spark, folder, job, any_limits):
     assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
 
 
+@pytest.mark.parametrize("job", ["approx_similar_games", "edition_families"])
+def test_a_crowd_of_near_copies(spark, tmp_path, job):
+    core = " ".join(f"core{number}" for number in range(60))
+    texts = [f"{core} edition{number % 19} region{number % 17}" for number in range(300)] + [None] * 400
+    folder = inputs(tmp_path, game_details=[details(number, text) for number, text in enumerate(texts)])
+
+    assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
+
+
 def true_pairs(libraries: dict[int, set[int]]) -> set[tuple]:
     large = sorted(user for user, games in libraries.items() if len(games) >= 10)
     overlaps = ((a, b, libraries[a] & libraries[b], libraries[a] | libraries[b]) for a, b in combinations(large, 2))

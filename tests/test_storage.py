@@ -6,10 +6,11 @@ import random
 
 import pytest
 
+from playshelf import settings
 from playshelf.plans import housekeeping, ingest, libraries, reports
 from playshelf.sources.store import Store
 from playshelf.sources.table import Layout, Table
-from tests.support import HEADER, holding, inputs, reply, rows_of
+from tests.support import HEADER, configured, holding, inputs, reply, rows_of
 
 
 @pytest.fixture
@@ -37,6 +38,15 @@ def test_writes_apply_in_order(spark, table):
     assert rows_of(table.read(as_of=before)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
 
+def test_many_upserts_compact_the_table(spark, table):
+    with configured(spark, {settings.OPEN_COMMITS.key: "2"}):
+        for value in "abc":
+            assert not table.has_snapshot()
+            table.upsert(pairs(spark, (1, value)))
+
+    assert table.has_snapshot() and rows_of(table.read()) == [(1, "c")]
+
+
 def test_a_stop_during_a_write_leaves_the_old_table(spark, table):
     table.replace(pairs(spark, (1, "old")))
     with pytest.raises(Exception, match="stopped"):
@@ -119,6 +129,7 @@ def test_a_single_library_is_loaded_from_and_published_to_other_sources(spark, t
     options, target = {"path": str(tmp_path / "mine.csv"), "header": "true"}, {"path": str(tmp_path / "published")}
 
     housekeeping.load_table(*locations, table="owned_games", source="csv", options=options, user_id=2)
+    housekeeping.compact_table(*locations, table="owned_games")
     housekeeping.publish_table(*locations, table="owned_games", source="orc", options=target)
     with pytest.raises(ValueError, match="never overwritten"):
         housekeeping.publish_table(*locations, table="owned_games", source="orc", options=target, mode="overwrite")

@@ -72,7 +72,8 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
     JOBS["stream_details_backfill"](spark, folder, store.store_dir)
     assert rows_of(store.read("dead_letters")) == [(1,), (3,)]
 
-    land(tmp_path / "in", "details_responses", [reply(4, 1, page_body(1), -9), reply(5, 2, page_body(2, name="new"), 9)])
+    later = [reply(4, 1, page_body(1), seconds=-9), reply(5, 2, page_body(2, name="new"), seconds=9)]
+    land(tmp_path / "in", "details_responses", later)
     JOBS["stream_details_backfill"](spark, folder, store.store_dir)
     assert rows_of(store.read("dead_letters")) == [(3,)]
     assert rows_of(store.read("game_details"), "game_id", "name") == [(1, None), (2, "new")]
@@ -81,7 +82,7 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
 def test_a_gap_of_exactly_thirty_minutes_continues_a_burst(spark):
     times = [(1799, 500), (3599, 429), (3600, 200), (5399.001, None), (9000, 500), (9000, 429)]
     rows = [reply(number, 7, None, seconds, status) for number, (seconds, status) in enumerate(times)]
-    replies = quality.by_endpoint({"details": frame(spark, "details_responses", rows * 2)})
+    replies = {"details": frame(spark, "details_responses", rows * 2)}
 
     assert rows_of(quality.failure_bursts(quality.failure_slots(replies))) == [
         ("details", 7, at(1799), at(3599), 2, 1),
@@ -94,6 +95,5 @@ def test_replies_pair_up_from_zero_to_ten_seconds(spark):
     owned = [reply(n, 1, games_body(game(7, 31), game(9)), seconds) for n, seconds in enumerate([8.999, 9, 19, 19.001])]
     pairs = mismatches.pair_replies(frame(spark, "recent_responses", recent), frame(spark, "owned_responses", owned))
 
-    assert rows_of(mismatches.disagreements(pairs)) == [
-        (1, paired, *finding) for paired in (1, 2) for finding in ((7, 1, "playtime", 30, 31), (8, 1, "not_owned", 0, None))
-    ]
+    findings = (7, 1, "playtime", 30, 31), (8, 1, "not_owned", 0, None)
+    assert rows_of(mismatches.disagreements(pairs)) == [(1, paired, *found) for paired in (1, 2) for found in findings]
