@@ -11,7 +11,7 @@ _LEADING_GAMES = 512
 
 
 def _factors(table: pa.Table) -> np.ndarray:
-    return pc.list_flatten(table["factors"]).to_numpy().reshape(len(table), -1)
+    return pc.list_flatten(table["factors"]).to_numpy().reshape(len(table), -1 if len(table) else 0)
 
 
 def best_games(table: pa.Table, count: int) -> pa.Table:

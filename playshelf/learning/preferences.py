@@ -82,42 +82,40 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
         by_norm.selectExpr("game_id", "factors", "norm", f"(rank - 1) div {block_rows} AS block"),
         last_block="coalesce(max(block), 0)",
     )
-    played = (
-        lookup(plays, games, ["game_id"]).groupBy("user_id", "block").agg(*named(played="collect_list(game_id)"))
-    )
-    found = _search(users.selectExpr("*", "0L AS block", f"{_ANY_SCORE} AS floor"), games, played, n)
+    played = lookup(plays, games, ["game_id"]).groupBy("user_id", "block").agg(*named(played="collect_list(game_id)"))
+    parts = max(users.count() // block_rows + 1, task_count(users) // (measured["last_block"] + 1))
 
-    if last_block := measured["last_block"]:
-        found = materialize(found)
-        floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, float(min(score)), NULL)"))
-        # Norms are read off at blocks 1, 2, 4 and so on, which keeps their list short.
-        starts = [2**power for power in range(last_block.bit_length())]
-        norms = games.selectExpr(*(f"max(if(block = {start}, norm, 0))" for start in starts)).first()
-        reach = " ".join(
-            f"WHEN {norm}D * norm * 1.0001 < floor THEN {start - 1}" for start, norm in zip(starts, norms)
+    def search(requests: DataFrame) -> DataFrame:
+        """For each requested user and block, the user's ``n`` best games in that block."""
+        askers = requests.join(played, ["user_id", "block"], "left").selectExpr(
+            "* EXCEPT (user_id)", f"pmod(xxhash64(user_id), {parts}) AS part", "true AS is_user", "user_id AS id"
         )
-        requests = (
-            users.join(floors, "user_id", "left")
-            .selectExpr("user_id", "factors", f"{_NORM} AS norm", f"coalesce(floor, {_ANY_SCORE}) AS floor")
-            .selectExpr("* EXCEPT (norm)", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
-            .where("block > 0")
+        offers = games.selectExpr(
+            "* EXCEPT (game_id)", f"explode(sequence(0L, {parts - 1})) AS part", "false AS is_user", "game_id AS id"
         )
-        found = found.unionByName(_search(requests, games, played, n))
+        tiles = fan_out(askers.unionByName(offers, allowMissingColumns=True), "block", "part").groupBy("block", "part")
+        return tiles.applyInArrow(lambda tile: best_games(tile, n), "user_id bigint, game_id bigint, score double")
+
+    found = search(users.selectExpr("*", "0L AS block", f"{_ANY_SCORE} AS floor"))
+    if measured["last_block"]:
+        found = materialize(found)
+        floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, float(min(score)), NULL)"))
+        requests = _later_blocks(users.join(floors, "user_id", "left"), games, measured["last_block"])
+        found = found.unionByName(search(requests))
     return top_n(found, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
 
 
-def _search(requests: DataFrame, games: DataFrame, played: DataFrame, n: int) -> DataFrame:
-    """For each requested user and block, the user's ``n`` best games in that block."""
-    block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
-    loads = requests.groupBy("block").agg(*named(parts=f"ceil(count(*) / {block_rows})"))
-    users = lookup(requests.join(played, ["user_id", "block"], "left"), loads, ["block"]).selectExpr(
-        "* EXCEPT (user_id, parts)", "pmod(xxhash64(user_id), parts) AS part", "true AS is_user", "user_id AS id"
-    )
-    copies = lookup(games, loads, ["block"]).selectExpr(
-        "block", "explode(sequence(0L, parts - 1)) AS part", "false AS is_user", "game_id AS id", "factors", "norm"
+def _later_blocks(users: DataFrame, games: DataFrame, last_block: int) -> DataFrame:
+    """Each user with every ``block`` after the first whose games could reach the user's ``floor``."""
+    # Norms are read off at blocks 1, 2, 4 and so on, which keeps their list short.
+    starts = [2**power for power in range(last_block.bit_length())]
+    norms = games.selectExpr(*(f"max(if(block = {start}, norm, 0))" for start in starts)).first()
+    reach = " ".join(f"WHEN {norm}D * norm * 1.0001 < floor THEN {start - 1}" for start, norm in zip(starts, norms))
+    return (
+        users.selectExpr("user_id", "factors", f"{_NORM} AS norm", f"coalesce(floor, {_ANY_SCORE}) AS floor")
+        .selectExpr("* EXCEPT (norm)", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
+        .where("block > 0")
     )
-    tiles = fan_out(users.unionByName(copies, allowMissingColumns=True), "block", "part").groupBy("block", "part")
-    return tiles.applyInArrow(lambda tile: best_games(tile, n), "user_id bigint, game_id bigint, score double")
 
 
 def held_out_hits(suggestions: DataFrame, held_out_plays: DataFrame) -> DataFrame:
