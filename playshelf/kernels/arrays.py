@@ -1,6 +1,8 @@
 """Array helpers that the kernels share."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MILLION = 1_000_000
 
@@ -25,6 +27,11 @@ def highest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return -(keys >> 32), keys & 0xFFFFFFFF
 
 
+def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each value's position in ``known``, or -1."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+
+
 def places(sorted_keys: np.ndarray) -> np.ndarray:
     """Each element's place among those with the same key, counting from 1."""
     return np.arange(1, len(sorted_keys) + 1) - np.searchsorted(sorted_keys, sorted_keys)

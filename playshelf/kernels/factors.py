@@ -35,4 +35,4 @@ def best_games(table: pa.Table, count: int) -> pa.Table:
         best = order[places(row[order]) <= count]
         parts.append((start + row[best], game_ids[column[best]], scores[row[best], column[best]]))
     rows, found, scores = joined(parts, 3)
-    return pa.table({"user_id": users["id"].take(rows), "game_id": found, "score": scores})
+    return pa.table({"user_id": users["id"].take(rows), "game_id": found, "score": scores.astype(float)})

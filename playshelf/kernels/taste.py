@@ -1,126 +1,27 @@
-"""Cosines between a block of one user's candidates and a block of that user's seeds.
-
-A call gets a pack of such tiles. A tile's rows are seeds, candidates and, if it holds only some of the
-seeds, the terms of the user's model. Similarities are whole millionths. Ties go to the lowest seed id.
-"""
+"""What is kept of the similarities in a pack of tiles. Ties go to the lowest seed id."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, highest, joined, to_millionths
+from playshelf.kernels.arrays import DENSE_CELLS, highest, joined, positions_in
+from playshelf.kernels.pack import LISTED_NEIGHBORS, SEED, Pack
 
-SEED, CANDIDATE, MODEL_TERM = 0, 1, 2
-TILE = ("user_id", "strategy", "candidate_block", "seed_block")
-LISTED_NEIGHBORS = 5
 BINS = 100
 
 
-class _Pack:
-    """The games as sparse unit-length TF-IDF vectors: ``weights`` at ``rows`` and ``columns``.
-
-    Rows are in order of tile, role and id. Each tile has its own range of columns, for its kept terms.
-    """
-
-    def __init__(self, table: pa.Table):
-        tile_keys = np.array([table[name].combine_chunks().dictionary_encode().indices for name in TILE])
-        order = np.lexsort((table["game_id"].to_numpy(), table["role"].to_numpy(), *tile_keys))
-        self.table = table.take(order)
-        self.tiles = np.cumsum(np.diff(tile_keys[:, order], prepend=-1).any(axis=0)) - 1
-        self.ids, self.roles, self.floors = map(self.column, ("game_id", "role", "floor"))
-
-        rows, terms = self._terms()
-        known = np.sort(pc.unique(terms[self.roles[rows] != CANDIDATE]))
-        columns = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
-        cells, tf = np.unique((rows * len(known) + columns)[columns >= 0], return_counts=True)
-        rows, columns = np.divmod(cells, max(len(known), 1))
-
-        idf = self._idf(rows, columns, known // self.terms_per_tile)
-        kept = (idf[columns] > 0) & (self.roles[rows] != MODEL_TERM)
-        self.vocabulary, self.rows, self.columns = known[idf > 0], rows[kept], np.cumsum(idf > 0)[columns[kept]] - 1
-        products = tf[kept] * idf[columns[kept]]
-        self.lengths = np.sqrt(np.bincount(self.rows, products**2, len(self.ids)))
-        self.weights = products / self.lengths[self.rows]
-
-    def column(self, name: str) -> np.ndarray:
-        return self.table[name].to_numpy()
-
-    def _terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of every word and word pair, and a number made of its tile and its one or two words."""
-        tokens = pc.split_pattern(self.table["text"].combine_chunks(), " ")
-        encoded, rows = tokens.flatten().dictionary_encode(), pc.list_parent_indices(tokens).to_numpy()
-        self.words, self.base = encoded.dictionary, len(encoded.dictionary) + 1
-        self.terms_per_tile = self.base**2
-        words = encoded.indices.to_numpy().astype(np.int64)
-        singles, heads = self.tiles[rows] * self.terms_per_tile + words, np.flatnonzero(np.diff(rows) == 0)
-        pairs = singles[heads] + (words[heads + 1] + 1) * self.base
-        alone = (self.roles[rows] != MODEL_TERM) | (np.bincount(rows)[rows] == 1)
-        return np.append(rows[alone], rows[heads]), np.append(singles[alone], pairs)
-
-    def _idf(self, rows: np.ndarray, columns: np.ndarray, tiles: np.ndarray) -> np.ndarray:
-        """Each known term's idf, 0 if it isn't kept: fitted here if the tile has all seeds, else as given."""
-        first_rows = np.flatnonzero(np.diff(self.tiles, prepend=-1))[tiles]
-        seeds, min_df, max_df = (self.column(name)[first_rows] for name in ("seeds", "min_df", "max_df"))
-        df = np.bincount(columns[self.roles[rows] == SEED], minlength=len(tiles))
-        fitted = (np.log((1 + seeds) / (1 + df)) + 1) * ((min_df <= df) & (df <= max_df))
-        given = np.bincount(columns, self.column("idf")[rows], len(tiles))
-        return np.where(np.bincount(self.tiles, self.roles == SEED)[tiles] == seeds, fitted, given)
-
-    def term_texts(self, columns: np.ndarray) -> pa.Array:
-        tails, heads = np.divmod(self.vocabulary % self.terms_per_tile, self.base)
-        words = self.words.take(heads), self.words.take(pa.array(tails - 1, mask=tails == 0))
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", self.words.type), null_handling="skip").take(columns)
-
-    def _dense(self, chosen: np.ndarray, columns: range) -> np.ndarray:
-        """The vectors of ascending rows of one tile, between which only empty rows are left out."""
-        cells = slice(*self.rows.searchsorted([chosen[0], chosen[-1] + 1]))
-        matrix = np.zeros((len(chosen), len(columns)))
-        matrix[chosen.searchsorted(self.rows[cells]), self.columns[cells] - columns.start] = self.weights[cells]
-        return matrix
-
-    def strips(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Candidate rows, their k, seed rows and the similarities, a few at a time. A game's own is -1.
-
-        An empty vector is 0 to everything, and of seeds at 0 only the lowest ids are ever listed,
-        so the other empty seeds are left out.
-        """
-        tiles = np.arange(self.tiles[-1] + 2)
-        row_bounds = (self.tiles * 3 + self.roles).searchsorted(tiles[:-1, None] * 3 + [SEED, CANDIDATE, MODEL_TERM])
-        column_bounds = self.vocabulary.searchsorted(tiles * self.terms_per_tile)
-        filled, k, k_if_seed = self.lengths > 0, self.column("k"), self.column("k_if_seed")
-
-        for (first, middle, end), *bounds in zip(row_bounds.tolist(), column_bounds, column_bounds[1:]):
-            if not first < middle < end:
-                continue
-            seeds, columns = np.arange(first, middle), range(*bounds)
-            seed_ids, seeds = self.ids[seeds], seeds[filled[seeds] | (seeds - first <= LISTED_NEIGHBORS)]
-            matrix = self._dense(seeds, columns)
-            height = max(DENSE_CELLS // max(matrix.shape), 1)
-            for start in range(middle, end, height):
-                rows = np.arange(start, min(start + height, end))
-                ids, similarity = self.ids[rows], to_millionths(self._dense(rows, columns) @ matrix.T)
-                similarity[ids[:, None] == self.ids[seeds]] = -1
-                is_seed = seed_ids.take(seed_ids.searchsorted(ids), mode="clip") == ids
-                yield rows, np.where(is_seed, k_if_seed[rows], k[rows]), seeds, similarity
-
-    def result(self, rows: np.ndarray, **columns) -> pa.Table:
-        keys = {name: self.table[name].take(rows) for name in ("user_id", "strategy", "game_id")}
-        return pa.table({**keys, **columns})
-
-
-def vectors(table: pa.Table) -> pa.Table:
+def vectors(table: pa.Table) -> Iterator[pa.Table]:
     """Every game's weights, from the first tile that holds it."""
-    pack = _Pack(table)
+    pack = Pack(table)
     first = np.where(pack.roles == SEED, pack.column("candidate_block"), pack.column("seed_block"))[pack.rows] == 0
     rows, terms = pack.rows[first], pack.term_texts(pack.columns[first])
-    return pack.result(rows, is_seed=pack.roles[rows] == SEED, term=terms, weight=pack.weights[first])
+    yield pack.result(rows, is_seed=pack.roles[rows] == SEED, term=terms, weight=pack.weights[first])
 
 
-def neighbor_sums(table: pa.Table) -> pa.Table:
+def neighbor_sums(table: pa.Table) -> Iterator[pa.Table]:
     """Per candidate, the count and sum of its k best similarities above its ``floor``, and the first five."""
-    pack, parts = _Pack(table), []
+    pack, parts = Pack(table), []
     for rows, k, seeds, similarity in pack.strips():
         values, columns = highest(similarity, k.max())
         position = np.arange(values.shape[1])
@@ -131,49 +32,54 @@ def neighbor_sums(table: pa.Table) -> pa.Table:
     rows, k, matched, total, listed, seeds, values = joined(parts, 7)
     offsets = np.append(0, np.cumsum(listed)).astype(np.int32)
     closest, similarities = (pa.ListArray.from_arrays(offsets, items) for items in (pack.ids[seeds], values))
-    return pack.result(rows, k=k, matched=matched, total=total, closest=closest, similarities=similarities)
+    yield pack.result(rows, k=k, matched=matched, total=total, closest=closest, similarities=similarities)
 
 
-def similarity_bins(table: pa.Table, step: int) -> pa.Table:
+def similarity_bins(table: pa.Table, step: int) -> Iterator[pa.Table]:
     """Per candidate, how many similarities fall in each ``step`` above its ``floor``. The last bin is open."""
-    pack, parts = _Pack(table), []
+    pack, parts = Pack(table), []
     for rows, k, _, similarity in pack.strips():
         bins = np.clip((similarity - pack.floors[rows, None]) // step, 0, BINS)
         counts = np.bincount((np.arange(len(rows))[:, None] * (BINS + 1) + bins)[bins > 0])
         row, found = np.divmod(np.flatnonzero(counts), BINS + 1)
         parts.append((rows[row], k[row], found, counts[counts > 0]))
     rows, k, bins, counts = joined(parts, 4)
-    return pack.result(rows, k=k, edge=pack.floors[rows] + bins * step, n=counts)
-
-
-def _matches(pack: _Pack, neighbors_only: bool) -> list[np.ndarray]:
-    """Candidate row, its k, seed row, similarity and rank of the pairs above 0."""
-    parts = []
-    for rows, k, seeds, similarity in pack.strips():
-        wanted = k if neighbors_only else np.full(len(rows), len(seeds))
-        values, columns = highest(similarity, wanted.max())
-        row, position = np.nonzero((values > 0) & (np.arange(values.shape[1]) < wanted[:, None]))
-        parts.append((rows[row], k[row], seeds[columns[row, position]], values[row, position], position + 1))
-    return joined(parts, 5)
+    yield pack.result(rows, k=k, edge=pack.floors[rows] + bins * step, n=counts)
 
 
-def ranked_pairs(table: pa.Table) -> pa.Table:
+def ranked_pairs(table: pa.Table) -> Iterator[pa.Table]:
     """Every pair with a similarity above 0, ranked per candidate."""
-    pack = _Pack(table)
-    rows, k, seeds, values, ranks = _matches(pack, neighbors_only=False)
-    return pack.result(rows, k=k, seed_id=pack.ids[seeds], similarity=values, rank=ranks)
+    pack = Pack(table)
+    for rows, k, seeds, values, ranks in _matches(pack, neighbors_only=False):
+        yield pack.result(rows, k=k, seed_id=pack.ids[seeds], similarity=values, rank=ranks)
 
 
-def shared_terms(table: pa.Table) -> pa.Table:
+def shared_terms(table: pa.Table) -> Iterator[pa.Table]:
     """For each candidate and each of its k closest seeds, the terms that make up their cosine."""
-    pack = _Pack(table)
-    rows, k, seeds, _, _ = _matches(pack, neighbors_only=True)
-    starts, ends = pack.rows.searchsorted(seeds), pack.rows.searchsorted(seeds + 1)
-    pair = np.repeat(np.arange(len(rows)), ends - starts)
-    theirs = np.arange(len(pair)) + (ends - np.cumsum(ends - starts))[pair]
+    pack = Pack(table)
     width = len(pack.vocabulary)
-    own = pc.index_in(rows[pair] * width + pack.columns[theirs], pa.array(pack.rows * width + pack.columns))
-    own = own.fill_null(-1).to_numpy()
-    pair, theirs, own = pair[own >= 0], theirs[own >= 0], own[own >= 0]
-    terms, products = pack.term_texts(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
-    return pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], term=terms, product=products)
+    for rows, k, seeds, _, _ in _matches(pack, neighbors_only=True):
+        # List every cell of each pair's seed, and look for the candidate's cell in the same column.
+        starts, ends = pack.rows.searchsorted(seeds), pack.rows.searchsorted(seeds + 1)
+        pair = np.repeat(np.arange(len(rows)), ends - starts)
+        theirs = np.arange(len(pair)) + (ends - np.cumsum(ends - starts))[pair]
+        own = positions_in(rows[pair] * width + pack.columns[theirs], pack.rows * width + pack.columns)
+        pair, theirs, own = pair[own >= 0], theirs[own >= 0], own[own >= 0]
+
+        terms, products = pack.term_texts(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
+        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], term=terms, product=products)
+
+
+def _matches(pack: Pack, neighbors_only: bool) -> Iterator[list[np.ndarray]]:
+    """Candidate row, its k, seed row, similarity and rank of the pairs above 0, in lots of bounded size."""
+    parts, pairs = [], 0
+    for rows, k, seeds, similarity in pack.strips():
+        wanted = k if neighbors_only else np.full(len(rows), len(seeds))
+        values, columns = highest(similarity, wanted.max())
+        row, position = np.nonzero((values > 0) & (np.arange(values.shape[1]) < wanted[:, None]))
+        parts.append((rows[row], k[row], seeds[columns[row, position]], values[row, position], position + 1))
+        pairs += len(row)
+        if pairs > DENSE_CELLS:
+            yield joined(parts, 5)
+            parts, pairs = [], 0
+    yield joined(parts, 5)

@@ -7,7 +7,7 @@ from playshelf.functions.dates import date_grain, first_day
 from playshelf.functions.json import parse_object, store_page
 from playshelf.functions.predicates import FAILED, REPLY_ORDER
 from playshelf.operators.replies import TRUSTED_BODY
-from playshelf.operators.skew import shuffled
+from playshelf.operators.skew import LookupTable, shuffled
 from playshelf.schemas import CATALOG_FIELDS, STORE_PAGE_PAYLOAD
 
 # Catalog columns that aren't simply the page's text member of the same name.
@@ -106,9 +106,10 @@ def due_games(library: DataFrame, catalog: DataFrame, dead_letters: DataFrame) -
 
 
 def plan_backfill(due: DataFrame, replies: DataFrame) -> DataFrame:
-    """``settle_games`` for exactly the due games. Those without a reply stay 'pending'."""
-    settled = shuffled(settle_games(store_pages(replies)))
-    return due.join(settled, "game_id", "left").selectExpr(
+    """``settle_games`` for the due games, whose replies alone are parsed. Those without one stay 'pending'."""
+    wanted = LookupTable(due.select("game_id"), ["game_id"])
+    settled = shuffled(settle_games(store_pages(wanted.attach(replies, "left_semi"))))
+    return wanted.table.join(settled, "game_id", "left").selectExpr(
         "game_id", "coalesce(outcome, 'pending') AS outcome", "response_id", "page"
     )
 

@@ -5,6 +5,6 @@ multiplies the two small matrices and keeps only what is asked for. What moves b
 per game, where a join on terms would move a row per pair and shared term.
 """
 
-from playshelf.operators.matching.tastes import Matching
+from playshelf.operators.matching.tastes import GameTexts, Matching
 
-__all__ = ["Matching"]
+__all__ = ["GameTexts", "Matching"]

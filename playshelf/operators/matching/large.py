@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import named
-from playshelf.kernels.taste import BINS, LISTED_NEIGHBORS, MODEL_TERM, similarity_bins
+from playshelf.kernels.pack import LISTED_NEIGHBORS, MODEL_TERM
+from playshelf.kernels.taste import BINS, similarity_bins
 from playshelf.operators.matching import tiles
 from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, RULES, Kernel
 from playshelf.operators.seeds import TASTE, Strategy

@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.kernels.arrays import MILLION
-from playshelf.kernels.taste import CANDIDATE, SEED
+from playshelf.kernels.pack import CANDIDATE, SEED
 from playshelf.operators.matching import tiles
 from playshelf.operators.matching.large import LargeTastes
 from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, Kernel
 from playshelf.operators.seeds import TASTE, Strategy, with_rules
 from playshelf.operators.skew import LookupTable, lookup, sized
-from playshelf.sources.scratch import concurrently, materialize_measured
+from playshelf.sources.scratch import in_background, materialize_measured
+
+
+class GameTexts:
+    """The documents in the form that tiles carry. They are prepared once, while the seeds are being selected."""
+
+    def __init__(self, documents: DataFrame):
+        texts = documents.selectExpr("game_id", "if(size(tokens) > 0, array_join(tokens, ' '), NULL) AS text")
+        self._table = in_background(texts.sparkSession, lambda: LookupTable(texts, ["game_id"], "octet_length(text)"))
+
+    @property
+    def table(self) -> LookupTable:
+        return self._table.result()
 
 
 class Matching:
@@ -23,7 +35,7 @@ class Matching:
     never compared with itself, and ties go to the lowest seed id.
     """
 
-    def __init__(self, seeds: DataFrame, candidates: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]):
+    def __init__(self, seeds: DataFrame, candidates: DataFrame, texts: GameTexts, strategies: Sequence[Strategy]):
         games = seeds.selectExpr(*GAME, f"{SEED} AS role").unionByName(
             candidates.selectExpr(*GAME, f"{CANDIDATE} AS role")
         )
@@ -31,17 +43,13 @@ class Matching:
             *named(seeds=f"count_if({IS_SEED})", lowest_seed=f"min(if({IS_SEED}, game_id, NULL))"),
             *named(**tiles.block_counts(games)),
         )
-        texts = documents.selectExpr("game_id", "if(size(tokens) > 0, array_join(tokens, ' '), NULL) AS text")
-        self._texts, (tastes, measured) = concurrently(
-            games.sparkSession,
-            lambda: LookupTable(texts, ["game_id"], "octet_length(text)"),
-            lambda: materialize_measured(
-                with_rules(sizes, strategies).where("gets_list"),
-                tastes="count(*)",
-                large="count_if(seed_blocks > 1)",
-                tiled_rows="coalesce(sum(if(seed_blocks = 1 AND max_df > 0, tiled_rows, 0)), 0)",
-            ),
+        tastes, measured = materialize_measured(
+            with_rules(sizes, strategies).where("gets_list"),
+            tastes="count(*)",
+            large="count_if(seed_blocks > 1)",
+            tiled_rows="coalesce(sum(if(seed_blocks = 1 AND max_df > 0, tiled_rows, 0)), 0)",
         )
+        self._texts = texts.table
         self._games = lookup(games, sized(tastes, measured["tastes"]), TASTE)
         self._tiled_rows, self._large = measured["tiled_rows"], None
         if measured["large"]:

@@ -1,6 +1,6 @@
 """Placing a taste's games in tiles, and running a kernel on every tile."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.kernels import taste
-from playshelf.kernels.taste import CANDIDATE, SEED, TILE
+from playshelf.kernels.pack import CANDIDATE, SEED, TILE
 from playshelf.operators.seeds import TASTE
 from playshelf.operators.skew import LookupTable, task_count
 
@@ -22,7 +22,7 @@ IS_SEED, IS_CANDIDATE = f"role = {SEED}", f"role = {CANDIDATE}"
 class Kernel(NamedTuple):
     """A function from a pack of tiles to rows of ``GAME`` and these further ``columns``."""
 
-    function: Callable[[pa.Table], pa.Table]
+    function: Callable[[pa.Table], Iterator[pa.Table]]
     columns: str
 
 
@@ -66,9 +66,14 @@ def run(kernel: Kernel, tiles: DataFrame, texts: LookupTable, tiled_rows: int) -
     packs = tiled_rows // (2 * settings.TILE_ROWS.of(tiles)) + 8 * task_count(tiles)
     packed = tiles.selectExpr("*", f"pmod(xxhash64({', '.join(TILE)}), {packs}) AS pack")
     function, schema = kernel.function, f"user_id bigint, strategy string, game_id bigint, {kernel.columns}"
+
+    def run_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(pa.Table.from_batches(batches)):
+            yield from result.to_batches()
+
     return (
         texts.attach(packed, "left", partition_by=["pack"])
         .withColumn("text", F.expr("coalesce(term, text)"))
         .groupBy("pack")
-        .applyInArrow(lambda pack: function(pack), schema)
+        .applyInArrow(run_pack, schema)
     )

@@ -8,7 +8,7 @@ from playshelf.functions import named
 from playshelf.functions.predicates import COMPLETED, UNFINISHED
 from playshelf.operators.catalog import distinct_games, with_release_dates
 from playshelf.operators.library import completed, pick_unplayed, recently_played, unfinished
-from playshelf.operators.matching import Matching
+from playshelf.operators.matching import GameTexts, Matching
 from playshelf.operators.seeds import BY_RECENT, TASTE, Strategy, for_each_strategy, select_seeds
 from playshelf.operators.skew import lookup, top_n
 from playshelf.schemas import LIBRARY_KEY, RANKED_GAMES
@@ -21,10 +21,10 @@ EXPLAINING_TERMS = 5
 MIN_SEEDS_TO_EVALUATE = 11
 
 
-def score_unfinished(library: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+def score_unfinished(library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy]) -> DataFrame:
     """``Matching.scores`` for every unfinished game of every user, under each strategy."""
     candidates = for_each_strategy(unfinished(library), strategies)
-    return Matching(select_seeds(library, strategies), candidates, documents, strategies).scores()
+    return Matching(select_seeds(library, strategies), candidates, texts, strategies).scores()
 
 
 def top_scored(scores: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -33,10 +33,10 @@ def top_scored(scores: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
 
 
 def recommend(
-    library: DataFrame, documents: DataFrame, strategies: Sequence[Strategy], n: int = LIST_LENGTH
+    library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy], n: int = LIST_LENGTH
 ) -> DataFrame:
     """Each user's ``n`` best unfinished games under each strategy."""
-    return top_scored(score_unfinished(library, documents, strategies), n)
+    return top_scored(score_unfinished(library, texts, strategies), n)
 
 
 def unplayed_picks(library: DataFrame, salt: str = "") -> DataFrame:
@@ -46,11 +46,11 @@ def unplayed_picks(library: DataFrame, salt: str = "") -> DataFrame:
     )
 
 
-def recommend_recent_or_unplayed(library: DataFrame, documents: DataFrame, salt: str = "") -> DataFrame:
+def recommend_recent_or_unplayed(library: DataFrame, texts: GameTexts, salt: str = "") -> DataFrame:
     """Recommendations by recent play, or one unplayed pick for users who played nothing lately."""
     active = recently_played(library).select("user_id").distinct()
     fallback = unplayed_picks(library, salt).join(active, "user_id", "left_anti")
-    return recommend(library, documents, [BY_RECENT]).unionByName(fallback)
+    return recommend(library, texts, [BY_RECENT]).unionByName(fallback)
 
 
 def blend(recommendations: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -69,13 +69,12 @@ def blend(recommendations: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     return best.select("user_id", "rank", "game_id", "points", "strategies")
 
 
-def explain(library: DataFrame, documents: DataFrame, strategy: Strategy) -> DataFrame:
+def explain(library: DataFrame, texts: GameTexts, strategy: Strategy) -> DataFrame:
     """For each recommendation with a score above 0, the terms that contribute most to it."""
-    documents = materialize(documents)
     seeds = select_seeds(library, [strategy])
-    scores = Matching(seeds, for_each_strategy(unfinished(library), [strategy]), documents, [strategy]).scores()
+    scores = Matching(seeds, for_each_strategy(unfinished(library), [strategy]), texts, [strategy]).scores()
     chosen = materialize(top_scored(scores.where("score > 0")))
-    terms = Matching(seeds, chosen, documents, [strategy]).contributions().where("contribution > 0")
+    terms = Matching(seeds, chosen, texts, [strategy]).contributions().where("contribution > 0")
     return (
         top_n(terms, LIBRARY_KEY, "contribution DESC, term", EXPLAINING_TERMS, "term_rank")
         .join(chosen.select(*LIBRARY_KEY, "rank"), list(LIBRARY_KEY))
@@ -119,13 +118,13 @@ def hidden_seeds(library: DataFrame) -> DataFrame:
 
 
 def rank_hidden(
-    library: DataFrame, hidden: DataFrame, documents: DataFrame, strategies: Sequence[Strategy]
+    library: DataFrame, hidden: DataFrame, texts: GameTexts, strategies: Sequence[Strategy]
 ) -> DataFrame:
     """Per user and strategy, the ``rank`` of the hidden completed game among the user's unfinished ones."""
     tested = lookup(library, hidden, ["user_id"])
     seeds = select_seeds(tested.where("game_id != hidden_id"), strategies)
     candidates = for_each_strategy(tested.where(f"{UNFINISHED} OR game_id = hidden_id"), strategies)
-    scores = materialize(Matching(seeds, candidates, documents, strategies).scores().select(*TASTE, "game_id", "score"))
+    scores = materialize(Matching(seeds, candidates, texts, strategies).scores().select(*TASTE, "game_id", "score"))
     marks = scores.join(hidden.withColumnRenamed("hidden_id", "game_id"), list(LIBRARY_KEY))
     # Counting the games that are ahead gives the rank without sorting anyone's candidates.
     return (

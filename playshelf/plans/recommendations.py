@@ -12,7 +12,7 @@ from playshelf.operators.skew import lookup
 from playshelf.operators.sync import merge_library
 from playshelf.operators.terms import DESCRIPTION
 from playshelf.plans.libraries import fresh_library
-from playshelf.plans.texts import documents_of
+from playshelf.plans.texts import texts_of
 from playshelf.schemas import FLAGS, LIBRARY_KEY
 from playshelf.sources.scratch import concurrently, materialize
 from playshelf.sources.store import Store
@@ -23,7 +23,7 @@ EVALUATED_BOUNDS = ((5, 50), (10, 80))
 
 
 def _top_ten(store: Store, strategy: Strategy, text_column: str = DESCRIPTION) -> DataFrame:
-    return recommend.recommend(store.read("owned_games"), documents_of(store, text_column), [strategy]).drop("strategy")
+    return recommend.recommend(store.read("owned_games"), texts_of(store, text_column), [strategy]).drop("strategy")
 
 
 def recommend_by_completed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def recommend_by_recent(
 ) -> DataFrame:
     """Each user's ten unfinished games closest to what they played lately, or else one unplayed game."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.recommend_recent_or_unplayed(store.read("owned_games"), documents_of(store), salt)
+    return recommend.recommend_recent_or_unplayed(store.read("owned_games"), texts_of(store), salt)
 
 
 def recommend_genre_by_completed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def recommend_all(
     """The recommendation run: all three strategies and the unplayed pick. Replaces ``recommendations``."""
     store = Store(spark, data_dir, store_dir)
     library = store.read("owned_games")
-    lists = recommend.recommend(library, documents_of(store, stop_words=stop_words), STRATEGIES)
+    lists = recommend.recommend(library, texts_of(store, stop_words=stop_words), STRATEGIES)
     with_names = lists.unionByName(recommend.unplayed_picks(library, salt)).join(library, list(LIBRARY_KEY))
     return store.replace(
         "recommendations", with_names.select("user_id", "strategy", "rank", "game_id", "name", "similar_to", "score")
@@ -94,7 +94,7 @@ def recommend_all(
 def recommend_blended(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One shortlist per user out of the playtime, completed and recent recommendations."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.blend(recommend.recommend(store.read("owned_games"), documents_of(store), STRATEGIES))
+    return recommend.blend(recommend.recommend(store.read("owned_games"), texts_of(store), STRATEGIES))
 
 
 def explain_recommendations(
@@ -102,7 +102,7 @@ def explain_recommendations(
 ) -> DataFrame:
     """The five words and phrases that earn each recommendation most of its score."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.explain(store.read("owned_games"), documents_of(store), strategy_named(strategy))
+    return recommend.explain(store.read("owned_games"), texts_of(store), strategy_named(strategy))
 
 
 def recommend_after_sync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -113,15 +113,15 @@ def recommend_after_sync(spark: SparkSession, data_dir: str, store_dir: str | No
     """
     store = Store(spark, data_dir, store_dir)
     before, table = store.read("owned_games"), store.table("completed_recommendations")
-    after = merge_library(before, fresh_library(store)).select(*LIBRARY_KEY, "playtime_forever", *FLAGS)
-    documents, after = concurrently(spark, lambda: materialize(documents_of(store)), partial(materialize, after))
+    texts = texts_of(store)
+    after = materialize(merge_library(before, fresh_library(store)).select(*LIBRARY_KEY, "playtime_forever", *FLAGS))
     affected = materialize(recommend.users_to_rescore(before, after))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["user_id"], "left_semi")
 
     def lists(library: DataFrame) -> DataFrame:
-        return recommend.recommend(library, documents, [BY_COMPLETED])
+        return recommend.recommend(library, texts, [BY_COMPLETED])
 
     old, new = concurrently(
         spark,
@@ -142,7 +142,7 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str, store_dir: str | N
     ]
 
     def evaluate(column: str) -> DataFrame:
-        ranks = recommend.rank_hidden(library, hidden, documents_of(store, column), strategies)
+        ranks = recommend.rank_hidden(library, hidden, texts_of(store, column), strategies)
         return recommend.summarize_ranks(ranks, strategies).selectExpr(f"'{column}' AS text_source", "*")
 
     results = concurrently(spark, *(partial(evaluate, column) for column in EVALUATED_COLUMNS))

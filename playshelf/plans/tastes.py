@@ -8,7 +8,7 @@ from playshelf.operators.matching import Matching
 from playshelf.operators.recommend import score_unfinished
 from playshelf.operators.seeds import STRATEGIES, TASTE, count_seeds, for_each_strategy, select_seeds, strategy_named
 from playshelf.operators.skew import lookup
-from playshelf.plans.texts import documents_of
+from playshelf.plans.texts import documents_of, texts_of
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import materialize
 from playshelf.sources.store import Store, shared_out
@@ -35,7 +35,7 @@ def taste_vectors(
     library = store.read("owned_games")
     seeds = select_seeds(library, strategies)
     candidates = for_each_strategy(unfinished(library).join(seeds, list(LIBRARY_KEY), "left_anti"), strategies)
-    vectors = Matching(seeds, candidates, documents_of(store), strategies).vectors()
+    vectors = Matching(seeds, candidates, texts_of(store), strategies).vectors()
     return vectors.selectExpr("user_id", "game_id", "term", "if(is_seed, 'seed', 'candidate') AS role", "weight")
 
 
@@ -46,7 +46,7 @@ def candidate_seed_similarity(
     store, strategies = Store(spark, data_dir, store_dir), [strategy_named(strategy)]
     library = store.read("owned_games")
     candidates = for_each_strategy(unfinished(library), strategies)
-    matching = Matching(select_seeds(library, strategies), candidates, documents_of(store), strategies)
+    matching = Matching(select_seeds(library, strategies), candidates, texts_of(store), strategies)
     return matching.pairs().drop("strategy")
 
 
@@ -55,7 +55,7 @@ def candidate_scores(
 ) -> DataFrame:
     """The score of every unfinished game of every user, not only of the ten best."""
     store = Store(spark, data_dir, store_dir)
-    return score_unfinished(store.read("owned_games"), documents_of(store), [strategy_named(strategy)]).drop("strategy")
+    return score_unfinished(store.read("owned_games"), texts_of(store), [strategy_named(strategy)]).drop("strategy")
 
 
 def recommender_readiness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

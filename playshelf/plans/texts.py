@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import similar_games, terms
 from playshelf.operators.catalog import distinct_games
+from playshelf.operators.matching import GameTexts
 from playshelf.operators.terms import DESCRIPTION
 from playshelf.sources.store import Store, shared_out
 
@@ -14,6 +15,11 @@ def documents_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataF
     return terms.game_documents(shared_out(store.read("game_details")), stop_words, text_column)
 
 
+def texts_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None) -> GameTexts:
+    """``documents_of``, made ready for scoring."""
+    return GameTexts(documents_of(store, text_column, stop_words))
+
+
 def clean_descriptions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, text_column: str = DESCRIPTION
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,8 +56,16 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action now, for a result that is needed later."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    """Run independent Spark actions together and return their results in order. All end before any error is raised."""
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
+    return [future.result() for future in futures]

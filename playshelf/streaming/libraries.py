@@ -10,15 +10,19 @@ from playshelf.operators.matching import Matching
 from playshelf.operators.recommend import top_scored
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.seeds import BY_RECENT, for_each_strategy, select_seeds
-from playshelf.operators.skew import lookup
+from playshelf.operators.skew import LookupTable
 from playshelf.operators.status_lists import flag_status, list_lines
-from playshelf.plans.texts import documents_of
+from playshelf.plans.texts import texts_of
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.scratch import materialize
 from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 
 
+def _users_of(batch: DataFrame) -> LookupTable:
+    """A batch's users, to cut the stored tables down to their rows before anything is parsed or shuffled."""
+    return LookupTable(batch.select("user_id").distinct(), ["user_id"])
+
+
 def stream_library_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, icon_base: str = ICON_BASE
 ) -> DataFrame:
@@ -30,10 +34,12 @@ def stream_library_upsert(
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "library_upsert")
     icons = stream.table_at_start("owned_games").selectExpr(*LIBRARY_KEY, "icon_url AS stored_icon")
-    lines = list_lines(store.status_files())
+    status_files = store.status_files()
 
     def write(games: DataFrame) -> None:
-        merged = games.join(icons, list(LIBRARY_KEY), "left").selectExpr(
+        users = _users_of(games)
+        lines = list_lines(users.attach(status_files, "left_semi"))
+        merged = games.join(users.attach(icons, "left_semi"), list(LIBRARY_KEY), "left").selectExpr(
             *LIBRARY_KEY, "newest.*", "coalesce(stored_icon, first_icon) AS icon_url"
         )
         store.table("owned_games").upsert(flag_status(merged, lines))
@@ -56,7 +62,8 @@ def stream_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None
     library, edited = store.table("owned_games"), store.table("edited_keys")
 
     def write(cells: DataFrame) -> None:
-        edited.upsert(library.upsert(edits.apply_changes(library.read(), cells, changed_only=True)))
+        stored = _users_of(cells).attach(library.read(), "left_semi")
+        edited.upsert(library.upsert(edits.apply_changes(stored, cells, changed_only=True)))
 
     requests = edits.valid_edits(store.stream("cell_edits"))
     Stream(store, "cell_edits").run(edits.latest_cells(requests), write)
@@ -70,12 +77,12 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, store_dir:
     """
     store = Store(spark, data_dir, store_dir)
     table, library = store.table("recent_recommendations"), store.read("owned_games")
-    documents = materialize(documents_of(store))
+    texts = texts_of(store)
 
     def write(newest: DataFrame) -> None:
         seeds = select_seeds(replies.listed_games(newest, "user_id"), [BY_RECENT])
-        candidates = lookup(unfinished(library), seeds.select("user_id").distinct(), ["user_id"], "left_semi")
-        scores = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), documents, [BY_RECENT]).scores()
+        candidates = _users_of(seeds).attach(unfinished(library), "left_semi")
+        scores = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), texts, [BY_RECENT]).scores()
         table.upsert(top_scored(scores), clear=newest)
 
     lists = replies.game_lists(store.stream("recent_responses"))

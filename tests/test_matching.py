@@ -5,7 +5,7 @@ import random
 import pytest
 
 from playshelf.operators.library import unfinished
-from playshelf.operators.matching import Matching
+from playshelf.operators.matching import GameTexts, Matching
 from playshelf.operators.recommend import recommend
 from playshelf.operators.seeds import BY_COMPLETED, BY_RECENT, by_playtime, for_each_strategy, select_seeds
 from playshelf.operators.terms import game_documents
@@ -60,7 +60,7 @@ def test_matching_equals_brute_force(spark, world, any_limits):
     )
     owned = frame(spark, "owned_games", library)
     candidates = for_each_strategy(unfinished(owned), STRATEGIES)
-    matching = Matching(select_seeds(owned, STRATEGIES), candidates, documents, STRATEGIES)
+    matching = Matching(select_seeds(owned, STRATEGIES), candidates, GameTexts(documents), STRATEGIES)
     expected = list(brute_force_tastes(library, texts))
 
     assert_same_rows(matching.scores(), [(*key, *taste.score(key[2])) for key, taste in expected])
@@ -99,7 +99,7 @@ def test_scores_worked_out_by_hand(spark):
         frame(spark, "stop_words", stop_list(*STOP_WORDS)),
     )
 
-    assert rows_of(recommend(frame(spark, "owned_games", library), documents, [BY_RECENT])) == [
+    assert rows_of(recommend(frame(spark, "owned_games", library), GameTexts(documents), [BY_RECENT])) == [
         (1, 1, 10, "1", 0.943381, "recent"),
         (1, 2, 11, "3", 0.632456, "recent"),
         (1, 3, 12, "1", 0.0, "recent"),
