@@ -105,20 +105,35 @@ def _copies_and_originals(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.select("game_id", "original", "copy_similarity"), originals
 
 
+def _needed_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` of two or more games with its ``size``, unless a rarer word has the very same games.
+
+    Without that, a few long texts that resemble each other would meet once for each of their words.
+    """
+    members = {"print_1": "bit_xor(xxhash64(game_id))", "print_2": "bit_xor(xxhash64(0, game_id))"}
+    return (
+        entries.groupBy("bucket")
+        .agg(*named(**members, size="count(*)", position="min(position)"))
+        .where("size > 1")
+        .groupBy(*members, "size")
+        .agg(*named(bucket="min_by(bucket, position)"))
+        .select("bucket", "size")
+    )
+
+
 def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``kernel`` on tiles such that every pair that can reach ``threshold`` millionths shares one."""
     long_enough = f"filter(rests, rest -> rest >= {(threshold - 1) / MILLION}D)"
     entries = vectors.selectExpr("*", f"posexplode({long_enough}) AS (position, rest)").selectExpr(
         "game_id",
+        "position",
         "rest",
         "words[position] AS bucket",
         "slice(words, position + 1, size(words)) AS words",
         "slice(weights, position + 1, size(words)) AS weights",
     )
     sizes, measured = materialize_measured(
-        entries.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"),
-        buckets="count(*)",
-        entries="coalesce(sum(size), 0)",
+        _needed_buckets(entries), buckets="count(*)", entries="coalesce(sum(size), 0)"
     )
 
     # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.

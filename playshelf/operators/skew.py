@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.sources.scratch import is_local, materialize, materialize_measured
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96
@@ -61,7 +61,11 @@ class LookupTable:
 
 
 def task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions. A local session that leaves it unset gets one per core."""
+    session, key = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if is_local(session) and session.conf.get(key, None) is None:
+        return session.sparkContext.defaultParallelism
+    return int(session.conf.get(key))
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

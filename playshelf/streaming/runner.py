@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import settings
+from playshelf.operators.skew import task_count
 from playshelf.sources import files
 from playshelf.sources.scratch import materialize_measured
 from playshelf.sources.store import Store
@@ -48,7 +49,8 @@ class Stream:
         interval = settings.STREAM_INTERVAL.of(changes)
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         writer = changes.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        with _defaults(self.store.spark, STATE_DEFAULTS):
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(changes))}
+        with _defaults(self.store.spark, STATE_DEFAULTS | partitions):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         query.awaitTermination()
 
