@@ -31,6 +31,7 @@ def cluster(
     members = _rough_clusters(vectors, k, hashed_size, rough_distance)
     for _ in range(MAX_ITERATIONS):
         sizes = members.groupBy("cluster").agg(*named(cluster_id="min(id)", cluster_size="count(*)"))
+        # There are at most k of these rows.
         members = members.join(F.broadcast(sizes), "cluster").drop("cluster")
         centers = materialize(
             vectors.join(members, "id")

@@ -58,8 +58,30 @@ def phrase_frequencies(
     """
     texts = _seed_words(seeds, documents)
     words = _folded_words(texts)
+    phrases = materialize(_phrases(texts, words, threshold))
+    absorbed = (
+        phrases.selectExpr(*TASTE, "together", "explode(array(head, tail)) AS stem")
+        .groupBy(*TASTE, "stem")
+        .agg(*named(absorbed="sum(together)"))
+    )
+    singles = (
+        LookupTable(absorbed, [*TASTE, "stem"], "octet_length(stem)")
+        .attach(words, "left")
+        .selectExpr(*TASTE, "word AS term", "1 AS words", "occurrences - coalesce(absorbed, 0) AS occurrences")
+    )
+    doubles = phrases.selectExpr(
+        *TASTE, "concat(head_word, ' ', tail_word) AS term", "2 AS words", "together AS occurrences", "likelihood"
+    )
+    entries = singles.where("occurrences > 0").unionByName(doubles, allowMissingColumns=True)
+    return _largest(entries, "term", size).select(
+        *TASTE, "rank", "term", "words", "occurrences", "weight", "likelihood"
+    )
+
+
+def _phrases(texts: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """The repeated pairs of a ``head`` and a ``tail`` stem that stand ``together`` far more often than by chance."""
     repeated, totals = concurrently(
-        seeds.sparkSession,
+        texts.sparkSession,
         lambda: materialize(words.where("occurrences > 1")),
         lambda: LookupTable(texts.groupBy(*TASTE).agg(*named(total="sum(size(array_remove(words, '')))")), TASTE),
     )
@@ -73,31 +95,13 @@ def phrase_frequencies(
     for side in ("head", "tail"):
         counts = repeated.selectExpr(*TASTE, f"stem AS {side}", f"word AS {side}_word", f"occurrences AS {side}s")
         pairs = lookup(pairs, counts, [*TASTE, side])
-    phrases = materialize(
+    return (
         totals.attach(pairs)
         .where("together / heads > try_divide(tails, total)")
         .selectExpr("*", f"round({_log_likelihood()}, 6) AS likelihood")
         .where(f"likelihood > {threshold:f}")
     )
 
-    absorbed = (
-        phrases.selectExpr(*TASTE, "together", "explode(array(head, tail)) AS stem")
-        .groupBy(*TASTE, "stem")
-        .agg(*named(absorbed="sum(together)"))
-    )
-    singles = (
-        LookupTable(absorbed, [*TASTE, "stem"], "octet_length(stem)")
-        .attach(words, "left")
-        .selectExpr(*TASTE, "word AS term", "1 AS words", "occurrences - coalesce(absorbed, 0) AS occurrences")
-    )
-    doubles = phrases.selectExpr(
-        *TASTE, "concat(head_word, ' ', tail_word) AS term", "2 AS words", "together AS occurrences", "likelihood"
-    )
-    entries = singles.where("occurrences > 0").unionByName(doubles, allowMissingColumns=True)
-    return _largest(entries, "term", size).select(
-        *TASTE, "rank", "term", "words", "occurrences", "weight", "likelihood"
-    )
-
 
 def _log_likelihood() -> str:
     """SQL for the G-statistic of the two-by-two table of a head word against a tail word."""

@@ -14,12 +14,14 @@ def ingest_owned_games(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, icon_base: str = ICON_BASE
 ) -> DataFrame:
     """One row per owned-games reply and game. Failed and broken replies give none."""
-    return replies.ingest_game_lists(Store(spark, data_dir, store_dir).read("owned_responses"), icon_base)
+    store = Store(spark, data_dir, store_dir)
+    return replies.ingest_game_lists(store.read_distinct("owned_responses", "response_id"), icon_base)
 
 
 def ingest_recent_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per recently-played reply and game. Failed and broken replies give none."""
-    return replies.ingest_game_lists(Store(spark, data_dir, store_dir).read("recent_responses")).drop("icon_url")
+    store = Store(spark, data_dir, store_dir)
+    return replies.ingest_game_lists(store.read_distinct("recent_responses", "response_id")).drop("icon_url")
 
 
 def classify_details_responses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -30,7 +32,7 @@ def classify_details_responses(spark: SparkSession, data_dir: str, store_dir: st
 
 def ingest_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each ok store-page reply, flattened to the catalog's columns."""
-    pages = store_pages(replies.distinct_replies(Store(spark, data_dir, store_dir).read("details_responses")))
+    pages = store_pages(Store(spark, data_dir, store_dir).read_distinct("details_responses", "response_id"))
     return pages.where("reason IS NULL").select("response_id", "game_id", "page.*")
 
 

@@ -1,4 +1,4 @@
-"""Read-only reports on libraries, games, genres and the quality of the data."""
+"""Reports on libraries, games, genres and the quality of the data."""
 
 from collections.abc import Mapping
 from typing import Any
@@ -96,7 +96,8 @@ def approx_weekly_players(spark: SparkSession, data_dir: str, store_dir: str | N
     Replaces ``daily_player_sketches``, from which any span of days can be estimated without the replies.
     """
     store = Store(spark, data_dir, store_dir)
-    sketches = engagement.daily_player_sketches(replies.ingest_game_lists(store.read("recent_responses")))
+    sightings = replies.ingest_game_lists(store.read_distinct("recent_responses", "response_id"))
+    sketches = engagement.daily_player_sketches(sightings)
     return engagement.rolling_players(store.replace("daily_player_sketches", sketches))
 
 

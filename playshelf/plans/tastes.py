@@ -11,7 +11,7 @@ from playshelf.operators.skew import lookup
 from playshelf.plans.texts import documents_of, texts_of
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.sources.scratch import materialize
-from playshelf.sources.store import Store, shared_out
+from playshelf.sources.store import Store
 
 
 def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -74,5 +74,6 @@ def taste_word_cloud(spark: SparkSession, data_dir: str, store_dir: str | None =
 def taste_cloud_phrases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The word clouds with set phrases: words that belong together appear as one entry, weighed against the rest."""
     store = Store(spark, data_dir, store_dir)
-    documents = terms.blank_stop_words(terms.tokenize(shared_out(store.read("game_details"))), store.read("stop_words"))
+    tokens = terms.tokenize(store.read_distinct("game_details", "game_id"))
+    documents = terms.blank_stop_words(tokens, store.stop_words())
     return clouds.phrase_frequencies(select_seeds(store.read("owned_games")), documents)

@@ -6,13 +6,13 @@ from playshelf.operators import similar_games, terms
 from playshelf.operators.catalog import distinct_games
 from playshelf.operators.matching import GameTexts
 from playshelf.operators.terms import DESCRIPTION
-from playshelf.sources.store import Store, shared_out
+from playshelf.sources.store import Store
 
 
 def documents_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None) -> DataFrame:
     """The tokens of a catalog column, without the given ``stop_words`` or else the stored ones."""
-    stop_words = store.read("stop_words") if stop_words is None else stop_words
-    return terms.game_documents(shared_out(store.read("game_details")), stop_words, text_column)
+    stop_words = store.stop_words() if stop_words is None else stop_words
+    return terms.game_documents(store.read_distinct("game_details", "game_id"), stop_words, text_column)
 
 
 def texts_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None) -> GameTexts:
@@ -24,7 +24,7 @@ def clean_descriptions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, text_column: str = DESCRIPTION
 ) -> DataFrame:
     """Each game's HTML description as plain text."""
-    return terms.html_to_text(shared_out(Store(spark, data_dir, store_dir).read("game_details")), text_column)
+    return terms.html_to_text(Store(spark, data_dir, store_dir).read_distinct("game_details", "game_id"), text_column)
 
 
 def description_terms(

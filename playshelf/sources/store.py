@@ -9,6 +9,7 @@ from playshelf.sources.commits import finished_commits, write_commit
 from playshelf.sources.formats import CSV, JSON_LINES
 from playshelf.sources.scratch import new_folder
 from playshelf.sources.status_folder import read_status_folder
+from playshelf.sources.stop_words import default_stop_words
 from playshelf.sources.table import SNAPSHOT, Layout, Table
 
 # The user comes last, where status lists ignore it, so an exported line can be pasted into one.
@@ -64,7 +65,12 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         rows = self.table(name).read()
-        return shared_out(rows) if name in _UNPARSED else rows
+        return _shared_out(rows, rows) if name in _UNPARSED else rows
+
+    def read_distinct(self, name: str, key: str) -> DataFrame:
+        """One row per ``key`` of a table whose repeats are copies, for texts that are about to be parsed."""
+        rows = self.table(name).read()
+        return _shared_out(rows.dropDuplicates([key]), rows, key)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows)
@@ -76,13 +82,19 @@ class Store:
             return read_status_folder(self.spark, folder)
         return self.read("status_files")
 
+    def stop_words(self) -> DataFrame:
+        try:
+            return self.read("stop_words")
+        except FileNotFoundError:
+            return default_stop_words(self.spark)
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of the Parquet files that land in it."""
         reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[name].columns))
         reader = reader.option("maxFilesPerTrigger", settings.STREAM_BATCH_FILES.of(self.spark))
         landed = self.table(name).read()
         # The file source takes a folder or a pattern. The braces let a single file pass as a pattern.
-        return shared_out(reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"), landed)
+        return _shared_out(reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"), landed)
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Save a new version of a model. If there was nothing to learn from, the last one stays."""
@@ -97,11 +109,10 @@ class Store:
         return commits[-1].path
 
 
-def shared_out(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread ``rows`` over all cores if their files, or those of ``scan``, are too small for Spark to split.
+def _shared_out(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``rows`` over all cores if the files behind ``scan`` are too small for Spark to split.
 
     Texts compress so well that such a file can still be a lot to parse for one core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, rows.columns[0]) if 0 < splits < min(cores, _FEW_SPLITS) else rows
+    return rows.repartition(cores, *keys) if 0 < scan.rdd.getNumPartitions() < min(cores, _FEW_SPLITS) else rows

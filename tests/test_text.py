@@ -7,7 +7,8 @@ from html.entities import name2codepoint
 
 from playshelf.operators import clouds, terms
 from playshelf.operators.catalog import with_release_dates
-from tests.support import assert_same_rows, details, frame, rows_of, stop_list
+from playshelf.plans.texts import description_terms
+from tests.support import assert_same_rows, details, frame, inputs, rows_of, stop_list
 
 HTML = {
     None: "",
@@ -70,6 +71,12 @@ def test_terms_skip_stop_words_and_pair_across_them(spark, any_limits):
     )
 
 
+def test_without_a_stop_list_english_and_store_talk_are_dropped(spark, tmp_path):
+    folder = inputs(tmp_path, without=("stop_words",), game_details=[details(1, "The unique gameplay of chess")])
+
+    assert rows_of(description_terms(spark, folder), "term") == [("chess",)]
+
+
 def test_word_cloud_folds_plurals_and_drops_numbers(spark):
     documents = terms.tokenize(catalog_of(spark, "ships ship boss bos 1990s 1990", "ships maps"))
 
