@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from playshelf import settings
 from playshelf.functions import named
 from playshelf.operators.library import TOP_PLAYTIME_PERCENT, completed, recently_played, top_playtime
-from playshelf.operators.skew import LookupTable, lookup, sized
+from playshelf.operators.skew import LookupTable, lookup, sized, task_count
 from playshelf.sources.scratch import concurrently, materialize, materialize_measured
 
 # Every user has one taste per strategy. Tastes never affect each other.
@@ -78,16 +78,17 @@ def count_seeds(seeds: DataFrame) -> DataFrame:
 def seed_texts(seeds: DataFrame, texts: DataFrame, text_bytes: str) -> DataFrame:
     """Each seed with its taste's number of ``seeds`` and its game's row of ``texts``, ready to be exploded.
 
-    While every taste is small, each lies in one partition, and counting its words takes no further
-    shuffle. Otherwise the seeds are spread out, and Spark counts in two stages.
+    While no taste exceeds a task's share, each lies in one partition, and counting its words takes no
+    further shuffle. Otherwise the seeds are spread out, and Spark counts in two stages.
     """
-    (tastes, measured), table = concurrently(
+    measures = {"tastes": "count(*)", "seeds": "coalesce(sum(seeds), 0)", "largest": "coalesce(max(seeds), 0)"}
+    table, (tastes, measured) = concurrently(
         seeds.sparkSession,
-        lambda: materialize_measured(count_seeds(seeds), tastes="count(*)", largest="coalesce(max(seeds), 0)"),
         lambda: LookupTable(texts, ["game_id"], text_bytes),
+        lambda: materialize_measured(count_seeds(seeds), **measures),
     )
     counted = lookup(seeds.select(*TASTE, "game_id"), sized(tastes, measured["tastes"]), TASTE)
-    together = measured["largest"] <= settings.TILE_SEEDS.of(seeds)
+    together = measured["largest"] <= min(settings.TILE_SEEDS.of(seeds), measured["seeds"] / task_count(seeds))
     return table.attach(counted, partition_by=TASTE if together else (*TASTE, "game_id"))
 
 

@@ -20,7 +20,7 @@ class Setting:
 
 
 # Narrow rows of one key that a single task may sort. Larger groups are cut into ranges.
-GROUP_ROWS = Setting("spark.playshelf.groupRows", 200_000)
+GROUP_ROWS = Setting("spark.playshelf.groupRows", 25_000)
 
 # Measured size of a table that may be sent to every executor.
 BROADCAST_BYTES = Setting("spark.playshelf.broadcastBytes", 48 * 2**20)

@@ -38,7 +38,8 @@ def catalog_of(spark, *texts):
 
 
 def seeds_of(spark, count):
-    return spark.range(count).selectExpr("1L AS user_id", "'completed' AS strategy", "id AS game_id")
+    seeds = [(1, "completed", number) for number in range(count)]
+    return spark.createDataFrame(seeds, "user_id bigint, strategy string, game_id bigint")
 
 
 def test_html_becomes_plain_text(spark):
