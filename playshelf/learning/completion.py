@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED, RECENTLY_PLAYED
@@ -12,7 +12,7 @@ from playshelf.operators.catalog import distinct_games
 from playshelf.operators.skew import lookup
 
 _LOG_MINUTES = "ln(playtime_forever)"
-_TRAINS = "is_example AND NOT held_out"
+_STARTED = f"({PLAYED} AND broken = 0 AND endless = 0)"
 
 
 def _completion_odds(side: str) -> str:
@@ -41,27 +41,31 @@ FEATURES = {
 }
 
 
+def _statistics(side: str, trains: str) -> list[Column]:
+    """Aggregates over a user's or a game's started rows. Labels count only in the rows that ``trains`` picks."""
+    sums = {
+        "players": f"count_if({_STARTED})",
+        "log_minutes": f"sum(if({_STARTED}, {_LOG_MINUTES}, 0))",
+        "examples": f"count_if({_STARTED} AND {trains})",
+        "completed": f"count_if({_STARTED} AND {trains} AND completed = 1)",
+    }
+    return named(**{f"{side}_{name}": sql for name, sql in sums.items()})
+
+
 def training_examples(library: DataFrame, catalog: DataFrame) -> DataFrame:
     """The started, finishable games of users who keep a completed list, with ``held_out`` and the features.
 
     No feature depends on a held-out label or on the row's own.
     """
-    keepers = library.where("completed = 1").select("user_id").distinct().selectExpr("*", "true AS is_example")
-    started = library.where(f"{PLAYED} AND broken = 0 AND endless = 0")
-    started = started.selectExpr("*", f"{held_out('user_id', 'game_id')} AS held_out")
-    started = lookup(started, keepers, ["user_id"], "left")
-
-    def statistics(side: str) -> DataFrame:
-        sums = {
-            "players": "count(*)",
-            "log_minutes": f"sum({_LOG_MINUTES})",
-            "examples": f"count_if({_TRAINS})",
-            "completed": f"count_if({_TRAINS} AND completed = 1)",
-        }
-        return started.groupBy(f"{side}_id").agg(*named(**{f"{side}_{name}": sql for name, sql in sums.items()}))
-
-    games = statistics("game").join(distinct_games(catalog, "is_free", "metacritic_score"), "game_id", "left")
-    examples = lookup(lookup(started.where("is_example"), statistics("user"), ["user_id"]), games, ["game_id"])
+    rows = library.selectExpr("*", f"{held_out('user_id', 'game_id')} AS held_out")
+    users = rows.groupBy("user_id").agg(*_statistics("user", "NOT held_out"), *named(keeps_list="max(completed) = 1"))
+    started = lookup(rows.where(_STARTED), users.where("keeps_list"), ["user_id"], "left")
+    games = (
+        started.groupBy("game_id")
+        .agg(*_statistics("game", "keeps_list AND NOT held_out"))
+        .join(distinct_games(catalog, "is_free", "metacritic_score"), "game_id", "left")
+    )
+    examples = lookup(started.where("keeps_list"), games, ["game_id"])
     return examples.select("user_id", "game_id", "completed", "held_out", *named(**FEATURES))
 
 

@@ -42,7 +42,7 @@ def overlapping_users(library: DataFrame) -> DataFrame:
         pairs = lookup(pairs, described, [end])
     pairs = materialize(pairs.where(f"least(low_games, high_games) >= {MIN_JACCARD} * greatest(low_games, high_games)"))
 
-    similar = _checked(pairs.where("low_original != high_original"), originals.select(*LIBRARY_KEY))
+    similar = _checked(pairs.where("low_original != high_original"), owned)
     for end in ("low", "high"):
         copies = users.selectExpr(f"original AS {end}_original", f"user_id AS {end}")
         similar = lookup(copies, similar, [f"{end}_original"])

@@ -23,7 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
     and no later step leans on the join's partitioning. A plain join to a table that was just grouped
     by the same keys has no such shuffle. Null-safe equality partitions by other expressions than a
-    grouping does, so this join always gets shuffles of its own and can always be split.
+    grouping does, so this join gets shuffles of its own and can be split. Two lookups in a row on the
+    same keys would share theirs: merge their tables instead.
     """
     renamed = {key: f"_table_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())

@@ -1,5 +1,6 @@
 """Running a stream into stored tables."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -44,7 +45,7 @@ class Stream:
             # Every action on the batch would otherwise load and commit the state again.
             rows, measured = materialize_measured(batch, rows="count(*)")
             if measured["rows"]:
-                write(rows)
+                write(_moved(rows, self.store.spark))
 
         interval = settings.STREAM_INTERVAL.of(changes)
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
@@ -55,6 +56,16 @@ class Stream:
         query.awaitTermination()
 
 
+def _moved(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The batch in ``spark``. The stream's own session has adaptive execution off, and so splits no hot key."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A query that starts meanwhile keeps them."""

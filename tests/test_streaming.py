@@ -5,15 +5,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.jobs import JOBS
 from playshelf.operators import mismatches, quality
 from playshelf.sources.store import Store
 from playshelf.sources.table import Table
+from playshelf.streaming.runner import Stream
 from tests.support import (
     INPUTS,
     assert_same_rows,
     at,
+    configured,
+    edit,
     frame,
     game,
     games_body,
@@ -79,6 +83,21 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
     assert rows_of(store.read("game_details"), "game_id", "name") == [(1, None), (2, "new")]
 
 
+def test_a_running_stream_picks_up_new_files_in_the_callers_session(spark, tmp_path):
+    store, seen = Store(spark, inputs(tmp_path, cell_edits=[edit(1, 1, 1, "name", "a")])), []
+
+    def write(batch):
+        seen.append((batch.sparkSession is spark, rows_of(batch, "edit_id")))
+        if len(seen) == 2:
+            raise InterruptedError
+        land(tmp_path, "cell_edits", [edit(2, 1, 1, "name", "b")])
+
+    with configured(spark, {settings.STREAM_INTERVAL.key: "1"}), pytest.raises(StreamingQueryException):
+        Stream(store, "endless").run(store.stream("cell_edits"), write, "append")
+
+    assert seen == [(True, [(1,)]), (True, [(2,)])]
+
+
 def test_a_gap_of_exactly_thirty_minutes_continues_a_burst(spark):
     times = [(1799, 500), (3599, 429), (3600, 200), (5399.001, None), (9000, 500), (9000, 429)]
     rows = [reply(number, 7, None, seconds, status) for number, (seconds, status) in enumerate(times)]
