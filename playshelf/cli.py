@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("playshelf").setLevel(logging.INFO)
     spark, job = build_session(), JOBS[given.job]
     values = {}
     for option in _options(job):

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructField, StructType
 
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import LookupTable
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, sized
+from playshelf.sources.scratch import materialize, materialize_measured, write_scratch
 
 MAX_ITERATIONS = 100
 
 
 def cluster(
-    vectors: DataFrame, k: int, settled_share: float, *, hashed_size: int = 4_096, rough_distance: str = "euclidean"
+    vectors: DataFrame, k: int, settled_share: float, *, hashed_size: int = 8_192, rough_distance: str = "euclidean"
 ) -> tuple[DataFrame, DataFrame]:
     """Up to ``k`` clusters in which ``settled_share`` of the ids are closest to their own cluster's mean.
 
@@ -28,46 +28,57 @@ def cluster(
     one huge cluster around the origin.
     """
     vectors = materialize(vectors)
-    members = _rough_clusters(vectors, k, hashed_size, rough_distance)
+    labels = _rough_labels(vectors, k, hashed_size, rough_distance)
     for _ in range(MAX_ITERATIONS):
-        sizes = members.groupBy("cluster").agg(*named(cluster_id="min(id)", cluster_size="count(*)"))
-        # There are at most k of these rows.
-        members = members.join(F.broadcast(sizes), "cluster").drop("cluster")
-        centers = materialize(
-            vectors.join(members, "id")
-            .groupBy("cluster_id", "feature")
-            .agg(*named(weight="sum(weight / cluster_size)"))
-        )
+        sizes = labels.groupBy("label").agg(*named(cluster_id="min(id)", cluster_size="count(*)"))
         members, measured = materialize_measured(
-            members.join(nearest_centers(vectors, centers).withColumnRenamed("cluster_id", "cluster"), "id"),
-            settled="coalesce(avg(int(cluster = cluster_id)), 1)",
+            labels.join(sized(sizes, k), "label").select("id", "cluster_id", "cluster_size"),
+            ids="count(*)",
+            clusters="collect_set(cluster_id)",
+        )
+        to_join = sized(members, measured["ids"])
+        sums = vectors.join(to_join, "id").groupBy("cluster_id", "feature")
+        centers = sums.agg(*named(weight="sum(weight / cluster_size)"))
+        nearest = _nearest(vectors, centers, measured["clusters"]).withColumnRenamed("cluster_id", "label")
+        labels, measured = materialize_measured(
+            nearest.join(to_join, "id"), settled="coalesce(avg(int(label = cluster_id)), 1)"
         )
         if measured["settled"] >= settled_share:
-            return members.drop("cluster"), centers
-        members = members.select("id", "cluster")
+            return members, centers
+        labels = write_scratch(labels.select("id", "label"))
     raise RuntimeError(f"Clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
 def nearest_centers(vectors: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``cluster_id`` of the closest of the k centers. This also places new vectors."""
-    squared_norms = sorted(centers.groupBy("cluster_id").agg(*named(squares="sum(weight * weight)")).collect())
-    if not squared_norms:
+    """Each ``id`` with the ``cluster_id`` of the closest of the k saved centers. This places new vectors."""
+    return _nearest(vectors, centers, centers.selectExpr("collect_set(cluster_id)").first()[0])
+
+
+def _nearest(vectors: DataFrame, centers: DataFrame, cluster_ids: list[int]) -> DataFrame:
+    if not cluster_ids:
         return vectors.selectExpr("id", "bigint(NULL) AS cluster_id").distinct()
-    columns, distances = {}, []
-    for place, (cluster_id, squares) in enumerate(squared_norms):
-        columns[f"center_{place}"] = f"sum(if(cluster_id = {cluster_id}, weight, 0))"
+    columns = {f"center_{place}": cluster_id for place, cluster_id in enumerate(sorted(cluster_ids))}
+    weights = {column: f"sum(if(cluster_id = {cluster_id}, weight, 0))" for column, cluster_id in columns.items()}
+    by_feature, measured = materialize_measured(
+        centers.groupBy("feature").agg(*named(**weights)),
+        features="count(*)",
+        **{column: f"sum({column} * {column})" for column in columns},
+    )
+
+    def choice(column: str) -> str:
         # Rounding keeps the order of additions from separating equal vectors.
-        distance = f"round({squares}D - 2 * coalesce(sum(weight * center_{place}), 0), 10)"
-        distances.append(f"struct({distance} AS distance, {cluster_id}L AS cluster_id)")
-    by_feature = LookupTable(centers.groupBy("feature").agg(*named(**columns)), ["feature"], f"{8 * len(columns)}")
+        distance = f"rint(1e10 * ({measured[column]}D - 2 * coalesce(sum(weight * {column}), 0)))"
+        return f"struct({distance} AS distance, {columns[column]}L AS cluster_id)"
+
+    side = sized(by_feature, measured["features"], 2 * NARROW_ROW_BYTES + 8 * len(columns))
     return (
-        by_feature.attach(vectors, "left")
+        lookup(vectors, side, ["feature"], "left")
         .groupBy("id")
-        .agg(*named(cluster_id=f"array_min(array({', '.join(distances)})).cluster_id"))
+        .agg(*named(cluster_id=f"array_min(array({', '.join(map(choice, columns))})).cluster_id"))
     )
 
 
-def _rough_clusters(vectors: DataFrame, k: int, hashed_size: int, distance: str) -> DataFrame:
+def _rough_labels(vectors: DataFrame, k: int, hashed_size: int, distance: str) -> DataFrame:
     # Spark SQL has no constructor for MLlib's sparse vectors, but it reads their JSON form.
     sparse = f"struct(0 AS type, {hashed_size} AS size, entries.slot AS indices, entries.weight AS `values`)"
     as_vector = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType([StructField("v", VectorUDT())]))
@@ -82,6 +93,6 @@ def _rough_clusters(vectors: DataFrame, k: int, hashed_size: int, distance: str)
     # MLlib fails when asked for more clusters than there are different vectors.
     k = hashed.select("print").distinct().limit(k).count()
     if k < 2:
-        return hashed.selectExpr("id", "0 AS cluster")
-    means = KMeans(k=k, maxIter=12, tol=1e-2, distanceMeasure=distance, seed=RANDOM_SEED, predictionCol="cluster")
-    return materialize(means.fit(hashed).transform(hashed).select("id", "cluster"))
+        return materialize(hashed.selectExpr("id", "0 AS label"))
+    means = KMeans(k=k, maxIter=12, tol=2e-3, distanceMeasure=distance, seed=RANDOM_SEED, predictionCol="label")
+    return materialize(means.fit(hashed).transform(hashed).select("id", "label"))

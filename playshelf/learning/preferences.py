@@ -83,25 +83,32 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
         last_block="coalesce(max(block), 0)",
     )
     played = lookup(plays, games, ["game_id"]).groupBy("user_id", "block").agg(*named(played="collect_list(game_id)"))
-    parts = max(users.count() // block_rows + 1, task_count(users) // (measured["last_block"] + 1))
+    user_blocks = users.count() // block_rows + 1
 
-    def search(requests: DataFrame) -> DataFrame:
+    def search(requests: DataFrame, blocks: range) -> DataFrame:
         """For each requested user and block, the user's ``n`` best games in that block."""
+        parts = max(user_blocks, task_count(users) // len(blocks))
         askers = requests.join(played, ["user_id", "block"], "left").selectExpr(
             "* EXCEPT (user_id)", f"pmod(xxhash64(user_id), {parts}) AS part", "true AS is_user", "user_id AS id"
         )
-        offers = games.selectExpr(
+        offers = games.where(f"block >= {blocks.start} AND block < {blocks.stop}").selectExpr(
             "* EXCEPT (game_id)", f"explode(sequence(0L, {parts - 1})) AS part", "false AS is_user", "game_id AS id"
         )
-        tiles = fan_out(askers.unionByName(offers, allowMissingColumns=True), "block", "part").groupBy("block", "part")
-        return tiles.applyInArrow(lambda tile: best_games(tile, n), "user_id bigint, game_id bigint, score double")
+        # There are few tiles and all are heavy, so they are dealt to the tasks in turn instead of by hash.
+        return (
+            askers.unionByName(offers, allowMissingColumns=True)
+            .selectExpr("*", f"int((block * {parts} + part) % {task_count(users)}) AS task")
+            .repartitionById(task_count(users), "task")
+            .groupBy("task", "block", "part")
+            .applyInArrow(lambda tile: best_games(tile, n), "user_id bigint, game_id bigint, score double")
+        )
 
-    found = search(users.selectExpr("*", "0L AS block", f"{_ANY_SCORE} AS floor"))
+    found = search(users.selectExpr("*", "0L AS block", f"{_ANY_SCORE} AS floor"), range(1))
     if measured["last_block"]:
         found = materialize(found)
         floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, float(min(score)), NULL)"))
         requests = _later_blocks(users.join(floors, "user_id", "left"), games, measured["last_block"])
-        found = found.unionByName(search(requests))
+        found = found.unionByName(search(requests, range(1, measured["last_block"] + 1)))
     return top_n(found, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
 
 

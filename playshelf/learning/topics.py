@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import lookup
+from playshelf.operators.skew import LookupTable
 
 # The model's size is this many words times the number of topics, whatever the catalog's.
 VOCABULARY_SIZE = 4_096
@@ -40,22 +40,28 @@ def fit(documents: DataFrame, topics: int, updates: int = 20) -> PipelineModel |
     return PipelineModel([counter, allocation.fit(counter.transform(documents))])
 
 
-def game_mixes(model: PipelineModel | None, documents: DataFrame) -> DataFrame:
-    """Per game with known words and per ``topic``, its ``share`` and the topic's top words as ``theme``."""
+def shares(model: PipelineModel | None, documents: DataFrame, library: DataFrame) -> DataFrame:
+    """The ``share`` of each ``topic``, named by its top words as ``theme``, in every 'game' and every 'user'.
+
+    A game needs a known word to have a mix. A user's mix is the mean over the user's games that have one.
+    """
     if model is None:
-        return documents.limit(0).selectExpr("game_id", "0 AS topic", "'' AS theme", "0D AS share")
-    counter, allocation = model.stages
-    vocabulary, described = counter.vocabulary, sorted(allocation.describeTopics(THEME_WORDS).collect())
-    themes = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+        return documents.limit(0).select(*named(subject="''", id="game_id", topic="0", theme="''", share="0D"))
+    themes = _themes(model)
+    mixes = model.transform(documents).select("game_id", vector_to_array("mix").alias("mix"))
+    games = LookupTable(mixes, ["game_id"], f"{8 * len(themes)}")
+    means = ", ".join(f"avg(mix[{topic}])" for topic in range(len(themes)))
+    users = games.attach(library).where("mix[0] > 0").groupBy("user_id").agg(*named(mix=f"array({means})"))
     return (
-        model.transform(documents)
-        .select("game_id", F.posexplode(vector_to_array("mix")).alias("topic", "share"))
-        .where("share > 0")
-        .select("game_id", "topic", F.get(F.lit(themes), "topic").alias("theme"), "share")
+        games.table.where("mix[0] > 0")
+        .selectExpr("'game' AS subject", "game_id AS id", "mix")
+        .unionByName(users.selectExpr("'user' AS subject", "user_id AS id", "mix"))
+        .selectExpr("subject", "id", "posexplode(mix) AS (topic, share)")
+        .select("subject", "id", "topic", F.get(F.lit(themes), "topic").alias("theme"), "share")
     )
 
 
-def library_mixes(library: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Per user and topic, the mean share over the user's games that have a mix."""
-    owned = lookup(library.select("user_id", "game_id"), mixes, ["game_id"])
-    return owned.groupBy("user_id", "topic", "theme").agg(*named(share="avg(share)"))
+def _themes(model: PipelineModel) -> list[str]:
+    counter, allocation = model.stages
+    vocabulary, described = counter.vocabulary, sorted(allocation.describeTopics(THEME_WORDS).collect())
+    return [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]

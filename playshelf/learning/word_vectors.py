@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.library import completed, unfinished
-from playshelf.operators.skew import lookup, shuffled, task_count, top_n
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.operators.skew import LookupTable, lookup, shuffled, task_count, top_n
+from playshelf.sources.scratch import materialize_measured
 
 # A word gets a vector if it makes up one in this many tokens, so at most this many words do.
 MAX_VOCABULARY = 250_000
@@ -69,11 +69,11 @@ def recommend(model: Word2VecModel | None, library: DataFrame, documents: DataFr
     if model is None:
         return library.limit(0).selectExpr("user_id", "1 AS rank", "game_id", "0D AS score")
     dimensions = model.getVectorSize()
-    games = shuffled(materialize(game_vectors(model, documents)))
+    games = LookupTable(game_vectors(model, documents), ["game_id"], f"{8 * dimensions}")
     total = ", ".join(f"sum(vector[{i}])" for i in range(dimensions))
-    sums = lookup(completed(library), games, ["game_id"]).groupBy("user_id").agg(*named(vector=f"array({total})"))
+    sums = games.attach(completed(library)).groupBy("user_id").agg(*named(vector=f"array({total})"))
     tastes = _unit_length(sums, "user_id", dimensions).withColumnRenamed("vector", "taste")
-    scores = lookup(lookup(unfinished(library), tastes, ["user_id"]), games, ["game_id"]).selectExpr(
+    scores = games.attach(lookup(unfinished(library), shuffled(tastes), ["user_id"])).selectExpr(
         "user_id", "game_id", f"round({_dot('taste', 'vector', dimensions)}, 6) AS score"
     )
     return top_n(scores, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")

@@ -106,13 +106,12 @@ def description_topics(
     store = Store(spark, data_dir, store_dir)
     documents = materialize(documents_of(store))
     model = topics.fit(documents, topic_count)
-    games, _ = concurrently(
-        spark, lambda: materialize(topics.game_mixes(model, documents)), lambda: store.save_model("topic_model", model)
-    )
-    users = topics.library_mixes(store.read("owned_games"), games)
-    return games.selectExpr("'game' AS subject", "game_id AS id", "* EXCEPT (game_id)").unionByName(
-        users.selectExpr("'user' AS subject", "user_id AS id", "* EXCEPT (user_id)")
+    shares, _ = concurrently(
+        spark,
+        lambda: topics.shares(model, documents, store.read("owned_games")),
+        lambda: store.save_model("topic_model", model),
     )
+    return shares
 
 
 def recommend_by_word_vectors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

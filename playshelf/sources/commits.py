@@ -1,5 +1,6 @@
 """Numbered output folders that become visible only once they are completely written."""
 
+import logging
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from playshelf.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     number: int
@@ -29,4 +32,5 @@ def write_commit(spark: SparkSession, folder: str, kind: str, write: Callable[[C
     commit = Commit(number, kind, f"{folder}/commit={number}")
     write(commit)
     files.touch(spark, f"{commit.path}/_DONE.{kind}")
+    _log.info("Wrote %s %s", kind, commit.path)
     return commit

@@ -15,7 +15,8 @@ GAMES = [-9, 0, *range(5, 520), 2**33, 10**17]
 
 NAMES = [None, "", " ", "N/A", "n/a", ' A, "b" ', "back\\slash\\", "two\nlines", "É🎲", "'; --", "${x}", "null"]
 WORDS = """ship ships shipss boss Boss BOSS map maps 42 42s x_1 é ÉTÉ ёж ミサ co-op don't the of it a <b> </p> <br/>
-    <!-- --> <script> </script> <style> </STYLE> < > & &amp; &lt;b&gt; &#66;&#x42; &nbsp; &eacute;t&eacute; x² １２""".split()
+    <!-- --> <script> </script> <style> </STYLE> < > & &amp; &lt;b&gt; &#66;&#x42; &nbsp;
+    &eacute;t&eacute; x² １２""".split()
 GENRES = ["Action", "action ", " RPG", "", " ", "Free to Play", "ALL", "Stratégie", "Ships & Maps"]
 DATES = [None, "", "2019", " Mar 2019", "31 Feb, 2020", "1 jan, 1900", "DEC 31, 2019", "1 Jan, 2019", "1899", "soon"]
 BROKEN_BODIES = [None, "", "null", "[]", "{}", '{"response":null}', '{"response":{}}', '{"response":{"ga', "{} {}"]
@@ -102,7 +103,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "details_responses": replies(few + GAMES[14:120], page, 300),
         "player_count_responses": replies(few[:3], lambda _: {"response": some(player_count=pick(MINUTES))}, 200),
         "status_files": [
-            {"user_id": user, "status": flag, "content": list_text()} for user in USERS for flag in draw.sample(FLAGS, 2)
+            {"user_id": user, "status": flag, "content": list_text()}
+            for user in USERS
+            for flag in draw.sample(FLAGS, 2)
         ],
         "cell_edits": cell_edits + cell_edits[:40],
         "stop_words": stop_list("the", "of", "it", "don't") + [{"word": "the", "origin": "domain"}],
