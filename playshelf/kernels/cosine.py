@@ -1,9 +1,11 @@
 """Pairs of catalog vectors that share a bucket and whose dot product reaches a threshold.
 
-A tile's row is the tail of a vector from its bucket's word on, with that tail's length as ``rest``.
+A row is the tail of a vector from its bucket's word on, with that tail's length as ``rest``. A tile
+holds whole buckets, whose rows meet each other, or two ``block``s of one, whose rows meet the other's.
 """
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,75 +13,99 @@ import pyarrow.compute as pc
 
 from playshelf.kernels.arrays import DENSE_CELLS, HALF, MILLION, highest, joined, places, to_millionths
 
-# Small buckets are multiplied together in runs of about this many rows, large ones in strips of it.
+# Small buckets are multiplied together in runs of about this many rows.
 _RUN_ROWS = 96
 
+# Large ones are multiplied in pieces of this many rows.
+_PIECE_ROWS = 384
 
-def _dot_products(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, rest: np.ndarray, cut: float) -> np.ndarray:
-    """Dot products of sparse rows with later ones. ``rest`` descends; pairs that can't reach ``cut`` stay 0."""
-    _, columns, counts = np.unique(words, return_inverse=True, return_counts=True)
-    shared = counts[columns] > 1
-    rows, weights, columns = rows[shared], weights[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
-    dots = np.zeros((len(rest), len(rest)))
-    width, slab = np.count_nonzero(counts > 1), max(DENSE_CELLS // len(rest), 1)
-    for offset in range(0, width, slab):
-        cells = columns // slab == offset // slab
-        matrix = np.zeros((len(rest), min(slab, width - offset)))
-        matrix[rows[cells], columns[cells] - offset] = weights[cells]
-        for start in range(0, len(rest), _RUN_ROWS):
-            strip = slice(start, start + _RUN_ROWS)
-            partners = slice(start, np.count_nonzero(rest * rest[start] >= cut))
-            dots[strip, partners] += np.triu(matrix[strip] @ matrix[partners].T, 1)
-    return dots
-
-
-def _runs(table: pa.Table, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per run of buckets: its games, their dot products above the diagonal, and which pairs are close."""
-    bucket, rest = table["bucket"].to_numpy(), table["rest"].to_numpy()
-    run = np.searchsorted(np.sort(bucket), bucket) // _RUN_ROWS
-    order = np.lexsort((-rest, run))
-    table, bucket, rest = table.take(order), bucket[order], rest[order]
-    rows = pc.list_parent_indices(table["words"].combine_chunks()).to_numpy()
-    words, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "weights"))
-    ids, cut = table["game_id"].to_numpy(), (threshold - HALF) / MILLION
-
-    starts = np.unique(run[order], return_index=True)[1]
-    for start, end in zip(starts, [*starts[1:], len(ids)]):
-        cells = slice(*np.searchsorted(rows, [start, end]))
-        dots = _dot_products(rows[cells] - start, words[cells], weights[cells], rest[start:end], cut)
-        yield ids[start:end], dots, (dots >= cut) & (bucket[start:end, None] == bucket[start:end])
+
+class _Tile:
+    """The rows in runs, each with its longest tails first, as a sparse matrix."""
+
+    def __init__(self, table: pa.Table):
+        buckets, blocks = table["bucket"].to_numpy(), table["block"].to_numpy()
+        self._across = blocks.min() < blocks.max()
+        runs = blocks if self._across else np.searchsorted(np.sort(buckets), buckets) // _RUN_ROWS
+        order = np.lexsort((-table["rest"].to_numpy(), runs))
+        table = table.take(order)
+        self._bounds = [*np.unique(runs[order], return_index=True)[1], len(table)]
+        self.ids, self._buckets, self._rests = (table[name].to_numpy() for name in ("game_id", "bucket", "rest"))
+        self._rows = pc.list_parent_indices(table["words"].combine_chunks()).to_numpy()
+        words = table["words"].combine_chunks().flatten().dictionary_encode()
+        self._words, self._width = words.indices.to_numpy(), len(words.dictionary)
+        self._weights = pc.list_flatten(table["weights"]).to_numpy()
+
+    def products(self, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Two pieces' rows, their dot products, and which pairs reach ``threshold``. Each pair comes once."""
+        cut = (threshold - HALF) / MILLION
+        runs = [
+            [np.arange(first, min(first + _PIECE_ROWS, end)) for first in range(start, end, _PIECE_ROWS)]
+            for start, end in pairwise(self._bounds)
+        ]
+        within_runs = (pair for pieces in runs for pair in combinations_with_replacement(pieces, 2))
+        for left, right in product(*runs) if self._across else within_runs:
+            left = left[self._rests[left] * self._rests[right[0]] >= cut]
+            if len(left):
+                right = right[self._rests[right] * self._rests[left[0]] >= cut]
+                dots = self._multiply(left, right)
+                meet = (left[:, None] < right) & (self._buckets[left, None] == self._buckets[right])
+                yield left, right, dots, meet & (dots >= cut)
+
+    def _multiply(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Dot products of two ranges of rows, over the words that can add to those of different rows."""
+        cells = [np.arange(*self._rows.searchsorted([side[0], side[-1] + 1])) for side in (left, right)]
+        on_left, on_right = (np.bincount(self._words[side], minlength=self._width) for side in cells)
+        shared = (on_left > 0) & (on_right > (left[0] == right[0]))
+        columns, width, slab = np.where(shared, np.cumsum(shared) - 1, -1), shared.sum(), DENSE_CELLS // _PIECE_ROWS
+
+        def dense(side: np.ndarray, cells: np.ndarray, offset: int) -> np.ndarray:
+            cells = cells[columns[self._words[cells]] // slab == offset // slab]
+            matrix = np.zeros((len(side), min(slab, width - offset)))
+            matrix[self._rows[cells] - side[0], columns[self._words[cells]] - offset] = self._weights[cells]
+            return matrix
+
+        dots = np.zeros((len(left), len(right)))
+        for offset in range(0, width, slab):
+            dots += dense(left, cells[0], offset) @ dense(right, cells[1], offset).T
+        return dots
+
+
+def _leading(similarity: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """Which cells are among the ``count`` highest of their row, ties to the lowest of the columns' ``ids``."""
+    by_id, leading = np.argsort(ids), np.zeros(similarity.shape, bool)
+    np.put_along_axis(leading, by_id[highest(similarity[:, by_id], count)[1]], True, axis=1)
+    return leading
 
 
 def best_partners(table: pa.Table, threshold: int, count: int) -> pa.Table:
     """Each game's ``count`` most similar partners in each of its buckets, ties to the lowest id."""
-    parts = []
-    for ids, dots, close in _runs(table, threshold):
-        if np.count_nonzero(close) > 10 * count * len(ids):
+    tile, parts = _Tile(table), []
+    for left, right, dots, close in tile.products(threshold):
+        if np.count_nonzero(close) > 2 * count * (len(left) + len(right)):
             # Among near copies nearly every pair is close, and listing them all would cost the most.
-            by_id, similarity = np.argsort(ids), to_millionths(dots * close)
-            values, columns = highest((similarity + similarity.T)[:, by_id], count)
-            parts.append((ids[np.nonzero(values)[0]], ids[by_id[columns[values > 0]]], values[values > 0]))
-            continue
-        one, other = np.divmod(np.flatnonzero(close), len(ids))
-        rows, partners = np.append(one, other), ids[np.append(other, one)]
-        values = np.tile(to_millionths(dots[one, other]), 2)
-        order = np.lexsort((partners, -values, rows))
-        best = order[places(rows[order]) <= count]
-        parts.append((ids[rows[best]], partners[best], values[best]))
-    return pa.table(joined(parts, 3), names=["game_id", "other_id", "similarity"])
+            similarity = to_millionths(dots * close)
+            close &= _leading(similarity, tile.ids[right], count) | _leading(similarity.T, tile.ids[left], count).T
+        one, other = np.divmod(np.flatnonzero(close), len(right))
+        values = to_millionths(dots[one, other])
+        parts += [(left[one], tile.ids[right[other]], values), (right[other], tile.ids[left[one]], values)]
+    rows, partners, values = joined(parts, 3)
+    order = np.lexsort((partners, -values, rows))
+    best = order[places(rows[order]) <= count]
+    return pa.table({"game_id": tile.ids[rows[best]], "other_id": partners[best], "similarity": values[best]})
 
 
 def spanning_links(table: pa.Table, threshold: int) -> pa.Table:
-    """Links that connect the same games as the close pairs do, but at most one per game and bucket."""
-    parts = []
-    for ids, _, close in _runs(table, threshold):
-        roots = np.arange(len(ids))
-        while len(one := np.flatnonzero(close.any(axis=1))):
-            ends = roots[one], roots[close[one].argmax(axis=1)]
+    """Links that connect the same games as the close pairs do, but at most one per row."""
+    tile, roots = _Tile(table), np.arange(len(table))
+    for left, right, _, close in tile.products(threshold):
+        while close.any():
+            one = np.flatnonzero(close.any(axis=1))
+            ends = roots[left[one]], roots[right[close[one].argmax(axis=1)]]
             np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
             while np.any(roots != roots[roots]):
                 roots = roots[roots]
-            close[one] &= roots[one, None] != roots
-        linked = ids != ids[roots]
-        parts.append((np.minimum(ids, ids[roots])[linked], np.maximum(ids, ids[roots])[linked]))
-    return pa.table(joined(parts, 2), names=["low", "high"])
+            close &= roots[left, None] != roots[right]
+    linked = tile.ids != tile.ids[roots]
+    ends = tile.ids[linked], tile.ids[roots[linked]]
+    return pa.table({"low": np.minimum(*ends), "high": np.maximum(*ends)})

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, sized
-from playshelf.sources.scratch import materialize, materialize_measured, write_scratch
+from playshelf.scratch import materialize, materialize_measured, write_scratch
 
 MAX_ITERATIONS = 100
 

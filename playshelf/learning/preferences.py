@@ -9,7 +9,7 @@ from playshelf.functions import named
 from playshelf.kernels.factors import best_games
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.skew import LookupTable, fan_out, lookup, rank_within, task_count, top_n
-from playshelf.sources.scratch import concurrently, materialize, materialize_measured
+from playshelf.scratch import concurrently, materialize, materialize_measured
 
 _NORM = "sqrt(aggregate(factors, 0D, (sum, x) -> sum + double(x) * x))"
 _ANY_SCORE = "-3e38F"

@@ -8,7 +8,7 @@ from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.library import completed, unfinished
 from playshelf.operators.skew import LookupTable, lookup, shuffled, task_count, top_n
-from playshelf.sources.scratch import materialize_measured
+from playshelf.scratch import materialize_measured
 
 # A word gets a vector if it makes up one in this many tokens, so at most this many words do.
 MAX_VOCABULARY = 250_000

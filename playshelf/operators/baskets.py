@@ -10,7 +10,7 @@ from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.operators.library import completed
 from playshelf.operators.skew import co_occurrences, fan_out, lookup, sized, top_n
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 
 MIN_SHARED_COMPLETERS = 2
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.operators.skew import LookupTable, fan_out
-from playshelf.sources.scratch import materialize_measured
+from playshelf.scratch import materialize_measured
 
 
 def catalog_weights(documents: DataFrame) -> DataFrame:

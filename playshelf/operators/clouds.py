@@ -6,7 +6,7 @@ from playshelf.functions import named
 from playshelf.functions.text import singular
 from playshelf.operators.seeds import TASTE, seed_texts
 from playshelf.operators.skew import LookupTable, lookup, top_n
-from playshelf.sources.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize
 
 CLOUD_SIZE = 200
 

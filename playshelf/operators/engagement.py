@@ -10,7 +10,7 @@ from playshelf.functions.sketches import distinct_sketch
 from playshelf.operators.catalog import distinct_games
 from playshelf.operators.library import completed, unfinished
 from playshelf.operators.skew import exact_median, lookup, rank_within
-from playshelf.sources.scratch import materialize
+from playshelf.scratch import materialize
 
 # A quantile's position is off by at most the number of players divided by this.
 QUANTILE_ACCURACY = 1_000

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.operators.graphs import MAX_ITERATIONS
 from playshelf.operators.skew import lookup, sized
-from playshelf.sources.scratch import materialize_measured, write_scratch
+from playshelf.scratch import materialize_measured, write_scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.operators.graphs import MAX_ITERATIONS
 from playshelf.operators.skew import LookupTable, lookup, sized
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 
 # The chance that the walker jumps to any game instead of following a link.
 JUMP = 0.15

@@ -11,7 +11,7 @@ from playshelf.functions.predicates import PLAYED
 from playshelf.functions.text import genres_of
 from playshelf.operators.catalog import distinct_games
 from playshelf.operators.skew import NARROW_ROW_BYTES, LookupTable, lookup, sized
-from playshelf.sources.scratch import concurrently, materialize, materialize_measured
+from playshelf.scratch import concurrently, materialize, materialize_measured
 
 GENRES_PER_ROW = 32
 

@@ -9,7 +9,7 @@ from playshelf.functions.dates import utc_day
 from playshelf.functions.predicates import REPLY_ORDER
 from playshelf.operators.replies import game_lists, listed_games
 from playshelf.operators.skew import lookup, rank_within
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 
 _STATE = ("user_id", "game_id", "name", "playtime_forever")
 

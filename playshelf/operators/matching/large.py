@@ -14,7 +14,7 @@ from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, RULE
 from playshelf.operators.seeds import TASTE, Strategy
 from playshelf.operators.skew import LookupTable, fan_out, lookup, rank_within, sized, top_n
 from playshelf.operators.tfidf import tfidf_fit
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 
 
 class LargeTastes:

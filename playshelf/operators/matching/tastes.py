@@ -13,7 +13,7 @@ from playshelf.operators.matching.large import LargeTastes
 from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, Kernel
 from playshelf.operators.seeds import TASTE, Strategy, with_rules
 from playshelf.operators.skew import LookupTable, lookup, sized
-from playshelf.sources.scratch import in_background, materialize_measured
+from playshelf.scratch import in_background, materialize_measured
 
 
 class GameTexts:

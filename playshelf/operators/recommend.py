@@ -12,7 +12,7 @@ from playshelf.operators.matching import GameTexts, Matching
 from playshelf.operators.seeds import BY_RECENT, TASTE, Strategy, for_each_strategy, select_seeds
 from playshelf.operators.skew import lookup, top_n
 from playshelf.schemas import LIBRARY_KEY, RANKED_GAMES
-from playshelf.sources.scratch import materialize
+from playshelf.scratch import materialize
 
 LIST_LENGTH = 10
 EXPLAINING_TERMS = 5

@@ -10,7 +10,7 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.operators.library import TOP_PLAYTIME_PERCENT, completed, recently_played, top_playtime
 from playshelf.operators.skew import LookupTable, lookup, sized, task_count
-from playshelf.sources.scratch import concurrently, materialize, materialize_measured
+from playshelf.scratch import concurrently, materialize, materialize_measured
 
 # Every user has one taste per strategy. Tastes never affect each other.
 TASTE = ("user_id", "strategy")

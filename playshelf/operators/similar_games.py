@@ -23,10 +23,13 @@ from playshelf.kernels.arrays import MILLION
 from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.graphs.components import connected_components
 from playshelf.operators.skew import fan_out, lookup, sized, top_n
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 
 _PRINTS = ["print_1", "print_2"]
 
+# Only common words make large buckets, and their tails are short, so a block takes this many times more rows.
+_BLOCK_SCALE = 4
+
 
 def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10) -> DataFrame:
     """Each game's ``n`` most similar other games among those with at least ``min_similarity``."""
@@ -137,16 +140,18 @@ def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.
     )
 
     # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.
-    block_rows = max(settings.TILE_ROWS.of(vectors) // 2, 1)
+    tile_rows = settings.TILE_ROWS.of(vectors)
+    packs, block_rows = measured["entries"] // tile_rows + 1, _BLOCK_SCALE * tile_rows
     blocks = sized(sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS blocks"), measured["buckets"])
     tiles = (
         lookup(entries, blocks, ["bucket"])
-        .selectExpr("*", "pmod(xxhash64(game_id), blocks) AS own")
-        .selectExpr("*", "explode(if(blocks > 2, array_remove(sequence(0, blocks - 1), own), array(own))) AS other")
+        .selectExpr("*", "pmod(xxhash64(game_id), blocks) AS block")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(
             *entries.columns,
-            f"if(blocks > 2, bucket, pmod(bucket, {measured['entries'] // block_rows + 1})) AS pack",
-            "if(blocks > 2, least(own, other) * blocks + greatest(own, other), 0) AS block_pair",
+            "block",
+            f"if(blocks > 1, bucket, pmod(bucket, {packs})) AS pack",
+            "least(block, other) * blocks + greatest(block, other) AS block_pair",
         )
     )
     groups = fan_out(tiles, "pack", "block_pair").groupBy("pack", "block_pair")

@@ -11,7 +11,7 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.operators.skew import co_occurrences, fan_out, lookup
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.scratch import materialize
+from playshelf.scratch import materialize
 
 MIN_GAMES = 10
 MIN_JACCARD = 0.5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.sources.scratch import is_local, materialize, materialize_measured
+from playshelf.scratch import is_local, materialize, materialize_measured
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96

@@ -7,7 +7,7 @@ from playshelf import settings
 from playshelf.functions import named, text
 from playshelf.operators.catalog import distinct_games
 from playshelf.operators.skew import lookup
-from playshelf.sources.scratch import materialize_measured
+from playshelf.scratch import materialize_measured
 
 DESCRIPTION = "detailed_description"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 from playshelf.operators import catalog
-from playshelf.sources.scratch import materialize, materialize_measured
+from playshelf.scratch import concurrently, materialize, materialize_measured
 from playshelf.sources.store import Store
 
 
@@ -22,10 +22,11 @@ def fill_catalog(store: Store, library: DataFrame) -> DataFrame:
         added="count_if(outcome = 'added')",
         dead="count_if(outcome = 'dead')",
     )
-    if measured["added"]:
-        store.table("game_details").append(catalog.added_rows(outcomes))
-    if measured["dead"]:
-        store.table("dead_letters").append(catalog.dead_games(outcomes))
+    appends = {
+        "added": lambda: store.table("game_details").append(catalog.added_rows(outcomes)),
+        "dead": lambda: store.table("dead_letters").append(catalog.dead_games(outcomes)),
+    }
+    concurrently(store.spark, *(append for outcome, append in appends.items() if measured[outcome]))
     return outcomes
 
 

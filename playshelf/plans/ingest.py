@@ -6,7 +6,7 @@ from playshelf.operators import history, replies
 from playshelf.operators.catalog import store_pages
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.status_lists import list_lines
-from playshelf.sources.scratch import concurrently
+from playshelf.scratch import concurrently
 from playshelf.sources.store import Store
 
 

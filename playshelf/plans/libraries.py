@@ -8,7 +8,7 @@ from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.status_lists import flag_status, list_lines
 from playshelf.plans.catalog import fill_catalog
 from playshelf.schemas import HOLDING
-from playshelf.sources.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
 

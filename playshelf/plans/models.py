@@ -9,7 +9,7 @@ from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.genres import playtime_shares
 from playshelf.plans.texts import documents_of
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
 

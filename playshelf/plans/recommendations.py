@@ -14,7 +14,7 @@ from playshelf.operators.terms import DESCRIPTION
 from playshelf.plans.libraries import fresh_library
 from playshelf.plans.texts import texts_of
 from playshelf.schemas import FLAGS, LIBRARY_KEY
-from playshelf.sources.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
 # The catalog columns and the vocabulary bounds, in percent of the seeds, that the evaluation compares.

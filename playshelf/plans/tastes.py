@@ -10,7 +10,7 @@ from playshelf.operators.seeds import STRATEGIES, TASTE, count_seeds, for_each_s
 from playshelf.operators.skew import lookup
 from playshelf.plans.texts import documents_of, texts_of
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.scratch import materialize
+from playshelf.scratch import materialize
 from playshelf.sources.store import Store
 
 

@@ -1 +1 @@
-"""Reading and writing tables, and intermediate results, on any file system that Spark can reach."""
+"""Reading and writing tables on any file system that Spark can reach."""

@@ -4,10 +4,10 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import schemas, settings
+from playshelf.scratch import new_folder
 from playshelf.sources import files
 from playshelf.sources.commits import finished_commits, write_commit
 from playshelf.sources.formats import CSV, JSON_LINES
-from playshelf.sources.scratch import new_folder
 from playshelf.sources.status_folder import read_status_folder
 from playshelf.sources.stop_words import default_stop_words
 from playshelf.sources.table import SNAPSHOT, Layout, Table

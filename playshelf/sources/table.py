@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import settings
 from playshelf.functions import named
+from playshelf.operators.skew import lookup
 from playshelf.schemas import Columns, ddl
 from playshelf.sources import files
 from playshelf.sources.commits import Commit, finished_commits, write_commit
@@ -131,4 +132,4 @@ class Table:
             reader = self.spark.read.option("basePath", f"{self.folder}/cleared").schema(touched.schema)
             touched = touched.unionByName(reader.parquet(*cleared))
         newest = touched.groupBy(*key).agg(*named(newest="max(commit)"))
-        return rows.join(newest, key, "left").where("commit >= coalesce(newest, 0)").select(*rows.columns)
+        return lookup(rows, newest, key, "left").where("commit >= coalesce(newest, 0)").drop("newest")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf.functions import named
 from playshelf.operators import catalog
 from playshelf.operators.replies import distinct_replies
-from playshelf.sources.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 

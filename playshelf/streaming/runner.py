@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import settings
 from playshelf.operators.skew import task_count
+from playshelf.scratch import materialize_measured
 from playshelf.sources import files
-from playshelf.sources.scratch import materialize_measured
 from playshelf.sources.store import Store
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.

@@ -11,7 +11,7 @@ from tests.support import configured
 TINY_LIMITS = {
     settings.GROUP_ROWS.key: "4",
     settings.BROADCAST_BYTES.key: "0",
-    settings.TILE_ROWS.key: "6",
+    settings.TILE_ROWS.key: "3",
     settings.TILE_SEEDS.key: "7",
     settings.CHUNK_ITEMS.key: "3",
     settings.INLINE_STOP_WORDS.key: "1",

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playshelf.jobs import JOBS
-from playshelf.sources.scratch import materialize_measured
+from playshelf.scratch import materialize_measured
 
 
 @pytest.fixture

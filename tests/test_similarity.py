@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.jobs import JOBS
 from playshelf.operators.similar_users import overlapping_users
-from tests.support import assert_same_rows, details, frame, holding, inputs, rows_of, run_sql, stop_list
+from tests.support import assert_same_rows, configured, details, frame, holding, inputs, rows_of, run_sql, stop_list
 
 
 @pytest.fixture(scope="module")
@@ -36,12 +37,14 @@ def test_no_pair_is_lost(spark, folder, job, any_limits):
 
 
 @pytest.mark.parametrize("job", ["approx_similar_games", "edition_families"])
-def test_a_crowd_of_near_copies(spark, tmp_path, job):
+@pytest.mark.parametrize("tile_rows", ["50", "500"])
+def test_a_crowd_of_near_copies(spark, tmp_path, job, tile_rows):
     core = " ".join(f"core{number}" for number in range(60))
-    texts = [f"{core} edition{number % 19} region{number % 17}" for number in range(300)] + [None] * 400
+    texts = [f"{core} edition{number % 29} region{number % 17}" for number in range(450)] + [None] * 500
     folder = inputs(tmp_path, game_details=[details(number, text) for number, text in enumerate(texts)])
 
-    assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
+    with configured(spark, {settings.TILE_ROWS.key: tile_rows}):
+        assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
 
 
 def true_pairs(libraries: dict[int, set[int]]) -> set[tuple]:
