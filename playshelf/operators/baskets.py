@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.operators.library import completed
-from playshelf.operators.skew import co_occurrences, fan_out, lookup, sized, top_n
+from playshelf.operators.skew import LookupTable, co_occurrences, fan_out, lookup, sized, top_n
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.scratch import materialize, materialize_measured
 
 MIN_SHARED_COMPLETERS = 2
 
+PAIR, TRIPLE = ("low", "high"), ("first", "second", "third")
+
 
 class Baskets:
     """All non-empty baskets of a library, and the pairs of games that enough of them share."""
@@ -31,7 +33,40 @@ class Baskets:
         games, measured = materialize_measured(counts.where(f"users >= {min_users}"), rows="count(*)")
         return sized(games, measured["rows"])
 
-    def others(self, games: DataFrame) -> DataFrame:
+    def pairs(self, games: DataFrame, min_users: int) -> DataFrame:
+        """Pairs ``low < high`` of ``games`` that at least ``min_users`` baskets share, two or more."""
+        return self._with_largest(co_occurrences(self._others(games), "user_id", "game_id"), PAIR, games, min_users)
+
+    def triples(self, games: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
+        """Triples ``first < second < third`` in at least ``min_users`` baskets.
+
+        One is counted only if all three of its pairs are among ``pairs``. Equal baskets are expanded once.
+        """
+        partners = pairs.groupBy("low").agg(*named(later="collect_list(high)"))
+        later = LookupTable(partners, ["low"], "8 * size(later)")
+        firsts = (
+            self._others(games)
+            .groupBy("user_id")
+            .agg(*named(basket="sort_array(collect_list(game_id))"))
+            .where("size(basket) > 2")
+            .groupBy("basket")
+            .agg(*named(copies="count(*)"))
+            .selectExpr("*", "explode(basket) AS low")
+        )
+        seconds = (
+            later.attach(fan_out(firsts))
+            .selectExpr("copies", "low AS first", "array_intersect(later, basket) AS basket")
+            .selectExpr("*", "explode_outer(basket) AS low")
+        )
+        triples = (
+            later.attach(seconds)
+            .selectExpr("copies", "first", "low AS second", "explode(array_intersect(later, basket)) AS third")
+            .groupBy(*TRIPLE)
+            .agg(*named(shared="sum(copies)"))
+        )
+        return self._with_largest(triples, TRIPLE, games, min_users)
+
+    def _others(self, games: DataFrame) -> DataFrame:
         """The items among ``games`` of all baskets but the largest.
 
         A set that two baskets share also lies in one that isn't the largest. So the largest, whose
@@ -39,17 +74,15 @@ class Baskets:
         """
         return lookup(self.items.where(f"user_id != {self._largest}"), games, ["game_id"], "left_semi")
 
-    def pairs(self, games: DataFrame, min_users: int) -> DataFrame:
-        """Pairs ``low < high`` of ``games`` that at least ``min_users`` baskets share, two or more."""
-        pairs = co_occurrences(self.others(games), "user_id", "game_id").where(f"shared >= {min_users - 1}")
-        for end in ("low", "high"):
-            pairs = lookup(pairs, _as_end(games, end), [end])
-        pairs = pairs.selectExpr("* EXCEPT (shared)", "shared + int(low_in_largest AND high_in_largest) AS shared")
-        return pairs.where(f"shared >= {min_users}")
-
-
-def _as_end(games: DataFrame, end: str) -> DataFrame:
-    return games.selectExpr(f"game_id AS {end}", f"users AS {end}_users", f"in_largest AS {end}_in_largest")
+    @staticmethod
+    def _with_largest(sets: DataFrame, members: tuple[str, ...], games: DataFrame, min_users: int) -> DataFrame:
+        """The sets that reach ``min_users`` once the largest basket is counted, with their members' own counts."""
+        sets = sets.where(f"shared >= {min_users - 1}")
+        for member in members:
+            sets = lookup(sets, games.toDF(member, f"{member}_users", f"{member}_in_largest"), [member])
+        in_largest = " AND ".join(f"{member}_in_largest" for member in members)
+        sets = sets.selectExpr("* EXCEPT (shared)", f"shared + int({in_largest}) AS shared")
+        return sets.where(f"shared >= {min_users}")
 
 
 def co_completed(library: DataFrame, n: int = 10) -> DataFrame:
@@ -79,8 +112,8 @@ def unowned_partners(library: DataFrame, partners: DataFrame, n: int = 10) -> Da
 def frequent_sets(library: DataFrame, min_users: int = 3, min_share: float = 0.002) -> DataFrame:
     """Sets of two or three games in at least ``min_users`` baskets and ``min_share`` of all, with their lift.
 
-    A triple is counted only if its three pairs are frequent. At most ``1 / min_share`` times the mean
-    basket size of games can be frequent, which bounds every array here whatever the number of users.
+    At most ``1 / min_share`` times the mean basket size of games can be frequent. That bounds the arrays
+    that triples are found in, whatever the number of users.
     """
     if min_users < 2 or min_share <= 0:
         raise ValueError("A frequent set needs at least two baskets and a share above 0")
@@ -89,39 +122,13 @@ def frequent_sets(library: DataFrame, min_users: int = 3, min_share: float = 0.0
     games = baskets.games(needed)
     pairs = materialize(baskets.pairs(games, needed))
 
-    later = pairs.groupBy("low").agg(*named(later="collect_list(high)"))
-    contents = baskets.others(games).groupBy("user_id").agg(*named(basket="sort_array(collect_list(game_id))"))
-    firsts = (
-        contents.where("size(basket) > 2")
-        .groupBy("basket")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", "explode(basket) AS low")
-    )
-    seconds = (
-        fan_out(lookup(firsts, later, ["low"]))
-        .selectExpr("copies", "low AS first", "array_intersect(later, basket) AS basket")
-        .selectExpr("*", "explode_outer(basket) AS low")
-    )
-    triples = (
-        lookup(seconds, later, ["low"])
-        .selectExpr("copies", "first", "low AS second", "explode(array_intersect(later, basket)) AS third")
-        .groupBy("first", "second", "third")
-        .agg(*named(shared="sum(copies)"))
-        .where(f"shared >= {needed - 1}")
-    )
-    ends = ("first", "second", "third")
-    for end in ends:
-        triples = lookup(triples, _as_end(games, end), [end])
-    in_largest = " AND ".join(f"{end}_in_largest" for end in ends)
-    triples = triples.selectExpr("* EXCEPT (shared)", f"shared + int({in_largest}) AS shared")
-
     def described(sets: DataFrame, *members: str) -> DataFrame:
         chance = " * ".join(f"({member}_users / {baskets.count})" for member in members)
-        return sets.where(f"shared >= {needed}").selectExpr(
+        return sets.selectExpr(
             f"array_join(array({', '.join(members)}), ',') AS games",
             f"{len(members)} AS size",
             "shared AS users",
             f"shared / {baskets.count} / ({chance}) AS lift",
         )
 
-    return described(pairs, "low", "high").unionByName(described(triples, *ends))
+    return described(pairs, *PAIR).unionByName(described(baskets.triples(games, pairs, needed), *TRIPLE))

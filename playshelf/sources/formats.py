@@ -22,6 +22,7 @@ class Csv:
     dialect = {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }

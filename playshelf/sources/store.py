@@ -65,12 +65,11 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         rows = self.table(name).read()
-        return _shared_out(rows, rows) if name in _UNPARSED else rows
+        return self._shared_out(name, rows) if name in _UNPARSED else rows
 
     def read_distinct(self, name: str, key: str) -> DataFrame:
         """One row per ``key`` of a table whose repeats are copies, for texts that are about to be parsed."""
-        rows = self.table(name).read()
-        return _shared_out(rows.dropDuplicates([key]), rows, key)
+        return self._shared_out(name, self.table(name).read().dropDuplicates([key]), key)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows)
@@ -92,9 +91,10 @@ class Store:
         """An input table as a stream of the Parquet files that land in it."""
         reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[name].columns))
         reader = reader.option("maxFilesPerTrigger", settings.STREAM_BATCH_FILES.of(self.spark))
-        landed = self.table(name).read()
+        if not files.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
+            raise FileNotFoundError(f"No table at {self.data_dir}/{name}.parquet")
         # The file source takes a folder or a pattern. The braces let a single file pass as a pattern.
-        return _shared_out(reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"), landed)
+        return self._shared_out(name, reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"))
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Save a new version of a model. If there was nothing to learn from, the last one stays."""
@@ -108,11 +108,10 @@ class Store:
             raise FileNotFoundError(f"No model at {self.store_dir}/{name}")
         return commits[-1].path
 
+    def _shared_out(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
+        """Spread a table's ``rows`` over all cores if its files are too small for Spark to split.
 
-def _shared_out(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``rows`` over all cores if the files behind ``scan`` are too small for Spark to split.
-
-    Texts compress so well that such a file can still be a lot to parse for one core.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 0 < scan.rdd.getNumPartitions() < min(cores, _FEW_SPLITS) else rows
+        Texts compress so well that such a file can still be a lot to parse for one core.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, *keys) if 0 < self.table(name).splits() < min(cores, _FEW_SPLITS) else rows

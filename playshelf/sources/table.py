@@ -43,9 +43,7 @@ class Table:
     def read(self, *, missing_ok: bool = False, as_of: int | None = None) -> DataFrame:
         """The rows after the newest commit, or after commit ``as_of``."""
         commits = self._live_commits(as_of)
-        parts = [self._scan(commits)] if commits else []
-        if not (commits and commits[0].kind == SNAPSHOT):
-            parts += [rows.selectExpr("*", "0 AS commit") for rows in self._origin(self.layout.columns)]
+        parts = self._parts(commits)
         if not parts:
             if missing_ok or self.layout.optional:
                 return self.spark.createDataFrame([], ddl(self.layout.columns)).limit(0)
@@ -74,6 +72,10 @@ class Table:
         """Fold the origin and all changes into one snapshot, and return it."""
         return self.replace(self.read())
 
+    def splits(self) -> int:
+        """The number of tasks that scan the table's files."""
+        return sum(part.rdd.getNumPartitions() for part in self._parts(self._live_commits()))
+
     def version(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         return max((commit.number for commit in self._live_commits()), default=0)
@@ -111,6 +113,13 @@ class Table:
         start = max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
         return commits[start:]
 
+    def _parts(self, commits: list[Commit]) -> list[DataFrame]:
+        """The scans of the commits and, unless they start with a snapshot, of the origin as commit 0."""
+        parts = [self._scan(commits)] if commits else []
+        if not (commits and commits[0].kind == SNAPSHOT):
+            parts += [rows.selectExpr("*", "0 AS commit") for rows in self._origin(self.layout.columns)]
+        return parts
+
     def _origin(self, columns: Columns | None) -> list[DataFrame]:
         for file_format in (PARQUET, self.layout.file_format):
             path = f"{self.origin}.{file_format.suffix}"

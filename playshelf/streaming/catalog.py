@@ -22,7 +22,7 @@ def stream_details_backfill(spark: SparkSession, data_dir: str, store_dir: str |
     due = materialize(catalog.due_games(store.read("owned_games"), *known))
 
     def write(settled: DataFrame) -> None:
-        # Joined only now, with one row per game, because a stream's own joins can't split a hot key.
+        # Joined here and not in the stream, where one game's many replies would all go to one task.
         games = materialize(settled.join(due, "game_id", "left_semi"))
         concurrently(
             spark,

@@ -68,11 +68,11 @@ def _moved(batch: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A query that starts meanwhile keeps them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    unset = [key for key in values if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:

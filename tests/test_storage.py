@@ -80,7 +80,7 @@ def test_dead_letters_can_start_from_a_csv_file_unless_it_is_damaged(spark, tmp_
 def test_every_name_survives_the_csv_export(spark, tmp_path):
     draw = random.Random(2)
     names = [None, "", "N/A", "null", " ", '"', '""', '"a"', "\\", 'a\\"', "a\r\nb", "a\rb", "\n", "#", "\ufeffé🎲"]
-    names += ["".join(draw.choices('a ,"\\\n\r\t\'é', k=draw.randint(1, 7))) for _ in range(500)]
+    names += ["".join(draw.choices('a ,"\\\n\r\t\'é\0\x1a\x85\u2028', k=draw.randint(1, 7))) for _ in range(2000)]
     folder = inputs(tmp_path / "in", owned_games=[holding(3, number, name=name) for number, name in enumerate(names)])
 
     exported = libraries.export_library_csv(spark, folder, str(tmp_path / "out"))

@@ -81,6 +81,7 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
     JOBS["stream_details_backfill"](spark, folder, store.store_dir)
     assert rows_of(store.read("dead_letters")) == [(3,)]
     assert rows_of(store.read("game_details"), "game_id", "name") == [(1, None), (2, "new")]
+    assert any((tmp_path / "out" / "streams").rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_a_running_stream_picks_up_new_files_in_the_callers_session(spark, tmp_path):
