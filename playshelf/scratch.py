@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -35,16 +39,28 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/playshelf-{uuid.uuid4().hex}"
 
 
+def _for_checkpoint(frame: DataFrame) -> DataFrame:
+    """A copy of ``frame`` whose shuffle files Spark releases as soon as it has run, so loops don't fill the disks."""
+    shared_folder(frame.sparkSession)
+    conf = frame.sparkSession.conf
+    with _CHANGING_SETTINGS:
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return frame.selectExpr("*")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, for results that are read twice or iterated on."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _for_checkpoint(frame).checkpoint()
 
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, taking the given SQL aggregates over all rows in the same pass."""
-    observed = frame.observe("measures", *named(**aggregates))
-    result = materialize(observed)
+    observed = _for_checkpoint(frame.observe("measures", *named(**aggregates)))
+    result = observed.checkpoint()
     # An Observation would wait on the listener bus, which drops events when a large cluster floods it.
     measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
     return result, json.loads(measures.json())
