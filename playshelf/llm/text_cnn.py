@@ -55,7 +55,7 @@ class TextCNN:
         for step, batch in enumerate(order[: steps * batch_size].reshape(steps, -1), 1):
             rate = 1 - (step - 1) / steps
             gradients, rows, row_gradients = self.gradients([texts[i] for i in batch], labels[batch])
-            np.subtract.at(self.embeddings, rows, 0.02 * rate * row_gradients)
+            np.subtract.at(self.embeddings, rows, 0.05 * rate * row_gradients)
             self.embeddings[_PADDING_ROW] = 0
             for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
@@ -84,6 +84,7 @@ class TextCNN:
 
         Max pooling passes gradients to one window per filter, so from a random start a rare word would
         hardly ever be noticed. The measure is Wilson's lower bound, which words seen once or twice don't raise.
+        The other coordinates start at random for rows that are used often enough to be learned.
         """
         counts = np.zeros((2, len(self.embeddings)), np.float32)
         for text, label in zip(texts, labels):
@@ -93,6 +94,8 @@ class TextCNN:
         spread = z * np.sqrt(counts[0] * counts[1] / np.maximum(seen, 1) + z * z / 4)
         self.embeddings[:, 0] = np.maximum((counts[1] + z * z / 2 - spread) / (seen + z * z) - labels.mean(), 0)
         self.filters[0, :, ::TABLE_WIDTH] += 0.5
+        common = np.flatnonzero(seen >= 10)
+        self.embeddings[common, 1:] = self.random.normal(0, 0.02, (len(common), TABLE_WIDTH - 1))
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         return self.embeddings.take(rows, axis=0).reshape(-1, _DIMENSIONS)
