@@ -22,7 +22,7 @@ from playshelf.llm.arrays import GOLDEN, Batches, by_size, lists, offsets_of, ru
 from playshelf.llm.documents import among, texts
 from playshelf.llm.words import hashed_words, not_space
 from playshelf.operators.graphs.components import connected_components
-from playshelf.operators.skew import LookupTable, fan_out, lookup, shuffled, top_n
+from playshelf.operators.skew import fan_out, lookup, shuffled, top_n
 from playshelf.scratch import materialize, write_scratch
 
 _BATCH_BYTES = 2**20
@@ -60,9 +60,9 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
 
     entries = originals.selectExpr("doc_id", "explode(keys) AS bucket")
     shared = entries.groupBy("bucket").agg(*named(shared="count(*) > 1")).where("shared").select("bucket")
-    members = write_scratch(LookupTable(shared, ["bucket"]).attach(entries, "left_semi"))
+    members = write_scratch(lookup(entries, shuffled(shared), ["bucket"], "left_semi"))
     wanted = originals.select("doc_id", "mark").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = LookupTable(wanted, ["doc_id", "mark"]).attach(docs, "left_semi")
+    candidates = docs.join(shuffled(wanted), ["doc_id", "mark"], "left_semi")
     classes = _settle(members, materialize(candidates.select("doc_id", "text").dropDuplicates(["doc_id"])), method)
 
     by_digest = originals.join(classes, "doc_id", "left").selectExpr("digest", "coalesce(class_id, doc_id) AS class_id")
@@ -85,14 +85,14 @@ def _settle(members: DataFrame, candidates: DataFrame, method: OrderMinHash) ->
     while not members.isEmpty():
         # Small classes go first, so that a few outsiders don't keep a large class's bucket open.
         chosen = top_n(members, ["bucket"], "class_size, doc_id", pivots)
-        chosen = LookupTable(chosen.selectExpr("bucket", "doc_id AS pivot", "class_id AS pivot_class"), ["bucket"])
-        pairs = chosen.attach(members).where("class_id != pivot_class")
+        chosen = materialize(chosen.selectExpr("bucket", "doc_id AS pivot", "class_id AS pivot_class"))
+        pairs = lookup(members, shuffled(chosen), ["bucket"]).where("class_id != pivot_class")
         links = _aligned(pairs.select("doc_id", "class_id", "pivot", "pivot_class").distinct(), candidates, method)
         roots = connected_components(links).withColumnRenamed("node", "class_id")
         merged = lookup(classes, roots, ["class_id"], "left")
         classes = write_scratch(merged.selectExpr("doc_id", "coalesce(root, class_id) AS class_id"))
 
-        served = chosen.table.selectExpr("bucket", "pivot AS doc_id")
+        served = chosen.selectExpr("bucket", "pivot AS doc_id")
         waiting = members.select("bucket", "doc_id").join(served, ["bucket", "doc_id"], "left_anti")
         members = _in_open_buckets(waiting.join(classes, "doc_id"))
         if not members.isEmpty():
@@ -104,7 +104,7 @@ def _settle(members: DataFrame, candidates: DataFrame, method: OrderMinHash) ->
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     members = materialize(members)
     buckets = members.groupBy("bucket").agg(*named(mixed="min(class_id) < max(class_id)")).where("mixed")
-    return write_scratch(LookupTable(buckets, ["bucket"]).attach(members, "left_semi"))
+    return write_scratch(lookup(members, shuffled(buckets), ["bucket"], "left_semi"))
 
 
 def _hopeful(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
