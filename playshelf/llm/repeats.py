@@ -31,7 +31,7 @@ from playshelf.llm.arrays import (
     whole_groups,
 )
 from playshelf.llm.bwt import occurrences
-from playshelf.operators.skew import LookupTable, fan_out, lookup, shuffled
+from playshelf.operators.skew import fan_out, lookup, shuffled
 from playshelf.scratch import materialize, materialize_measured
 
 # Bytes of segments that one anchor may have, and that a shard is filled to.
@@ -65,11 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     )
     widths = sorted({1 + min_bytes // 13, 1 + min_bytes // 2, min_bytes - min_bytes // 12, min_bytes})
     sources = rows.selectExpr("id", "mark", "1L AS copies", f"{_BYTES} AS bytes")
-    spans = _repeated_spans(sources, min_bytes, widths, shard_bytes)
-    ends = spans.groupBy("id", "mark").agg(
-        *named(starts="sort_array(collect_list(start))", stops="sort_array(collect_list(stop))")
-    )
-    return _cut(LookupTable(ends, ["id", "mark"], "8 * size(starts)").attach(rows, "left"))
+    removed = _repeated_runs(sources, min_bytes, widths, shard_bytes)
+    return _cut(lookup(rows, shuffled(removed), ["id", "mark"], "left"))
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -82,8 +79,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return left.select(*((F.expr(changed[n]) if n in changed else left["row"][n]).alias(n) for n in docs.columns))
 
 
-def _repeated_spans(sources: DataFrame, length: int, widths: list[int], shard_bytes: int) -> DataFrame:
-    """Spans ``start`` to ``stop`` that cover the repeats in ``bytes``, by the ``id`` and ``mark`` of their source."""
+def _repeated_runs(sources: DataFrame, length: int, widths: list[int], shard_bytes: int) -> DataFrame:
+    """Per ``id`` and ``mark`` of a source with repeats in its ``bytes``, the maximal runs to be ``removed``."""
     segments = materialize(sources.mapInArrow(partial(_segments, length=length, width=widths[0]), _SEGMENTS))
     pieces, measured = materialize_measured(
         _with_bytes(_suspects(segments, shard_bytes if len(widths) > 1 else 2**62), sources), hot="count_if(hot)"
@@ -95,18 +92,29 @@ def _repeated_spans(sources: DataFrame, length: int, widths: list[int], shard_by
     )
     if measured["hot"]:
         hot = fan_out(pieces.where("hot").selectExpr("anchor AS id", "digest AS mark", "copies", "bytes"), "mark")
-        spans = spans.union(_repeated_spans(hot, length, widths[1:], shard_bytes))
+        deeper = _repeated_runs(hot, length, widths[1:], shard_bytes)
+        spans = spans.union(deeper.selectExpr("id", "mark", "inline(removed)"))
     placed = segments.selectExpr("id", "mark", "anchor", "digest", "start AS shift")
-    found = LookupTable(spans, ["anchor", "digest"]).attach(placed)
-    return found.selectExpr("id", "mark", "shift + start AS start", "shift + stop AS stop").distinct()
+    ends = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}
+    # With starts and stops sorted apart, a run ends wherever a stop comes before the next start.
+    run_starts = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
+    run_stops = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1))"
+    runs = f"zip_with({run_starts}, {run_stops}, (a, b) -> named_struct('start', a, 'stop', b))"
+    return materialize(
+        lookup(placed, shuffled(spans), ["anchor", "digest"])
+        .selectExpr("id", "mark", "shift + start AS start", "shift + stop AS stop")
+        .distinct()
+        .groupBy("id", "mark")
+        .agg(*named(**ends))
+        .selectExpr("id", "mark", f"{runs} AS removed")
+    )
 
 
 def _suspects(segments: DataFrame, shard_bytes: int) -> DataFrame:
     """One occurrence of each distinct segment whose anchor recurs, with its ``copies`` and whether it is ``hot``."""
     recurring = segments.groupBy("anchor").agg(*named(recurs="sum(copies) > 1 OR max(periodic)")).where("recurs")
     distinct = materialize(
-        LookupTable(recurring.select("anchor"), ["anchor"])
-        .attach(segments, "left_semi")
+        lookup(segments, shuffled(recurring), ["anchor"], "left_semi")
         .groupBy("anchor", "digest", "size")
         .agg(*named(copies="sum(copies)", first="min(struct(id, mark, start))"))
     )
@@ -121,13 +129,13 @@ def _with_bytes(segments: DataFrame, sources: DataFrame) -> DataFrame:
         *named(wanted="collect_list(struct(start, size, anchor, digest, copies, hot))")
     )
     cut = "struct(s.anchor, s.digest, s.copies, s.hot, substring(bytes, s.start + 1, s.size) AS bytes)"
-    found = LookupTable(wanted, ["id", "mark"], "64 * size(wanted)").attach(sources)
+    found = lookup(sources, shuffled(wanted), ["id", "mark"])
     pieces = found.selectExpr(f"inline(transform(wanted, s -> {cut})) AS (anchor, digest, copies, hot, bytes)")
     return pieces.distinct()
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    """Apply the spans, given as their sorted ``starts`` and sorted ``stops``, to ``text``."""
+    """Cut the ``removed`` runs, null for none, out of ``text``."""
 
     def continuing(*positions: str) -> str:
         """SQL for how many of the bytes at these positions, in a row, continue a UTF-8 character."""
@@ -138,12 +146,12 @@ def _cut(rows: DataFrame) -> DataFrame:
         part = f"CAST(substring(bytes, {start} + 1, {stop} - ({start})) AS string)"
         return f"concat_ws('', zip_with(array(0) || removed.stop, removed.start || array(n_bytes), (a, b) -> {part}))"
 
-    run_starts = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
-    run_stops = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1))"
-    runs = f"zip_with({run_starts}, {run_stops}, (a, b) -> named_struct('start', a, 'stop', b))"
     characters = joined(f"a + {continuing('a + 1', 'a + 2', 'a + 3')}", f"b - {continuing('b + 1', 'b', 'b - 1')}")
     merged = rows.selectExpr(
-        "*", f"{_BYTES} AS bytes", "coalesce(octet_length(text), 0) AS n_bytes", f"coalesce({runs}, array()) AS removed"
+        "* EXCEPT (removed)",
+        f"{_BYTES} AS bytes",
+        "coalesce(octet_length(text), 0) AS n_bytes",
+        "coalesce(removed, array()) AS removed",
     )
     return merged.selectExpr(
         "id AS doc_id",
