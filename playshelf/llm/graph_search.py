@@ -32,9 +32,9 @@ class Descent:
     that it is part of. The descent ends when less than ``settled`` of the edges are new, or after ``iterations``.
     """
 
-    degree: int = 24
-    proposals: int = 3
-    settled: float = 0.2
+    degree: int = 32
+    proposals: int = 4
+    settled: float = 0.25
     iterations: int = 30
 
 
