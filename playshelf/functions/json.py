@@ -11,17 +11,17 @@ def parse_object(body: str, schema: str) -> Column:
     """``body`` as a value of ``schema``, or null unless the whole text is one JSON object of that shape.
 
     ``from_json`` alone ignores whatever follows the first value and salvages the front of a broken
-    one. So the body is parsed inside an envelope, whose last member is reached only if the body is
-    complete. The result is a one-row generator: filters on it stay above it, where they would
-    otherwise be pushed down together with a second copy of the parse.
+    one. So the body is parsed as an array element between two seals, which hold its own hash and so
+    can't be imitated from within it. The result is a one-row generator: filters on it stay above it,
+    where they would otherwise be pushed down together with a second copy of the parse.
     """
-    envelope = f"""concat('{{"body":[', {body}, '],"end_of_body":true}}')"""
-    shape = f"struct<body: array<{schema}>, end_of_body: boolean, damage: string>"
+    seal = """'{"seal":"', seal, '"}'"""
+    envelope = f"""concat('{{"parts":[', {seal}, ',', {body}, ',', {seal}, ']}}')"""
+    element = f"{schema.removesuffix('>')}, seal: string>" if schema.startswith("struct") else schema
+    parse = f"from_json({envelope}, 'struct<parts: array<{element}>, damage: string>', {_STRICT})"
+    intact = "p.damage IS NULL AND size(p.parts) = 3 AND p.parts[0]['seal'] = seal AND p.parts[2]['seal'] = seal"
     return F.expr(
-        f"""explode(transform(
-            array(from_json({envelope}, '{shape}', {_STRICT})),
-            parsed -> if(parsed.damage IS NULL AND parsed.end_of_body AND size(parsed.body) = 1,
-                         parsed.body[0], NULL)))"""
+        f"explode(transform(array(md5({body})), seal -> transform(array({parse}), p -> if({intact}, p.parts[1], NULL))[0]))"
     )
 
 

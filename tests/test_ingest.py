@@ -43,6 +43,8 @@ def damaged(body: dict) -> list[str]:
     texts = [text[:cut] for cut in cuts] + [text[cut:] for cut in cuts] + [text[:cut] + text[cut + 1 :] for cut in cuts]
     texts += [text[:cut] + draw.choice(',"{}[]:\\\n0') + text[cut:] for cut in draw.choices(cuts, k=600)]
     texts += [f"{text}{tail}" for tail in (" x", text, f",{text}", "}", "]", " \n")]
+    texts += [text + tail for tail in ('],"x":[1', '],"end_of_body":true}<html>', ',{"seal":""}]}')]
+    texts += [f'{text}],"parts":[{{"seal":""}},{text}']
     return texts + [f"[{text}]", text.replace('"', "'"), "null", "1", '"text"', '{"a": NaN}', "{}", "<html>"]
 
 
