@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Closed comments, closed script and style elements, and any other tag.
-MARKUP = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[/!?]?[a-z][^>]*+>"
+MARKUP = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>]).*?</\1\s*>|<[/!?]?[a-z][^>]*+>"
 
 # Two or more letters, digits or underscores, in any alphabet.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
@@ -14,9 +14,29 @@ TOKEN = r"[\p{L}\p{N}_]{2,}"
 _HTML4_ENTITIES = ",".join(f"{name}:{code}" for name, code in name2codepoint.items())
 
 
-def strip_markup(html: str) -> Column:
-    """The text with every piece of markup replaced by a space. Null gives ''."""
-    return F.expr(f"regexp_replace(coalesce({html}, ''), r'{MARKUP}', ' ')")
+def markup_steps(html: str) -> list[Column]:
+    """Expressions that, put in place of the column one after another, replace each piece of markup by a space.
+
+    Null gives ''. Entities must be decoded afterwards. Searching for the end of every construct that is never
+    closed would take quadratic time, so the openings after the last end of their kind are disarmed first: a
+    comment's is spelled with an entity, and a script's or a style's becomes an ordinary tag. Nothing after the
+    last '>' can be markup.
+    """
+
+    def around_last(end: str, before: str = "{}", after: str = "{}") -> str:
+        rest = f"substring_index({html}, '{end}', -1)"
+        return f"concat({before.format(f'left({html}, length({html}) - length({rest}))')}, {after.format(rest)})"
+
+    elements = "{}"
+    for name in ("script", "style"):
+        elements = rf"regexp_replace({elements}, r'(?is)(\A.*</{name}\s*>)|(<s){name[1:]}(?=[\s/>])', '$1$2')"
+    comments = around_last("-->", after="replace({}, '<!--', '<&#33;--')")
+    steps = (
+        f"if(contains({html}, '<!--'), {comments}, coalesce({html}, ''))",
+        f"if({html} RLIKE '(?i)<s(cript|tyle)', {around_last('>', elements)}, {html})",
+        around_last(">", f"regexp_replace({{}}, r'{MARKUP}', ' ')"),
+    )
+    return [F.expr(step).alias(html) for step in steps]
 
 
 def decode_entities(text: str) -> Column:

@@ -2,7 +2,7 @@
 -- Of the named entities, only the common ones are spelled out here.
 WITH stripped AS (
     SELECT game_id, text_source, regexp_replace(coalesce(html, ''),
-        '(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[/!?]?[a-z][^>]*>', ' ', 'g') AS text
+        '(?is)<!--.*?-->|<script[\s/>].*?</script\s*>|<style[\s/>].*?</style\s*>|<[/!?]?[a-z][^>]*>', ' ', 'g') AS text
     FROM (
         SELECT game_id, 'detailed_description' AS text_source, detailed_description AS html FROM catalog_games
         UNION ALL SELECT game_id, 'genre', genre FROM catalog_games

@@ -13,11 +13,10 @@ DESCRIPTION = "detailed_description"
 
 
 def _decoded(catalog: DataFrame, column: str) -> DataFrame:
-    return (
-        distinct_games(catalog.select("game_id", F.col(column).alias("html")), "html")
-        .select("game_id", text.strip_markup("html").alias("text"))
-        .select("game_id", text.decode_entities("text").alias("text"))
-    )
+    games = distinct_games(catalog.select("game_id", F.col(column).alias("html")), "html")
+    for step in text.markup_steps("html"):
+        games = games.select("game_id", step)
+    return games.select("game_id", text.decode_entities("html").alias("text"))
 
 
 def html_to_text(catalog: DataFrame, column: str = DESCRIPTION) -> DataFrame:

@@ -1,10 +1,13 @@
 """HTML cleaning, tokens, word clouds and release dates. The odd texts are made up for the tests."""
 
 import math
+import random
 import re
+import time
 from datetime import date
 from html.entities import name2codepoint
 
+from playshelf.functions.text import MARKUP
 from playshelf.operators import clouds, terms
 from playshelf.operators.catalog import with_release_dates
 from playshelf.plans.texts import description_terms
@@ -15,6 +18,7 @@ HTML = {
     "<p>One</p><P class='x'>two<br/>three": "One two three",
     "a <!-- hidden <b> --> b <!-- open": "a b <!-- open",
     "a<SCRIPT type=x>if (1<b) {}\n</script >b<style>p{}</style>c": "a b c",
+    "<style-guide>keep me</style-guide> text <style>x</style> end": "keep me text end",
     "a <script> never closed": "a never closed",
     "<!doctype html><?xml v?>1 < 2 <3 and <unclosed": "1 < 2 <3 and <unclosed",
     "&lt;b&gt; &amp;lt; R&D &amp &bogus; &&amp;": "<b> &lt; R&D &amp &bogus; &&",
@@ -60,6 +64,24 @@ def test_a_long_text_is_read_to_its_end(spark):
     assert text == "word & " * 20_000 + "last"
 
 
+def test_unclosed_markup_means_the_same_as_in_a_single_pass(spark):
+    bits = ["<!--", "-->", "<script", "</script>", "<STYLE", "</style >", "<b", "<", ">", "-", "/", " ", "é", "text"]
+    texts = ["".join(random.Random(seed).choices(bits, k=seed % 16)) for seed in range(3000)]
+    expected = [" ".join(re.sub(MARKUP, " ", text).split()) for text in texts]
+
+    assert rows_of(terms.html_to_text(catalog_of(spark, *texts))) == list(enumerate(expected))
+
+
+def test_megabytes_of_unclosed_markup_take_seconds(spark):
+    kept = {"x <y ": "x <y ", "x <!-- > ": "x <!-- > ", "x <script> ": "x ", "x <style a> <style ": "x "}
+    expected = [(text * 200_000).strip() for text in kept.values()]
+    expected[-1] = "x <style"
+    started = time.monotonic()
+
+    assert rows_of(terms.html_to_text(catalog_of(spark, *(html * 200_000 for html in kept)))) == list(enumerate(expected))
+    assert time.monotonic() - started < 60
+
+
 def test_terms_skip_stop_words_and_pair_across_them(spark, any_limits):
     catalog = catalog_of(spark, "The Ёж's co-op, of <i>CO</i>-op x 3_d", "the of", None, "cafe\u0301 ミサ")
     stop_words = frame(spark, "stop_words", stop_list("the", "of", "the", "it's", "${x}"))
