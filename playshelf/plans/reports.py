@@ -1,5 +1,6 @@
 """Reports on libraries, games, genres and the quality of the data."""
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -24,6 +25,12 @@ HOLDINGS_BY_FLAGS = """
     GROUP BY completed, broken, endless, selected
 """
 
+# Semicolons that only comments follow. Quoted text and comments are matched as well, to be put back.
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_FINAL_SEMICOLONS = re.compile(
+    rf"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)""", re.DOTALL
+)
+
 
 def sql_over_stored_tables(
     spark: SparkSession,
@@ -39,7 +46,7 @@ def sql_over_stored_tables(
     only, so views of the caller's session are neither replaced nor picked up.
     """
     store = Store(spark, data_dir, store_dir)
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    query = _FINAL_SEMICOLONS.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
     return spark.sql(
         f"WITH owned_games AS (FROM {{library}}), game_details AS (FROM {{catalog}}) (\n{query}\n)",
         dict(values or {}),

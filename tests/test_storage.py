@@ -96,6 +96,7 @@ def test_every_name_survives_the_csv_export(spark, tmp_path):
 def test_archived_payloads_are_the_same_json_values(spark, tmp_path):
     payload = {"7": {"data": {"name": 'É "🎲"\n', "unknown": [1.5e300, 10**30, None, {}]}}}
     rows = [reply(1, 7, {"old": True}), reply(2, 7, json.dumps(payload, indent=2, ensure_ascii=False), seconds=5)]
+    rows += [reply(3, 7, '{}],"x":[1', seconds=6), reply(4, 7, '{}],"end_of_body":true}<html>', seconds=7)]
     folder = inputs(tmp_path / "in", details_responses=rows * 2)
 
     for _ in range(2):
@@ -123,6 +124,13 @@ def test_sql_takes_values_as_data(spark, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("ending", ["", "; -- it's a note", ";/* ; */ ;\n"])
+def test_sql_may_end_in_semicolons_and_comments(spark, tmp_path, ending):
+    result = reports.sql_over_stored_tables(spark, inputs(tmp_path), statement=f"SELECT 'a; -- b'{ending}")
+
+    assert rows_of(result) == [("a; -- b",)]
+
+
 def test_a_single_library_is_loaded_from_and_published_to_other_sources(spark, tmp_path):
     (tmp_path / "mine.csv").write_text(f"{HEADER},Completed,Broken,Endless,selected\n7,Seven,0,30,7.jpg,1,0,0,0\n")
     locations = spark, inputs(tmp_path / "in", owned_games=[holding(1, 1)]), str(tmp_path / "out")
