@@ -77,6 +77,15 @@ RANKED_GAMES: Columns = {
     "similar_to": "string",
     "score": "double",
 }
+RECOMMENDATIONS: Columns = {
+    "user_id": "bigint",
+    "strategy": "string",
+    "rank": "int",
+    "game_id": "bigint",
+    "name": "string",
+    "similar_to": "string",
+    "score": "double",
+}
 BACKFILL_PROGRESS: Columns = {
     "game_id": "bigint",
     "outcome": "string",
@@ -103,6 +112,12 @@ FAILURE_SLOTS: Columns = {
     "failures": "bigint",
     "throttled": "bigint",
 }
+REPLY_PLAYTIMES: Columns = {
+    "endpoint": "string",
+    "response_id": "bigint",
+    "day": "bigint",
+    "games": "array<struct<game_id:bigint,minutes:bigint>>",
+}
 REPLY_MISMATCHES: Columns = {
     "recent_response_id": "bigint",
     "owned_response_id": "bigint",

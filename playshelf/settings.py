@@ -31,6 +31,9 @@ TILE_ROWS = Setting("spark.playshelf.tileRows", 2_048)
 # Seed games of one user that a tile may hold. A user with more is split on both sides.
 TILE_SEEDS = Setting("spark.playshelf.tileSeeds", 16_384)
 
+# Bytes of term counts, on average, that the tiles in one pack stand for.
+PACK_BYTES = Setting("spark.playshelf.packBytes", 64 * 2**20)
+
 # Ids in one piece of a basket or hash bucket whose members are being paired up.
 CHUNK_ITEMS = Setting("spark.playshelf.chunkItems", 256)
 
@@ -40,6 +43,9 @@ INLINE_STOP_WORDS = Setting("spark.playshelf.inlineStopWords", 10_000)
 # Commits that a table may have since its last snapshot. The upsert that exceeds them compacts it.
 OPEN_COMMITS = Setting("spark.playshelf.openCommits", 256)
 
+# Rows in one bucket of a table's copy by user: what a stream reads to find one user.
+BUCKET_ROWS = Setting("spark.playshelf.bucketRows", 2_000_000)
+
 # Input files in one batch of a stream.
 STREAM_BATCH_FILES = Setting("spark.playshelf.streamBatchFiles", 10_000)
 

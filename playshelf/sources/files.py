@@ -1,5 +1,8 @@
 """The few file-system calls that DataFrame readers and writers don't offer."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def literal(uri: str) -> str:
+    """A pattern that matches only the file with this URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is there already."""
     file_system, location = _locate(spark, path)

@@ -17,8 +17,8 @@ _EXPORT = {name: schemas.HOLDING[name] for name in schemas.CSV_HEADERS}
 
 # Tables that aren't listed, such as reports, are Parquet with the schema of their newest snapshot.
 LAYOUTS = {
-    "owned_games": Layout(schemas.LIBRARY, schemas.LIBRARY_KEY),
-    "game_details": Layout(schemas.CATALOG, ("game_id",), optional=True),
+    "owned_games": Layout(schemas.LIBRARY, schemas.LIBRARY_KEY, required=tuple(schemas.LIBRARY.keys() - {"name"})),
+    "game_details": Layout(schemas.CATALOG, ("game_id",), optional=True, required=("game_id", "genre")),
     "dead_letters": Layout(schemas.DEAD_LETTERS, ("game_id",), CSV, optional=True),
     "owned_responses": Layout(schemas.USER_REPLIES),
     "recent_responses": Layout(schemas.USER_REPLIES),
@@ -30,12 +30,14 @@ LAYOUTS = {
     "library_export": Layout(_EXPORT, file_format=CSV),
     "details_archive": Layout(schemas.ARCHIVE, file_format=JSON_LINES),
     "player_count_archive": Layout(schemas.ARCHIVE, file_format=JSON_LINES),
-    "completed_recommendations": Layout(schemas.RANKED_GAMES, ("user_id",), optional=True),
+    "recommendations": Layout(schemas.RECOMMENDATIONS, ("user_id",), optional=True),
+    "completed_recommendations": Layout({**schemas.RANKED_GAMES, "basis": "bigint"}, ("user_id",), optional=True),
     "recent_recommendations": Layout(schemas.RANKED_GAMES, ("user_id",), optional=True),
     "edited_keys": Layout(dict.fromkeys(schemas.LIBRARY_KEY, "bigint"), schemas.LIBRARY_KEY, optional=True),
     "backfill_progress": Layout(schemas.BACKFILL_PROGRESS, ("game_id",), optional=True),
     "player_count_hours": Layout(schemas.PLAYER_COUNT_HOURS, ("game_id", "hour_start"), optional=True),
     "failure_slots": Layout(schemas.FAILURE_SLOTS, ("endpoint", "game_id", "slot"), optional=True),
+    "reply_playtimes": Layout(schemas.REPLY_PLAYTIMES, optional=True),
     "reply_mismatches": Layout(
         schemas.REPLY_MISMATCHES, ("recent_response_id", "owned_response_id", "game_id"), optional=True
     ),
@@ -55,6 +57,7 @@ class Store:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.is_trial = not store_dir
         self.store_dir = str(store_dir).rstrip("/") if store_dir else new_folder(spark)
         if not files.exists(spark, self.data_dir):
             raise FileNotFoundError(f"No input folder at {self.data_dir}")
@@ -67,12 +70,15 @@ class Store:
         rows = self.table(name).read()
         return self._shared_out(name, rows) if name in _UNPARSED else rows
 
-    def read_distinct(self, name: str, key: str) -> DataFrame:
-        """One row per ``key`` of a table whose repeats are copies, for texts that are about to be parsed."""
-        return self._shared_out(name, self.table(name).read().dropDuplicates([key]), key)
+    def read_distinct(self, name: str, key: str, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per ``key``, or per key in ``wanted``, of a table whose repeats are copies, ready to be parsed."""
+        rows = self.table(name).read()
+        if wanted is not None:
+            rows = rows.join(wanted.select(key).distinct(), key, "left_semi")
+        return self._shared_out(name, rows.dropDuplicates([key]), key)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.table(name).replace(rows)
+    def replace(self, name: str, rows: DataFrame, *notes: str) -> DataFrame:
+        return self.table(name).replace(rows, *notes)
 
     def status_files(self) -> DataFrame:
         """The status lists: from per-user CSV files if there is such a folder, else from their table."""

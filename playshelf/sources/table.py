@@ -13,6 +13,7 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.operators.skew import lookup
 from playshelf.schemas import Columns, ddl
+from playshelf.scratch import materialize
 from playshelf.sources import files
 from playshelf.sources.commits import Commit, finished_commits, write_commit
 from playshelf.sources.formats import PARQUET, FileFormat
@@ -20,15 +21,22 @@ from playshelf.sources.formats import PARQUET, FileFormat
 # Kinds of commit. A patch is an upsert that also lists keys whose earlier rows go.
 SNAPSHOT, APPEND, UPSERT, PATCH = "snapshot", "append", "upsert", "patch"
 
+# Marks columns that a job stored beside the table's own, for its report. Readers of the table never see them.
+_NOTE = "_note_"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds. Without ``columns`` it takes the schema of whatever replaces it."""
+    """What a table holds. Without ``columns`` it takes the schema of whatever replaces it.
+
+    An ``optional`` table may be missing. The ``required`` columns are never null.
+    """
 
     columns: Columns | None = None
     key: tuple[str, ...] = ()
     file_format: FileFormat = PARQUET
     optional: bool = False
+    required: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -40,19 +48,36 @@ class Table:
     layout: Layout = Layout()
     origin: str | None = None
 
-    def read(self, *, missing_ok: bool = False, as_of: int | None = None) -> DataFrame:
-        """The rows after the newest commit, or after commit ``as_of``."""
+    def read(self, *, missing_ok: bool = False, as_of: int | None = None, base: DataFrame | None = None) -> DataFrame:
+        """The rows after the newest commit, or after commit ``as_of``.
+
+        Given some rows of its ``base``, the later changes are applied to those instead of to all of it.
+        """
         commits = self._live_commits(as_of)
-        parts = self._parts(commits)
+        if base is None:
+            parts = self._parts(commits)
+        else:
+            commits = [commit for commit in commits if commit.kind != SNAPSHOT]
+            parts = [base.selectExpr("*", "0 AS commit"), *([self._scan(commits)] if commits else [])]
         if not parts:
             if missing_ok or self.layout.optional:
                 return self.spark.createDataFrame([], ddl(self.layout.columns)).limit(0)
             raise FileNotFoundError(f"No table at {self.folder} or {self.origin}.parquet")
         return self._without_superseded(reduce(DataFrame.unionByName, parts), commits).drop("commit")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(SNAPSHOT, rows)
+    def base(self, as_of: int | None = None) -> DataFrame:
+        """The rows of the last snapshot, or else of the origin, without the changes since."""
+        snapshots = [commit.number for commit in self._live_commits(as_of) if commit.kind == SNAPSHOT]
+        return self.read(missing_ok=True, as_of=max(snapshots, default=0))
+
+    def replace(self, rows: DataFrame, *notes: str) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back, with the further columns ``notes``."""
+        if notes and self.layout.file_format is not PARQUET:
+            # People read these files, so the notes stay out of them.
+            rows = materialize(rows)
+            self._write(SNAPSHOT, rows)
+            return rows
+        return self._write(SNAPSHOT, rows, notes=notes)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without a key check, and return them as read back."""
@@ -87,23 +112,25 @@ class Table:
         """Raise unless the Parquet files hold exactly the declared columns and types."""
         found = [self.spark.read.parquet(commit.path) for commit in self._live_commits()]
         for rows in found if self.has_snapshot() else found + self._origin(None):
-            if differences := set(rows.dtypes) ^ set(self.layout.columns.items()):
+            if differences := set(_without_notes(rows).dtypes) ^ set(self.layout.columns.items()):
                 raise ValueError(f"Columns differ from the declared schema: {sorted(differences)}")
 
-    def _write(self, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, clear: DataFrame | None = None, notes: tuple = ()) -> DataFrame:
+        rows = rows.withColumnsRenamed({name: _NOTE + name for name in notes})
         if self.layout.columns:
-            rows = self._typed(rows, *self.layout.columns)
+            rows = rows.selectExpr(*self._typed(*self.layout.columns), *(_NOTE + name for name in notes))
 
         def write(commit: Commit) -> None:
             self.layout.file_format.save(rows, commit.path)
             if clear is not None:
-                self._typed(clear, *self.layout.key).write.parquet(self._cleared_path(commit))
+                clear.selectExpr(*self._typed(*self.layout.key)).write.parquet(self._cleared_path(commit))
 
         commit = write_commit(self.spark, self.folder, kind, write)
-        return self.layout.file_format.load(self.spark.read, [commit.path], dict(rows.dtypes))
+        written = self.layout.file_format.load(self.spark.read, [commit.path], dict(rows.dtypes))
+        return written.withColumnsRenamed({_NOTE + name: name for name in notes})
 
-    def _typed(self, rows: DataFrame, *names: str) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {self.layout.columns[name]}) AS {name}" for name in names))
+    def _typed(self, *names: str) -> list[str]:
+        return [f"CAST({name} AS {self.layout.columns[name]}) AS {name}" for name in names]
 
     def _cleared_path(self, commit: Commit) -> str:
         return f"{self.folder}/cleared/commit={commit.number}"
@@ -129,7 +156,8 @@ class Table:
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder)
-        return self.layout.file_format.load(reader, [commit.path for commit in commits], self.layout.columns)
+        rows = self.layout.file_format.load(reader, [commit.path for commit in commits], self.layout.columns)
+        return _without_notes(rows)
 
     def _without_superseded(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
         upserts = [commit for commit in commits if commit.kind in (UPSERT, PATCH)]
@@ -142,3 +170,7 @@ class Table:
             touched = touched.unionByName(reader.parquet(*cleared))
         newest = touched.groupBy(*key).agg(*named(newest="max(commit)"))
         return lookup(rows, newest, key, "left").where("commit >= coalesce(newest, 0)").drop("newest")
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(_NOTE)))
