@@ -1,10 +1,11 @@
 """A pack of tiles as TF-IDF vectors.
 
 A tile is a block of one taste's candidates with a block of its seeds. If those aren't all the seeds,
-the tile also has one row per term of the taste's model, with the term as its text.
+the tile also has one row per term of the taste's model, which counts that term once.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ SEED, CANDIDATE, MODEL_TERM = ROLES = 0, 1, 2
 TILE = ("user_id", "strategy", "candidate_block", "seed_block")
 LISTED_NEIGHBORS = 5
 
+# Term counts that are worked on at a time, unless one tile has more.
+_LOT_CELLS = 200_000
+
 
 class Strip(NamedTuple):
     """Some candidates of a tile against its seeds, in millionths. A game's similarity to itself is -1."""
@@ -27,25 +31,45 @@ class Strip(NamedTuple):
     similarity: np.ndarray
 
 
+def lots(games: pa.Table) -> Iterator["Pack"]:
+    """Cut a pack into lots of whole tiles. Each row is a game's ``term_ids`` and ``counts``, and its ``places``."""
+    places, term_ids, counts = (games[name].combine_chunks() for name in ("places", "term_ids", "counts"))
+    table = pa.Table.from_struct_array(places.flatten())
+    tile_keys = np.array([table[name].combine_chunks().dictionary_encode().indices for name in TILE])
+    order = np.lexsort((table["game_id"].to_numpy(), table["role"].to_numpy(), *tile_keys))
+    table, game = table.take(order), pc.list_parent_indices(places).to_numpy()[order]
+    tiles = np.cumsum(np.diff(tile_keys[:, order], prepend=-1).any(axis=0)) - 1
+
+    terms, lengths = term_ids.flatten().dictionary_encode(), term_ids.value_lengths().fill_null(0).to_numpy()
+    codes, counts = terms.indices.to_numpy(), counts.flatten().to_numpy()
+    ends, lengths = np.cumsum(lengths)[game], lengths[game]
+    lot = (np.cumsum(lengths) // _LOT_CELLS)[tiles.searchsorted(tiles)]
+    for start, stop in pairwise([*np.flatnonzero(np.diff(lot, prepend=-1)), len(lot)]):
+        own = slice(start, stop)
+        rows = np.repeat(np.arange(stop - start), lengths[own])
+        cells = np.arange(len(rows)) + (ends[own] - np.cumsum(lengths[own]))[rows]
+        yield Pack(table[own], tiles[own] - tiles[start], rows, codes[cells], counts[cells], terms.dictionary)
+
+
 class Pack:
     """A sparse matrix of unit-length vectors: ``weights`` at ``rows`` and ``columns``.
 
     Rows are in order of tile, role and game id. Each tile has its own range of columns, for its kept terms.
     """
 
-    def __init__(self, table: pa.Table):
-        tile_keys = np.array([table[name].combine_chunks().dictionary_encode().indices for name in TILE])
-        order = np.lexsort((table["game_id"].to_numpy(), table["role"].to_numpy(), *tile_keys))
-        self.table = table.take(order)
-        self.tiles = np.cumsum(np.diff(tile_keys[:, order], prepend=-1).any(axis=0)) - 1
+    def __init__(
+        self, table: pa.Table, tiles: np.ndarray, rows: np.ndarray, codes: np.ndarray, tf: np.ndarray, terms: pa.Array
+    ):
+        """``table`` and ``tiles`` describe the rows. Each of ``rows`` has the term at its code ``tf`` times."""
+        self.table, self.tiles, self._terms, self._terms_per_tile = table, tiles, terms, len(terms) + 1
         self.ids, self.roles, self.floors = map(self.column, ("game_id", "role", "floor"))
 
-        # Count the terms that the tile's seeds or model know. Candidates' other terms count for nothing.
-        rows, terms = self._occurrences()
+        # Only the terms that the tile's seeds or model know count.
+        terms = tiles[rows] * self._terms_per_tile + codes
         known = np.sort(pc.unique(terms[self.roles[rows] != CANDIDATE]))
         columns = positions_in(terms, known)
-        cells, tf = np.unique((rows * len(known) + columns)[columns >= 0], return_counts=True)
-        rows, columns = np.divmod(cells, max(len(known), 1))
+        found = np.flatnonzero(columns >= 0)
+        rows, columns, tf = rows[found], columns[found], tf[found]
 
         # Keep those within the bounds, weigh them, and scale each row to length 1.
         idf = self._idf(rows, columns, tiles=known // self._terms_per_tile)
@@ -75,41 +99,25 @@ class Pack:
             seeds, columns = np.arange(first_seed, first_candidate), range(*column_starts[tile : tile + 2])
             seed_ids = self.ids[seeds]
             seeds = seeds[(self._lengths[seeds] > 0) | (seeds - first_seed <= LISTED_NEIGHBORS)]
-            seed_vectors = self._dense(seeds, columns)
-            height = max(DENSE_CELLS // max(seed_vectors.shape), 1)
+            slab_rows = max(DENSE_CELLS // max(len(columns), 1), 1)
+            slabs = [seeds[start : start + slab_rows] for start in range(0, len(seeds), slab_rows)]
+            height = min(slab_rows, max(4 * DENSE_CELLS // len(seeds), 1))
             for start in range(first_candidate, end, height):
                 rows = np.arange(start, min(start + height, end))
-                ids, similarity = self.ids[rows], to_millionths(self._dense(rows, columns) @ seed_vectors.T)
+                ids, vectors = self.ids[rows], self._dense(rows, columns)
+                similarity = np.concatenate([to_millionths(vectors @ self._dense(s, columns).T) for s in slabs], axis=1)
                 similarity[ids[:, None] == self.ids[seeds]] = -1
                 is_seed = seed_ids.take(seed_ids.searchsorted(ids), mode="clip") == ids
                 yield Strip(rows, np.where(is_seed, k_if_seed[rows], k[rows]), seeds, similarity)
 
-    def term_texts(self, columns: np.ndarray) -> pa.Array:
-        seconds, firsts = np.divmod(self.vocabulary % self._terms_per_tile, self._base)
-        words = self._words.take(firsts), self._words.take(pa.array(seconds - 1, mask=seconds == 0))
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", self._words.type), null_handling="skip").take(columns)
+    def term_ids(self, columns: np.ndarray) -> pa.Array:
+        return self._terms.take(self.vocabulary[columns] % self._terms_per_tile)
 
     def result(self, rows: np.ndarray, **columns) -> pa.Table:
         """The given columns beside the taste and game of ``rows``."""
         keys = {name: self.table[name].take(rows) for name in ("user_id", "strategy", "game_id")}
         return pa.table({**keys, **columns})
 
-    def _occurrences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the number of every word and word pair.
-
-        A term's number has three digits: its tile, its second word plus one (or 0), and its first word.
-        """
-        tokens = pc.split_pattern(self.table["text"].combine_chunks(), " ")
-        encoded, rows = tokens.flatten().dictionary_encode(), pc.list_parent_indices(tokens).to_numpy()
-        self._words, self._base = encoded.dictionary, len(encoded.dictionary) + 1
-        self._terms_per_tile = self._base**2
-        words = encoded.indices.to_numpy().astype(np.int64)
-        singles, followed = self.tiles[rows] * self._terms_per_tile + words, np.flatnonzero(np.diff(rows) == 0)
-        pairs = singles[followed] + (words[followed + 1] + 1) * self._base
-        # A model's word pair doesn't bring its two words into the model.
-        counted = (self.roles[rows] != MODEL_TERM) | (np.bincount(rows)[rows] == 1)
-        return np.append(rows[counted], rows[followed]), np.append(singles[counted], pairs)
-
     def _idf(self, rows: np.ndarray, columns: np.ndarray, tiles: np.ndarray) -> np.ndarray:
         """Each known term's idf, 0 if it isn't kept: fitted here if the tile has all seeds, else as given."""
         first_rows = np.flatnonzero(np.diff(self.tiles, prepend=-1))[tiles]

@@ -11,17 +11,16 @@ from playshelf.kernels.pack import LISTED_NEIGHBORS, SEED, Pack
 BINS = 100
 
 
-def vectors(table: pa.Table) -> Iterator[pa.Table]:
+def vectors(pack: Pack) -> Iterator[pa.Table]:
     """Every game's weights, from the first tile that holds it."""
-    pack = Pack(table)
     first = np.where(pack.roles == SEED, pack.column("candidate_block"), pack.column("seed_block"))[pack.rows] == 0
-    rows, terms = pack.rows[first], pack.term_texts(pack.columns[first])
-    yield pack.result(rows, is_seed=pack.roles[rows] == SEED, term=terms, weight=pack.weights[first])
+    rows, terms = pack.rows[first], pack.term_ids(pack.columns[first])
+    yield pack.result(rows, is_seed=pack.roles[rows] == SEED, term_id=terms, weight=pack.weights[first])
 
 
-def neighbor_sums(table: pa.Table) -> Iterator[pa.Table]:
+def neighbor_sums(pack: Pack) -> Iterator[pa.Table]:
     """Per candidate, the count and sum of its k best similarities above its ``floor``, and the first five."""
-    pack, parts = Pack(table), []
+    parts = []
     for rows, k, seeds, similarity in pack.strips():
         values, columns = highest(similarity, k.max())
         position = np.arange(values.shape[1])
@@ -35,9 +34,9 @@ def neighbor_sums(table: pa.Table) -> Iterator[pa.Table]:
     yield pack.result(rows, k=k, matched=matched, total=total, closest=closest, similarities=similarities)
 
 
-def similarity_bins(table: pa.Table, step: int) -> Iterator[pa.Table]:
+def similarity_bins(pack: Pack, step: int) -> Iterator[pa.Table]:
     """Per candidate, how many similarities fall in each ``step`` above its ``floor``. The last bin is open."""
-    pack, parts = Pack(table), []
+    parts = []
     for rows, k, _, similarity in pack.strips():
         bins = np.clip((similarity - pack.floors[rows, None]) // step, 0, BINS)
         counts = np.bincount((np.arange(len(rows))[:, None] * (BINS + 1) + bins)[bins > 0])
@@ -47,16 +46,14 @@ def similarity_bins(table: pa.Table, step: int) -> Iterator[pa.Table]:
     yield pack.result(rows, k=k, edge=pack.floors[rows] + bins * step, n=counts)
 
 
-def ranked_pairs(table: pa.Table) -> Iterator[pa.Table]:
+def ranked_pairs(pack: Pack) -> Iterator[pa.Table]:
     """Every pair with a similarity above 0, ranked per candidate."""
-    pack = Pack(table)
     for rows, k, seeds, values, ranks in _matches(pack, neighbors_only=False):
         yield pack.result(rows, k=k, seed_id=pack.ids[seeds], similarity=values, rank=ranks)
 
 
-def shared_terms(table: pa.Table) -> Iterator[pa.Table]:
+def shared_terms(pack: Pack) -> Iterator[pa.Table]:
     """For each candidate and each of its k closest seeds, the terms that make up their cosine."""
-    pack = Pack(table)
     width = len(pack.vocabulary)
     for rows, k, seeds, _, _ in _matches(pack, neighbors_only=True):
         # List every cell of each pair's seed, and look for the candidate's cell in the same column.
@@ -66,8 +63,8 @@ def shared_terms(table: pa.Table) -> Iterator[pa.Table]:
         own = positions_in(rows[pair] * width + pack.columns[theirs], pack.rows * width + pack.columns)
         pair, theirs, own = pair[own >= 0], theirs[own >= 0], own[own >= 0]
 
-        terms, products = pack.term_texts(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
-        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], term=terms, product=products)
+        terms, products = pack.term_ids(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
+        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], term_id=terms, product=products)
 
 
 def _matches(pack: Pack, neighbors_only: bool) -> Iterator[list[np.ndarray]]:

@@ -25,7 +25,7 @@ class LargeTastes:
     0 to everything and stay out of the tiles.
     """
 
-    def __init__(self, games: DataFrame, texts: LookupTable, strategies: Sequence[Strategy]):
+    def __init__(self, games: DataFrame, texts: LookupTable, documents: DataFrame, strategies: Sequence[Strategy]):
         games = materialize(games.select(*GAME, *RULES, "role"))
         self._texts, self._seeds = texts, games.where(IS_SEED)
         self._candidates = materialize(
@@ -35,7 +35,7 @@ class LargeTastes:
         )
 
         both = self._seeds.unionByName(self._candidates.drop("is_scored"))
-        described = texts.attach(both).where("text IS NOT NULL").drop("text")
+        described = texts.attach(both, "left_semi")
         sizes = named(**tiles.block_counts(games), **{rule: f"max({rule})" for rule in RULES})
         blocks, self._measured = materialize_measured(
             described.groupBy(*TASTE).agg(*sizes),
@@ -47,7 +47,6 @@ class LargeTastes:
         in_blocks = lookup(described, blocks.drop(*RULES), TASTE).selectExpr("*", "0L AS floor")
         self._games = materialize(fan_out(in_blocks, *GAME))
 
-        documents = texts.table.selectExpr("game_id", "split(text, ' ') AS tokens")
         self._models = materialize(lookup(tfidf_fit(self._seeds, documents, strategies), blocks, TASTE))
 
     def run(self, kernel: Kernel, games: DataFrame | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ class LargeTastes:
         models = (
             self._models.selectExpr("*", "explode(sequence(0, candidate_blocks - 1)) AS candidate_block")
             .selectExpr("*", "explode(sequence(0, seed_blocks - 1)) AS seed_block")
-            .selectExpr("*", "xxhash64(term) AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
+            .selectExpr("*", f"{tiles.TERM_ID} AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
         )
         placed = tiles.place(self._games if games is None else games, "floor")
         placed = placed.unionByName(models.select(*placed.columns))

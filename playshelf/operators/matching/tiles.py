@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playshelf import settings
+from playshelf.functions import named
 from playshelf.kernels import taste
-from playshelf.kernels.pack import CANDIDATE, SEED, TILE
+from playshelf.kernels.pack import CANDIDATE, MODEL_TERM, SEED, Pack, lots
 from playshelf.operators.seeds import TASTE
 from playshelf.operators.skew import LookupTable, task_count
 
@@ -18,11 +18,13 @@ RULES = ["seeds", "min_df", "max_df", "k", "k_if_seed"]
 
 IS_SEED, IS_CANDIDATE = f"role = {SEED}", f"role = {CANDIDATE}"
 
+TERM_ID = "xxhash64(term)"
+
 
 class Kernel(NamedTuple):
     """A function from a pack of tiles to rows of ``GAME`` and these further ``columns``."""
 
-    function: Callable[[pa.Table], Iterator[pa.Table]]
+    function: Callable[[Pack], Iterator[pa.Table]]
     columns: str
 
 
@@ -30,8 +32,8 @@ SUMS = Kernel(
     taste.neighbor_sums, "k bigint, matched bigint, total bigint, closest array<bigint>, similarities array<bigint>"
 )
 PAIRS = Kernel(taste.ranked_pairs, "k bigint, seed_id bigint, similarity bigint, rank bigint")
-TERMS = Kernel(taste.shared_terms, "k bigint, seed_id bigint, term string, product double")
-WEIGHTS = Kernel(taste.vectors, "is_seed boolean, term string, weight double")
+TERMS = Kernel(taste.shared_terms, "k bigint, seed_id bigint, term_id bigint, product double")
+WEIGHTS = Kernel(taste.vectors, "is_seed boolean, term_id bigint, weight double")
 
 
 def block_counts(games: DataFrame) -> dict[str, str]:
@@ -55,25 +57,35 @@ def place(games: DataFrame, floor: str = "0L") -> DataFrame:
         "role",
         f"{floor} AS floor",
         "0D AS idf",
-        "string(NULL) AS term",
         f"if({IS_SEED}, other, pmod(xxhash64(game_id), candidate_blocks)) AS candidate_block",
         f"if({IS_SEED}, pmod(xxhash64(game_id), seed_blocks), other) AS seed_block",
     )
 
 
-def run(kernel: Kernel, tiles: DataFrame, texts: LookupTable, tiled_rows: int) -> DataFrame:
-    """Give the placed games their texts and run ``kernel``. Most tiles are tiny, so it gets them in packs."""
-    packs = tiled_rows // (2 * settings.TILE_ROWS.of(tiles)) + 8 * task_count(tiles)
-    packed = tiles.selectExpr("*", f"pmod(xxhash64({', '.join(TILE)}), {packs}) AS pack")
+def run(kernel: Kernel, tiles: DataFrame, terms: LookupTable, tiled_rows: int) -> DataFrame:
+    """Give the placed games their term counts and run ``kernel``.
+
+    Most tiles are tiny, so they are gathered in packs, those of one user together. A pack gets each of its
+    games' counts once, however many of its users hold the game.
+    """
+    tasks = task_count(tiles)
+    packs = tasks * (1 + tiled_rows * terms.row_bytes // (tasks * settings.PACK_BYTES.of(tiles)))
+    pack = f"int(pmod(xxhash64(user_id, candidate_block, seed_block), {packs})) AS pack"
+    by_game = (
+        tiles.selectExpr(pack, "game_id", f"role = {MODEL_TERM} AS is_term", "struct(*) AS place")
+        .repartitionById(tasks, "pack")
+        .groupBy("pack", "game_id", "is_term")
+        .agg(*named(places="collect_list(place)"))
+    )
+    counted = terms.attach(by_game, "left").selectExpr(
+        "pack", "places", "if(is_term, array(game_id), term_ids) AS term_ids", "if(is_term, array(1), counts) AS counts"
+    )
     function, schema = kernel.function, f"user_id bigint, strategy string, game_id bigint, {kernel.columns}"
 
     def run_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in function(pa.Table.from_batches(batches)):
-            yield from result.to_batches()
-
-    return (
-        texts.attach(packed, "left", partition_by=["pack"])
-        .withColumn("text", F.expr("coalesce(term, text)"))
-        .groupBy("pack")
-        .applyInArrow(run_pack, schema)
-    )
+        for lot in lots(pa.Table.from_batches(batches)):
+            for result in function(lot):
+                yield from result.to_batches()
+
+    gathered = counted if terms.is_small else counted.repartitionById(tasks, "pack")
+    return gathered.groupBy("pack").applyInArrow(run_pack, schema)

@@ -50,6 +50,7 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str], extra_bytes: str = "0"):
         self.table, measured = materialize_measured(table, rows="count(*)", extra=f"coalesce(sum({extra_bytes}), 0)")
         self.keys, self.rows = keys, measured["rows"]
+        self.row_bytes = NARROW_ROW_BYTES + measured["extra"] // max(self.rows, 1)
         self.is_small = self.rows * NARROW_ROW_BYTES + measured["extra"] <= settings.BROADCAST_BYTES.of(table)
 
     def attach(self, rows: DataFrame, how: str = "inner", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -23,8 +23,8 @@ def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def fit_taste_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One TF-IDF vocabulary per user and strategy, fitted on the seeds. Replaces ``taste_models``."""
     store = Store(spark, data_dir, store_dir)
-    models = tfidf.tfidf_fit(select_seeds(store.read("owned_games")), documents_of(store), STRATEGIES)
-    return store.replace("taste_models", models)
+    seeds = select_seeds(store.read("owned_games"))
+    return store.replace("taste_models", tfidf.tfidf_fit(seeds, documents_of(store, games=seeds), STRATEGIES))
 
 
 def taste_vectors(
@@ -68,12 +68,13 @@ def recommender_readiness(spark: SparkSession, data_dir: str, store_dir: str | N
 def taste_word_cloud(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 200 commonest words in the descriptions of each user's seeds, per strategy, with their weights."""
     store = Store(spark, data_dir, store_dir)
-    return clouds.word_frequencies(select_seeds(store.read("owned_games")), documents_of(store))
+    seeds = select_seeds(store.read("owned_games"))
+    return clouds.word_frequencies(seeds, documents_of(store, games=seeds))
 
 
 def taste_cloud_phrases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The word clouds with set phrases: words that belong together appear as one entry, weighed against the rest."""
     store = Store(spark, data_dir, store_dir)
-    tokens = terms.tokenize(store.read_distinct("game_details", "game_id"))
-    documents = terms.blank_stop_words(tokens, store.stop_words())
-    return clouds.phrase_frequencies(select_seeds(store.read("owned_games")), documents)
+    seeds = select_seeds(store.read("owned_games"))
+    tokens = terms.tokenize(store.read_distinct("game_details", "game_id", seeds))
+    return clouds.phrase_frequencies(seeds, terms.blank_stop_words(tokens, store.stop_words()))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from playshelf import settings
 from playshelf.jobs import JOBS
 from playshelf.scratch import materialize_measured
+from tests.support import configured
 
 
 @pytest.fixture
@@ -33,11 +35,26 @@ def test_a_body_is_parsed_once_and_in_the_jvm(plan_of, job):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_scoring_shuffles_no_text_while_the_catalog_is_small(plan_of):
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of("recommend_by_completed"))
+def shuffled_columns(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+def test_scoring_shuffles_no_terms_while_the_catalog_is_small(plan_of):
+    shuffled = shuffled_columns(plan_of("recommend_by_completed"))
 
     assert len(shuffled) == 2
-    assert not any("text" in columns for columns in shuffled)
+    assert not any(columns & {"text", "tokens", "term_ids"} for columns in shuffled)
+
+
+def test_a_large_catalog_sends_term_counts_per_pack_and_never_text(spark, plan_of):
+    with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
+        shuffled = shuffled_columns(plan_of("recommend_by_completed"))
+
+    assert not any(columns & {"text", "tokens"} for columns in shuffled)
+    assert [columns for columns in shuffled if "term_ids" in columns] == [
+        {"_table_game_id", "term_ids", "counts"},
+        {"pack", "places", "term_ids", "counts"},
+    ]
 
 
 def test_a_word_cloud_takes_one_shuffle_of_the_seeds(plan_of):
