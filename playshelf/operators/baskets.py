@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.operators.library import completed
-from playshelf.operators.skew import LookupTable, co_occurrences, fan_out, lookup, sized, top_n
+from playshelf.operators.skew import LookupTable, co_occurrences, fan_out, lookup, shuffled, sized, top_n
 from playshelf.schemas import LIBRARY_KEY
 from playshelf.scratch import materialize, materialize_measured
 
@@ -27,11 +27,17 @@ class Baskets:
 
     def games(self, min_users: int) -> DataFrame:
         """The games in at least ``min_users`` baskets, with that number and whether the largest is one."""
-        counts = self.items.groupBy("game_id").agg(
-            *named(users="count(*)", in_largest=f"bool_or(user_id = {self._largest})")
-        )
-        games, measured = materialize_measured(counts.where(f"users >= {min_users}"), rows="count(*)")
-        return sized(games, measured["rows"])
+        return _measured(self._counted(min_users))
+
+    def twins(self, min_users: int) -> DataFrame:
+        """``games``, each with the ``lowest`` game that is in exactly the same baskets, by a 128-bit hash of those."""
+        prints = {"print_1": "bit_xor(xxhash64(user_id))", "print_2": "bit_xor(xxhash64(0, user_id))"}
+        games, same = materialize(self._counted(min_users, **prints)), ["users", *prints]
+        return lookup(games, games.groupBy(*same).agg(*named(lowest="min(game_id)")), same).drop(*prints)
+
+    def _counted(self, min_users: int, **aggregates: str) -> DataFrame:
+        counts = named(users="count(*)", in_largest=f"bool_or(user_id = {self._largest})", **aggregates)
+        return self.items.groupBy("game_id").agg(*counts).where(f"users >= {min_users}")
 
     def pairs(self, games: DataFrame, min_users: int) -> DataFrame:
         """Pairs ``low < high`` of ``games`` that at least ``min_users`` baskets share, two or more."""
@@ -86,16 +92,33 @@ class Baskets:
 
 
 def co_completed(library: DataFrame, n: int = 10) -> DataFrame:
-    """Each game's ``n`` best partners by the cosine of their sets of completers."""
+    """Each game's ``n`` best partners by the cosine of their sets of completers.
+
+    Games with the very same completers, such as those that only a few collectors have, are *twins*. Only the
+    lowest of them is paired up, and the others share its list.
+    """
     baskets = Baskets(library)
-    pairs = baskets.pairs(baskets.games(MIN_SHARED_COMPLETERS), MIN_SHARED_COMPLETERS)
+    twins = materialize(baskets.twins(MIN_SHARED_COMPLETERS))
+    pairs = baskets.pairs(_measured(twins.where("game_id = lowest").drop("lowest")), MIN_SHARED_COMPLETERS)
     both_ways = pairs.selectExpr(
+        "stack(2, low, high, high, low) AS (lowest, partner)",
         "shared",
         f"{from_millionths(millionths('shared / sqrt(double(low_users) * high_users)'))} AS similarity",
-        "stack(2, low, high, high, low) AS (game_id, other_id)",
     )
-    best = top_n(both_ways, ["game_id"], "similarity DESC, other_id", n)
-    return best.select("game_id", "rank", "other_id", "shared", "similarity")
+    among_twins = twins.where("game_id = lowest").selectExpr("lowest", "lowest", "users", "1D")
+
+    # One more than n is kept, because each twin drops itself from the list that it shares.
+    order = "similarity DESC, other_id"
+    firsts = top_n(twins, ["lowest"], "game_id", n + 1).selectExpr("lowest AS partner", "game_id AS other_id")
+    closest = top_n(both_ways.union(among_twins), ["lowest"], "similarity DESC, partner", n + 1).drop("rank")
+    lists = top_n(lookup(closest, firsts, ["partner"]), ["lowest"], order, n + 1).drop("rank")
+    partners = lookup(twins.select("game_id", "lowest"), shuffled(lists), ["lowest"]).where("game_id != other_id")
+    return top_n(partners, ["game_id"], order, n).select("game_id", "rank", "other_id", "shared", "similarity")
+
+
+def _measured(games: DataFrame) -> DataFrame:
+    games, measured = materialize_measured(games, rows="count(*)")
+    return sized(games, measured["rows"])
 
 
 def unowned_partners(library: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:

@@ -4,7 +4,9 @@ A vector's words are ordered from rare to common. If the rarest word that two ga
 cosine comes entirely from their tails from w on, and is at most the product of those tails' lengths.
 So a game is put only in the buckets of those words whose tail is still as long as the threshold, and
 common words make no buckets. This is the length-bounded prefix filter of Bayardo, Ma and Srikant
-(2007) and of Anastasiu and Karypis (2014). It loses no pair.
+(2007) and of Anastasiu and Karypis (2014). It loses no pair, but at a low threshold its buckets grow with
+the catalog. So by default, a game's nearest games are sought in buckets of games that agree in several words,
+drawn by their weights. Those stay small, and lose a few percent of the pairs. Every cosine found is exact.
 
 Games that agree in all words that anyone else uses are copies. Only the lowest, their original, is searched.
 """
@@ -20,9 +22,10 @@ from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.kernels import cosine as kernels
 from playshelf.kernels.arrays import MILLION
+from playshelf.kernels.sampling import bucket_keys
 from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.graphs.components import connected_components
-from playshelf.operators.skew import fan_out, lookup, sized, top_n
+from playshelf.operators.skew import LookupTable, fan_out, lookup, shuffled, sized, top_n
 from playshelf.scratch import materialize, materialize_measured
 
 _PRINTS = ["print_1", "print_2"]
@@ -30,16 +33,20 @@ _PRINTS = ["print_1", "print_2"]
 # Only common words make large buckets, and their tails are short, so a block takes this many times more rows.
 _BLOCK_SCALE = 4
 
+# Buckets per game, and the drawn words that make one. They find about 97% of the neighbors from a cosine of 0.5.
+KEYS, KEY_WORDS = 640, 4
 
-def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10) -> DataFrame:
+
+def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10, exact: bool = False) -> DataFrame:
     """Each game's ``n`` most similar other games among those with at least ``min_similarity``."""
     threshold = round(min_similarity * MILLION)
     copies, originals = _copies_and_originals(documents)
     kernel = partial(kernels.best_partners, threshold=threshold, count=n)
+    entries = _by_prefix(originals, threshold) if exact else _by_drawn_words(originals)
     among_copies = originals.selectExpr("game_id", "game_id AS other_id", "copy_similarity AS similarity")
     # A pair meets in several buckets. The product of its tails is the whole cosine in the rarest one.
     partners = (
-        _search(originals, threshold, kernel, "game_id bigint, other_id bigint, similarity bigint")
+        _search(entries, kernel, "game_id bigint, other_id bigint, similarity bigint")
         .unionByName(among_copies.where(f"similarity >= {threshold}"))
         .groupBy(*named(original="game_id", partner="other_id"))
         .agg(*named(similarity="max(similarity)"))
@@ -59,7 +66,7 @@ def families(games: DataFrame, documents: DataFrame, min_similarity: float = 0.8
     threshold = round(min_similarity * MILLION)
     copies, originals = _copies_and_originals(documents)
     kernel = partial(kernels.spanning_links, threshold=threshold)
-    roots = connected_components(_search(originals, threshold, kernel, "low bigint, high bigint"))
+    roots = connected_components(_search(_by_prefix(originals, threshold), kernel, "low bigint, high bigint"))
     relatives = materialize(
         lookup(copies, roots.withColumnRenamed("node", "original"), ["original"], "left")
         .where(f"root IS NOT NULL OR copy_similarity >= {threshold}")
@@ -109,7 +116,7 @@ def _copies_and_originals(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _needed_buckets(entries: DataFrame) -> DataFrame:
-    """Each ``bucket`` of two or more games with its ``size``, unless a rarer word has the very same games.
+    """Each ``bucket`` of two or more games with its ``size``, unless an earlier one has the very same games.
 
     Without that, a few long texts that resemble each other would meet once for each of their words.
     """
@@ -124,10 +131,20 @@ def _needed_buckets(entries: DataFrame) -> DataFrame:
     )
 
 
-def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``kernel`` on tiles such that every pair that can reach ``threshold`` millionths shares one."""
+def _by_drawn_words(vectors: DataFrame) -> DataFrame:
+    """Each whole vector in those of its ``KEYS`` buckets that are needed. Similar ones very likely share one."""
+    keyed = vectors.select("game_id", "words", "weights").mapInArrow(
+        partial(bucket_keys, keys=KEYS, key_words=KEY_WORDS), "game_id bigint, buckets array<bigint>"
+    )
+    entries = materialize(keyed).selectExpr("game_id", "posexplode(buckets) AS (position, bucket)")
+    needed = materialize(LookupTable(_needed_buckets(entries), ["bucket"]).attach(entries, "left_semi"))
+    return needed.join(shuffled(vectors.selectExpr("game_id", "words", "weights", "rests[0] AS rest")), "game_id")
+
+
+def _by_prefix(vectors: DataFrame, threshold: int) -> DataFrame:
+    """The vectors' tails in the buckets of their first words. Every pair that reaches ``threshold`` shares one."""
     long_enough = f"filter(rests, rest -> rest >= {(threshold - 1) / MILLION}D)"
-    entries = vectors.selectExpr("*", f"posexplode({long_enough}) AS (position, rest)").selectExpr(
+    return vectors.selectExpr("*", f"posexplode({long_enough}) AS (position, rest)").selectExpr(
         "game_id",
         "position",
         "rest",
@@ -135,12 +152,16 @@ def _search(vectors: DataFrame, threshold: int, kernel: Callable[[pa.Table], pa.
         "slice(words, position + 1, size(words)) AS words",
         "slice(weights, position + 1, size(words)) AS weights",
     )
+
+
+def _search(entries: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``kernel`` on tiles such that any two entries of a bucket share one."""
     sizes, measured = materialize_measured(
         _needed_buckets(entries), buckets="count(*)", entries="coalesce(sum(size), 0)"
     )
 
     # Small buckets are packed together. A large one is cut into blocks, and a tile takes two of them.
-    tile_rows = settings.TILE_ROWS.of(vectors)
+    tile_rows = settings.TILE_ROWS.of(entries)
     packs, block_rows = measured["entries"] // tile_rows + 1, _BLOCK_SCALE * tile_rows
     blocks = sized(sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS blocks"), measured["buckets"])
     tiles = (

@@ -4,20 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import similar_games, terms
 from playshelf.operators.catalog import distinct_games
-from playshelf.operators.matching import GameTexts
+from playshelf.operators.matching import GameTexts, counted_terms
 from playshelf.operators.terms import DESCRIPTION
+from playshelf.sources.derived import derive
 from playshelf.sources.store import Store
 
 
-def documents_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None) -> DataFrame:
-    """The tokens of a catalog column, without the given ``stop_words`` or else the stored ones."""
+def documents_of(
+    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: DataFrame | None = None
+) -> DataFrame:
+    """The tokens of a catalog column, of all games or the given ones, without the given or the stored stop words."""
+    stop_words = store.stop_words() if stop_words is None else stop_words
+    return terms.game_documents(store.read_distinct("game_details", "game_id", games), stop_words, text_column)
+
+
+def texts_of(
+    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: DataFrame | None = None
+) -> GameTexts:
+    """``documents_of``, made ready for scoring.
+
+    The whole catalog's term counts are kept in the store, until the catalog or the stop list changes.
+    """
     stop_words = store.stop_words() if stop_words is None else stop_words
-    return terms.game_documents(store.read_distinct("game_details", "game_id"), stop_words, text_column)
+    documents = documents_of(store, text_column, stop_words, games)
+    if store.is_trial or games is not None:
+        return GameTexts(documents)
 
+    def stored_counts(documents: DataFrame) -> DataFrame:
+        stop_list = stop_words.select("word").distinct().selectExpr("hex(bit_xor(xxhash64(word)))").first()[0]
+        folder, counted = f"{store.store_dir}/game_terms/{text_column}.{stop_list}", counted_terms(documents)
+        path = derive(store.table("game_details").read(), folder, counted.write.parquet)
+        return store.spark.read.schema(counted.schema).parquet(path)
 
-def texts_of(store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None) -> GameTexts:
-    """``documents_of``, made ready for scoring."""
-    return GameTexts(documents_of(store, text_column, stop_words))
+    return GameTexts(documents, stored_counts)
 
 
 def clean_descriptions(
@@ -47,10 +66,13 @@ def stop_word_candidates(
 
 
 def approx_similar_games(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_similarity: float = 0.5
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_similarity: float = 0.5, exact: bool = False
 ) -> DataFrame:
-    """For every game, up to ten others with a similar description."""
-    return similar_games.nearest_games(documents_of(Store(spark, data_dir, store_dir)), min_similarity)
+    """For every game, up to ten others with a similar description.
+
+    A few percent of them are missed, unless the search is ``exact``, whose cost grows faster than the catalog.
+    """
+    return similar_games.nearest_games(documents_of(Store(spark, data_dir, store_dir)), min_similarity, exact=exact)
 
 
 def edition_families(

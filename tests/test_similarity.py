@@ -1,6 +1,7 @@
 """Similar games, similar users and shared baskets against comparisons of all pairs."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -29,14 +30,36 @@ def folder(tmp_path_factory):
     return inputs(tmp_path_factory.mktemp("similarity"), **tables)
 
 
-@pytest.mark.parametrize(
-    "job", ["approx_similar_games", "edition_families", "co_completed_games", "frequent_game_sets"]
-)
+EXACT = {**JOBS, "most_similar_games": partial(JOBS["approx_similar_games"], exact=True)}
+
+
+@pytest.mark.parametrize("job", ["most_similar_games", "edition_families", "co_completed_games", "frequent_game_sets"])
 def test_no_pair_is_lost(spark, folder, job, any_limits):
-    assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
+    assert_same_rows(EXACT[job](spark, folder), run_sql(folder, expected_sql(job)))
+
+
+@pytest.mark.parametrize("catalog", ["sample", "copies and chains"])
+def test_drawn_words_find_nearly_all_similar_games(spark, folder, sample_data, catalog):
+    folder = str(sample_data / "sf0.01") if catalog == "sample" else folder
+    columns = "game_id", "other_id", "similarity"
+    found = set(rows_of(JOBS["approx_similar_games"](spark, folder), *columns))
+    nearest = set(rows_of(run_sql(folder, expected_sql("most_similar_games")), *columns))
+
+    assert len(found & nearest) >= 0.95 * len(nearest)
+    assert len(found) <= len(nearest) and min(similarity for *_, similarity in found) >= 0.5
+
+
+def test_collectors_with_the_same_games_are_not_paired_game_by_game(spark, tmp_path):
+    library = [holding(user, number, completed=1) for user in (1, 2, 3) for number in range(0, 60_000, 1 + user // 3)]
+    partners = JOBS["co_completed_games"](spark, inputs(tmp_path, owned_games=library))
+
+    assert rows_of(partners.where("game_id IN (2, 59999)"), "game_id", "other_id", "shared", "similarity") == [
+        *((2, other, 3, 1.0) for other in range(0, 22, 2) if other != 2),
+        *((59999, other, 2, 1.0) for other in range(1, 21, 2)),
+    ]
 
 
-@pytest.mark.parametrize("job", ["approx_similar_games", "edition_families"])
+@pytest.mark.parametrize("job", ["most_similar_games", "edition_families"])
 @pytest.mark.parametrize("tile_rows", ["50", "500"])
 def test_a_crowd_of_near_copies(spark, tmp_path, job, tile_rows):
     core = " ".join(f"core{number}" for number in range(60))
@@ -44,7 +67,7 @@ def test_a_crowd_of_near_copies(spark, tmp_path, job, tile_rows):
     folder = inputs(tmp_path, game_details=[details(number, text) for number, text in enumerate(texts)])
 
     with configured(spark, {settings.TILE_ROWS.key: tile_rows}):
-        assert_same_rows(JOBS[job](spark, folder), run_sql(folder, expected_sql(job)))
+        assert_same_rows(EXACT[job](spark, folder), run_sql(folder, expected_sql(job)))
 
 
 def true_pairs(libraries: dict[int, set[int]]) -> set[tuple]:
