@@ -136,12 +136,11 @@ def review_dead_letters(
     dead_letters: DataFrame, catalog: DataFrame, replies: DataFrame, library: DataFrame
 ) -> DataFrame:
     """Per dead letter, a ``verdict``: 'cataloged' by now, 'recoverable' from an ok reply, or still 'dead'."""
+    letters = LookupTable(dead_letters.groupBy("game_id").agg(*named(entries="count(*)")), ["game_id"])
     return (
-        dead_letters.groupBy("game_id")
-        .agg(*named(entries="count(*)"))
-        .join(library.groupBy("game_id").agg(*named(owners="count(*)")), "game_id", "left")
+        letters.table.join(library.groupBy("game_id").agg(*named(owners="count(*)")), "game_id", "left")
         .join(distinct_games(catalog, "true AS cataloged"), "game_id", "left")
-        .join(settle_games(store_pages(replies)), "game_id", "left")
+        .join(settle_games(store_pages(letters.attach(replies, "left_semi"))), "game_id", "left")
         .selectExpr(
             "game_id",
             "entries",

@@ -1,61 +1,95 @@
-"""Requests to set single cells of the library. Values are data and never become part of a statement."""
+"""Requests to set single cells of a table. Values are data and never become part of a statement."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playshelf.functions import named
 from playshelf.functions.csv import DIGITS
 from playshelf.operators.skew import lookup
-from playshelf.schemas import FLAGS, LIBRARY, LIBRARY_KEY, MUTABLE_COLUMNS
+from playshelf.schemas import FLAGS, LIBRARY, LIBRARY_KEY, Columns
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
-_VALUE_FITS = rf"""coalesce(CASE
-    WHEN column_name = 'name' THEN true
-    WHEN column_name IN ('playtime_2weeks', 'playtime_forever') THEN new_value RLIKE r'{DIGITS}'
-    WHEN column_name IN {FLAGS} THEN new_value IN ('0', '1') END, false)"""
+# Which texts a column takes, by its type. Columns of other types take none.
+_FITS_TYPE = {
+    "string": "new_value IS NOT NULL",
+    "boolean": "new_value IN ('true', 'false')",
+    **{
+        kind: rf"new_value RLIKE r'\A[0-9]+\z' AND try_cast(new_value AS {kind}) IS NOT NULL"
+        for kind in ("tinyint", "smallint", "int", "bigint")
+    },
+}
 
 
-def valid_edits(edits: DataFrame) -> DataFrame:
-    """The edits that name an editable column and give it a value that fits."""
-    return edits.where(_VALUE_FITS)
+@dataclass(frozen=True)
+class Cells:
+    """The cells of a table with these ``columns`` that may be edited: per column, SQL for what ``fits`` it.
 
-
-def latest_cells(changes: DataFrame, order: Sequence[str] = EDIT_ORDER) -> DataFrame:
-    """Per key, the last change to each column as ``set_<column>``; null where there was none.
-
-    ``changes`` has the key, ``column_name``, ``new_value`` and the ``order`` columns, and may be a stream.
+    An edit has the ``key`` columns, ``column_name``, ``new_value`` and the columns of ``EDIT_ORDER``.
     """
-    change = f"struct({', '.join([*order, 'new_value'])})"
-    cells = {f"set_{column}": f"max(if(column_name = '{column}', {change}, NULL))" for column in MUTABLE_COLUMNS}
-    return changes.groupBy(*LIBRARY_KEY).agg(*named(**cells))
-
-
-def apply_changes(library: DataFrame, cells: DataFrame, *, changed_only: bool = False) -> DataFrame:
-    """The library with ``latest_cells`` filled in, and each row's number of ``cells_set``."""
-
-    def value(column: str) -> str:
-        if column not in MUTABLE_COLUMNS:
-            return column
-        return f"if(set_{column} IS NULL, {column}, CAST(set_{column}.new_value AS {LIBRARY[column]})) AS {column}"
-
-    cells_set = " + ".join(f"int(set_{column} IS NOT NULL)" for column in MUTABLE_COLUMNS)
-    joined = library.join(cells, list(LIBRARY_KEY), "inner" if changed_only else "left")
-    return joined.selectExpr(*map(value, LIBRARY), f"{cells_set} AS cells_set")
-
-
-def ignored_edits(library: DataFrame, edits: DataFrame) -> DataFrame:
-    """The edits that have no effect, each once, as 'unknown_column', 'bad_value' or 'unknown_key'."""
-    keys = library.selectExpr(*LIBRARY_KEY, "true AS stored")
-    return (
-        lookup(edits, keys, LIBRARY_KEY, "left")
-        .selectExpr(
-            *edits.columns,
-            f"""CASE WHEN column_name NOT IN {MUTABLE_COLUMNS} THEN 'unknown_column'
-                     WHEN NOT {_VALUE_FITS} THEN 'bad_value'
-                     WHEN stored IS NULL THEN 'unknown_key' END AS problem""",
+
+    columns: Columns
+    key: tuple[str, ...]
+    fits: dict[str, str]
+
+    def valid(self, edits: DataFrame) -> DataFrame:
+        """The edits that name an editable column and give it a value that fits."""
+        return edits.where(self._value_fits())
+
+    def latest(self, changes: DataFrame, order: Sequence[str] = EDIT_ORDER) -> DataFrame:
+        """Per key, the last change to each column as ``set_<column>``; null without one. Works on streams too."""
+        change = F.struct(*order, "new_value")
+        cells = (F.max(F.when(F.col("column_name") == name, change)).alias(f"set_{name}") for name in self.fits)
+        return changes.groupBy(*self.key).agg(*cells)
+
+    def apply_changes(self, rows: DataFrame, latest: DataFrame, *, changed_only: bool = False) -> DataFrame:
+        """The rows with the ``latest`` cells filled in, and each row's number of ``cells_set``."""
+
+        def value(name: str) -> str:
+            if name not in self.fits:
+                return f"`{name}`"
+            return f"if(`set_{name}` IS NULL, `{name}`, CAST(`set_{name}`.new_value AS {self.columns[name]})) `{name}`"
+
+        cells_set = " + ".join(f"int(`set_{name}` IS NOT NULL)" for name in self.fits)
+        joined = lookup(rows, latest, self.key, "inner" if changed_only else "left")
+        return joined.selectExpr(*map(value, self.columns), f"{cells_set} AS cells_set")
+
+    def ignored(self, rows: DataFrame, edits: DataFrame) -> DataFrame:
+        """The edits that have no effect, each once, as 'unknown_column', 'bad_value' or 'unknown_key'."""
+        keys = rows.select(*self.key).distinct().selectExpr("*", "true AS stored")
+        problem = (
+            F.when(~F.col("column_name").isin(*self.fits), "unknown_column")
+            .when(~self._value_fits(), "bad_value")
+            .when(F.isnull("stored"), "unknown_key")
         )
-        .where("problem IS NOT NULL")
-        .distinct()
-    )
+        marked = lookup(edits, keys, self.key, "left").select(*edits.columns, problem.alias("problem"))
+        return marked.where("problem IS NOT NULL").distinct()
+
+    def _value_fits(self) -> Column:
+        cases = (F.when(F.col("column_name") == name, F.expr(rule)) for name, rule in self.fits.items())
+        return F.coalesce(*cases, F.lit(False))
+
+
+def by_type(columns: Columns, key: Sequence[str], required: Sequence[str] = ()) -> Cells:
+    """Every text, boolean and integer column outside the key takes values of its type, and null unless required."""
+    fits = {
+        name: _FITS_TYPE[kind] if name in required else f"new_value IS NULL OR {_FITS_TYPE[kind]}"
+        for name, kind in columns.items()
+        if name not in key and kind in _FITS_TYPE
+    }
+    if not key or not fits:
+        raise ValueError("Editing a table takes a key, and a column outside of it that can be edited")
+    return Cells(columns, tuple(key), fits)
+
+
+LIBRARY_CELLS = Cells(
+    LIBRARY,
+    LIBRARY_KEY,
+    {
+        "name": "true",
+        **dict.fromkeys(("playtime_2weeks", "playtime_forever"), f"new_value RLIKE r'{DIGITS}'"),
+        **dict.fromkeys(FLAGS, "new_value IN ('0', '1')"),
+    },
+)

@@ -21,6 +21,9 @@ MISSING_ICON_HASH = "None"
 # The body of a failed request is never trusted, however good it looks.
 TRUSTED_BODY = f"if({SUCCEEDED}, body, NULL)"
 
+# Among ``game_lists``: the reply was readable, whether or not it lists any game.
+ANSWERED = "(problem IS NULL OR problem = 'no_games')"
+
 # Sorting puts repeats of an id side by side, first occurrence in front. Most replies skip it.
 _FIRST_OF_EACH_ID = """
     if(size(array_distinct(games.appid)) = size(games), games, transform(
@@ -29,7 +32,7 @@ _FIRST_OF_EACH_ID = """
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply, however often it was delivered."""
+    """One row per reply, however often it was delivered. A stream's rows should be cut to a few numbers first."""
     if replies.isStreaming:
         # Unlike a batch, a stream would shuffle every copy of a reply to the same task.
         replies = replies.mapInArrow(lambda batches: first_per_batch(batches, "response_id"), replies.schema)
@@ -81,9 +84,13 @@ def ingest_game_lists(replies: DataFrame, icon_base: str = ICON_BASE) -> DataFra
     return games.selectExpr("response_id", "game_id", "* EXCEPT (response_id, game_id)")
 
 
-def unusable_replies(lists: DataFrame) -> DataFrame:
-    """The replies among ``game_lists`` that list no game, each once, with their status and problem."""
-    return distinct_replies(lists.where("problem IS NOT NULL").drop("games"))
+def without_outdated(lists: DataFrame, answered: str = "problem IS NULL") -> DataFrame:
+    """``game_lists`` cut down to each user's newest ``answered`` reply, and one narrow row for each other reply."""
+    return (
+        lists.groupBy("user_id", *named(failure=f"if({answered}, NULL, response_id)"))
+        .agg(*named(reply=f"max_by(struct({', '.join(lists.columns)}), {REPLY_ORDER})"))
+        .select("reply.*")
+    )
 
 
 def newest_libraries(lists: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def newest_libraries(lists: DataFrame) -> DataFrame:
 def newest_recent_lists(lists: DataFrame) -> DataFrame:
     """Per user, the ``games`` of the newest answered reply. Here no games is an answer: nothing was played."""
     return (
-        lists.where("problem IS NULL OR problem = 'no_games'")
+        lists.where(ANSWERED)
         .groupBy("user_id")
         .agg(*named(games=f"max_by(games, {REPLY_ORDER})", fetched_at="max(fetched_at)"))
     )

@@ -84,8 +84,8 @@ def recover_dead_letters(spark: SparkSession, data_dir: str, store_dir: str | No
 def merge_catalog_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Put each game's newest ok store page into ``game_details``, and say which columns that changed."""
     store = Store(spark, data_dir, store_dir)
-    merged = materialize(catalog.merge_pages(store.read("game_details"), store.read("details_responses")))
-    store.replace("game_details", merged)
+    merged = catalog.merge_pages(store.read("game_details"), store.read("details_responses"))
+    merged = store.replace("game_details", merged, "action", "changed_columns")
     return merged.select("game_id", "action", "changed_columns", "name", "genre", "metacritic_score")
 
 

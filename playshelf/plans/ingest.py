@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import history, replies
 from playshelf.operators.catalog import store_pages
-from playshelf.operators.replies import ICON_BASE
+from playshelf.operators.replies import ANSWERED, ICON_BASE
 from playshelf.operators.status_lists import list_lines
-from playshelf.scratch import concurrently
+from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
 
@@ -52,9 +52,9 @@ def recent_games_report(spark: SparkSession, data_dir: str, store_dir: str | Non
     Writes the replies that weren't answered, with their status, to ``failed_recent_replies``.
     """
     store = Store(spark, data_dir, store_dir)
-    lists = replies.game_lists(store.read("recent_responses"))
-    store.replace("failed_recent_replies", replies.unusable_replies(lists.where("problem != 'no_games'")))
-    games = replies.listed_games(replies.newest_recent_lists(lists), "user_id", "fetched_at")
+    lists = materialize(replies.without_outdated(replies.game_lists(store.read("recent_responses")), ANSWERED))
+    store.replace("failed_recent_replies", lists.where(f"NOT {ANSWERED}").drop("games"))
+    games = replies.listed_games(lists, "user_id", "fetched_at")
     return games.select("user_id", "game_id", "name", "playtime_2weeks", "playtime_forever", "fetched_at")
 
 

@@ -1,16 +1,26 @@
 """Jobs that keep the stored library, ``owned_games``, up to date. Each can safely be run again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.functions import named
 from playshelf.operators import edits, replies, sync
 from playshelf.operators.library import coverage
 from playshelf.operators.replies import ICON_BASE
+from playshelf.operators.skew import LookupTable, lookup
 from playshelf.operators.status_lists import flag_status, list_lines
 from playshelf.plans.catalog import fill_catalog
 from playshelf.schemas import HOLDING
 from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
+# All that flagging needs of a status list's line.
+_FLAGGING = ("user_id", "game_id", "status", "valid")
+
+# What a report on edits shows of a table with long texts, unless it is asked for other columns.
+_SHOWN = {"game_details": ("name", "genre", "is_free", "metacritic_score")}
+
 
 def fresh_library(store: Store, icon_base: str = ICON_BASE) -> DataFrame:
     """The library as each user's newest usable reply and current status lists have it."""
@@ -40,12 +50,16 @@ def refresh_libraries(
     and appends to ``game_details`` and ``dead_letters``. Returns one row of counts per user.
     """
     store = Store(spark, data_dir, store_dir)
-    lists = materialize(replies.game_lists(store.read("owned_responses")))
+    lists, lines = concurrently(
+        spark,
+        lambda: materialize(replies.without_outdated(replies.game_lists(store.read("owned_responses")))),
+        lambda: materialize(list_lines(store.status_files()).selectExpr(*_FLAGGING, "if(valid, NULL, struct(*)) AS line")),
+    )
     fresh, *_ = concurrently(
         spark,
-        lambda: materialize(_flagged(store, replies.newest_libraries(lists), icon_base)),
-        lambda: store.replace("unusable_owned_replies", replies.unusable_replies(lists)),
-        lambda: store.replace("invalid_list_lines", list_lines(store.status_files()).where("NOT valid")),
+        lambda: materialize(flag_status(replies.listed_games(lists, "user_id", icon_base=icon_base), lines)),
+        lambda: store.replace("unusable_owned_replies", lists.where("problem IS NOT NULL").drop("games")),
+        lambda: store.replace("invalid_list_lines", lines.where("NOT valid").select("line.*")),
     )
     library, _ = concurrently(
         spark,
@@ -54,7 +68,7 @@ def refresh_libraries(
     )
     fill_catalog(store, library)
 
-    refreshed = fresh.select("user_id").distinct().selectExpr("user_id", "true AS refreshed")
+    refreshed = lists.where("problem IS NULL").selectExpr("user_id", "true AS refreshed")
     return (
         coverage(library, store.read("game_details"), store.read("dead_letters"))
         .join(refreshed, "user_id", "left")
@@ -62,6 +76,31 @@ def refresh_libraries(
     )
 
 
+def refresh_users(store: Store, users: LookupTable, icon_base: str = ICON_BASE) -> DataFrame:
+    """``refresh_libraries`` for some users, rewriting nobody else's rows. Returns their rows, with ``refreshed``.
+
+    Writes those of them who have no usable reply to ``users_not_refreshed``.
+    """
+    table = store.table("owned_games")
+    asked, status_files, stored = (
+        users.attach(rows, "left_semi")
+        for rows in (store.read("owned_responses"), store.status_files(), _stored_library(store))
+    )
+    newest = materialize(replies.newest_libraries(replies.game_lists(asked)))
+    games = replies.listed_games(newest, "user_id", icon_base=icon_base)
+    outdated = lookup(stored, newest.where("games IS NOT NULL").select("user_id"), ["user_id"], "left_semi")
+    not_refreshed = users.table.join(newest, "user_id", "left").where("games IS NULL").drop("games")
+    fresh, _ = concurrently(
+        store.spark,
+        lambda: table.upsert(flag_status(games, list_lines(status_files)), clear=outdated),
+        lambda: store.replace("users_not_refreshed", not_refreshed),
+    )
+    marked = (rows.selectExpr("*", f"{flag} AS refreshed") for rows, flag in ((stored, False), (fresh, True)))
+    library = materialize(sync.replace_users(*marked))
+    fill_catalog(store, library)
+    return library
+
+
 def build_library(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, icon_base: str = ICON_BASE
 ) -> DataFrame:
@@ -80,9 +119,8 @@ def upsert_library(
 ) -> DataFrame:
     """Merge the fresh snapshots into ``owned_games``, deleting nothing. Returns it with each row's action."""
     store = Store(spark, data_dir, store_dir)
-    merged = materialize(sync.merge_library(_stored_library(store), fresh_library(store, icon_base)))
-    store.replace("owned_games", merged)
-    return merged
+    merged = sync.merge_library(_stored_library(store), fresh_library(store, icon_base))
+    return store.replace("owned_games", merged, "action")
 
 
 def append_new_games(
@@ -119,14 +157,46 @@ def apply_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None =
     Writes invalid edits and edits of unknown rows to ``ignored_edits``.
     """
     store = Store(spark, data_dir, store_dir)
-    library, requests = store.read("owned_games"), store.read("cell_edits")
-    edited, _ = concurrently(
-        spark,
-        lambda: materialize(edits.apply_changes(library, edits.latest_cells(edits.valid_edits(requests)))),
-        lambda: store.replace("ignored_edits", edits.ignored_edits(library, requests)),
+    return _edit(store, "owned_games", edits.LIBRARY_CELLS, store.read("cell_edits"))
+
+
+def edit_stored_table(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    table: str = "game_details",
+    key: Sequence[str] = (),
+    requests: DataFrame | None = None,
+    shown: Sequence[str] = (),
+) -> DataFrame:
+    """Give each cell of any stored table its latest edit whose value fits the column's type.
+
+    ``key`` defaults to the table's own, and ``requests`` to ``cell_edits``. No row is added or removed. Writes
+    invalid edits and edits of unknown keys to ``ignored_edits``. Returns one row per key, with the columns
+    ``shown``, its number of ``copies`` and its ``cells_set``.
+    """
+    store = Store(spark, data_dir, store_dir)
+    layout = store.table(table).layout
+    cells = edits.by_type(dict(store.read(table).dtypes), key or layout.key, layout.required)
+    written = _edit(store, table, cells, store.read("cell_edits") if requests is None else requests)
+    shown = ", ".join(f"`{column}`" for column in shown or _SHOWN.get(table, cells.fits))
+    return (
+        written.groupBy(*cells.key)
+        .agg(*named(shown=f"min(struct({shown}))", copies="count(*)", cells_set="max(cells_set)"))
+        .select(*cells.key, "shown.*", "copies", "cells_set")
+    )
+
+
+def _edit(store: Store, table: str, cells: edits.Cells, requests: DataFrame) -> DataFrame:
+    rows = store.read(table)
+    edited = cells.apply_changes(rows, cells.latest(cells.valid(requests)))
+    written, _ = concurrently(
+        store.spark,
+        lambda: store.replace(table, edited, "cells_set"),
+        lambda: store.replace("ignored_edits", cells.ignored(rows, requests)),
     )
-    store.replace("owned_games", edited)
-    return edited
+    return written
 
 
 def export_library_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

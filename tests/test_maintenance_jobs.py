@@ -2,7 +2,8 @@
 
 import pytest
 
-from playshelf.operators import edits, sync
+from playshelf.operators import sync
+from playshelf.operators.edits import LIBRARY_CELLS
 from playshelf.plans import catalog, libraries
 from playshelf.sources.store import Store
 from playshelf.sources.table import Table
@@ -10,6 +11,7 @@ from tests.support import (
     assert_same_rows,
     details,
     edit,
+    frame,
     game,
     games_body,
     holding,
@@ -108,7 +110,7 @@ def test_a_second_upsert_changes_nothing(store):
 def test_changed_cells_and_new_games_add_up_to_the_merge(spark, sample_data):
     store = Store(spark, str(sample_data / "sf0.001"))
     stored, fresh = store.read("owned_games"), libraries.fresh_library(store)
-    edited = edits.apply_changes(stored, edits.latest_cells(sync.cell_changes(stored, fresh), order=()))
+    edited = LIBRARY_CELLS.apply_changes(stored, LIBRARY_CELLS.latest(sync.cell_changes(stored, fresh), order=()))
 
     assert_same_rows(
         edited.drop("cells_set").unionByName(sync.new_games(stored, fresh)),
@@ -134,6 +136,35 @@ def test_invalid_edits_are_reported_and_hide_no_valid_one(store):
     ]
 
 
+def test_the_catalog_is_edited_by_its_own_key_and_types(store):
+    values = [
+        ("name", "'; DROP TABLE game_details; --"),
+        ("metacritic_score", "0" * 30 + "2147483647"),
+        ("is_free", "false"),
+        ("website", None),
+        *(("metacritic_score", value) for value in ("2147483648", "-1", " 1", "")),
+        ("is_free", "True"),
+        ("genre", None),
+        ("game_id", "3"),
+    ]
+    rows = [edit(number, number, 10, *cell) for number, cell in enumerate(values)] + [edit(99, 1, 11, "name", "x")]
+    requests = frame(store.spark, "cell_edits", rows * 2)
+
+    for _ in range(2):
+        report = libraries.edit_stored_table(store.spark, store.data_dir, store.store_dir, requests=requests)
+        assert rows_of(report) == [(10, values[0][1], "", False, 2**31 - 1, 2, 4)]
+    problems = [problem for _, problem in rows_of(store.read("ignored_edits"), "edit_id", "problem")]
+    assert problems == [*["bad_value"] * 6, "unknown_column", "unknown_key"]
+    store.table("game_details").check_schema()
+
+
+def test_a_table_without_declared_columns_is_edited_by_a_given_key(store):
+    store.replace("nicknames", store.spark.createDataFrame([(1, "one"), (2, "two")], "user_id bigint, name string"))
+    libraries.edit_stored_table(store.spark, store.data_dir, store.store_dir, table="nicknames", key=["user_id"])
+
+    assert rows_of(store.read("nicknames")) == [(1, None), (2, "two")]
+
+
 def test_dead_letters_are_recorded_once_and_released_later(store):
     assert rows_of(run(catalog.record_dead_letters, store)) == [(12, 2, False), (13, 1, True)]
     version = store.table("dead_letters").version()
