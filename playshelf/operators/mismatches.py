@@ -3,41 +3,59 @@
 from pyspark.sql import DataFrame
 
 from playshelf.functions.dates import MICROS_PER_SECOND, period_number
+from playshelf.functions.predicates import SUCCEEDED
 from playshelf.operators.replies import distinct_replies, game_lists
-from playshelf.operators.skew import shuffled
+from playshelf.operators.skew import LookupTable, shuffled
 
 # A refresh asks for the owned games at most this long after the recent ones.
 REFRESH_SECONDS = 10
 
+_DAY = period_number("fetched_at", 86_400)
 
-def _playtimes(replies: DataFrame, side: str) -> DataFrame:
-    games = f"transform(games, g -> struct(g.appid AS game_id, coalesce(g.playtime_forever, 0) AS {side}_minutes))"
+
+def playtimes(replies: DataFrame, endpoint: str) -> DataFrame:
+    """Each delivery of a reply that lists any ``games``, with their ``minutes`` and the ``day`` it was asked on."""
+    games = "transform(games, g -> struct(g.appid AS game_id, coalesce(g.playtime_forever, 0) AS minutes))"
     lists = game_lists(replies).where("games IS NOT NULL")
-    return distinct_replies(lists.selectExpr("response_id", "user_id", "fetched_at", f"{games} AS games")).selectExpr(
-        "user_id",
-        f"response_id AS {side}_response_id",
-        f"unix_micros(fetched_at) AS {side}_at",
-        f"games AS {side}_games",
-        f"{period_number('fetched_at', REFRESH_SECONDS)} AS slot",
-    )
+    return lists.selectExpr(f"'{endpoint}' AS endpoint", "response_id", f"{_DAY} AS day", f"{games} AS games")
 
 
 def pair_replies(recent: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each recent reply beside each owned reply of the same refresh. Works on streams too.
+    """The ids and days of each recent reply and each owned reply of the same refresh. Works on streams too.
 
     They are joined on the user and a time slot, so a watched user's replies meet only their neighbors in time.
     """
-    asked = _playtimes(recent, "recent").selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS slot")
-    pairs = asked.join(_playtimes(owned, "owned"), ["user_id", "slot"])
+
+    def moments(replies: DataFrame, side: str) -> DataFrame:
+        return distinct_replies(replies.where(SUCCEEDED).select("response_id", "user_id", "fetched_at")).selectExpr(
+            "user_id",
+            f"response_id AS {side}_response_id",
+            f"unix_micros(fetched_at) AS {side}_at",
+            f"{_DAY} AS {side}_day",
+            f"{period_number('fetched_at', REFRESH_SECONDS)} AS slot",
+        )
+
+    asked = moments(recent, "recent").selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS slot")
+    pairs = asked.join(moments(owned, "owned"), ["user_id", "slot"])
     return pairs.where(f"owned_at - recent_at BETWEEN 0 AND {REFRESH_SECONDS * MICROS_PER_SECOND}")
 
 
-def disagreements(pairs: DataFrame) -> DataFrame:
-    """The recent games of each pair that the owned reply lacks, or lists with another total playtime."""
-    pair = ["recent_response_id", "owned_response_id"]
+def disagreements(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The recent games of each pair that the owned reply lacks, or lists with another total playtime.
+
+    ``listed`` holds the ``playtimes`` of both endpoints, of which only the pairs' days are read.
+    """
+    days = pairs.selectExpr("explode(array(recent_day, owned_day)) AS day").distinct().collect()
+    listed = listed.where(listed["day"].isin([row.day for row in days]))
+    pair, paired = ["recent_response_id", "owned_response_id"], pairs
+    for side, key in zip(("recent", "owned"), pair):
+        games = listed.where(f"endpoint = '{side}'").selectExpr(f"response_id AS {key}", f"games AS {side}_games")
+        wanted = LookupTable(pairs.select(key).distinct(), [key]).attach(games, "left_semi")
+        paired = paired.join(shuffled(wanted.dropDuplicates([key])), key)
+    owned = paired.selectExpr(*pair, "inline(owned_games) AS (game_id, owned_minutes)")
     return (
-        pairs.selectExpr(*pair, "user_id", "inline(recent_games)")
-        .join(shuffled(pairs.selectExpr(*pair, "inline(owned_games)")), [*pair, "game_id"], "left")
+        paired.selectExpr(*pair, "user_id", "inline(recent_games) AS (game_id, recent_minutes)")
+        .join(shuffled(owned), [*pair, "game_id"], "left")
         .where("NOT recent_minutes <=> owned_minutes")
         .selectExpr(
             *pair,

@@ -1,10 +1,14 @@
-"""Streams that keep the stored library, and recommendations based on it, current."""
+"""Streams that keep the stored library, and recommendations based on it, current.
+
+They find a batch's users in a copy of the library that is laid out by user, and made once per snapshot.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 from playshelf.functions.predicates import REPLY_ORDER
-from playshelf.operators import edits, replies
+from playshelf.operators import replies
+from playshelf.operators.edits import LIBRARY_CELLS
 from playshelf.operators.library import unfinished
 from playshelf.operators.matching import Matching
 from playshelf.operators.recommend import top_scored
@@ -14,6 +18,7 @@ from playshelf.operators.skew import LookupTable
 from playshelf.operators.status_lists import flag_status, list_lines
 from playshelf.plans.texts import texts_of
 from playshelf.schemas import LIBRARY_KEY
+from playshelf.sources.derived import ByUser, TableByUser
 from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 
@@ -33,13 +38,14 @@ def stream_library_upsert(
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "library_upsert")
-    icons = stream.table_at_start("owned_games").selectExpr(*LIBRARY_KEY, "icon_url AS stored_icon")
-    status_files = store.status_files()
+    stored = TableByUser(store.table("owned_games"), stream.version_at_start("owned_games"))
+    status_files = ByUser(store.status_files(), f"{store.store_dir}/status_files/by_user")
 
     def write(games: DataFrame) -> None:
         users = _users_of(games)
-        lines = list_lines(users.attach(status_files, "left_semi"))
-        merged = games.join(users.attach(icons, "left_semi"), list(LIBRARY_KEY), "left").selectExpr(
+        lines = list_lines(status_files.rows_of(users))
+        icons = stored.rows_of(users).selectExpr(*LIBRARY_KEY, "icon_url AS stored_icon")
+        merged = games.join(icons, list(LIBRARY_KEY), "left").selectExpr(
             *LIBRARY_KEY, "newest.*", "coalesce(stored_icon, first_icon) AS icon_url"
         )
         store.table("owned_games").upsert(flag_status(merged, lines))
@@ -62,11 +68,10 @@ def stream_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None
     library, edited = store.table("owned_games"), store.table("edited_keys")
 
     def write(cells: DataFrame) -> None:
-        stored = _users_of(cells).attach(library.read(), "left_semi")
-        edited.upsert(library.upsert(edits.apply_changes(stored, cells, changed_only=True)))
+        stored = TableByUser(library).rows_of(_users_of(cells))
+        edited.upsert(library.upsert(LIBRARY_CELLS.apply_changes(stored, cells, changed_only=True)))
 
-    requests = edits.valid_edits(store.stream("cell_edits"))
-    Stream(store, "cell_edits").run(edits.latest_cells(requests), write)
+    Stream(store, "cell_edits").run(LIBRARY_CELLS.latest(LIBRARY_CELLS.valid(store.stream("cell_edits"))), write)
     return library.read().join(edited.read(), list(LIBRARY_KEY), "left_semi")
 
 
@@ -76,12 +81,12 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, store_dir:
     The seeds come from the user's newest answered reply. One without games clears the list.
     """
     store = Store(spark, data_dir, store_dir)
-    table, library = store.table("recent_recommendations"), store.read("owned_games")
+    table, library = store.table("recent_recommendations"), TableByUser(store.table("owned_games"))
     texts = texts_of(store)
 
     def write(newest: DataFrame) -> None:
         seeds = select_seeds(replies.listed_games(newest, "user_id"), [BY_RECENT])
-        candidates = _users_of(seeds).attach(unfinished(library), "left_semi")
+        candidates = unfinished(library.rows_of(_users_of(seeds)))
         scores = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), texts, [BY_RECENT]).scores()
         table.upsert(top_scored(scores), clear=newest)
 

@@ -32,9 +32,20 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def stream_reply_mismatches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Games on which the two replies of one refresh disagree, whichever lands first. Keeps ``reply_mismatches``."""
+    """Games on which the two replies of one refresh disagree, whichever lands first. Keeps ``reply_mismatches``.
+
+    The stream's state holds ids and times only. The replies' games wait in the table ``reply_playtimes``.
+    """
     store = Store(spark, data_dir, store_dir)
-    table = store.table("reply_mismatches")
-    pairs = mismatches.pair_replies(*(store.stream(f"{name}_responses") for name in ("recent", "owned")))
-    Stream(store, "reply_mismatches").run(pairs, lambda batch: table.upsert(mismatches.disagreements(batch)), "append")
+    table, listed = store.table("reply_mismatches"), store.table("reply_playtimes")
+
+    def write(batch: DataFrame) -> None:
+        listed.append(batch.where("endpoint IS NOT NULL").sortWithinPartitions("day"))
+        table.upsert(mismatches.disagreements(batch.where("endpoint IS NULL"), listed.read()))
+
+    replies = {name: store.stream(f"{name}_responses") for name in ("recent", "owned")}
+    changes = mismatches.pair_replies(**replies)
+    for name, arriving in replies.items():
+        changes = changes.unionByName(mismatches.playtimes(arriving, name), allowMissingColumns=True)
+    Stream(store, "reply_mismatches").run(changes, write, "append")
     return table.read()

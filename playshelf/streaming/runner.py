@@ -29,15 +29,17 @@ class Stream:
         self.store = store
         self.folder = f"{store.store_dir}/streams/{name}"
 
-    def table_at_start(self, name: str) -> DataFrame:
-        """A table as it was when the stream first started, so that a restart doesn't see the stream's own writes."""
-        table, marker = self.store.table(name), f"{self.folder}/{name}.version="
+    def version_at_start(self, name: str) -> int:
+        """A table's version when the stream first started, so that a restart doesn't see the stream's own writes."""
+        marker = f"{self.folder}/{name}.version="
         if recorded := files.glob(self.store.spark, f"{marker}*"):
-            version = int(recorded[0].rpartition("=")[2])
-        else:
-            version = table.version()
-            files.touch(self.store.spark, f"{marker}{version}")
-        return table.read(missing_ok=True, as_of=version)
+            return int(recorded[0].rpartition("=")[2])
+        version = self.store.table(name).version()
+        files.touch(self.store.spark, f"{marker}{version}")
+        return version
+
+    def table_at_start(self, name: str) -> DataFrame:
+        return self.store.table(name).read(missing_ok=True, as_of=self.version_at_start(name))
 
     def run(self, changes: DataFrame, write: Callable[[DataFrame], object], mode: str = "update") -> None:
         """Pass each batch of ``changes`` to ``write``, until caught up or, with an interval, until stopped."""

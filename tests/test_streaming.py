@@ -9,9 +9,11 @@ from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.jobs import JOBS
 from playshelf.operators import mismatches, quality
+from playshelf.operators.skew import LookupTable
+from playshelf.sources.derived import TableByUser
 from playshelf.sources.store import Store
 from playshelf.sources.table import Table
-from playshelf.streaming.runner import Stream
+from playshelf.streaming.runner import STATE_DEFAULTS, Stream
 from tests.support import (
     INPUTS,
     assert_same_rows,
@@ -82,6 +84,9 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
     assert rows_of(store.read("dead_letters")) == [(3,)]
     assert rows_of(store.read("game_details"), "game_id", "name") == [(1, None), (2, "new")]
     assert any((tmp_path / "out" / "streams").rglob("*.changelog")), "the state should be in RocksDB"
+    with configured(spark, STATE_DEFAULTS):
+        state = spark.read.format("statestore").load(f"{store.store_dir}/streams/details_backfill/checkpoint")
+        assert rows_of(state.select("key.game_id")) == [(1,), (2,)]
 
 
 def test_a_running_stream_picks_up_new_files_in_the_callers_session(spark, tmp_path):
@@ -113,7 +118,35 @@ def test_a_gap_of_exactly_thirty_minutes_continues_a_burst(spark):
 def test_replies_pair_up_from_zero_to_ten_seconds(spark):
     recent = [reply(1, 1, games_body(game(7, 30), game(8), game(9)), seconds=9)]
     owned = [reply(n, 1, games_body(game(7, 31), game(9)), seconds) for n, seconds in enumerate([8.999, 9, 19, 19.001])]
-    pairs = mismatches.pair_replies(frame(spark, "recent_responses", recent), frame(spark, "owned_responses", owned))
+    recent, owned = frame(spark, "recent_responses", recent), frame(spark, "owned_responses", owned)
+    listed = mismatches.playtimes(recent, "recent").union(mismatches.playtimes(owned, "owned"))
+    found = mismatches.disagreements(mismatches.pair_replies(recent, owned), listed)
 
     findings = (7, 1, "playtime", 30, 31), (8, 1, "not_owned", 0, None)
-    assert rows_of(mismatches.disagreements(pairs)) == [(1, paired, *found) for paired in (1, 2) for found in findings]
+    assert rows_of(found) == [(1, paired, *finding) for paired in (1, 2) for finding in findings]
+
+
+def test_the_state_that_pairs_replies_holds_numbers_only(spark, tmp_path):
+    store = Store(spark, inputs(tmp_path))
+    pairs = mismatches.pair_replies(store.stream("recent_responses"), store.stream("owned_responses"))
+
+    assert {kind for _, kind in pairs.dtypes} == {"bigint"}
+
+
+def test_one_users_rows_are_read_from_one_bucket_and_the_later_changes(spark, tmp_path):
+    folder = inputs(tmp_path / "in put", owned_games=[holding(user, game) for user in range(200) for game in (1, 2)])
+    table = Store(spark, folder, str(tmp_path / "out")).table("owned_games")
+    seventh = LookupTable(spark.range(7, 8).toDF("user_id"), ["user_id"])
+    TableByUser(table)
+    table.upsert(frame(spark, "owned_games", [holding(7, 2, 30), holding(8, 2, 40)]))
+
+    # The other buckets' files are spoiled on purpose: reading any of them would fail.
+    files = list((tmp_path / "out").glob("owned_games/by_user/*/*/bucket=*/*.parquet"))
+    others = [file for file in files if 7 not in pq.read_table(file)["user_id"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"spoiled")
+
+    assert len(others) == len(files) - 1 > 10
+    assert rows_of(TableByUser(table).rows_of(seventh), "game_id", "playtime_forever") == [(1, 0), (2, 30)]
+    table.replace(frame(spark, "owned_games", [holding(7, 3)]))
+    assert rows_of(TableByUser(table).rows_of(seventh), "game_id") == [(3,)]
