@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.functions.predicates import COMPLETED, UNFINISHED
@@ -10,7 +11,7 @@ from playshelf.operators.catalog import distinct_games, with_release_dates
 from playshelf.operators.library import completed, pick_unplayed, recently_played, unfinished
 from playshelf.operators.matching import GameTexts, Matching
 from playshelf.operators.seeds import BY_RECENT, TASTE, Strategy, for_each_strategy, select_seeds
-from playshelf.operators.skew import lookup, top_n
+from playshelf.operators.skew import LookupTable, lookup, shuffled, top_n
 from playshelf.schemas import LIBRARY_KEY, RANKED_GAMES
 from playshelf.scratch import materialize
 
@@ -20,6 +21,8 @@ EXPLAINING_TERMS = 5
 # With one seed hidden, this many leave the ten that a score needs.
 MIN_SEEDS_TO_EVALUATE = 11
 
+_ROLE = f"CASE WHEN {COMPLETED} THEN 'seed' WHEN {UNFINISHED} THEN 'candidate' END"
+
 
 def score_unfinished(library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy]) -> DataFrame:
     """``Matching.scores`` for every unfinished game of every user, under each strategy."""
@@ -84,16 +87,28 @@ def explain(library: DataFrame, texts: GameTexts, strategy: Strategy) -> DataFra
 
 def users_to_rescore(before: DataFrame, after: DataFrame) -> DataFrame:
     """The users for whom a row of ``after`` adds or removes a completed game or an unfinished one."""
-    role = f"CASE WHEN {COMPLETED} THEN 'seed' WHEN {UNFINISHED} THEN 'candidate' END"
     return (
-        after.selectExpr(*LIBRARY_KEY, f"{role} AS new_role")
-        .join(before.selectExpr(*LIBRARY_KEY, f"{role} AS old_role"), list(LIBRARY_KEY), "left")
+        after.selectExpr(*LIBRARY_KEY, f"{_ROLE} AS new_role")
+        .join(before.selectExpr(*LIBRARY_KEY, f"{_ROLE} AS old_role"), list(LIBRARY_KEY), "left")
         .where("NOT old_role <=> new_role")
         .select("user_id")
         .distinct()
     )
 
 
+def list_bases(library: DataFrame, texts: GameTexts) -> DataFrame:
+    """Per user with an unfinished game, the ``basis`` of the list by completed games: a hash of all it depends on."""
+    contents = "xxhash64(sort_array(arrays_zip(term_ids, counts))) AS contents"
+    described = LookupTable(texts.table.table.selectExpr("game_id", contents), ["game_id"])
+    return (
+        described.attach(library.selectExpr(*LIBRARY_KEY, f"{_ROLE} AS role").where("role IS NOT NULL"), "left")
+        .groupBy("user_id")
+        .agg(*named(basis="bit_xor(xxhash64(game_id, role, contents))", gets_list="bool_or(role = 'candidate')"))
+        .where("gets_list")
+        .drop("gets_list")
+    )
+
+
 def movements(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two versions of the same users' lists, game by game: 'entered', 'left', 'moved' or 'same'."""
     return (
@@ -111,6 +126,34 @@ def movements(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def uptake(offers: DataFrame, stored: DataFrame, fresh: DataFrame, recommenders: Sequence[str]) -> DataFrame:
+    """Per ``recommender``, how many of its offers were then played and finished, against what chance would give.
+
+    Only unfinished games of the ``stored`` library that the ``fresh`` one still has are looked at. Chance is
+    the share of all those games of the same user that were played, or finished.
+    """
+    later = fresh.selectExpr(*LIBRARY_KEY, "playtime_forever AS later", f"int({COMPLETED}) AS finished")
+    observed = materialize(
+        unfinished(stored)
+        .join(shuffled(later), list(LIBRARY_KEY))
+        .selectExpr(*LIBRARY_KEY, "finished", "if(later > playtime_forever, later - playtime_forever, 0) AS gain")
+    )
+    chances = observed.groupBy("user_id").agg(*named(play_rate="avg(int(gain > 0))", finish_rate="avg(finished)"))
+    outcomes = {"offers": "count(*)", "played": "count_if(gain > 0)", "finished": "sum(finished)", "minutes": "sum(gain)"}
+    by_user = offers.join(observed, list(LIBRARY_KEY)).groupBy("recommender", "user_id").agg(*named(**outcomes))
+    totals = (
+        by_user.join(chances, "user_id")
+        .groupBy("recommender")
+        .agg(
+            *named(users="count(*)", **{name: f"sum({name})" for name in outcomes}),
+            *named(expected_played="sum(offers * play_rate)", expected_finished="sum(offers * finish_rate)"),
+        )
+    )
+    everyone = stored.sparkSession.range(1).select(F.explode(F.lit(list(recommenders))).alias("recommender"))
+    lifts = named(play_lift="try_divide(played, expected_played)", finish_lift="try_divide(finished, expected_finished)")
+    return everyone.join(totals, "recommender", "left").fillna(0).select("*", *lifts)
+
+
 def hidden_seeds(library: DataFrame) -> DataFrame:
     """Per user with enough completed games, the one with the highest id, as ``hidden_id``."""
     counts = completed(library).groupBy("user_id").agg(*named(seeds="count(*)", hidden_id="max(game_id)"))

@@ -1,17 +1,24 @@
-"""Jobs that tell each user which of their unfinished games to play next."""
+"""Jobs that tell each user which of their unfinished games to play next.
 
+Jobs that take ``users``, as ids or as a table with ``user_id``, work on those users' games alone.
+"""
+
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.functions.dates import period_number
 from playshelf.operators import recommend
 from playshelf.operators.library import TOP_PLAYTIME_PERCENT, pick_unplayed, with_details
+from playshelf.operators.matching import GameTexts
+from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.seeds import BY_COMPLETED, STRATEGIES, Strategy, by_playtime, strategy_named
-from playshelf.operators.skew import lookup
+from playshelf.operators.skew import LookupTable, lookup
 from playshelf.operators.sync import merge_library
 from playshelf.operators.terms import DESCRIPTION
-from playshelf.plans.libraries import fresh_library
+from playshelf.plans.libraries import fresh_library, refresh_users
 from playshelf.plans.texts import texts_of
 from playshelf.schemas import FLAGS, LIBRARY_KEY
 from playshelf.scratch import concurrently, materialize
@@ -21,55 +28,92 @@ from playshelf.sources.store import Store
 EVALUATED_COLUMNS = (DESCRIPTION, "genre")
 EVALUATED_BOUNDS = ((5, 50), (10, 80))
 
+Users = Iterable[int] | DataFrame | None
+
+
+def _user_table(spark: SparkSession, users: Iterable[int] | DataFrame) -> LookupTable:
+    if not isinstance(users, DataFrame):
+        users = spark.createDataFrame([(user,) for user in users], "user_id bigint")
+    return LookupTable(users.select("user_id").distinct(), ["user_id"])
+
+
+def _library(store: Store, users: Users) -> DataFrame:
+    library = store.read("owned_games")
+    if users is None:
+        return library
+    if isinstance(users, DataFrame):
+        return materialize(_user_table(store.spark, users).attach(library, "left_semi"))
+    return materialize(library.where(library["user_id"].isin(list(users))))
+
+
+def _games_and_texts(store: Store, users: Users, text_column: str = DESCRIPTION) -> tuple[DataFrame, GameTexts]:
+    library = _library(store, users)
+    return library, texts_of(store, text_column, games=None if users is None else library)
+
+
+def _top_ten(store: Store, users: Users, strategy: Strategy, text_column: str = DESCRIPTION) -> DataFrame:
+    return recommend.recommend(*_games_and_texts(store, users, text_column), [strategy]).drop("strategy")
+
 
-def _top_ten(store: Store, strategy: Strategy, text_column: str = DESCRIPTION) -> DataFrame:
-    return recommend.recommend(store.read("owned_games"), texts_of(store, text_column), [strategy]).drop("strategy")
+def _all_lists(library: DataFrame, texts: GameTexts, salt: str) -> DataFrame:
+    lists = recommend.recommend(library, texts, STRATEGIES).unionByName(recommend.unplayed_picks(library, salt))
+    return lists.join(library, list(LIBRARY_KEY))
 
 
-def recommend_by_completed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def recommend_by_completed(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, users: Users = None
+) -> DataFrame:
     """Each user's ten unfinished games whose descriptions are closest to the games they completed."""
-    return _top_ten(Store(spark, data_dir, store_dir), BY_COMPLETED)
+    return _top_ten(Store(spark, data_dir, store_dir), users, BY_COMPLETED)
 
 
 def recommend_by_playtime(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, percent: int = TOP_PLAYTIME_PERCENT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    percent: int = TOP_PLAYTIME_PERCENT,
+    users: Users = None,
 ) -> DataFrame:
     """Each user's ten unfinished games whose descriptions are closest to their most-played games."""
-    return _top_ten(Store(spark, data_dir, store_dir), by_playtime(percent))
+    return _top_ten(Store(spark, data_dir, store_dir), users, by_playtime(percent))
 
 
 def recommend_by_recent(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, salt: str = ""
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, salt: str = "", users: Users = None
 ) -> DataFrame:
     """Each user's ten unfinished games closest to what they played lately, or else one unplayed game."""
-    store = Store(spark, data_dir, store_dir)
-    return recommend.recommend_recent_or_unplayed(store.read("owned_games"), texts_of(store), salt)
+    return recommend.recommend_recent_or_unplayed(*_games_and_texts(Store(spark, data_dir, store_dir), users), salt)
 
 
-def recommend_genre_by_completed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def recommend_genre_by_completed(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, users: Users = None
+) -> DataFrame:
     """Each user's ten unfinished games whose genres are closest to the games they completed."""
-    return _top_ten(Store(spark, data_dir, store_dir), BY_COMPLETED, "genre")
+    return _top_ten(Store(spark, data_dir, store_dir), users, BY_COMPLETED, "genre")
 
 
 def recommend_genre_by_playtime(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, percent: int = 10
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, percent: int = 10, users: Users = None
 ) -> DataFrame:
     """Each user's ten unfinished games whose genres are closest to the tenth of their games they played most."""
-    return _top_ten(Store(spark, data_dir, store_dir), by_playtime(percent), "genre")
+    return _top_ten(Store(spark, data_dir, store_dir), users, by_playtime(percent), "genre")
 
 
-def recommend_by_release_date(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def recommend_by_release_date(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, users: Users = None
+) -> DataFrame:
     """Each user's ten oldest and ten newest unfinished games."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.by_release_date(store.read("owned_games"), store.read("game_details"))
+    return recommend.by_release_date(_library(store, users), store.read("game_details"))
 
 
 def pick_never_played(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, salt: str = ""
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, salt: str = "", users: Users = None
 ) -> DataFrame:
     """One unfinished game per user with its details: a random unplayed one, else the least played."""
     store = Store(spark, data_dir, store_dir)
-    picks = pick_unplayed(store.read("owned_games"), salt)
+    picks = pick_unplayed(_library(store, users), salt)
     return with_details(picks, store.read("game_details"), "genre", "short_description").drop("has_details")
 
 
@@ -83,52 +127,104 @@ def recommend_all(
 ) -> DataFrame:
     """The recommendation run: all three strategies and the unplayed pick. Replaces ``recommendations``."""
     store = Store(spark, data_dir, store_dir)
-    library = store.read("owned_games")
-    lists = recommend.recommend(library, texts_of(store, stop_words=stop_words), STRATEGIES)
-    with_names = lists.unionByName(recommend.unplayed_picks(library, salt)).join(library, list(LIBRARY_KEY))
-    return store.replace(
-        "recommendations", with_names.select("user_id", "strategy", "rank", "game_id", "name", "similar_to", "score")
-    )
+    lists = _all_lists(store.read("owned_games"), texts_of(store, stop_words=stop_words), salt)
+    return store.replace("recommendations", lists)
 
 
-def recommend_blended(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """One shortlist per user out of the playtime, completed and recent recommendations."""
+def run_for_users(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    users: Users = None,
+    stop_words: DataFrame | None = None,
+    salt: str = "",
+    icon_base: str = ICON_BASE,
+) -> DataFrame:
+    """The whole run for some users: refresh their libraries, fill in their games' details, and recommend.
+
+    Without ``users`` it takes those whose library was asked for on the latest day (UTC) of ``owned_responses``.
+    Only their rows in ``owned_games`` and ``recommendations`` change. Those without a usable reply keep their
+    library and are written to ``users_not_refreshed``. Returns their recommendations, with ``refreshed``.
+    """
     store = Store(spark, data_dir, store_dir)
-    return recommend.blend(recommend.recommend(store.read("owned_games"), texts_of(store), STRATEGIES))
+    chosen = _user_table(spark, _latest_askers(store) if users is None else users)
+    library = refresh_users(store, chosen, icon_base)
+    lists = _all_lists(library, texts_of(store, stop_words=stop_words, games=library), salt)
+    written = store.table("recommendations").upsert(lists, clear=chosen.table)
+    return written.join(library.select("user_id", "refreshed").distinct(), "user_id")
+
+
+def _latest_askers(store: Store) -> DataFrame:
+    asked = store.table("owned_responses").read().selectExpr("user_id", f"{period_number('fetched_at', 86_400)} AS day")
+    return asked.where(asked["day"] == asked.selectExpr("max(day)").first()[0])
+
+
+def recommend_blended(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, users: Users = None
+) -> DataFrame:
+    """One shortlist per user out of the playtime, completed and recent recommendations."""
+    return recommend.blend(recommend.recommend(*_games_and_texts(Store(spark, data_dir, store_dir), users), STRATEGIES))
 
 
 def explain_recommendations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strategy: str = "completed"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strategy: str = "completed", users: Users = None
 ) -> DataFrame:
     """The five words and phrases that earn each recommendation most of its score."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.explain(store.read("owned_games"), texts_of(store), strategy_named(strategy))
+    return recommend.explain(*_games_and_texts(store, users), strategy_named(strategy))
 
 
 def recommend_after_sync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rescore the users whose completed or unfinished games the pending sync changes, and show what moved.
 
-    Run it before ``upsert_library``, whose merge it looks ahead to. Only those users' rows in
-    ``completed_recommendations`` are replaced; the first run fills that table for everyone.
+    Run it before ``upsert_library``, whose merge it looks ahead to. Each list in ``completed_recommendations`` is
+    stored with a hash of the games and texts behind it. So it is also redone if another job has changed those,
+    and a rerun returns the same rows. All other lists stay.
     """
     store = Store(spark, data_dir, store_dir)
     before, table = store.read("owned_games"), store.table("completed_recommendations")
-    texts = texts_of(store)
+    texts, stored = texts_of(store), table.read()
     after = materialize(merge_library(before, fresh_library(store)).select(*LIBRARY_KEY, "playtime_forever", *FLAGS))
-    affected = materialize(recommend.users_to_rescore(before, after))
+    affected = LookupTable(recommend.users_to_rescore(before, after), ["user_id"])
+    version = ["user_id", "basis"]
+    known = materialize(stored.select(*version).distinct())
+
+    def rescored(library: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The bases of the library's lists, and those of the lists that aren't stored."""
+        bases = materialize(recommend.list_bases(library, texts))
+        missing = LookupTable(bases.join(known, version, "left_anti"), ["user_id"])
+        lists = recommend.recommend(missing.attach(library, "left_semi"), texts, [BY_COMPLETED]).drop("strategy")
+        return bases, missing.attach(lists)
+
+    (old_bases, old), (new_bases, new) = concurrently(
+        spark, lambda: rescored(affected.attach(before, "left_semi")), lambda: rescored(after)
+    )
+    table.upsert(new, clear=known.join(new_bases, version, "left_anti"))
+    old = old.unionByName(stored.join(old_bases, version, "left_semi"))
+    return recommend.movements(old, affected.attach(table.read(), "left_semi"))
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return lookup(rows, affected, ["user_id"], "left_semi")
 
-    def lists(library: DataFrame) -> DataFrame:
-        return recommend.recommend(library, texts, [BY_COMPLETED])
+def recommendation_uptake(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whether people went on to play and complete what each recommender offered, more than their other games.
 
-    old, new = concurrently(
-        spark,
-        lambda: table.read() if table.has_snapshot() else table.replace(lists(before)),
-        lambda: materialize(lists(of_affected(after))),
-    )
-    return recommend.movements(of_affected(old), table.upsert(new, clear=affected))
+    Offers are made from the stored library, and the newest replies and status lists tell what happened since.
+    """
+    store = Store(spark, data_dir, store_dir)
+    library = store.read("owned_games")
+    compared = {
+        "recommend_by_": (DESCRIPTION, STRATEGIES),
+        "recommend_genre_by_": ("genre", (by_playtime(10), BY_COMPLETED)),
+    }
+
+    def offers(prefix: str) -> DataFrame:
+        text_column, strategies = compared[prefix]
+        lists = recommend.recommend(library, texts_of(store, text_column), strategies)
+        return lists.where("score > 0").selectExpr(*LIBRARY_KEY, f"'{prefix}' || strategy AS recommender")
+
+    offered = reduce(DataFrame.unionByName, concurrently(spark, *(partial(offers, prefix) for prefix in compared)))
+    names = [prefix + strategy.name for prefix, (_, strategies) in compared.items() for strategy in strategies]
+    return recommend.uptake(offered, library, fresh_library(store), names)
 
 
 def evaluate_recommenders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

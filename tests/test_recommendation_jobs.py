@@ -8,7 +8,7 @@ from playshelf.expected import expected_sql
 from playshelf.operators.library import pick_unplayed
 from playshelf.plans import libraries, recommendations
 from playshelf.sources.store import Store
-from tests.support import assert_same_rows, frame, holding, rows_of, run_sql
+from tests.support import assert_same_rows, frame, game, games_body, holding, inputs, land, reply, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +71,61 @@ def test_the_full_run_holds_all_strategies_and_the_picks(spark, folder, picks, r
     )
 
 
-def test_rescoring_affected_users_equals_a_full_run_after_the_sync(spark, sample_data, tmp_path):
-    locations = str(sample_data / "sf0.001"), str(tmp_path)
-    recommendations.recommend_after_sync(spark, *locations)
-    libraries.upsert_library(spark, *locations)
+def test_rescoring_equals_a_full_run_whatever_other_jobs_did_in_between(spark, sample_data, tmp_path):
+    locations = spark, str(sample_data / "sf0.001"), str(tmp_path)
+    store = Store(*locations)
+    first = rows_of(recommendations.recommend_after_sync(*locations))
 
-    stored = Store(spark, *locations).read("completed_recommendations")
-    assert_same_rows(stored, recommendations.recommend_by_completed(spark, *locations))
+    assert first and rows_of(recommendations.recommend_after_sync(*locations)) == first
+    assert len(list(tmp_path.glob("game_terms/*/*"))) == 1
+
+    libraries.upsert_library(*locations)
+    libraries.apply_cell_edits(*locations)
+    store.replace("game_details", store.read("game_details").where("xxhash64(game_id) % 5 != 0"))
+    recommendations.recommend_after_sync(*locations)
+    libraries.upsert_library(*locations)
+
+    for name in ("owned_games", "game_details", "stop_words"):
+        land(tmp_path / "now", name, store.read(name).toArrow())
+    expected = run_sql(inputs(tmp_path / "now"), expected_sql("recommend_by_completed"))
+    assert_same_rows(store.read("completed_recommendations").drop("basis"), expected)
+
+
+def test_a_recommender_can_serve_a_few_users(spark, folder, ranked):
+    lists = [row[:5] for row in ranked if row[5] == "completed"]
+    users = [next(row[0] for row in lists if row[4]), lists[-1][0], -1]
+
+    assert_same_rows(
+        recommendations.recommend_by_completed(spark, folder, users=users), [row for row in lists if row[0] in users]
+    )
+
+
+def test_a_run_for_some_users_equals_the_full_run_and_leaves_the_others_alone(spark, folder, tmp_path):
+    full, part = (Store(spark, folder, str(tmp_path / name)) for name in ("full", "part"))
+    refreshed = dict(rows_of(libraries.refresh_libraries(spark, folder, full.store_dir), "user_id", "refreshed"))
+    everyone = rows_of(recommendations.recommend_all(spark, folder, full.store_dir, salt="s"))
+    users, library = [*list(refreshed)[::3], -1, -1], rows_of(part.read("owned_games"))
+    earlier = [(user, "recent", 1, 5, None, "", 0.5) for user in (-2, -1, users[0])]
+    part.replace("recommendations", spark.createDataFrame(earlier, part.read("recommendations").schema))
+
+    own = [row for row in everyone if row[0] in users]
+    for _ in range(2):
+        result = recommendations.run_for_users(spark, folder, part.store_dir, users=users, salt="s")
+        assert_same_rows(result, [(*row, refreshed[row[0]]) for row in own])
+    assert_same_rows(part.read("recommendations"), [earlier[0], *own])
+    assert_same_rows(
+        part.read("owned_games"),
+        [row for row in library if row[0] not in users] + [r for r in rows_of(full.read("owned_games")) if r[0] in users],
+    )
+    assert {user for user, in rows_of(part.read("users_not_refreshed"), "user_id")} == {
+        user for user in users if not refreshed.get(user)
+    }
+    assert part.table("game_details").version() == 1
+
+
+def test_without_names_the_run_is_for_the_users_of_the_latest_day(spark, tmp_path):
+    asked = [reply(1, 1, games_body(game(5)), -1), reply(2, 2, games_body(game(6))), reply(3, 3, None, 86_399, 500)]
+    folder = inputs(tmp_path, owned_responses=asked, owned_games=[holding(3, 7), holding(4, 8)])
+    picks = recommendations.run_for_users(spark, folder).where("strategy = 'never_played'")
+
+    assert rows_of(picks, "user_id", "game_id", "refreshed") == [(2, 6, True), (3, 7, False)]
