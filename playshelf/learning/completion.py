@@ -17,8 +17,8 @@ _STARTED = f"({PLAYED} AND broken = 0 AND endless = 0)"
 
 def _completion_odds(side: str) -> str:
     """SQL for the smoothed log-odds among a user's or game's training examples, without the row itself."""
-    wins = f"{side}_completed - if(held_out, 0, completed)"
-    losses = f"{side}_examples - {side}_completed - if(held_out, 0, 1 - completed)"
+    wins = f"{side}_completed - if(trains, completed, 0)"
+    losses = f"{side}_examples - {side}_completed - if(trains, 1 - completed, 0)"
     return f"ln(({wins} + 1) / ({losses} + 1))"
 
 
@@ -55,23 +55,26 @@ def _statistics(side: str, trains: str) -> list[Column]:
 def training_examples(library: DataFrame, catalog: DataFrame) -> DataFrame:
     """The started, finishable games of users who keep a completed list, with ``held_out`` and the features.
 
-    No feature depends on a held-out label or on the row's own.
+    An example ``trains`` the model if it isn't held out, and its user has completed a game that isn't either.
+    Neither that nor any feature depends on a held-out label, and no feature depends on the row's own.
     """
     rows = library.selectExpr("*", f"{held_out('user_id', 'game_id')} AS held_out")
-    users = rows.groupBy("user_id").agg(*_statistics("user", "NOT held_out"), *named(keeps_list="max(completed) = 1"))
+    lists = named(keeps_list="max(completed) = 1", shows_list="bool_or(completed = 1 AND NOT held_out)")
+    users = rows.groupBy("user_id").agg(*_statistics("user", "NOT held_out"), *lists)
     started = lookup(rows.where(_STARTED), users.where("keeps_list"), ["user_id"], "left")
+    started = started.selectExpr("*", "shows_list AND NOT held_out AS trains")
     games = (
         started.groupBy("game_id")
-        .agg(*_statistics("game", "keeps_list AND NOT held_out"))
+        .agg(*_statistics("game", "trains"))
         .join(distinct_games(catalog, "is_free", "metacritic_score"), "game_id", "left")
     )
     examples = lookup(started.where("keeps_list"), games, ["game_id"])
-    return examples.select("user_id", "game_id", "completed", "held_out", *named(**FEATURES))
+    return examples.select("user_id", "game_id", "completed", "held_out", "trains", *named(**FEATURES))
 
 
 def fit(examples: DataFrame) -> PipelineModel | None:
-    """The model of the examples that aren't held out; None if there are none."""
-    training = examples.where("NOT held_out")
+    """The model of the examples that train it; None if there are none."""
+    training = examples.where("trains")
     if training.isEmpty():
         return None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

@@ -1,40 +1,39 @@
 """Latent tastes from playtime, by implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008)."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.functions import named
 from playshelf.kernels.factors import best_games
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import LookupTable, fan_out, lookup, rank_within, task_count, top_n
+from playshelf.operators.skew import LookupTable, lookup, rank_across_tasks, rank_within, task_count, top_n
 from playshelf.scratch import concurrently, materialize, materialize_measured
 
 _NORM = "sqrt(aggregate(factors, 0D, (sum, x) -> sum + double(x) * x))"
+_TASTE_NORM = _NORM.replace("factors", "slice(factors, 1, size(factors) - 1)")
 _ANY_SCORE = "-3e38F"
 
 # How much a game's popularity counts beside the learned tastes. Most users have played too few games
 # for factorization alone to beat a list of the most popular ones.
 POPULARITY_WEIGHT = 2.0
 
-# ALS sends factors between all pairs of its blocks, so few users get few blocks.
-USERS_PER_BLOCK = 3_000
+# ALS sends factors between all pairs of its blocks, and draws its starting point block by block.
+BLOCKS = 8
 
 # Factors are far shorter than descriptions, so a tile takes this many times more of them.
 _TILE_SCALE = 8
 
 
 def _numbered(plays: DataFrame, key: str) -> LookupTable:
-    """The distinct ids with their number of ``plays`` and a 32-bit ``id`` for ALS. Tasks number in turns."""
-    position = f"monotonically_increasing_id() % {2**33}"
-    number = f"int({position} * {task_count(plays)} + spark_partition_id())"
-    counts = plays.groupBy(key).agg(*named(plays="count(*)"))
-    return LookupTable(fan_out(counts, key).sortWithinPartitions(key).selectExpr("*", f"{number} AS id"), [key])
+    """The distinct ids with their number of ``plays``, and their place in sorted order as a 32-bit ``id`` for ALS."""
+    counts = materialize(plays.groupBy(key).agg(*named(plays="count(*)", everyone="0")))
+    return LookupTable(rank_across_tasks(counts, ["everyone"], [F.col(key)]).selectExpr(key, "plays", "int(rank) id"), [key])
 
 
 def learn_factors(
-    plays: DataFrame, rank: int = 16, iterations: int = 5, regularization: float = 0.1
+    plays: DataFrame, rank: int = 16, iterations: int = 5, regularization: float = 0.1, blocks: int = BLOCKS
 ) -> tuple[DataFrame, DataFrame]:
     """The ``factors`` of each user and of each game. Confidence in a play grows with the log of its hours.
 
@@ -47,7 +46,6 @@ def learn_factors(
         return tuple(ids.table.selectExpr(*ids.keys, "array(0F) AS factors") for ids in (users, games))
 
     ratings = games.attach(users.attach(plays).selectExpr("id AS player", "game_id", "playtime_forever"))
-    blocks = min(users.rows // USERS_PER_BLOCK + 1, task_count(plays))
     model = ALS(
         userCol="player",
         itemCol="id",
@@ -73,7 +71,7 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
     """Each user's ``n`` games with the highest inner product, leaving out the user's ``plays``. Exact.
 
     Games are put in blocks by falling norm. The first block gives every user a score to beat, and a
-    later block is searched only for the users whose norm times its longest norm could reach that.
+    later block is searched only for the users who could reach that score in it.
     """
     block_rows = _TILE_SCALE * settings.TILE_ROWS.of(games)
     one_group = games.selectExpr("*", f"{_NORM} AS norm", "size(factors) AS width")
@@ -114,17 +112,38 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
 
 def _later_blocks(users: DataFrame, games: DataFrame, last_block: int) -> DataFrame:
     """Each user with every ``block`` after the first whose games could reach the user's ``floor``."""
-    # Norms are read off at blocks 1, 2, 4 and so on, which keeps their list short.
+    # The games from blocks 1, 2, 4 and so on to the end are each summed up by one bound, which keeps their list short.
     starts = [2**power for power in range(last_block.bit_length())]
-    norms = games.selectExpr(*(f"max(if(block = {start}, norm, 0))" for start in starts)).first()
-    reach = " ".join(f"WHEN {norm}D * norm * 1.0001 < floor THEN {start - 1}" for start, norm in zip(starts, norms))
+    cells = games.where("block > 0").selectExpr(
+        "length(bin(block)) - 1 AS power", f"{_TASTE_NORM} AS taste", "posexplode(factors) AS (place, x)"
+    )
+    extents = cells.groupBy("power", "place").agg(*named(low="min(x)", high="max(x)", taste="max(taste)")).collect()
+    reach = " ".join(
+        f"WHEN {_score_bound([row for row in extents if row.power >= power])} < floor THEN {start - 1}"
+        for power, start in enumerate(starts)
+    )
     return (
-        users.selectExpr("user_id", "factors", f"{_NORM} AS norm", f"coalesce(floor, {_ANY_SCORE}) AS floor")
-        .selectExpr("* EXCEPT (norm)", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
+        users.selectExpr("user_id", "factors", f"{_TASTE_NORM} AS taste", f"coalesce(floor, {_ANY_SCORE}) AS floor")
+        .selectExpr("* EXCEPT (taste)", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
         .where("block > 0")
     )
 
 
+def _score_bound(extents: list[Row]) -> str:
+    """SQL for a score that a user can't exceed with games whose factors lie within these extents.
+
+    Each factor adds at most its product with the extreme on the user's side, which bounds by direction. The
+    factors before the last, the popularity, also add at most the product of their lengths.
+    """
+    terms, largest = [], max(max(-row.low, row.high) for row in extents)
+    for place in sorted({row.place for row in extents}):
+        own = [row for row in extents if row.place == place]
+        high, low = max(row.high for row in own), min(row.low for row in own)
+        terms.append(f"factors[{place}] * if(factors[{place}] > 0, {high}D, {low}D)")
+    tastes = f"least({' + '.join(['0', *terms[:-1]])}, taste * {max(row.taste for row in extents)}D)"
+    return f"{tastes} + {terms[-1]} + {1e-4 * largest}D * (taste + abs(factors[{len(terms) - 1}]))"
+
+
 def held_out_hits(suggestions: DataFrame, held_out_plays: DataFrame) -> DataFrame:
     """One row: how many plays were ``held_out``, and how many of them are ``hits`` among the suggestions."""
     matched = held_out_plays.join(suggestions, ["user_id", "game_id"], "left")

@@ -2,52 +2,47 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import LookupTable
+from playshelf.operators.skew import LookupTable, fan_out
 
-# The model's size is this many words times the number of topics, whatever the catalog's.
-VOCABULARY_SIZE = 4_096
-
-# Each update of online LDA learns from about this many descriptions, freshly drawn from all of them.
-MINI_BATCH = 2_048
+# Every word counts, under one of this many hashes. The model's size is that times the number of topics.
+HASHED_WORDS = 2**15
 
 THEME_WORDS = 5
 
 
-def fit(documents: DataFrame, topics: int, updates: int = 20) -> PipelineModel | None:
-    """A model from ``tokens`` to a ``mix`` of topics; None if no word tells games apart."""
-    games = documents.count()
-    if games < 2:
-        return None
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, maxDF=0.5)
-    counter = counter.fit(documents)
-    if not counter.vocabulary:
+def fit(documents: DataFrame, topics: int, passes: int = 15) -> PipelineModel | None:
+    """A model from ``tokens`` to a ``mix`` of topics; None without any word. Each update reads the whole catalog."""
+    described = documents.where("size(tokens) > 0")
+    if described.isEmpty():
         return None
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS)
     allocation = LDA(
         k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, MINI_BATCH / games),
-        learningOffset=1.0,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
+        topicConcentration=0.01,
         topicDistributionCol="mix",
         seed=RANDOM_SEED,
     )
-    return PipelineModel([counter, allocation.fit(counter.transform(documents))])
+    return PipelineModel([hasher, allocation.fit(hasher.transform(fan_out(described, "game_id")))])
 
 
 def shares(model: PipelineModel | None, documents: DataFrame, library: DataFrame) -> DataFrame:
     """The ``share`` of each ``topic``, named by its top words as ``theme``, in every 'game' and every 'user'.
 
-    A game needs a known word to have a mix. A user's mix is the mean over the user's games that have one.
+    Every game with a word has a mix. A user's mix is the mean over the user's games that have one.
     """
     if model is None:
         return documents.limit(0).select(*named(subject="''", id="game_id", topic="0", theme="''", share="0D"))
-    themes = _themes(model)
+    themes = _themes(model, documents)
     mixes = model.transform(documents).select("game_id", vector_to_array("mix").alias("mix"))
     games = LookupTable(mixes, ["game_id"], f"{8 * len(themes)}")
     means = ", ".join(f"avg(mix[{topic}])" for topic in range(len(themes)))
@@ -61,7 +56,17 @@ def shares(model: PipelineModel | None, documents: DataFrame, library: DataFrame
     )
 
 
-def _themes(model: PipelineModel) -> list[str]:
-    counter, allocation = model.stages
-    vocabulary, described = counter.vocabulary, sorted(allocation.describeTopics(THEME_WORDS).collect())
-    return [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+def _themes(model: PipelineModel, documents: DataFrame) -> list[str]:
+    """Each topic's heaviest hashes, spelled by the commonest word that has each."""
+    hasher, allocation = model.stages
+    heaviest = [topic.termIndices for topic in sorted(allocation.describeTopics(THEME_WORDS).collect())]
+    counts = documents.selectExpr("explode(tokens) AS word").groupBy("word").count()
+    hashed = hasher.transform(counts.selectExpr("*", "array(word) AS tokens"))
+    words = (
+        hashed.withColumn("index", F.unwrap_udt("features")["indices"][0])
+        .where(F.col("index").isin([index for indices in heaviest for index in indices]))
+        .groupBy("index")
+        .agg(*named(word="min_by(word, struct(-count, word))"))
+    )
+    words = dict(words.collect())
+    return [", ".join(words[index] for index in indices if index in words) for indices in heaviest]

@@ -1,79 +1,79 @@
-"""Recommendations by meaning: games are close if their words are used alike, even if they share none."""
+"""Recommendations by meaning: games are close if their words are used alike, even if they share none.
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+Word vectors come from latent semantic analysis (Deerwester et al., 1990). The leading singular vectors of the
+catalog's TF-IDF matrix are found by subspace iteration, in which each product is a join and a sum. The vectors
+stay in a table, so every word has one, however rare, and nothing depends on how the work is divided.
+"""
+
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from playshelf.functions import named
+from playshelf.kernels.linear import gram_cells, multiplied
 from playshelf.learning import RANDOM_SEED
+from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.library import completed, unfinished
-from playshelf.operators.skew import LookupTable, lookup, shuffled, task_count, top_n
-from playshelf.scratch import materialize_measured
-
-# A word gets a vector if it makes up one in this many tokens, so at most this many words do.
-MAX_VOCABULARY = 250_000
-MIN_OCCURRENCES = 5
-
-# A catalog with fewer tokens than this is read several times, but no more than MAX_PASSES.
-TRAINING_TOKENS = 1_000_000
-MAX_PASSES = 8
-
-# Tasks learn apart and are then averaged, which blurs the vectors if each sees too little.
-TOKENS_PER_TASK = 50_000
-
-
-def fit(documents: DataFrame, dimensions: int = 32) -> Word2VecModel | None:
-    """Word vectors learned from all descriptions; None if no word occurs often enough."""
-    counts = documents.selectExpr("explode(tokens) AS word").groupBy("word").count()
-    tokens, commonest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    min_count = max(MIN_OCCURRENCES, tokens // MAX_VOCABULARY + 1)
-    if commonest < min_count:
-        return None
-    return Word2Vec(
-        inputCol="tokens",
-        outputCol="vector",
-        vectorSize=dimensions,
-        minCount=min_count,
-        maxIter=min(TRAINING_TOKENS // tokens + 1, MAX_PASSES),
-        stepSize=0.05,
-        numPartitions=min(tokens // TOKENS_PER_TASK + 1, task_count(documents)),
-        seed=RANDOM_SEED,
-    ).fit(documents)
+from playshelf.operators.skew import LookupTable, lookup, shuffled, top_n
+from playshelf.scratch import materialize
 
 
-def _dot(one: str, other: str, dimensions: int) -> str:
-    return " + ".join(f"{one}[{i}] * {other}[{i}]" for i in range(dimensions))
+def word_weights(documents: DataFrame) -> DataFrame:
+    """The TF-IDF matrix of all words in all descriptions."""
+    return materialize(catalog_weights(documents, max_df_percent=100).drop("df"))
 
 
-def _unit_length(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
-    """The rows whose ``vector`` isn't zero, with that vector scaled to length 1."""
-    measured = vectors.selectExpr("*", f"explode(array(sqrt({_dot('vector', 'vector', dimensions)}))) AS norm")
-    return measured.where("norm > 1e-9").selectExpr(key, "transform(vector, x -> x / norm) AS vector")
+def fit(weights: DataFrame, dimensions: int = 32, iterations: int = 2) -> DataFrame:
+    """A ``vector`` for every ``word``, in which each direction is as long as it is strong in the catalog."""
+    start = f"transform(sequence(1, {dimensions:d}), i -> xxhash64(game_id, i, {RANDOM_SEED}) / pow(2, 63)) AS vector"
+    games = weights.select("game_id").distinct().selectExpr("game_id", start)
+    for _ in range(iterations):
+        words = _product(weights, _orthonormal(games, dimensions), "word", dimensions)
+        games = _product(weights, words, "game_id", dimensions)
+    return _product(weights, _orthonormal(games, dimensions), "word", dimensions)
 
 
-def game_vectors(model: Word2VecModel, documents: DataFrame) -> DataFrame:
-    """Each game's mean word vector, less the catalog's mean, which is the store talk that all share."""
-    dimensions = model.getVectorSize()
-    means = model.transform(documents).select("game_id", vector_to_array("vector").alias("vector"))
-    means, measured = materialize_measured(
-        _unit_length(means, "game_id", dimensions),
-        center=f"array({', '.join(f'coalesce(avg(vector[{i}]), 0)' for i in range(dimensions))})",
-    )
-    center = ", ".join(f"{value}D" for value in measured["center"])
-    centered = means.selectExpr("game_id", f"zip_with(vector, array({center}), (x, mean) -> x - mean) AS vector")
-    return _unit_length(centered, "game_id", dimensions)
-
+def recommend(words: DataFrame, weights: DataFrame, library: DataFrame, dimensions: int = 32, n: int = 10) -> DataFrame:
+    """Each user's ``n`` unfinished games with the highest cosine to the mean of the user's completed games.
 
-def recommend(model: Word2VecModel | None, library: DataFrame, documents: DataFrame, n: int = 10) -> DataFrame:
-    """Each user's ``n`` unfinished games with the highest cosine to the mean of the user's completed games."""
-    if model is None:
-        return library.limit(0).selectExpr("user_id", "1 AS rank", "game_id", "0D AS score")
-    dimensions = model.getVectorSize()
-    games = LookupTable(game_vectors(model, documents), ["game_id"], f"{8 * dimensions}")
+    A game's vector is the weighted sum of its words' vectors, so every game with a word takes part.
+    """
+    vectors = _unit_length(_product(weights, words, "game_id", dimensions), dimensions)
+    games = LookupTable(vectors, ["game_id"], f"{8 * dimensions}")
     total = ", ".join(f"sum(vector[{i}])" for i in range(dimensions))
     sums = games.attach(completed(library)).groupBy("user_id").agg(*named(vector=f"array({total})"))
-    tastes = _unit_length(sums, "user_id", dimensions).withColumnRenamed("vector", "taste")
+    tastes = _unit_length(sums, dimensions).withColumnRenamed("vector", "taste")
     scores = games.attach(lookup(unfinished(library), shuffled(tastes), ["user_id"])).selectExpr(
         "user_id", "game_id", f"round({_dot('taste', 'vector', dimensions)}, 6) AS score"
     )
     return top_n(scores, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
+
+
+def _product(weights: DataFrame, vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """Per ``key``, a word or a game, the weighted sum of the ``vectors`` of its games or words."""
+    total = ", ".join(f"sum(weight * vector[{i}])" for i in range(dimensions))
+    table = LookupTable(vectors, vectors.columns[:1], f"{8 * dimensions} + octet_length(string({vectors.columns[0]}))")
+    return table.attach(weights).groupBy(key).agg(*named(vector=f"array({total})"))
+
+
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The nearest matrix with orthonormal columns. Directions that the rows don't span stay zero."""
+    vectors, gram = materialize(vectors), np.zeros(dimensions**2)
+    parts = vectors.select("vector").mapInArrow(partial(gram_cells, width=dimensions), "cell bigint, value double")
+    for cell, value in parts.groupBy("cell").sum("value").collect():
+        gram[cell] = value
+    strengths, basis = np.linalg.eigh(gram.reshape(dimensions, dimensions))
+    spanned = strengths > 1e-13 * strengths[-1]
+    square = basis[:, spanned] / np.sqrt(strengths[spanned]) @ basis[:, spanned].T
+    return vectors.mapInArrow(partial(multiplied, square=square), vectors.schema)
+
+
+def _dot(one: str, other: str, dimensions: int) -> str:
+    return " + ".join(f"{one}[{i}] * {other}[{i}]" for i in range(dimensions))
+
+
+def _unit_length(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The rows with their ``vector`` scaled to length 1. A zero vector stays as it is."""
+    measured = vectors.selectExpr("*", f"explode(array(sqrt({_dot('vector', 'vector', dimensions)}))) AS norm")
+    return measured.selectExpr(vectors.columns[0], "transform(vector, x -> if(norm > 0, x / norm, 0)) AS vector")

@@ -7,17 +7,17 @@ from playshelf.operators.skew import LookupTable, fan_out
 from playshelf.scratch import materialize_measured
 
 
-def catalog_weights(documents: DataFrame) -> DataFrame:
+def catalog_weights(documents: DataFrame, max_df_percent: int = 50) -> DataFrame:
     """Each game's unit-length vector: a ``weight`` per ``word``, with the number of games that use it as ``df``.
 
-    Words in more than half of all games are left out.
+    Words in more than ``max_df_percent`` of all games are left out.
     """
     documents, measured = materialize_measured(documents, games="count(*)")
     frequencies = (
         documents.selectExpr("explode(array_distinct(tokens)) AS word")
         .groupBy("word")
         .agg(*named(df="count(*)"))
-        .where(f"2 * df <= {measured['games']}")
+        .where(f"100 * df <= {measured['games'] * max_df_percent:d}")
     )
     counts = (
         fan_out(documents, "game_id")

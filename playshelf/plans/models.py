@@ -13,15 +13,19 @@ from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
 
-def learn_play_preferences(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def learn_play_preferences(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, blocks: int = preferences.BLOCKS
+) -> DataFrame:
     """Ten more games for each player, from tastes learned out of everyone's playtime.
 
     Replaces ``user_factors`` and ``game_factors``, and reports on held-out plays in ``preference_quality``.
+    Users and games are fitted in so many ``blocks``, which should hold a few million ids each at most. That
+    number also seeds the fit, so it is an option and never follows from the session or the data.
     """
     store = Store(spark, data_dir, store_dir)
     library, is_held_out = store.read("owned_games"), held_out(*LIBRARY_KEY)
     training = library.where(f"{PLAYED} AND NOT {is_held_out}")
-    users, games = preferences.learn_factors(training)
+    users, games = preferences.learn_factors(training, blocks=blocks)
     saved = concurrently(
         spark, lambda: store.replace("user_factors", users), lambda: store.replace("game_factors", games)
     )
@@ -115,13 +119,8 @@ def description_topics(
 
 
 def recommend_by_word_vectors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each user's ten unfinished games closest in meaning to their completed ones. Saves ``word_vector_model``."""
+    """Each user's ten unfinished games closest in meaning to their completed ones. Replaces ``word_vectors``."""
     store = Store(spark, data_dir, store_dir)
-    documents = materialize(documents_of(store))
-    model = word_vectors.fit(documents)
-    recommendations, _ = concurrently(
-        spark,
-        lambda: word_vectors.recommend(model, store.read("owned_games"), documents),
-        lambda: store.save_model("word_vector_model", model),
-    )
-    return recommendations
+    weights = word_vectors.word_weights(documents_of(store))
+    words = store.replace("word_vectors", word_vectors.fit(weights))
+    return word_vectors.recommend(words, weights, store.read("owned_games"))

@@ -12,7 +12,7 @@ from playshelf.expected import expected_sql
 from playshelf.learning import clustering, completion, preferences
 from playshelf.plans import models
 from playshelf.sources.store import Store
-from tests.support import assert_same_rows, details, frame, holding, inputs, rows_of, run_sql
+from tests.support import assert_same_rows, configured, details, frame, holding, inputs, rows_of, run_sql
 
 THEMES = ("space", "farm", "race", "crime")
 GAMES, USERS = 400, 240
@@ -121,6 +121,17 @@ def test_no_held_out_label_reaches_the_features(spark, world):
     assert_same_rows(one, other)
 
 
+def test_a_user_known_only_by_a_held_out_label_teaches_nothing(spark, world):
+    catalog, newcomer = frame(spark, "game_details", world["game_details"]), 7 * USERS
+
+    def odds(label: int):
+        rows = [holding(newcomer, 7, 50, completed=label), *(holding(newcomer, game, 900) for game in range(1, 7))]
+        examples = completion.training_examples(frame(spark, "owned_games", world["owned_games"] + rows), catalog)
+        return completion.predict(completion.fit(examples), examples).where(f"user_id != {newcomer}")
+
+    assert_same_rows(odds(0), odds(1), tolerance=1e-6)
+
+
 def test_genres_are_predicted_for_unseen_and_unlabeled_games(store):
     games = run(models.learn_genres, store).set_index("game_id")
 
@@ -192,3 +203,25 @@ def test_word_vectors_match_games_that_share_no_word(spark, world, tmp_path):
     (_, best, score), *others = rows_of(found, "rank", "game_id", "score")
     assert best == 902 and len(others) == 2
     assert all(other < score - 0.3 for *_, other in others)
+
+
+def test_every_word_counts_however_rare(spark, world, tmp_path):
+    rare = [details(1000 + number, " ".join(f"rare{number}x{word}" for word in range(50))) for number in range(100)]
+    catalog = [*world["game_details"], *rare, details(2000, rare[0]["detailed_description"])]
+    library = [holding(1, number, completed=int(number == 2000)) for number in (1000, 1001, 2000, 5)]
+    folder = inputs(tmp_path, game_details=catalog, owned_games=[*library, holding(2, 1099)])
+
+    mixed = set(rows_of(models.description_topics(spark, folder), "subject", "id"))
+    assert mixed >= {*(("game", row["game_id"]) for row in rare), ("user", 1), ("user", 2)}
+    best, *others = rows_of(models.recommend_by_word_vectors(spark, folder), "rank", "game_id", "score")
+    assert best == (1, 1000, 1.0) and len(others) == 2
+
+
+@pytest.mark.parametrize("job", [models.learn_play_preferences, models.recommend_by_word_vectors])
+def test_lists_do_not_depend_on_the_number_of_tasks(spark, store, job):
+    lists = []
+    for tasks in "14":
+        with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
+            lists.append(rows_of(job(spark, store.data_dir), "user_id", "game_id", "score"))
+
+    assert_same_rows(*lists, tolerance=1e-3)
