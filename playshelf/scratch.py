@@ -72,7 +72,7 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate, and in a loop of self-joins that number soon has millions of digits.
     """
     path = new_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
