@@ -24,7 +24,7 @@ from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, offsets
 from playshelf.llm.documents import texts
 from playshelf.llm.tokens import TextEncoder
 from playshelf.operators.skew import LookupTable, task_count
-from playshelf.scratch import materialize
+from playshelf.scratch import materialize, write_scratch
 
 # Quanta and deficits are counted in these parts of a token.
 TOKEN_PARTS = 2**16
@@ -79,7 +79,7 @@ def pack(
     if min(length, sequences_per_window) < 1 or not all(weight > 0 for weight in weights.values()):
         raise ValueError("Lengths and weights must be positive")
     encoded = encoder.encode(texts(docs, "CAST(source AS string) AS source"))
-    encoded = materialize(encoded.selectExpr("*", f"length(ids) DIV {encoder.id_type.itemsize} AS doc_tokens"))
+    encoded = write_scratch(encoded.selectExpr("*", f"length(ids) DIV {encoder.id_type.itemsize} AS doc_tokens"))
 
     # Queues are cut into ranges of the hash, so that no task holds a large source whole.
     shift = 64 - (4 * task_count(docs)).bit_length()

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, lists, offsets_of
 from playshelf.llm.documents import TEXT, texts
 from playshelf.llm.lattice import SPACE_MARK, Lattice, Pieces
-from playshelf.llm.words import WordCache
+from playshelf.llm.words import WordCache, once_per_worker
 
 _BATCH_BYTES = 2**21
 _LATTICE_BYTES = 2**17
@@ -47,8 +47,10 @@ class Segmenter:
         """
         if n < 1:
             raise ValueError("n must be at least 1")
+        cache = once_per_worker(docs.sparkSession, lambda: WordCache(self._best_paths, capacity=2**19))
         return texts(docs, f"xxhash64({TEXT}) AS text_hash").mapInArrow(
-            lambda batches: self._encode(batches, n), "doc_id long, text_hash long, rank int, score double, ids array<int>"
+            lambda batches: self._encode(batches, n, cache()),
+            "doc_id long, text_hash long, rank int, score double, ids array<int>",
         )
 
     def decode(self, ids: Column | str) -> Column:
@@ -69,8 +71,8 @@ class Segmenter:
 
         return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
-    def _encode(self, batches: Batches, n: int) -> Iterator[pa.RecordBatch]:
-        model, cache = SentencePieceProcessor(model_proto=self.definition), WordCache(self._best_paths)
+    def _encode(self, batches: Batches, n: int, cache: WordCache) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=self.definition)
         for batch in by_size(batches, "text", _BATCH_BYTES):
             data, offsets = flat_bytes(pa.array([model.normalize(text) for text in batch["text"].to_pylist()]))
             cuts = _word_cuts(data, offsets)

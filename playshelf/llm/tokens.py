@@ -1,7 +1,7 @@
 """Token ids for a table of texts, from a ``tokenizers`` file."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, lists, offsets_of
-from playshelf.llm.words import WordCache
+from playshelf.llm.words import WordCache, once_per_worker
 
 _BATCH_BYTES = 2**22
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 1024
 
 
 class TextEncoder:
@@ -31,17 +31,25 @@ class TextEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``text``, which may not be null, by ``ids``: their bytes in ``id_type``."""
-        return rows.mapInArrow(self._encode, rows.drop("text").selectExpr("*", "CAST(NULL AS binary) AS ids").schema)
-
-    def _encode(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = cache = None
+        schema = rows.drop("text").selectExpr("*", "CAST(NULL AS binary) AS ids").schema
+        return rows.mapInArrow(partial(self._encode, tokenizing=once_per_worker(rows.sparkSession, self._load)), schema)
+
+    def _load(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A function from texts to their ids end to end, and the offsets of those."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if not self.by_word:
+            return partial(_whole, tokenizer=tokenizer)
+        # A byte-level token is spelled with one character per byte.
+        spellings = {number: token for token, number in tokenizer.get_vocab().items()}
+        spellings |= {number: added.content.encode() for number, added in tokenizer.get_added_tokens_decoder().items()}
+        sizes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
+        return partial(_word_by_word, cache=WordCache(partial(_encode_words, tokenizer, sizes, self.id_type)))
+
+    def _encode(self, batches: Batches, tokenizing: Callable) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _BATCH_BYTES):
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(self.definition)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-                cache = WordCache(partial(_encode_words, tokenizer, self.id_type))
-            ids, offsets = _word_by_word(batch["text"], cache) if self.by_word else _whole(batch["text"], tokenizer)
+            ids, offsets = tokenizing()(batch["text"])
             ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], self.end_id)
             yield batch.drop_columns("text").append_column("ids", binaries(ended, offsets + np.arange(len(offsets))))
 
@@ -71,6 +79,8 @@ def _word_by_word(strings: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.n
     # Runs of white space must stay together. Beyond ASCII, white space starts with the byte C2 or with E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[marks + 1] = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     rows = cache.rows_of(data, cuts)
@@ -78,11 +88,14 @@ def _word_by_word(strings: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.n
     return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
-def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> pa.RecordBatch:
-    ids, counts = [np.empty(0, id_type)], [np.empty(0, np.int64)]
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, id_type: np.dtype, words: pa.Array) -> pa.RecordBatch:
+    parts = [np.empty(0, id_type)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, id_type))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return pa.record_batch({"ids": lists(np.concatenate(ids), offsets_of(np.concatenate(counts)))})
+        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        parts.append(np.array(encoding.ids, id_type))
+    ids, (_, word_offsets) = np.concatenate(parts), flat_bytes(words)
+    token_offsets = offsets_of(token_bytes[ids])
+    if token_offsets[-1] != word_offsets[-1]:
+        raise ValueError("The byte-level tokenizer lacks a token for some byte")
+    return pa.record_batch({"ids": lists(ids, np.searchsorted(token_offsets, word_offsets))})

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from playshelf.llm.arrays import GOLDEN, binaries, flat_bytes, octets, offsets_of, ranges, scrambled
 
@@ -46,7 +47,7 @@ def hashed_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -
 class WordCache:
     """Applies a costly function once per distinct word, and remembers about ``capacity`` results between batches."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.RecordBatch], capacity: int = 2**19):
+    def __init__(self, compute: Callable[[pa.Array], pa.RecordBatch], capacity: int = 2**20):
         self.compute, self.capacity = compute, capacity
         self.words = pa.array([], pa.binary())
         self.results = compute(self.words)
@@ -57,8 +58,23 @@ class WordCache:
             # Frequent words tend to be met first.
             half = len(self.words) // 2
             self.words, self.results = self.words[:half], self.results[:half]
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, binaries(data, cuts)]).dictionary_encode()
-        self.words = coded.dictionary
-        self.results = pa.concat_batches([self.results, self.compute(self.words[known:])])
-        return coded.indices.to_numpy()[known:]
+        coded = binaries(data, cuts).dictionary_encode()
+        rows = np.full(len(coded.dictionary) + 1, -1, np.int32)
+        rows[pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        new = np.flatnonzero(rows[:-1] < 0)
+        rows[new], new_words = len(self.words) + np.arange(len(new)), coded.dictionary.take(new)
+        self.results = pa.concat_batches([self.results, self.compute(new_words)])
+        self.words = pa.concat_arrays([self.words, new_words])
+        return rows[coded.indices.to_numpy()]
+
+
+def once_per_worker(spark: SparkSession, build: Callable) -> Callable:
+    """A function for tasks that builds its value once in each Python worker, which keeps broadcasts between tasks."""
+    slot = spark.sparkContext.broadcast([])
+
+    def get():
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get

@@ -57,6 +57,7 @@ def test_the_rotation_equals_a_scheduler_that_keeps_deficit_counters(queues, win
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer(spark, name):
     bits = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "'s", "a", "é", "漢", "1", "!", "😀"]
+    bits += [".", ",", "z"]
     texts = ["".join(np.random.default_rng(seed).choice(bits, 40)) for seed in range(300)]
     texts += ["one <|endoftext|> two  <|endoftext|>", "", " "]
     encoded = TextEncoder(tokenizer_file(name), 0).encode(documents(spark, texts)).orderBy("doc_id").collect()
