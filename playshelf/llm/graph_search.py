@@ -17,10 +17,11 @@ from playshelf.functions import named
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, run_offsets, whole_groups
 from playshelf.llm.vectors import Vectors, matrix
 from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, shuffled, sized, top_n
-from playshelf.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_measured, write_scratch
 
 # An edge is fresh until it has taken part in a join.
 _EDGES = "node bigint, other bigint, score double, fresh boolean"
+_NO_FLOOR = "double('-inf')"
 _BATCH_BYTES = 2**20
 
 
@@ -63,31 +64,34 @@ class NeighbourGraph:
         asked = Vectors(_nonzero(queries))
         queries = materialize(self._with_codes(asked.rows.withColumnRenamed("id", "node")))
         starts = lookup(queries, shuffled(self.nodes.selectExpr("vector", "node AS other")), ["vector"], "left")
-        frontier, steps = starts.select("node", "other"), asked.count
-        seen, beam = queries.sparkSession.createDataFrame([], f"{_EDGES}, rank int"), max(beam, k + 1)
+        frontier, steps = starts.selectExpr("node", "other", f"{_NO_FLOOR} AS floor"), asked.count
+        seen, beam = queries.sparkSession.createDataFrame([], f"{_EDGES}, rank int").limit(0), max(beam, k + 1)
+        codes = sized(queries.select("node", "code"), asked.count, self._row_bytes())
         while steps:
-            walkers = lookup(frontier, self._with_floors(queries, seen, beam, asked.count), ["node"])
-            # Whichever side is small stays whole: the walkers in late hops, and otherwise neither.
-            visits = lookup(self.links, sized(walkers, steps, self._row_bytes()), ["other"])
-            found = visits.select("node", "code", "floor", "ids", "codes").mapInArrow(self._follow_links(), _EDGES)
+            # Once few queries are still on their way, they go to the links, which then aren't shuffled.
+            walkers = sized(lookup(frontier, codes, ["node"]), steps, self._row_bytes())
+            visits = lookup(self.links, walkers, ["other"]).select("node", "code", "floor", "ids", "codes")
+            found = visits.mapInArrow(partial(_score_links, dimensions=self.dimensions), _EDGES)
             seen, steps = _merged(seen, found, beam)
-            frontier = seen.where("fresh").select("node", "other")
+            frontier = seen.where("fresh").select("node", "other", "floor")
         return self._rescore(seen.where(f"rank <= {2 * k + 2}"), queries, k)
 
     def _descend(self) -> DataFrame:
         """Let the neighbours of each node meet, again and again, and return the final ``_links``."""
         degree, spark = self.descent.degree, self.codes.sparkSession
         buckets = max(1, self.size // degree)
-        strangers = f"explode(transform(array(0, 1), deal -> 2 * pmod(xxhash64(node, deal), {buckets}) + deal)) AS pivot"
-        guests = self.codes.selectExpr("*", strangers, "true AS fresh", "double('-inf') AS floor").repartition("pivot")
-        edges, fresh = _merged(spark.createDataFrame([], _EDGES), self._meet(guests, degree), degree)
+        strangers = f"transform(array(0, 1), deal -> 2 * pmod(xxhash64(node, deal), {buckets}) + deal)"
+        guests = self.codes.selectExpr("*", f"explode({strangers}) AS pivot", "true AS fresh", f"{_NO_FLOOR} AS floor")
+        edges, fresh = _merged(spark.createDataFrame([], _EDGES).limit(0), self._meet(guests, degree), degree)
         shortcuts = edges.where("rank <= 2")
         for iteration in range(self.descent.iterations):
             if fresh <= self.descent.settled * degree * self.size:
                 break
             invited = _neighbourhoods(edges, 2 * degree, f"xxhash64(node, pivot, {iteration})")
-            guests = lookup(invited, self._with_floors(self.codes, edges, degree, self.size), ["node"])
-            edges, fresh = _merged(edges, self._meet(guests.repartition("pivot"), self.descent.proposals), degree)
+            # Written as a table, because a loop that joins a checkpoint to itself squares Spark's size estimate.
+            cards = write_scratch(edges.where("rank = 1").select("node", "floor").join(self._sized(self.codes), "node"))
+            guests = lookup(invited, self._sized(cards), ["node"])
+            edges, fresh = _merged(edges, self._meet(guests, self.descent.proposals), degree)
         return self._links(edges, shortcuts)
 
     def _links(self, edges: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -102,9 +106,10 @@ class NeighbourGraph:
             .union(self.codes.select("node", "node"))
             .union(sample.selectExpr("NULL", "node"))
         )
-        coded = lookup(pairs, sized(self.codes, self.size, self._row_bytes()), ["node"])
+        coded = lookup(pairs, self._sized(self.codes), ["node"])
         gathered = coded.groupBy("pivot").agg(*named(near="collect_list(struct(node, string(code) AS code))"))
-        return materialize(gathered.selectExpr("pivot AS other", "near.node AS ids", "binary(concat_ws('', near.code)) AS codes"))
+        codes = "binary(concat_ws('', near.code)) AS codes"
+        return materialize(gathered.selectExpr("pivot AS other", "near.node AS ids", codes))
 
     def _rescore(self, finalists: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         copies = top_n(self.items, ["vector"], "id", k + 1).groupBy("vector")
@@ -116,17 +121,11 @@ class NeighbourGraph:
         return top_n(found, ["query_id"], "score DESC, vec_id", k).select("query_id", "rank", "vec_id", "score")
 
     def _meet(self, guests: DataFrame, proposals: int) -> DataFrame:
-        ordered = guests.select("pivot", "node", "fresh", "floor", "code").sortWithinPartitions("pivot", "node", "fresh")
+        ordered = guests.repartition("pivot").sortWithinPartitions("pivot", "node", "fresh")
         return ordered.mapInArrow(partial(_local_joins, dimensions=self.dimensions, proposals=proposals), _EDGES)
 
-    def _follow_links(self):
-        return partial(_score_links, dimensions=self.dimensions)
-
-    def _with_floors(self, coded: DataFrame, edges: DataFrame, kept: int, rows: int) -> DataFrame:
-        """A join side of each ``node``, its ``code``, and the ``floor``: the score that a new edge must reach."""
-        floors = sized(edges.where(f"rank = {kept}").select("node", "score"), rows)
-        joined = coded.join(floors, "node", "left").selectExpr("node", "code", "coalesce(score, double('-inf')) AS floor")
-        return sized(joined, rows, self._row_bytes())
+    def _sized(self, one_row_per_node: DataFrame) -> DataFrame:
+        return sized(one_row_per_node, self.size, self._row_bytes())
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:
         schema = rows.selectExpr("*", "CAST(NULL AS binary) AS code").schema
@@ -150,11 +149,15 @@ def _neighbourhoods(edges: DataFrame, size: int, reverse_order: str) -> DataFram
 
 
 def _merged(edges: DataFrame, proposed: DataFrame, kept: int) -> tuple[DataFrame, int]:
-    """Each node's ``kept`` best edges among the old and the proposed, with their ``rank``, and how many are new."""
+    """Each node's ``kept`` best edges among the old and the proposed, and how many are new.
+
+    An edge has its ``rank``, and its node's ``floor``: the score that further proposals must reach.
+    """
     offered = edges.selectExpr("node", "other", "score", "false AS fresh").union(proposed)
     ranked = offered.selectExpr("*", "dense_rank() OVER (PARTITION BY node ORDER BY score DESC, other) AS rank")
     best = ranked.where(f"rank <= {kept:d}").groupBy("node", "other", "score", "rank").agg(*named(fresh="min(fresh)"))
-    best, measured = materialize_measured(best, fresh="count_if(fresh)")
+    floor = f"max(if(rank = {kept:d}, score, {_NO_FLOOR})) OVER (PARTITION BY node) AS floor"
+    best, measured = materialize_measured(best.selectExpr("*", floor), fresh="count_if(fresh)")
     return best, measured["fresh"]
 
 
@@ -188,7 +191,7 @@ def _local_joins(batches: Batches, dimensions: int, proposals: int) -> Iterator[
         seats = offsets[:-1, None] + np.arange(np.diff(offsets).max())
         taken, seats = seats < offsets[1:, None], np.minimum(seats, batch.num_rows - 1)
         scales, steps = (part[seats] for part in _decoded(batch["code"], dimensions))
-        nodes, fresh, floors = (batch[name].to_numpy(zero_copy_only=False)[seats] for name in ("node", "fresh", "floor"))
+        nodes, fresh, floors = (np.asarray(batch[name])[seats] for name in ("node", "fresh", "floor"))
 
         scores = steps @ steps.transpose(0, 2, 1) * (scales[:, :, None] * scales[:, None])
         unmet = (fresh[:, :, None] | fresh[:, None]) & taken[:, None] & ~np.eye(seats.shape[1], dtype=bool)
@@ -207,10 +210,11 @@ def _score_links(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]:
     """Score each query against the links of the node it visits, and propose those that reach its floor."""
     for batch in by_size(batches, "codes", _BATCH_BYTES):
         walker = np.repeat(np.arange(batch.num_rows), batch["ids"].value_lengths().to_numpy())
-        (own_scales, own_steps), (scales, steps) = _decoded(batch["code"], dimensions), _decoded(batch["codes"], dimensions)
+        own_scales, own_steps = _decoded(batch["code"], dimensions)
+        scales, steps = _decoded(batch["codes"], dimensions)
         scores = np.einsum("pd,pd->p", own_steps[walker], steps) * (own_scales[walker] * scales)
-        good = scores >= batch["floor"].to_numpy()[walker]
-        yield _fresh_edges(batch["node"].to_numpy()[walker[good]], batch["ids"].flatten().to_numpy()[good], scores[good])
+        edges = _fresh_edges(batch["node"].to_numpy()[walker], batch["ids"].flatten().to_numpy(), scores)
+        yield edges.filter(scores >= batch["floor"].to_numpy()[walker])
 
 
 def _fresh_edges(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
