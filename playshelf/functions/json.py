@@ -20,9 +20,8 @@ def parse_object(body: str, schema: str) -> Column:
     element = f"{schema.removesuffix('>')}, seal: string>" if schema.startswith("struct") else schema
     parse = f"from_json({envelope}, 'struct<parts: array<{element}>, damage: string>', {_STRICT})"
     intact = "p.damage IS NULL AND size(p.parts) = 3 AND p.parts[0]['seal'] = seal AND p.parts[2]['seal'] = seal"
-    return F.expr(
-        f"explode(transform(array(md5({body})), seal -> transform(array({parse}), p -> if({intact}, p.parts[1], NULL))[0]))"
-    )
+    unsealed = f"transform(array({parse}), p -> if({intact}, p.parts[1], NULL))[0]"
+    return F.expr(f"explode(transform(array(md5({body})), seal -> {unsealed}))")
 
 
 def any_object(body: str) -> Column:

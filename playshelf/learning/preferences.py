@@ -29,7 +29,8 @@ _TILE_SCALE = 8
 def _numbered(plays: DataFrame, key: str) -> LookupTable:
     """The distinct ids with their number of ``plays``, and their place in sorted order as a 32-bit ``id`` for ALS."""
     counts = materialize(plays.groupBy(key).agg(*named(plays="count(*)", everyone="0")))
-    return LookupTable(rank_across_tasks(counts, ["everyone"], [F.col(key)]).selectExpr(key, "plays", "int(rank) id"), [key])
+    ranked = rank_across_tasks(counts, ["everyone"], [F.col(key)])
+    return LookupTable(ranked.selectExpr(key, "plays", "int(rank) AS id"), [key])
 
 
 def learn_factors(

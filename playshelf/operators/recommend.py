@@ -139,7 +139,7 @@ def uptake(offers: DataFrame, stored: DataFrame, fresh: DataFrame, recommenders:
         .selectExpr(*LIBRARY_KEY, "finished", "if(later > playtime_forever, later - playtime_forever, 0) AS gain")
     )
     chances = observed.groupBy("user_id").agg(*named(play_rate="avg(int(gain > 0))", finish_rate="avg(finished)"))
-    outcomes = {"offers": "count(*)", "played": "count_if(gain > 0)", "finished": "sum(finished)", "minutes": "sum(gain)"}
+    outcomes = dict(offers="count(*)", played="count_if(gain > 0)", finished="sum(finished)", minutes="sum(gain)")
     by_user = offers.join(observed, list(LIBRARY_KEY)).groupBy("recommender", "user_id").agg(*named(**outcomes))
     totals = (
         by_user.join(chances, "user_id")
@@ -150,8 +150,8 @@ def uptake(offers: DataFrame, stored: DataFrame, fresh: DataFrame, recommenders:
         )
     )
     everyone = stored.sparkSession.range(1).select(F.explode(F.lit(list(recommenders))).alias("recommender"))
-    lifts = named(play_lift="try_divide(played, expected_played)", finish_lift="try_divide(finished, expected_finished)")
-    return everyone.join(totals, "recommender", "left").fillna(0).select("*", *lifts)
+    lifts = "try_divide(played, expected_played) AS play_lift", "try_divide(finished, expected_finished) AS finish_lift"
+    return everyone.join(totals, "recommender", "left").fillna(0).selectExpr("*", *lifts)
 
 
 def hidden_seeds(library: DataFrame) -> DataFrame:

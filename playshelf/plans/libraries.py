@@ -15,8 +15,8 @@ from playshelf.schemas import HOLDING
 from playshelf.scratch import concurrently, materialize
 from playshelf.sources.store import Store
 
-# All that flagging needs of a status list's line.
-_FLAGGING = ("user_id", "game_id", "status", "valid")
+# What flagging needs of a status list's line. Only an invalid line is kept whole, to be reported.
+_NARROW_LINE = ("user_id", "game_id", "status", "valid", "if(valid, NULL, struct(*)) AS line")
 
 # What a report on edits shows of a table with long texts, unless it is asked for other columns.
 _SHOWN = {"game_details": ("name", "genre", "is_free", "metacritic_score")}
@@ -53,7 +53,7 @@ def refresh_libraries(
     lists, lines = concurrently(
         spark,
         lambda: materialize(replies.without_outdated(replies.game_lists(store.read("owned_responses")))),
-        lambda: materialize(list_lines(store.status_files()).selectExpr(*_FLAGGING, "if(valid, NULL, struct(*)) AS line")),
+        lambda: materialize(list_lines(store.status_files()).selectExpr(*_NARROW_LINE)),
     )
     fresh, *_ = concurrently(
         spark,

@@ -15,7 +15,7 @@ from playshelf.operators.library import TOP_PLAYTIME_PERCENT, pick_unplayed, wit
 from playshelf.operators.matching import GameTexts
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.seeds import BY_COMPLETED, STRATEGIES, Strategy, by_playtime, strategy_named
-from playshelf.operators.skew import LookupTable, lookup
+from playshelf.operators.skew import LookupTable
 from playshelf.operators.sync import merge_library
 from playshelf.operators.terms import DESCRIPTION
 from playshelf.plans.libraries import fresh_library, refresh_users
@@ -168,7 +168,12 @@ def recommend_blended(
 
 
 def explain_recommendations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strategy: str = "completed", users: Users = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    strategy: str = "completed",
+    users: Users = None,
 ) -> DataFrame:
     """The five words and phrases that earn each recommendation most of its score."""
     store = Store(spark, data_dir, store_dir)

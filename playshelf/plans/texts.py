@@ -66,7 +66,12 @@ def stop_word_candidates(
 
 
 def approx_similar_games(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_similarity: float = 0.5, exact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    min_similarity: float = 0.5,
+    exact: bool = False,
 ) -> DataFrame:
     """For every game, up to ten others with a similar description.
 

@@ -113,10 +113,8 @@ def test_a_run_for_some_users_equals_the_full_run_and_leaves_the_others_alone(sp
         result = recommendations.run_for_users(spark, folder, part.store_dir, users=users, salt="s")
         assert_same_rows(result, [(*row, refreshed[row[0]]) for row in own])
     assert_same_rows(part.read("recommendations"), [earlier[0], *own])
-    assert_same_rows(
-        part.read("owned_games"),
-        [row for row in library if row[0] not in users] + [r for r in rows_of(full.read("owned_games")) if r[0] in users],
-    )
+    rebuilt = [row for row in rows_of(full.read("owned_games")) if row[0] in users]
+    assert_same_rows(part.read("owned_games"), [row for row in library if row[0] not in users] + rebuilt)
     assert {user for user, in rows_of(part.read("users_not_refreshed"), "user_id")} == {
         user for user in users if not refreshed.get(user)
     }

@@ -76,9 +76,9 @@ def test_megabytes_of_unclosed_markup_take_seconds(spark):
     kept = {"x <y ": "x <y ", "x <!-- > ": "x <!-- > ", "x <script> ": "x ", "x <style a> <style ": "x "}
     expected = [(text * 200_000).strip() for text in kept.values()]
     expected[-1] = "x <style"
-    started = time.monotonic()
+    catalog, started = catalog_of(spark, *(html * 200_000 for html in kept)), time.monotonic()
 
-    assert rows_of(terms.html_to_text(catalog_of(spark, *(html * 200_000 for html in kept)))) == list(enumerate(expected))
+    assert rows_of(terms.html_to_text(catalog)) == list(enumerate(expected))
     assert time.monotonic() - started < 60
 
 
