@@ -95,7 +95,8 @@ def pack(
     parts = LookupTable(parts, ["queue", "part"])
     totals = dict(parts.table.groupBy("queue").sum("size").collect())
     tokens = np.array([totals.get(number, 0) for number in range(len(sources) + 1)], np.int64)
-    rotation = plan_rotation(tokens, [*(weights.get(source, 1) for source in sources), 1], length * sequences_per_window)
+    factors = [*(weights.get(source, 1) for source in sources), 1]
+    rotation = plan_rotation(tokens, factors, length * sequences_per_window)
 
     earlier = "PARTITION BY queue, part ORDER BY xxhash64(doc_id), xxhash64(ids, source) ROWS UNBOUNDED PRECEDING"
     queued = parts.attach(encoded.select("*", queue)).selectExpr(
@@ -103,7 +104,8 @@ def pack(
     )
     return queued.mapInArrow(
         partial(_pieces, rotation=rotation, length=length, id_type=encoder.id_type),
-        "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary",
+        "doc_id long, source string, doc_tokens long, start long, length long, "
+        "sequence_id long, offset long, ids binary",
     )
 
 

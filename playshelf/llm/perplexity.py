@@ -86,8 +86,9 @@ def train(trusted: DataFrame, order: int = 6) -> KneserNey:
         return f"array({table})[CAST(3 * (n - 1) + least({count}, 3) - 1 AS int)]"
 
     reserved = " + ".join(f"count_if(least(count, 3) = {count}) * {discount(count)}" for count in "123")
-    contexts = counts.selectExpr("*", _CONTEXT).groupBy("n", "context").agg(*named(total="sum(count)", reserved=reserved))
-    return KneserNey(order, counts.selectExpr("gram", f"count - {discount('count')} AS discounted"), contexts.drop("n"))
+    by_context = counts.selectExpr("*", _CONTEXT).groupBy("n", "context")
+    contexts = by_context.agg(*named(total="sum(count)", reserved=reserved)).drop("n")
+    return KneserNey(order, counts.selectExpr("gram", f"count - {discount('count')} AS discounted"), contexts)
 
 
 def discounts(spectrum: list[int]) -> tuple[float, ...]:

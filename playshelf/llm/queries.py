@@ -121,7 +121,7 @@ def toxicity_filter(docs: DataFrame, labels: DataFrame) -> ToxicityFilter:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score, whether that reaches one half, and whether its language's threshold rejects it."""
+    """Each document's toxicity score, and whether that reaches one half and its language's threshold."""
     docs = table(spark, data_dir, "documents")
     judged = toxicity_filter(docs, table(spark, data_dir, "labels")).judge(docs)
     return judged.selectExpr(

@@ -56,13 +56,14 @@ class TextEncoder:
 
 def _splits_before_spaces(definition: dict) -> bool:
     """Whether the tokenizer encodes a word with its leading space the same wherever it stands."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] or added["lstrip"] for added in definition["added_tokens"])
+        and not any(token["rstrip"] or token["lstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"]) & set(" .,") for token in added)
     )
 
 

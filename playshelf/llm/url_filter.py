@@ -1,4 +1,4 @@
-"""URL filtering against lists that change over time: each capture is judged by the entries in force when it was fetched.
+"""URL filtering against lists that change over time: a capture is judged by the entries in force at its fetch.
 
 Everything here is DataFrame and SQL functions. A pattern is a domain, which covers its subdomains, with an
 optional path, which covers everything below it: ``example.com`` or ``example.com/forum/ads``. Patterns and
@@ -52,7 +52,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     in_period = f"lead(valid_from) OVER (PARTITION BY {', '.join(period)} ORDER BY valid_from)"
     closed = lookup(changes, following, period).selectExpr(
-        "list_name", "pattern", "winner.action", "valid_from", f"least({in_period}, after_period, winner.expiry) AS valid_until"
+        "list_name",
+        "pattern",
+        "winner.action",
+        "valid_from",
+        f"least({in_period}, after_period, winner.expiry) AS valid_until",
     )
     return closed.where("action != 'remove' AND valid_from < valid_until")
 
@@ -67,16 +71,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     it has no URL or no time; such a capture isn't blocked.
     """
     # An interval's level is the size of the cells of time that it is filed under: 16 times larger per level.
-    level = "4 * int(log2(double(valid_until) - valid_from + 1) / 4) AS level"
+    level = "least(4 * int(log2(CAST(valid_until AS decimal(20)) - valid_from) / 4), 60) AS level"
     intervals, longest = materialize_measured(
-        validity_intervals(entries).selectExpr("*", level).selectExpr("* EXCEPT (level)", "least(level, 60) AS level"),
+        validity_intervals(entries).selectExpr("*", level),
         labels="coalesce(max(size(split(substring_index(pattern, '/', 1), '[.]'))), 1)",
         segments="coalesce(max(size(split(pattern, '/'))) - 1, 0)",
     )
-    rows = captures.selectExpr("struct(*) AS capture", "string(url) AS url", "unix_micros(timestamp(fetched_at)) AS time")
+    rows = captures.select(*named(capture="struct(*)", url="string(url)", time="unix_micros(timestamp(fetched_at))"))
     matches = _as_of_join(_covering_patterns(rows.select("url", "time"), **longest), intervals)
-    precedence = "-host_labels, -depth, action != 'block', list_name"
-    decisions = matches.groupBy("url", "time").agg(*named(entry=f"min(struct({precedence}, pattern, action, valid_from))"))
+    deciding = "min(struct(-host_labels, -depth, action != 'block', list_name, pattern, action, valid_from))"
+    decisions = matches.groupBy("url", "time").agg(*named(entry=deciding))
     return lookup(rows, shuffled(decisions), ["url", "time"], "left").selectExpr(
         "capture",
         "entry.action <=> 'block' AS blocked",
@@ -109,11 +113,12 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
 def _covering_patterns(rows: DataFrame, labels: int, segments: int) -> DataFrame:
     """Every ``pattern`` that covers a row's URL and is no longer than the longest on the lists."""
     parts = _with_parts(rows.where("time IS NOT NULL"), "url")
+    pattern = _pattern("slice(labels, -host_labels, host_labels)", "slice(segments, 1, depth)")
     hosts = f"if(size(labels) > 0, sequence(1, least(size(labels), {labels:d})), NULL)"
     return (
         parts.selectExpr("*", f"explode({hosts}) AS host_labels")
         .selectExpr("*", f"explode(sequence(0, least(size(segments), {segments:d}))) AS depth")
-        .selectExpr("*", f"{_pattern('slice(labels, -host_labels, host_labels)', 'slice(segments, 1, depth)')} AS pattern")
+        .selectExpr("*", f"{pattern} AS pattern")
         .drop("labels", "segments")
     )
 

@@ -18,9 +18,8 @@ class Vectors:
 
     def __init__(self, table: DataFrame):
         self.integral = isinstance(table.schema["embedding"].dataType.elementType, IntegralType)
-        rows = table.selectExpr(
-            "CAST(vec_id AS bigint) AS id", f"CAST(embedding AS array<{'bigint' if self.integral else 'double'}>) AS vector"
-        )
+        kind = "bigint" if self.integral else "double"
+        rows = table.selectExpr("CAST(vec_id AS bigint) AS id", f"CAST(embedding AS array<{kind}>) AS vector")
         finite = "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
         self.rows, measured = materialize_measured(
             rows.where(f"id IS NOT NULL AND {finite}").groupBy("id").agg({"vector": "min"}).toDF("id", "vector"),

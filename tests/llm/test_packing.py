@@ -66,7 +66,8 @@ def test_ids_equal_those_of_the_tokenizer(spark, name):
 
 
 def test_every_id_is_packed_once_and_every_sequence_has_the_mixture(spark, encoder):
-    pieces = pack(documents(spark, TEXTS, source=lambda i: ["web", "web", "books", None][i % 4]), encoder, 128).collect()
+    docs = documents(spark, TEXTS, source=lambda i: ["web", "web", "books", None][i % 4])
+    pieces = pack(docs, encoder, 128).collect()
 
     ids = [[] for _ in TEXTS]
     for piece in sorted(pieces, key=lambda piece: piece.start):

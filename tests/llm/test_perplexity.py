@@ -92,6 +92,7 @@ def test_junk_among_the_sample_documents_goes_and_prose_stays(spark, sample_data
     folder = f"{sample_data}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     junk = docs.selectExpr("doc_id", r"regexp_count(text, r'!!|%%%| \| ') > 5 AS junk")
-    shares = dict(document_quality(spark, folder).join(junk, "doc_id").selectExpr("junk", "int(keep)").groupBy("junk").avg().collect())
+    judged = document_quality(spark, folder).join(junk, "doc_id")
+    shares = dict(judged.selectExpr("junk", "int(keep)").groupBy("junk").avg().collect())
 
     assert shares[False] > 0.97 and shares[True] < 0.25

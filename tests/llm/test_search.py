@@ -78,7 +78,7 @@ def test_exact_search_on_odd_and_empty_tables(spark):
 def test_exact_search_on_the_sample_vectors(spark, sample_data):
     folder = sample_data / "sf0.01"
 
-    assert_same_rows(exact_neighbours(spark, str(folder)).toArrow(), run_sql(folder, "embeddings", EXACT_NEIGHBOURS_SQL))
+    assert_same_rows(exact_neighbours(spark, str(folder)), run_sql(folder, "embeddings", EXACT_NEIGHBOURS_SQL))
 
 
 def test_graph_search_finds_the_true_neighbours_of_known_and_new_vectors(spark):

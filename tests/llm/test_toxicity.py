@@ -20,7 +20,8 @@ INSULTS = ["zorgle", "blatwick", "snurf"]
 
 def labelled_corpus(spark, size=400):
     """Every fifth text holds an insult, and is labelled toxic."""
-    texts = [f"{prose(WORDS, 20, i)} {INSULTS[i % 3] * (i % 5 == 0)}, {prose(WORDS, 20, i + size)}" for i in range(size)]
+    insults = [INSULTS[i % 3] if i % 5 == 0 else "" for i in range(size)]
+    texts = [f"{prose(WORDS, 20, i)} {insult}, {prose(WORDS, 20, i + size)}" for i, insult in enumerate(insults)]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(size)], "doc_id long, toxic int")
     return documents(spark, texts), labels
 
@@ -64,8 +65,8 @@ def test_gradients_equal_finite_differences():
 def test_wide_filters_learn_word_order():
     draw = random.Random(0)
     labels = np.array([draw.random() < 0.5 for _ in range(1200)], int)
-    pairs = ["you are", "are you"]
-    texts = [f"{prose(WORDS[:20], 5, i)} {pairs[label]} {prose(WORDS[:20], 5, i + 5000)}" for i, label in enumerate(labels)]
+    pairs, few = ["you are", "are you"], WORDS[:20]
+    texts = [f"{prose(few, 5, i)} {pairs[label]} {prose(few, 5, i + 5000)}" for i, label in enumerate(labels)]
     words, offsets = hashed_words(pa.array(texts), alphanumeric)
     model = TextCNN()
     model.fit(np.split(words, offsets[1:-1])[:1000], labels[:1000], steps=600)

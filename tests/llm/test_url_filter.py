@@ -55,8 +55,8 @@ def test_spellings_of_urls_and_missing_values(spark):
         *(("p", pattern, "block", at(0), None) for pattern in (None, "", "/path")),
         *(("p", "fine.example", action, at(0), None) for action in (None, "unknown")),
     ]
-    blocked = [" https://me:secret@WWW.spam.example.:8080/a?b#c", "spam.example", "//spam.example?x", "ftp://[::1]:21//ads/"]
-    blocked.append("https://" + "a." * 50_000 + "spam.example" + "/b" * 50_000)
+    blocked = [" https://me:secret@WWW.spam.example.:8080/a?b#c", "spam.example", "//spam.example?x"]
+    blocked += ["ftp://[::1]:21//ads/", "https://" + "a." * 50_000 + "spam.example" + "/b" * 50_000]
     fine = ["https://fine.example/spam.example", "https://spam.example@fine.example/path", "notspam.example", "", None]
     found = verdicts(spark, [*((url, at(5)) for url in blocked + fine), ("spam.example", None)], entries)
 

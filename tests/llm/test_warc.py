@@ -65,7 +65,8 @@ def test_sample_pages(spark, sample_data):
 
 
 def test_archives_from_elsewhere_are_read_and_cut_off_ones_fail(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Target-URI:\r\n urn:folded\r\nCONTENT-LENGTH: 4\r\n\r\nabcd\r\n\r\n"
+    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Target-URI:\r\n urn:folded\r\n"
+    info += b"CONTENT-LENGTH: 4\r\n\r\nabcd\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(info * 2)
     # Cut short on purpose.
     (tmp_path / "cut.warc").write_bytes(info[:-6])
@@ -80,7 +81,8 @@ def test_a_large_record_is_never_held_whole():
     size, chunk, archive = 2**26, bytes(warc.CHUNK_BYTES), io.BytesIO()
     head = {**dict.fromkeys(warc.CHUNKS.names), "payload_bytes": size, "chunk": chunk}
     tracemalloc.start()
-    archive.writelines(warc._gzip_member(warc._serialized({**head, "chunk_number": n} for n in range(size // len(chunk)))))
+    rows = ({**head, "chunk_number": number} for number in range(size // len(chunk)))
+    archive.writelines(warc._gzip_member(warc._serialized(rows)))
     archive.seek(0)
     read_back = sum(len(row["chunk"]) for row in warc._parsed(gzip.open(archive), "memory", warc.CHUNK_BYTES))
     _, peak = tracemalloc.get_traced_memory()
