@@ -5,9 +5,9 @@ width with the lowest hash, so equal windows have equal anchors. Consecutive win
 *segment*. Spark deals segments into shards by anchor, which brings all occurrences of a window together, and
 each shard finds its repeats in a Burrows-Wheeler transform of its own (see ``bwt``).
 
-A segment whose anchor occurs only once can't hold a repeat and isn't sent. Copies of a segment are sent once,
-with their number. The segments of an anchor that would overfill a shard are cut again with a wider anchor.
-The widest is the whole window, so every group ends up small, and no window is left out.
+A segment whose anchor occurs only once can't hold a repeat and isn't sent. Copies of a segment, known by 128
+bits of hashes, are sent once with their number. The segments of an anchor that would overfill a shard are cut
+again with a wider anchor. The widest is the whole window, so every group ends up small, and no window is left out.
 """
 
 from collections.abc import Iterator
