@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that the stage before it kept. All stages but the last return documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.llm.documents import among
@@ -11,6 +13,7 @@ from playshelf.llm.near_duplicates import drop_near_duplicates
 from playshelf.llm.queries import judge_quality, pack_for_training, table, toxicity_filter
 from playshelf.llm.repeats import without_repeats
 from playshelf.scratch import write_scratch
+from playshelf.session import build_session
 
 # Fifty words, even if they are short ones.
 PASSAGE_BYTES = 250
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_scratch(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder to write the packed pieces to")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.result)
