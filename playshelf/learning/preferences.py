@@ -16,8 +16,9 @@ _TASTE_NORM = _NORM.replace("factors", "slice(factors, 1, size(factors) - 1)")
 _ANY_SCORE = "-3e38F"
 
 # How much a game's popularity counts beside the learned tastes. Most users have played too few games
-# for factorization alone to beat a list of the most popular ones.
-POPULARITY_WEIGHT = 2.0
+# for factorization alone to beat a list of the most popular ones. This weight and the regularization
+# were chosen on a sixth of the training plays, without the held-out ones.
+POPULARITY_WEIGHT = 1.0
 
 # ALS sends factors between all pairs of its blocks, and draws its starting point block by block.
 BLOCKS = 8
