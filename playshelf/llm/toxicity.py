@@ -43,12 +43,15 @@ class ToxicityFilter:
     """A classifier and its thresholds, learned from the ``docs`` that have ``toxic`` 0 or 1 in ``labels``.
 
     Other labels, null included, are ignored, and a document with several is toxic if any says so. Without
-    labelled documents, nothing is rejected. A score depends on the text alone; an empty text has one too.
+    labelled documents, nothing is rejected. A score depends on the text alone, however long. An empty or null
+    text has one too, and a null language is one like any other. Rows are judged one by one, so repeated rows stay
+    repeated; those without a ``doc_id`` are left out. Other columns never clash, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, training: Training = Training()):
         known = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(int(toxic))"))
-        labelled = LookupTable(known, ["doc_id"]).attach(texts(docs, "CAST(lang AS string) AS lang"))
+        measured = texts(docs, "CAST(lang AS string) AS lang").selectExpr("*", "octet_length(text) AS size")
+        labelled = LookupTable(known, ["doc_id"]).attach(measured)
         self.model = _fit(labelled.where(f"NOT {_CALIBRATION}"), training)
         self._score = _scorer(self.model)
         calibration = labelled.where(_CALIBRATION).select("lang", "toxic", self.score())
@@ -100,7 +103,7 @@ def calibrate(scored: DataFrame, min_examples: int) -> DataFrame:
 
 
 def _fit(labelled: DataFrame, training: Training) -> TextCNN:
-    drawn = labelled.selectExpr("*", f"xxhash64(doc_id, {training.seed:d}) AS draw", "octet_length(text) AS size")
+    drawn = labelled.selectExpr("*", f"xxhash64(doc_id, {training.seed:d}) AS draw")
     drawn = drawn.where(f"size <= {training.max_bytes // 64}")
     firsts = drawn.select("draw", "size").orderBy("draw", "size").limit(training.max_documents + 1).toArrow()
     fitting = min(training.max_documents, np.searchsorted(np.cumsum(firsts["size"]), training.max_bytes, "right"))
