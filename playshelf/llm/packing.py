@@ -73,7 +73,9 @@ def pack(
 
     One row per piece: ``doc_id``, ``source``, ``doc_tokens`` (with the end id), the piece's ``start`` in the
     document and its ``length``, its ``sequence_id`` and its ``offset`` there, and ``ids`` as little-endian
-    unsigned 32-bit numbers. An empty text is just the end id. A repeated row is packed as often as it comes.
+    unsigned 32-bit numbers. An empty or null text is just the end id, and a long one spans many sequences. Null
+    is a source of its own. A repeated row is packed as often as it comes, and one without a ``doc_id`` not at all.
+    Other columns are ignored, and no rows give no pieces.
     """
     weights = dict(weights or {})
     if min(length, sequences_per_window) < 1 or not all(weight > 0 for weight in weights.values()):

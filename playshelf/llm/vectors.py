@@ -13,7 +13,8 @@ class Vectors:
 
     A row takes no part if its id or its vector is null, or a component is null, NaN or infinite. Rows that
     share an id count once, with the lowest of their vectors. Shorter vectors go on with zeros. Components are
-    64-bit integers if the column holds integers, and doubles otherwise.
+    64-bit integers if the column holds integers, and doubles otherwise. Other columns are ignored, and a search
+    without queries or without items finds nothing.
     """
 
     def __init__(self, table: DataFrame):

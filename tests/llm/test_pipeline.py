@@ -1,6 +1,7 @@
 """The stages on a small corpus with one planted case for each. The insult and the junk are made up."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,3 +43,13 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, monkeypa
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     expected = [token for text in left for token in (*tokenizer.encode(text).ids, 0)]
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
+
+
+@pytest.mark.parametrize("texts", [[None, "", prose(WORDS, 50_000, 0), "tie", "tie"], []], ids=["odd", "empty"])
+def test_odd_and_empty_corpora_without_labels(spark, tmp_path, texts):
+    documents(spark, texts, lang=None, source=None).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect()
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert dict(packed) == {i: len(tokenizer.encode(texts[i] or "").ids) + 1 for i in (0, 2, 3) if texts}
