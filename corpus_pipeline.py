@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
-that the stage before it kept. All stages but the last return documents with the columns they were given.
+that the stage before it kept. All stages but the last return documents with the columns they were given,
+whatever those are called.
+
+In every stage, a row without a ``doc_id`` is dropped, a null text counts as empty, null is a language and a source
+of its own, texts are read whole, and no rows give no rows. What becomes of ties and of repeated rows is said below.
 """
 
 import argparse
@@ -20,27 +24,27 @@ PASSAGE_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity score reaches their language's threshold."""
+    """Drop the documents whose toxicity score reaches their language's threshold. Repeated rows stay."""
     return toxicity_filter(docs, table(spark, sf_dir, "labels")).keep(docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose perplexity exceeds their language's threshold."""
+    """Drop the documents whose perplexity exceeds their language's threshold. Ties and repeated rows stay."""
     return among(docs, judge_quality(docs, table(spark, sf_dir, "labels")).where("keep"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of the lowest ``doc_id`` in each group of near duplicates. All empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage that occurs more than once, and drop the documents of which nothing is left."""
+    """Cut every passage that occurs twice, also in a repeated row, and drop the documents that lose everything."""
     return without_repeats(docs, PASSAGE_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the documents' tokens into sequences. Returns one row per piece, with its token ids."""
+    """Mix the tokens of all rows, repeated or not, into sequences. Returns one row per piece, with its token ids."""
     return pack_for_training(docs)
 
 
