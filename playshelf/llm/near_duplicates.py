@@ -3,13 +3,21 @@
 A text is the sequence of its k-mers: its runs of five words, in lower case and divided at white space. Each
 k-mer is labelled with the number of its occurrence. A sketch takes the few labelled k-mers that come first in a
 random order, and lists them in the order of the text. So texts share a sketch only if they share content *and*
-its order. Texts with a common sketch form a bucket, in which they are aligned with pivots.
+its order. Texts with a common sketch form a bucket.
+
+The classes are those that aligning all pairs of every bucket would give, but pairs are never listed:
+
+1. Copies are collapsed. Every text is aligned with the pivot of each of its buckets, the member that shares
+   most sketches with others. For a group of near copies, however large, that leaves one class.
+2. In buckets that still hold several classes, texts with too few k-mers in other classes drop out. That
+   removes unrelated texts that only share a passage.
+3. The rest are compared in tiles of bounded size, except within a bucket's largest class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.llm.alignment import within_edits
-from playshelf.llm.arrays import GOLDEN, Batches, by_size, lists, offsets_of, run_offsets, scrambled
+from playshelf.llm.arrays import GOLDEN, Batches, by_size, lists, offsets_of, run_offsets, scrambled, whole_groups
 from playshelf.llm.documents import among, texts
 from playshelf.llm.words import hashed_words, not_space
 from playshelf.operators.graphs.components import connected_components
@@ -27,8 +35,12 @@ from playshelf.scratch import materialize, write_scratch
 
 _BATCH_BYTES = 2**20
 
-# Each pass over the buckets that are still open takes this many times as many pivots as the one before.
-_PIVOT_GROWTH = 16
+# Bytes of text in one of the two blocks of a tile.
+BLOCK_BYTES = 2**20
+
+_SKETCHES = "doc_id bigint, digest binary, keys array<bigint>"
+_KMERS = "doc_id bigint, class_id bigint, kmers array<bigint>"
+_LINKS = "low bigint, high bigint"
 
 
 @dataclass(frozen=True)
@@ -45,28 +57,31 @@ class OrderMinHash:
     kmers_per_sketch: int = 3
     sketches: int = 32
 
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        return within_edits(one, other, int((1 - self.similarity) * max(len(one), len(other)) + 1e-6))
+
 
-def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def duplicate_classes(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``: the lowest id that a chain of links leads to.
 
     A text with fewer than five words is a single k-mer, so it matches only texts with the same words, and
-    all texts without words, null included, are one class. Rows that share a ``doc_id`` are one document; should
-    their texts differ, the one with the lowest hash stands for it.
+    all texts without words, null included, are one class. Rows that share a ``doc_id`` are one document, and
+    should have the same text.
     """
-    docs = texts(docs, "xxhash64(text) AS mark")
-    sketched = docs.mapInArrow(partial(_sketch, method=method), "doc_id long, mark long, digest binary, keys array<long>")
-    sketched = materialize(top_n(sketched, ["doc_id"], "mark", 1))
-    originals = materialize(top_n(sketched.drop("rank"), ["digest"], "doc_id", 1))
+    docs = texts(docs)
+    sketched = materialize(docs.mapInArrow(partial(_sketch, method=method), _SKETCHES))
+    originals = write_scratch(top_n(sketched, ["digest"], "doc_id", 1))
+    candidates = write_scratch(_in_shared_buckets(originals).join(shuffled(docs), "doc_id").dropDuplicates(["doc_id"]))
 
-    entries = originals.selectExpr("doc_id", "explode(keys) AS bucket")
-    shared = entries.groupBy("bucket").agg(*named(shared="count(*) > 1")).where("shared").select("bucket")
-    members = write_scratch(lookup(entries, shuffled(shared), ["bucket"], "left_semi"))
-    wanted = originals.select("doc_id", "mark").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = docs.join(shuffled(wanted), ["doc_id", "mark"], "left_semi")
-    classes = _settle(members, materialize(candidates.select("doc_id", "text").dropDuplicates(["doc_id"])), method)
+    by_pivots = connected_components(_pivot_links(candidates, method))
+    undecided = _undecided(_classed(candidates, by_pivots), method)
+    by_tiles = connected_components(_tile_links(undecided, method, block_bytes))
 
-    by_digest = originals.join(classes, "doc_id", "left").selectExpr("digest", "coalesce(class_id, doc_id) AS class_id")
-    return lookup(sketched.select("doc_id", "digest"), shuffled(by_digest), ["digest"]).select("doc_id", "class_id")
+    classes = _classed(originals, by_pivots, by_tiles).select("digest", "class_id")
+    copies = lookup(sketched.select("doc_id", "digest"), shuffled(classes), ["digest"])
+    return copies.groupBy("doc_id").agg(*named(class_id="min(class_id)"))
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -74,62 +89,77 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     return among(docs, duplicate_classes(docs, method).where("doc_id = class_id")).dropDuplicates(["doc_id"])
 
 
-def _settle(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``class_id`` that each candidate would get if all pairs in every bucket were aligned.
+def _classed(rows: DataFrame, *merges: DataFrame) -> DataFrame:
+    """Add the ``class_id`` that each ``doc_id`` has after these tables of ``node`` and ``root``, one after another."""
+    rows = rows.selectExpr("*", "doc_id AS class_id")
+    for roots in merges:
+        merged = lookup(rows, roots.withColumnRenamed("node", "class_id"), ["class_id"], "left")
+        rows = merged.selectExpr("* EXCEPT (class_id, root)", "coalesce(root, class_id) AS class_id")
+    return rows
 
-    A pivot is aligned with those members of its bucket that aren't in its class yet, and then leaves the
-    bucket. A bucket is closed once one class is left in it, which for a group of near copies takes one pivot.
-    """
-    classes, pivots = candidates.selectExpr("doc_id", "doc_id AS class_id"), 1
-    members = members.selectExpr("*", "doc_id AS class_id", "1 AS class_size")
-    while not members.isEmpty():
-        # Small classes go first, so that a few outsiders don't keep a large class's bucket open.
-        chosen = top_n(members, ["bucket"], "class_size, doc_id", pivots)
-        chosen = materialize(chosen.selectExpr("bucket", "doc_id AS pivot", "class_id AS pivot_class"))
-        pairs = lookup(members, shuffled(chosen), ["bucket"]).where("class_id != pivot_class")
-        links = _aligned(pairs.select("doc_id", "class_id", "pivot", "pivot_class").distinct(), candidates, method)
-        roots = connected_components(links).withColumnRenamed("node", "class_id")
-        merged = lookup(classes, roots, ["class_id"], "left")
-        classes = write_scratch(merged.selectExpr("doc_id", "coalesce(root, class_id) AS class_id"))
-
-        served = chosen.selectExpr("bucket", "pivot AS doc_id")
-        waiting = members.select("bucket", "doc_id").join(served, ["bucket", "doc_id"], "left_anti")
-        members = _in_open_buckets(waiting.join(classes, "doc_id"))
-        if not members.isEmpty():
-            members = _in_open_buckets(members.join(_hopeful(members, candidates, method), "doc_id"))
-        pivots *= _PIVOT_GROWTH
-    return classes
-
-
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    members = materialize(members)
-    buckets = members.groupBy("bucket").agg(*named(mixed="min(class_id) < max(class_id)")).where("mixed")
-    return write_scratch(lookup(members, shuffled(buckets), ["bucket"], "left_semi"))
-
-
-def _hopeful(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members that may still gain a link, with the ``class_size`` of their class among them.
 
-    A link matches at least ``similarity`` of a text's k-mers, so that many must occur in other classes.
-    This empties the buckets of unrelated texts that only share a passage, without aligning them.
-    """
-    waiting = members.select("doc_id", "class_id").distinct().join(shuffled(candidates), "doc_id")
-    kmers = materialize(
-        waiting.mapInArrow(partial(_list_kmers, words=method.words), "doc_id long, class_id long, kmers array<long>")
-    ).selectExpr("doc_id", "class_id", "size(kmers) AS length", "explode(kmers) AS kmer")
-    common = kmers.groupBy("kmer").agg(*named(common="min(class_id) < max(class_id)")).where("common")
-    counted = lookup(kmers, shuffled(common), ["kmer"], "left_semi").groupBy("doc_id", "class_id", "length").count()
-    hopeful = materialize(counted.where(f"count >= {method.similarity!r} * length - 1e-6"))
-    sizes = hopeful.groupBy("class_id").agg(*named(class_size="count(*)"))
-    return lookup(hopeful, sizes, ["class_id"]).select("doc_id", "class_size")
+def _in_shared_buckets(originals: DataFrame) -> DataFrame:
+    """The texts that share any ``buckets``, with their ``centrality``: the sum of the sizes of those."""
+    entries = originals.selectExpr("doc_id", "explode(keys) AS bucket")
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    members = lookup(entries, shuffled(sizes), ["bucket"])
+    return members.groupBy("doc_id").agg(*named(buckets="collect_list(bucket)", centrality="sum(count)"))
+
+
+def _pivot_links(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    members = candidates.selectExpr("doc_id", "centrality", "explode(buckets) AS bucket")
+    pivots = members.groupBy("bucket").agg(*named(pivot="min(struct(-centrality, doc_id)).doc_id"))
+    followers = lookup(members, shuffled(pivots), ["bucket"]).where("doc_id != pivot")
+    pairs = (
+        followers.groupBy("doc_id")
+        .agg(*named(pivots="collect_set(pivot)"))
+        .join(shuffled(candidates), "doc_id")
+        .selectExpr("doc_id", "text", "explode(pivots) AS pivot")
+    )
+    pairs = lookup(pairs, shuffled(candidates.selectExpr("doc_id AS pivot", "text AS pivot_text")), ["pivot"])
+    return pairs.mapInArrow(partial(_align_pairs, method=method), _LINKS)
 
 
-def _aligned(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The links ``low < high`` between the classes of the pairs that are similar enough."""
-    pairs = lookup(pairs, shuffled(candidates), ["doc_id"])
-    pairs = lookup(pairs, shuffled(candidates.toDF("pivot", "pivot_text")), ["pivot"])
-    linked = fan_out(pairs, "doc_id", "pivot").mapInArrow(partial(_align, method=method), "one long, other long")
-    return linked.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+def _undecided(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The candidates that may still gain a link, with those of their ``buckets`` that hold several classes.
+
+    A link matches at least ``similarity`` of a text's k-mers, so that many must occur in other classes.
+    """
+    members = candidates.selectExpr("doc_id", "class_id", "explode(buckets) AS bucket")
+    mixed = lookup(members, shuffled(_in_several_classes(members, "bucket")), ["bucket"], "left_semi")
+    waiting = mixed.groupBy("doc_id").agg(*named(buckets="collect_list(bucket)"))
+    waiting = write_scratch(waiting.join(shuffled(candidates.select("doc_id", "class_id", "text")), "doc_id"))
+
+    listed = waiting.mapInArrow(partial(_list_kmers, words=method.words), _KMERS)
+    kmers = materialize(listed).selectExpr("doc_id", "class_id", "size(kmers) AS length", "explode(kmers) AS kmer")
+    matchable = lookup(kmers, shuffled(_in_several_classes(kmers, "kmer")), ["kmer"], "left_semi")
+    hopeful = matchable.groupBy("doc_id").agg(*named(enough=f"count(*) >= {method.similarity} * max(length) - 1e-6"))
+    return write_scratch(waiting.join(hopeful.where("enough"), "doc_id", "left_semi"))
+
+
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*named(mixed="min(class_id) < max(class_id)")).where("mixed")
+
+
+def _tile_links(undecided: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
+    """Links between classes. A bucket's outsiders, those not in its largest class, meet all of its members."""
+    members = undecided.selectExpr("doc_id", "class_id", "text", "explode(buckets) AS bucket")
+    sizes = members.groupBy("bucket", "class_id").agg(*named(size="sum(octet_length(text) + 64)"))
+    layouts = sizes.groupBy("bucket").agg(
+        *named(
+            largest="max_by(class_id, struct(size, class_id))",
+            inner_blocks=f"ceil(max(size) / {block_bytes:d})",
+            outer_blocks=f"ceil((sum(size) - max(size)) / {block_bytes:d})",
+        )
+    )
+    block = "if(class_id = largest, outer_blocks + pmod(hash(doc_id), inner_blocks), pmod(hash(doc_id), outer_blocks))"
+    met = "sequence(0, outer_blocks + if(class_id = largest, 0, inner_blocks) - 1)"
+    placed = (
+        lookup(members, shuffled(layouts.where("outer_blocks > 0")), ["bucket"])
+        .selectExpr("*", f"{block} AS block", f"explode({met}) AS other")
+        .selectExpr("xxhash64(bucket, least(block, other), greatest(block, other)) AS tile", "class_id", "text")
+    )
+    return fan_out(placed, "tile").sortWithinPartitions("tile").mapInArrow(partial(_align_tiles, method=method), _LINKS)
 
 
 def kmers_of(strings: pa.Array, words: int) -> list[np.ndarray]:
@@ -179,7 +209,7 @@ def _sketch(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
         sequences = kmers_of(batch["text"], method.words)
         digests = pa.array([xxhash.xxh3_128_digest(kmers) for kmers in sequences], pa.binary())
         keys = lists(sketch_keys(sequences, method).ravel(), method.sketches * np.arange(len(sequences) + 1))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "mark": batch["mark"], "digest": digests, "keys": keys})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "keys": keys})
 
 
 def _list_kmers(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
@@ -189,10 +219,35 @@ def _list_kmers(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "class_id"]).append_column("kmers", kmers)
 
 
-def _align(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+def _align_pairs(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in by_size(by_size(batches, "text", _BATCH_BYTES), "pivot_text", _BATCH_BYTES):
-        similar = [
-            within_edits(one, other, int((1 - method.similarity) * max(len(one), len(other)) + 1e-6))
-            for one, other in zip(kmers_of(batch["text"], method.words), kmers_of(batch["pivot_text"], method.words))
-        ]
-        yield batch.select(["class_id", "pivot_class"]).filter(pa.array(similar))
+        similar = map(method.links, kmers_of(batch["text"], method.words), kmers_of(batch["pivot_text"], method.words))
+        yield _as_links(compress(zip(batch["doc_id"].to_pylist(), batch["pivot"].to_pylist()), similar))
+
+
+def _align_tiles(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(by_size(batches, "text", _BATCH_BYTES), "tile"):
+        sequences, classes = kmers_of(batch["text"], method.words), batch["class_id"].to_numpy()
+        tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
+        yield _as_links(link for a, b in tiles for link in _joining_links(sequences[a:b], classes[a:b], method))
+
+
+def _joining_links(sequences: list[np.ndarray], classes: np.ndarray, method: OrderMinHash) -> Iterator[tuple]:
+    """Links that join a tile's classes. Only texts that share enough k-mers and aren't joined yet are aligned."""
+    lengths = np.array([len(kmers) for kmers in sequences])
+    offsets, (distinct, codes) = offsets_of(lengths), np.unique(np.concatenate(sequences), return_inverse=True)
+    labels, counts = np.unique(classes, return_counts=True)
+    for one in np.flatnonzero(classes != labels[counts.argmax()]):
+        has = np.zeros(len(distinct), np.int32)
+        has[codes[offsets[one] : offsets[one + 1]]] = 1
+        shared = np.add.reduceat(has[codes], offsets[:-1])
+        for other in np.flatnonzero(shared >= method.similarity * np.maximum(lengths, lengths[one]) - 1e-6):
+            if classes[one] != classes[other] and method.links(sequences[one], sequences[other]):
+                low, high = sorted((classes[one], classes[other]))
+                classes = np.where(classes == high, low, classes)
+                yield low, high
+
+
+def _as_links(pairs: Iterable[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.array(list(pairs), np.int64).reshape(-1, 2)
+    return pa.record_batch({"low": ends.min(axis=1), "high": ends.max(axis=1)})

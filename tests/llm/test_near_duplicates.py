@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,8 +36,8 @@ def classes_of_all_pairs(texts: list[str | None]) -> list[int]:
     return classes
 
 
-def found_classes(docs) -> list[int]:
-    return [row.class_id for row in duplicate_classes(docs).orderBy("doc_id").collect()]
+def found_classes(docs, **options) -> list[int]:
+    return [row.class_id for row in duplicate_classes(docs, **options).orderBy("doc_id").collect()]
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -66,7 +67,8 @@ def test_sketches_notice_order_and_repetition():
     assert lightly_edited > 0.8 and reordered < 0.1 and repeated < 0.1
 
 
-def test_classes_equal_those_of_aligning_all_pairs(spark, any_limits):
+@pytest.mark.parametrize("block_bytes", [3000, 2**20])
+def test_classes_equal_those_of_aligning_all_pairs(spark, block_bytes):
     base, long, passage = prose(WORDS, 200, 1), prose(WORDS, 4000, 2), prose(WORDS, 100, 3)
     chain = [prose(WORDS, 200, 4)]
     for seed in range(6):
@@ -84,7 +86,7 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, any_limits):
     ]
     random.Random(0).shuffle(texts)
 
-    assert found_classes(documents(spark, texts)) == classes_of_all_pairs(texts)
+    assert found_classes(documents(spark, texts), block_bytes=block_bytes) == classes_of_all_pairs(texts)
 
 
 def test_sample_documents(spark, sample_data):
@@ -96,9 +98,9 @@ def test_sample_documents(spark, sample_data):
 
 def test_very_long_texts_are_compared_whole(spark):
     start = prose(WORDS, 100_000, 1)
-    text = f"{start} {prose(WORDS, 60_000, 2)}"
+    text, other = (f"{start} {prose(WORDS, 60_000, seed)}" for seed in (2, 3))
 
-    assert found_classes(documents(spark, [text, edited(text, 20, 0), f"{start} {prose(WORDS, 60_000, 3)}"])) == [0, 0, 2]
+    assert found_classes(documents(spark, [text, edited(text, 20, 0), other])) == [0, 0, 2]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
