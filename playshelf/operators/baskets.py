@@ -5,6 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from playshelf import settings
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.operators.library import completed
@@ -47,20 +48,22 @@ class Baskets:
         """Triples ``first < second < third`` in at least ``min_users`` baskets.
 
         One is counted only if all three of its pairs are among ``pairs``. Equal baskets are expanded once.
+        A basket is shuffled once per chunk of its games, and the chunks of a large one go to different tasks.
         """
         partners = pairs.groupBy("low").agg(*named(later="collect_list(high)"))
         later = LookupTable(partners, ["low"], "8 * size(later)")
-        firsts = (
+        step = settings.CHUNK_ITEMS.of(pairs)
+        chunks = (
             self._others(games)
             .groupBy("user_id")
             .agg(*named(basket="sort_array(collect_list(game_id))"))
             .where("size(basket) > 2")
             .groupBy("basket")
             .agg(*named(copies="count(*)"))
-            .selectExpr("*", "explode(basket) AS low")
+            .selectExpr("*", f"explode(sequence(1, size(basket), {step})) AS start")
         )
         seconds = (
-            later.attach(fan_out(firsts))
+            later.attach(fan_out(chunks).selectExpr("*", f"explode(slice(basket, start, {step})) AS low"))
             .selectExpr("copies", "low AS first", "array_intersect(later, basket) AS basket")
             .selectExpr("*", "explode_outer(basket) AS low")
         )
