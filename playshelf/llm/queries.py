@@ -7,7 +7,6 @@ Tokenizer files are taken from ``tokenizer_dir``, by default the folder that ``T
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playshelf.llm import perplexity, warc
 from playshelf.llm.documents import among
@@ -143,9 +142,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether each decodes to the document's text again."""
     segmenter = Segmenter(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    encoded = segmenter.encode(table(spark, data_dir, "documents"), n=4)
-    round_trip = F.xxhash64(segmenter.decode("ids")) == F.col("text_hash")
-    return encoded.select("doc_id", "rank", "score", "ids", round_trip.alias("round_trip"))
+    return segmenter.encode(table(spark, data_dir, "documents"), n=4)
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

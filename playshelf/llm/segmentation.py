@@ -11,16 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, lists, offsets_of
-from playshelf.llm.documents import TEXT, texts
+from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, lists, offsets_of, run_offsets
+from playshelf.llm.documents import texts
 from playshelf.llm.lattice import SPACE_MARK, Lattice, Pieces
 from playshelf.llm.words import WordCache, once_per_worker
 
 _BATCH_BYTES = 2**21
 _LATTICE_BYTES = 2**17
-
-# Spark batches rows by their number, so rows with long arrays are handed over in small batches.
-_BATCH_IDS = 2**19
+_DECODED_IDS = 2**17
 
 
 class Segmenter:
@@ -35,22 +33,23 @@ class Segmenter:
         self.definition = Path(model_file).read_bytes()
         model = SentencePieceProcessor(model_proto=self.definition)
         self.pieces = Pieces(model)
-        self.surfaces = pa.array([_surface(model, i) for i in range(model.get_piece_size())], pa.binary())
+        # The last, empty surface stands for every id that isn't a piece.
+        self.surfaces = pa.array([*(_surface(model, i) for i in range(model.get_piece_size())), b""])
         self.adds_space = model.normalize("a").startswith(SPACE_MARK)
 
     def encode(self, docs: DataFrame, n: int = 4) -> DataFrame:
         """The ``n`` best segmentations of each row's whole text, or all if it has fewer.
 
-        Columns: ``doc_id``, ``text_hash`` (the ``xxhash64`` of the text, to check a decoding), ``rank`` from 1,
-        ``score`` and ``ids``. An empty text has one segmentation, without ids. Ties are broken in an order that
-        depends only on the text, so repeated rows get the same segmentations.
+        Columns: ``doc_id``, ``rank`` from 1, ``score``, ``ids``, and ``round_trip``: whether the ids decode to the
+        very text. An empty text has one segmentation, without ids. Ties are broken in an order that depends only
+        on the text, so repeated rows get the same segmentations.
         """
         if n < 1:
             raise ValueError("n must be at least 1")
         cache = once_per_worker(docs.sparkSession, lambda: WordCache(self._best_paths, capacity=2**19))
-        return texts(docs, f"xxhash64({TEXT}) AS text_hash").mapInArrow(
+        return texts(docs).mapInArrow(
             lambda batches: self._encode(batches, n, cache()),
-            "doc_id long, text_hash long, rank int, score double, ids array<int>",
+            "doc_id bigint, rank int, score double, ids array<int>, round_trip boolean",
         )
 
     def decode(self, ids: Column | str) -> Column:
@@ -58,19 +57,24 @@ class Segmenter:
 
         As in SentencePiece itself, the space mark U+2581 in an encoded text comes back as a space.
         """
-        surfaces, adds_space = self.surfaces, self.adds_space
 
         def spell(column: pa.Array) -> pa.Array:
-            ends = offsets_of(column.value_lengths().fill_null(0).to_numpy())
-            cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] + 1, _BATCH_IDS)), len(column)))
-            parts = [_spell(column[start:stop], surfaces) for start, stop in pairwise(cuts)]
-            spelled = pa.concat_arrays([pa.array([], pa.binary()), *parts])
-            if adds_space:
-                spelled = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
-            return pc.if_else(column.is_valid(), spelled, None)
+            return self._decode(column)
 
         return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
+    def _decode(self, column: pa.Array) -> pa.Array:
+        ends = offsets_of(column.value_lengths().fill_null(0).to_numpy())
+        parts = [pa.array([], pa.binary())]
+        for start, stop in pairwise(run_offsets(ends[:-1] // _DECODED_IDS)):
+            ids = column[start:stop].flatten().fill_null(-1).to_numpy().astype(np.uint64)
+            data, offsets = flat_bytes(self.surfaces.take(np.minimum(ids, len(self.surfaces) - 1)))
+            parts.append(binaries(data, offsets[ends[start : stop + 1] - ends[start]]))
+        spelled = pa.concat_arrays(parts)
+        if self.adds_space:
+            spelled = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
+        return pc.if_else(column.is_valid(), spelled, None)
+
     def _encode(self, batches: Batches, n: int, cache: WordCache) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_proto=self.definition)
         for batch in by_size(batches, "text", _BATCH_BYTES):
@@ -79,12 +83,14 @@ class Segmenter:
             rows = cache.rows_of(data, cuts)
             found = self._n_best(binaries(data, cuts), cache.results.take(rows), np.searchsorted(cuts, offsets), n)
             text, ranks, scores, ids = zip(*found)
+            own, ids = batch.take(np.array(text)), lists(np.concatenate(ids), offsets_of([len(path) for path in ids]))
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(np.array(text)) for name in ("doc_id", "text_hash")},
+                    "doc_id": own["doc_id"],
                     "rank": np.array(ranks, np.int32),
                     "score": np.array(scores),
-                    "ids": lists(np.concatenate(ids), offsets_of([len(path) for path in ids])),
+                    "ids": ids,
+                    "round_trip": pc.equal(self._decode(ids), own["text"].cast(pa.binary())),
                 }
             )
 
@@ -122,12 +128,6 @@ def _surface(model: SentencePieceProcessor, piece_id: int) -> bytes:
     return piece.replace(SPACE_MARK, " ").encode()
 
 
-def _spell(column: pa.Array, surfaces: pa.Array) -> pa.Array:
-    ids = np.minimum(column.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(surfaces))
-    data, offsets = flat_bytes(pa.concat_arrays([surfaces, pa.array([b""])]).take(ids))
-    return binaries(data, offsets[offsets_of(column.value_lengths().fill_null(0).to_numpy())])
-
-
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the start of each run of space marks. No piece crosses these."""
     first, second, third = SPACE_MARK.encode()

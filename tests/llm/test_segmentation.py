@@ -49,7 +49,7 @@ def test_the_n_best_are_the_best_and_decode_to_the_text(spark, model, segmenter,
         assert [row.score for row in rows] == best_scores(model, text, n)
         assert [row.rank for row in rows] == list(range(1, len({tuple(row.ids) for row in rows}) + 1))
         for row in rows:
-            assert row.text == model.decode(row.ids) == text
+            assert row.text == model.decode(row.ids) == text and row.round_trip
             assert any(map(model.is_byte, row.ids)) or row.score == sum(map(model.get_score, row.ids))
 
 
@@ -65,6 +65,7 @@ def test_odd_rows(spark, segmenter):
     rows = segmenter.encode(docs, 2).orderBy("rank").collect()
 
     assert len(rows) == 4 and rows[0] == rows[1] != rows[2] == rows[3]
+    assert not segmenter.encode(documents(spark, ["a▁b"])).first().round_trip
     assert segmenter.encode(docs.limit(0)).collect() == []
 
 
