@@ -66,7 +66,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     widths = sorted({1 + min_bytes // 13, 1 + min_bytes // 2, min_bytes - min_bytes // 12, min_bytes})
     sources = rows.selectExpr("id", "mark", "1L AS copies", f"{_BYTES} AS bytes")
     removed = _repeated_runs(sources, min_bytes, widths, shard_bytes)
-    return _cut(lookup(rows, shuffled(removed), ["id", "mark"], "left"))
+    # Marked so that Spark doesn't copy the call into filters on its result.
+    cut = F.arrow_udf(_remainders, "kept binary, text string").asNondeterministic()
+    return (
+        lookup(rows, shuffled(removed), ["id", "mark"], "left")
+        .withColumn("rest", cut(F.expr(f"if(removed IS NULL, NULL, {_BYTES})"), "removed"))
+        .selectExpr(
+            "id AS doc_id",
+            "row",
+            "coalesce(octet_length(text), 0) AS n_bytes",
+            "coalesce(removed, array()) AS removed",
+            f"coalesce(rest.kept, {_BYTES}) AS kept",
+            "coalesce(rest.text, text) AS text",
+        )
+    )
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -128,39 +141,27 @@ def _with_bytes(segments: DataFrame, sources: DataFrame) -> DataFrame:
     wanted = segments.groupBy("id", "mark").agg(
         *named(wanted="collect_list(struct(start, size, anchor, digest, copies, hot))")
     )
-    cut = "struct(s.anchor, s.digest, s.copies, s.hot, substring(bytes, s.start + 1, s.size) AS bytes)"
-    found = lookup(sources, shuffled(wanted), ["id", "mark"])
-    pieces = found.selectExpr(f"inline(transform(wanted, s -> {cut})) AS (anchor, digest, copies, hot, bytes)")
-    return pieces.distinct()
-
-
-def _cut(rows: DataFrame) -> DataFrame:
-    """Cut the ``removed`` runs, null for none, out of ``text``."""
-
-    def continuing(*positions: str) -> str:
-        """SQL for how many of the bytes at these positions, in a row, continue a UTF-8 character."""
-        digits = " || ".join(f"rpad(hex(substring(bytes, {position}, 1)), 2)" for position in positions)
-        return f"CAST(length(regexp_extract({digits}, '^([89AB].)*', 0)) / 2 AS int)"
-
-    def joined(start: str, stop: str) -> str:
-        part = f"CAST(substring(bytes, {start} + 1, {stop} - ({start})) AS string)"
-        return f"concat_ws('', zip_with(array(0) || removed.stop, removed.start || array(n_bytes), (a, b) -> {part}))"
-
-    characters = joined(f"a + {continuing('a + 1', 'a + 2', 'a + 3')}", f"b - {continuing('b + 1', 'b', 'b - 1')}")
-    merged = rows.selectExpr(
-        "* EXCEPT (removed)",
-        f"{_BYTES} AS bytes",
-        "coalesce(octet_length(text), 0) AS n_bytes",
-        "coalesce(removed, array()) AS removed",
-    )
-    return merged.selectExpr(
-        "id AS doc_id",
-        "row",
-        "n_bytes",
-        "removed",
-        f"CAST({joined('a', 'b')} AS binary) AS kept",
-        f"if(size(removed) = 0, text, {characters}) AS text",
-    )
+    found = sources.select("id", "mark", "bytes").dropDuplicates(["id", "mark"]).join(shuffled(wanted), ["id", "mark"])
+    return found.mapInArrow(_cut_segments, "anchor bigint, digest bigint, copies bigint, hot boolean, bytes binary")
+
+
+def _cut_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, "bytes", 2**21):
+        data, offsets = flat_bytes(batch["bytes"])
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"].to_numpy()
+        parts = [data[start:stop].tobytes() for start, stop in zip(starts, starts + wanted["size"].to_numpy())]
+        yield wanted.drop_columns(["start", "size"]).append_column("bytes", pa.array(parts, pa.binary()))
+
+
+def _remainders(strings: pa.Array, removed: pa.Array) -> pa.Array:
+    """The bytes between the removed runs, as they are and as whole characters. Null where nothing is removed."""
+    remainders = [None] * len(strings)
+    for row in np.flatnonzero(removed.is_valid()):
+        data, ends = strings[row].as_py(), [0, *(end for run in removed[row].as_py() for end in run.values()), None]
+        parts = [data[start:stop] for start, stop in zip(ends[::2], ends[1::2])]
+        remainders[row] = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
+    return pa.array(remainders, pa.struct({"kept": pa.binary(), "text": pa.string()}))
 
 
 def _sliding(values: np.ndarray, covered: int, width: int, combine) -> np.ndarray:

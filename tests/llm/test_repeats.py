@@ -88,6 +88,13 @@ def test_sample_documents(spark, sample_data, any_limits):
     assert_matches_brute_force(spark, [row.text for row in rows], 400)
 
 
+def test_a_very_long_text_with_thousands_of_runs(spark):
+    blocks = [random.Random(seed).randbytes(250).hex() for seed in range(10_000)]
+    result = remove_repeats(documents(spark, ["-".join(blocks), "+".join(blocks)]))
+
+    assert sorted(result.selectExpr("size(removed)", "text").collect()) == [(10_000, mark * 9999) for mark in "+-"]
+
+
 def test_a_repeated_row_is_a_repeat_and_other_columns_pass_through(spark):
     texts = ["the very same row", "abc shared passage", "shared passage, xyz", None]
     docs = with_odd_rows(documents(spark, texts), "row", "removed", "id", "a.b").selectExpr("*", "7L AS n_chars")
