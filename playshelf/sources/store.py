@@ -75,7 +75,7 @@ class Store:
         rows = self.table(name).read()
         if wanted is not None:
             rows = rows.join(wanted.select(key).distinct(), key, "left_semi")
-        return self._shared_out(name, rows.dropDuplicates([key]), key)
+        return self._shared_out(name, rows, key).dropDuplicates([key])
 
     def replace(self, name: str, rows: DataFrame, *notes: str) -> DataFrame:
         return self.table(name).replace(rows, *notes)
