@@ -65,9 +65,12 @@ def records_of(captures: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
     are revisits that refer to it and carry no payload. A null payload is empty, a null time is the epoch, and a
     null URL is left out. Rows that share an id must be copies, and are written once.
     """
-    payload = "coalesce(payload, X'')"
-    captures = captures.where("capture_id IS NOT NULL").selectExpr(
-        "capture_id", f"{record_id('capture_id')} AS record_id", "url", "fetched_at", "media_type", f"{payload} AS payload"
+    captures = captures.where("capture_id IS NOT NULL").select(
+        "capture_id",
+        "url",
+        "fetched_at",
+        "media_type",
+        *named(record_id=record_id("capture_id"), payload="coalesce(payload, X'')"),
     )
     large = captures.where(f"length(payload) >= {min_revisit_bytes:d}")
     digests = materialize(large.selectExpr("capture_id", "unhex(sha2(payload, 256)) AS digest"))
@@ -103,7 +106,9 @@ def capture_id(record_id: str) -> str:
 def chunked(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut each record's ``payload`` into chunk rows for ``write_archives``. An empty payload is one empty chunk."""
     numbers = f"sequence(0, int(greatest(length(payload) - 1, 0) DIV {chunk_bytes:d}))"
-    chunks = f"transform({numbers}, n -> substring(payload, n * {chunk_bytes:d} + 1, {chunk_bytes:d}))"
+    cut = f"transform({numbers}, n -> substring(whole, n * {chunk_bytes:d} + 1, {chunk_bytes:d}))"
+    # Each mention of a binary column copies it, so the payload is bound to a variable first.
+    chunks = f"transform(array(payload), whole -> {cut})[0]"
     return records.selectExpr(
         *FIELDS, "http_headers", "length(payload) AS payload_bytes", f"posexplode({chunks}) AS (chunk_number, chunk)"
     )
@@ -130,7 +135,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     ``http_headers`` before the payload. ``digest_so_far`` is the SHA-256 of the payload up to the end of the
     ``chunk``, so where ``is_last`` it is that of the whole. A damaged or truncated file fails the job.
     """
-    paths = fan_out(archives.where("path IS NOT NULL").select("path").distinct(), "path")
+    paths = fan_out(archives.where("path IS NOT NULL").select("path").distinct())
     return paths.mapInArrow(partial(_read, chunk_bytes=chunk_bytes), from_arrow_schema(CHUNKS))
 
 
