@@ -31,7 +31,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The most frequent n-grams, which would be hot join keys, are sent to every task instead: 16 bytes each.
 HOT_GRAMS = 2**20
 
-_STRIP_BYTES = 2**21
+_STRIP_BYTES = 2**20
 _TASK_GRAMS = 2**20
 _CONTEXT = "gram & (shiftleft(1L, 8 * (n - 1)) - 1) | shiftleft(1L, 8 * (n - 1)) AS context"
 

@@ -5,6 +5,7 @@ of them. Filters of several widths slide over the embeddings, each keeps its hig
 text, and a logistic unit weighs those.
 """
 
+import io
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ _DIMENSIONS = TABLES * TABLE_WIDTH
 _SPAN = max(FILTER_WIDTHS)
 _PADDING_ROW = TABLES << TABLE_BITS
 _STRIP_WORDS = 4096
+_WEIGHTS = ("embeddings", "filters", "filter_biases", "weights", "bias")
 
 
 class TextCNN:
@@ -33,6 +35,19 @@ class TextCNN:
         self.weights = np.full(len(widths), 0.1, np.float32)
         self.bias = np.full(1, -2, np.float32)
 
+    def to_bytes(self) -> bytes:
+        """The weights as a compressed numpy archive."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **{name: getattr(self, name) for name in _WEIGHTS})
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "TextCNN":
+        model = cls()
+        with np.load(io.BytesIO(data)) as archive:
+            vars(model).update({name: archive[name] for name in _WEIGHTS})
+        return model
+
     def scores(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text, given as hashed words. Long texts are read strip by strip."""
         rows, offsets = _padded_rows(words, offsets)
@@ -114,8 +129,8 @@ class TextCNN:
 
 
 def _table_rows(words: np.ndarray) -> np.ndarray:
-    """Each word's row in each of the tables."""
-    rows = np.empty((len(words), TABLES), np.int32)
+    """Each word's row in each of the tables, by the low 32 bits of its hash."""
+    rows, words = np.empty((len(words), TABLES), np.int32), scrambled(words.astype(np.uint32).astype(np.uint64))
     for table, multiplier in enumerate(scrambled(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)):
         rows[:, table] = (words * multiplier >> (64 - TABLE_BITS)) + (table << TABLE_BITS)
     return rows

@@ -1,6 +1,7 @@
 """Token ids for a table of texts, from a ``tokenizers`` file."""
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -25,9 +26,10 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.definition, self.end_id = Path(tokenizer_file).read_text(encoding="utf-8"), end_id
-        largest = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
-        self.by_word = _splits_before_spaces(json.loads(self.definition))
+        parsed = json.loads(self.definition)
+        vocabulary, added = parsed["model"]["vocab"], [token["id"] for token in parsed["added_tokens"]]
+        largest = max(end_id, *added, max(vocabulary.values()) if isinstance(vocabulary, dict) else len(vocabulary))
+        self.id_type, self.by_word = np.dtype("<u2" if largest < 2**16 else "<u4"), _splits_before_spaces(parsed)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``text``, which may not be null, by ``ids``: their bytes in ``id_type``."""
@@ -36,6 +38,8 @@ class TextEncoder:
 
     def _load(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to their ids end to end, and the offsets of those."""
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -52,6 +56,8 @@ class TextEncoder:
             ids, offsets = tokenizing()(batch["text"])
             ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], self.end_id)
             yield batch.drop_columns("text").append_column("ids", binaries(ended, offsets + np.arange(len(offsets))))
+        # An idle worker would otherwise keep the memory of its last batches.
+        pa.default_memory_pool().release_unused()
 
 
 def _splits_before_spaces(definition: dict) -> bool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import named
-from playshelf.llm.arrays import by_size
+from playshelf.llm.arrays import Batches, by_size
 from playshelf.llm.documents import TEXT, texts
 from playshelf.llm.text_cnn import TextCNN
 from playshelf.llm.words import alphanumeric, hashed_words
@@ -52,8 +53,8 @@ class ToxicityFilter:
         known = labels.where("CAST(toxic AS int) IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(int(toxic))"))
         measured = texts(docs, "CAST(lang AS string) AS lang").selectExpr("*", "octet_length(text) AS size")
         labelled = LookupTable(known, ["doc_id"]).attach(measured)
-        self.model = _fit(labelled.where(f"NOT {_CALIBRATION}"), training)
-        self._score = _scorer(self.model)
+        self.weights = _fit(labelled.where(f"NOT {_CALIBRATION}"), training)
+        self._score = _scorer(self.weights)
         calibration = labelled.where(_CALIBRATION).select("lang", "toxic", self.score())
         self.thresholds = LookupTable(calibrate(calibration, training.min_examples), ["lang"], "octet_length(lang)")
 
@@ -102,27 +103,33 @@ def calibrate(scored: DataFrame, min_examples: int) -> DataFrame:
     return trials.groupBy("lang").agg(*named(threshold=f"max_by(trial, {merit}) / 100"))
 
 
-def _fit(labelled: DataFrame, training: Training) -> TextCNN:
+def _fit(labelled: DataFrame, training: Training) -> bytes:
+    """The weights that one task fits on the bounded sample."""
     drawn = labelled.selectExpr("*", f"xxhash64(doc_id, {training.seed:d}) AS draw")
     drawn = drawn.where(f"size <= {training.max_bytes // 64}")
     firsts = drawn.select("draw", "size").orderBy("draw", "size").limit(training.max_documents + 1).toArrow()
     fitting = min(training.max_documents, np.searchsorted(np.cumsum(firsts["size"]), training.max_bytes, "right"))
     if fitting < firsts.num_rows:
         drawn = drawn.where(F.col("draw") < firsts["draw"][fitting].as_py())
-    sample = drawn.select("draw", "text", "toxic").toArrow()
+    sample = drawn.select("draw", "text", "toxic").repartition(1).sortWithinPartitions("draw")
+    fitted = sample.mapInArrow(partial(_train, training=training), "weights binary").collect()
+    return bytes(fitted[0].weights) if fitted else TextCNN(training.seed).to_bytes()
 
-    model, words = TextCNN(training.seed), []
-    for batch in by_size(sample.to_batches(), "text", _BATCH_BYTES):
+
+def _train(batches: Batches, training: Training) -> Iterator[pa.RecordBatch]:
+    model, words, labels = TextCNN(training.seed), [], []
+    for batch in by_size(batches, "text", _BATCH_BYTES):
         hashes, offsets = hashed_words(batch["text"], alphanumeric)
-        words += np.split(hashes, offsets[1:-1])
+        words += np.split(hashes.astype(np.uint32), offsets[1:-1])
+        labels += batch["toxic"].to_pylist()
     if words:
-        order = np.argsort(sample["draw"].to_numpy())
-        model.fit([words[i] for i in order], sample["toxic"].to_numpy()[order], training.steps)
-    return model
+        model.fit(words, np.array(labels), training.steps)
+        yield pa.record_batch({"weights": [model.to_bytes()]})
 
 
-def _scorer(model: TextCNN):
+def _scorer(weights: bytes):
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = TextCNN.from_bytes(weights)
         for column in columns:
             parts = by_size([pa.record_batch({"text": column})], "text", _BATCH_BYTES)
             yield pa.array(np.concatenate([[], *(model.scores(*hashed_words(p["text"], alphanumeric)) for p in parts)]))

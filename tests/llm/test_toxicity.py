@@ -93,10 +93,10 @@ def test_kept_rows_keep_their_columns(spark, toxicity):
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     docs, labels = labelled_corpus(spark)
     bounded = Training(max_documents=50, steps=20)
-    one, other = (ToxicityFilter(rows, labels, bounded).model for rows in (docs, docs.repartition(7)))
-    unbounded = ToxicityFilter(docs, labels, Training(steps=20)).model
+    one, other = (ToxicityFilter(rows, labels, bounded).weights for rows in (docs, docs.repartition(7)))
+    unbounded = ToxicityFilter(docs, labels, Training(steps=20)).weights
 
-    assert np.array_equal(one.filters, other.filters) and not np.array_equal(one.filters, unbounded.filters)
+    assert one == other != unbounded
 
 
 def test_without_labels_nothing_is_rejected(spark):
