@@ -14,8 +14,8 @@ from playshelf.scratch import materialize, materialize_measured
 # Times are compared in microseconds. An entry that is never withdrawn ends after the last possible timestamp.
 _FOREVER = 2**63 - 1
 
-# A pattern's entries are ordered in periods of this many bits of microseconds, about 19 hours, one task each.
-_PERIOD_BITS = 36
+# A pattern's entries are ordered in periods of this many bits of microseconds, about 3 days, one task each.
+_PERIOD_BITS = 38
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
@@ -104,9 +104,8 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     levels = LookupTable(intervals.select("pattern", "level").distinct(), ["pattern"], "octet_length(pattern)")
     cells = "explode(sequence(shiftright(valid_from, level), shiftright(valid_until - 1, level))) AS cell"
-    sizes = "octet_length(pattern) + coalesce(octet_length(list_name), 0)"
-    filed = LookupTable(intervals.selectExpr("*", cells), ["pattern", "level", "cell"], sizes)
-    met = filed.attach(levels.attach(probes).selectExpr("*", "shiftright(time, level) AS cell"))
+    placed = levels.attach(probes).selectExpr("*", "shiftright(time, level) AS cell")
+    met = lookup(placed, shuffled(intervals.selectExpr("*", cells)), ["pattern", "level", "cell"])
     return met.where("valid_from <= time AND time < valid_until")
 
 
