@@ -134,12 +134,18 @@ def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.9, trusted_
     """
     flagged = scored.join(trusted.selectExpr("doc_id", "true AS trusted").distinct(), "doc_id", "left")
     graded = materialize(flagged.selectExpr("*", "ceil(1e4 * ln(perplexity)) AS grade"))
-    histogram = graded.groupBy("lang", "grade").agg(*named(docs="count(*)", trusted="count(trusted)"))
-    reached = " AND ".join(
-        f"sum({column}) OVER (PARTITION BY lang ORDER BY grade) >= {share!r} * sum({column}) OVER (PARTITION BY lang)"
-        for column, share in (("docs", float(quantile)), ("trusted", float(trusted_quantile)))
-    )
-    enough = histogram.selectExpr("lang", "grade", f"{reached} AS reached").where("reached")
+    # Documents are counted per grade, and the counts are summed up within bands of grades and then across bands.
+    band, shares = ["lang", "band"], {"docs": quantile, "trusted": trusted_quantile}
+    histogram = graded.groupBy("lang", "grade", *named(band="shiftright(grade, 7)"))
+    histogram = histogram.agg(*named(docs="count(*)", trusted="count(trusted)"))
+    missing = {
+        f"missing_{n}": f"{share}D * sum(sum({n})) OVER (PARTITION BY lang)"
+        f" - sum(sum({n})) OVER (PARTITION BY lang ORDER BY band) + sum({n})"
+        for n, share in shares.items()
+    }
+    reached = " AND ".join(f"sum({n}) OVER (PARTITION BY lang, band ORDER BY grade) >= missing_{n}" for n in shares)
+    banded = lookup(histogram, histogram.groupBy(*band).agg(*named(**missing)), band)
+    enough = banded.selectExpr("lang", "grade", f"{reached} AS reached").where("reached")
     limits = LookupTable(enough.groupBy("lang").agg(*named(worst="min(grade)")), ["lang"], "octet_length(lang)")
     return limits.attach(graded).selectExpr(*scored.columns, "exp(worst / 1e4) AS threshold", "grade <= worst AS keep")
 
