@@ -33,6 +33,7 @@ HOT_GRAMS = 2**20
 
 _STRIP_BYTES = 2**20
 _TASK_GRAMS = 2**20
+_COSTS = {"cost": "probability", "left_out_cost": "left_out"}
 _CONTEXT = "gram & (shiftleft(1L, 8 * (n - 1)) - 1) | shiftleft(1L, 8 * (n - 1)) AS context"
 
 
@@ -40,30 +41,42 @@ _CONTEXT = "gram & (shiftleft(1L, 8 * (n - 1)) - 1) | shiftleft(1L, 8 * (n - 1))
 class KneserNey:
     """A model as two tables that are sharded like any other. No n-gram is pruned.
 
-    ``grams`` has each seen n-gram's ``discounted`` count. ``contexts`` has each seen context's ``total`` count,
-    and how much of it the discounts ``reserved`` for the next lower order.
+    ``grams`` has each seen n-gram's ``count``. ``contexts`` has each seen context's ``total`` count, and how
+    much of it the ``discounts`` of its order ``reserved`` for the next lower one.
     """
 
     order: int
     grams: DataFrame
     contexts: DataFrame
+    discounts: list[tuple[float, ...]]
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
-        """The ``probability`` of the last byte of each distinct ``gram`` of the model's order, given those before."""
+        """The ``probability`` of the last byte of each distinct ``gram`` of the model's order, given those before.
+
+        ``left_out`` is what it would be, at the same discounts, had the n-gram been counted once less.
+        """
         wanted = _with_suffixes(grams, self.order, shortest=1).selectExpr("*", _CONTEXT)
         counted = wanted.join(shuffled(self.grams), "gram", "left").join(shuffled(self.contexts), "context", "left")
-        terms = materialize(
-            counted.selectExpr(
-                "n", "gram", "coalesce(discounted / total, 0) AS own", "coalesce(reserved / total, 1) AS passed"
-            )
+        terms = materialize(counted.selectExpr("n", "gram", "coalesce(count, 0) AS count", "total", "reserved"))
+        # Only an n-gram that loses its last occurrence takes a count away from the order below.
+        interpolated = named(
+            probability=self._interpolated("0", "lower"),
+            left_out=self._interpolated("least(count, 1)", "if(count = 1, lower_left_out, lower)"),
         )
-        known = terms.where("n = 1").selectExpr("gram", "own + passed / 256 AS probability")
+        uniform = named(lower="1D / 256", lower_left_out="1D / 256")
+        known = terms.where("n = 1").select("*", *uniform).select("gram", *interpolated)
         for n in range(2, self.order + 1):
             longer = terms.where(f"n = {n}").selectExpr("*", "shiftright(gram, 8) AS suffix")
-            joined = longer.join(shuffled(known.toDF("suffix", "lower")), "suffix")
-            known = joined.selectExpr("gram", "own + passed * lower AS probability")
+            joined = longer.join(shuffled(known.toDF("suffix", "lower", "lower_left_out")), "suffix")
+            known = joined.select("gram", *interpolated)
         return known
 
+    def _interpolated(self, removed: str, lower: str) -> str:
+        """SQL for an n-gram's probability if ``removed`` is taken off its count, and its suffix has ``lower``."""
+        before, after = _discount(self.discounts, "count"), _discount(self.discounts, f"count - {removed}")
+        mass = f"count - {removed} - {after} + (reserved - {before} + {after}) * {lower}"
+        return f"coalesce(try_divide({mass}, total - {removed}), {lower})"
+
 
 def train(trusted: DataFrame, order: int = 6) -> KneserNey:
     """Count every n-gram of the ``trusted`` documents. Without any, all 256 bytes are equally likely.
@@ -80,15 +93,11 @@ def train(trusted: DataFrame, order: int = 6) -> KneserNey:
     rare = counts.where("count <= 4").groupBy("n", "count").agg(*named(grams="count(*)")).collect()
     spectrum = {(n, count): grams for n, count, grams in rare}
     by_order = [discounts([spectrum.get((n, count), 0) for count in (1, 2, 3, 4)]) for n in range(1, order + 1)]
-    table = ", ".join(f"{value!r}D" for values in by_order for value in values)
 
-    def discount(count: str) -> str:
-        return f"array({table})[CAST(3 * (n - 1) + least({count}, 3) - 1 AS int)]"
-
-    reserved = " + ".join(f"count_if(least(count, 3) = {count}) * {discount(count)}" for count in "123")
+    reserved = " + ".join(f"count_if(least(count, 3) = {count}) * {_discount(by_order, count)}" for count in "123")
     by_context = counts.selectExpr("*", _CONTEXT).groupBy("n", "context")
     contexts = by_context.agg(*named(total="sum(count)", reserved=reserved)).drop("n")
-    return KneserNey(order, counts.selectExpr("gram", f"count - {discount('count')} AS discounted"), contexts)
+    return KneserNey(order, counts.drop("n"), contexts, by_order)
 
 
 def discounts(spectrum: list[int]) -> tuple[float, ...]:
@@ -100,29 +109,36 @@ def discounts(spectrum: list[int]) -> tuple[float, ...]:
     return values if min(values) > 0 else FALLBACK_DISCOUNTS
 
 
-def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS, trained_on: DataFrame | None = None
+) -> DataFrame:
     """One row per ``doc_id`` and ``lang``, with the ``perplexity`` per byte of the whole text.
 
-    The end of a text is a symbol too, so an empty text has a perplexity. Rows that share id and language are
-    scored together, which changes nothing for repeated rows. Costs are summed in whole millionths of a nat,
-    so neither the partitioning nor ``hot_grams`` affects the result.
+    A text that the model has counted would look better than any new one. So in the documents whose ``doc_id``
+    is in ``trained_on``, each n-gram is scored with its own occurrence left out.
+
+    The end of a text is a symbol too, so an empty or null text has a perplexity. Rows that share id and language
+    are scored together, which changes nothing for repeated rows. Rows without an id and other columns are ignored.
+    Costs are summed in whole millionths of a nat, so neither the partitioning nor ``hot_grams`` affects the result.
     """
     seen = _gram_counts(docs, model.order)
-    costs = materialize(
-        seen.join(shuffled(model.probabilities(seen)), "gram").selectExpr(
-            "gram", "CAST(-1e6 * ln(probability) + 0.5 AS bigint) AS cost", "CAST(4 * log2(count) AS int) AS heat"
-        )
-    )
+    in_millionths = [f"int(-1e6 * ln({probability}) + 0.5) AS {cost}" for cost, probability in _COSTS.items()]
+    priced = seen.join(shuffled(model.probabilities(seen)), "gram")
+    costs = materialize(priced.selectExpr("gram", *in_millionths, "int(4 * log2(count)) AS heat"))
     hot = docs.sparkSession.sparkContext.broadcast(_hottest(costs, hot_grams))
     partly = materialize(
         texts(docs, "CAST(lang AS string) AS lang").mapInArrow(
             partial(_sum_hot_costs, order=model.order, hot=hot),
-            "doc_id bigint, lang string, symbols bigint, cost bigint, others array<bigint>",
+            "doc_id bigint, lang string, symbols bigint, cost bigint, left_out_cost bigint, others array<bigint>",
         )
     )
     others = lookup(partly.selectExpr("doc_id", "lang", "explode(others) AS gram"), shuffled(costs), ["gram"])
-    summands = partly.drop("others").union(others.selectExpr("doc_id", "lang", "0L", "cost"))
-    return summands.groupBy("doc_id", "lang").agg(*named(perplexity="exp(sum(cost) / sum(symbols) / 1e6)"))
+    summands = partly.drop("others").union(others.selectExpr("doc_id", "lang", "0L", *_COSTS))
+    means = summands.groupBy("doc_id", "lang").agg(*named(**{cost: f"sum({cost}) / sum(symbols)" for cost in _COSTS}))
+    own = (docs.limit(0) if trained_on is None else trained_on).selectExpr("doc_id", "true AS counted").distinct()
+    return means.join(shuffled(own), "doc_id", "left").selectExpr(
+        "doc_id", "lang", "exp(if(counted, left_out_cost, cost) / 1e6) AS perplexity"
+    )
 
 
 def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.9, trusted_quantile: float = 0.98) -> DataFrame:
@@ -150,6 +166,12 @@ def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.9, trusted_
     return limits.attach(graded).selectExpr(*scored.columns, "exp(worst / 1e4) AS threshold", "grade <= worst AS keep")
 
 
+def _discount(by_order: list[tuple[float, ...]], count: str) -> str:
+    """SQL for the discount on a ``count`` in the order ``n``. A count of 0 has none."""
+    table = ", ".join(f"{value!r}D" for values in by_order for value in (0, *values))
+    return f"array({table})[int(4 * (n - 1) + least({count}, 3))]"
+
+
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     by_task = texts(docs).select("text").mapInArrow(partial(_count_grams, order=order), "gram bigint, count bigint")
     return materialize(by_task.groupBy("gram").agg(*named(count="sum(count)")))
@@ -161,7 +183,7 @@ def _with_suffixes(grams: DataFrame, order: int, shortest: int) -> DataFrame:
     return lengths.selectExpr("n", f"shiftright(gram, 8 * ({order} - n)) AS gram").distinct()
 
 
-def _hottest(costs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _hottest(costs: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """At most ``limit`` of the most frequent n-grams, and their costs."""
     taken, too_cold = 0, -1
     for heat, grams in sorted(costs.groupBy("heat").count().collect(), reverse=True):
@@ -169,8 +191,8 @@ def _hottest(costs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
         if taken > limit:
             too_cold = heat
             break
-    hot = costs.where(f"heat > {too_cold}").select("gram", "cost").toArrow()
-    return hot["gram"].to_numpy(), hot["cost"].to_numpy()
+    hot = costs.where(f"heat > {too_cold}").select("gram", *_COSTS).toArrow()
+    return {name: hot[name].to_numpy() for name in hot.column_names}
 
 
 def _strips(strings: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -204,8 +226,8 @@ def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_hot_costs(batches: Batches, order: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text and strip: the number of symbols, the cost of the hot n-grams, and the other n-grams."""
-    index, costs = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
+    """Per text and strip: the number of symbols, the costs of the hot n-grams, and the other n-grams."""
+    index, costs = pd.Index(hot.value["gram"]), {cost: np.pad(hot.value[cost], (0, 1)) for cost in _COSTS}
     for batch in by_size(batches, "text", 2 * _STRIP_BYTES):
         for grams, offsets in _strips(batch["text"], order):
             rows, offsets = np.flatnonzero(np.diff(offsets)), np.unique(offsets)
@@ -216,7 +238,7 @@ def _sum_hot_costs(batches: Batches, order: int, hot: Broadcast) -> Iterator[pa.
                     "doc_id": batch["doc_id"].take(rows),
                     "lang": batch["lang"].take(rows),
                     "symbols": np.diff(offsets),
-                    "cost": np.add.reduceat(costs[found], offsets[:-1]),
+                    **{cost: np.add.reduceat(costs[cost][found], offsets[:-1], dtype=np.int64) for cost in _COSTS},
                     "others": lists(grams[others], np.searchsorted(others, offsets)),
                 }
             )

@@ -131,7 +131,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge ``docs`` by a language model of all those among them that are labelled as good."""
     trusted = labels.where("quality = 1").select("doc_id")
-    return perplexity.judge(perplexity.perplexities(docs, perplexity.train(among(docs, trusted))), trusted)
+    model = perplexity.train(among(docs, trusted))
+    return perplexity.judge(perplexity.perplexities(docs, model, trained_on=trusted), trusted)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from playshelf.llm import perplexity
-from playshelf.llm.queries import document_quality
+from playshelf.llm.queries import document_quality, judge_quality
 from tests.llm.support import documents, prose, vocabulary, with_odd_rows
 
 WORDS = vocabulary(400)
@@ -19,9 +20,9 @@ def grams_of(text: str | None, order: int) -> list[bytes]:
 class Textbook:
     """Interpolated modified Kneser-Ney with dictionaries and recursion."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, left_out=()):
         self.order, self.followers, self.discounts = order, defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in grams_of(text, order))
+        counts = Counter(gram for text in texts for gram in grams_of(text, order)) - Counter(left_out)
         for n in range(order, 0, -1):
             t = Counter(counts.values())
             self.discounts[n] = [0, 0.5, 1, 1.5]
@@ -58,6 +59,30 @@ def test_perplexities_equal_the_textbook_model(spark, order, hot_grams):
     assert [row.perplexity for row in rows] == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-5)
 
 
+def test_counted_texts_are_scored_as_by_models_that_each_lack_one_occurrence(spark):
+    texts, order = [*(prose(WORDS[:60], 25, seed) for seed in range(6)), "漢 once", "", None], 4
+    whole, docs = Textbook(texts, order), documents(spark, texts)
+
+    def left_out_cost(gram: bytes) -> float:
+        without = Textbook(texts, order, left_out=[gram])
+        without.discounts = whole.discounts
+        return -math.log(without.probability(gram))
+
+    expected = [math.exp(fmean(map(left_out_cost, grams_of(text, order)))) for text in texts[1:]]
+    scored = perplexity.perplexities(docs, perplexity.train(docs, order), 100, trained_on=docs.where("doc_id > 0"))
+
+    found = [row.perplexity for row in scored.orderBy("doc_id").collect()]
+    assert found == pytest.approx([whole.perplexity(texts[0]), *expected], rel=1e-5)
+
+
+def test_a_corpus_without_junk_loses_little(spark):
+    words = vocabulary(5000)
+    docs = documents(spark, [prose(words, 60, seed) for seed in range(1000)])
+    labels = spark.range(400).selectExpr("id AS doc_id", "1 AS quality")
+
+    assert judge_quality(docs, labels).where("NOT keep").count() < 40
+
+
 def test_probabilities_after_any_context_sum_to_one(spark):
     contexts = [TRUSTED[0].encode()[:2], b"\xfe\xfe", b"?e", b"??"]
     grams = [(int.from_bytes(context + bytes([byte, 1]), "little"),) for context in contexts for byte in range(256)]
