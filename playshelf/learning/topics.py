@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.learning import RANDOM_SEED
-from playshelf.operators.skew import LookupTable, fan_out
+from playshelf.operators.skew import LookupTable
 
 # Every word counts, under one of this many hashes. The model's size is that times the number of topics.
 HASHED_WORDS = 2**15
 
 THEME_WORDS = 5
 
+# The fit draws its random numbers block by block, so their number must not follow from the session.
+BLOCKS = 8
 
-def fit(documents: DataFrame, topics: int, passes: int = 15) -> PipelineModel | None:
+
+def fit(documents: DataFrame, topics: int, passes: int = 15, blocks: int = BLOCKS) -> PipelineModel | None:
     """A model from ``tokens`` to a ``mix`` of topics; None without any word. Each update reads the whole catalog."""
     described = documents.where("size(tokens) > 0")
     if described.isEmpty():
@@ -32,7 +35,8 @@ def fit(documents: DataFrame, topics: int, passes: int = 15) -> PipelineModel |
         topicDistributionCol="mix",
         seed=RANDOM_SEED,
     )
-    return PipelineModel([hasher, allocation.fit(hasher.transform(fan_out(described, "game_id")))])
+    in_blocks = described.repartition(blocks, "game_id").sortWithinPartitions("game_id")
+    return PipelineModel([hasher, allocation.fit(hasher.transform(in_blocks))])
 
 
 def shares(model: PipelineModel | None, documents: DataFrame, library: DataFrame) -> DataFrame:

@@ -101,15 +101,21 @@ def segment_players(
 
 
 def description_topics(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, topic_count: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    topic_count: int = 16,
+    blocks: int = topics.BLOCKS,
 ) -> DataFrame:
     """Themes learned from all descriptions, and their shares in each 'game' and each 'user' library.
 
-    The shares of one game or user add up to 1. Saves ``topic_model``.
+    The shares of one game or user add up to 1. Saves ``topic_model``. The descriptions are fitted in so many
+    ``blocks``, one task each. Raise that number for a large catalog; it also seeds the fit.
     """
     store = Store(spark, data_dir, store_dir)
     documents = materialize(documents_of(store))
-    model = topics.fit(documents, topic_count)
+    model = topics.fit(documents, topic_count, blocks=blocks)
     shares, _ = concurrently(
         spark,
         lambda: topics.shares(model, documents, store.read("owned_games")),

@@ -217,11 +217,18 @@ def test_every_word_counts_however_rare(spark, world, tmp_path):
     assert best == (1, 1000, 1.0) and len(others) == 2
 
 
-@pytest.mark.parametrize("job", [models.learn_play_preferences, models.recommend_by_word_vectors])
-def test_lists_do_not_depend_on_the_number_of_tasks(spark, store, job):
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (models.learn_play_preferences, ("user_id", "game_id", "score")),
+        (models.recommend_by_word_vectors, ("user_id", "game_id", "score")),
+        (models.description_topics, ("subject", "id", "topic", "share")),
+    ],
+)
+def test_lists_do_not_depend_on_the_number_of_tasks(spark, store, job, columns):
     lists = []
     for tasks in "14":
         with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
-            lists.append(rows_of(job(spark, store.data_dir), "user_id", "game_id", "score"))
+            lists.append(rows_of(job(spark, store.data_dir), *columns))
 
     assert_same_rows(*lists, tolerance=1e-3)
