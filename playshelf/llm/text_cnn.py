@@ -15,6 +15,12 @@ from playshelf.llm.arrays import offsets_of, ranges, run_offsets, scrambled
 TABLES, TABLE_BITS, TABLE_WIDTH = 4, 18, 4
 FILTER_WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 16
 
+# Training ends after this many passes over the texts, or it would learn a small sample by heart.
+MAX_PASSES = 20
+
+# For the same reason, an embedding row is learned only if this many texts use it. Other rows keep their start.
+MIN_TEXTS = 5
+
 _DIMENSIONS = TABLES * TABLE_WIDTH
 _SPAN = max(FILTER_WIDTHS)
 _PADDING_ROW = TABLES << TABLE_BITS
@@ -62,25 +68,35 @@ class TextCNN:
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int, batch_size: int = 32) -> None:
         """Minimize the logistic loss with Adam, and with plain gradient steps for the embeddings."""
-        self._seed_embeddings(texts, labels)
+        counts = _texts_per_row(texts, labels)
+        learned = counts.sum(axis=0) >= MIN_TEXTS
+        own_evidence = self._seed_embeddings(counts, labels, learned)
         parameters = (self.filters, self.filter_biases, self.weights, self.bias)
         moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
+        steps = min(steps, -(-MAX_PASSES * len(texts) // batch_size))
         passes = -(-steps * batch_size // len(texts))
         order = np.concatenate([self.random.permutation(len(texts)) for _ in range(passes)])
         for step, batch in enumerate(order[: steps * batch_size].reshape(steps, -1), 1):
             rate = 1 - (step - 1) / steps
-            gradients, rows, row_gradients = self.gradients([texts[i] for i in batch], labels[batch])
-            np.subtract.at(self.embeddings, rows, 0.05 * rate * row_gradients)
-            self.embeddings[_PADDING_ROW] = 0
+            gradients, rows, row_gradients = self.gradients([texts[i] for i in batch], labels[batch], own_evidence)
+            np.subtract.at(self.embeddings, rows, 0.05 * rate * row_gradients * learned[rows, None])
             for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 parameter -= 0.01 * rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
 
-    def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
-        """The mean loss's gradients by the dense parameters, then embedding rows and the gradients by those."""
+    def gradients(
+        self, texts: list[np.ndarray], labels: np.ndarray, own_evidence: np.ndarray | None = None
+    ) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The mean loss's gradients by the dense parameters, then embedding rows and the gradients by those.
+
+        ``own_evidence`` is, per label and row, what a single text adds to the embedding. Texts are read without it.
+        """
         rows, offsets = _padded_rows(np.concatenate(texts), offsets_of([len(text) for text in texts]))
         embedded = self._embed(rows)
+        if own_evidence is not None:
+            word_labels = np.repeat(labels, np.diff(offsets))
+            embedded[: offsets[-1], ::TABLE_WIDTH] -= own_evidence[word_labels[:, None], rows[: offsets[-1]]]
         activations = self._convolve(embedded)
         peaks = np.stack([start + activations[:, start:stop].argmax(axis=1) for start, stop in pairwise(offsets)])
         features = np.maximum(activations[np.arange(len(activations)), peaks] + self.filter_biases, 0)
@@ -94,23 +110,20 @@ class TextCNN:
         by_word = by_feature[text, feature, None] * self.filters[place, feature]
         return dense, rows[windows[place, text, feature]].ravel(), by_word.reshape(-1, TABLE_WIDTH)
 
-    def _seed_embeddings(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+    def _seed_embeddings(self, counts: np.ndarray, labels: np.ndarray, learned: np.ndarray) -> np.ndarray:
         """Start one coordinate of each row at how surely texts that use the row have label 1.
 
         Max pooling passes gradients to one window per filter, so from a random start a rare word would
-        hardly ever be noticed. The measure is Wilson's lower bound, which words seen once or twice don't raise.
-        The other coordinates start at random for rows that are used often enough to be learned.
+        hardly ever be noticed. The other coordinates start at random in the rows that will be ``learned``.
+
+        Returns how much of that start one text of each label accounts for. If training could see this part, it
+        would learn to trust words that a few texts with label 1 share by chance.
         """
-        counts = np.zeros((2, len(self.embeddings)), np.float32)
-        for text, label in zip(texts, labels):
-            rows = np.sort(_table_rows(text), axis=None)
-            counts[label, rows[run_offsets(rows)[:-1]]] += 1
-        seen, z = counts.sum(axis=0), 3
-        spread = z * np.sqrt(counts[0] * counts[1] / np.maximum(seen, 1) + z * z / 4)
-        self.embeddings[:, 0] = np.maximum((counts[1] + z * z / 2 - spread) / (seen + z * z) - labels.mean(), 0)
+        self.embeddings[:, 0] = evidence = _evidence(counts, labels)
         self.filters[0, :, ::TABLE_WIDTH] += 0.5
-        common = np.flatnonzero(seen >= 10)
-        self.embeddings[common, 1:] = self.random.normal(0, 0.02, (len(common), TABLE_WIDTH - 1))
+        self.embeddings[learned, 1:] = self.random.normal(0, 0.02, (learned.sum(), TABLE_WIDTH - 1))
+        without_one = (np.maximum(counts - one[:, None], 0) for one in np.eye(2, dtype=np.float32))
+        return np.stack([evidence - _evidence(others, labels) for others in without_one])
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         return self.embeddings.take(rows, axis=0).reshape(-1, _DIMENSIONS)
@@ -128,6 +141,22 @@ class TextCNN:
         return 0.5 + 0.5 * np.tanh(((features * self.weights).sum(axis=1) + self.bias) / 2)
 
 
+def _texts_per_row(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each label and embedding row, how many texts with that label use the row."""
+    counts = np.zeros((2, _PADDING_ROW + 1), np.float32)
+    for text, label in zip(texts, labels):
+        rows = np.sort(_table_rows(text), axis=None)
+        counts[label, rows[run_offsets(rows)[:-1]]] += 1
+    return counts
+
+
+def _evidence(counts: np.ndarray, labels: np.ndarray, z: int = 3) -> np.ndarray:
+    """From each row's texts per label: how far Wilson's lower bound on its share of label 1 exceeds that of all."""
+    seen = counts.sum(axis=0)
+    spread = z * np.sqrt(counts[0] * counts[1] / np.maximum(seen, 1) + z * z / 4)
+    return np.maximum((counts[1] + z * z / 2 - spread) / (seen + z * z) - float(labels.mean()), 0)
+
+
 def _table_rows(words: np.ndarray) -> np.ndarray:
     """Each word's row in each of the tables, by the low 32 bits of its hash."""
     rows, words = np.empty((len(words), TABLES), np.int32), scrambled(words.astype(np.uint32).astype(np.uint64))

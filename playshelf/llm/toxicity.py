@@ -29,8 +29,9 @@ class Training:
     """The classifier is fitted on a sample of the labelled documents, drawn by a hash of their ids.
 
     The sample holds at most ``max_documents`` whole texts and ``max_bytes`` in all, and no text that alone
-    takes over a 64th of those bytes. A language needs ``min_examples`` calibration documents of each label to
-    get a threshold of its own. Calibration uses all its documents, and scoring reads every text whole.
+    takes over a 64th of those bytes. The fit takes at most ``steps`` gradient steps. A language needs
+    ``min_examples`` calibration documents of each label to get a threshold of its own. Calibration uses all
+    its documents, and scoring reads every text whole.
     """
 
     max_documents: int = 20_000

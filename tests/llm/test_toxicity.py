@@ -74,6 +74,18 @@ def test_wide_filters_learn_word_order():
     assert ((model.scores(words, offsets) >= 0.5) == labels)[1000:].mean() > 0.95
 
 
+def test_words_that_few_toxic_texts_share_by_chance_raise_no_alarm():
+    rare, labels = vocabulary(30_000), (np.arange(1300) % 8 == 0).astype(int)
+    # Half of the toxic texts hold nothing that could be learned.
+    texts = [f"{prose(rare, 50 + 100 * (i % 7), i)} {INSULTS[0] if i % 16 == 0 else ''}" for i in range(1300)]
+    words, offsets = hashed_words(pa.array(texts), alphanumeric)
+    model = TextCNN()
+    model.fit(np.split(words, offsets[1:-1])[:300], labels[:300], steps=400)
+    flagged = model.scores(words, offsets) >= 0.5
+
+    assert flagged[304::16].all() and flagged[300:][labels[300:] == 0].mean() < 0.01
+
+
 def test_an_insult_counts_anywhere_in_a_text(spark, toxicity):
     long = prose(WORDS, 300_000, 1)
     texts = [prose(WORDS, 30, 9000), "SNURF!", long, f"{long} zorgle", "", None]
@@ -119,3 +131,11 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_data):
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
 
     assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
+def test_few_labels_leave_clean_documents_alone(spark, sample_data):
+    labels = spark.read.parquet(f"{sample_data}/sf0.01/labels.parquet")
+    held_out = toxicity_scores(spark, f"{sample_data}/sf0.01").where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+
+    assert flagged[0] < 0.02 < flagged[1]
