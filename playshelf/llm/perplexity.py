@@ -141,13 +141,23 @@ def perplexities(
     )
 
 
-def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.9, trusted_quantile: float = 0.98) -> DataFrame:
+def judge(
+    scored: DataFrame,
+    trusted: DataFrame,
+    quantile: float = 0.9,
+    trusted_quantile: float = 0.98,
+    margin: float = 1.5,
+    min_trusted: int = 10,
+) -> DataFrame:
     """Add to the rows of ``perplexities`` their language's ``threshold``, and ``keep`` for those within it.
 
-    The threshold is the ``quantile`` of the language's documents, or the ``trusted_quantile`` of those among
-    them whose ``doc_id`` is in ``trusted`` if that is higher, so that a language with little junk loses little.
+    The threshold is ``margin`` times the ``trusted_quantile`` of the language's documents whose ``doc_id`` is in
+    ``trusted``, so no amount of junk moves it. A language with fewer than ``min_trusted`` of them has no such
+    yardstick. It gets the ``quantile`` of all its documents, or the ``trusted_quantile`` of the few if higher.
     Quantiles cover all documents and are rounded up by at most 0.01%. Ties at the threshold are kept.
     """
+    if min(margin, min_trusted) < 1:
+        raise ValueError("margin and min_trusted must be at least 1")
     flagged = scored.join(trusted.selectExpr("doc_id", "true AS trusted").distinct(), "doc_id", "left")
     graded = materialize(flagged.selectExpr("*", "ceil(1e4 * ln(perplexity)) AS grade"))
     # Documents are counted per grade, and the counts are summed up within bands of grades and then across bands.
@@ -159,10 +169,11 @@ def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.9, trusted_
         f" - sum(sum({n})) OVER (PARTITION BY lang ORDER BY band) + sum({n})"
         for n, share in shares.items()
     }
-    reached = " AND ".join(f"sum({n}) OVER (PARTITION BY lang, band ORDER BY grade) >= missing_{n}" for n in shares)
-    banded = lookup(histogram, histogram.groupBy(*band).agg(*named(**missing)), band)
-    enough = banded.selectExpr("lang", "grade", f"{reached} AS reached").where("reached")
-    limits = LookupTable(enough.groupBy("lang").agg(*named(worst="min(grade)")), ["lang"], "octet_length(lang)")
+    reached = [f"sum({n}) OVER (PARTITION BY lang, band ORDER BY grade) >= missing_{n} AS past_{n}" for n in shares]
+    banded = lookup(histogram, histogram.groupBy(*band).agg(*named(**missing)), band).selectExpr("*", *reached)
+    by_trusted = f"min(if(past_trusted, grade, NULL)) + ceil(1e4 * ln({margin}D))"
+    worst = f"if(sum(trusted) >= {min_trusted:d}, {by_trusted}, min(if(past_docs AND past_trusted, grade, NULL)))"
+    limits = LookupTable(banded.groupBy("lang").agg(*named(worst=worst)), ["lang"], "octet_length(lang)")
     return limits.attach(graded).selectExpr(*scored.columns, "exp(worst / 1e4) AS threshold", "grade <= worst AS keep")
 
 

@@ -105,6 +105,17 @@ def test_each_language_has_its_own_quantile(spark):
     assert len(judged) == 50 and thresholds == pytest.approx({"en": 18, None: 108, "tied": 5, "clean": 10}, rel=2e-4)
 
 
+def test_no_amount_of_junk_lifts_the_threshold(spark):
+    clean = [4 + i / 100 for i in range(100)]
+    junk = {"none": [], "a third": [20.0 + i for i in range(50)], "copies": [9.0, 12.0, *[300.0] * 400]}
+    rows = [(lang, value) for lang, values in junk.items() for value in (*clean, *values)]
+    scored = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, perplexity double")
+    judged = perplexity.judge(scored, scored.where("perplexity < 4.395")).collect()
+
+    assert Counter(row.lang for row in judged if row.keep) == dict.fromkeys(junk, len(clean))
+    assert [row.threshold for row in judged] == pytest.approx([1.5 * 4.39] * len(rows), rel=2e-4)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = perplexity.train(nothing, 3)
