@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product: a graph built by NN-descent (Dong et al., 2011), searched greedily.
 
 The graph is one table of edges over all vectors, and both building and searching are loops of joins. No task
-and no table on the way holds more than a fixed number of rows per vector or query. Vectors travel as *codes*:
-16-bit integers and a scale. Products of codes are exact, so a pair scores the same wherever it meets.
+and no table on the way holds more than a fixed number of rows per vector or place in a query's beam. Vectors travel
+as *codes*: 16-bit integers and a scale. Products of codes are exact, so a pair scores the same wherever it meets.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, run_offsets, whole_groups
+from playshelf.llm.exact_search import top_inner_products
 from playshelf.llm.vectors import Vectors, matrix
 from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, shuffled, sized, top_n
 from playshelf.scratch import materialize, materialize_measured, write_scratch
 
+# The queries that are also answered exactly, to measure a search's recall.
+SAMPLE_QUERIES = 400
+
 # An edge is fresh until it has taken part in a join.
 _EDGES = "node bigint, other bigint, score double, fresh boolean"
 _NO_FLOOR = "double('-inf')"
@@ -53,20 +57,46 @@ class NeighbourGraph:
         self.items, self.size = items.rows, measured["count"]
         self.codes = self.nodes.select("node", "code")
         self.links = self._descend()
+        self.recalls: dict[int, float] = {}
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 160) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, beam: int = 160, min_recall: float = 0.92) -> DataFrame:
         """Each query's ``k`` nearest items that the search finds, ties to the lowest id, never the query's own id.
 
         A query keeps the ``beam`` best nodes it has seen. In each hop it scores the neighbours of those it
         hasn't yet followed, until none is left. It starts at the node with its own vector, or at the entrance.
+
+        Recall is then measured on a sample of the queries. Until it is three standard errors above ``min_recall``,
+        all queries go on with twice the beam. If that gains nothing, the graph doesn't lead to what is missing,
+        and all are answered exactly. ``recalls`` has the latest search's measured recall at each beam it tried.
+
         Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the product of the original vectors.
         """
         asked = Vectors(_nonzero(queries))
         queries = materialize(self._with_codes(asked.rows.withColumnRenamed("id", "node")))
         starts = lookup(queries, shuffled(self.nodes.selectExpr("vector", "node AS other")), ["vector"], "left")
-        frontier, steps = starts.selectExpr("node", "other", f"{_NO_FLOOR} AS floor"), asked.count
         seen, beam = queries.sparkSession.createDataFrame([], f"{_EDGES}, rank int").limit(0), max(beam, k + 1)
         codes = sized(queries.select("node", "code"), asked.count, self._row_bytes())
+        sample = asked.rows.selectExpr("*", "xxhash64(id, 'recall') AS draw").orderBy("draw").limit(SAMPLE_QUERIES)
+        exact = materialize(self._exact(sample, k))
+        self.recalls, steps = {}, asked.count
+        while True:
+            seen = self._walk(starts, steps, seen, codes, beam)
+            found = materialize(self._rescore(seen.where(f"rank <= {2 * k + 2}"), queries, k))
+            self.recalls[beam], error = _sampled_recall(found, exact, asked.count)
+            if self.recalls[beam] - 3 * error >= min_recall:
+                return found
+            if self.recalls[beam] <= self.recalls.get(beam // 2, -1):
+                return self._exact(asked.rows, k)
+            # Neighbours that had no room in the beam are forgotten, so every node in it is followed again.
+            starts, steps, beam = seen, asked.count * beam, 2 * beam
+
+    def _exact(self, asked: DataFrame, k: int) -> DataFrame:
+        columns = "id AS vec_id", "CAST(vector AS array<double>) AS embedding"
+        return top_inner_products(asked.selectExpr(*columns), self.items.selectExpr(*columns), k)
+
+    def _walk(self, starts: DataFrame, steps: int, seen: DataFrame, codes: DataFrame, beam: int) -> DataFrame:
+        """Hop from ``starts``, at most ``steps`` rows, until each query has followed the ``beam`` best it has seen."""
+        frontier = starts.selectExpr("node", "other", f"{_NO_FLOOR} AS floor")
         while steps:
             # Once few queries are still on their way, they go to the links, which then aren't shuffled.
             walkers = sized(lookup(frontier, codes, ["node"]), steps, self._row_bytes())
@@ -74,7 +104,7 @@ class NeighbourGraph:
             found = visits.mapInArrow(partial(_score_links, dimensions=self.dimensions), _EDGES)
             seen, steps = _merged(seen, found, beam)
             frontier = seen.where("fresh").select("node", "other", "floor")
-        return self._rescore(seen.where(f"rank <= {2 * k + 2}"), queries, k)
+        return seen
 
     def _descend(self) -> DataFrame:
         """Let the neighbours of each node meet, again and again, and return the final ``_links``."""
@@ -139,6 +169,17 @@ def _nonzero(table: DataFrame) -> DataFrame:
     return table.select("vec_id", "embedding").where("exists(embedding, x -> x != 0)")
 
 
+def _sampled_recall(found: DataFrame, exact: DataFrame, queries: int) -> tuple[float, float]:
+    """The mean recall of those among all ``queries`` that have an ``exact`` result, and its standard error."""
+    pair = ["query_id", "vec_id"]
+    marked = exact.select(*pair).join(shuffled(found.selectExpr(*pair, "1 AS hit")), pair, "left")
+    by_query = marked.groupBy("query_id").agg(*named(hits="count(hit)", wanted="count(*)")).drop("query_id").collect()
+    if not by_query:
+        return 1.0, 0.0
+    hits, wanted = np.array(by_query).T
+    return float(hits.sum() / wanted.sum()), float(np.std(hits / wanted) * np.sqrt(1 / len(hits) - 1 / queries))
+
+
 def _neighbourhoods(edges: DataFrame, size: int, reverse_order: str) -> DataFrame:
     """Each ``pivot``'s neighbours, then the nodes that have it as a neighbour, ``size`` rows at most.
 

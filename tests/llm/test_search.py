@@ -3,7 +3,7 @@ import pytest
 
 from playshelf.llm import exact_search
 from playshelf.llm.exact_search import top_inner_products
-from playshelf.llm.graph_search import NeighbourGraph
+from playshelf.llm.graph_search import Descent, NeighbourGraph
 from playshelf.llm.queries import EXACT_NEIGHBOURS_SQL, IS_QUERY, exact_neighbours
 from playshelf.llm.vectors import recall
 from tests.llm.support import run_sql
@@ -97,6 +97,29 @@ def test_graph_search_finds_the_true_neighbours_of_known_and_new_vectors(spark):
     assert [row.score for row in rows] == pytest.approx([vectors[r.query_id] @ vectors[r.vec_id] for r in rows], 1e-12)
 
 
+def test_a_beam_that_is_too_narrow_for_the_graph_is_widened(spark):
+    vectors = np.random.default_rng(0).normal(size=(1200, 32))
+    items = table(spark, vectors)
+    graph = NeighbourGraph(items, Descent(degree=12, iterations=1))
+    found = {(row.query_id, row.vec_id) for row in graph.search(items.where("vec_id < 500"), k=5, beam=20).collect()}
+
+    scores = vectors[:500] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, other) for query, best in enumerate(np.argsort(-scores)[:, :5].tolist()) for other in best}
+    assert len(found) == len(exact) and len(found & exact) / len(exact) > 0.92
+    first, *_, last = graph.recalls.values()
+    assert first < 0.9 and last == pytest.approx(len(found & exact) / len(exact), abs=0.02)
+
+
+def test_neighbours_that_no_link_leads_to_are_found_exactly(spark):
+    vectors = np.random.default_rng(0).integers(-99, 99, (30, 6))
+    items = table(spark, vectors)
+    graph = NeighbourGraph(items, Descent(iterations=0))
+    graph.links = graph.codes.selectExpr("node AS other", "array(node) AS ids", "code AS codes")
+
+    assert ordered(graph.search(items.where(IS_QUERY), k=3)) == brute_force(vectors, 3)
+
+
 def test_graph_search_on_odd_and_empty_tables(spark, any_limits):
     items = odd_table(spark)
     found = NeighbourGraph(items).search(items.where("vec_id IN (0, 4, 6, 8)"))
