@@ -8,6 +8,10 @@ which is cut into sequences, so only the very last sequence needs padding.
 As documents may be cut anywhere, a queue's deficit after t turns is simply the fraction of t times its
 quantum. Each task therefore takes up the rotation exactly where the turns before its documents left it,
 whichever partitions those lie in, and the result is that of a single scheduler.
+
+Every source has a queue, however many there are. With few, a task adds up what all the others have served. With
+many, quanta come from a joined table, and the servings are sorted by turn and queue and added up across tasks.
+Their deficits then start out staggered, or else small sources of like size would all fall due in the same turn.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,31 +27,49 @@ from playshelf.functions import named
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, offsets_of, ranges
 from playshelf.llm.documents import texts
 from playshelf.llm.tokens import TextEncoder
-from playshelf.operators.skew import LookupTable, task_count
+from playshelf.operators.skew import LookupTable, rank_across_tasks, task_count
 from playshelf.scratch import materialize, write_scratch
 
 # Quanta and deficits are counted in these parts of a token.
 TOKEN_PARTS = 2**16
 
-# The largest sources get a queue each, up to this many, as do all that have a weight. The others share one.
-MAX_QUEUES = 64
+# Up to this many queues, a pass over each for every serving is used in place of sorting the servings.
+FEW_QUEUES = 64
+
+# From one queue's first deficit to the next one's: the golden section of a token, which spreads them evenly.
+_STAGGER = 40503
+
+_DOCUMENT = "doc_id long, source string, doc_tokens long"
+_SERVINGS = f"{_DOCUMENT}, start long, length long, turn long, queue long, place long, ids binary"
+_PIECES = f"{_DOCUMENT}, start long, length long, sequence_id long, offset long, ids binary"
 
 
 @dataclass(frozen=True)
 class Rotation:
-    """The queues in the order of service: the ``tokens`` in each, and the ``quanta`` that they earn per turn."""
+    """The queues in the order of service: their ``tokens``, ``quanta`` per turn, and ``deficits`` at the start."""
 
     tokens: np.ndarray
     quanta: np.ndarray
+    deficits: np.ndarray
 
     def served(self, queues: np.ndarray | int, turns: np.ndarray) -> np.ndarray:
         """The tokens that queues have given up after whole ``turns``."""
         turns = np.minimum(turns, self.turn_of(queues, self.tokens[queues]) + 1)
-        return np.minimum(turns * self.quanta[queues] // TOKEN_PARTS, self.tokens[queues])
+        return np.minimum((turns * self.quanta[queues] + self.deficits[queues]) // TOKEN_PARTS, self.tokens[queues])
 
     def turn_of(self, queues: np.ndarray | int, places: np.ndarray) -> np.ndarray:
         """The turn, from 0, in which the token at each place of its queue is served."""
-        return ((places + 1) * TOKEN_PARTS - 1) // self.quanta[queues]
+        return ((places + 1) * TOKEN_PARTS - self.deficits[queues] - 1) // self.quanta[queues]
+
+    def servings(self, queues: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut ranges of places where their queue's turn ends. Per part: its range, turn, first place and size."""
+        earliest = self.turn_of(queues, starts)
+        # A queue that earns less than a token skips turns, so it goes token by token instead.
+        last_steps = np.minimum(self.turn_of(queues, stops - 1) - earliest, stops - 1 - starts)
+        row, step = _spread(np.zeros_like(last_steps), last_steps)
+        turns = np.maximum(earliest[row] + step, self.turn_of(queues[row], starts[row] + step))
+        firsts = np.maximum(starts[row], self.served(queues[row], turns))
+        return row, turns, firsts, np.minimum(stops[row], self.served(queues[row], turns + 1)) - firsts
 
     def stream_positions(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many tokens of all queues are served before the token at each place of its queue."""
@@ -87,35 +109,29 @@ def pack(
     shift = 64 - (4 * task_count(docs)).bit_length()
     encoded = encoded.selectExpr("*", f"shiftright(xxhash64(doc_id), {shift}) AS part")
     sizes = materialize(encoded.groupBy("source", "part").agg(*named(tokens="sum(doc_tokens)")))
-    largest = sizes.groupBy("source").sum("tokens").orderBy(F.desc("sum(tokens)"), "source").limit(MAX_QUEUES)
-    sources = list(dict.fromkeys([*(row.source for row in largest.collect()), *weights]))
-    numbered = [F.when(F.col("source").eqNullSafe(source), number) for number, source in enumerate(sources)]
-    queue = F.coalesce(*numbered, F.lit(len(sources))).alias("queue")
-
-    before = "sum(sum(tokens)) OVER (PARTITION BY queue ORDER BY part) - sum(tokens)"
-    parts = sizes.select("*", queue).groupBy("queue", "part").agg(*named(size="sum(tokens)", before=before))
-    parts = LookupTable(parts, ["queue", "part"])
-    totals = dict(parts.table.groupBy("queue").sum("size").collect())
-    tokens = np.array([totals.get(number, 0) for number in range(len(sources) + 1)], np.int64)
-    factors = [*(weights.get(source, 1) for source in sources), 1]
-    rotation = plan_rotation(tokens, factors, length * sequences_per_window)
+    window = length * sequences_per_window
+    queues = _queues(sizes, weights, window)
 
+    before = "sum(tokens) OVER (PARTITION BY source ORDER BY part) - tokens AS before"
+    parts = queues.attach(sizes.selectExpr("source", "part", before)).drop("tokens", "weight")
+    parts = LookupTable(parts, ["source", "part"], "octet_length(source)")
     earlier = "PARTITION BY queue, part ORDER BY xxhash64(doc_id), xxhash64(ids, source) ROWS UNBOUNDED PRECEDING"
-    queued = parts.attach(encoded.select("*", queue)).selectExpr(
-        "doc_id", "source", "doc_tokens", "ids", "queue", f"before + sum(doc_tokens) OVER ({earlier}) AS stop"
-    )
-    return queued.mapInArrow(
-        partial(_pieces, rotation=rotation, length=length, id_type=encoder.id_type),
-        "doc_id long, source string, doc_tokens long, start long, length long, "
-        "sequence_id long, offset long, ids binary",
-    )
+    stop = f"before + sum(doc_tokens) OVER ({earlier}) AS stop"
+    queued = parts.attach(encoded).selectExpr("doc_id", "source", "doc_tokens", "ids", "queue", "quantum", stop)
+    if queues.rows > FEW_QUEUES:
+        return _pieces_by_sorting(queued, length, encoder.id_type)
+
+    few = sorted(queues.table.collect(), key=lambda row: row.queue)
+    rotation = plan_rotation(np.array([row.tokens for row in few], np.int64), [row.weight for row in few], window)
+    cut = partial(_pieces, rotation=rotation, length=length, id_type=encoder.id_type)
+    return queued.drop("quantum").mapInArrow(cut, _PIECES)
 
 
 def plan_rotation(tokens: np.ndarray, weights: list[float], window: int) -> Rotation:
     """Share out the tokens of a window among queues of these sizes and weights."""
     shares = tokens * np.array(weights, float)
     quanta = np.round(window * TOKEN_PARTS * shares / (shares.sum() or 1))
-    return Rotation(tokens, np.maximum(quanta, 1).astype(np.int64))
+    return Rotation(tokens, np.maximum(quanta, 1).astype(np.int64), np.zeros_like(tokens))
 
 
 def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -129,30 +145,98 @@ def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFra
     )
 
 
+def _queues(sizes: DataFrame, weights: Mapping[str | None, float], window: int) -> LookupTable:
+    """Each ``source``'s ``tokens``, ``weight`` and ``quantum``, and its ``queue``, numbered from the largest."""
+    chosen = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
+    weighted = sizes.withColumn("weight", F.coalesce(*chosen, F.lit(1.0)))
+    total = sum(weight * tokens for weight, tokens in sorted(weighted.groupBy("weight").sum("tokens").collect()))
+    totals = weighted.groupBy("source", "weight").agg(*named(tokens="sum(tokens)"))
+    ranked = rank_across_tasks(totals.selectExpr("*", "0 AS all"), ["all"], [F.desc("tokens"), F.col("source")])
+    quantum = f"greatest(bigint(rint({window * TOKEN_PARTS:d} * (tokens * weight) / {total or 1}D)), 1) AS quantum"
+    queues = ranked.selectExpr("source", "tokens", "weight", quantum, "rank - 1 AS queue")
+    return LookupTable(queues, ["source"], "octet_length(source)")
+
+
+def _pieces_by_sorting(queued: DataFrame, length: int, id_type: np.dtype) -> DataFrame:
+    """Sort all servings into the stream. Each task holds a stretch of it, and is told where that begins."""
+    order = ["turn", "queue", "place"]
+    servings = queued.mapInArrow(partial(_servings, id_type=id_type), _SERVINGS)
+    in_order = servings.repartitionByRange(task_count(queued), *order).sortWithinPartitions(*order)
+    stream = materialize(in_order.drop(*order).selectExpr("*", "spark_partition_id() AS stretch"))
+    sizes = dict(sorted(stream.groupBy("stretch").sum("length").collect()))
+    begins = dict(zip(sizes, offsets_of(np.array(list(sizes.values())))))
+    return stream.mapInArrow(partial(_stream_pieces, begins=begins, length=length, id_type=id_type), _PIECES)
+
+
+def _servings(batches: Batches, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Cut each document where its queue's turn ends, knowing nothing of the other queues."""
+    for batch in by_size(batches, "ids", 2**19):
+        queues, quanta, stops = (batch[name].to_numpy() for name in ("queue", "quantum", "stop"))
+        starts = stops - batch["doc_tokens"].to_numpy()
+        by_row = Rotation(stops, quanta, queues * _STAGGER % TOKEN_PARTS)
+        doc, turns, firsts, sizes = by_row.servings(np.arange(batch.num_rows), starts, stops)
+        yield pa.record_batch(
+            {
+                **_documents(batch, doc),
+                "start": firsts - starts[doc],
+                "length": sizes,
+                "turn": turns,
+                "queue": queues[doc],
+                "place": firsts,
+                "ids": binaries(flat_bytes(batch["ids"])[0].view(id_type), offsets_of(sizes)),
+            }
+        )
+
+
+def _stream_pieces(
+    batches: Batches, begins: Mapping[int, int], length: int, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Lay the sorted servings of one stretch end to end, and cut them where a sequence ends."""
+    done = 0
+    for batch in by_size(batches, "ids", 2**21):
+        sizes = batch["length"].to_numpy()
+        positions = begins[batch["stretch"][0].as_py()] + done + offsets_of(sizes)[:-1]
+        yield _cut(batch, np.arange(batch.num_rows), batch["start"].to_numpy(), sizes, positions, length, id_type)
+        done += sizes.sum()
+
+
 def _pieces(batches: Batches, rotation: Rotation, length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut each document where its queue's turn ends, and again where a sequence ends."""
     for batch in by_size(batches, "ids", 2**21):
         queues, stops = batch["queue"].to_numpy(), batch["stop"].to_numpy()
         starts = stops - batch["doc_tokens"].to_numpy()
-        doc, turns = _spread(rotation.turn_of(queues, starts), rotation.turn_of(queues, stops - 1))
-        firsts = np.maximum(starts[doc], rotation.served(queues[doc], turns))
-        sizes = np.minimum(stops[doc], rotation.served(queues[doc], turns + 1)) - firsts
-        doc, firsts, sizes = doc[sizes > 0], firsts[sizes > 0], sizes[sizes > 0]
+        doc, _, firsts, sizes = rotation.servings(queues, starts, stops)
         positions = rotation.stream_positions(queues[doc], firsts)
+        yield _cut(batch, doc, firsts - starts[doc], sizes, positions, length, id_type)
+
+
+def _cut(
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    positions: np.ndarray,
+    length: int,
+    id_type: np.dtype,
+) -> pa.RecordBatch:
+    """The pieces of servings that lie at ``starts`` in the documents of ``rows`` and at ``positions`` in the stream."""
+    serving, sequence_ids = _spread(positions // length, (positions + sizes - 1) // length)
+    begins = np.maximum(positions[serving], sequence_ids * length)
+    lengths = np.minimum((positions + sizes)[serving], (sequence_ids + 1) * length) - begins
+    return pa.record_batch(
+        {
+            **_documents(batch, rows[serving]),
+            "start": (starts - positions)[serving] + begins,
+            "length": lengths,
+            "sequence_id": sequence_ids,
+            "offset": begins - sequence_ids * length,
+            "ids": binaries(flat_bytes(batch["ids"])[0].view(id_type).astype("<u4"), offsets_of(lengths)),
+        }
+    )
 
-        serving, sequence_ids = _spread(positions // length, (positions + sizes - 1) // length)
-        begins = np.maximum(positions[serving], sequence_ids * length)
-        lengths = np.minimum((positions + sizes)[serving], (sequence_ids + 1) * length) - begins
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(doc[serving]) for name in ("doc_id", "source", "doc_tokens")},
-                "start": (firsts - starts[doc] - positions)[serving] + begins,
-                "length": lengths,
-                "sequence_id": sequence_ids,
-                "offset": begins - sequence_ids * length,
-                "ids": binaries(flat_bytes(batch["ids"])[0].view(id_type).astype("<u4"), offsets_of(lengths)),
-            }
-        )
+
+def _documents(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    return {name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")}
 
 
 def _spread(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -102,6 +102,28 @@ def test_many_sources_and_any_partitioning(spark, encoder):
     assert sum(piece.length for piece in pieces) == sum(map(len, true_ids(TEXTS[:90])))
 
 
+@pytest.mark.parametrize(("large", "length", "weights"), [(0, 1024, {}), (100, 128, {None: 2})])
+def test_each_of_hundreds_of_sources_keeps_its_running_share(spark, encoder, large, length, weights):
+    texts = [TEXTS[1]] * (200 + large)
+    docs = documents(spark, texts, source=lambda i: str(i) if i < 200 else None)
+    pieces = pack(docs, encoder, length, weights).collect()
+
+    ids = [[] for _ in texts]
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.start == len(ids[piece.doc_id])
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == true_ids(texts)
+
+    totals, so_far = tokens_by_source(pieces), Counter()
+    shares = Counter({source: total * weights.get(source, 1) for source, total in totals.items()})
+    targets = {source: length * share / shares.total() for source, share in shares.items()}
+    until_one_runs_dry = int(min(totals[source] / target for source, target in targets.items()))
+    for number, sequence in enumerate(by_sequence(pieces)[:until_one_runs_dry], 1):
+        so_far += tokens_by_source(sequence)
+        assert so_far.total() == number * length
+        assert max(abs(so_far[source] - number * target) for source, target in targets.items()) < 4
+
+
 def test_odd_rows_and_padding(spark, encoder):
     docs = with_odd_rows(documents(spark, ["a"]), "ids", "queue", "length")
     (sequence,) = sequences(pack(docs, encoder, 6), 6, pad_id=9).collect()
