@@ -19,8 +19,9 @@ from playshelf.llm.repeats import without_repeats
 from playshelf.scratch import write_scratch
 from playshelf.session import build_session
 
-# Fifty words, even if they are short ones.
+# A repeat is cut if it has this many bytes, or over fifty words, however short they are.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage that occurs twice, also in a repeated row, and drop the documents that lose everything."""
-    return without_repeats(docs, PASSAGE_BYTES)
+    return without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from playshelf.llm.arrays import (
     whole_groups,
 )
 from playshelf.llm.bwt import occurrences
+from playshelf.llm.words import not_space
 from playshelf.operators.skew import fan_out, lookup, shuffled
 from playshelf.scratch import materialize, materialize_measured
 
@@ -45,7 +46,9 @@ _BYTES = "coalesce(CAST(CAST(text AS string) AS binary), X'')"
 _SEGMENTS = "id bigint, mark bigint, copies bigint, start int, size int, periodic boolean, anchor bigint, digest bigint"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``min_bytes`` bytes which also starts anywhere else.
 
     All occurrences go, also those that overlap or lie in one document. No match crosses documents, and matches
@@ -56,16 +59,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     - ``removed``: the maximal removed runs, as byte offsets ``start`` and ``stop``
     - ``kept``: the remaining bytes
     - ``text``: the same without the characters that a cut went through; unchanged, even if null, without cuts
+
+    With ``min_words``, a repeat of that many whole words, divided by ASCII white space, goes however short it is.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
     rows = docs.where("doc_id IS NOT NULL").select(
         F.struct(*others).alias("row"), *named(id="CAST(doc_id AS bigint)", mark="xxhash64(text)", text="text")
     )
     widths = sorted({1 + min_bytes // 13, 1 + min_bytes // 2, min_bytes - min_bytes // 12, min_bytes})
     sources = rows.selectExpr("id", "mark", "1L AS copies", f"{_BYTES} AS bytes")
-    removed = _repeated_runs(sources, min_bytes, widths, shard_bytes)
+    short = None if min_words is None else _short_repeats(sources, min_bytes, min_words)
+    removed = _repeated_runs(sources, min_bytes, widths, shard_bytes, short)
     # Marked so that Spark doesn't copy the call into filters on its result.
     cut = F.arrow_udf(_remainders, "kept binary, text string").asNondeterministic()
     return (
@@ -82,18 +90,28 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     )
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The rows of ``docs`` with their repeats cut from ``text``, and ``n_chars`` updated if they have it.
 
     A document that consisted of nothing but repeats is dropped.
     """
-    left = remove_repeats(docs, min_bytes).where("size(removed) = 0 OR text != ''")
+    left = remove_repeats(docs, min_bytes, min_words=min_words).where("size(removed) = 0 OR text != ''")
     changed = {"text": "text", "n_chars": "if(size(removed) = 0, row.n_chars, char_length(text))"}
     return left.select(*((F.expr(changed[n]) if n in changed else left["row"][n]).alias(n) for n in docs.columns))
 
 
-def _repeated_runs(sources: DataFrame, length: int, widths: list[int], shard_bytes: int) -> DataFrame:
-    """Per ``id`` and ``mark`` of a source with repeats in its ``bytes``, the maximal runs to be ``removed``."""
+def _short_repeats(sources: DataFrame, length: int, words: int) -> DataFrame:
+    """The spans of repeated passages that have ``words`` words in less than a window, known by 128-bit hashes."""
+    schema = "id bigint, mark bigint, start int, stop int, digest binary, copies bigint"
+    passages = materialize(sources.mapInArrow(partial(_short_passages, length=length, words=words), schema))
+    recurring = passages.groupBy("digest").agg(*named(recurs="sum(copies) > 1")).where("recurs")
+    return lookup(passages, shuffled(recurring), ["digest"], "left_semi").select("id", "mark", "start", "stop")
+
+
+def _repeated_runs(
+    sources: DataFrame, length: int, widths: list[int], shard_bytes: int, known: DataFrame | None = None
+) -> DataFrame:
+    """Per ``id`` and ``mark`` of a source with repeats or ``known`` spans, the maximal runs to be ``removed``."""
     segments = materialize(sources.mapInArrow(partial(_segments, length=length, width=widths[0]), _SEGMENTS))
     pieces, measured = materialize_measured(
         _with_bytes(_suspects(segments, shard_bytes if len(widths) > 1 else 2**62), sources), hot="count_if(hot)"
@@ -113,9 +131,10 @@ def _repeated_runs(sources: DataFrame, length: int, widths: list[int], shard_byt
     run_starts = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
     run_stops = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1))"
     runs = f"zip_with({run_starts}, {run_stops}, (a, b) -> named_struct('start', a, 'stop', b))"
+    found = lookup(placed, shuffled(spans), ["anchor", "digest"])
+    found = found.selectExpr("id", "mark", "shift + start AS start", "shift + stop AS stop")
     return materialize(
-        lookup(placed, shuffled(spans), ["anchor", "digest"])
-        .selectExpr("id", "mark", "shift + start AS start", "shift + stop AS stop")
+        (found if known is None else found.union(known))
         .distinct()
         .groupBy("id", "mark")
         .agg(*named(**ends))
@@ -221,6 +240,41 @@ def _segments(batches: Batches, length: int, width: int) -> Iterator[pa.RecordBa
         )
 
 
+def _short_passages(batches: Batches, length: int, words: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct short passage of a batch with its ``copies``, and the spans of those that recur within it."""
+    for batch in by_size(batches, "bytes", 2**20):
+        data, offsets = flat_bytes(batch["bytes"])
+        in_word, joined = not_space(data), np.zeros(len(data) + 1, bool)
+        joined[1:-1] = in_word[:-1] & in_word[1:]
+        joined[offsets] = False
+        stops = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
+        starts = np.flatnonzero(in_word & ~joined[:-1])[: len(stops)]
+        short = np.flatnonzero(stops - starts < length)
+        source = np.searchsorted(offsets, starts[short], "right") - 1
+        inside = stops[short] <= offsets[source + 1]
+        if not inside.any():
+            continue
+        starts, stops, source, view = starts[short[inside]], stops[short[inside]], source[inside], memoryview(data)
+        digests = pa.array([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())])
+        kinds = digests.dictionary_encode().indices.to_numpy()
+        _, distinct, copies = np.unique(kinds, return_index=True, return_counts=True)
+
+        # Overlapping copies become one span, or a text of one short word would send a row per word.
+        repeated = np.flatnonzero(copies[kinds] > 1)
+        gaps = np.cumsum(starts[repeated] > np.roll(stops[repeated], 1))
+        runs = run_offsets(source[repeated], gaps)
+        firsts, lasts = np.append(distinct, repeated[runs[:-1]]), np.append(distinct, repeated[runs[1:] - 1])
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(source[firsts]) for name in ("id", "mark")},
+                "start": (starts - offsets[source])[firsts].astype(np.int32),
+                "stop": (stops - offsets[source])[lasts].astype(np.int32),
+                "digest": digests.take(firsts),
+                "copies": np.pad(copies, (0, len(runs) - 1)),
+            }
+        )
+
+
 def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """For segments sorted by anchor, the spans that their runs of repeated windows cover."""
     for shard in whole_groups(by_size(batches, "bytes", shard_bytes), "anchor"):

@@ -16,7 +16,6 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, monkeypa
     clean = [prose(WORDS, 60, seed) for seed in range(200)]
     quoting = [f"{prose(WORDS, 60, seed)} {passage}" for seed in (300, 301)]
     copies = [clean[1], f"{clean[2]} {WORDS[0]}"]
-    # A tenth of the documents that reach the quality stage, which is what its quantile rejects.
     junk = [prose(WORDS, 60, seed).upper().replace(" ", "!! ") for seed in range(400, 422)]
     toxic = [f"{prose(WORDS, 60, seed)} zorgle" for seed in range(500, 530)]
     texts = [*clean, *quoting, *copies, *junk, *toxic]
@@ -45,6 +44,17 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, monkeypa
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark, tmp_path):
+    twice, once, fifty = (prose(list("abcdefgh"), words, seed) for seed, words in enumerate([51, 70, 50]))
+    long = prose(WORDS, 60, 0)
+    cut = {twice: "", f"x {twice} y": "x  y", "no " * 60: " ", f"{long} {twice}": " ", long: ""}
+    whole = [once, f"x {fifty}", f"{fifty} y", "", None]
+    docs = documents(spark, [*cut, *whole])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert [row.text for row in left] == [*filter(None, cut.values()), *whole]
+
+
 @pytest.mark.parametrize("texts", [[None, "", prose(WORDS, 50_000, 0), "tie", "tie"], []], ids=["odd", "empty"])
 def test_odd_and_empty_corpora_without_labels(spark, tmp_path, texts):
     documents(spark, texts, lang=None, source=None).write.parquet(f"{tmp_path}/documents.parquet")
