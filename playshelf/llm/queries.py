@@ -1,6 +1,6 @@
 """The operators applied to the tables of a folder, with the settings used in production.
 
-``data_dir`` holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each as ``<name>.parquet``.
 Tokenizer files are taken from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -9,13 +9,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.llm import perplexity, warc
+from playshelf.llm.divergence import audit_sources
 from playshelf.llm.documents import among
 from playshelf.llm.exact_search import top_inner_products
 from playshelf.llm.graph_search import NeighbourGraph
 from playshelf.llm.near_duplicates import duplicate_classes
 from playshelf.llm.packing import pack
 from playshelf.llm.repeats import remove_repeats
+from playshelf.llm.resampling import draw, importance_weights
 from playshelf.llm.segmentation import Segmenter
+from playshelf.llm.token_store import TokenStore
 from playshelf.llm.tokens import TextEncoder
 from playshelf.llm.toxicity import ToxicityFilter
 from playshelf.operators.skew import lookup, shuffled
@@ -50,6 +53,38 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM payloads
 """
 
+# The same for ``source_divergences``, which evaluates every kept term for every pair of sources here.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), shares AS (
+    SELECT lang, source, term, q, count(doc) AS n,
+           1 + 1000000000 * (count(doc) + 1) // sum(count(doc) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           coalesce(sum((own.p - other.p) * (own.p - other.p) // other.p), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares own ON own.lang = a.lang AND own.source = a.source
+    LEFT JOIN shares other ON other.lang = b.lang AND other.source = b.source AND other.term = own.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -157,5 +192,29 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from every other source of its language, and its 200 most telling ones."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, shard_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents' word-level BPE ids in wavelet matrices, read them back, and describe each document.
+
+    Without ``shard_dir``, the shards go to a new folder under ``spark.checkpoint.dir``.
+    """
+    encoder = TextEncoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
+    store = TokenStore.write(table(spark, data_dir, "documents"), encoder, shard_dir or new_folder(spark))
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is among the tenth that is drawn."""
+    weights = importance_weights(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    drawn = draw(weights, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, lists, offsets_of
@@ -17,6 +17,14 @@ from playshelf.llm.words import WordCache, once_per_worker
 _BATCH_BYTES = 2**22
 _WORDS_PER_CALL = 1024
 
+# The normalizers and the split pattern of word-level BPE files. None of them looks across white space.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 
 class TextEncoder:
     """Encodes texts without added special tokens, and ends each with ``end_id``.
@@ -30,11 +38,16 @@ class TextEncoder:
         vocabulary, added = parsed["model"]["vocab"], [token["id"] for token in parsed["added_tokens"]]
         largest = max(end_id, *added, max(vocabulary.values()) if isinstance(vocabulary, dict) else len(vocabulary))
         self.id_type, self.by_word = np.dtype("<u2" if largest < 2**16 else "<u4"), _splits_before_spaces(parsed)
+        self.drops_spaces = _drops_spaces(parsed)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``text``, which may not be null, by ``ids``: their bytes in ``id_type``."""
         schema = rows.drop("text").selectExpr("*", "CAST(NULL AS binary) AS ids").schema
-        return rows.mapInArrow(partial(self._encode, tokenizing=once_per_worker(rows.sparkSession, self._load)), schema)
+        return rows.mapInArrow(self.for_tasks(rows.sparkSession), schema)
+
+    def for_tasks(self, spark: SparkSession) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+        """``encode`` as a function on a task's batches, for a step that goes on with the ids in the same task."""
+        return partial(self._encode, tokenizing=once_per_worker(spark, self._load))
 
     def _load(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to their ids end to end, and the offsets of those."""
@@ -43,6 +56,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self.drops_spaces:
+            return partial(_word_by_word, cache=WordCache(partial(_encode_apart, tokenizer, self.id_type)))
         if not self.by_word:
             return partial(_whole, tokenizer=tokenizer)
         # A byte-level token is spelled with one character per byte.
@@ -62,14 +77,32 @@ class TextEncoder:
 
 def _splits_before_spaces(definition: dict) -> bool:
     """Whether the tokenizer encodes a word with its leading space the same wherever it stands."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or token["lstrip"] or token["single_word"] for token in added)
-        and not any(set(token["content"]) & set(" .,") for token in added)
+        and _added_tokens_lie_in_words(definition)
+    )
+
+
+def _drops_spaces(definition: dict) -> bool:
+    """Whether the tokenizer keeps only runs of letters, digits and signs, and encodes each on its own."""
+    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and first == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+        and all(step["type"] == "ByteLevel" for step in later)
+        and _added_tokens_lie_in_words(definition)
+    )
+
+
+def _added_tokens_lie_in_words(definition: dict) -> bool:
+    return not any(
+        token["rstrip"] or token["lstrip"] or token["single_word"] or set(token["content"]) & set(" .,")
+        for token in definition["added_tokens"]
     )
 
 
@@ -106,3 +139,15 @@ def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, id_type: np.dty
     if token_offsets[-1] != word_offsets[-1]:
         raise ValueError("The byte-level tokenizer lacks a token for some byte")
     return pa.record_batch({"ids": lists(ids, np.searchsorted(token_offsets, word_offsets))})
+
+
+def _encode_apart(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> pa.RecordBatch:
+    """Like ``_encode_words``, for a tokenizer whose tokens don't add up to the bytes of their word."""
+    parts, owners = [np.empty(0, id_type)], [np.empty(0, np.int64)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        parts.append(np.array(encoding.ids, id_type))
+        owners.append(start + np.array(encoding.word_ids, np.int64))
+    offsets = np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
+    return pa.record_batch({"ids": lists(np.concatenate(parts), offsets)})

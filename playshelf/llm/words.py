@@ -44,6 +44,16 @@ def hashed_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -
     return scrambled(hashes), np.searchsorted(starts, offsets)
 
 
+def plain_words(texts: pa.Array, letters: str) -> tuple[pa.Array, np.ndarray]:
+    """The runs of ``letters`` and of characters beyond ASCII, with only A to Z lowered, and each text's offset."""
+    spelling = bytes(byte if byte > 127 or chr(byte) in letters else 0 for byte in bytes(range(256)).lower())
+    data, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    data = np.frombuffer(data.tobytes().translate(spelling), np.uint8)
+    inside = data > 0
+    starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+    return binaries(data[inside], offsets_of(stops - starts)), np.searchsorted(starts, offsets)
+
+
 class WordCache:
     """Applies a costly function once per distinct word, and remembers about ``capacity`` results between batches."""
 
