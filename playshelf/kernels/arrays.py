@@ -37,6 +37,12 @@ def places(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(1, len(sorted_keys) + 1) - np.searchsorted(sorted_keys, sorted_keys)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given ranges end to end: which range each number comes from, and the numbers."""
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, np.arange(len(owners)) + (starts + lengths - np.cumsum(lengths))[owners]
+
+
 def joined(parts: list[tuple], columns: int) -> list[np.ndarray]:
     """The columns of parts that each hold one array per column."""
     return [np.concatenate([np.empty(0, np.int64), *(part[i] for part in parts)]) for i in range(columns)]

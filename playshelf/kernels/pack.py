@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, positions_in, to_millionths
+from playshelf.kernels.arrays import DENSE_CELLS, MILLION, places, positions_in, ranges, to_millionths
+from playshelf.kernels.words import TermCounts, word_lists
 
 SEED, CANDIDATE, MODEL_TERM = ROLES = 0, 1, 2
 TILE = ("user_id", "strategy", "candidate_block", "seed_block")
@@ -32,23 +33,22 @@ class Strip(NamedTuple):
 
 
 def lots(games: pa.Table) -> Iterator["Pack"]:
-    """Cut a pack into lots of whole tiles. Each row is a game's ``term_ids`` and ``counts``, and its ``places``."""
-    places, term_ids, counts = (games[name].combine_chunks() for name in ("places", "term_ids", "counts"))
-    table = pa.Table.from_struct_array(places.flatten())
+    """Cut a pack into lots of whole tiles. Each row is a game's ``words`` and its ``places`` in the tiles."""
+    placements = games["places"].combine_chunks()
+    table = pa.Table.from_struct_array(placements.flatten())
     tile_keys = np.array([table[name].combine_chunks().dictionary_encode().indices for name in TILE])
     order = np.lexsort((table["game_id"].to_numpy(), table["role"].to_numpy(), *tile_keys))
-    table, game = table.take(order), pc.list_parent_indices(places).to_numpy()[order]
+    table, game = table.take(order), pc.list_parent_indices(placements).to_numpy()[order]
     tiles = np.cumsum(np.diff(tile_keys[:, order], prepend=-1).any(axis=0)) - 1
 
-    terms, lengths = term_ids.flatten().dictionary_encode(), term_ids.value_lengths().fill_null(0).to_numpy()
-    codes, counts = terms.indices.to_numpy(), counts.flatten().to_numpy()
-    ends, lengths = np.cumsum(lengths)[game], lengths[game]
+    has_role = np.zeros((len(ROLES), len(games)), bool)
+    has_role[table["role"].to_numpy(), game] = True
+    terms = TermCounts(word_lists(games), has_role[SEED] | has_role[MODEL_TERM], has_role[MODEL_TERM])
+    starts, lengths = (np.cumsum(terms.lengths) - terms.lengths)[game], terms.lengths[game]
     lot = (np.cumsum(lengths) // _LOT_CELLS)[tiles.searchsorted(tiles)]
     for start, stop in pairwise([*np.flatnonzero(np.diff(lot, prepend=-1)), len(lot)]):
         own = slice(start, stop)
-        rows = np.repeat(np.arange(stop - start), lengths[own])
-        cells = np.arange(len(rows)) + (ends[own] - np.cumsum(lengths[own]))[rows]
-        yield Pack(table[own], tiles[own] - tiles[start], rows, codes[cells], counts[cells], terms.dictionary)
+        yield Pack(table[own], tiles[own] - tiles[start], terms, *ranges(starts[own], lengths[own]))
 
 
 class Pack:
@@ -57,61 +57,70 @@ class Pack:
     Rows are in order of tile, role and game id. Each tile has its own range of columns, for its kept terms.
     """
 
-    def __init__(
-        self, table: pa.Table, tiles: np.ndarray, rows: np.ndarray, codes: np.ndarray, tf: np.ndarray, terms: pa.Array
-    ):
-        """``table`` and ``tiles`` describe the rows. Each of ``rows`` has the term at its code ``tf`` times."""
-        self.table, self.tiles, self._terms, self._terms_per_tile = table, tiles, terms, len(terms) + 1
+    def __init__(self, table: pa.Table, tiles: np.ndarray, counted: TermCounts, rows: np.ndarray, cells: np.ndarray):
+        """``table`` and ``tiles`` describe the rows. Each of ``rows`` has the term of one of the ``counted`` cells."""
+        self.table, self.tiles, self._counted, self._terms_per_tile = table, tiles, counted, counted.size + 1
         self.ids, self.roles, self.floors = map(self.column, ("game_id", "role", "floor"))
 
         # Only the terms that the tile's seeds or model know count.
-        terms = tiles[rows] * self._terms_per_tile + codes
+        terms = tiles[rows] * self._terms_per_tile + counted.codes[cells]
         known = np.sort(pc.unique(terms[self.roles[rows] != CANDIDATE]))
         columns = positions_in(terms, known)
         found = np.flatnonzero(columns >= 0)
-        rows, columns, tf = rows[found], columns[found], tf[found]
+        rows, columns, tf = rows[found], columns[found], counted.counts[cells[found]]
 
         # Keep those within the bounds, weigh them, and scale each row to length 1.
         idf = self._idf(rows, columns, tiles=known // self._terms_per_tile)
         kept = (idf[columns] > 0) & (self.roles[rows] != MODEL_TERM)
         self.vocabulary, self.rows, self.columns = known[idf > 0], rows[kept], np.cumsum(idf > 0)[columns[kept]] - 1
         products = tf[kept] * idf[columns[kept]]
-        self._lengths = np.sqrt(np.bincount(self.rows, products**2, len(self.ids)))
-        self.weights = products / self._lengths[self.rows]
+        self.weights = products / np.sqrt(np.bincount(self.rows, products**2, len(self.ids)))[self.rows]
+        self.row_cells = np.bincount(self.rows, minlength=len(self.ids))
+        self._row_starts = np.cumsum(self.row_cells) - self.row_cells
+
+        holdings = tiles * len(self.ids) + np.unique(self.ids, return_inverse=True)[1]
+        is_seed = positions_in(holdings, holdings[self.roles == SEED]) >= 0
+        self.k = np.where(is_seed, self.column("k_if_seed"), self.column("k"))
 
     def column(self, name: str) -> np.ndarray:
         return self.table[name].to_numpy()
 
+    def each_tile(self) -> Iterator["Tile"]:
+        """The tiles that have both seeds and candidates."""
+        tiles = np.arange(self.tiles[-1] + 2)
+        role_starts = (self.tiles * len(ROLES) + self.roles).searchsorted(tiles[:-1, None] * len(ROLES) + ROLES)
+        column_starts = self.vocabulary.searchsorted(tiles * self._terms_per_tile).tolist()
+        for (first_seed, first_candidate, end), columns in zip(role_starts.tolist(), pairwise(column_starts)):
+            if first_seed < first_candidate < end:
+                seeds, candidates = np.arange(first_seed, first_candidate), np.arange(first_candidate, end)
+                yield Tile(self, seeds, candidates, range(*columns))
+
     def strips(self) -> Iterator[Strip]:
-        """All tiles' similarities, a bounded number of cells at a time.
+        """All tiles' similarities, a bounded number of cells at a time."""
+        for tile in self.each_tile():
+            for start in range(0, len(tile.candidates), tile.height):
+                yield tile.strip(tile.candidates[start : start + tile.height])
 
-        An empty vector is 0 to everything, and of seeds at 0 only the lowest ids are ever listed,
-        so the other empty seeds are left out.
+    def ceilings(self) -> np.ndarray:
+        """For each row, a number of millionths that the mean of its k best similarities in its tile can't exceed.
+
+        Whichever k seeds are closest, a term adds at most the row's weight times the mean of its k highest weights
+        in any seeds. Each similarity may also be rounded up. A row without neighbors gets -1.
         """
-        tiles = np.arange(self.tiles[-1] + 2)
-        role_starts = (self.tiles * len(ROLES) + self.roles).searchsorted(tiles[:-1, None] * len(ROLES) + ROLES)
-        column_starts = self.vocabulary.searchsorted(tiles * self._terms_per_tile)
-        k, k_if_seed = self.column("k"), self.column("k_if_seed")
-
-        for tile, (first_seed, first_candidate, end) in enumerate(role_starts.tolist()):
-            if not first_seed < first_candidate < end:
-                continue
-            seeds, columns = np.arange(first_seed, first_candidate), range(*column_starts[tile : tile + 2])
-            seed_ids = self.ids[seeds]
-            seeds = seeds[(self._lengths[seeds] > 0) | (seeds - first_seed <= LISTED_NEIGHBORS)]
-            slab_rows = max(DENSE_CELLS // max(len(columns), 1), 1)
-            slabs = [seeds[start : start + slab_rows] for start in range(0, len(seeds), slab_rows)]
-            height = min(slab_rows, max(4 * DENSE_CELLS // len(seeds), 1))
-            for start in range(first_candidate, end, height):
-                rows = np.arange(start, min(start + height, end))
-                ids, vectors = self.ids[rows], self._dense(rows, columns)
-                similarity = np.concatenate([to_millionths(vectors @ self._dense(s, columns).T) for s in slabs], axis=1)
-                similarity[ids[:, None] == self.ids[seeds]] = -1
-                is_seed = seed_ids.take(seed_ids.searchsorted(ids), mode="clip") == ids
-                yield Strip(rows, np.where(is_seed, k_if_seed[rows], k[rows]), seeds, similarity)
-
-    def term_ids(self, columns: np.ndarray) -> pa.Array:
-        return self._terms.take(self.vocabulary[columns] % self._terms_per_tile)
+        cells = np.flatnonzero(self.roles[self.rows] == SEED)
+        cells = cells[np.lexsort((-self.weights[cells], self.columns[cells]))]
+        fewest = np.maximum(self.column("k_if_seed"), 1)[self.rows[cells]]
+        shares = self.weights[cells] * (places(self.columns[cells]) <= fewest) / fewest
+        most = np.bincount(self.columns[cells], shares, len(self.vocabulary))
+        sums = np.bincount(self.rows, self.weights * most[self.columns], len(self.ids))
+        return np.where(self.k > 0, sums * MILLION + (sums > 0), -1)
+
+    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell of these rows: the row's position among them, and the cell."""
+        return ranges(self._row_starts[rows], self.row_cells[rows])
+
+    def words_of(self, columns: np.ndarray) -> dict[str, pa.Array]:
+        return self._counted.words_of(self.vocabulary[columns] % self._terms_per_tile)
 
     def result(self, rows: np.ndarray, **columns) -> pa.Table:
         """The given columns beside the taste and game of ``rows``."""
@@ -127,9 +136,28 @@ class Pack:
         given = np.bincount(columns, self.column("idf")[rows], len(tiles))
         return np.where(np.bincount(self.tiles, self.roles == SEED)[tiles] == seeds, fitted, given)
 
-    def _dense(self, chosen: np.ndarray, columns: range) -> np.ndarray:
-        """The vectors of ascending rows of one tile, between which only empty rows are left out."""
-        cells = slice(*self.rows.searchsorted([chosen[0], chosen[-1] + 1]))
-        matrix = np.zeros((len(chosen), len(columns)))
-        matrix[chosen.searchsorted(self.rows[cells]), self.columns[cells] - columns.start] = self.weights[cells]
+
+class Tile:
+    """The rows of a pack that are one tile's ``candidates``. Up to ``height`` of them fit in a strip.
+
+    An empty vector is 0 to everything, and of seeds at 0 only the lowest ids are ever listed,
+    so the other empty seeds are left out.
+    """
+
+    def __init__(self, pack: Pack, seeds: np.ndarray, candidates: np.ndarray, columns: range):
+        self._pack, self.candidates, self._columns = pack, candidates, columns
+        self._seeds = seeds[(pack.row_cells[seeds] > 0) | (seeds - seeds[0] <= LISTED_NEIGHBORS)]
+        self._slab_rows = max(DENSE_CELLS // max(len(columns), 1), 1)
+        self.height = min(self._slab_rows, max(4 * DENSE_CELLS // len(self._seeds), 1))
+
+    def strip(self, rows: np.ndarray) -> Strip:
+        pack, seeds, vectors = self._pack, self._seeds, self._dense(rows)
+        slabs = (self._dense(seeds[start : start + self._slab_rows]) for start in range(0, len(seeds), self._slab_rows))
+        similarity = np.concatenate([to_millionths(vectors @ slab.T) for slab in slabs], axis=1)
+        similarity[pack.ids[rows, None] == pack.ids[seeds]] = -1
+        return Strip(rows, pack.k[rows], seeds, similarity)
+
+    def _dense(self, rows: np.ndarray) -> np.ndarray:
+        (row, cells), matrix = self._pack.cells_of(rows), np.zeros((len(rows), len(self._columns)))
+        matrix[row, self._pack.columns[cells] - self._columns.start] = self._pack.weights[cells]
         return matrix

@@ -6,32 +6,50 @@ import numpy as np
 import pyarrow as pa
 
 from playshelf.kernels.arrays import DENSE_CELLS, highest, joined, positions_in
-from playshelf.kernels.pack import LISTED_NEIGHBORS, SEED, Pack
+from playshelf.kernels.pack import LISTED_NEIGHBORS, SEED, Pack, Strip
 
 BINS = 100
 
+# Candidates of a tile that are scored before any is skipped. Fewer would save less than a strip costs.
+_FIRST_STRIP_ROWS = 48
+
 
 def vectors(pack: Pack) -> Iterator[pa.Table]:
     """Every game's weights, from the first tile that holds it."""
     first = np.where(pack.roles == SEED, pack.column("candidate_block"), pack.column("seed_block"))[pack.rows] == 0
-    rows, terms = pack.rows[first], pack.term_ids(pack.columns[first])
-    yield pack.result(rows, is_seed=pack.roles[rows] == SEED, term_id=terms, weight=pack.weights[first])
+    rows, words = pack.rows[first], pack.words_of(pack.columns[first])
+    yield pack.result(rows, is_seed=pack.roles[rows] == SEED, **words, weight=pack.weights[first])
 
 
 def neighbor_sums(pack: Pack) -> Iterator[pa.Table]:
     """Per candidate, the count and sum of its k best similarities above its ``floor``, and the first five."""
-    parts = []
-    for rows, k, seeds, similarity in pack.strips():
-        values, columns = highest(similarity, k.max())
-        position = np.arange(values.shape[1])
-        counted = (position < k[:, None]) & (values > pack.floors[rows, None])
-        listed = position < np.minimum(k, LISTED_NEIGHBORS)[:, None]
-        sums = counted.sum(axis=1), (values * counted).sum(axis=1), listed.sum(axis=1)
-        parts.append((rows, k, *sums, seeds[columns[listed]], values[listed]))
-    rows, k, matched, total, listed, seeds, values = joined(parts, 7)
-    offsets = np.append(0, np.cumsum(listed)).astype(np.int32)
-    closest, similarities = (pa.ListArray.from_arrays(offsets, items) for items in (pack.ids[seeds], values))
-    yield pack.result(rows, k=k, matched=matched, total=total, closest=closest, similarities=similarities)
+    yield _sums_table(pack, [_sums(pack, strip) for strip in pack.strips()])
+
+
+def leading_sums(pack: Pack, n: int) -> Iterator[pa.Table]:
+    """``neighbor_sums`` of each tile's ``n`` candidates with the highest means, ties to the lowest id.
+
+    As in MaxScore, candidates are scored in the order of their ceilings, until the rest can't reach the n-th mean.
+    """
+    ceilings, parts, leaders, scored = pack.ceilings(), [], [], 0
+    for tile in pack.each_tile():
+        waiting, rows, means = tile.candidates, tile.candidates[:0], np.empty(0)
+        if len(waiting) > n:
+            waiting = waiting[np.argsort(-ceilings[waiting], kind="stable")]
+            # A ceiling of 0 or less is the mean itself, so those candidates are in their final order already.
+            waiting = waiting[: np.count_nonzero(ceilings[waiting] > 0) + n]
+        while len(waiting):
+            strip = tile.strip(waiting[: min(max(len(rows), _FIRST_STRIP_ROWS), tile.height)])
+            parts.append(_sums(pack, strip))
+            _, k, _, total, *_ = parts[-1]
+            rows, waiting = np.concatenate([rows, strip.candidates]), waiting[len(k) :]
+            means = np.concatenate([means, np.where(k > 0, total / np.maximum(k, 1), -1)])
+            best = np.lexsort((rows, -means))[:n]
+            if len(best) == n:
+                waiting = waiting[ceilings[waiting] >= means[best[-1]]]
+        leaders.append((scored + best,))
+        scored += len(rows)
+    yield _sums_table(pack, parts).take(*joined(leaders, 1))
 
 
 def similarity_bins(pack: Pack, step: int) -> Iterator[pa.Table]:
@@ -57,14 +75,29 @@ def shared_terms(pack: Pack) -> Iterator[pa.Table]:
     width = len(pack.vocabulary)
     for rows, k, seeds, _, _ in _matches(pack, neighbors_only=True):
         # List every cell of each pair's seed, and look for the candidate's cell in the same column.
-        starts, ends = pack.rows.searchsorted(seeds), pack.rows.searchsorted(seeds + 1)
-        pair = np.repeat(np.arange(len(rows)), ends - starts)
-        theirs = np.arange(len(pair)) + (ends - np.cumsum(ends - starts))[pair]
+        pair, theirs = pack.cells_of(seeds)
         own = positions_in(rows[pair] * width + pack.columns[theirs], pack.rows * width + pack.columns)
         pair, theirs, own = pair[own >= 0], theirs[own >= 0], own[own >= 0]
 
-        terms, products = pack.term_ids(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
-        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], term_id=terms, product=products)
+        words, products = pack.words_of(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
+        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], **words, product=products)
+
+
+def _sums(pack: Pack, strip: Strip) -> tuple[np.ndarray, ...]:
+    rows, k, seeds, similarity = strip
+    values, columns = highest(similarity, k.max())
+    position = np.arange(values.shape[1])
+    counted = (position < k[:, None]) & (values > pack.floors[rows, None])
+    listed = position < np.minimum(k, LISTED_NEIGHBORS)[:, None]
+    sums = counted.sum(axis=1), (values * counted).sum(axis=1), listed.sum(axis=1)
+    return rows, k, *sums, seeds[columns[listed]], values[listed]
+
+
+def _sums_table(pack: Pack, parts: list[tuple]) -> pa.Table:
+    rows, k, matched, total, listed, seeds, values = joined(parts, 7)
+    offsets = np.append(0, np.cumsum(listed)).astype(np.int32)
+    closest, similarities = (pa.ListArray.from_arrays(offsets, items) for items in (pack.ids[seeds], values))
+    return pack.result(rows, k=k, matched=matched, total=total, closest=closest, similarities=similarities)
 
 
 def _matches(pack: Pack, neighbors_only: bool) -> Iterator[list[np.ndarray]]:

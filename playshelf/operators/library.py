@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.functions.predicates import COMPLETED, NEVER_PLAYED, RECENTLY_PLAYED, UNFINISHED
-from playshelf.operators.skew import lookup, rank_within
+from playshelf.operators.skew import lookup, rank_within, sized
+from playshelf.scratch import materialize_measured
 
 # The share of a library, by playtime, that stands for its owner's taste.
 TOP_PLAYTIME_PERCENT = 2
@@ -32,7 +33,11 @@ def recently_played(library: DataFrame) -> DataFrame:
 def top_playtime(library: DataFrame, percent: int = TOP_PLAYTIME_PERCENT) -> DataFrame:
     """Each user's most-played ``percent`` of games, rounded down, whatever the flags."""
     playtimes = library.select("user_id", "game_id", "playtime_forever")
-    ranked = rank_within(playtimes, ["user_id"], [F.desc("playtime_forever"), F.asc("game_id")])
+    # Most libraries are too small to have any such game, and aren't sorted.
+    sizes = library.groupBy("user_id").agg(*named(games="count(*)")).where(f"games * {percent:d} >= 100")
+    owners, measured = materialize_measured(sizes, users="count(*)", largest="coalesce(max(games), 0)")
+    playtimes = lookup(playtimes, sized(owners, measured["users"]), ["user_id"], "left_semi")
+    ranked = rank_within(playtimes, ["user_id"], [F.desc("playtime_forever"), F.asc("game_id")], measured["largest"])
     return ranked.where(f"rank * 100 <= group_size * {percent:d}").select(*playtimes.columns)
 
 

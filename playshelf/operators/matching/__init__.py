@@ -2,10 +2,11 @@
 
 A taste's candidates are cut into blocks, and each block meets the seeds in a tile: one task
 multiplies the two small matrices and keeps only what is asked for. What moves between tasks is a narrow
-row per holding, and a game's term counts once for each pack of tiles that needs them. A join on terms would
+row per holding, and a game's words once for each pack of tiles that needs them. A join on terms would
 move a row per pair and shared term.
 """
 
-from playshelf.operators.matching.tastes import GameTexts, Matching, counted_terms
+from playshelf.operators.matching.dictionary import GameTexts, TermDictionary
+from playshelf.operators.matching.tastes import Matching
 
-__all__ = ["GameTexts", "Matching", "counted_terms"]
+__all__ = ["GameTexts", "Matching", "TermDictionary"]

@@ -10,9 +10,10 @@ from playshelf.functions import named
 from playshelf.kernels.pack import LISTED_NEIGHBORS, MODEL_TERM
 from playshelf.kernels.taste import BINS, similarity_bins
 from playshelf.operators.matching import tiles
+from playshelf.operators.matching.dictionary import Wording
 from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, RULES, Kernel
 from playshelf.operators.seeds import TASTE, Strategy
-from playshelf.operators.skew import LookupTable, fan_out, lookup, rank_within, sized, top_n
+from playshelf.operators.skew import fan_out, lookup, rank_within, sized, top_n
 from playshelf.operators.tfidf import tfidf_fit
 from playshelf.scratch import materialize, materialize_measured
 
@@ -25,9 +26,9 @@ class LargeTastes:
     0 to everything and stay out of the tiles.
     """
 
-    def __init__(self, games: DataFrame, texts: LookupTable, documents: DataFrame, strategies: Sequence[Strategy]):
+    def __init__(self, games: DataFrame, wording: Wording, documents: DataFrame, strategies: Sequence[Strategy]):
         games = materialize(games.select(*GAME, *RULES, "role"))
-        self._texts, self._seeds = texts, games.where(IS_SEED)
+        self._wording, self._seeds = wording, games.where(IS_SEED)
         self._candidates = materialize(
             games.where(IS_CANDIDATE)
             .join(self._seeds.selectExpr(*GAME, "true AS is_seed"), GAME, "left")
@@ -35,7 +36,7 @@ class LargeTastes:
         )
 
         both = self._seeds.unionByName(self._candidates.drop("is_scored"))
-        described = texts.attach(both, "left_semi")
+        described = wording.table.attach(both, "left_semi")
         sizes = named(**tiles.block_counts(games), **{rule: f"max({rule})" for rule in RULES})
         blocks, self._measured = materialize_measured(
             described.groupBy(*TASTE).agg(*sizes),
@@ -47,18 +48,19 @@ class LargeTastes:
         in_blocks = lookup(described, blocks.drop(*RULES), TASTE).selectExpr("*", "0L AS floor")
         self._games = materialize(fan_out(in_blocks, *GAME))
 
-        self._models = materialize(lookup(tfidf_fit(self._seeds, documents, strategies), blocks, TASTE))
+        models = wording.dictionary.with_term_ids(tfidf_fit(self._seeds, documents, strategies))
+        self._models = materialize(lookup(models, blocks, TASTE))
 
     def run(self, kernel: Kernel, games: DataFrame | None = None) -> DataFrame:
         """The rows that ``kernel`` makes of each tile."""
         models = (
             self._models.selectExpr("*", "explode(sequence(0, candidate_blocks - 1)) AS candidate_block")
             .selectExpr("*", "explode(sequence(0, seed_blocks - 1)) AS seed_block")
-            .selectExpr("*", f"{tiles.TERM_ID} AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
+            .selectExpr("*", "term_id AS game_id", f"{MODEL_TERM} AS role", "0L AS floor")
         )
         placed = tiles.place(self._games if games is None else games, "floor")
         placed = placed.unionByName(models.select(*placed.columns))
-        return tiles.run(kernel, placed, self._texts, self._measured["tiled_rows"])
+        return tiles.run(kernel, placed, self._wording, self._measured["tiled_rows"])
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -1,56 +1,22 @@
 """All tastes at once. Nearly all are so small that one tile holds every seed and finishes the job itself."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
-from playshelf.functions.text import terms_of
 from playshelf.kernels.arrays import MILLION
 from playshelf.kernels.pack import CANDIDATE, SEED
+from playshelf.kernels.taste import leading_sums
 from playshelf.operators.matching import tiles
+from playshelf.operators.matching.dictionary import GameTexts
 from playshelf.operators.matching.large import LargeTastes
-from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, TERM_ID, Kernel
+from playshelf.operators.matching.tiles import GAME, IS_CANDIDATE, IS_SEED, Kernel
 from playshelf.operators.seeds import TASTE, Strategy, with_rules
-from playshelf.operators.skew import LookupTable, lookup, sized
-from playshelf.scratch import in_background, materialize_measured
-
-
-def counted_terms(documents: DataFrame) -> DataFrame:
-    """Per game with any words: the 64-bit ``term_ids`` of its words and word pairs, and their ``counts``."""
-    return (
-        documents.select("game_id", F.explode(terms_of("tokens")).alias("term"))
-        .groupBy("game_id", *named(term_id=TERM_ID))
-        .agg(*named(count="int(count(*))"))
-        .groupBy("game_id")
-        .agg(*named(terms="collect_list(struct(term_id, count))"))
-        .selectExpr("game_id", "terms.term_id AS term_ids", "terms.count AS counts")
-    )
-
-
-class GameTexts:
-    """The documents in the form that tiles carry. Terms are counted once per game, while seeds are being selected.
-
-    ``counted`` may supply ``counted_terms`` that were stored earlier.
-    """
-
-    def __init__(self, documents: DataFrame, counted: Callable[[DataFrame], DataFrame] = counted_terms):
-        self.documents = documents
-        self._table = in_background(
-            documents.sparkSession, lambda: LookupTable(counted(documents), ["game_id"], "12 * size(term_ids)")
-        )
-
-    @property
-    def table(self) -> LookupTable:
-        return self._table.result()
-
-    def spelled_out(self, rows: DataFrame) -> DataFrame:
-        """The rows with the ``term`` in the place of its ``term_id``."""
-        terms = self.documents.select(F.explode(terms_of("tokens")).alias("term")).distinct()
-        spellings = LookupTable(terms.selectExpr(f"{TERM_ID} AS term_id", "term"), ["term_id"], "octet_length(term)")
-        return spellings.attach(rows).select(*(name.replace("term_id", "term") for name in rows.columns))
+from playshelf.operators.skew import fits_broadcast, lookup, sized
+from playshelf.scratch import materialize, materialize_measured
 
 
 class Matching:
@@ -74,20 +40,25 @@ class Matching:
             large="count_if(seed_blocks > 1)",
             tiled_rows="coalesce(sum(if(seed_blocks = 1 AND max_df > 0, tiled_rows, 0)), 0)",
         )
-        self._texts = texts
         self._games = lookup(games, sized(tastes, measured["tastes"]), TASTE)
+        if not fits_broadcast(tastes, measured["tastes"]):
+            self._games = materialize(self._games)
+        compared = self._games.where("max_df > 0")
+        self._wording = texts.wording(compared, compared.where(IS_SEED), needs_ids=measured["large"] > 0)
         self._tiled_rows, self._large = measured["tiled_rows"], None
         if measured["large"]:
-            self._large = LargeTastes(self._games.where("seed_blocks > 1"), texts.table, texts.documents, strategies)
+            self._large = LargeTastes(self._games.where("seed_blocks > 1"), self._wording, texts.documents, strategies)
 
-    def scores(self) -> DataFrame:
+    def scores(self, best: int | None = None) -> DataFrame:
         """One row per candidate, scored by the mean similarity of its ``k`` closest seeds, zeros included.
 
-        ``matched`` counts those above 0, and ``similar_to`` lists the first five.
+        ``matched`` counts those above 0, and ``similar_to`` lists the first five. If only each taste's ``best`` few
+        are wanted, with ties to the lowest id, candidates that can't be among those may be left out unscored.
         """
+        kernel = tiles.SUMS._replace(function=partial(leading_sums, n=best)) if best else tiles.SUMS
         # Without neighbors, or with a lone seed that can keep no term, the answer needs no text.
         needs_text = "k > 0 AND (seeds > 1 OR max_df > 0)"
-        sums = self._run(tiles.SUMS, needs_text).drop("similarities")
+        sums = self._run(kernel, needs_text).drop("similarities")
         if self._large:
             sums = sums.unionByName(self._large.sums())
         scored = sums.selectExpr(
@@ -120,13 +91,16 @@ class Matching:
         if self._large:
             products = products.unionByName(self._large.terms())
         contribution = from_millionths(millionths("sum(product) / max(k)"))
-        return self._texts.spelled_out(products.groupBy(*GAME, "term_id").agg(*named(contribution=contribution)))
+        by_term = products.groupBy(*GAME, "word", "next_word")
+        return self._wording.spelled_out(by_term.agg(*named(contribution=contribution)))
 
     def vectors(self) -> DataFrame:
         """The seeds' and candidates' unit-length vectors: a ``weight`` per kept ``term``, and ``is_seed``."""
         weights = self._run(tiles.WEIGHTS)
-        return self._texts.spelled_out(weights.unionByName(self._large.run(tiles.WEIGHTS)) if self._large else weights)
+        if self._large:
+            weights = weights.unionByName(self._large.run(tiles.WEIGHTS))
+        return self._wording.spelled_out(weights)
 
     def _run(self, kernel: Kernel, condition: str = "max_df > 0") -> DataFrame:
         placed = tiles.place(self._games.where(f"seed_blocks = 1 AND {condition}"))
-        return tiles.run(kernel, placed, self._texts.table, self._tiled_rows)
+        return tiles.run(kernel, placed, self._wording, self._tiled_rows)

@@ -10,19 +10,18 @@ from playshelf import settings
 from playshelf.functions import named
 from playshelf.kernels import taste
 from playshelf.kernels.pack import CANDIDATE, MODEL_TERM, SEED, Pack, lots
+from playshelf.operators.matching.dictionary import Wording, word_ids_of
 from playshelf.operators.seeds import TASTE
-from playshelf.operators.skew import LookupTable, task_count
+from playshelf.operators.skew import task_count
 
 GAME = [*TASTE, "game_id"]
 RULES = ["seeds", "min_df", "max_df", "k", "k_if_seed"]
 
 IS_SEED, IS_CANDIDATE = f"role = {SEED}", f"role = {CANDIDATE}"
 
-TERM_ID = "xxhash64(term)"
-
 
 class Kernel(NamedTuple):
-    """A function from a pack of tiles to rows of ``GAME`` and these further ``columns``."""
+    """A function from a pack of tiles to rows of ``GAME`` and further ``columns``, where {word} is a word's type."""
 
     function: Callable[[Pack], Iterator[pa.Table]]
     columns: str
@@ -32,8 +31,8 @@ SUMS = Kernel(
     taste.neighbor_sums, "k bigint, matched bigint, total bigint, closest array<bigint>, similarities array<bigint>"
 )
 PAIRS = Kernel(taste.ranked_pairs, "k bigint, seed_id bigint, similarity bigint, rank bigint")
-TERMS = Kernel(taste.shared_terms, "k bigint, seed_id bigint, term_id bigint, product double")
-WEIGHTS = Kernel(taste.vectors, "is_seed boolean, term_id bigint, weight double")
+TERMS = Kernel(taste.shared_terms, "k bigint, seed_id bigint, word {word}, next_word {word}, product double")
+WEIGHTS = Kernel(taste.vectors, "is_seed boolean, word {word}, next_word {word}, weight double")
 
 
 def block_counts(games: DataFrame) -> dict[str, str]:
@@ -62,30 +61,35 @@ def place(games: DataFrame, floor: str = "0L") -> DataFrame:
     )
 
 
-def run(kernel: Kernel, tiles: DataFrame, terms: LookupTable, tiled_rows: int) -> DataFrame:
-    """Give the placed games their term counts and run ``kernel``.
+def run(kernel: Kernel, tiles: DataFrame, wording: Wording, tiled_rows: int) -> DataFrame:
+    """Give the placed games their words and run ``kernel``. A model term's ``game_id`` is its id in the dictionary.
 
     Most tiles are tiny, so they are gathered in packs, those of one user together. A pack gets each of its
-    games' counts once, however many of its users hold the game.
+    games' words once and counts their terms once, however many of its users hold the game.
     """
     tasks = task_count(tiles)
-    packs = tasks * (1 + tiled_rows * terms.row_bytes // (tasks * settings.PACK_BYTES.of(tiles)))
+    packs = tasks * (1 + tiled_rows * wording.words_per_game // (tasks * settings.PACK_WORDS.of(tiles)))
     pack = f"int(pmod(xxhash64(user_id, candidate_block, seed_block), {packs})) AS pack"
-    by_game = (
-        tiles.selectExpr(pack, "game_id", f"role = {MODEL_TERM} AS is_term", "struct(*) AS place")
-        .repartitionById(tasks, "pack")
-        .groupBy("pack", "game_id", "is_term")
-        .agg(*named(places="collect_list(place)"))
-    )
-    counted = terms.attach(by_game, "left").selectExpr(
-        "pack", "places", "if(is_term, array(game_id), term_ids) AS term_ids", "if(is_term, array(1), counts) AS counts"
-    )
-    function, schema = kernel.function, f"user_id bigint, strategy string, game_id bigint, {kernel.columns}"
+    places = tiles.selectExpr(pack, "game_id", f"role = {MODEL_TERM} AS is_term", "struct(*) AS place")
+
+    def gathered(rows: DataFrame, **others: str) -> DataFrame:
+        by_game = rows.repartitionById(tasks, "pack").groupBy("pack", "game_id", "is_term")
+        return by_game.agg(*named(places="collect_list(place)", **others))
+
+    if wording.table.is_small:
+        games = wording.table.attach(gathered(places), "left")
+    else:
+        # The places go straight to their pack. Only the request for each game's words takes the detour of a join.
+        requested = wording.table.attach(places.where("NOT is_term").drop("place").distinct())
+        games = gathered(places.unionByName(requested, allowMissingColumns=True), words="any_value(words, true)")
+    if wording.dictionary:
+        games = games.selectExpr("*", f"if(is_term, {word_ids_of('game_id')}, NULL) AS term_words")
+    columns = kernel.columns.format(word="int" if wording.dictionary else "string")
+    function, schema = kernel.function, f"user_id bigint, strategy string, game_id bigint, {columns}"
 
     def run_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in lots(pa.Table.from_batches(batches)):
             for result in function(lot):
                 yield from result.to_batches()
 
-    gathered = counted if terms.is_small else counted.repartitionById(tasks, "pack")
-    return gathered.groupBy("pack").applyInArrow(run_pack, schema)
+    return games.drop("game_id", "is_term").groupBy("pack").applyInArrow(run_pack, schema)

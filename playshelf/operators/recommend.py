@@ -24,10 +24,12 @@ MIN_SEEDS_TO_EVALUATE = 11
 _ROLE = f"CASE WHEN {COMPLETED} THEN 'seed' WHEN {UNFINISHED} THEN 'candidate' END"
 
 
-def score_unfinished(library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy]) -> DataFrame:
-    """``Matching.scores`` for every unfinished game of every user, under each strategy."""
+def score_unfinished(
+    library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy], best: int | None = None
+) -> DataFrame:
+    """``Matching.scores`` for the unfinished games of every user, under each strategy."""
     candidates = for_each_strategy(unfinished(library), strategies)
-    return Matching(select_seeds(library, strategies), candidates, texts, strategies).scores()
+    return Matching(select_seeds(library, strategies), candidates, texts, strategies).scores(best)
 
 
 def top_scored(scores: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -39,7 +41,7 @@ def recommend(
     library: DataFrame, texts: GameTexts, strategies: Sequence[Strategy], n: int = LIST_LENGTH
 ) -> DataFrame:
     """Each user's ``n`` best unfinished games under each strategy."""
-    return top_scored(score_unfinished(library, texts, strategies), n)
+    return top_scored(score_unfinished(library, texts, strategies, best=n), n)
 
 
 def unplayed_picks(library: DataFrame, salt: str = "") -> DataFrame:
@@ -75,8 +77,8 @@ def blend(recommendations: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
 def explain(library: DataFrame, texts: GameTexts, strategy: Strategy) -> DataFrame:
     """For each recommendation with a score above 0, the terms that contribute most to it."""
     seeds = select_seeds(library, [strategy])
-    scores = Matching(seeds, for_each_strategy(unfinished(library), [strategy]), texts, [strategy]).scores()
-    chosen = materialize(top_scored(scores.where("score > 0")))
+    matching = Matching(seeds, for_each_strategy(unfinished(library), [strategy]), texts, [strategy])
+    chosen = materialize(top_scored(matching.scores(best=LIST_LENGTH).where("score > 0")))
     terms = Matching(seeds, chosen, texts, [strategy]).contributions().where("contribution > 0")
     return (
         top_n(terms, LIBRARY_KEY, "contribution DESC, term", EXPLAINING_TERMS, "term_rank")
@@ -98,8 +100,7 @@ def users_to_rescore(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def list_bases(library: DataFrame, texts: GameTexts) -> DataFrame:
     """Per user with an unfinished game, the ``basis`` of the list by completed games: a hash of all it depends on."""
-    contents = "xxhash64(sort_array(arrays_zip(term_ids, counts))) AS contents"
-    described = LookupTable(texts.table.table.selectExpr("game_id", contents), ["game_id"])
+    described = LookupTable(texts.documents.selectExpr("game_id", "xxhash64(tokens) AS contents"), ["game_id"])
     return (
         described.attach(library.selectExpr(*LIBRARY_KEY, f"{_ROLE} AS role").where("role IS NOT NULL"), "left")
         .groupBy("user_id")

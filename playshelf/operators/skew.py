@@ -5,6 +5,7 @@ no operator may assume that a user's or a game's rows fit in one task.
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def fits_broadcast(table: DataFrame, rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    return rows * row_bytes <= settings.BROADCAST_BYTES.of(table)
+
+
 def sized(table: DataFrame, rows: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """Mark a join side that is known to have at most ``rows`` rows: for broadcast if it is small, else a shuffle."""
-    return table.hint("broadcast") if rows * row_bytes <= settings.BROADCAST_BYTES.of(table) else shuffled(table)
+    return table.hint("broadcast") if fits_broadcast(table, rows, row_bytes) else shuffled(table)
 
 
 class LookupTable:
@@ -91,12 +96,14 @@ def hot_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame |
     return hot if measured["groups"] else None
 
 
-def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column], largest: float = inf) -> DataFrame:
     """Add ``rank``, counting each group's rows from 1 in a total ``order``, and ``group_size``.
 
-    Ordinary groups are ranked by a window. Hot ones are sorted across tasks.
+    Ordinary groups are ranked by a window. Hot ones are sorted across tasks. A caller who knows the size of the
+    ``largest`` group may save the search for those.
     """
-    hot = hot_groups(rows, group, settings.GROUP_ROWS.of(rows))
+    limit = settings.GROUP_ROWS.of(rows)
+    hot = hot_groups(rows, group, limit) if largest > limit else None
     ordinary = rows if hot is None else lookup(rows, hot, group, "left_anti")
     in_order = Window.partitionBy(*group).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import clouds, terms, tfidf
 from playshelf.operators.library import unfinished
-from playshelf.operators.matching import Matching
+from playshelf.operators.matching import Matching, TermDictionary
 from playshelf.operators.recommend import score_unfinished
 from playshelf.operators.seeds import STRATEGIES, TASTE, count_seeds, for_each_strategy, select_seeds, strategy_named
 from playshelf.operators.skew import lookup
@@ -20,6 +20,12 @@ def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     return lookup(seeds, count_seeds(seeds), TASTE)
 
 
+def seed_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every word that can be in anyone's taste, with a dense id and the number of seed games that use it."""
+    store = Store(spark, data_dir, store_dir)
+    return TermDictionary(documents_of(store, games=select_seeds(store.read("owned_games")))).entries
+
+
 def fit_taste_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One TF-IDF vocabulary per user and strategy, fitted on the seeds. Replaces ``taste_models``."""
     store = Store(spark, data_dir, store_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import similar_games, terms
 from playshelf.operators.catalog import distinct_games
-from playshelf.operators.matching import GameTexts, counted_terms
+from playshelf.operators.matching import GameTexts
 from playshelf.operators.terms import DESCRIPTION
 from playshelf.sources.derived import derive
 from playshelf.sources.store import Store
@@ -23,20 +23,17 @@ def texts_of(
 ) -> GameTexts:
     """``documents_of``, made ready for scoring.
 
-    The whole catalog's term counts are kept in the store, until the catalog or the stop list changes.
+    The whole catalog's tokens are kept in the store, until the catalog or the stop list changes.
     """
     stop_words = store.stop_words() if stop_words is None else stop_words
     documents = documents_of(store, text_column, stop_words, games)
     if store.is_trial or games is not None:
         return GameTexts(documents)
 
-    def stored_counts(documents: DataFrame) -> DataFrame:
-        stop_list = stop_words.select("word").distinct().selectExpr("hex(bit_xor(xxhash64(word)))").first()[0]
-        folder, counted = f"{store.store_dir}/game_terms/{text_column}.{stop_list}", counted_terms(documents)
-        path = derive(store.table("game_details").read(), folder, counted.write.parquet)
-        return store.spark.read.schema(counted.schema).parquet(path)
-
-    return GameTexts(documents, stored_counts)
+    stop_list = stop_words.select("word").distinct().selectExpr("hex(bit_xor(xxhash64(word)))").first()[0]
+    folder = f"{store.store_dir}/game_terms/{text_column}.{stop_list}"
+    path = derive(store.table("game_details").read(), folder, documents.write.parquet)
+    return GameTexts(store.spark.read.schema(documents.schema).parquet(path))
 
 
 def clean_descriptions(

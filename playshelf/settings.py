@@ -25,14 +25,20 @@ GROUP_ROWS = Setting("spark.playshelf.groupRows", 25_000)
 # Measured size of a table that may be sent to every executor.
 BROADCAST_BYTES = Setting("spark.playshelf.broadcastBytes", 48 * 2**20)
 
+# Ids that are compiled into a scan's filter. More are joined instead.
+PUSHED_IDS = Setting("spark.playshelf.pushedIds", 500)
+
+# Size of a Bloom filter, which stands in for keys that are too many to broadcast. Each key should have two bytes.
+FILTER_BYTES = Setting("spark.playshelf.filterBytes", 64 * 2**20)
+
 # Vectors on one side of a matrix tile.
 TILE_ROWS = Setting("spark.playshelf.tileRows", 2_048)
 
 # Seed games of one user that a tile may hold. A user with more is split on both sides.
 TILE_SEEDS = Setting("spark.playshelf.tileSeeds", 16_384)
 
-# Bytes of term counts, on average, that the tiles in one pack stand for.
-PACK_BYTES = Setting("spark.playshelf.packBytes", 64 * 2**20)
+# Words, on average, of the games in one pack of tiles, or on one shelf that is turned into ids.
+PACK_WORDS = Setting("spark.playshelf.packWords", 4_000_000)
 
 # Ids in one piece of a basket or hash bucket whose members are being paired up.
 CHUNK_ITEMS = Setting("spark.playshelf.chunkItems", 256)

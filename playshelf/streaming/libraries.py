@@ -11,7 +11,7 @@ from playshelf.operators import replies
 from playshelf.operators.edits import LIBRARY_CELLS
 from playshelf.operators.library import unfinished
 from playshelf.operators.matching import Matching
-from playshelf.operators.recommend import top_scored
+from playshelf.operators.recommend import LIST_LENGTH, top_scored
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.seeds import BY_RECENT, for_each_strategy, select_seeds
 from playshelf.operators.skew import LookupTable
@@ -87,8 +87,8 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, store_dir:
     def write(newest: DataFrame) -> None:
         seeds = select_seeds(replies.listed_games(newest, "user_id"), [BY_RECENT])
         candidates = unfinished(library.rows_of(_users_of(seeds)))
-        scores = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), texts, [BY_RECENT]).scores()
-        table.upsert(top_scored(scores), clear=newest)
+        matching = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), texts, [BY_RECENT])
+        table.upsert(top_scored(matching.scores(best=LIST_LENGTH)), clear=newest)
 
     lists = replies.game_lists(store.stream("recent_responses"))
     Stream(store, "recent_recommendations").run(replies.newest_recent_lists(lists), write)

@@ -11,6 +11,8 @@ from tests.support import configured
 TINY_LIMITS = {
     settings.GROUP_ROWS.key: "4",
     settings.BROADCAST_BYTES.key: "0",
+    settings.PUSHED_IDS.key: "0",
+    settings.PACK_WORDS.key: "2000",
     settings.TILE_ROWS.key: "3",
     settings.TILE_SEEDS.key: "7",
     settings.CHUNK_ITEMS.key: "3",

@@ -2,16 +2,20 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from playshelf import settings
+from playshelf.kernels import taste as kernels
+from playshelf.kernels.words import packed, unpacked
 from playshelf.operators.library import unfinished
-from playshelf.operators.matching import GameTexts, Matching
-from playshelf.operators.recommend import recommend
+from playshelf.operators.matching import GameTexts, Matching, TermDictionary
+from playshelf.operators.recommend import recommend, score_unfinished, top_scored
 from playshelf.operators.seeds import BY_COMPLETED, BY_RECENT, by_playtime, for_each_strategy, select_seeds
 from playshelf.operators.terms import game_documents
 from playshelf.schemas import FLAGS
 from tests import brute_force
-from tests.support import assert_same_rows, details, frame, holding, rows_of, stop_list
+from tests.support import assert_same_rows, configured, details, frame, holding, rows_of, stop_list
 
 STOP_WORDS = ("the", "and", "of", "game")
 STRATEGIES = (by_playtime(20), BY_COMPLETED, BY_RECENT)
@@ -104,3 +108,71 @@ def test_scores_worked_out_by_hand(spark):
         (1, 2, 11, "3", 0.632456, "recent"),
         (1, 3, 12, "1", 0.0, "recent"),
     ]
+
+
+def tokens_table(spark, texts: dict[int, str]):
+    rows = [(game, text.split()) for game, text in texts.items()]
+    return spark.createDataFrame(rows, "game_id long, tokens array<string>")
+
+
+def test_a_dictionary_has_dense_ids_for_words_and_needs_none_for_pairs(spark, any_limits):
+    dictionary = TermDictionary(tokens_table(spark, {1: "bb cc bb", 2: "cc aa", 3: ""}))
+    terms = spark.createDataFrame([("cc",), ("bb",), ("bb cc",), ("cc bb",)], "term string")
+
+    assert rows_of(dictionary.entries) == [(0, "cc", 2), (1, "aa", 1), (2, "bb", 1)]
+    assert dict(rows_of(dictionary.with_term_ids(terms))) == {"cc": 0, "bb": 2**33, "bb cc": 2**33 + 1, "cc bb": 3}
+
+
+def test_a_large_catalog_travels_as_ids_of_the_seeds_words_alone(spark):
+    texts = GameTexts(tokens_table(spark, {1: "aa bb", 2: "xx aa yy zz bb bb", 3: "xx", 4: "", 5: "aa"}))
+    games = spark.range(1, 5).toDF("game_id")
+
+    with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
+        table = texts.wording(games, games.where("game_id = 1")).table.table
+
+    assert rows_of(table) == [(1, bytes([1, 2])), (2, bytes([1, 0, 2, 2]))]
+
+
+def test_ids_of_every_size_survive_being_packed():
+    lists = pa.array([[], [0, None, 126, 127, 128], [], [16_382, 16_383, 2**21, 2**28, 2**31 - 1], [None]])
+
+    data = packed(lists.flatten(), lists.offsets.to_numpy())
+
+    assert [len(value) for value in data.to_pylist()] == [0, 7, 0, 19, 1]
+    assert unpacked(data).to_pylist() == lists.to_pylist()
+
+
+@pytest.mark.parametrize("n", [1, 10])
+def test_skipping_candidates_changes_no_list(spark, world, monkeypatch, n):
+    library, texts = world
+    catalog = frame(spark, "game_details", [details(game, text) for game, text in texts.items()])
+    documents = GameTexts(game_documents(catalog, frame(spark, "stop_words", stop_list(*STOP_WORDS))))
+    owned = frame(spark, "owned_games", library)
+    monkeypatch.setattr(kernels, "_FIRST_STRIP_ROWS", 1)
+
+    expected = top_scored(score_unfinished(owned, documents, STRATEGIES), n)
+    assert_same_rows(recommend(owned, documents, STRATEGIES, n), expected, tolerance=0)
+
+
+def test_most_candidates_of_a_collector_are_never_scored(spark, monkeypatch):
+    draw = random.Random(2)
+
+    def text(theme: int) -> str:
+        own = [f"theme{theme}word{draw.randrange(12)}" for _ in range(30)]
+        return " ".join(own + [f"common{draw.randrange(60)}" for _ in range(3)])
+
+    # The collector completes games of four themes, and owns games of forty.
+    texts = GameTexts(tokens_table(spark, {game: text(game % (4 if game < 200 else 40)) for game in range(2000)}))
+    owned = frame(spark, "owned_games", [holding(1, game, completed=int(game < 200)) for game in range(2000)])
+    pairs, sums = spark.sparkContext.accumulator(0), kernels._sums
+
+    def counting(pack, strip):
+        pairs.add(strip.similarity.size)
+        return sums(pack, strip)
+
+    monkeypatch.setattr(kernels, "_sums", counting)
+    expected = rows_of(top_scored(score_unfinished(owned, texts, [BY_COMPLETED])))
+    all_pairs = pairs.value
+
+    assert rows_of(recommend(owned, texts, [BY_COMPLETED])) == expected
+    assert all_pairs == 1800 * 200 and 0 < pairs.value - all_pairs < all_pairs / 4

@@ -43,17 +43,17 @@ def test_scoring_shuffles_no_terms_while_the_catalog_is_small(plan_of):
     shuffled = shuffled_columns(plan_of("recommend_by_completed"))
 
     assert len(shuffled) == 2
-    assert not any(columns & {"text", "tokens", "term_ids"} for columns in shuffled)
+    assert not any(columns & {"text", "tokens", "words"} for columns in shuffled)
 
 
-def test_a_large_catalog_sends_term_counts_per_pack_and_never_text(spark, plan_of):
+def test_a_large_catalog_sends_word_ids_per_pack_and_never_text(spark, plan_of):
     with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
         shuffled = shuffled_columns(plan_of("recommend_by_completed"))
 
     assert not any(columns & {"text", "tokens"} for columns in shuffled)
-    assert [columns for columns in shuffled if "term_ids" in columns] == [
-        {"_table_game_id", "term_ids", "counts"},
-        {"pack", "places", "term_ids", "counts"},
+    assert [columns for columns in shuffled if "words" in columns] == [
+        {"_table_game_id", "words"},
+        {"pack", "game_id", "is_term", "place", "words"},
     ]
 
 
