@@ -8,20 +8,31 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
 
 
 def parse_object(body: str, schema: str) -> Column:
-    """``body`` as a value of ``schema``, or null unless the whole text is one JSON object of that shape.
+    """``parsed_object`` as a one-row generator.
+
+    Filters on it stay above it, where they would otherwise be pushed down together with a second copy of the parse.
+    """
+    return F.expr(f"explode(array({parsed_object(body, schema)}))")
+
+
+def parsed_object(body: str, schema: str) -> str:
+    """SQL for ``body`` as a value of ``schema``, or null unless the whole text is one JSON object of that shape.
 
     ``from_json`` alone ignores whatever follows the first value and salvages the front of a broken
     one. So the body is parsed as an array element between two seals, which hold its own hash and so
-    can't be imitated from within it. The result is a one-row generator: filters on it stay above it,
-    where they would otherwise be pushed down together with a second copy of the parse.
+    can't be imitated from within it.
     """
     seal = """'{"seal":"', seal, '"}'"""
     envelope = f"""concat('{{"parts":[', {seal}, ',', {body}, ',', {seal}, ']}}')"""
-    element = f"{schema.removesuffix('>')}, seal: string>" if schema.startswith("struct") else schema
-    parse = f"from_json({envelope}, 'struct<parts: array<{element}>, damage: string>', {_STRICT})"
+    parse = f"from_json({envelope}, 'struct<parts: array<{parsed_type(schema)}>, damage: string>', {_STRICT})"
     intact = "p.damage IS NULL AND size(p.parts) = 3 AND p.parts[0]['seal'] = seal AND p.parts[2]['seal'] = seal"
     unsealed = f"transform(array({parse}), p -> if({intact}, p.parts[1], NULL))[0]"
-    return F.expr(f"explode(transform(array(md5({body})), seal -> {unsealed}))")
+    return f"transform(array(md5({body})), seal -> {unsealed})[0]"
+
+
+def parsed_type(schema: str) -> str:
+    """The type of a ``parsed_object``. A struct has a further member, in which the seals are read."""
+    return f"{schema.removesuffix('>')}, seal: string>" if schema.startswith("struct") else schema
 
 
 def any_object(body: str) -> Column:

@@ -6,8 +6,9 @@ from playshelf.functions import named
 from playshelf.functions.dates import date_grain, first_day
 from playshelf.functions.json import parse_object, store_page
 from playshelf.functions.predicates import FAILED, REPLY_ORDER
+from playshelf.operators.keys import KeySet
 from playshelf.operators.replies import TRUSTED_BODY
-from playshelf.operators.skew import LookupTable, shuffled
+from playshelf.operators.skew import shuffled
 from playshelf.schemas import CATALOG_FIELDS, STORE_PAGE_PAYLOAD
 
 # Catalog columns that aren't simply the page's text member of the same name.
@@ -106,10 +107,8 @@ def due_games(library: DataFrame, catalog: DataFrame, dead_letters: DataFrame) -
 
 
 def plan_backfill(due: DataFrame, replies: DataFrame) -> DataFrame:
-    """``settle_games`` for the due games, whose replies alone are parsed. Those without one stay 'pending'."""
-    wanted = LookupTable(due.select("game_id"), ["game_id"])
-    settled = shuffled(settle_games(store_pages(wanted.attach(replies, "left_semi"))))
-    return wanted.table.join(settled, "game_id", "left").selectExpr(
+    """``settle_games`` for the due games, from their ``replies``. Those without one stay 'pending'."""
+    return due.join(shuffled(settle_games(store_pages(replies))), "game_id", "left").selectExpr(
         "game_id", "coalesce(outcome, 'pending') AS outcome", "response_id", "page"
     )
 
@@ -136,11 +135,11 @@ def review_dead_letters(
     dead_letters: DataFrame, catalog: DataFrame, replies: DataFrame, library: DataFrame
 ) -> DataFrame:
     """Per dead letter, a ``verdict``: 'cataloged' by now, 'recoverable' from an ok reply, or still 'dead'."""
-    letters = LookupTable(dead_letters.groupBy("game_id").agg(*named(entries="count(*)")), ["game_id"])
+    letters = dead_letters.groupBy("game_id").agg(*named(entries="count(*)"))
     return (
-        letters.table.join(library.groupBy("game_id").agg(*named(owners="count(*)")), "game_id", "left")
+        letters.join(library.groupBy("game_id").agg(*named(owners="count(*)")), "game_id", "left")
         .join(distinct_games(catalog, "true AS cataloged"), "game_id", "left")
-        .join(settle_games(store_pages(letters.attach(replies, "left_semi"))), "game_id", "left")
+        .join(settle_games(store_pages(KeySet(dead_letters, "game_id").narrow(replies))), "game_id", "left")
         .selectExpr(
             "game_id",
             "entries",

@@ -46,15 +46,17 @@ class Cells:
 
     def apply_changes(self, rows: DataFrame, latest: DataFrame, *, changed_only: bool = False) -> DataFrame:
         """The rows with the ``latest`` cells filled in, and each row's number of ``cells_set``."""
+        joined = lookup(rows, latest, self.key, "inner" if changed_only else "left")
+        return joined.selectExpr(*(f"{self._new_value(name)} AS `{name}`" for name in self.columns), self._cells_set())
 
-        def value(name: str) -> str:
-            if name not in self.fits:
-                return f"`{name}`"
-            return f"if(`set_{name}` IS NULL, `{name}`, CAST(`set_{name}`.new_value AS {self.columns[name]})) `{name}`"
+    def altered(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
+        """The rows, as they are, in which the ``latest`` cells change a value."""
+        differs = " OR ".join(f"NOT `{name}` <=> {self._new_value(name)}" for name in self.fits)
+        return lookup(rows, latest, self.key).where(differs).select(*(rows[f"`{name}`"] for name in self.columns))
 
-        cells_set = " + ".join(f"int(`set_{name}` IS NOT NULL)" for name in self.fits)
-        joined = lookup(rows, latest, self.key, "inner" if changed_only else "left")
-        return joined.selectExpr(*map(value, self.columns), f"{cells_set} AS cells_set")
+    def with_cells_set(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
+        """The rows, as they are, with their number of ``cells_set``."""
+        return lookup(rows, latest.selectExpr(*self.key, self._cells_set()), self.key, "left").fillna(0, ["cells_set"])
 
     def ignored(self, rows: DataFrame, edits: DataFrame) -> DataFrame:
         """The edits that have no effect, each once, as 'unknown_column', 'bad_value' or 'unknown_key'."""
@@ -67,6 +69,14 @@ class Cells:
         marked = lookup(edits, keys, self.key, "left").select(*edits.columns, problem.alias("problem"))
         return marked.where("problem IS NOT NULL").distinct()
 
+    def _new_value(self, name: str) -> str:
+        if name not in self.fits:
+            return f"`{name}`"
+        return f"if(`set_{name}` IS NULL, `{name}`, CAST(`set_{name}`.new_value AS {self.columns[name]}))"
+
+    def _cells_set(self) -> str:
+        return " + ".join(f"int(`set_{name}` IS NOT NULL)" for name in self.fits) + " AS cells_set"
+
     def _value_fits(self) -> Column:
         cases = (F.when(F.col("column_name") == name, F.expr(rule)) for name, rule in self.fits.items())
         return F.coalesce(*cases, F.lit(False))

@@ -56,14 +56,16 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, column: str):
-        self._keys = LookupTable(rows.select(column).dropna().distinct(), [column])
+        keys = rows.select(column).dropna().distinct()
+        self._are_ids = isinstance(keys.schema[0].dataType, IntegralType)
+        self._keys = LookupTable(keys, [column], "0" if self._are_ids else f"octet_length(string(`{column}`))")
         self.column, self.table, self.size = column, self._keys.table, self._keys.rows
-        self._is_short = self.size <= settings.PUSHED_IDS.of(rows)
+        self.is_short = self.size <= settings.PUSHED_IDS.of(rows)
 
     @cached_property
     def ids(self) -> np.ndarray | None:
         """The keys in ascending order, if they are integers and few enough for a filter or a broadcast."""
-        if isinstance(self.table.schema[0].dataType, IntegralType) and (self._is_short or self._keys.is_small):
+        if self._are_ids and (self.is_short or self._keys.is_small):
             return np.sort(self.table.toArrow()[0].to_numpy())
         return None
 
@@ -80,7 +82,7 @@ class KeySet:
 
     @property
     def _is_listed(self) -> bool:
-        return self._is_short and self.ids is not None
+        return self.is_short and self.ids is not None
 
     @cached_property
     def _filter(self) -> BloomFilter:

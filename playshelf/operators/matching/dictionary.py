@@ -4,9 +4,10 @@ A game travels as its words in order. That spells all its terms, since a pair is
 smaller than a list of counted terms. A catalog that is too large to broadcast travels as 32-bit ids instead.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf import settings
@@ -88,12 +89,13 @@ class Wording(NamedTuple):
 
 
 class GameTexts:
-    """The ``tokens`` of each game. They are worked out once, while seeds are being selected."""
+    """The ``tokens`` of each game that ``documents`` returns. They are worked out once, while seeds are selected."""
 
-    def __init__(self, documents: DataFrame):
+    def __init__(self, spark: SparkSession, documents: Callable[[], DataFrame]):
         size = f"{_WORD_OVERHEAD_BYTES} * size(words) + octet_length(array_join(words, ''))"
-        games = documents.selectExpr("game_id", "tokens AS words")
-        self._table = in_background(documents.sparkSession, lambda: LookupTable(games, ["game_id"], size))
+        self._table = in_background(
+            spark, lambda: LookupTable(documents().selectExpr("game_id", "tokens AS words"), ["game_id"], size)
+        )
 
     @property
     def documents(self) -> DataFrame:

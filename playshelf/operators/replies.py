@@ -3,14 +3,17 @@
 A reply may be delivered several times, fail, or have a broken body. None of that stops a job.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf import schemas
+from playshelf import schemas, settings
 from playshelf.functions import named
-from playshelf.functions.json import any_object, parse_object, store_page
+from playshelf.functions.json import any_object, parse_object, parsed_object, parsed_type, store_page
 from playshelf.functions.predicates import FAILED, REPLY_ORDER, SUCCEEDED
 from playshelf.kernels.repeats import first_per_batch
+from playshelf.operators.keys import KeySet
+from playshelf.operators.skew import top_n
+from playshelf.scratch import materialize, materialize_measured
 
 ICON_BASE = "https://media.example.com/apps"
 
@@ -24,6 +27,8 @@ TRUSTED_BODY = f"if({SUCCEEDED}, body, NULL)"
 # Among ``game_lists``: the reply was readable, whether or not it lists any game.
 ANSWERED = "(problem IS NULL OR problem = 'no_games')"
 
+_HEADER = ("response_id", "user_id", "fetched_at", "http_status")
+
 # Sorting puts repeats of an id side by side, first occurrence in front. Most replies skip it.
 _FIRST_OF_EACH_ID = """
     if(size(array_distinct(games.appid)) = size(games), games, transform(
@@ -44,16 +49,38 @@ def game_lists(replies: DataFrame) -> DataFrame:
 
     A reply without any game has null there, and a ``problem``: 'http', 'bad_json' or 'no_games'.
     """
-    kept = ["response_id", "user_id", "fetched_at", "http_status"]
+    return _game_lists(replies.select(*_HEADER, parse_object(TRUSTED_BODY, schemas.GAME_LIST_PAYLOAD).alias("payload")))
+
+
+def newest_game_lists(replies: DataFrame, depth: int) -> DataFrame:
+    """``game_lists`` of each user's distinct replies from the newest back to the first that lists a game.
+
+    Of the replies that succeeded, and of those that failed, at most the newest ``depth`` are looked at. They are
+    chosen without reading a body. Only their bodies are shuffled, and none is parsed that the result leaves out.
+    """
+    headers = replies.selectExpr("user_id", "fetched_at", "response_id", f"{SUCCEEDED} AS succeeded").distinct()
+    newest = KeySet(top_n(headers, ["user_id", "succeeded"], "fetched_at DESC, response_id DESC", depth), "response_id")
+    stack = f"sort_array(collect_set(struct(fetched_at, response_id, http_status, {TRUSTED_BODY} AS body)), false)"
+    payloads = f"""aggregate(
+        stack.body,
+        CAST(array() AS array<{parsed_type(schemas.GAME_LIST_PAYLOAD)}>),
+        (parsed, body) -> if(exists(try_element_at(parsed, -1).response.games, game -> game.appid IS NOT NULL),
+                             parsed, concat(parsed, array({parsed_object("body", schemas.GAME_LIST_PAYLOAD)}))))"""
+    stacks = newest.narrow(replies).groupBy("user_id").agg(*named(stack=stack))
+    parsed = stacks.selectExpr("*", f"posexplode({payloads}) AS (place, payload)")
+    header = (name if name == "user_id" else f"stack[place].{name} AS {name}" for name in _HEADER)
+    return _game_lists(parsed.selectExpr(*header, "payload"))
+
+
+def _game_lists(payloads: DataFrame) -> DataFrame:
     return (
-        replies.select(*kept, parse_object(TRUSTED_BODY, schemas.GAME_LIST_PAYLOAD).alias("payload"))
-        .selectExpr(
-            *kept,
+        payloads.selectExpr(
+            *_HEADER,
             "payload IS NULL AS unreadable",
             "filter(payload.response.games, game -> game.appid IS NOT NULL) AS games",
         )
         .selectExpr(
-            *kept,
+            *_HEADER,
             f"""CASE WHEN {FAILED} THEN 'http'
                      WHEN unreadable THEN 'bad_json'
                      WHEN games IS NULL OR size(games) = 0 THEN 'no_games' END AS problem""",
@@ -93,7 +120,7 @@ def without_outdated(lists: DataFrame, answered: str = "problem IS NULL") -> Dat
     )
 
 
-def newest_libraries(lists: DataFrame) -> DataFrame:
+def newest_libraries(lists: DataFrame, *aggregates: Column) -> DataFrame:
     """Per user, the ``games`` of the newest reply that lists any; null if none does.
 
     A failed, private or empty reply says nothing about a library, so it hides no earlier one.
@@ -103,8 +130,27 @@ def newest_libraries(lists: DataFrame) -> DataFrame:
             games=f"max_by(games, if(games IS NOT NULL, {REPLY_ORDER}, NULL))",
             last_fetched_at="max(fetched_at)",
             last_problem=f"max_by(problem, {REPLY_ORDER})",
-        )
+        ),
+        *aggregates,
+    )
+
+
+def current_libraries(replies: DataFrame) -> DataFrame:
+    """``newest_libraries`` of all replies, computed once. An older body is parsed only if newer ones are unusable.
+
+    So the work follows the number of users, not the length of their histories. If all of a user's newest replies
+    are unusable, the whole history is parsed where it lies, since it may be too long for one task.
+    """
+    depth = settings.NEWEST_REPLIES.of(replies)
+    exhausted = named(exhausted=f"count(games) = 0 AND count_if({SUCCEEDED}) = {depth}")
+    libraries, measured = materialize_measured(
+        newest_libraries(newest_game_lists(replies, depth), *exhausted), exhausted="count_if(exhausted)"
     )
+    settled = libraries.where("NOT exhausted").drop("exhausted")
+    if not measured["exhausted"]:
+        return settled
+    histories = KeySet(libraries.where("exhausted"), "user_id").narrow(replies)
+    return settled.unionByName(materialize(newest_libraries(game_lists(histories))))
 
 
 def newest_recent_lists(lists: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Comparing and merging a stored library with a fresh snapshot.
 
-Both sides have one row per user and game, so joins on that key have no hot spots.
+Both sides have one row per user and game, so joins on that key have no hot spots. A stored library
+is bucketed by that key, so only the fresh side moves.
 """
 
 from pyspark.sql import DataFrame
 
-from playshelf.operators.skew import lookup, shuffled
+from playshelf.operators.skew import LookupTable, lookup, shuffled
 from playshelf.schemas import LIBRARY, LIBRARY_KEY, MUTABLE_COLUMNS
 
 _VALUES = [column for column in LIBRARY if column not in LIBRARY_KEY]
@@ -25,7 +26,7 @@ def compare_snapshots(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     ``user_refreshed`` tells a game that vanished from the library of a user whose fetch failed.
     """
     refreshed = fresh.select("user_id").distinct().selectExpr("user_id", "true AS refreshed")
-    return lookup(_side_by_side(stored, fresh, "full"), refreshed, ["user_id"], "left").selectExpr(
+    return LookupTable(refreshed, ["user_id"]).attach(_side_by_side(stored, fresh, "full"), "left").selectExpr(
         *LIBRARY_KEY,
         """CASE WHEN is_new IS NULL THEN 'left_only'
                 WHEN is_existing IS NULL THEN 'right_only' ELSE 'both' END AS side""",

@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 from playshelf.operators import catalog
+from playshelf.operators.keys import KeySet
 from playshelf.scratch import concurrently, materialize, materialize_measured
 from playshelf.sources.store import Store
 
 
-def _due_games(store: Store, library: DataFrame) -> DataFrame:
-    return catalog.due_games(library, store.read("game_details"), store.read("dead_letters"))
+def _due_games(store: Store, library: DataFrame, games: KeySet | None = None) -> DataFrame:
+    return catalog.due_games(library, store.read("game_details", games), store.read("dead_letters", games))
 
 
-def fill_catalog(store: Store, library: DataFrame) -> DataFrame:
+def _backfill_outcomes(store: Store, library: DataFrame, games: KeySet | None = None) -> DataFrame:
+    """Only the due games' store pages are parsed, and nearly no others are shuffled, however many games are due."""
+    due = KeySet(_due_games(store, library, games), "game_id")
+    return catalog.plan_backfill(due.table, store.read("details_responses", due))
+
+
+def fill_catalog(store: Store, library: DataFrame, games: KeySet | None = None) -> DataFrame:
     """Append the due games of ``library`` to the catalog or to the dead letters, and return their outcomes.
 
+    If the library is a small part of all, its ``games`` spare reading the rest of the catalog.
     A game stops being due with the append that holds it, so a restart repeats only what is missing.
     """
     outcomes, measured = materialize_measured(
-        catalog.plan_backfill(_due_games(store, library), store.read("details_responses")),
+        _backfill_outcomes(store, library, games),
         added="count_if(outcome = 'added')",
         dead="count_if(outcome = 'dead')",
     )
@@ -64,7 +72,7 @@ def record_dead_letters(spark: SparkSession, data_dir: str, store_dir: str | Non
     letters = store.table("dead_letters")
     if not letters.has_snapshot() and not letters.read().isEmpty():
         letters.compact()
-    outcomes = catalog.plan_backfill(_due_games(store, store.read("owned_games")), store.read("details_responses"))
+    outcomes = _backfill_outcomes(store, store.read("owned_games"))
     rejected, measured = materialize_measured(catalog.dead_games(outcomes), games="count(*)")
     if measured["games"]:
         letters.append(rejected)

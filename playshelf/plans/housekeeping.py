@@ -1,12 +1,14 @@
 """Jobs that move whole tables into and out of the store, or tidy them."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.scratch import concurrently
 from playshelf.sources.external import read_external, write_external
-from playshelf.sources.store import Store
+from playshelf.sources.store import LAYOUTS, Store
 
 
 def load_table(
@@ -47,3 +49,20 @@ def publish_table(
 def compact_table(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, table: str) -> DataFrame:
     """Fold a table's appends and upserts into one snapshot, so that reading it takes no merge."""
     return Store(spark, data_dir, store_dir).table(table).compact()
+
+
+def cluster_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Lay out the tables that runs for a few users read, so that each user and game lies in about one file.
+
+    Inputs land in order of arrival and stay as they are. This job keeps copies of them, and of the bucketed library,
+    in ranges of their id. It copies only the files that are new since its last run, and returns how many rows those
+    held per table. Files that land later are read as they are until its next run.
+    """
+    store = Store(spark, data_dir, store_dir)
+
+    def cluster(name: str) -> DataFrame:
+        labels = f"'{name}' AS table_name", f"'{LAYOUTS[name].cluster_by}' AS clustered_by"
+        return store.table(name).cluster().selectExpr(*labels, "count(*) AS copied_rows")
+
+    copies = (partial(cluster, name) for name, layout in LAYOUTS.items() if layout.cluster_by)
+    return reduce(DataFrame.union, concurrently(spark, *copies))

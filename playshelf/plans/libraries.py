@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 from playshelf.operators import edits, replies, sync
+from playshelf.operators.keys import KeySet
 from playshelf.operators.library import coverage
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.skew import LookupTable, lookup
 from playshelf.operators.status_lists import flag_status, list_lines
 from playshelf.plans.catalog import fill_catalog
 from playshelf.schemas import HOLDING
-from playshelf.scratch import concurrently, materialize
+from playshelf.scratch import concurrently, materialize, write_scratch
 from playshelf.sources.store import Store
 
 # What flagging needs of a status list's line. Only an invalid line is kept whole, to be reported.
-_NARROW_LINE = ("user_id", "game_id", "status", "valid", "if(valid, NULL, struct(*)) AS line")
+_FLAGGING = ("user_id", "game_id", "status", "valid")
+_NARROW_LINE = (*_FLAGGING, "if(valid, NULL, struct(*)) AS line")
 
 # What a report on edits shows of a table with long texts, unless it is asked for other columns.
 _SHOWN = {"game_details": ("name", "genre", "is_free", "metacritic_score")}
@@ -24,20 +26,21 @@ _SHOWN = {"game_details": ("name", "genre", "is_free", "metacritic_score")}
 
 def fresh_library(store: Store, icon_base: str = ICON_BASE) -> DataFrame:
     """The library as each user's newest usable reply and current status lists have it."""
-    return _flagged(store, _newest_libraries(store), icon_base)
+    return _fresh(store, icon_base)[0]
 
 
-def _newest_libraries(store: Store) -> DataFrame:
-    return replies.newest_libraries(replies.game_lists(store.read("owned_responses")))
-
-
-def _flagged(store: Store, newest: DataFrame, icon_base: str) -> DataFrame:
-    games = replies.listed_games(newest, "user_id", icon_base=icon_base)
-    return flag_status(games, list_lines(store.status_files()))
+def _fresh(store: Store, icon_base: str, users: KeySet | None = None) -> tuple[DataFrame, DataFrame]:
+    """The flagged rows of everyone or of some users, and the ``newest_libraries`` that they come from."""
+    newest, lines = concurrently(
+        store.spark,
+        lambda: replies.current_libraries(store.table("owned_responses").read(only=users)),
+        lambda: materialize(list_lines(store.status_files(users)).select(*_FLAGGING)),
+    )
+    return flag_status(replies.listed_games(newest, "user_id", icon_base=icon_base), lines), newest
 
 
-def _stored_library(store: Store) -> DataFrame:
-    return store.table("owned_games").read(missing_ok=True)
+def _stored_library(store: Store, users: KeySet | None = None) -> DataFrame:
+    return store.table("owned_games").read(missing_ok=True, only=users)
 
 
 def refresh_libraries(
@@ -76,29 +79,23 @@ def refresh_libraries(
     )
 
 
-def refresh_users(store: Store, users: LookupTable, icon_base: str = ICON_BASE) -> DataFrame:
-    """``refresh_libraries`` for some users, rewriting nobody else's rows. Returns their rows, with ``refreshed``.
+def refresh_users(store: Store, users: KeySet, icon_base: str = ICON_BASE) -> DataFrame:
+    """Rebuild some users' libraries, reading and writing nobody else's rows. Returns theirs, with ``refreshed``.
 
     Writes those of them who have no usable reply to ``users_not_refreshed``.
     """
-    table = store.table("owned_games")
-    asked, status_files, stored = (
-        users.attach(rows, "left_semi")
-        for rows in (store.read("owned_responses"), store.status_files(), _stored_library(store))
+    (rebuilt, newest), stored = concurrently(
+        store.spark, lambda: _fresh(store, icon_base, users), lambda: materialize(_stored_library(store, users))
     )
-    newest = materialize(replies.newest_libraries(replies.game_lists(asked)))
-    games = replies.listed_games(newest, "user_id", icon_base=icon_base)
     outdated = lookup(stored, newest.where("games IS NOT NULL").select("user_id"), ["user_id"], "left_semi")
     not_refreshed = users.table.join(newest, "user_id", "left").where("games IS NULL").drop("games")
     fresh, _ = concurrently(
         store.spark,
-        lambda: table.upsert(flag_status(games, list_lines(status_files)), clear=outdated),
+        lambda: store.table("owned_games").upsert(rebuilt, clear=outdated),
         lambda: store.replace("users_not_refreshed", not_refreshed),
     )
     marked = (rows.selectExpr("*", f"{flag} AS refreshed") for rows, flag in ((stored, False), (fresh, True)))
-    library = materialize(sync.replace_users(*marked))
-    fill_catalog(store, library)
-    return library
+    return materialize(sync.replace_users(*marked))
 
 
 def build_library(
@@ -109,9 +106,9 @@ def build_library(
     Writes the users whose replies are all unusable to ``users_without_library``.
     """
     store = Store(spark, data_dir, store_dir)
-    newest = materialize(_newest_libraries(store))
+    library, newest = _fresh(store, icon_base)
     store.replace("users_without_library", newest.where("games IS NULL").drop("games"))
-    return _flagged(store, newest, icon_base)
+    return library
 
 
 def upsert_library(
@@ -120,7 +117,7 @@ def upsert_library(
     """Merge the fresh snapshots into ``owned_games``, deleting nothing. Returns it with each row's action."""
     store = Store(spark, data_dir, store_dir)
     merged = sync.merge_library(_stored_library(store), fresh_library(store, icon_base))
-    return store.replace("owned_games", merged, "action")
+    return store.table("owned_games").replace(merged, "action", joined_on_key=True)
 
 
 def append_new_games(
@@ -148,13 +145,14 @@ def changed_cells(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def retag_library(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set the flags of ``owned_games`` anew from the current status lists, without any reply."""
     store = Store(spark, data_dir, store_dir)
-    return store.replace("owned_games", flag_status(store.read("owned_games"), list_lines(store.status_files())))
+    flagged = flag_status(store.read("owned_games"), list_lines(store.status_files()))
+    return store.table("owned_games").replace(flagged, joined_on_key=True)
 
 
 def apply_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each cell of ``owned_games`` its latest valid edit. Returns the table with each row's ``cells_set``.
 
-    Writes invalid edits and edits of unknown rows to ``ignored_edits``.
+    Stores only the rows that change. Writes invalid edits and edits of unknown rows to ``ignored_edits``.
     """
     store = Store(spark, data_dir, store_dir)
     return _edit(store, "owned_games", edits.LIBRARY_CELLS, store.read("cell_edits"))
@@ -175,6 +173,8 @@ def edit_stored_table(
     ``key`` defaults to the table's own, and ``requests`` to ``cell_edits``. No row is added or removed. Writes
     invalid edits and edits of unknown keys to ``ignored_edits``. Returns one row per key, with the columns
     ``shown``, its number of ``copies`` and its ``cells_set``.
+
+    Only the rows that change are stored, unless the first ``key`` column is outside the table's own key.
     """
     store = Store(spark, data_dir, store_dir)
     layout = store.table(table).layout
@@ -188,15 +188,26 @@ def edit_stored_table(
     )
 
 
-def _edit(store: Store, table: str, cells: edits.Cells, requests: DataFrame) -> DataFrame:
-    rows = store.read(table)
-    edited = cells.apply_changes(rows, cells.latest(cells.valid(requests)))
-    written, _ = concurrently(
+def _edit(store: Store, name: str, cells: edits.Cells, requests: DataFrame) -> DataFrame:
+    """Store the rows whose values the edits change, and return the whole table with ``cells_set``."""
+    table = store.table(name)
+    latest, named_rows = concurrently(
         store.spark,
-        lambda: store.replace(table, edited, "cells_set"),
-        lambda: store.replace("ignored_edits", cells.ignored(rows, requests)),
+        lambda: write_scratch(cells.latest(cells.valid(requests))),
+        lambda: table.read(only=KeySet(requests, cells.key[0])),
     )
-    return written
+
+    def store_changes() -> None:
+        key = table.layout.key if cells.key[0] in table.layout.key else None
+        altered = LookupTable(cells.altered(named_rows, latest).select(*key or cells.key).distinct(), key or cells.key)
+        if altered.rows and key:
+            table.upsert(cells.apply_changes(altered.attach(named_rows, "left_semi"), latest))
+        elif altered.rows:
+            table.replace(cells.apply_changes(table.read(), latest).drop("cells_set"))
+
+    ignored = cells.ignored(named_rows, requests)
+    concurrently(store.spark, store_changes, lambda: store.replace("ignored_edits", ignored))
+    return cells.with_cells_set(table.read(), latest)
 
 
 def export_library_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

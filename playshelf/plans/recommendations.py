@@ -1,16 +1,19 @@
 """Jobs that tell each user which of their unfinished games to play next.
 
 Jobs that take ``users``, as ids or as a table with ``user_id``, work on those users' games alone.
+After ``cluster_tables`` they open only the files that hold those users and games.
 """
 
 from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions.dates import period_number
 from playshelf.operators import recommend
+from playshelf.operators.keys import KeySet
 from playshelf.operators.library import TOP_PLAYTIME_PERCENT, pick_unplayed, with_details
 from playshelf.operators.matching import GameTexts
 from playshelf.operators.replies import ICON_BASE
@@ -18,6 +21,7 @@ from playshelf.operators.seeds import BY_COMPLETED, STRATEGIES, Strategy, by_pla
 from playshelf.operators.skew import LookupTable
 from playshelf.operators.sync import merge_library
 from playshelf.operators.terms import DESCRIPTION
+from playshelf.plans.catalog import fill_catalog
 from playshelf.plans.libraries import fresh_library, refresh_users
 from playshelf.plans.texts import texts_of
 from playshelf.schemas import FLAGS, LIBRARY_KEY
@@ -31,24 +35,21 @@ EVALUATED_BOUNDS = ((5, 50), (10, 80))
 Users = Iterable[int] | DataFrame | None
 
 
-def _user_table(spark: SparkSession, users: Iterable[int] | DataFrame) -> LookupTable:
+def _user_keys(spark: SparkSession, users: Iterable[int] | DataFrame) -> KeySet:
     if not isinstance(users, DataFrame):
-        users = spark.createDataFrame([(user,) for user in users], "user_id bigint")
-    return LookupTable(users.select("user_id").distinct(), ["user_id"])
+        users = spark.createDataFrame(pa.table({"user_id": pa.array(users, pa.int64())}))
+    return KeySet(users, "user_id")
 
 
 def _library(store: Store, users: Users) -> DataFrame:
-    library = store.read("owned_games")
     if users is None:
-        return library
-    if isinstance(users, DataFrame):
-        return materialize(_user_table(store.spark, users).attach(library, "left_semi"))
-    return materialize(library.where(library["user_id"].isin(list(users))))
+        return store.read("owned_games")
+    return materialize(store.read("owned_games", _user_keys(store.spark, users)))
 
 
 def _games_and_texts(store: Store, users: Users, text_column: str = DESCRIPTION) -> tuple[DataFrame, GameTexts]:
     library = _library(store, users)
-    return library, texts_of(store, text_column, games=None if users is None else library)
+    return library, texts_of(store, text_column, games=None if users is None else KeySet(library, "game_id"))
 
 
 def _top_ten(store: Store, users: Users, strategy: Strategy, text_column: str = DESCRIPTION) -> DataFrame:
@@ -148,9 +149,11 @@ def run_for_users(
     library and are written to ``users_not_refreshed``. Returns their recommendations, with ``refreshed``.
     """
     store = Store(spark, data_dir, store_dir)
-    chosen = _user_table(spark, _latest_askers(store) if users is None else users)
+    chosen = _user_keys(spark, _latest_askers(store) if users is None else users)
     library = refresh_users(store, chosen, icon_base)
-    lists = _all_lists(library, texts_of(store, stop_words=stop_words, games=library), salt)
+    games = KeySet(library, "game_id")
+    fill_catalog(store, library, games)
+    lists = _all_lists(library, texts_of(store, stop_words=stop_words, games=games), salt)
     written = store.table("recommendations").upsert(lists, clear=chosen.table)
     return written.join(library.select("user_id", "refreshed").distinct(), "user_id")
 

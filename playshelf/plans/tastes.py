@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import clouds, terms, tfidf
+from playshelf.operators.keys import KeySet
 from playshelf.operators.library import unfinished
 from playshelf.operators.matching import Matching, TermDictionary
 from playshelf.operators.recommend import score_unfinished
@@ -14,6 +15,11 @@ from playshelf.scratch import materialize
 from playshelf.sources.store import Store
 
 
+def _seeds_and_documents(store: Store) -> tuple[DataFrame, DataFrame]:
+    seeds = select_seeds(store.read("owned_games"))
+    return seeds, documents_of(store, games=KeySet(seeds, "game_id"))
+
+
 def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The games that stand for each user's taste: the most played, the completed and the recently played."""
     seeds = select_seeds(Store(spark, data_dir, store_dir).read("owned_games"))
@@ -22,15 +28,14 @@ def seed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 def seed_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every word that can be in anyone's taste, with a dense id and the number of seed games that use it."""
-    store = Store(spark, data_dir, store_dir)
-    return TermDictionary(documents_of(store, games=select_seeds(store.read("owned_games")))).entries
+    _, documents = _seeds_and_documents(Store(spark, data_dir, store_dir))
+    return TermDictionary(documents).entries
 
 
 def fit_taste_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One TF-IDF vocabulary per user and strategy, fitted on the seeds. Replaces ``taste_models``."""
     store = Store(spark, data_dir, store_dir)
-    seeds = select_seeds(store.read("owned_games"))
-    return store.replace("taste_models", tfidf.tfidf_fit(seeds, documents_of(store, games=seeds), STRATEGIES))
+    return store.replace("taste_models", tfidf.tfidf_fit(*_seeds_and_documents(store), STRATEGIES))
 
 
 def taste_vectors(
@@ -73,14 +78,12 @@ def recommender_readiness(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def taste_word_cloud(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 200 commonest words in the descriptions of each user's seeds, per strategy, with their weights."""
-    store = Store(spark, data_dir, store_dir)
-    seeds = select_seeds(store.read("owned_games"))
-    return clouds.word_frequencies(seeds, documents_of(store, games=seeds))
+    return clouds.word_frequencies(*_seeds_and_documents(Store(spark, data_dir, store_dir)))
 
 
 def taste_cloud_phrases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The word clouds with set phrases: words that belong together appear as one entry, weighed against the rest."""
     store = Store(spark, data_dir, store_dir)
     seeds = select_seeds(store.read("owned_games"))
-    tokens = terms.tokenize(store.read_distinct("game_details", "game_id", seeds))
+    tokens = terms.tokenize(store.read_distinct("game_details", "game_id", KeySet(seeds, "game_id")))
     return clouds.phrase_frequencies(seeds, terms.blank_stop_words(tokens, store.stop_words()))

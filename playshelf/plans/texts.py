@@ -1,39 +1,58 @@
 """Jobs over the catalog's descriptions that involve no user."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import similar_games, terms
 from playshelf.operators.catalog import distinct_games
+from playshelf.operators.keys import KeySet
 from playshelf.operators.matching import GameTexts
 from playshelf.operators.terms import DESCRIPTION
-from playshelf.sources.derived import derive
+from playshelf.sources.derived import DerivedTable
 from playshelf.sources.store import Store
 
 
+def stored_tokens(store: Store, text_column: str = DESCRIPTION) -> DerivedTable:
+    """Each game's ``tokens`` of a catalog column, stop words included, so that they suit every stop list."""
+    tokenize, folder = partial(terms.tokenize, column=text_column), f"{store.store_dir}/game_tokens/{text_column}"
+    return DerivedTable(store.table("game_details"), text_column, tokenize, {"tokens": "array<string>"}, folder)
+
+
 def documents_of(
-    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: DataFrame | None = None
+    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: KeySet | None = None
 ) -> DataFrame:
-    """The tokens of a catalog column, of all games or the given ones, without the given or the stored stop words."""
-    stop_words = store.stop_words() if stop_words is None else stop_words
-    return terms.game_documents(store.read_distinct("game_details", "game_id", games), stop_words, text_column)
+    """The tokens of a catalog column, of all games or the given ones, without the given or the stored stop words.
+
+    Those of the whole catalog are kept in the store, and only new or changed texts are cleaned.
+    """
+    if store.is_trial or games:
+        tokens = terms.tokenize(store.read_distinct("game_details", "game_id", games), text_column)
+    else:
+        stored = stored_tokens(store, text_column)
+        stored.update()
+        tokens = stored.read()
+    return terms.remove_stop_words(tokens, store.stop_words() if stop_words is None else stop_words)
 
 
 def texts_of(
-    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: DataFrame | None = None
+    store: Store, text_column: str = DESCRIPTION, stop_words: DataFrame | None = None, games: KeySet | None = None
 ) -> GameTexts:
-    """``documents_of``, made ready for scoring.
+    """``documents_of``, made ready for scoring."""
+    return GameTexts(store.spark, partial(documents_of, store, text_column, stop_words, games))
+
+
+def update_game_tokens(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, text_column: str = DESCRIPTION
+) -> DataFrame:
+    """Clean the catalog's new and changed texts into ``game_tokens`` now, instead of when a job next needs them.
 
-    The whole catalog's tokens are kept in the store, until the catalog or the stop list changes.
+    Returns the games that were 'added', 'changed' or 'removed', with their number of ``tokens``.
     """
-    stop_words = store.stop_words() if stop_words is None else stop_words
-    documents = documents_of(store, text_column, stop_words, games)
-    if store.is_trial or games is not None:
-        return GameTexts(documents)
-
-    stop_list = stop_words.select("word").distinct().selectExpr("hex(bit_xor(xxhash64(word)))").first()[0]
-    folder = f"{store.store_dir}/game_terms/{text_column}.{stop_list}"
-    path = derive(store.table("game_details").read(), folder, documents.write.parquet)
-    return GameTexts(store.spark.read.schema(documents.schema).parquet(path))
+    stored = stored_tokens(Store(spark, data_dir, store_dir), text_column)
+    changes = stored.update()
+    tokens = stored.read(KeySet(changes, "game_id")).selectExpr("game_id", "size(tokens) AS tokens")
+    return changes.join(tokens, "game_id", "left")
 
 
 def clean_descriptions(

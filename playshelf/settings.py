@@ -49,8 +49,14 @@ INLINE_STOP_WORDS = Setting("spark.playshelf.inlineStopWords", 10_000)
 # Commits that a table may have since its last snapshot. The upsert that exceeds them compacts it.
 OPEN_COMMITS = Setting("spark.playshelf.openCommits", 256)
 
-# Rows in one bucket of a table's copy by user: what a stream reads to find one user.
-BUCKET_ROWS = Setting("spark.playshelf.bucketRows", 2_000_000)
+# Rows in one file of a table that is laid out by an id: what is opened to find one id.
+FILE_ROWS = Setting("spark.playshelf.fileRows", 2_000_000)
+
+# Parts that the clustered copy of a growing input may have. The update that exceeds them copies it anew.
+COPY_PARTS = Setting("spark.playshelf.copyParts", 16)
+
+# A user's newest answers that are gathered and parsed one by one. Only if none is usable are all others parsed.
+NEWEST_REPLIES = Setting("spark.playshelf.newestReplies", 5)
 
 # Input files in one batch of a stream.
 STREAM_BATCH_FILES = Setting("spark.playshelf.streamBatchFiles", 10_000)

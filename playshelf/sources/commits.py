@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -28,7 +29,8 @@ def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
 def write_commit(spark: SparkSession, folder: str, kind: str, write: Callable[[Commit], None]) -> Commit:
     """Let ``write`` fill the next unused commit folder, then mark it as finished."""
     taken = [int(path.rpartition("=")[2]) for path in files.glob(spark, f"{folder}/commit=*")]
-    number = max(taken, default=0) + 1
+    # Jobs that only read a table may still bring the same derived one up to date at the same time.
+    number = next(n for n in count(max(taken, default=0) + 1) if files.claim(spark, f"{folder}/claims/{n}"))
     commit = Commit(number, kind, f"{folder}/commit={number}")
     write(commit)
     files.touch(spark, f"{commit.path}/_DONE.{kind}")

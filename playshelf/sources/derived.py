@@ -1,64 +1,65 @@
-"""Tables that are worked out from stored ones, and reused for as long as the files of those stay the same."""
+"""A table that is worked out from a stored one key by key, and kept up to date at the cost of what changed."""
 
-import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import DataFrame
 
-from playshelf import settings
-from playshelf.operators.skew import LookupTable
+from playshelf.operators.keys import KeySet
+from playshelf.operators.skew import fan_out, shuffled
+from playshelf.schemas import Columns
+from playshelf.scratch import materialize_measured
 from playshelf.sources import files
-from playshelf.sources.table import Table
-
-MIN_BUCKETS = 16
-
-
-def derive(source: DataFrame, folder: str, write: Callable[[str], None]) -> str:
-    """The path of what ``write`` makes of ``source``, a plain scan of files. It runs only if the files are new."""
-    spark, paths = source.sparkSession, source.inputFiles()
-    version = "empty"
-    if paths:
-        listing = spark.read.format("binaryFile").load([files.literal(path) for path in paths])
-        version = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
-    if finished := files.glob(spark, f"{folder}/{version}.*/_DONE"):
-        return finished[0].removesuffix("/_DONE")
-    path = f"{folder}/{version}.{uuid.uuid4().hex}"
-    write(path)
-    files.touch(spark, f"{path}/_DONE")
-    return path
-
-
-class ByUser:
-    """A copy of ``source`` with one folder per bucket of users, so that finding a few users reads little."""
-
-    def __init__(self, source: DataFrame, folder: str):
-        def write(path: str) -> None:
-            buckets = max(MIN_BUCKETS, source.count() // settings.BUCKET_ROWS.of(source))
-            placed = source.selectExpr("*", _bucket(buckets)).hint("rebalance", "bucket")
-            placed.sortWithinPartitions("bucket", "user_id").write.partitionBy("bucket").parquet(f"{path}/of_{buckets}")
-
-        (path,) = files.glob(source.sparkSession, f"{derive(source, folder, write)}/of_*")
-        self._buckets = int(path.rpartition("_")[2])
-        self._copy = source.sparkSession.read.schema(source.selectExpr("*", _bucket(1)).schema).parquet(path)
-
-    def rows_of(self, users: LookupTable) -> DataFrame:
-        return users.attach(self._buckets_of(users), "left_semi")
-
-    def _buckets_of(self, users: LookupTable) -> DataFrame:
-        wanted = [row.bucket for row in users.table.selectExpr(_bucket(self._buckets)).distinct().collect()]
-        return self._copy.where(f"bucket IN ({', '.join(map(str, [-1, *wanted]))})").drop("bucket")
-
-
-class TableByUser(ByUser):
-    """A stored table whose last snapshot is found by user. The changes since then are merged in."""
-
-    def __init__(self, table: Table, as_of: int | None = None):
-        super().__init__(table.base(as_of), f"{table.folder}/by_user")
-        self._table, self._as_of = table, as_of
-
-    def rows_of(self, users: LookupTable) -> DataFrame:
-        return users.attach(self._table.read(as_of=self._as_of, base=self._buckets_of(users)), "left_semi")
-
-
-def _bucket(buckets: int) -> str:
-    return f"int(pmod(xxhash64(user_id), {buckets})) AS bucket"
+from playshelf.sources.table import Layout, Table
+
+
+class DerivedTable:
+    """The ``columns`` that ``compute`` makes of one ``column`` of ``source``, whose rows of one key are copies.
+
+    Each row is stored with a hash of the value that it was made of, and each update leaves a marker of the source's
+    version. An unchanged source isn't read at all. After appends and upserts, only their keys are compared. After a
+    new snapshot or new input files all hashes are, and still only the keys whose hash differs are computed.
+    """
+
+    def __init__(
+        self, source: Table, column: str, compute: Callable[[DataFrame], DataFrame], columns: Columns, folder: str
+    ):
+        self._source, self._column, self._compute = source, column, compute
+        (self._key,) = source.layout.key
+        stored = {self._key: source.layout.columns[self._key], "digest": "bigint", **columns}
+        self.table = Table(source.spark, folder, Layout(stored, source.layout.key, optional=True))
+
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        return self.table.read(only=only).drop("digest")
+
+    def update(self) -> DataFrame:
+        """Catch up with the source. Returns the keys whose ``action`` was 'added', 'changed' or 'removed'."""
+        spark, key, version, own = self.table.spark, self._key, self._source.version(), self.table.version()
+        base = reduce(xor, files.stamped(self._source.base(version)), 0) % 2**64
+        markers = f"{self.table.folder}/versions/{base:x}"
+        known = max((int(path.rpartition(".")[2]) for path in files.glob(spark, f"{markers}.{own}.*")), default=None)
+        if known == version:
+            return self.read().selectExpr(key, "'' AS action").limit(0)
+
+        suspects = None if known is None else KeySet(self._source.keys_written(known, version), key)
+        changes, measured = materialize_measured(self._differences(version, own, suspects), keys="count(*)")
+        if measured["keys"]:
+            digests = changes.where("action != 'removed'")
+            values = self._source.read(as_of=version, only=KeySet(digests, key) if own else None)
+            values = fan_out(values.select(key, self._column).dropDuplicates([key]), key)
+            rows = self._compute(values).join(shuffled(digests), key)
+            if own:
+                self.table.upsert(rows, clear=changes.where("action = 'removed'"))
+            else:
+                self.table.replace(rows)
+        files.claim(spark, f"{markers}.{self.table.version()}.{version}")
+        return changes.drop("digest")
+
+    def _differences(self, version: int, own: int, suspects: KeySet | None) -> DataFrame:
+        rows = self._source.read(as_of=version, only=suspects)
+        digests = rows.selectExpr(self._key, f"xxhash64(`{self._column}`) AS digest").distinct()
+        stored = self.table.read(as_of=own, only=suspects).selectExpr(self._key, "digest AS stored")
+        action = "CASE WHEN stored IS NULL THEN 'added' WHEN digest IS NULL THEN 'removed' ELSE 'changed' END AS action"
+        differing = digests.join(stored, self._key, "full").where("NOT digest <=> stored")
+        return differing.selectExpr(self._key, "digest", action)

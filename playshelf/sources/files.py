@@ -3,7 +3,8 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,7 +22,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def literal(uri: str) -> str:
+def stamped(scan: DataFrame) -> dict[int, str]:
+    """A pattern for each file that ``scan`` reads, under a stamp that changes when the file does."""
+    if not (paths := scan.inputFiles()):
+        return {}
+    listing = scan.sparkSession.read.format("binaryFile").load([_literal(path) for path in paths])
+    stamps = listing.selectExpr("xxhash64(path, length, modificationTime)", "_metadata.file_path").collect()
+    return {stamp: _literal(path) for stamp, path in stamps}
+
+
+def _literal(uri: str) -> str:
     """A pattern that matches only the file with this URI."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
@@ -30,3 +40,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is there already."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """``touch``, but say whether this call made the file instead of failing if it is there."""
+    try:
+        touch(spark, path)
+    except Py4JJavaError:
+        if not exists(spark, path):
+            raise
+        return False
+    return True

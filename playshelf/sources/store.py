@@ -4,6 +4,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import schemas, settings
+from playshelf.operators.keys import KeySet
 from playshelf.scratch import new_folder
 from playshelf.sources import files
 from playshelf.sources.commits import finished_commits, write_commit
@@ -17,14 +18,22 @@ _EXPORT = {name: schemas.HOLDING[name] for name in schemas.CSV_HEADERS}
 
 # Tables that aren't listed, such as reports, are Parquet with the schema of their newest snapshot.
 LAYOUTS = {
-    "owned_games": Layout(schemas.LIBRARY, schemas.LIBRARY_KEY, required=tuple(schemas.LIBRARY.keys() - {"name"})),
-    "game_details": Layout(schemas.CATALOG, ("game_id",), optional=True, required=("game_id", "genre")),
+    "owned_games": Layout(
+        schemas.LIBRARY,
+        schemas.LIBRARY_KEY,
+        required=tuple(schemas.LIBRARY.keys() - {"name"}),
+        cluster_by="user_id",
+        bucketed=True,
+    ),
+    "game_details": Layout(
+        schemas.CATALOG, ("game_id",), optional=True, required=("game_id", "genre"), cluster_by="game_id"
+    ),
     "dead_letters": Layout(schemas.DEAD_LETTERS, ("game_id",), CSV, optional=True),
-    "owned_responses": Layout(schemas.USER_REPLIES),
+    "owned_responses": Layout(schemas.USER_REPLIES, cluster_by="user_id"),
     "recent_responses": Layout(schemas.USER_REPLIES),
-    "details_responses": Layout(schemas.GAME_REPLIES),
+    "details_responses": Layout(schemas.GAME_REPLIES, cluster_by="game_id"),
     "player_count_responses": Layout(schemas.GAME_REPLIES),
-    "status_files": Layout(schemas.STATUS_FILES),
+    "status_files": Layout(schemas.STATUS_FILES, cluster_by="user_id"),
     "cell_edits": Layout(schemas.CELL_EDITS),
     "stop_words": Layout(schemas.STOP_WORDS),
     "library_export": Layout(_EXPORT, file_format=CSV),
@@ -66,26 +75,26 @@ class Store:
         layout = LAYOUTS.get(name, Layout())
         return Table(self.spark, f"{self.store_dir}/{name}", layout, f"{self.data_dir}/{name}")
 
-    def read(self, name: str) -> DataFrame:
-        rows = self.table(name).read()
-        return self._shared_out(name, rows) if name in _UNPARSED else rows
+    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """A table's rows: all, or ``only`` those with some keys."""
+        rows = self.table(name).read(only=only)
+        return self._shared_out(name, rows) if name in _UNPARSED and not (only and only.is_short) else rows
 
-    def read_distinct(self, name: str, key: str, wanted: DataFrame | None = None) -> DataFrame:
-        """One row per ``key``, or per key in ``wanted``, of a table whose repeats are copies, ready to be parsed."""
-        rows = self.table(name).read()
-        if wanted is not None:
-            rows = rows.join(wanted.select(key).distinct(), key, "left_semi")
-        return self._shared_out(name, rows, key).dropDuplicates([key])
+    def read_distinct(self, name: str, key: str, only: KeySet | None = None) -> DataFrame:
+        """``read`` with one row per ``key``, for a table whose repeats are copies, ready to be parsed."""
+        rows = self.table(name).read(only=only)
+        return (rows if only and only.is_short else self._shared_out(name, rows, key)).dropDuplicates([key])
 
     def replace(self, name: str, rows: DataFrame, *notes: str) -> DataFrame:
         return self.table(name).replace(rows, *notes)
 
-    def status_files(self) -> DataFrame:
+    def status_files(self, only: KeySet | None = None) -> DataFrame:
         """The status lists: from per-user CSV files if there is such a folder, else from their table."""
         folder = f"{self.data_dir}/status_lists"
         if files.exists(self.spark, folder):
-            return read_status_folder(self.spark, folder)
-        return self.read("status_files")
+            lists = read_status_folder(self.spark, folder)
+            return only.narrow(lists) if only else lists
+        return self.read("status_files", only)
 
     def stop_words(self) -> DataFrame:
         try:

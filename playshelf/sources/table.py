@@ -5,16 +5,16 @@ a stop during a write leaves the previous contents readable. A table takes one w
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.operators.skew import lookup
+from playshelf.operators.keys import KeySet
+from playshelf.operators.skew import lookup, task_count
 from playshelf.schemas import Columns, ddl
 from playshelf.scratch import materialize
-from playshelf.sources import files
+from playshelf.sources import clustering, files
 from playshelf.sources.commits import Commit, finished_commits, write_commit
 from playshelf.sources.formats import PARQUET, FileFormat
 
@@ -29,7 +29,8 @@ _NOTE = "_note_"
 class Layout:
     """What a table holds. Without ``columns`` it takes the schema of whatever replaces it.
 
-    An ``optional`` table may be missing. The ``required`` columns are never null.
+    An ``optional`` table may be missing. The ``required`` columns are never null. Snapshots are laid out by the id
+    in ``cluster_by``: in ranges, or if the table is ``bucketed`` in buckets of its key, which starts with that id.
     """
 
     columns: Columns | None = None
@@ -37,6 +38,8 @@ class Layout:
     file_format: FileFormat = PARQUET
     optional: bool = False
     required: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    bucketed: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,35 +51,64 @@ class Table:
     layout: Layout = Layout()
     origin: str | None = None
 
-    def read(self, *, missing_ok: bool = False, as_of: int | None = None, base: DataFrame | None = None) -> DataFrame:
-        """The rows after the newest commit, or after commit ``as_of``.
+    def read(self, *, missing_ok: bool = False, as_of: int | None = None, only: KeySet | None = None) -> DataFrame:
+        """The rows after the newest commit, or after commit ``as_of``: all, or ``only`` those with some keys.
 
-        Given some rows of its ``base``, the later changes are applied to those instead of to all of it.
+        If those keys are of the column that the table is laid out by, most files that lack them aren't opened.
         """
-        commits = self._live_commits(as_of)
-        if base is None:
-            parts = self._parts(commits)
-        else:
-            commits = [commit for commit in commits if commit.kind != SNAPSHOT]
-            parts = [base.selectExpr("*", "0 AS commit"), *([self._scan(commits)] if commits else [])]
-        if not parts:
+        snapshot, changes = self._history(as_of)
+        base, changed = self._base(snapshot, only), self._scan(changes) if changes else None
+        if base is None and changed is None:
             if missing_ok or self.layout.optional:
                 return self.spark.createDataFrame([], ddl(self.layout.columns)).limit(0)
             raise FileNotFoundError(f"No table at {self.folder} or {self.origin}.parquet")
-        return self._without_superseded(reduce(DataFrame.unionByName, parts), commits).drop("commit")
+        if base is None:
+            base = changed.drop("commit").limit(0)
+        if changed is None:
+            return only.narrow(base) if only else base
+
+        key, buckets = list(self.layout.key), None if only else self._buckets(snapshot)
+        if only:
+            base, changed = only.narrow(base), only.narrow(changed)
+        if upserts := [commit for commit in changes if commit.kind != APPEND]:
+            touched = self._keys_in(upserts)
+            touched = only.sieve(touched) if only and only.column in key else touched
+            newest = touched.groupBy(*key).agg(*named(newest="max(commit)"))
+            # A bucketed key is never hot, and a plain join leaves the buckets where they are.
+            base = base.join(newest, key, "left_anti") if buckets else lookup(base, newest, key, "left_anti")
+            changed = lookup(changed, newest, key, "left").where("commit >= coalesce(newest, 0)").drop("newest")
+        changed = changed.drop("commit")
+        return clustering.add_to_buckets(base, changed, key, buckets) if buckets else base.unionByName(changed)
 
     def base(self, as_of: int | None = None) -> DataFrame:
         """The rows of the last snapshot, or else of the origin, without the changes since."""
-        snapshots = [commit.number for commit in self._live_commits(as_of) if commit.kind == SNAPSHOT]
-        return self.read(missing_ok=True, as_of=max(snapshots, default=0))
+        snapshot, _ = self._history(as_of)
+        return self.read(missing_ok=True, as_of=snapshot.number if snapshot else 0)
+
+    def keys_written(self, after: int, until: int) -> DataFrame:
+        """The keys that were appended, upserted or cleared in a range of commits that holds no snapshot."""
+        return self._keys_in([commit for commit in self._history(until)[1] if commit.number > after]).drop("commit")
+
+    def cluster(self, as_of: int | None = None) -> DataFrame:
+        """Copy the ``base`` into ranges of ``cluster_by``, as far as it isn't in such yet. Returns the rows copied."""
+        snapshot, _ = self._history(as_of)
+        needs_copy = self._buckets(snapshot) if snapshot else self._origin(self.layout.columns)
+        return self._copy(snapshot).update() if needs_copy else self.base(as_of).limit(0)
+
+    def replace(self, rows: DataFrame, *notes: str, joined_on_key: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back, with the further columns ``notes``.
 
-    def replace(self, rows: DataFrame, *notes: str) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back, with the further columns ``notes``."""
+        Rows that were just ``joined_on_key`` with this table lie in its buckets already, and aren't shuffled again.
+        """
         if notes and self.layout.file_format is not PARQUET:
             # People read these files, so the notes stay out of them.
             rows = materialize(rows)
             self._write(SNAPSHOT, rows)
             return rows
+        if self.layout.bucketed:
+            buckets = task_count(rows)
+            if not (joined_on_key and self._buckets(self._history()[0]) in (None, buckets)):
+                rows = rows.repartition(buckets, *self.layout.key)
         return self._write(SNAPSHOT, rows, notes=notes)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -99,7 +131,11 @@ class Table:
 
     def splits(self) -> int:
         """The number of tasks that scan the table's files."""
-        return sum(part.rdd.getNumPartitions() for part in self._parts(self._live_commits()))
+        commits = self._live_commits()
+        scans = [self._scan(commits)] if commits else []
+        if not (commits and commits[0].kind == SNAPSHOT):
+            scans += self._origin(self.layout.columns)
+        return sum(scan.rdd.getNumPartitions() for scan in scans)
 
     def version(self) -> int:
         """The number of the newest commit, 0 if there is none."""
@@ -121,7 +157,7 @@ class Table:
             rows = rows.selectExpr(*self._typed(*self.layout.columns), *(_NOTE + name for name in notes))
 
         def write(commit: Commit) -> None:
-            self.layout.file_format.save(rows, commit.path)
+            self._save(rows, commit)
             if clear is not None:
                 clear.selectExpr(*self._typed(*self.layout.key)).write.parquet(self._cleared_path(commit))
 
@@ -129,6 +165,15 @@ class Table:
         written = self.layout.file_format.load(self.spark.read, [commit.path], dict(rows.dtypes))
         return written.withColumnsRenamed({_NOTE + name: name for name in notes})
 
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
+        column = self.layout.cluster_by
+        if not column or commit.kind != SNAPSHOT:
+            self.layout.file_format.save(rows.sortWithinPartitions(column) if column else rows, commit.path)
+        elif self.layout.bucketed:
+            clustering.write_buckets(rows, self.layout.key, task_count(rows), commit.path)
+        else:
+            clustering.write_ranges(rows, column, commit.path)
+
     def _typed(self, *names: str) -> list[str]:
         return [f"CAST({name} AS {self.layout.columns[name]}) AS {name}" for name in names]
 
@@ -140,12 +185,30 @@ class Table:
         start = max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
         return commits[start:]
 
-    def _parts(self, commits: list[Commit]) -> list[DataFrame]:
-        """The scans of the commits and, unless they start with a snapshot, of the origin as commit 0."""
-        parts = [self._scan(commits)] if commits else []
-        if not (commits and commits[0].kind == SNAPSHOT):
-            parts += [rows.selectExpr("*", "0 AS commit") for rows in self._origin(self.layout.columns)]
-        return parts
+    def _history(self, as_of: int | None = None) -> tuple[Commit | None, list[Commit]]:
+        """The last snapshot, if there is one, and the commits since."""
+        commits = self._live_commits(as_of)
+        return (commits[0], commits[1:]) if commits and commits[0].kind == SNAPSHOT else (None, commits)
+
+    def _base(self, snapshot: Commit | None, only: KeySet | None) -> DataFrame | None:
+        """A scan of the snapshot or the origin, or of those of its files that may hold the keys."""
+        columns, origin = self.layout.columns, [] if snapshot else self._origin(self.layout.columns)
+        if not (snapshot or origin):
+            return None
+        if only and only.column == self.layout.cluster_by and only.ids is not None:
+            return PARQUET.load(self.spark.read, self._copy(snapshot).files_with(only.ids), columns)
+        if buckets := self._buckets(snapshot):
+            return clustering.read_buckets(self.spark, columns, self.layout.key, buckets, snapshot.path)
+        return self._scan([snapshot]).drop("commit") if snapshot else origin[0]
+
+    def _buckets(self, snapshot: Commit | None) -> int | None:
+        return clustering.bucket_count(self.spark, snapshot.path) if snapshot and self.layout.bucketed else None
+
+    def _copy(self, snapshot: Commit | None) -> clustering.ClusteredCopy:
+        source, name = (snapshot.path, snapshot.number) if snapshot else (f"{self.origin}.parquet", "origin")
+        columns, column = self.layout.columns, self.layout.cluster_by
+        folder = f"{self.folder}/by_{column}/{name}"
+        return clustering.ClusteredCopy(self.spark, source, snapshot is None, columns, column, folder)
 
     def _origin(self, columns: Columns | None) -> list[DataFrame]:
         for file_format in (PARQUET, self.layout.file_format):
@@ -159,17 +222,13 @@ class Table:
         rows = self.layout.file_format.load(reader, [commit.path for commit in commits], self.layout.columns)
         return _without_notes(rows)
 
-    def _without_superseded(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
-        upserts = [commit for commit in commits if commit.kind in (UPSERT, PATCH)]
-        if not upserts:
-            return rows
-        key = list(self.layout.key)
-        touched = self._scan(upserts).select(*key, "commit")
-        if cleared := [self._cleared_path(commit) for commit in upserts if commit.kind == PATCH]:
-            reader = self.spark.read.option("basePath", f"{self.folder}/cleared").schema(touched.schema)
-            touched = touched.unionByName(reader.parquet(*cleared))
-        newest = touched.groupBy(*key).agg(*named(newest="max(commit)"))
-        return lookup(rows, newest, key, "left").where("commit >= coalesce(newest, 0)").drop("newest")
+    def _keys_in(self, commits: list[Commit]) -> DataFrame:
+        """The keys that each ``commit`` wrote or cleared."""
+        keys = self._scan(commits).select(*self.layout.key, "commit")
+        if cleared := [self._cleared_path(commit) for commit in commits if commit.kind == PATCH]:
+            reader = self.spark.read.option("basePath", f"{self.folder}/cleared").schema(keys.schema)
+            keys = keys.unionByName(reader.parquet(*cleared))
+        return keys
 
 
 def _without_notes(rows: DataFrame) -> DataFrame:

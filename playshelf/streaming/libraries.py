@@ -9,23 +9,24 @@ from playshelf.functions import named
 from playshelf.functions.predicates import REPLY_ORDER
 from playshelf.operators import replies
 from playshelf.operators.edits import LIBRARY_CELLS
+from playshelf.operators.keys import KeySet
 from playshelf.operators.library import unfinished
 from playshelf.operators.matching import Matching
 from playshelf.operators.recommend import LIST_LENGTH, top_scored
 from playshelf.operators.replies import ICON_BASE
 from playshelf.operators.seeds import BY_RECENT, for_each_strategy, select_seeds
-from playshelf.operators.skew import LookupTable
 from playshelf.operators.status_lists import flag_status, list_lines
 from playshelf.plans.texts import texts_of
 from playshelf.schemas import LIBRARY_KEY
-from playshelf.sources.derived import ByUser, TableByUser
+from playshelf.scratch import concurrently
 from playshelf.sources.store import Store
+from playshelf.sources.table import Table
 from playshelf.streaming.runner import Stream
 
 
-def _users_of(batch: DataFrame) -> LookupTable:
-    """A batch's users, to cut the stored tables down to their rows before anything is parsed or shuffled."""
-    return LookupTable(batch.select("user_id").distinct(), ["user_id"])
+def _rows_of_users(library: Table, batch: DataFrame) -> DataFrame:
+    library.cluster()
+    return library.read(missing_ok=True, only=KeySet(batch, "user_id"))
 
 
 def stream_library_upsert(
@@ -38,17 +39,18 @@ def stream_library_upsert(
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "library_upsert")
-    stored = TableByUser(store.table("owned_games"), stream.version_at_start("owned_games"))
-    status_files = ByUser(store.status_files(), f"{store.store_dir}/status_files/by_user")
+    library, start = store.table("owned_games"), stream.version_at_start("owned_games")
+    concurrently(spark, lambda: library.cluster(start), store.table("status_files").cluster)
 
     def write(games: DataFrame) -> None:
-        users = _users_of(games)
-        lines = list_lines(status_files.rows_of(users))
-        icons = stored.rows_of(users).selectExpr(*LIBRARY_KEY, "icon_url AS stored_icon")
+        users = KeySet(games, "user_id")
+        lines = list_lines(store.status_files(users))
+        stored = library.read(missing_ok=True, as_of=start, only=users)
+        icons = stored.selectExpr(*LIBRARY_KEY, "icon_url AS stored_icon")
         merged = games.join(icons, list(LIBRARY_KEY), "left").selectExpr(
             *LIBRARY_KEY, "newest.*", "coalesce(stored_icon, first_icon) AS icon_url"
         )
-        store.table("owned_games").upsert(flag_status(merged, lines))
+        library.upsert(flag_status(merged, lines))
 
     lists = replies.game_lists(store.stream("owned_responses"))
     sightings = replies.listed_games(lists, "user_id", "fetched_at", "response_id", icon_base=icon_base)
@@ -68,7 +70,7 @@ def stream_cell_edits(spark: SparkSession, data_dir: str, store_dir: str | None
     library, edited = store.table("owned_games"), store.table("edited_keys")
 
     def write(cells: DataFrame) -> None:
-        stored = TableByUser(library).rows_of(_users_of(cells))
+        stored = _rows_of_users(library, cells)
         edited.upsert(library.upsert(LIBRARY_CELLS.apply_changes(stored, cells, changed_only=True)))
 
     Stream(store, "cell_edits").run(LIBRARY_CELLS.latest(LIBRARY_CELLS.valid(store.stream("cell_edits"))), write)
@@ -81,12 +83,12 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, store_dir:
     The seeds come from the user's newest answered reply. One without games clears the list.
     """
     store = Store(spark, data_dir, store_dir)
-    table, library = store.table("recent_recommendations"), TableByUser(store.table("owned_games"))
+    table, library = store.table("recent_recommendations"), store.table("owned_games")
     texts = texts_of(store)
 
     def write(newest: DataFrame) -> None:
         seeds = select_seeds(replies.listed_games(newest, "user_id"), [BY_RECENT])
-        candidates = unfinished(library.rows_of(_users_of(seeds)))
+        candidates = unfinished(_rows_of_users(library, seeds))
         matching = Matching(seeds, for_each_strategy(candidates, [BY_RECENT]), texts, [BY_RECENT])
         table.upsert(top_scored(matching.scores(best=LIST_LENGTH)), clear=newest)
 

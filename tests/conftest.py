@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playshelf import settings
 from playshelf.session import build_session
@@ -53,3 +54,20 @@ def any_limits(request, spark):
     """Run a test twice: with the usual limits, and with every group treated as too large for one task."""
     with configured(spark, TINY_LIMITS if request.param == "split" else {}):
         yield
+
+
+@pytest.fixture
+def plans(spark, monkeypatch, capsys):
+    """Returns the plans of everything that was checkpointed or written since the last call."""
+
+    def explaining(action, frame_of):
+        def run(self, *arguments, **options):
+            frame_of(self).explain("formatted")
+            return action(self, *arguments, **options)
+
+        return run
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "checkpoint", explaining(frames.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining(DataFrameWriter.parquet, lambda writer: writer._df))
+    return lambda: capsys.readouterr().out

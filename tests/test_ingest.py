@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.operators import history, replies
 from playshelf.operators.catalog import store_pages
@@ -14,6 +15,7 @@ from tests.support import (
     HEADER,
     assert_same_rows,
     at,
+    configured,
     frame,
     game,
     games_body,
@@ -91,6 +93,40 @@ def test_an_empty_answer_clears_recent_games_but_not_a_library(spark):
     assert rows_of(replies.newest_recent_lists(lists)) == [(1, None, at(20))]
 
 
+def test_an_older_body_is_parsed_only_if_the_newer_ones_are_unusable(spark):
+    good = games_body(game(1))
+    bodies = {1: [good] * 9, 2: [good, good, "{cut", games_body()], 3: [good, "null", "", games_body({})]}
+    rows = [reply(10 * user + age, user, body, age) for user in bodies for age, body in enumerate(bodies[user])]
+    rows += [reply(100 + age, 1, good, 100 + age, status=503) for age in range(9)]
+
+    lists = replies.newest_game_lists(frame(spark, "owned_responses", rows * 3), depth=3)
+
+    assert rows_of(lists.where("http_status = 200"), "response_id", "problem") == [
+        (18, None),
+        (21, None),
+        (22, "bad_json"),
+        (23, "no_games"),
+        (31, "bad_json"),
+        (32, "bad_json"),
+        (33, "no_games"),
+    ]
+
+
+@pytest.mark.parametrize("depth", ["1", "3"])
+def test_parsing_the_newest_first_finds_the_same_libraries(spark, any_limits, depth):
+    draw, rows = random.Random(4), []
+    for number in range(600):
+        body = draw.choice([games_body(game(number), game(number, 1)), games_body(), "<html>", None])
+        user, status = draw.choice([0, draw.randrange(60)]), draw.choice([200, 200, 200, 429, None])
+        rows += [reply(number, user, body, draw.randrange(9), status)] * draw.randint(1, 2)
+    asked = frame(spark, "owned_responses", rows)
+
+    with configured(spark, {settings.NEWEST_REPLIES.key: depth}):
+        found = replies.current_libraries(asked)
+
+    assert sorted(found.collect()) == sorted(replies.newest_libraries(replies.game_lists(asked)).collect())
+
+
 def test_store_pages_are_classified_by_the_first_rule_that_applies(spark):
     cases = [
         (page_body(7), 503, "retry", "http"),

@@ -40,6 +40,10 @@ def world():
     return library, texts
 
 
+def texts_in(documents) -> GameTexts:
+    return GameTexts(documents.sparkSession, lambda: documents)
+
+
 def brute_force_tastes(library, texts):
     terms = {game: brute_force.term_counts(text, set(STOP_WORDS)) for game, text in texts.items()}
     for user in {row["user_id"] for row in library}:
@@ -64,7 +68,7 @@ def test_matching_equals_brute_force(spark, world, any_limits):
     )
     owned = frame(spark, "owned_games", library)
     candidates = for_each_strategy(unfinished(owned), STRATEGIES)
-    matching = Matching(select_seeds(owned, STRATEGIES), candidates, GameTexts(documents), STRATEGIES)
+    matching = Matching(select_seeds(owned, STRATEGIES), candidates, texts_in(documents), STRATEGIES)
     expected = list(brute_force_tastes(library, texts))
 
     assert_same_rows(matching.scores(), [(*key, *taste.score(key[2])) for key, taste in expected])
@@ -103,7 +107,7 @@ def test_scores_worked_out_by_hand(spark):
         frame(spark, "stop_words", stop_list(*STOP_WORDS)),
     )
 
-    assert rows_of(recommend(frame(spark, "owned_games", library), GameTexts(documents), [BY_RECENT])) == [
+    assert rows_of(recommend(frame(spark, "owned_games", library), texts_in(documents), [BY_RECENT])) == [
         (1, 1, 10, "1", 0.943381, "recent"),
         (1, 2, 11, "3", 0.632456, "recent"),
         (1, 3, 12, "1", 0.0, "recent"),
@@ -124,7 +128,7 @@ def test_a_dictionary_has_dense_ids_for_words_and_needs_none_for_pairs(spark, an
 
 
 def test_a_large_catalog_travels_as_ids_of_the_seeds_words_alone(spark):
-    texts = GameTexts(tokens_table(spark, {1: "aa bb", 2: "xx aa yy zz bb bb", 3: "xx", 4: "", 5: "aa"}))
+    texts = texts_in(tokens_table(spark, {1: "aa bb", 2: "xx aa yy zz bb bb", 3: "xx", 4: "", 5: "aa"}))
     games = spark.range(1, 5).toDF("game_id")
 
     with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
@@ -146,7 +150,7 @@ def test_ids_of_every_size_survive_being_packed():
 def test_skipping_candidates_changes_no_list(spark, world, monkeypatch, n):
     library, texts = world
     catalog = frame(spark, "game_details", [details(game, text) for game, text in texts.items()])
-    documents = GameTexts(game_documents(catalog, frame(spark, "stop_words", stop_list(*STOP_WORDS))))
+    documents = texts_in(game_documents(catalog, frame(spark, "stop_words", stop_list(*STOP_WORDS))))
     owned = frame(spark, "owned_games", library)
     monkeypatch.setattr(kernels, "_FIRST_STRIP_ROWS", 1)
 
@@ -162,7 +166,7 @@ def test_most_candidates_of_a_collector_are_never_scored(spark, monkeypatch):
         return " ".join(own + [f"common{draw.randrange(60)}" for _ in range(3)])
 
     # The collector completes games of four themes, and owns games of forty.
-    texts = GameTexts(tokens_table(spark, {game: text(game % (4 if game < 200 else 40)) for game in range(2000)}))
+    texts = texts_in(tokens_table(spark, {game: text(game % (4 if game < 200 else 40)) for game in range(2000)}))
     owned = frame(spark, "owned_games", [holding(1, game, completed=int(game < 200)) for game in range(2000)])
     pairs, sums = spark.sparkContext.accumulator(0), kernels._sums
 

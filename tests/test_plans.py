@@ -28,6 +28,7 @@ def test_flags_reach_the_scan_and_unused_columns_are_not_read(plan_of):
 
 
 @pytest.mark.parametrize("job", ["ingest_owned_games", "ingest_player_counts", "playtime_gains", "changed_cells"])
+@pytest.mark.usefixtures("plans")
 def test_a_body_is_parsed_once_and_in_the_jvm(plan_of, job):
     plan = plan_of(job)
 

@@ -77,7 +77,7 @@ def test_rescoring_equals_a_full_run_whatever_other_jobs_did_in_between(spark, s
     first = rows_of(recommendations.recommend_after_sync(*locations))
 
     assert first and rows_of(recommendations.recommend_after_sync(*locations)) == first
-    assert len(list(tmp_path.glob("game_terms/*/*"))) == 1
+    assert len(list(tmp_path.glob("game_tokens/*/commit=*"))) == 1
 
     libraries.upsert_library(*locations)
     libraries.apply_cell_edits(*locations)

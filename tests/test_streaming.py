@@ -9,8 +9,7 @@ from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.jobs import JOBS
 from playshelf.operators import mismatches, quality
-from playshelf.operators.skew import LookupTable
-from playshelf.sources.derived import TableByUser
+from playshelf.operators.keys import KeySet
 from playshelf.sources.store import Store
 from playshelf.sources.table import Table
 from playshelf.streaming.runner import STATE_DEFAULTS, Stream
@@ -133,20 +132,21 @@ def test_the_state_that_pairs_replies_holds_numbers_only(spark, tmp_path):
     assert {kind for _, kind in pairs.dtypes} == {"bigint"}
 
 
-def test_one_users_rows_are_read_from_one_bucket_and_the_later_changes(spark, tmp_path):
+def test_one_users_rows_are_read_from_one_file_and_the_later_changes(spark, tmp_path):
     folder = inputs(tmp_path / "in put", owned_games=[holding(user, game) for user in range(200) for game in (1, 2)])
     table = Store(spark, folder, str(tmp_path / "out")).table("owned_games")
-    seventh = LookupTable(spark.range(7, 8).toDF("user_id"), ["user_id"])
-    TableByUser(table)
+    seventh = KeySet(spark.range(7, 8).toDF("user_id"), "user_id")
+    with configured(spark, {settings.FILE_ROWS.key: "20"}):
+        table.cluster()
     table.upsert(frame(spark, "owned_games", [holding(7, 2, 30), holding(8, 2, 40)]))
 
-    # The other buckets' files are spoiled on purpose: reading any of them would fail.
-    files = list((tmp_path / "out").glob("owned_games/by_user/*/*/bucket=*/*.parquet"))
+    # The other files are spoiled on purpose: reading any of them would fail.
+    files = list((tmp_path / "out").glob("owned_games/by_user_id/*/*/*.parquet"))
     others = [file for file in files if 7 not in pq.read_table(file)["user_id"].to_pylist()]
     for file in others:
         file.write_bytes(b"spoiled")
 
     assert len(others) == len(files) - 1 > 10
-    assert rows_of(TableByUser(table).rows_of(seventh), "game_id", "playtime_forever") == [(1, 0), (2, 30)]
+    assert rows_of(table.read(only=seventh), "game_id", "playtime_forever") == [(1, 0), (2, 30)]
     table.replace(frame(spark, "owned_games", [holding(7, 3)]))
-    assert rows_of(TableByUser(table).rows_of(seventh), "game_id") == [(3,)]
+    assert rows_of(table.read(only=seventh), "game_id") == [(3,)]
