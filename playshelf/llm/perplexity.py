@@ -141,40 +141,30 @@ def perplexities(
     )
 
 
-def judge(
-    scored: DataFrame,
-    trusted: DataFrame,
-    quantile: float = 0.9,
-    trusted_quantile: float = 0.98,
-    margin: float = 1.5,
-    min_trusted: int = 10,
-) -> DataFrame:
+def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.98, margin: float = 1.5) -> DataFrame:
     """Add to the rows of ``perplexities`` their language's ``threshold``, and ``keep`` for those within it.
 
-    The threshold is ``margin`` times the ``trusted_quantile`` of the language's documents whose ``doc_id`` is in
-    ``trusted``, so no amount of junk moves it. A language with fewer than ``min_trusted`` of them has no such
-    yardstick. It gets the ``quantile`` of all its documents, or the ``trusted_quantile`` of the few if higher.
-    Quantiles cover all documents and are rounded up by at most 0.01%. Ties at the threshold are kept.
+    The threshold is the ``quantile`` of the language's n documents whose ``doc_id`` is in ``trusted``, times
+    ``margin`` to the power of 1 + 1/n. So no amount of junk moves it, and the fewer documents it rests on, the more
+    room it leaves. With none there is no threshold: it is null, and all of the language is kept.
+    Quantiles cover all trusted documents, and are rounded up by at most 0.01%. Ties at the threshold are kept.
     """
-    if min(margin, min_trusted) < 1:
-        raise ValueError("margin and min_trusted must be at least 1")
+    if margin < 1:
+        raise ValueError("margin must be at least 1")
     flagged = scored.join(trusted.selectExpr("doc_id", "true AS trusted").distinct(), "doc_id", "left")
     graded = materialize(flagged.selectExpr("*", "ceil(1e4 * ln(perplexity)) AS grade"))
     # Documents are counted per grade, and the counts are summed up within bands of grades and then across bands.
-    band, shares = ["lang", "band"], {"docs": quantile, "trusted": trusted_quantile}
-    histogram = graded.groupBy("lang", "grade", *named(band="shiftright(grade, 7)"))
-    histogram = histogram.agg(*named(docs="count(*)", trusted="count(trusted)"))
-    missing = {
-        f"missing_{n}": f"{share}D * sum(sum({n})) OVER (PARTITION BY lang)"
-        f" - sum(sum({n})) OVER (PARTITION BY lang ORDER BY band) + sum({n})"
-        for n, share in shares.items()
-    }
-    reached = [f"sum({n}) OVER (PARTITION BY lang, band ORDER BY grade) >= missing_{n} AS past_{n}" for n in shares]
-    banded = lookup(histogram, histogram.groupBy(*band).agg(*named(**missing)), band).selectExpr("*", *reached)
-    by_trusted = f"min(if(past_trusted, grade, NULL)) + ceil(1e4 * ln({margin}D))"
-    worst = f"if(sum(trusted) >= {min_trusted:d}, {by_trusted}, min(if(past_docs AND past_trusted, grade, NULL)))"
+    band = ["lang", "band"]
+    histogram = graded.where("trusted").groupBy("lang", "grade", *named(band="shiftright(grade, 7)"))
+    histogram = histogram.agg(*named(docs="count(*)"))
+    in_lower_bands = "sum(sum(docs)) OVER (PARTITION BY lang ORDER BY band) - sum(docs)"
+    missing = f"{quantile}D * sum(sum(docs)) OVER (PARTITION BY lang) - ({in_lower_bands})"
+    reached = "sum(docs) OVER (PARTITION BY lang, band ORDER BY grade) >= missing AS reached"
+    banded = lookup(histogram, histogram.groupBy(*band).agg(*named(missing=missing)), band).selectExpr("*", reached)
+    worst = f"min(if(reached, grade, NULL)) + ceil(1e4 * ln({margin}D) * (1 + 1 / sum(docs)))"
     limits = LookupTable(banded.groupBy("lang").agg(*named(worst=worst)), ["lang"], "octet_length(lang)")
-    return limits.attach(graded).selectExpr(*scored.columns, "exp(worst / 1e4) AS threshold", "grade <= worst AS keep")
+    verdict = "exp(worst / 1e4) AS threshold", "worst IS NULL OR grade <= worst AS keep"
+    return limits.attach(graded, "left").selectExpr(*scored.columns, *verdict)
 
 
 def _discount(by_order: list[tuple[float, ...]], count: str) -> str:

@@ -96,13 +96,24 @@ def test_each_language_has_its_own_quantile(spark):
     rows = [(i, "en", 1.0 + i) for i in range(20)]
     rows += [(100 + i, None, 100.0 + i) for i in range(10)]
     rows += [(200 + i, "tied", 5.0) for i in range(10)]
-    rows += [(300 + i, "clean", 1.0 + i) for i in range(10)]
+    rows += [(300 + i, "untrusted", 1.0 + 100 * i) for i in range(10)]
     scored = spark.createDataFrame(rows, "doc_id long, lang string, perplexity double")
-    judged = perplexity.judge(scored, spark.createDataFrame([(0,), (0,), (309,), (None,)], "doc_id long")).collect()
+    trusted = spark.createDataFrame([(0,), (None,), *((i,) for i in range(300))], "doc_id long")
+    judged = perplexity.judge(scored, trusted, quantile=0.9, margin=1).collect()
 
     assert sorted(row.doc_id for row in judged if not row.keep) == [18, 19, 109]
     thresholds = {row.lang: row.threshold for row in judged}
-    assert len(judged) == 50 and thresholds == pytest.approx({"en": 18, None: 108, "tied": 5, "clean": 10}, rel=2e-4)
+    assert len(judged) == 50 and thresholds.pop("untrusted") is None
+    assert thresholds == pytest.approx({"en": 18, None: 108, "tied": 5}, rel=2e-4)
+
+
+def test_the_same_junk_goes_however_few_documents_are_trusted(spark):
+    values = [*(4 + i * 37 % 200 / 100 for i in range(200)), *(20.0 + i for i in range(100))]
+    rows = [(1000 * n + i, str(n), value) for n in (1, 2, 9, 10, 100) for i, value in enumerate(values)]
+    scored = spark.createDataFrame(rows, "doc_id long, lang string, perplexity double")
+    judged = perplexity.judge(scored, scored.where("doc_id % 1000 < int(lang)")).collect()
+
+    assert len(judged) == len(rows) and all(row.keep == (row.perplexity < 20) for row in judged)
 
 
 def test_no_amount_of_junk_lifts_the_threshold(spark):
@@ -113,7 +124,7 @@ def test_no_amount_of_junk_lifts_the_threshold(spark):
     judged = perplexity.judge(scored, scored.where("perplexity < 4.395")).collect()
 
     assert Counter(row.lang for row in judged if row.keep) == dict.fromkeys(junk, len(clean))
-    assert [row.threshold for row in judged] == pytest.approx([1.5 * 4.39] * len(rows), rel=2e-4)
+    assert [row.threshold for row in judged] == pytest.approx([1.5 ** (1 + 1 / 40) * 4.39] * len(rows), rel=2e-4)
 
 
 def test_empty_tables(spark):
