@@ -1,17 +1,18 @@
 """Mixture-controlled packing: deficit round-robin (Shreedhar and Varghese, 1995) over one token queue per source.
 
 In each turn of the rotation, every queue earns its share of a window, in fractions of a token, and is served
-as many whole tokens as it has earned. The remainder is its deficit, which it carries into the next turn. So
-after any number of turns each source is within one token of its target. The served tokens form one stream,
+as many whole portions as it has earned. The remainder is its deficit, which it carries into the next turn. So
+after any number of turns each source is within one portion of its target. The served tokens form one stream,
 which is cut into sequences, so only the very last sequence needs padding.
 
 As documents may be cut anywhere, a queue's deficit after t turns is simply the fraction of t times its
 quantum. Each task therefore takes up the rotation exactly where the turns before its documents left it,
 whichever partitions those lie in, and the result is that of a single scheduler.
 
-Every source has a queue, however many there are. With few, a task adds up what all the others have served. With
-many, quanta come from a joined table, and the servings are sorted by turn and queue and added up across tasks.
-Their deficits then start out staggered, or else small sources of like size would all fall due in the same turn.
+Every source has a queue, however many there are. Deficits start out staggered, or else small sources of like size
+would all fall due in the same turn. There is one schedule, and two ways to find a serving's place in it that give the
+same rows. With few queues, a task adds up what all the others have served. With many, the servings are sorted by turn
+and queue and added up across tasks.
 """
 
 from collections.abc import Iterator, Mapping
@@ -36,7 +37,7 @@ TOKEN_PARTS = 2**16
 # Up to this many queues, a pass over each for every serving is used in place of sorting the servings.
 FEW_QUEUES = 64
 
-# From one queue's first deficit to the next one's: the golden section of a token, which spreads them evenly.
+# From one queue's first deficit to the next one's: the golden section of a portion, which spreads them evenly.
 _STAGGER = 40503
 
 _DOCUMENT = "doc_id long, source string, doc_tokens long"
@@ -46,28 +47,35 @@ _PIECES = f"{_DOCUMENT}, start long, length long, sequence_id long, offset long,
 
 @dataclass(frozen=True)
 class Rotation:
-    """The queues in the order of service: their ``tokens``, ``quanta`` per turn, and ``deficits`` at the start."""
+    """The queues in the order of service: their ``tokens``, ``quanta`` per turn, and ``deficits`` at the start.
+
+    A queue saves up its deficit until it can be served a ``portion`` of tokens, or several.
+    """
 
     tokens: np.ndarray
     quanta: np.ndarray
     deficits: np.ndarray
+    portion: int
 
     def served(self, queues: np.ndarray | int, turns: np.ndarray) -> np.ndarray:
         """The tokens that queues have given up after whole ``turns``."""
         turns = np.minimum(turns, self.turn_of(queues, self.tokens[queues]) + 1)
-        return np.minimum((turns * self.quanta[queues] + self.deficits[queues]) // TOKEN_PARTS, self.tokens[queues])
+        portions = (turns * self.quanta[queues] + self.deficits[queues]) // (TOKEN_PARTS * self.portion)
+        return np.minimum(portions * self.portion, self.tokens[queues])
 
     def turn_of(self, queues: np.ndarray | int, places: np.ndarray) -> np.ndarray:
         """The turn, from 0, in which the token at each place of its queue is served."""
-        return ((places + 1) * TOKEN_PARTS - self.deficits[queues] - 1) // self.quanta[queues]
+        needed = (places // self.portion + 1) * self.portion * TOKEN_PARTS
+        return (needed - self.deficits[queues] - 1) // self.quanta[queues]
 
     def servings(self, queues: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut ranges of places where their queue's turn ends. Per part: its range, turn, first place and size."""
         earliest = self.turn_of(queues, starts)
-        # A queue that earns less than a token skips turns, so it goes token by token instead.
-        last_steps = np.minimum(self.turn_of(queues, stops - 1) - earliest, stops - 1 - starts)
+        # A queue that earns less than a portion skips turns, so it goes portion by portion instead.
+        further_portions = (stops - 1) // self.portion - starts // self.portion
+        last_steps = np.minimum(self.turn_of(queues, stops - 1) - earliest, further_portions)
         row, step = _spread(np.zeros_like(last_steps), last_steps)
-        turns = np.maximum(earliest[row] + step, self.turn_of(queues[row], starts[row] + step))
+        turns = np.maximum(earliest[row] + step, self.turn_of(queues[row], starts[row] + step * self.portion))
         firsts = np.maximum(starts[row], self.served(queues[row], turns))
         return row, turns, firsts, np.minimum(stops[row], self.served(queues[row], turns + 1)) - firsts
 
@@ -85,13 +93,15 @@ def pack(
     length: int = 1024,
     weights: Mapping[str | None, float] | None = None,
     sequences_per_window: int = 1,
+    portion: int = 1,
 ) -> DataFrame:
     """Pack every token of ``docs`` once into sequences of ``length``, mixing the values of ``source`` evenly.
 
     By default each source's target is its share of all tokens, the one mixture that can last to the end.
     ``weights`` multiply the shares of the named sources. A queue that runs dry leaves the rotation, and the
     others go on in proportion. The mixture holds within every ``sequences_per_window`` sequences; a larger
-    window cuts documents less often. A queue holds its documents in the order of a hash of their ids.
+    window cuts documents less often. Tokens are served in multiples of ``portion``, which keeps the pieces of small
+    sources long enough to learn from. A queue holds its documents in the order of a hash of their ids.
 
     One row per piece: ``doc_id``, ``source``, ``doc_tokens`` (with the end id), the piece's ``start`` in the
     document and its ``length``, its ``sequence_id`` and its ``offset`` there, and ``ids`` as little-endian
@@ -100,7 +110,7 @@ def pack(
     Other columns are ignored, and no rows give no pieces.
     """
     weights = dict(weights or {})
-    if min(length, sequences_per_window) < 1 or not all(weight > 0 for weight in weights.values()):
+    if min(length, sequences_per_window, portion) < 1 or not all(weight > 0 for weight in weights.values()):
         raise ValueError("Lengths and weights must be positive")
     encoded = encoder.encode(texts(docs, "CAST(source AS string) AS source"))
     encoded = write_scratch(encoded.selectExpr("*", f"length(ids) DIV {encoder.id_type.itemsize} AS doc_tokens"))
@@ -119,19 +129,18 @@ def pack(
     stop = f"before + sum(doc_tokens) OVER ({earlier}) AS stop"
     queued = parts.attach(encoded).selectExpr("doc_id", "source", "doc_tokens", "ids", "queue", "quantum", stop)
     if queues.rows > FEW_QUEUES:
-        return _pieces_by_sorting(queued, length, encoder.id_type)
+        return _pieces_by_sorting(queued, length, portion, encoder.id_type)
 
     few = sorted(queues.table.collect(), key=lambda row: row.queue)
-    rotation = plan_rotation(np.array([row.tokens for row in few], np.int64), [row.weight for row in few], window)
+    tokens, quanta = (np.array([row[name] for row in few], np.int64) for name in ("tokens", "quantum"))
+    rotation = plan_rotation(np.arange(len(few)), tokens, quanta, portion)
     cut = partial(_pieces, rotation=rotation, length=length, id_type=encoder.id_type)
     return queued.drop("quantum").mapInArrow(cut, _PIECES)
 
 
-def plan_rotation(tokens: np.ndarray, weights: list[float], window: int) -> Rotation:
-    """Share out the tokens of a window among queues of these sizes and weights."""
-    shares = tokens * np.array(weights, float)
-    quanta = np.round(window * TOKEN_PARTS * shares / (shares.sum() or 1))
-    return Rotation(tokens, np.maximum(quanta, 1).astype(np.int64), np.zeros_like(tokens))
+def plan_rotation(queues: np.ndarray, tokens: np.ndarray, quanta: np.ndarray, portion: int) -> Rotation:
+    """The rotation of the queues with these numbers."""
+    return Rotation(tokens, quanta, queues * _STAGGER % TOKEN_PARTS * portion, portion)
 
 
 def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -157,10 +166,10 @@ def _queues(sizes: DataFrame, weights: Mapping[str | None, float], window: int)
     return LookupTable(queues, ["source"], "octet_length(source)")
 
 
-def _pieces_by_sorting(queued: DataFrame, length: int, id_type: np.dtype) -> DataFrame:
+def _pieces_by_sorting(queued: DataFrame, length: int, portion: int, id_type: np.dtype) -> DataFrame:
     """Sort all servings into the stream. Each task holds a stretch of it, and is told where that begins."""
     order = ["turn", "queue", "place"]
-    servings = queued.mapInArrow(partial(_servings, id_type=id_type), _SERVINGS)
+    servings = queued.mapInArrow(partial(_servings, portion=portion, id_type=id_type), _SERVINGS)
     in_order = servings.repartitionByRange(task_count(queued), *order).sortWithinPartitions(*order)
     stream = materialize(in_order.drop(*order).selectExpr("*", "spark_partition_id() AS stretch"))
     sizes = dict(sorted(stream.groupBy("stretch").sum("length").collect()))
@@ -168,12 +177,12 @@ def _pieces_by_sorting(queued: DataFrame, length: int, id_type: np.dtype) -> Dat
     return stream.mapInArrow(partial(_stream_pieces, begins=begins, length=length, id_type=id_type), _PIECES)
 
 
-def _servings(batches: Batches, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _servings(batches: Batches, portion: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut each document where its queue's turn ends, knowing nothing of the other queues."""
     for batch in by_size(batches, "ids", 2**19):
         queues, quanta, stops = (batch[name].to_numpy() for name in ("queue", "quantum", "stop"))
         starts = stops - batch["doc_tokens"].to_numpy()
-        by_row = Rotation(stops, quanta, queues * _STAGGER % TOKEN_PARTS)
+        by_row = plan_rotation(queues, stops, quanta, portion)
         doc, turns, firsts, sizes = by_row.servings(np.arange(batch.num_rows), starts, stops)
         yield pa.record_batch(
             {

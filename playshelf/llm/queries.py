@@ -112,7 +112,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 1,024 byte-level BPE tokens, with a checksum of each piece's ids."""
     encoder = TextEncoder(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
-    return pack(docs, encoder, length=1024).selectExpr(
+    return pack(docs, encoder, length=1024, portion=64).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"
     )
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from playshelf.llm import packing
 from playshelf.llm.packing import TOKEN_PARTS, pack, plan_rotation, sequences
 from playshelf.llm.tokens import TextEncoder
 from tests.llm.support import documents, prose, tokenizer_file, vocabulary, with_odd_rows
@@ -39,17 +40,17 @@ def tokens_by_source(pieces) -> Counter:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=5), st.integers(1, 20))
-def test_the_rotation_equals_a_scheduler_that_keeps_deficit_counters(queues, window):
-    tokens, weights = zip(*queues)
-    rotation = plan_rotation(np.array(tokens), weights, window)
-    served, deficits, stream = [0] * len(tokens), [0] * len(tokens), []
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(2**12, 2**20)), min_size=1, max_size=5), st.integers(1, 9))
+def test_the_rotation_equals_a_scheduler_that_keeps_deficit_counters(queues, portion):
+    tokens, quanta = np.array(queues).T
+    rotation = plan_rotation(np.arange(len(queues)), tokens, quanta, portion)
+    served, deficits, stream = [0] * len(tokens), rotation.deficits.tolist(), []
     while len(stream) < sum(tokens):
-        for queue, quantum in enumerate(rotation.quanta):
+        for queue, quantum in enumerate(quanta):
             deficits[queue] += quantum
-            while deficits[queue] >= TOKEN_PARTS and served[queue] < tokens[queue]:
-                stream.append((queue, served[queue]))
-                served[queue], deficits[queue] = served[queue] + 1, deficits[queue] - TOKEN_PARTS
+            while deficits[queue] >= portion * TOKEN_PARTS and served[queue] < tokens[queue]:
+                stream += [(queue, place) for place in range(served[queue], tokens[queue])[:portion]]
+                served[queue], deficits[queue] = served[queue] + portion, deficits[queue] - portion * TOKEN_PARTS
 
     assert rotation.stream_positions(*np.array(stream, int).reshape(-1, 2).T).tolist() == list(range(len(stream)))
 
@@ -124,6 +125,21 @@ def test_each_of_hundreds_of_sources_keeps_its_running_share(spark, encoder, lar
         assert max(abs(so_far[source] - number * target) for source, target in targets.items()) < 4
 
 
+def test_500_sources_get_long_pieces_and_the_same_rows_by_either_plan(spark, encoder, monkeypatch):
+    docs = documents(spark, [TEXTS[3 + i % 2] for i in range(1000)], source=lambda i: str(i % 500))
+    pieces = pack(docs, encoder, 1024, portion=64).collect()
+    monkeypatch.setattr(packing, "FEW_QUEUES", 500)
+
+    assert by_sequence(pack(docs, encoder, 1024, portion=64).collect()) == by_sequence(pieces)
+    assert np.median([piece.length for piece in pieces]) == 64
+    totals, so_far = tokens_by_source(pieces), Counter()
+    for sequence in by_sequence(pieces):
+        so_far += tokens_by_source(sequence)
+        done = so_far.total() / totals.total()
+        # A sequence may end within a turn, in which each source earns about two tokens.
+        assert max(abs(so_far[source] - done * total) for source, total in totals.items()) < 64 + 3
+
+
 def test_odd_rows_and_padding(spark, encoder):
     docs = with_odd_rows(documents(spark, ["a"]), "ids", "queue", "length")
     (sequence,) = sequences(pack(docs, encoder, 6), 6, pad_id=9).collect()
