@@ -11,8 +11,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def reach(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a ``qualified`` location, and its path there."""
-    scheme, _, rest = location.partition(":")
+    """The file system of a location, and its path there."""
+    scheme, colon, rest = location.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), location
     if scheme == "file":
-        return fs.LocalFileSystem(), rest
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)

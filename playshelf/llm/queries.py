@@ -135,7 +135,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
         "'text/html; charset=utf-8' AS media_type",
         "CAST(html AS binary) AS payload",
     )
-    index = warc.write_archives(warc.chunked(warc.records_of(captures)), archive_dir or new_folder(spark))
+    index = warc.write_archives(warc.record_chunks(captures), archive_dir or new_folder(spark))
     ends = warc.read_archives(index).where("is_last")
     ends = materialize(ends.select("record_id", "record_type", "refers_to", "payload_bytes", "digest_so_far"))
     payloads = ends.where("refers_to IS NULL").selectExpr("record_id AS holder", "payload_bytes", "digest_so_far")

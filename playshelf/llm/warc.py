@@ -1,8 +1,8 @@
 """WARC archives as a chunked record table: one row per record identifier and chunk number.
 
-No step holds a whole record, so payloads may be of any size. The writer streams chunk rows into one gzip
-member per record, and the reader streams them back, carrying the payload's digest so far from row to row.
-Tasks open the archives through ``pyarrow.fs``, so a location is a local path or a URI of a store it knows.
+Payloads are cut into chunks where they are scanned, and no later step holds a whole one. The writer streams chunk rows
+into one gzip member per record, and the reader streams them back, carrying the payload's digest so far from row to
+row. Tasks open the archives through ``pyarrow.fs``, so they must lie in a store that it knows.
 """
 
 import hashlib
@@ -15,13 +15,13 @@ from itertools import chain, count, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playshelf.functions import named
 from playshelf.llm.arrays import Batches, by_size
+from playshelf.llm.locations import qualified, reach
 from playshelf.operators.skew import fan_out, lookup, shuffled
 from playshelf.scratch import materialize
 
@@ -58,8 +58,8 @@ _BATCH_BYTES = 2**22
 _HEADER_BYTES = 2**20
 
 
-def records_of(captures: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
-    """One record per ``capture_id``, from its ``url``, ``fetched_at``, ``media_type`` and binary ``payload``.
+def record_chunks(captures: DataFrame, chunk_bytes: int = CHUNK_BYTES, min_revisit_bytes: int = 100) -> DataFrame:
+    """Chunk rows of one record per ``capture_id``, from its ``url``, ``fetched_at``, ``media_type`` and ``payload``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the lowest id is a response, and the others
     are revisits that refer to it and carry no payload. A null payload is empty, a null time is the epoch, and a
@@ -78,18 +78,22 @@ def records_of(captures: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
     revisits = lookup(digests, shuffled(originals.where("original < last")), ["digest"]).where("capture_id > original")
     targets = revisits.selectExpr(f"{record_id('capture_id')} AS record_id", f"{record_id('original')} AS refers_to")
     utc = "timestampadd(SECOND, coalesce(unix_seconds(timestamp(fetched_at)), 0), timestamp_ntz'1970-01-01')"
-    return captures.join(shuffled(targets.distinct()), "record_id", "left").selectExpr(
+    chunks = chunked(captures.selectExpr("*", "sha2(payload, 256) AS digest"), chunk_bytes)
+    chunks = chunks.join(shuffled(targets.distinct()), "record_id", "left")
+    return chunks.where("refers_to IS NULL OR chunk_number = 0").selectExpr(
         "record_id",
         "if(refers_to IS NULL, 'response', 'revisit') AS record_type",
         f"replace(CAST({utc} AS string), ' ', 'T') || 'Z' AS date",
         "url AS target_uri",
         "refers_to",
         f"if(refers_to IS NULL, NULL, '{REVISIT_PROFILE}') AS profile",
-        "'sha256:' || sha2(payload, 256) AS payload_digest",
+        "'sha256:' || digest AS payload_digest",
         "'application/http; msgtype=response' AS content_type",
         r"binary('HTTP/1.1 200 OK\r\n' || coalesce('Content-Type: ' || translate(media_type, '\r\n', '') || '\r\n', '')"
-        r" || 'Content-Length: ' || length(payload) || '\r\n\r\n') AS http_headers",
-        "if(refers_to IS NULL, payload, X'') AS payload",
+        r" || 'Content-Length: ' || payload_bytes || '\r\n\r\n') AS http_headers",
+        "if(refers_to IS NULL, payload_bytes, 0) AS payload_bytes",
+        "chunk_number",
+        "if(refers_to IS NULL, chunk, X'') AS chunk",
     )
 
 
@@ -110,7 +114,7 @@ def chunked(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     # Each mention of a binary column copies it, so the payload is bound to a variable first.
     chunks = f"transform(array(payload), whole -> {cut})[0]"
     return records.selectExpr(
-        *FIELDS, "http_headers", "length(payload) AS payload_bytes", f"posexplode({chunks}) AS (chunk_number, chunk)"
+        "* EXCEPT (payload)", "length(payload) AS payload_bytes", f"posexplode({chunks}) AS (chunk_number, chunk)"
     )
 
 
@@ -124,7 +128,8 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     """
     needed = chunks.where("record_id IS NOT NULL").select(*CHUNKS.names[:-2])
     ordered = needed.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
-    write = partial(_write, prefix=f"{folder.rstrip('/')}/{uuid.uuid4().hex}", archive_bytes=archive_bytes)
+    prefix = f"{qualified(chunks.sparkSession, folder)}/{uuid.uuid4().hex}"
+    write = partial(_write, prefix=prefix, archive_bytes=archive_bytes)
     return materialize(ordered.mapInArrow(write, from_arrow_schema(INDEX)))
 
 
@@ -139,21 +144,12 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return paths.mapInArrow(partial(_read, chunk_bytes=chunk_bytes), from_arrow_schema(CHUNKS))
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, colon, path = location.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), location
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
-
-
 def _write(batches: Batches, prefix: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in by_size(batches, "chunk", _BATCH_BYTES))
     records, task = groupby(rows, lambda row: row["record_id"]), TaskContext.get()
     for number, first in enumerate(records):
         location, index = f"{prefix}-{task.partitionId():05d}-{number:03d}.warc.gz", []
-        store, path = _locate(location)
+        store, path = reach(location)
         store.create_dir(path.rpartition("/")[0])
         unfinished = f"{path}.{task.taskAttemptId()}.open"
         with store.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as file:
@@ -195,7 +191,7 @@ def _serialized(rows: Iterator[dict]) -> Iterator[bytes]:
 def _read(batches: Batches, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        store, path = _locate(location)
+        store, path = reach(location)
         with io.BufferedReader(store.open_input_stream(path, compression="detect"), _BATCH_BYTES) as file:
             for row in _parsed(file, location, chunk_bytes):
                 rows.append(row)

@@ -1,5 +1,6 @@
 import gzip
 import io
+import re
 import tracemalloc
 from hashlib import sha256
 from pathlib import Path
@@ -25,7 +26,7 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     payloads = [bytes(range(256)) * 4000, DECEPTIVE, b"x" * 1000, b"", None]
     rows = [(i, f"https://example.com/é/{i}\r\nX: y", at(i), "text/html", data) for i, data in enumerate(payloads)]
     captures = spark.createDataFrame([*rows, rows[0], (None, *rows[1][1:]), (5, None, None, None, b"y")], CAPTURES)
-    chunks = warc.chunked(warc.records_of(captures.selectExpr("*", "1 AS record_id", "2 AS digest")), 700)
+    chunks = warc.record_chunks(captures.selectExpr("*", "1 AS record_id", "2 AS digest"), 700)
     index = warc.write_archives(chunks.repartition(5), tmp_path.as_uri(), archive_bytes=500)
     found = warc.read_archives(index, 1000).orderBy("chunk_number").collect()
 
@@ -44,7 +45,7 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
 
     assert index.count() == 6 and not list(tmp_path.glob("*.open"))
     for entry in index.collect():
-        member = Path(entry.path.removeprefix("file://")).read_bytes()[entry.offset :][: entry.length]
+        member = Path(entry.path.removeprefix("file:")).read_bytes()[entry.offset :][: entry.length]
         assert gzip.decompress(member).startswith(f"WARC/1.1\r\nWARC-Record-ID: {entry.record_id}\r\n".encode())
 
 
@@ -58,6 +59,17 @@ def test_revisits_refer_to_the_first_page_with_their_payload(spark, tmp_path):
     assert result["record_type"].to_pylist().count("revisit") == 14
 
 
+def test_a_page_of_thirty_megabytes_is_never_shuffled_whole(spark, tmp_path, plans):
+    page = spark.range(1).selectExpr("id AS page_id", "'' AS url", "repeat('0123456789', 3000000 + int(id)) AS html")
+    page.write.parquet(f"{tmp_path}/pages.parquet")
+
+    result = archived_pages(spark, str(tmp_path), str(tmp_path / "archives"))
+
+    assert_same_rows(result, [(0, 30_000_000, sha256(b"0123456789" * 3_000_000).hexdigest(), "response", None)])
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans()))
+    assert "chunk#" in shuffled and "payload#" not in shuffled and "html#" not in shuffled
+
+
 def test_sample_pages(spark, sample_data):
     folder = sample_data / "sf0.01"
 
@@ -92,6 +104,6 @@ def test_a_large_record_is_never_held_whole():
 
 
 def test_empty_table(spark, tmp_path):
-    index = warc.write_archives(warc.chunked(warc.records_of(spark.createDataFrame([], CAPTURES))), str(tmp_path))
+    index = warc.write_archives(warc.record_chunks(spark.createDataFrame([], CAPTURES)), str(tmp_path))
 
     assert warc.read_archives(index).collect() == []
