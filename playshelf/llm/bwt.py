@@ -79,8 +79,8 @@ class Transform:
 
 
 def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """For each position of the bytes ``data``, the total weight of the positions where its ``length`` bytes start."""
-    symbols = np.append(data.astype(np.uint16) + 1, np.uint16(0))
+    """For each position of ``data``, the total weight of the positions where its ``length`` values start."""
+    symbols = np.pad(data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1, (0, 1))
     order = suffix_array(symbols)
     groups = np.flatnonzero(Transform(symbols[order - 1]).common_prefixes(length) < length)
     totals = np.empty(len(order), np.int64)

@@ -182,13 +182,19 @@ def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document when every string of 400 bytes that occurs twice is removed."""
-    return remove_repeats(table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """What is left of each document when every string of 400 bytes that occurs twice is removed.
+
+    Most passages of just over fifty words are shorter than that. ``n_removed_with_passages`` and ``text`` are the
+    bytes removed and the text left when those repeats go as well.
+    """
+    return remove_repeats(table(spark, data_dir, "documents"), min_bytes=400, min_words=51).selectExpr(
         "doc_id",
         "bigint(n_bytes) AS n_bytes",
-        "bigint(n_bytes - length(kept)) AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        "bigint(n_bytes - length(by_bytes.kept)) AS n_removed",
+        "bigint(size(by_bytes.removed)) AS n_spans",
+        "sha2(by_bytes.kept, 256) AS kept_sha256",
+        "bigint(n_bytes - length(kept)) AS n_removed_with_passages",
+        "text",
     )
 
 

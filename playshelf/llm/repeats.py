@@ -1,17 +1,20 @@
 """Suffix-array deduplication: remove every passage of a minimum length that occurs more than once.
 
-A *window* is the ``min_bytes`` bytes from some position of a text. Its *anchor* is the substring of a fixed
-width with the lowest hash, so equal windows have equal anchors. Consecutive windows with the same anchor form a
-*segment*. Spark deals segments into shards by anchor, which brings all occurrences of a window together, and
-each shard finds its repeats in a Burrows-Wheeler transform of its own (see ``bwt``).
+A *window* is a minimum number of bytes, or of whole words, from some position of a text. Its *anchor* is the part of
+a fixed width with the lowest hash, so equal windows have equal anchors. Consecutive windows with the same anchor form
+a *segment*. Spark deals segments into shards by anchor, which brings all occurrences of a window together, and each
+shard finds its repeats in a Burrows-Wheeler transform of its own bytes or words (see ``bwt``).
 
 A segment whose anchor occurs only once can't hold a repeat and isn't sent. Copies of a segment, known by 128
-bits of hashes, are sent once with their number. The segments of an anchor that would overfill a shard are cut
-again with a wider anchor. The widest is the whole window, so every group ends up small, and no window is left out.
+bits of hashes, are sent once with their number, and not at all if their anchor has nothing but copies, which are
+repeats throughout. The segments of an anchor that would overfill a shard are cut again with a wider anchor. The
+widest is the whole window, so every group ends up small, and no window is left out.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,14 @@ from playshelf.llm.arrays import (
     by_size,
     flat_bytes,
     octets,
+    offsets_of,
     ranges,
     run_offsets,
     scrambled,
     whole_groups,
 )
 from playshelf.llm.bwt import occurrences
-from playshelf.llm.words import not_space
+from playshelf.llm.words import not_space, range_hashes
 from playshelf.operators.skew import fan_out, lookup, shuffled
 from playshelf.scratch import materialize, materialize_measured
 
@@ -42,10 +46,54 @@ SHARD_BYTES = 2**18
 _STRIP_WINDOWS = 2**15
 _PERIODIC_WINDOWS = 512
 
+# Widths of anchors, from the narrowest to the whole window.
+_LEVELS = 4
+
 _BYTES = "coalesce(CAST(CAST(text AS string) AS binary), X'')"
 _SEGMENTS = "id bigint, mark bigint, copies bigint, start int, size int, periodic boolean, anchor bigint, digest bigint"
 
 
+class _Units(NamedTuple):
+    """What windows are made of: the ``values`` of all texts end to end, each text's at its ``offsets``."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray | None = None
+    stops: np.ndarray | None = None
+
+    def bytes_of(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where these ranges of units start and stop in the texts' bytes."""
+        return (firsts, ends) if self.starts is None else (self.starts[firsts], self.stops[ends - 1])
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """Windows of ``length`` units: bytes, or ``in_words`` two neighboring words with what lies between them.
+
+    Both kinds of segments pass through the same joins. Those in words have the negative anchors.
+    """
+
+    length: int
+    in_words: bool = False
+
+    def width(self, level: int) -> int:
+        narrowest = 1 + self.length // (6 if self.in_words else 13)
+        return (narrowest, 1 + self.length // 2, self.length - self.length // 12, self.length)[level]
+
+    def units(self, data: np.ndarray, offsets: np.ndarray) -> _Units:
+        if not self.in_words:
+            return _Units(data, offsets)
+        in_word, joined = not_space(data), np.zeros(len(data) + 1, bool)
+        joined[1:-1] = in_word[:-1] & in_word[1:]
+        joined[offsets] = False
+        starts, stops = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+        follows = np.ones(len(starts) + 1, bool)
+        follows[np.searchsorted(starts, offsets)] = False
+        starts, stops = starts[follows[1:]], stops[follows[:-1]]
+        hashes = range_hashes(data, starts, stops) + (stops - starts).view(np.uint64)
+        return _Units(hashes, np.searchsorted(starts, offsets), starts, stops)
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
 ) -> DataFrame:
@@ -61,31 +109,32 @@ def remove_repeats(
     - ``text``: the same without the characters that a cut went through; unchanged, even if null, without cuts
 
     With ``min_words``, a repeat of that many whole words, divided by ASCII white space, goes however short it is.
+    ``by_bytes`` then still has the ``removed`` runs and the ``kept`` bytes of ``min_bytes`` alone.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    if min_words is not None and min_words < 1:
-        raise ValueError("min_words must be at least 1")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
     rows = docs.where("doc_id IS NOT NULL").select(
         F.struct(*others).alias("row"), *named(id="CAST(doc_id AS bigint)", mark="xxhash64(text)", text="text")
     )
-    widths = sorted({1 + min_bytes // 13, 1 + min_bytes // 2, min_bytes - min_bytes // 12, min_bytes})
-    sources = rows.selectExpr("id", "mark", "1L AS copies", f"{_BYTES} AS bytes")
-    short = None if min_words is None else _short_repeats(sources, min_bytes, min_words)
-    removed = _repeated_runs(sources, min_bytes, widths, shard_bytes, short)
+    rules = [_Rule(min_bytes), *([] if min_words is None else [_Rule(min_words - 1, in_words=True)])]
+    runs = _repeated_runs(rows.selectExpr("id", "mark", "1L AS copies", f"{_BYTES} AS bytes"), rules, shard_bytes)
     # Marked so that Spark doesn't copy the call into filters on its result.
-    cut = F.arrow_udf(_remainders, "kept binary, text string").asNondeterministic()
+    remainders = F.arrow_udf(_remainders, "kept binary, text string").asNondeterministic()
+    cuts = {f"rest_{n}": remainders(F.expr(f"if({n} IS NULL, NULL, {_BYTES})"), n) for n in ("removed", "by_bytes")}
     return (
-        lookup(rows, shuffled(removed), ["id", "mark"], "left")
-        .withColumn("rest", cut(F.expr(f"if(removed IS NULL, NULL, {_BYTES})"), "removed"))
+        lookup(rows, shuffled(runs), ["id", "mark"], "left")
+        .withColumns(cuts)
         .selectExpr(
             "id AS doc_id",
             "row",
             "coalesce(octet_length(text), 0) AS n_bytes",
             "coalesce(removed, array()) AS removed",
-            f"coalesce(rest.kept, {_BYTES}) AS kept",
-            "coalesce(rest.text, text) AS text",
+            f"coalesce(rest_removed.kept, {_BYTES}) AS kept",
+            "coalesce(rest_removed.text, text) AS text",
+            f"struct(coalesce(by_bytes, array()) AS removed, coalesce(rest_by_bytes.kept, {_BYTES}) AS kept) by_bytes",
         )
     )
 
@@ -100,59 +149,48 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None
     return left.select(*((F.expr(changed[n]) if n in changed else left["row"][n]).alias(n) for n in docs.columns))
 
 
-def _short_repeats(sources: DataFrame, length: int, words: int) -> DataFrame:
-    """The spans of repeated passages that have ``words`` words in less than a window, known by 128-bit hashes."""
-    schema = "id bigint, mark bigint, start int, stop int, digest binary, copies bigint"
-    passages = materialize(sources.mapInArrow(partial(_short_passages, length=length, words=words), schema))
-    recurring = passages.groupBy("digest").agg(*named(recurs="sum(copies) > 1")).where("recurs")
-    return lookup(passages, shuffled(recurring), ["digest"], "left_semi").select("id", "mark", "start", "stop")
-
-
-def _repeated_runs(
-    sources: DataFrame, length: int, widths: list[int], shard_bytes: int, known: DataFrame | None = None
-) -> DataFrame:
-    """Per ``id`` and ``mark`` of a source with repeats or ``known`` spans, the maximal runs to be ``removed``."""
-    segments = materialize(sources.mapInArrow(partial(_segments, length=length, width=widths[0]), _SEGMENTS))
-    pieces, measured = materialize_measured(
-        _with_bytes(_suspects(segments, shard_bytes if len(widths) > 1 else 2**62), sources), hot="count_if(hot)"
-    )
+def _repeated_runs(sources: DataFrame, rules: list[_Rule], shard_bytes: int, level: int = 0) -> DataFrame:
+    """Per ``id`` and ``mark`` of a source with repeats, the maximal runs to be ``removed``, and those ``by_bytes``."""
+    segments = materialize(sources.mapInArrow(partial(_segments, rules=rules, level=level), _SEGMENTS))
+    recurring = segments.groupBy("anchor").agg(*named(recurs="sum(copies) > 1 OR max(periodic)")).where("recurs")
+    segments = materialize(lookup(segments, shuffled(recurring), ["anchor"], "left_semi"))
+    suspects = _suspects(segments, shard_bytes if level + 1 < _LEVELS else 2**62)
+    pieces, measured = materialize_measured(_with_bytes(suspects.where("NOT all_copies"), sources), hot="count_if(hot)")
     shards = fan_out(pieces.where("NOT hot"), "anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(
-        partial(_search_shards, length=length, shard_bytes=shard_bytes),
-        "anchor bigint, digest bigint, start int, stop int",
-    )
+    search = partial(_search_shards, rules=rules, shard_bytes=shard_bytes)
+    spans = shards.mapInArrow(search, "anchor bigint, digest bigint, start int, stop int")
+    spans = spans.union(suspects.where("all_copies").selectExpr("anchor", "digest", "0", "size"))
     if measured["hot"]:
         hot = fan_out(pieces.where("hot").selectExpr("anchor AS id", "digest AS mark", "copies", "bytes"), "mark")
-        deeper = _repeated_runs(hot, length, widths[1:], shard_bytes)
+        deeper = _repeated_runs(hot, rules, shard_bytes, level + 1)
         spans = spans.union(deeper.selectExpr("id", "mark", "inline(removed)"))
     placed = segments.selectExpr("id", "mark", "anchor", "digest", "start AS shift")
-    ends = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}
-    # With starts and stops sorted apart, a run ends wherever a stop comes before the next start.
-    run_starts = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
-    run_stops = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1))"
-    runs = f"zip_with({run_starts}, {run_stops}, (a, b) -> named_struct('start', a, 'stop', b))"
     found = lookup(placed, shuffled(spans), ["anchor", "digest"])
-    found = found.selectExpr("id", "mark", "shift + start AS start", "shift + stop AS stop")
-    return materialize(
-        (found if known is None else found.union(known))
-        .distinct()
-        .groupBy("id", "mark")
-        .agg(*named(**ends))
-        .selectExpr("id", "mark", f"{runs} AS removed")
-    )
+    found = found.selectExpr("id", "mark", "anchor >= 0 AS in_bytes", "shift + start AS start", "shift + stop AS stop")
+    chosen = {"removed": "true", "by_bytes": "in_bytes"}
+    ends = {
+        f"{name}_{end}s": f"sort_array(collect_list({end}) FILTER (WHERE {condition}))"
+        for name, condition in chosen.items()
+        for end in ("start", "stop")
+    }
+    runs = (f"{_runs(f'{name}_starts', f'{name}_stops')} AS {name}" for name in chosen)
+    return materialize(found.distinct().groupBy("id", "mark").agg(*named(**ends)).selectExpr("id", "mark", *runs))
+
+
+def _runs(starts: str, stops: str) -> str:
+    """SQL for the union of spans whose ends were sorted apart. A run ends where a stop comes before the next start."""
+    run_starts = f"filter({starts}, (start, i) -> i = 0 OR start > get({stops}, i - 1))"
+    run_stops = f"filter({stops}, (stop, i) -> i = size({stops}) - 1 OR stop < get({starts}, i + 1))"
+    return f"zip_with({run_starts}, {run_stops}, (a, b) -> named_struct('start', a, 'stop', b))"
 
 
 def _suspects(segments: DataFrame, shard_bytes: int) -> DataFrame:
-    """One occurrence of each distinct segment whose anchor recurs, with its ``copies`` and whether it is ``hot``."""
-    recurring = segments.groupBy("anchor").agg(*named(recurs="sum(copies) > 1 OR max(periodic)")).where("recurs")
-    distinct = materialize(
-        lookup(segments, shuffled(recurring), ["anchor"], "left_semi")
-        .groupBy("anchor", "digest", "size")
-        .agg(*named(copies="sum(copies)", first="min(struct(id, mark, start))"))
-    )
-    hot = distinct.groupBy("anchor").agg(*named(hot=f"sum(size) > {shard_bytes:d}")).where("hot")
-    marked = lookup(distinct, shuffled(hot), ["anchor"], "left")
-    return marked.selectExpr("first.*", "size", "anchor", "digest", "copies", "hot IS NOT NULL AS hot")
+    """Each distinct segment once, with its ``copies`` and whether its anchor is ``hot`` or has ``all_copies``."""
+    copies = named(copies="sum(copies)", first="min(struct(id, mark, start))")
+    distinct = materialize(segments.groupBy("anchor", "digest", "size").agg(*copies))
+    anchors = distinct.groupBy("anchor").agg(*named(hot=f"sum(size) > {shard_bytes:d}", all_copies="min(copies) > 1"))
+    marked = lookup(distinct, shuffled(anchors), ["anchor"])
+    return marked.selectExpr("first.*", "size", "anchor", "digest", "copies", "hot", "all_copies")
 
 
 def _with_bytes(segments: DataFrame, sources: DataFrame) -> DataFrame:
@@ -195,9 +233,10 @@ def _anchor_changes(data: np.ndarray, length: int, width: int) -> tuple[np.ndarr
     """The windows of ``data`` whose anchor lies elsewhere than that of the window before, and those anchors."""
     starts, anchors = [], []
     for first in range(0, len(data) - length + 1, _STRIP_WINDOWS):
-        heads = octets(data[first : first + _STRIP_WINDOWS + length])
-        covered = min(width, 8)
-        heads = heads[: len(heads) - covered + 1] & np.uint64(2 ** (8 * covered) - 1)
+        heads, covered = data[first : first + _STRIP_WINDOWS + length], 1
+        if data.dtype == np.uint8:
+            covered = min(width, 8)
+            heads = octets(heads)[: len(heads) - covered + 1] & np.uint64(2 ** (8 * covered) - 1)
         hashes = scrambled(_sliding(heads, covered, width, lambda left, right: scrambled(left) + right))
         keys = hashes & np.uint64(2**64 - 2**32) | np.arange(len(hashes), dtype=np.uint64)
         lowest = _sliding(keys, 1, length - width + 1, np.minimum)
@@ -208,88 +247,76 @@ def _anchor_changes(data: np.ndarray, length: int, width: int) -> tuple[np.ndarr
     return np.concatenate(starts), np.concatenate(anchors)
 
 
-def _segments(batches: Batches, length: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Describe the segments of each source. One is ``periodic`` if its anchor recurs within it."""
-    for batch in by_size(batches, "bytes", 2**22):
-        data, offsets = flat_bytes(batch["bytes"])
-        if np.diff(offsets).max() < length:
-            continue
-        changes, anchors = _anchor_changes(data, length, width)
-        limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-        cuts = np.unique(np.concatenate([changes, offsets, limits]))
-        source = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < limits[source]
-        starts, stops, source = cuts[:-1][inside], cuts[1:][inside], source[inside]
-        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-
-        stretches = run_offsets(source, anchors)
-        part = (starts - np.repeat(starts[stretches[:-1]], np.diff(stretches))) // _PERIODIC_WINDOWS
-        merged = run_offsets(source, anchors, part)
-        firsts, view = merged[:-1], memoryview(data)
-        starts, stops, source = starts[firsts], stops[merged[1:] - 1] + length - 1, source[firsts]
-        digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(source) for name in ("id", "mark", "copies")},
-                "start": (starts - offsets[source]).astype(np.int32),
-                "size": (stops - starts).astype(np.int32),
-                "periodic": np.diff(merged) > 1,
-                "anchor": anchors[firsts].view(np.int64),
-                "digest": np.array(digests, np.uint64).view(np.int64),
-            }
-        )
-
-
-def _short_passages(batches: Batches, length: int, words: int) -> Iterator[pa.RecordBatch]:
-    """Each distinct short passage of a batch with its ``copies``, and the spans of those that recur within it."""
+def _segments(batches: Batches, rules: list[_Rule], level: int) -> Iterator[pa.RecordBatch]:
+    """Describe the segments of each source. Below the top level, a source is a segment, and its id an anchor."""
     for batch in by_size(batches, "bytes", 2**20):
-        data, offsets = flat_bytes(batch["bytes"])
-        in_word, joined = not_space(data), np.zeros(len(data) + 1, bool)
-        joined[1:-1] = in_word[:-1] & in_word[1:]
-        joined[offsets] = False
-        stops = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
-        starts = np.flatnonzero(in_word & ~joined[:-1])[: len(stops)]
-        short = np.flatnonzero(stops - starts < length)
-        source = np.searchsorted(offsets, starts[short], "right") - 1
-        inside = stops[short] <= offsets[source + 1]
-        if not inside.any():
-            continue
-        starts, stops, source, view = starts[short[inside]], stops[short[inside]], source[inside], memoryview(data)
-        digests = pa.array([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())])
-        kinds = digests.dictionary_encode().indices.to_numpy()
-        _, distinct, copies = np.unique(kinds, return_index=True, return_counts=True)
-
-        # Overlapping copies become one span, or a text of one short word would send a row per word.
-        repeated = np.flatnonzero(copies[kinds] > 1)
-        gaps = np.cumsum(starts[repeated] > np.roll(stops[repeated], 1))
-        runs = run_offsets(source[repeated], gaps)
-        firsts, lasts = np.append(distinct, repeated[runs[:-1]]), np.append(distinct, repeated[runs[1:] - 1])
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(source[firsts]) for name in ("id", "mark")},
-                "start": (starts - offsets[source])[firsts].astype(np.int32),
-                "stop": (stops - offsets[source])[lasts].astype(np.int32),
-                "digest": digests.take(firsts),
-                "copies": np.pad(copies, (0, len(runs) - 1)),
-            }
-        )
+        for rule in rules:
+            own = batch.filter((batch["id"].to_numpy() < 0) == rule.in_words) if level else batch
+            yield from _segments_by(rule, own, rule.width(level), rules[0].length)
+
+
+def _segments_by(rule: _Rule, batch: pa.RecordBatch, width: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The segments under one rule. One is ``periodic`` if its anchor recurs within it."""
+    data, offsets = flat_bytes(batch["bytes"])
+    units = rule.units(data, offsets)
+    if np.diff(units.offsets).max(initial=0) < rule.length:
+        return
+    changes, anchors = _anchor_changes(units.values, rule.length, width)
+    limits = np.maximum(units.offsets[1:] - rule.length + 1, units.offsets[:-1])
+    cuts = np.unique(np.concatenate([changes, units.offsets, limits]))
+    source = np.searchsorted(units.offsets, cuts[:-1], "right") - 1
+    inside = cuts[:-1] < limits[source]
+    starts, stops, source = cuts[:-1][inside], cuts[1:][inside], source[inside]
+    anchors = anchors[np.searchsorted(changes, starts, "right") - 1] >> np.uint64(1) | np.uint64(rule.in_words << 63)
+
+    stretches = run_offsets(source, anchors)
+    part = (starts - np.repeat(starts[stretches[:-1]], np.diff(stretches))) // _PERIODIC_WINDOWS
+    merged = run_offsets(source, anchors, part)
+    firsts, lasts = merged[:-1], merged[1:] - 1
+    if rule.in_words:
+        # Words that fill ``min_bytes`` are found by their bytes.
+        short = offsets_of(units.stops[rule.length - 1 :] - units.starts[: 1 - rule.length or None] < min_bytes)
+        needed = short[stops[lasts]] > short[starts[firsts]]
+        firsts, lasts = firsts[needed], lasts[needed]
+    (starts, stops), source = units.bytes_of(starts[firsts], stops[lasts] + rule.length - 1), source[firsts]
+    view = memoryview(data)
+    digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+    yield pa.record_batch(
+        {
+            **{name: batch[name].take(source) for name in ("id", "mark", "copies")},
+            "start": (starts - offsets[source]).astype(np.int32),
+            "size": (stops - starts).astype(np.int32),
+            "periodic": lasts > firsts,
+            "anchor": anchors[firsts].view(np.int64),
+            "digest": np.array(digests, np.uint64).view(np.int64),
+        }
+    )
 
 
-def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Batches, rules: list[_Rule], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """For segments sorted by anchor, the spans that their runs of repeated windows cover."""
-    for shard in whole_groups(by_size(batches, "bytes", shard_bytes), "anchor"):
-        data, offsets = flat_bytes(shard["bytes"])
-        windows, weights = np.diff(offsets) - length + 1, np.zeros(len(data), np.int64)
-        weights[ranges(offsets[:-1], windows)] = np.repeat(shard["copies"].to_numpy(), windows)
-        repeated = np.flatnonzero((weights > 0) & (occurrences(data, weights, length) > 1))
-        segment = np.searchsorted(offsets, repeated, "right") - 1
-        runs = run_offsets(segment, repeated - np.arange(len(repeated)))
-        segment = segment[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "anchor": shard["anchor"].take(segment),
-                "digest": shard["digest"].take(segment),
-                "start": (repeated[runs[:-1]] - offsets[segment]).astype(np.int32),
-                "stop": (repeated[runs[1:] - 1] + length - offsets[segment]).astype(np.int32),
-            }
-        )
+    for segments in whole_groups(by_size(batches, "bytes", shard_bytes), "anchor"):
+        for rule in rules:
+            if shard := segments.filter((segments["anchor"].to_numpy() < 0) == rule.in_words):
+                yield _search_shard(shard, rule)
+
+
+def _search_shard(shard: pa.RecordBatch, rule: _Rule) -> pa.RecordBatch:
+    data, offsets = flat_bytes(shard["bytes"])
+    units = rule.units(data, offsets)
+    symbols = pa.array(units.values).dictionary_encode().indices.to_numpy() if rule.in_words else data
+    windows, weights = np.diff(units.offsets) - rule.length + 1, np.zeros(len(symbols), np.int64)
+    weights[ranges(units.offsets[:-1], windows)] = np.repeat(shard["copies"].to_numpy(), windows)
+    repeated = np.flatnonzero((weights > 0) & (occurrences(symbols, weights, rule.length) > 1))
+    segment = np.searchsorted(units.offsets, repeated, "right") - 1
+    runs = run_offsets(segment, repeated - np.arange(len(repeated)))
+    starts, stops = units.bytes_of(repeated[runs[:-1]], repeated[runs[1:] - 1] + rule.length)
+    segment = segment[runs[:-1]]
+    return pa.record_batch(
+        {
+            "anchor": shard["anchor"].take(segment),
+            "digest": shard["digest"].take(segment),
+            "start": (starts - offsets[segment]).astype(np.int32),
+            "stop": (stops - offsets[segment]).astype(np.int32),
+        }
+    )

@@ -33,6 +33,11 @@ def hashed_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -
     """A 64-bit hash of every word of the texts in lower case, and the offsets at which each text's words start."""
     data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " "))
     starts, stops = np.flatnonzero(np.diff(in_word(data), prepend=False)).reshape(-1, 2).T
+    return range_hashes(data, starts, stops), np.searchsorted(starts, offsets)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, none of which is empty."""
     lengths, eights = stops - starts, octets(data)
     hashes = scrambled(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
 
@@ -41,7 +46,7 @@ def hashed_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -
     word, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
     rest = eights[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     hashes[long] += np.add.reduceat(scrambled(rest + skipped.astype(np.uint64) * GOLDEN), offsets_of(counts)[:-1])
-    return scrambled(hashes), np.searchsorted(starts, offsets)
+    return scrambled(hashes)
 
 
 def plain_words(texts: pa.Array, letters: str) -> tuple[pa.Array, np.ndarray]:

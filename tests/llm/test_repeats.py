@@ -1,6 +1,7 @@
 import random
+import re
 from collections import Counter
-from itertools import groupby
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -9,35 +10,49 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playshelf.llm.bwt import Transform, suffix_array
+from playshelf.llm.queries import repeats_removed
 from playshelf.llm.repeats import remove_repeats, without_repeats
 from tests.llm.support import documents, prose, vocabulary, with_odd_rows
+from tests.support import rows_of
 
 WORDS = vocabulary(500)
 
 
-def removed_runs(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+def removed_runs(texts: list[str | None], length: int, min_words: int | None = None) -> list[list[tuple[int, int]]]:
     """The removed runs of each text, by counting every window."""
     data = [(text or "").encode() for text in texts]
-    counts = Counter(hash(text[i : i + length]) for text in data for i in range(len(text) - length + 1))
-    runs = []
-    for text in data:
-        gone = np.zeros(len(text), bool)
-        for i in range(len(text) - length + 1):
-            if counts[hash(text[i : i + length])] > 1:
-                gone[i : i + length] = True
-        groups = [list(run) for is_gone, run in groupby(range(len(text)), gone.tolist().__getitem__) if is_gone]
-        runs.append([(run[0], run[-1] + 1) for run in groups])
-    return runs
-
-
-def assert_matches_brute_force(spark, texts, length, **options):
-    rows = remove_repeats(documents(spark, texts), length, **options).orderBy("doc_id").collect()
-
-    assert [[tuple(run) for run in row.removed] for row in rows] == removed_runs(texts, length)
+
+    def of_bytes(text: bytes) -> list[tuple[int, int]]:
+        return [(start, start + length) for start in range(len(text) - length + 1)]
+
+    def of_words(text: bytes) -> list[tuple[int, int]]:
+        words = list(re.finditer(rb"[^\x00- ]+", text))
+        return [(first.start(), last.end()) for first, last in zip(words, words[min_words - 1 :])]
+
+    gone = [np.zeros(len(text), bool) for text in data]
+    for windows in (of_bytes, of_words) if min_words else (of_bytes,):
+        counts = Counter(hash(text[start:stop]) for text in data for start, stop in windows(text))
+        for text, marks in zip(data, gone):
+            for start, stop in windows(text):
+                if counts[hash(text[start:stop])] > 1:
+                    marks[start:stop] = True
+    edges = (np.flatnonzero(np.diff(marks, prepend=False, append=False)).tolist() for marks in gone)
+    return [list(zip(ends[::2], ends[1::2])) for ends in edges]
+
+
+def parts_between(text: str | None, runs) -> list[bytes]:
+    data, ends = (text or "").encode(), [0, *(end for run in runs for end in run), None]
+    return [data[start:stop] for start, stop in zip(ends[::2], ends[1::2])]
+
+
+def assert_matches_brute_force(spark, texts, length, min_words=None, **options):
+    rows = remove_repeats(documents(spark, texts), length, min_words=min_words, **options).orderBy("doc_id").collect()
+
+    assert [[tuple(run) for run in row.removed] for row in rows] == removed_runs(texts, length, min_words)
+    assert [[tuple(run) for run in row.by_bytes.removed] for row in rows] == removed_runs(texts, length)
     for row, text in zip(rows, texts, strict=True):
-        data, ends = (text or "").encode(), [0, *(end for run in row.removed for end in run), None]
-        parts = [data[start:stop] for start, stop in zip(ends[::2], ends[1::2])]
-        assert (row.n_bytes, row.kept) == (len(data), b"".join(parts))
+        parts = parts_between(text, row.removed)
+        assert (row.n_bytes, row.kept) == (len((text or "").encode()), b"".join(parts))
         assert row.text == (text and "".join(part.decode(errors="ignore") for part in parts))
 
 
@@ -53,7 +68,8 @@ def test_common_prefixes_equal_those_of_sorted_suffixes(values, limit):
     assert Transform(symbols[order - 1]).common_prefixes(limit).tolist() == expected
 
 
-def test_passages_copies_and_periodic_texts(spark):
+@pytest.mark.parametrize("min_words", [None, 2, 20])
+def test_passages_copies_and_periodic_texts(spark, min_words):
     passage, short = prose(WORDS, 90, 1), prose(WORDS, 200, 2).encode()[:397].decode(errors="ignore")
     texts = [
         *(f"{prose(WORDS, 50, seed)} {passage} {prose(WORDS, 50, -seed - 100)}" for seed in (3, 4, 5)),
@@ -72,7 +88,7 @@ def test_passages_copies_and_periodic_texts(spark):
         "",
         None,
     ]
-    assert_matches_brute_force(spark, texts, 400)
+    assert_matches_brute_force(spark, texts, 400, min_words)
 
 
 @pytest.mark.parametrize("length", [1, 24])
@@ -83,6 +99,26 @@ def test_crowded_anchors_are_split_without_losing_a_window(spark, length):
     assert_matches_brute_force(spark, [*edited, "z", base * 3], length, shard_bytes=200)
 
 
+def test_crowded_anchors_of_words_are_split_as_well(spark):
+    draw = random.Random(0)
+    base = draw.choices(["a ", "bb ", "a\n", "é  "], k=80)
+    edited = ["".join("other " if draw.random() < 0.06 else word for word in base) for _ in range(60)]
+    assert_matches_brute_force(spark, [*edited, " a", "a bb", "no " * 700], 60, min_words=14, shard_bytes=200)
+
+
+def test_the_query_describes_both_rules(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    ids, texts = zip(*rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))
+    expected = []
+    for doc_id, text, runs, more_runs in zip(ids, texts, removed_runs(texts, 400), removed_runs(texts, 400, 51)):
+        size, kept, parts = len(text.encode()), b"".join(parts_between(text, runs)), parts_between(text, more_runs)
+        left = size - sum(map(len, parts)), "".join(part.decode(errors="ignore") for part in parts)
+        expected.append((doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest(), *left))
+
+    assert rows_of(repeats_removed(spark, folder)) == expected
+    assert any(row[5] > row[2] for row in expected)
+
+
 def test_sample_documents(spark, sample_data, any_limits):
     rows = spark.read.parquet(f"{sample_data}/sf0.001/documents.parquet").collect()
     assert_matches_brute_force(spark, [row.text for row in rows], 400)
