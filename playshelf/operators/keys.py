@@ -57,17 +57,19 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, column: str):
         keys = rows.select(column).dropna().distinct()
-        self._are_ids = isinstance(keys.schema[0].dataType, IntegralType)
-        self._keys = LookupTable(keys, [column], "0" if self._are_ids else f"octet_length(string(`{column}`))")
+        are_ids = isinstance(keys.schema[0].dataType, IntegralType)
+        self._keys = LookupTable(keys, [column], "0" if are_ids else f"octet_length(string(`{column}`))")
         self.column, self.table, self.size = column, self._keys.table, self._keys.rows
         self.is_short = self.size <= settings.PUSHED_IDS.of(rows)
+        self.has_ids = are_ids and (self.is_short or self._keys.is_small)
+        self._is_listed = are_ids and self.is_short
 
     @cached_property
-    def ids(self) -> np.ndarray | None:
-        """The keys in ascending order, if they are integers and few enough for a filter or a broadcast."""
-        if self._are_ids and (self.is_short or self._keys.is_small):
-            return np.sort(self.table.toArrow()[0].to_numpy())
-        return None
+    def ids(self) -> np.ndarray:
+        """The keys in ascending order. A set ``has_ids`` if they are integers, few enough to push or broadcast."""
+        if not self.has_ids:
+            raise ValueError("These keys can't be listed")
+        return np.sort(np.array([key for (key,) in self.table.collect()], np.int64))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``column`` is one of the keys."""
@@ -77,13 +79,9 @@ class KeySet:
     def sieve(self, rows: DataFrame) -> DataFrame:
         """Like ``narrow``, but never with a shuffle, at the price of a few other rows if there are very many keys."""
         if self._is_listed:
-            return rows.where(f"`{self.column}` IN ({', '.join(f'{id}L' for id in self.ids) or 'NULL'})")
+            return rows.where(f"`{self.column}` IN ({', '.join(f'{key}L' for key in self.ids) or 'NULL'})")
         return self._keys.attach(rows, "left_semi") if self._keys.is_small else self._filter.sieve(rows)
 
-    @property
-    def _is_listed(self) -> bool:
-        return self.is_short and self.ids is not None
-
     @cached_property
     def _filter(self) -> BloomFilter:
         return BloomFilter(self.table, self.column, self.size)

@@ -10,11 +10,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-import numpy as np
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playshelf import settings
 from playshelf.functions import named
+from playshelf.operators.keys import KeySet
 from playshelf.schemas import Columns, ddl
 from playshelf.sources import files
 
@@ -59,13 +59,13 @@ def add_to_buckets(bucketed: DataFrame, rows: DataFrame, key: Sequence[str], buc
     return sides[0].unionByName(sides[1])
 
 
-def files_with(spark: SparkSession, folders: Sequence[str], ids: np.ndarray) -> list[str]:
-    """The files in ``folders`` that may hold one of the ascending ``ids``. A folder without an index is kept whole."""
+def files_with(spark: SparkSession, folders: Sequence[str], keys: KeySet) -> list[str]:
+    """The files in ``folders`` that may hold one of the ``keys``. A folder without an index is kept whole."""
     found = []
     for folder in folders:
         if files.exists(spark, index := f"{folder}/_index/ranges"):
             names, lows, highs = spark.read.schema("file string, low bigint, high bigint").parquet(index).toArrow()
-            holds = ids.searchsorted(lows.to_numpy()) < ids.searchsorted(highs.to_numpy(), "right")
+            holds = keys.ids.searchsorted(lows.to_numpy()) < keys.ids.searchsorted(highs.to_numpy(), "right")
             found += [f"{folder}/{name}" for name in names.filter(holds).to_pylist()]
         else:
             found.append(folder)
@@ -98,10 +98,10 @@ class ClusteredCopy:
             files.touch(self._spark, f"{self._folder}/{name}/_DONE")
         return rows
 
-    def files_with(self, ids: np.ndarray) -> list[str]:
-        """Files that hold each of the source's rows with one of the ascending ``ids`` once."""
+    def files_with(self, keys: KeySet) -> list[str]:
+        """Files that hold each of the source's rows with one of the ``keys`` once."""
         parts, rest = self._cover() if self._finished else ([], {})
-        return [*files_with(self._spark, parts or [self._source], ids), *(rest.values() if parts else ())]
+        return [*files_with(self._spark, parts or [self._source], keys), *(rest.values() if parts else ())]
 
     @cached_property
     def _finished(self) -> list[str]:

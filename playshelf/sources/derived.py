@@ -53,7 +53,10 @@ class DerivedTable:
                 self.table.upsert(rows, clear=changes.where("action = 'removed'"))
             else:
                 self.table.replace(rows)
-        files.claim(spark, f"{markers}.{self.table.version()}.{version}")
+            own += 1
+        # If another job wrote meanwhile, no marker is left, and the next update compares all hashes.
+        if self.table.version() == own:
+            files.claim(spark, f"{markers}.{own}.{version}")
         return changes.drop("digest")
 
     def _differences(self, version: int, own: int, suspects: KeySet | None) -> DataFrame:

@@ -1,11 +1,15 @@
 """The few file-system calls that DataFrame readers and writers don't offer."""
 
 import re
+import threading
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# A local file system looks for the file first and makes it second.
+_CLAIMING = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,7 +49,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def claim(spark: SparkSession, path: str) -> bool:
     """``touch``, but say whether this call made the file instead of failing if it is there."""
     try:
-        touch(spark, path)
+        with _CLAIMING:
+            touch(spark, path)
     except Py4JJavaError:
         if not exists(spark, path):
             raise

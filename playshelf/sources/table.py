@@ -195,8 +195,8 @@ class Table:
         columns, origin = self.layout.columns, [] if snapshot else self._origin(self.layout.columns)
         if not (snapshot or origin):
             return None
-        if only and only.column == self.layout.cluster_by and only.ids is not None:
-            return PARQUET.load(self.spark.read, self._copy(snapshot).files_with(only.ids), columns)
+        if only and only.column == self.layout.cluster_by and only.has_ids:
+            return PARQUET.load(self.spark.read, self._copy(snapshot).files_with(only), columns)
         if buckets := self._buckets(snapshot):
             return clustering.read_buckets(self.spark, columns, self.layout.key, buckets, snapshot.path)
         return self._scan([snapshot]).drop("commit") if snapshot else origin[0]

@@ -1,6 +1,7 @@
 """How tables are laid out: what is read to find a few users, what a sync shuffles, and what an edit writes."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,15 @@ import pytest
 
 from playshelf import settings
 from playshelf.expected import expected_sql
+from playshelf.jobs import JOBS
 from playshelf.operators import sync
 from playshelf.operators.keys import KeySet
 from playshelf.plans import catalog, housekeeping, libraries, recommendations
+from playshelf.scratch import concurrently
 from playshelf.sources import files
 from playshelf.sources.store import Store
 from tests.support import (
+    INPUTS,
     arrow_table,
     assert_same_rows,
     configured,
@@ -165,6 +169,20 @@ def test_a_sync_leaves_the_stored_library_where_it_is(store, tmp_path, capsys, c
     assert spark.catalog.listTables() == []
 
 
+def test_jobs_read_a_bucketed_library_with_later_changes_like_any_other(spark, sample_data, tmp_path):
+    store = Store(spark, str(sample_data / "sf0.001"), str(tmp_path / "out"))
+    for job in (libraries.retag_library, libraries.apply_cell_edits, libraries.append_new_games):
+        run(job, store)
+    now = inputs(tmp_path / "now", **{name: store.read(name).toArrow() for name in INPUTS})
+
+    def check(name: str) -> None:
+        assert_same_rows(run(JOBS[name], store), run_sql(now, expected_sql(name)))
+
+    readers = ("sql_over_stored_tables", "audit_status_lists", "validate_stored_tables", "recommendation_uptake")
+    concurrently(spark, *(partial(check, name) for name in (*readers, "diff_snapshots", "recommend_after_sync")))
+    check("upsert_library")
+
+
 def test_buckets_follow_a_new_number_of_tasks(store):
     merged = rows_of(run(libraries.upsert_library, store).drop("action"))
 

@@ -6,6 +6,7 @@ import pytest
 
 from playshelf.expected import expected_sql
 from playshelf.operators.library import pick_unplayed
+from playshelf.operators.recommend import uptake
 from playshelf.plans import libraries, recommendations
 from playshelf.sources.store import Store
 from tests.support import assert_same_rows, frame, game, games_body, holding, inputs, land, reply, rows_of, run_sql
@@ -127,3 +128,19 @@ def test_without_names_the_run_is_for_the_users_of_the_latest_day(spark, tmp_pat
     picks = recommendations.run_for_users(spark, folder).where("strategy = 'never_played'")
 
     assert rows_of(picks, "user_id", "game_id", "refreshed") == [(2, 6, True), (3, 7, False)]
+
+
+def test_uptake_worked_out_by_hand(spark):
+    stored = [holding(1, number, 10) for number in range(1, 6)] + [holding(2, 1), holding(2, 2, completed=1)]
+    fresh = [holding(1, 1, 40, completed=1), holding(1, 2, 15), holding(1, 3, 10), holding(1, 4, 3), holding(2, 1)]
+    offered = [("some", 1, 1), ("some", 1, 3), ("some", 1, 5), ("some", 2, 1), ("best", 1, 1)]
+    offers = spark.createDataFrame(offered, "recommender string, user_id long, game_id long")
+
+    tables = frame(spark, "owned_games", stored), frame(spark, "owned_games", fresh)
+
+    # User 1 still has four unfinished games, played two and finished one. User 2 touched none.
+    assert rows_of(uptake(offers, *tables, ["best", "idle", "some"])) == [
+        ("best", 1, 1, 1, 1, 30, 0.5, 0.25, 2.0, 4.0),
+        ("idle", 0, 0, 0, 0, 0, 0.0, 0.0, None, None),
+        ("some", 2, 3, 1, 1, 30, 1.0, 0.5, 1.0, 2.0),
+    ]
