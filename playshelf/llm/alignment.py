@@ -50,7 +50,17 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     after = np.cumsum(np.append(0, longer[gap:] != shorter))
     if gap + after[-1] + (before - after).min() <= limit:
         return True
-    if len(longer) - np.isin(longer, shorter).sum() > limit:
+    if len(longer) - _matchable(longer, shorter, limit) > limit:
         return False
     bands = sorted({min(limit, gap + _NARROW_BAND), limit})
     return any(banded_distance(longer.tolist(), shorter.tolist(), band) <= limit for band in bands)
+
+
+def _matchable(longer: np.ndarray, shorter: np.ndarray, band: int) -> int:
+    """At least as many elements as any alignment within the band matches: those with an equal one near enough."""
+    gap = len(longer) - len(shorter)
+    slack, places = (band - gap) // 2, np.arange(len(longer))
+    # Half of each hash leaves room for a position beside it, and can only make more elements equal.
+    theirs = np.sort((shorter.astype(np.int64) & 2**31 - 1) << 32 | places[: len(shorter)])
+    own = (longer.astype(np.int64) & 2**31 - 1) << 32 | places
+    return np.count_nonzero(theirs.searchsorted(own - gap - slack) < theirs.searchsorted(own + slack, "right"))

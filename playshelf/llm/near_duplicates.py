@@ -11,10 +11,11 @@ The classes are those that aligning all pairs of every bucket would give, but pa
    most sketches with others. For a group of near copies, however large, that leaves one class.
 2. In buckets that still hold several classes, texts with too few k-mers in other classes drop out. That
    removes unrelated texts that only share a passage.
-3. The rest are compared in tiles of bounded size, except within a bucket's largest class.
+3. The rest are compared in tiles of bounded size, except within a bucket's largest class. Two texts are
+   aligned in just one tile, of the lowest bucket that they share.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, pairwise
@@ -143,7 +144,8 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
 
 def _tile_links(undecided: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     """Links between classes. A bucket's outsiders, those not in its largest class, meet all of its members."""
-    members = undecided.selectExpr("doc_id", "class_id", "text", "explode(buckets) AS bucket")
+    members = undecided.selectExpr("doc_id", "class_id", "text", "buckets", "explode(buckets) AS bucket")
+    members = members.selectExpr("* EXCEPT (buckets)", "filter(buckets, other -> other < bucket) AS lower_buckets")
     sizes = members.groupBy("bucket", "class_id").agg(*named(size="sum(octet_length(text) + 64)"))
     layouts = sizes.groupBy("bucket").agg(
         *named(
@@ -157,7 +159,8 @@ def _tile_links(undecided: DataFrame, method: OrderMinHash, block_bytes: int) ->
     placed = (
         lookup(members, shuffled(layouts.where("outer_blocks > 0")), ["bucket"])
         .selectExpr("*", f"{block} AS block", f"explode({met}) AS other")
-        .selectExpr("xxhash64(bucket, least(block, other), greatest(block, other)) AS tile", "class_id", "text")
+        .selectExpr("xxhash64(bucket, least(block, other), greatest(block, other)) AS tile", "*")
+        .select("tile", "block", "other", "lower_buckets", "class_id", "text")
     )
     return fan_out(placed, "tile").sortWithinPartitions("tile").mapInArrow(partial(_align_tiles, method=method), _LINKS)
 
@@ -227,21 +230,36 @@ def _align_pairs(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBa
 
 def _align_tiles(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(by_size(batches, "text", _BATCH_BYTES), "tile"):
-        sequences, classes = kmers_of(batch["text"], method.words), batch["class_id"].to_numpy()
-        tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
-        yield _as_links(link for a, b in tiles for link in _joining_links(sequences[a:b], classes[a:b], method))
+        sequences, tiles = kmers_of(batch["text"], method.words), pairwise(run_offsets(batch["tile"].to_numpy()))
+        yield _as_links(link for a, b in tiles for link in _joining_links(batch[a:b], sequences[a:b], method))
 
 
-def _joining_links(sequences: list[np.ndarray], classes: np.ndarray, method: OrderMinHash) -> Iterator[tuple]:
+def _overlaps(values: np.ndarray, lengths: np.ndarray) -> Callable[[int], np.ndarray]:
+    """For lists that lie end to end, a function from one of them to how many values of each list it also has."""
+    offsets, (distinct, codes) = offsets_of(lengths), np.unique(values, return_inverse=True)
+    codes = np.append(codes, len(distinct))
+
+    def with_list(one: int) -> np.ndarray:
+        has = np.zeros(len(distinct) + 1, np.int32)
+        has[codes[offsets[one] : offsets[one + 1]]] = 1
+        return np.add.reduceat(has[codes], offsets[:-1]) * (lengths > 0)
+
+    return with_list
+
+
+def _joining_links(tile: pa.RecordBatch, sequences: list[np.ndarray], method: OrderMinHash) -> Iterator[tuple]:
     """Links that join a tile's classes. Only texts that share enough k-mers and aren't joined yet are aligned."""
-    lengths = np.array([len(kmers) for kmers in sequences])
-    offsets, (distinct, codes) = offsets_of(lengths), np.unique(np.concatenate(sequences), return_inverse=True)
-    labels, counts = np.unique(classes, return_counts=True)
+    classes, blocks, met = (tile[name].to_numpy() for name in ("class_id", "block", "other"))
+    lengths, lower = np.array([len(kmers) for kmers in sequences]), tile["lower_buckets"]
+    shared_kmers = _overlaps(np.concatenate(sequences), lengths)
+    shared_lower_buckets = _overlaps(lower.flatten().to_numpy(), lower.value_lengths().to_numpy())
+    (labels, counts), waiting = np.unique(classes, return_counts=True), np.ones(len(classes), bool)
     for one in np.flatnonzero(classes != labels[counts.argmax()]):
-        has = np.zeros(len(distinct), np.int32)
-        has[codes[offsets[one] : offsets[one + 1]]] = 1
-        shared = np.add.reduceat(has[codes], offsets[:-1])
-        for other in np.flatnonzero(shared >= method.similarity * np.maximum(lengths, lengths[one]) - 1e-6):
+        waiting[one] = False
+        partners = waiting & (blocks == met[one]) & (shared_lower_buckets(one) == 0)
+        if partners.any():
+            partners &= shared_kmers(one) >= method.similarity * np.maximum(lengths, lengths[one]) - 1e-6
+        for other in np.flatnonzero(partners):
             if classes[one] != classes[other] and method.links(sequences[one], sequences[other]):
                 low, high = sorted((classes[one], classes[other]))
                 classes = np.where(classes == high, low, classes)

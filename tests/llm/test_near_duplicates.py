@@ -89,6 +89,20 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, block_bytes):
     assert found_classes(documents(spark, texts), block_bytes=block_bytes) == classes_of_all_pairs(texts)
 
 
+def test_reordered_texts_that_share_many_buckets_are_aligned_once(spark):
+    paragraphs, aligned = [prose(WORDS, 40, seed) for seed in range(20)], spark.sparkContext.accumulator(0)
+    texts = [" ".join(random.Random(seed).sample(paragraphs, 20)) for seed in range(100)]
+
+    class Counting(OrderMinHash):
+        def links(self, one, other):
+            aligned.add(1)
+            return OrderMinHash.links(self, one, other)
+
+    assert found_classes(documents(spark, texts), method=Counting(), block_bytes=30_000) == list(range(100))
+    all_pairs, with_pivots = 100 * 99 // 2, 100 * OrderMinHash.sketches
+    assert all_pairs / 2 < aligned.value <= all_pairs + with_pivots
+
+
 def test_sample_documents(spark, sample_data):
     docs = spark.read.parquet(f"{sample_data}/sf0.001/documents.parquet")
     texts = [row.text for row in docs.collect()]
