@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from playshelf.llm import packing
 from playshelf.llm.packing import TOKEN_PARTS, pack, plan_rotation, sequences
+from playshelf.llm.queries import packed_pieces
 from playshelf.llm.tokens import TextEncoder
 from tests.llm.support import documents, prose, tokenizer_file, vocabulary, with_odd_rows
 from tests.support import configured
@@ -146,3 +148,16 @@ def test_odd_rows_and_padding(spark, encoder):
 
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*true_ids(["a"])[0] * 2, 9, 9] and sequence.ends == [2, 4]
     assert pack(docs.limit(0), encoder).collect() == []
+
+
+def test_the_query_has_the_checksum_of_each_piece(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    ids, done = dict(zip(texts, true_ids(texts.values()))), Counter()
+
+    for piece in (piece for sequence in by_sequence(packed_pieces(spark, folder).collect()) for piece in sequence):
+        own = np.array(ids[piece.doc_id], "<u4")
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(own)) and piece.offset + piece.length <= 1024
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length].tobytes())
+        done[piece.doc_id] += piece.length
+    assert done == {doc_id: len(own) for doc_id, own in ids.items()}

@@ -6,7 +6,7 @@ import pytest
 
 from playshelf.llm.arrays import offsets_of
 from playshelf.llm.queries import toxicity_scores
-from playshelf.llm.text_cnn import TextCNN
+from playshelf.llm.text_cnn import TextCNN, _padded_rows
 from playshelf.llm.toxicity import ToxicityFilter, Training, calibrate
 from playshelf.llm.words import alphanumeric, hashed_words
 from tests.llm.support import documents, prose, vocabulary, with_odd_rows
@@ -41,6 +41,22 @@ def test_words_are_hashed_whole_without_case_or_punctuation():
     assert hashes[0] == hashes[1] == hashes[4] and len(set(hashes)) == 3
 
 
+def test_scores_equal_a_naive_convolution():
+    model, draw = TextCNN(), np.random.default_rng(0)
+    model.embeddings[:-1] = draw.normal(size=model.embeddings[:-1].shape)
+    texts = [draw.integers(0, 2**63, size, np.uint64) for size in (0, 1, 7, 5000)]
+
+    def naive(text: np.ndarray) -> float:
+        rows, (_, positions) = _padded_rows(text, np.array([0, len(text)]))
+        words = model.embeddings[rows].reshape(len(rows), -1)
+        windows = [sum(taps @ word for taps, word in zip(model.filters, words[at:])) for at in range(positions)]
+        features = np.maximum(np.max(windows, axis=0) + model.filter_biases, 0)
+        return 1 / (1 + np.exp(-(features @ model.weights + model.bias[0])))
+
+    scores = model.scores(np.concatenate(texts), offsets_of([len(text) for text in texts]))
+    assert scores == pytest.approx([naive(text) for text in texts], rel=1e-4)
+
+
 def test_gradients_equal_finite_differences():
     model, draw = TextCNN(), np.random.default_rng(0)
     texts, labels = [draw.integers(0, 2**63, size, np.uint64) for size in (6, 9)], np.array([0, 1])
