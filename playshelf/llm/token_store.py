@@ -173,7 +173,7 @@ def _write_shards(
     """Write a task's documents, and describe each file. Its ``start`` counts from the task's first id."""
     (file_system, path), start = reach(folder), 0
     file_system.create_dir(path)
-    for shard in whole_groups(_with_shard_numbers(encode(batches), limit * id_type.itemsize), "shard"):
+    for shard in _shards(encode(batches), limit * id_type.itemsize):
         (data, offsets), doc_ids = flat_bytes(shard["ids"]), shard["doc_id"].to_numpy()
         ids, part = data.view(id_type), shard["part"][:1]
         name = f"{part[0].as_py():06}-{shard['shard'][0].as_py():06}-{uuid.uuid4().hex}.wavelet"
@@ -184,6 +184,13 @@ def _write_shards(
         start += len(ids)
 
 
+def _shards(batches: Batches, shard_size: int) -> Iterator[pa.RecordBatch]:
+    """One batch per shard, whether that spans several of the given batches or shares one with other shards."""
+    for batch in whole_groups(_with_shard_numbers(batches, shard_size), "shard"):
+        for first, end in pairwise(run_offsets(batch["shard"].to_numpy())):
+            yield batch.slice(first, end - first)
+
+
 def _with_shard_numbers(batches: Batches, shard_size: int) -> Iterator[pa.RecordBatch]:
     """Give each document the ``shard`` in which its first byte of ids lies."""
     before = 0
