@@ -2,30 +2,37 @@
 
 The graph is one table of edges over all vectors, and both building and searching are loops of joins. No task
 and no table on the way holds more than a fixed number of rows per vector or place in a query's beam. Vectors travel
-as *codes*: 16-bit integers and a scale. Products of codes are exact, so a pair scores the same wherever it meets.
+as *codes*: a scale and 24-bit integers, which like single precision can tell very close copies apart. Products of
+codes are exact, so a pair scores the same wherever it meets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playshelf.functions import named
 from playshelf.llm.arrays import Batches, binaries, by_size, flat_bytes, run_offsets, whole_groups
 from playshelf.llm.exact_search import top_inner_products
 from playshelf.llm.vectors import Vectors, matrix
-from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, shuffled, sized, top_n
+from playshelf.operators.skew import NARROW_ROW_BYTES, lookup, rank_across_tasks, shuffled, sized, top_n
 from playshelf.scratch import materialize, materialize_measured, write_scratch
 
 # The queries that are also answered exactly, to measure a search's recall.
 SAMPLE_QUERIES = 400
 
+# A search has stalled if twice the beam still misses this share of what was missing before.
+STALLED = 0.75
+
 # An edge is fresh until it has taken part in a join.
 _EDGES = "node bigint, other bigint, score double, fresh boolean"
 _NO_FLOOR = "double('-inf')"
+_PEAK = "array_max(transform(vector, x -> abs(double(x))))"
 _BATCH_BYTES = 2**20
 
 
@@ -53,8 +60,8 @@ class NeighbourGraph:
         items = Vectors(_nonzero(items))
         self.dimensions, self.descent = items.dimensions, descent
         nodes = items.rows.groupBy("vector").agg(*named(node="min(id)"))
-        self.nodes, measured = materialize_measured(self._with_codes(nodes), count="count(*)")
-        self.items, self.size = items.rows, measured["count"]
+        self.nodes, measured = materialize_measured(self._with_codes(nodes), count="count(*)", peak=f"max({_PEAK})")
+        self.items, self.size, self.peak = items.rows, measured["count"], measured["peak"] or 0.0
         self.codes = self.nodes.select("node", "code")
         self.links = self._descend()
         self.recalls: dict[int, float] = {}
@@ -66,8 +73,9 @@ class NeighbourGraph:
         hasn't yet followed, until none is left. It starts at the node with its own vector, or at the entrance.
 
         Recall is then measured on a sample of the queries. Until it is three standard errors above ``min_recall``,
-        all queries go on with twice the beam. If that gains nothing, the graph doesn't lead to what is missing,
-        and all are answered exactly. ``recalls`` has the latest search's measured recall at each beam it tried.
+        all queries go on with twice the beam. If that gains little, the graph doesn't lead to what is missing, and
+        each query also enters it at as many further nodes as its beam holds. The sample's exact answers only
+        measure: every row comes from a walk. ``recalls`` has the latest search's recall at each beam it tried.
 
         Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the product of the original vectors.
         """
@@ -78,17 +86,32 @@ class NeighbourGraph:
         codes = sized(queries.select("node", "code"), asked.count, self._row_bytes())
         sample = asked.rows.selectExpr("*", "xxhash64(id, 'recall') AS draw").orderBy("draw").limit(SAMPLE_QUERIES)
         exact = materialize(self._exact(sample, k))
-        self.recalls, steps = {}, asked.count
+        self.recalls, steps, entries = {}, asked.count, 0
         while True:
             seen = self._walk(starts, steps, seen, codes, beam)
-            found = materialize(self._rescore(seen.where(f"rank <= {2 * k + 2}"), queries, k))
+            found = materialize(self._rescore(seen, queries, k))
             self.recalls[beam], error = _sampled_recall(found, exact, asked.count)
-            if self.recalls[beam] - 3 * error >= min_recall:
+            if self.recalls[beam] - 3 * error >= min_recall or entries == self.size:
                 return found
-            if self.recalls[beam] <= self.recalls.get(beam // 2, -1):
-                return self._exact(asked.rows, k)
             # Neighbours that had no room in the beam are forgotten, so every node in it is followed again.
-            starts, steps, beam = seen, asked.count * beam, 2 * beam
+            starts, entries = seen.select("node", "other"), 0
+            if 1 - self.recalls[beam] >= STALLED * (1 - self.recalls.get(beam // 2, 0)):
+                entries = min(2 * beam, self.size)
+                starts = starts.union(self._entries(queries, entries))
+            steps, beam = asked.count * (beam + entries), 2 * beam
+
+    def _entries(self, queries: DataFrame, count: int) -> DataFrame:
+        """For each query, ``count`` different nodes drawn at random."""
+        lot = f"(pmod(xxhash64(node, 'entry'), {self.size}) + step) % {self.size} + 1 AS lot"
+        draws = queries.selectExpr("node", f"explode(sequence(1, {count})) AS step").selectExpr("node", lot)
+        return lookup(draws, sized(self._lots, self.size), ["lot"]).select("node", "other")
+
+    @cached_property
+    def _lots(self) -> DataFrame:
+        """The nodes, numbered from 1 in a random order."""
+        nodes = self.codes.selectExpr("node AS other", "xxhash64(node) AS draw", "0 AS everyone")
+        numbered = rank_across_tasks(nodes, ["everyone"], [F.asc("draw"), F.asc("other")])
+        return numbered.selectExpr("other", "rank AS lot")
 
     def _exact(self, asked: DataFrame, k: int) -> DataFrame:
         columns = "id AS vec_id", "CAST(vector AS array<double>) AS embedding"
@@ -141,10 +164,15 @@ class NeighbourGraph:
         codes = "binary(concat_ws('', near.code)) AS codes"
         return materialize(gathered.selectExpr("pivot AS other", "near.node AS ids", codes))
 
-    def _rescore(self, finalists: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    def _rescore(self, seen: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Rank by the original vectors all nodes of a beam that rounding may have kept out of its ``k + 1`` best."""
         copies = top_n(self.items, ["vector"], "id", k + 1).groupBy("vector")
         copies = copies.agg(*named(other="min(id)", ids="collect_list(id)"))
-        pairs = finalists.select("node", "other").join(shuffled(queries.selectExpr("node", "vector AS asked")), "node")
+        # Each component of a code is off by at most half a step, and two scores are compared.
+        slack = f"{_PEAK} * {2 * self.dimensions / _top_step(self.dimensions) * self.peak!r}D AS slack"
+        asked = shuffled(queries.selectExpr("node", "vector AS asked", slack))
+        pairs = seen.selectExpr("node", "other", "score", f"{_score_at(k + 1)} AS needed").join(asked, "node")
+        pairs = pairs.where("score + slack >= needed").select("node", "other", "asked")
         score = "aggregate(zip_with(asked, vector, (x, y) -> coalesce(double(x) * y, 0)), 0D, (total, z) -> total + z)"
         scored = lookup(pairs, shuffled(copies), ["other"]).selectExpr("node AS query_id", f"{score} AS score", "ids")
         found = scored.selectExpr("query_id", "score", "explode(ids) AS vec_id").where("vec_id != query_id")
@@ -197,18 +225,28 @@ def _merged(edges: DataFrame, proposed: DataFrame, kept: int) -> tuple[DataFrame
     offered = edges.selectExpr("node", "other", "score", "false AS fresh").union(proposed)
     ranked = offered.selectExpr("*", "dense_rank() OVER (PARTITION BY node ORDER BY score DESC, other) AS rank")
     best = ranked.where(f"rank <= {kept:d}").groupBy("node", "other", "score", "rank").agg(*named(fresh="min(fresh)"))
-    floor = f"max(if(rank = {kept:d}, score, {_NO_FLOOR})) OVER (PARTITION BY node) AS floor"
-    best, measured = materialize_measured(best.selectExpr("*", floor), fresh="count_if(fresh)")
+    best, measured = materialize_measured(best.selectExpr("*", f"{_score_at(kept)} AS floor"), fresh="count_if(fresh)")
     return best, measured["fresh"]
 
 
+def _score_at(rank: int) -> str:
+    return f"max(if(rank = {rank:d}, score, {_NO_FLOOR})) OVER (PARTITION BY node)"
+
+
+def _top_step(dimensions: int) -> int:
+    """The largest integer of a code: it fits 24 bits, and a whole inner product fits the 53 of a double."""
+    return min(2**23 - 1, isqrt(2**53 // dimensions))
+
+
 def _code_type(dimensions: int) -> np.dtype:
-    return np.dtype([("scale", "<f8"), ("steps", "<i2", (dimensions,))])
+    return np.dtype([("scale", "<f8"), ("high", "<i2", (dimensions,)), ("low", "u1", (dimensions,))])
 
 
 def _decoded(codes: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     records = flat_bytes(codes)[0].view(_code_type(dimensions))
-    return records["scale"], records["steps"].astype(np.float64)
+    steps = np.left_shift(records["high"], 8, dtype=np.int32)
+    steps |= records["low"]
+    return records["scale"], steps.astype(np.float64)
 
 
 def _encode(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]:
@@ -216,8 +254,8 @@ def _encode(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]:
         longest = max(dimensions, batch["vector"].value_lengths().to_numpy().max(initial=0))
         vectors = matrix(batch["vector"], longest)[:, :dimensions].astype(np.float64)
         codes = np.empty(len(vectors), _code_type(dimensions))
-        codes["scale"] = np.maximum(np.abs(vectors).max(axis=1) / (2**15 - 1), np.finfo(float).tiny)
-        codes["steps"] = np.round(vectors / codes["scale"][:, None])
+        codes["scale"] = np.maximum(np.abs(vectors).max(axis=1) / _top_step(dimensions), np.finfo(float).tiny)
+        codes["high"], codes["low"] = np.divmod(np.round(vectors / codes["scale"][:, None]), 256)
         yield batch.append_column("code", binaries(codes.view(np.uint8), codes.itemsize * np.arange(len(codes) + 1)))
 
 

@@ -4,7 +4,7 @@ import pytest
 from playshelf.llm import exact_search
 from playshelf.llm.exact_search import top_inner_products
 from playshelf.llm.graph_search import Descent, NeighbourGraph
-from playshelf.llm.queries import EXACT_NEIGHBOURS_SQL, IS_QUERY, exact_neighbours
+from playshelf.llm.queries import EXACT_NEIGHBOURS_SQL, IS_QUERY, approximate_neighbours, exact_neighbours
 from playshelf.llm.vectors import recall
 from tests.llm.support import run_sql
 from tests.support import assert_same_rows
@@ -47,6 +47,11 @@ def ordered(result) -> list[tuple]:
     return sorted(map(tuple, result.collect()))
 
 
+def share_found(result, exact: list[tuple]) -> float:
+    found = {(row.query_id, row.vec_id) for row in result.collect()}
+    return np.mean([(query, other) in found for query, _, other, _ in exact])
+
+
 @pytest.mark.parametrize("shape", ["ties", "lengths"])
 def test_exact_search_equals_brute_force_over_many_blocks(spark, shape):
     draw = np.random.default_rng(0)
@@ -111,7 +116,35 @@ def test_a_beam_that_is_too_narrow_for_the_graph_is_widened(spark):
     assert first < 0.9 and last == pytest.approx(len(found & exact) / len(exact), abs=0.02)
 
 
-def test_neighbours_that_no_link_leads_to_are_found_exactly(spark):
+def test_very_close_copies_are_told_apart_by_the_first_walk(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(3000, 64)) / 8
+    vectors[draw.permutation(3000)[:1200]] = vectors[0] + draw.normal(0, 2e-6, (1200, 64))
+    items = table(spark, vectors)
+    graph = NeighbourGraph(items)
+
+    assert share_found(graph.search(items.where(IS_QUERY)), brute_force(vectors, 20)) > 0.95
+    assert len(graph.recalls) == 1
+
+
+def test_vectors_with_one_code_are_ranked_by_their_originals(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=8) + draw.normal(0, 1e-10, (60, 8))
+    items = table(spark, vectors)
+
+    assert share_found(NeighbourGraph(items).search(items.where(IS_QUERY), k=3), brute_force(vectors, 3)) == 1
+
+
+def test_graph_search_on_the_sample_vectors(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    items = spark.read.parquet(str(folder / "embeddings.parquet"))
+    found = approximate_neighbours(spark, str(folder))
+
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert recall(found, top_inner_products(items.where(IS_QUERY), items, 20)) > 0.95
+
+
+def test_neighbours_that_no_link_leads_to_are_found_through_further_entries(spark):
     vectors = np.random.default_rng(0).integers(-99, 99, (30, 6))
     items = table(spark, vectors)
     graph = NeighbourGraph(items, Descent(iterations=0))
