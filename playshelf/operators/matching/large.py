@@ -1,6 +1,7 @@
 """Tastes with more seeds than one tile may hold."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -36,20 +37,32 @@ class LargeTastes:
         )
 
         both = self._seeds.unionByName(self._candidates.drop("is_scored"))
-        described = wording.table.attach(both, "left_semi")
-        sizes = named(**tiles.block_counts(games), **{rule: f"max({rule})" for rule in RULES})
-        blocks, self._measured = materialize_measured(
-            described.groupBy(*TASTE).agg(*sizes),
-            tastes="count(*)",
-            split="count_if(seed_blocks > 1)",
-            tiled_rows="coalesce(sum(tiled_rows), 0)",
-        )
-        blocks = sized(blocks, self._measured["tastes"])
-        in_blocks = lookup(described, blocks.drop(*RULES), TASTE).selectExpr("*", "0L AS floor")
-        self._games = materialize(fan_out(in_blocks, *GAME))
-
+        described = wording.table.attach(both, "left_semi").selectExpr("*", "0L AS floor")
         models = wording.dictionary.with_term_ids(tfidf_fit(self._seeds, documents, strategies))
-        self._models = materialize(lookup(models, blocks, TASTE))
+        self._cut_into_blocks(described, models)
+        self._bin_widths = (BINS**2, BINS, 1)
+
+    def leading(self, n: int) -> "LargeTastes":
+        """These tastes with only the candidates that may be among their ``n`` best, for their ``sums``.
+
+        The coarsest histogram gives each candidate's mean to within one bin. Whoever can't reach the n-th highest
+        of these lower bounds is left out of all later passes, and the rest fill fewer tiles.
+        """
+        if not self._measured["split"]:
+            return self
+        rest, width = copy(self), self._bin_widths[0]
+        bounds = materialize(self._bounds(self._games, width))
+        bars = top_n(bounds, TASTE, "least_mean DESC NULLS LAST", n).where(f"rank = {n:d}")
+        bars = sized(bars.selectExpr(*TASTE, "least_mean AS bar"), self._measured["tastes"])
+        rest._candidates = materialize(
+            lookup(self._candidates.join(bounds, GAME, "left"), bars, TASTE, "left")
+            .where(f"coalesce(least_mean, 0) + {width} >= coalesce(bar, 0)")
+            .select(*self._candidates.columns)
+        )
+        contenders = self._games.where(IS_CANDIDATE).join(rest._candidates, GAME, "left_semi")
+        rest._cut_into_blocks(self._games.where(IS_SEED).unionByName(_raised(contenders, bounds)), self._models)
+        rest._bin_widths = self._bin_widths[1:]
+        return rest
 
     def run(self, kernel: Kernel, games: DataFrame | None = None) -> DataFrame:
         """The rows that ``kernel`` makes of each tile."""
@@ -102,24 +115,47 @@ class LargeTastes:
             )
         )
 
+    def _cut_into_blocks(self, games: DataFrame, models: DataFrame) -> None:
+        counts = tiles.block_counts(games)
+        blocks, self._measured = materialize_measured(
+            games.groupBy(*TASTE).agg(*named(**counts, **{rule: f"max({rule})" for rule in RULES})),
+            tastes="count(*)",
+            split="count_if(seed_blocks > 1)",
+            tiled_rows="coalesce(sum(tiled_rows), 0)",
+        )
+        blocks = sized(blocks, self._measured["tastes"])
+        self._games = materialize(fan_out(lookup(games.drop(*counts), blocks.drop(*RULES), TASTE), *GAME))
+        self._models = materialize(lookup(models.drop(*counts, *RULES), blocks, TASTE))
+
     def _with_floors(self) -> DataFrame:
         """The games with each candidate's k-th highest similarity, found two digits at a time from histograms."""
         games = self._games
-        at_or_above = "sum(sum(n)) OVER (PARTITION BY user_id, strategy, game_id ORDER BY edge DESC)"
-        for step in (BINS**2, BINS, 1):
-            floors = (
-                self.run(Kernel(partial(similarity_bins, step=step), "k bigint, edge bigint, n bigint"), games)
-                .repartition(*GAME)
-                .groupBy(*GAME, "edge")
-                .agg(*named(enough=f"{at_or_above} >= max(k)"))
-                .where("enough")
-                .groupBy(*GAME)
-                .agg(*named(raised="max(edge)"))
-            )
-            raised = games.join(floors, GAME, "left").withColumn("floor", F.expr("coalesce(raised, floor)"))
-            games = materialize(raised.drop("raised"))
+        for width in self._bin_widths:
+            games = materialize(_raised(games, self._bounds(games, width)))
         return games
 
+    def _bounds(self, games: DataFrame, width: int) -> DataFrame:
+        """What bins of this ``width`` above its floor tell about a candidate's k highest similarities.
+
+        The lowest of them is at least ``raised``, and their mean is at least ``least_mean``.
+        """
+        higher = "sum(sum(n)) OVER (PARTITION BY user_id, strategy, game_id ORDER BY edge DESC) - sum(n)"
+        least_mean = "try_divide(sum(edge * least(n, k - higher)), max(k))"
+        return (
+            self.run(Kernel(partial(similarity_bins, step=width), "k bigint, edge bigint, n bigint"), games)
+            .repartition(*GAME)
+            .groupBy(*GAME, "edge")
+            .agg(*named(higher=higher, k="max(k)", n="sum(n)"))
+            .where("higher < greatest(k, 1)")
+            .groupBy(*GAME)
+            .agg(*named(raised="max(if(higher + n >= k, edge, NULL))", least_mean=least_mean))
+        )
+
+
+def _raised(games: DataFrame, bounds: DataFrame) -> DataFrame:
+    raised = games.join(bounds, GAME, "left").withColumn("floor", F.expr("coalesce(raised, floor)"))
+    return raised.select(*games.columns)
+
 
 def _first_ids(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
     """Each group's first ids as an array: as many as are listed, and one more in case a game meets itself."""

@@ -60,7 +60,7 @@ class Matching:
         needs_text = "k > 0 AND (seeds > 1 OR max_df > 0)"
         sums = self._run(kernel, needs_text).drop("similarities")
         if self._large:
-            sums = sums.unionByName(self._large.sums())
+            sums = sums.unionByName((self._large.leading(best) if best else self._large).sums())
         scored = sums.selectExpr(
             *GAME,
             "k",

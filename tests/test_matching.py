@@ -71,7 +71,9 @@ def test_matching_equals_brute_force(spark, world, any_limits):
     matching = Matching(select_seeds(owned, STRATEGIES), candidates, texts_in(documents), STRATEGIES)
     expected = list(brute_force_tastes(library, texts))
 
-    assert_same_rows(matching.scores(), [(*key, *taste.score(key[2])) for key, taste in expected])
+    scores = matching.scores()
+    assert_same_rows(scores, [(*key, *taste.score(key[2])) for key, taste in expected])
+    assert_same_rows(top_scored(matching.scores(best=3), 3), top_scored(scores, 3), tolerance=0)
     assert_same_rows(
         matching.pairs(),
         [
@@ -158,16 +160,31 @@ def test_skipping_candidates_changes_no_list(spark, world, monkeypatch, n):
     assert_same_rows(recommend(owned, documents, STRATEGIES, n), expected, tolerance=0)
 
 
-def test_most_candidates_of_a_collector_are_never_scored(spark, monkeypatch):
+@pytest.fixture(scope="module")
+def collector(spark):
+    """The library and texts of a user who completes games of four themes, and owns games of forty."""
     draw = random.Random(2)
 
     def text(theme: int) -> str:
         own = [f"theme{theme}word{draw.randrange(12)}" for _ in range(30)]
         return " ".join(own + [f"common{draw.randrange(60)}" for _ in range(3)])
 
-    # The collector completes games of four themes, and owns games of forty.
     texts = texts_in(tokens_table(spark, {game: text(game % (4 if game < 200 else 40)) for game in range(2000)}))
-    owned = frame(spark, "owned_games", [holding(1, game, completed=int(game < 200)) for game in range(2000)])
+    return frame(spark, "owned_games", [holding(1, game, completed=int(game < 200)) for game in range(2000)]), texts
+
+
+def test_a_taste_that_is_split_keeps_only_its_contenders_after_one_pass(spark, collector):
+    expected = top_scored(score_unfinished(*collector, [BY_COMPLETED]))
+
+    with configured(spark, {settings.TILE_SEEDS.key: "64", settings.TILE_ROWS.key: "256"}):
+        contenders = score_unfinished(*collector, [BY_COMPLETED], best=10)
+
+    assert_same_rows(top_scored(contenders), expected, tolerance=0)
+    assert contenders.count() < 1800 / 10
+
+
+def test_most_candidates_of_a_collector_are_never_scored(spark, collector, monkeypatch):
+    owned, texts = collector
     pairs, sums = spark.sparkContext.accumulator(0), kernels._sums
 
     def counting(pack, strip):
