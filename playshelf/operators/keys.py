@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.operators.skew import LookupTable
+from playshelf.operators.skew import LookupTable, lookup, shuffled
 from playshelf.scratch import materialize
 
 # With these, about one in 250 other keys passes a Bloom filter.
@@ -19,6 +19,9 @@ _BITS_SET = 6
 # 64-bit words in one row of a Bloom filter's table.
 _PAGE_WORDS = 64
 
+# A stream's joins aren't split adaptively, so the rows of one key are dealt over this many tasks.
+_SALTS = 16
+
 
 class BloomFilter:
     """A blocked Bloom filter of ``count`` keys, as a table that is at most ``settings.FILTER_BYTES`` large.
@@ -72,9 +75,15 @@ class KeySet:
         return np.sort(np.array([key for (key,) in self.table.collect()], np.int64))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``column`` is one of the keys."""
+        """The rows, of a table or a stream, whose ``column`` is one of the keys."""
         sieved = self.sieve(rows)
-        return sieved if self._is_listed or self._keys.is_small else self._keys.attach(sieved, "left_semi")
+        if self._is_listed or self._keys.is_small:
+            return sieved
+        if not rows.isStreaming:
+            return self._keys.attach(sieved, "left_semi")
+        salted = sieved.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+        keys = self.table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        return lookup(salted, shuffled(keys), [self.column, "_salt"], "left_semi").drop("_salt")
 
     def sieve(self, rows: DataFrame) -> DataFrame:
         """Like ``narrow``, but never with a shuffle, at the price of a few other rows if there are very many keys."""

@@ -102,14 +102,15 @@ class Store:
         except FileNotFoundError:
             return default_stop_words(self.spark)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of the Parquet files that land in it."""
+    def stream(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """An input table as a stream of the Parquet files that land in it: all rows, or ``only`` those of some keys."""
         reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[name].columns))
         reader = reader.option("maxFilesPerTrigger", settings.STREAM_BATCH_FILES.of(self.spark))
         if not files.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
             raise FileNotFoundError(f"No table at {self.data_dir}/{name}.parquet")
         # The file source takes a folder or a pattern. The braces let a single file pass as a pattern.
-        return self._shared_out(name, reader.parquet(f"{self.data_dir}/{{{name}}}.parquet"))
+        rows = reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
+        return self._shared_out(name, only.narrow(rows) if only else rows)
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Save a new version of a model. If there was nothing to learn from, the last one stays."""

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.functions import named
 from playshelf.operators import catalog
+from playshelf.operators.keys import KeySet
 from playshelf.operators.replies import distinct_replies
-from playshelf.operators.skew import LookupTable
 from playshelf.scratch import concurrently
 from playshelf.sources.store import Store
 from playshelf.streaming.runner import Stream
 
-# A stream's joins aren't split adaptively, so one game's replies are dealt over this many keys.
-_SALTS = 16
-
 
 def stream_details_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Route arriving store pages of due games into ``game_details`` or ``dead_letters``.
@@ -23,8 +20,7 @@ def stream_details_backfill(spark: SparkSession, data_dir: str, store_dir: str |
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "details_backfill")
     known = map(stream.table_at_start, ("game_details", "dead_letters"))
-    due = catalog.due_games(store.read("owned_games"), *known)
-    due = LookupTable(due.selectExpr("game_id", f"explode(sequence(0L, {_SALTS - 1})) AS salt"), ["game_id", "salt"])
+    due = KeySet(catalog.due_games(store.read("owned_games"), *known), "game_id")
 
     def write(games: DataFrame) -> None:
         concurrently(
@@ -34,8 +30,7 @@ def stream_details_backfill(spark: SparkSession, data_dir: str, store_dir: str |
             lambda: store.table("backfill_progress").upsert(games.select("*", "page.name", "page.genre")),
         )
 
-    arriving = store.stream("details_responses").selectExpr("*", f"pmod(xxhash64(response_id), {_SALTS}) AS salt")
-    wanted = due.attach(arriving, "left_semi")
+    wanted = store.stream("details_responses", only=due)
     # A page that comes again changes nothing, so only the ids are freed of repeats, to be counted.
     ids = distinct_replies(wanted.select("response_id", "game_id"))
     both = catalog.store_pages(wanted).unionByName(ids, allowMissingColumns=True)

@@ -1,10 +1,14 @@
 """Finding the rows of some keys by a filter, by a broadcast, and behind a Bloom filter."""
 
+import re
+
 import pytest
 
 from playshelf import settings
 from playshelf.operators.keys import BloomFilter, KeySet
-from tests.support import configured, rows_of
+from playshelf.sources.store import Store
+from playshelf.streaming.runner import Stream
+from tests.support import configured, inputs, reply, rows_of
 
 WAYS = {
     "filter": {},
@@ -41,3 +45,22 @@ def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, filter_bytes,
 
     own, others = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 != 0)").first()
     assert own == 20_000 and most_others / 10 < others / 180_000 < most_others
+
+
+@pytest.mark.parametrize("way", WAYS)
+def test_every_way_narrows_a_stream_before_its_first_shuffle(spark, tmp_path, capsys, way):
+    pages = [reply(number, number % 50, "{}") for number in range(100)]
+    store, seen = Store(spark, inputs(tmp_path, details_responses=pages)), []
+
+    def write(batch):
+        seen.extend(rows_of(batch, "response_id"))
+        spark.streams.active[0].explain()
+
+    with configured(spark, WAYS[way]):
+        wanted = store.stream("details_responses", only=KeySet(spark.range(7, 99, 40).toDF("game_id"), "game_id"))
+        Stream(store, "pages").run(wanted, write, "append")
+
+    assert seen == [(7,), (47,), (57,), (97,)]
+    plan = capsys.readouterr().out
+    below_first_shuffle = re.split(r"Exchange (?:hash|RoundRobin)", plan[: plan.index("FileScan")])[-1]
+    assert {"filter": "IN (7,47,87)", "broadcast": "LeftSemi", "bloom": "_page"}[way] in below_first_shuffle

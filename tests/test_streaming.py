@@ -88,6 +88,14 @@ def test_an_ok_page_lifts_the_dead_letter_that_the_stream_made(spark, tmp_path):
         assert rows_of(state.select("key.game_id")) == [(1,), (2,)]
 
 
+def test_a_backfill_stream_without_due_games_writes_nothing(spark, tmp_path):
+    folder = inputs(tmp_path / "in", owned_games=[], details_responses=[reply(1, 1, page_body(1))])
+
+    for number in (2, 3):
+        assert JOBS["stream_details_backfill"](spark, folder, str(tmp_path / "out")).isEmpty()
+        land(tmp_path / "in", "details_responses", [reply(number, number, page_body(number))])
+
+
 def test_a_running_stream_picks_up_new_files_in_the_callers_session(spark, tmp_path):
     store, seen = Store(spark, inputs(tmp_path, cell_edits=[edit(1, 1, 1, "name", "a")])), []
 
