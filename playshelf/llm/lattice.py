@@ -23,7 +23,7 @@ UNKNOWN_PENALTY = 10
 class Pieces:
     """A model's pieces as a trie over their bytes, whose steps are looked up for many positions at once."""
 
-    def __init__(self, model: SentencePieceProcessor):
+    def __init__(self, model: SentencePieceProcessor, ranked: bool = False):
         ids = range(model.get_piece_size())
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         spelled = {model.id_to_piece(i): i for i in ids if not any(is_kind(i) for is_kind in special)}
@@ -38,7 +38,10 @@ class Pieces:
         self.steps = pd.Index(np.array(list(steps)))
         self.piece_at = np.array([ends.get(state, -1) for state in range(len(steps) + 1)], np.int32)
         self.scores = np.array([model.get_score(i) for i in ids])
-        self.unknown_id, self.unknown_score = model.unk_id(), self.scores[list(ends.values())].min() - UNKNOWN_PENALTY
+        ordinary = list(ends.values())
+        if ranked:
+            self.scores[ordinary] = _by_zipfs_law(self.scores[ordinary])
+        self.unknown_id, self.unknown_score = model.unk_id(), self.scores[ordinary].min() - UNKNOWN_PENALTY
         self.byte_ids = np.array([i for i in ids if model.is_byte(i)], np.int32)
 
     def edges(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -130,6 +133,12 @@ class Lattice:
                 heapq.heappush(agenda, (loss + edge[2], edge[0], next(serial), (edge, rest)))
 
 
+def _by_zipfs_law(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities for pieces whose scores only rank them. They are in 1024ths, so that their sums are exact."""
+    ranks = np.unique(-scores, return_inverse=True)[1] + 1
+    return np.round(-1024 * np.log(ranks * np.sum(1 / ranks))) / 1024
+
+
 def _by_word(linked_edges: tuple | None, bounds: list[int]) -> list[list[int]]:
     words = []
     while linked_edges:

@@ -177,7 +177,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether each decodes to the document's text again."""
-    segmenter = Segmenter(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+    segmenter = Segmenter(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"), ranked=True)
     return segmenter.encode(table(spark, data_dir, "documents"), n=4)
 
 

@@ -24,15 +24,17 @@ _DECODED_IDS = 2**17
 class Segmenter:
     """Segments texts with the pieces of a model file, which is read where the job starts and sent to the tasks.
 
-    A segmentation's score is the sum of the model's scores for its pieces. These are log probabilities in a
-    unigram model and negated merge ranks in a BPE model, whose best path may differ from its greedy merges.
+    A segmentation's score is the sum of the model's scores for its pieces, which in a unigram model are log
+    probabilities. A BPE model has negated merge ranks, whose sum favours many short pieces. With ``ranked``, they are
+    turned into log probabilities by Zipf's law. The best path is then about as short as the model's greedy merges,
+    though not always the same.
     A character without a piece is spelled in bytes if the model has byte pieces, and is unknown otherwise.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, ranked: bool = False):
         self.definition = Path(model_file).read_bytes()
         model = SentencePieceProcessor(model_proto=self.definition)
-        self.pieces = Pieces(model)
+        self.pieces = Pieces(model, ranked)
         # The last, empty surface stands for every id that isn't a piece.
         self.surfaces = pa.array([*(_surface(model, i) for i in range(model.get_piece_size())), b""])
         self.adds_space = model.normalize("a").startswith(SPACE_MARK)

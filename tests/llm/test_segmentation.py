@@ -1,10 +1,12 @@
 import random
 from itertools import groupby
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from playshelf.llm.lattice import UNKNOWN_PENALTY
+from playshelf.llm.queries import best_segmentations
 from playshelf.llm.segmentation import Segmenter
 from tests.llm.support import documents, prose, tokenizer_file, vocabulary, with_odd_rows
 
@@ -21,16 +23,16 @@ def segmenter():
     return Segmenter(tokenizer_file("piece_bpe_32k.model"))
 
 
-def best_scores(model, text: str, n: int) -> list[float]:
+def best_scores(model, score_of, text: str, n: int) -> list[float]:
     """The n best scores, from a dynamic program that keeps n scores at every character."""
-    marked, unknown = model.normalize(text), model.get_score(model.piece_to_id("▁")) - UNKNOWN_PENALTY
+    marked, unknown = model.normalize(text), score_of(model.piece_to_id("▁")) - UNKNOWN_PENALTY
     best = [[0.0]]
     for stop in range(1, len(marked) + 1):
         scores = []
         for start in range(max(0, stop - 20), stop):
             piece = model.piece_to_id(marked[start:stop])
             if not (model.is_unknown(piece) or model.is_control(piece) or model.is_byte(piece)):
-                scores += [score + model.get_score(piece) for score in best[start]]
+                scores += [score + score_of(piece) for score in best[start]]
             elif start == stop - 1:
                 scores += [score + unknown for score in best[start]]
         best.append(sorted(scores, reverse=True)[:n])
@@ -46,13 +48,31 @@ def test_the_n_best_are_the_best_and_decode_to_the_text(spark, model, segmenter,
     by_doc = [list(rows) for _, rows in groupby(encoded.orderBy("doc_id", "rank").collect(), lambda row: row.doc_id)]
 
     for rows, text in zip(by_doc, [text or "" for text in texts], strict=True):
-        assert [row.score for row in rows] == best_scores(model, text, n)
+        assert [row.score for row in rows] == best_scores(model, model.get_score, text, n)
         assert [row.rank for row in rows] == list(range(1, len({tuple(row.ids) for row in rows}) + 1))
         for row in rows:
             assert row.text == model.decode(row.ids) == text and row.round_trip
             assert any(map(model.is_byte, row.ids)) or row.score == sum(map(model.get_score, row.ids))
 
 
+def test_merge_ranks_become_a_distribution_whose_n_best_are_found(spark, model):
+    ranked = Segmenter(tokenizer_file("piece_bpe_32k.model"), ranked=True)
+    scores, texts = ranked.pieces.scores, ["", "a  𓀀 é\n", *(prose(WORDS, 30, seed) for seed in range(10))]
+    rows = ranked.encode(documents(spark, texts), 4).orderBy("doc_id", "rank").collect()
+    expected = [score for text in texts for score in best_scores(model, scores.item, text, 4)]
+
+    assert np.exp(scores[scores < 0]).sum() == pytest.approx(1, abs=1e-3)
+    assert [row.score for row in rows] == expected and all(row.round_trip for row in rows)
+
+
+def test_the_sample_documents_take_about_as_many_ids_as_the_models_own_merges(spark, model, sample_data):
+    folder = sample_data / "sf0.001"
+    texts = spark.read.parquet(str(folder / "documents.parquet")).select("text").dropna().collect()
+    found = best_segmentations(spark, str(folder)).where("rank = 1").selectExpr("sum(size(ids))").first()[0]
+
+    assert found == pytest.approx(sum(len(model.encode(text)) for text, in texts), rel=0.03)
+
+
 def test_a_very_long_text_comes_back_whole(spark, segmenter):
     text = prose(WORDS, 400_000, 0)
     decoded = segmenter.encode(documents(spark, [text, "short"]).coalesce(1), 2).select(segmenter.decode("ids"))
