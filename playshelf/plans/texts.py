@@ -24,12 +24,15 @@ def documents_of(
 ) -> DataFrame:
     """The tokens of a catalog column, of all games or the given ones, without the given or the stored stop words.
 
-    Those of the whole catalog are kept in the store, and only new or changed texts are cleaned.
+    Those of the whole catalog are kept in the store, and only new or changed texts are cleaned. A job on some
+    ``games`` uses what is kept, but leaves the upkeep to the jobs on all.
     """
-    if store.is_trial or games:
+    stored = stored_tokens(store, text_column)
+    if games and stored.table.version():
+        tokens = stored.current(games)
+    elif games or store.is_trial:
         tokens = terms.tokenize(store.read_distinct("game_details", "game_id", games), text_column)
     else:
-        stored = stored_tokens(store, text_column)
         stored.update()
         tokens = stored.read()
     return terms.remove_stop_words(tokens, store.stop_words() if stop_words is None else stop_words)

@@ -7,9 +7,9 @@ from operator import xor
 from pyspark.sql import DataFrame
 
 from playshelf.operators.keys import KeySet
-from playshelf.operators.skew import fan_out, shuffled
+from playshelf.operators.skew import fan_out, shuffled, sized
 from playshelf.schemas import Columns
-from playshelf.scratch import materialize_measured
+from playshelf.scratch import materialize, materialize_measured
 from playshelf.sources import files
 from playshelf.sources.table import Layout, Table
 
@@ -20,6 +20,7 @@ class DerivedTable:
     Each row is stored with a hash of the value that it was made of, and each update leaves a marker of the source's
     version. An unchanged source isn't read at all. After appends and upserts, only their keys are compared. After a
     new snapshot or new input files all hashes are, and still only the keys whose hash differs are computed.
+    The rows are laid out like the source's, so that a few keys open few files.
     """
 
     def __init__(
@@ -28,11 +29,25 @@ class DerivedTable:
         self._source, self._column, self._compute = source, column, compute
         (self._key,) = source.layout.key
         stored = {self._key: source.layout.columns[self._key], "digest": "bigint", **columns}
-        self.table = Table(source.spark, folder, Layout(stored, source.layout.key, optional=True))
+        layout = Layout(stored, source.layout.key, optional=True, cluster_by=source.layout.cluster_by)
+        self.table = Table(source.spark, folder, layout)
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         return self.table.read(only=only).drop("digest")
 
+    def current(self, only: KeySet) -> DataFrame:
+        """The rows that an update would leave for some keys: the stored ones that still hold, and the rest computed.
+
+        Nothing is written and no other key is compared, so any number of small jobs may ask at once.
+        """
+        version, own = self._source.version(), self.table.version()
+        stored = self.table.read(as_of=own, only=only).drop("digest")
+        stale = KeySet(self._differences(version, own, only), self._key)
+        if not stale.size:
+            return stored
+        valid = stored.join(sized(stale.table, stale.size), self._key, "left_anti")
+        return valid.unionByName(self._computed(version, stale))
+
     def update(self) -> DataFrame:
         """Catch up with the source. Returns the keys whose ``action`` was 'added', 'changed' or 'removed'."""
         spark, key, version, own = self.table.spark, self._key, self._source.version(), self.table.version()
@@ -46,19 +61,22 @@ class DerivedTable:
         changes, measured = materialize_measured(self._differences(version, own, suspects), keys="count(*)")
         if measured["keys"]:
             digests = changes.where("action != 'removed'")
-            values = self._source.read(as_of=version, only=KeySet(digests, key) if own else None)
-            values = fan_out(values.select(key, self._column).dropDuplicates([key]), key)
-            rows = self._compute(values).join(shuffled(digests), key)
+            rows = self._computed(version, KeySet(digests, key) if own else None).join(shuffled(digests), key)
             if own:
                 self.table.upsert(rows, clear=changes.where("action = 'removed'"))
             else:
-                self.table.replace(rows)
+                # Finding the ranges takes a pass of its own, which would compute every row twice.
+                self.table.replace(materialize(rows))
             own += 1
         # If another job wrote meanwhile, no marker is left, and the next update compares all hashes.
         if self.table.version() == own:
             files.claim(spark, f"{markers}.{own}.{version}")
         return changes.drop("digest")
 
+    def _computed(self, version: int, keys: KeySet | None) -> DataFrame:
+        values = self._source.read(as_of=version, only=keys).select(self._key, self._column)
+        return self._compute(fan_out(values.dropDuplicates([self._key]), self._key))
+
     def _differences(self, version: int, own: int, suspects: KeySet | None) -> DataFrame:
         rows = self._source.read(as_of=version, only=suspects)
         digests = rows.selectExpr(self._key, f"xxhash64(`{self._column}`) AS digest").distinct()

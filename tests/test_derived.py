@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from playshelf import settings
 from playshelf.operators import terms
+from playshelf.operators.keys import KeySet
 from playshelf.plans import catalog, libraries, texts
 from playshelf.scratch import concurrently
 from playshelf.sources.store import Store
-from tests.support import details, edit, frame, holding, inputs, land, page_body, reply, rows_of, stop_list
+from tests.support import configured, details, edit, frame, holding, inputs, land, page_body, reply, rows_of, stop_list
 
 
 @pytest.fixture
@@ -55,6 +57,46 @@ def test_only_new_and_changed_descriptions_are_cleaned(store, monkeypatch):
     assert update() == [(1, "removed", None)]
 
 
+def games(store, *ids):
+    return KeySet(frame(store.spark, "game_details", [details(number) for number in ids]), "game_id")
+
+
+def test_a_job_on_some_games_cleans_only_their_stale_texts_and_writes_nothing(store, monkeypatch, any_limits):
+    tokenize, cleaned, no_stop_words = terms.tokenize, [], frame(store.spark, "stop_words", [])
+
+    def recording(rows, column):
+        cleaned.extend(game_id for game_id, in rows_of(rows, "game_id"))
+        return tokenize(rows, column)
+
+    def cleaned_for(*ids: int) -> list[int]:
+        cleaned.clear()
+        wanted = games(store, *ids)
+        expected = terms.remove_stop_words(tokenize(store.read("game_details", wanted)), no_stop_words)
+        assert rows_of(texts.documents_of(store, stop_words=no_stop_words, games=wanted)) == rows_of(expected)
+        return cleaned
+
+    texts.stored_tokens(store).update()
+    changed = frame(store.spark, "game_details", [details(2, "two again"), details(4, "four"), details(5, "five")])
+    store.table("game_details").upsert(changed, clear=games(store, 3).table)
+    monkeypatch.setattr(terms, "tokenize", recording)
+
+    assert cleaned_for(1) == []
+    assert cleaned_for(1, 2, 3, 4, 99) == [2, 4]
+    assert texts.stored_tokens(store).table.version() == 1
+
+
+def test_the_tokens_of_one_game_lie_in_one_file(store):
+    land(Path(store.data_dir), "game_details", [details(10 + number * 37 % 100, "text") for number in range(100)])
+    stored = texts.stored_tokens(store)
+    with configured(store.spark, {settings.FILE_ROWS.key: "20"}):
+        stored.update()
+
+    found = stored.current(games(store, 2))
+    assert rows_of(found) == [(2, ["two"])]
+    assert len(found.inputFiles()) == 1 < 5 <= len(stored.read().inputFiles())
+    assert stored.current(games(store)).isEmpty()
+
+
 def test_jobs_share_the_tokens_whatever_their_stop_words_and_may_run_together(store):
     def words(*stop_words: str) -> list[str]:
         ignored = frame(store.spark, "stop_words", stop_list(*stop_words))
