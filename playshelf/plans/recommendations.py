@@ -47,9 +47,14 @@ def _library(store: Store, users: Users) -> DataFrame:
     return materialize(store.read("owned_games", _user_keys(store.spark, users)))
 
 
+def _games_in(rows: DataFrame, users: Users) -> KeySet | None:
+    """The games to cut the catalog down to. A job on all users takes it whole."""
+    return None if users is None else KeySet(rows, "game_id")
+
+
 def _games_and_texts(store: Store, users: Users, text_column: str = DESCRIPTION) -> tuple[DataFrame, GameTexts]:
     library = _library(store, users)
-    return library, texts_of(store, text_column, games=None if users is None else KeySet(library, "game_id"))
+    return library, texts_of(store, text_column, games=_games_in(library, users))
 
 
 def _top_ten(store: Store, users: Users, strategy: Strategy, text_column: str = DESCRIPTION) -> DataFrame:
@@ -106,7 +111,8 @@ def recommend_by_release_date(
 ) -> DataFrame:
     """Each user's ten oldest and ten newest unfinished games."""
     store = Store(spark, data_dir, store_dir)
-    return recommend.by_release_date(_library(store, users), store.read("game_details"))
+    library = _library(store, users)
+    return recommend.by_release_date(library, store.read("game_details", _games_in(library, users)))
 
 
 def pick_never_played(
@@ -115,7 +121,8 @@ def pick_never_played(
     """One unfinished game per user with its details: a random unplayed one, else the least played."""
     store = Store(spark, data_dir, store_dir)
     picks = pick_unplayed(_library(store, users), salt)
-    return with_details(picks, store.read("game_details"), "genre", "short_description").drop("has_details")
+    details = store.read("game_details", _games_in(picks, users))
+    return with_details(picks, details, "genre", "short_description").drop("has_details")
 
 
 def recommend_all(

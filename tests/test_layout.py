@@ -76,6 +76,19 @@ def test_a_run_for_one_user_pushes_the_ids_into_every_scan(store, plans):
     assert rows_of(result.where("strategy = 'never_played'"), "user_id", "game_id") == [(7, 207)]
 
 
+@pytest.mark.parametrize("job", [recommendations.recommend_by_release_date, recommendations.pick_never_played])
+def test_recommenders_without_texts_read_only_their_users_part_of_the_catalog(store, capsys, job):
+    dated = [details(number, released=str(1990 + number % 30)) for number in SCATTERED]
+    store.replace("game_details", frame(store.spark, "game_details", dated))
+
+    own = run(job, store, users=[7])
+
+    own.explain("formatted")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(game_id", capsys.readouterr().out)
+    assert len(own.inputFiles()) == 1 < len(store.read("game_details").inputFiles())
+    assert rows_of(own) == rows_of(run(job, store).where("user_id = 7")) != []
+
+
 def test_after_clustering_a_run_for_one_user_opens_no_file_without_that_user(store):
     expected = rows_of(recommendations.run_for_users(store.spark, store.data_dir, users=[7]))
     assert_same_rows(run(housekeeping.cluster_tables, store), run_sql(store.data_dir, expected_sql("cluster_tables")))
