@@ -44,11 +44,11 @@ class BloomFilter:
             .selectExpr("_page", f"{dense} AS _words")
         )
 
-    def sieve(self, rows: DataFrame) -> DataFrame:
-        """All rows with one of the keys, and a few others. No row is shuffled."""
+    def sieve(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """All rows with one of the keys and a few others, or with 'left_anti' the rest. No row is shuffled."""
         bits = f"_words[int({self._word} % {_PAGE_WORDS})] & {self._mask}"
         passes = F.expr(f"{self._word} div {_PAGE_WORDS} = _page AND ({bits}) = {self._mask}")
-        return rows.join(self._pages.hint("broadcast"), passes, "left_semi")
+        return rows.join(self._pages.hint("broadcast"), passes, how)
 
 
 class KeySet:
@@ -88,9 +88,19 @@ class KeySet:
     def sieve(self, rows: DataFrame) -> DataFrame:
         """Like ``narrow``, but never with a shuffle, at the price of a few other rows if there are very many keys."""
         if self._is_listed:
-            return rows.where(f"`{self.column}` IN ({', '.join(f'{key}L' for key in self.ids) or 'NULL'})")
+            return rows.where(self._in_list)
         return self._keys.attach(rows, "left_semi") if self._keys.is_small else self._filter.sieve(rows)
 
+    def sieved_out(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``sieve`` leaves out, also without a shuffle. None of them has one of the keys."""
+        if self._is_listed:
+            return rows.where(f"({self._in_list}) IS NOT TRUE")
+        return self._keys.attach(rows, "left_anti") if self._keys.is_small else self._filter.sieve(rows, "left_anti")
+
+    @property
+    def _in_list(self) -> str:
+        return f"`{self.column}` IN ({', '.join(f'{key}L' for key in self.ids) or 'NULL'})"
+
     @cached_property
     def _filter(self) -> BloomFilter:
         return BloomFilter(self.table, self.column, self.size)
