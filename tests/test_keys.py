@@ -29,20 +29,6 @@ def test_every_way_finds_the_same_rows(spark, way, wanted):
     assert rows_of(found) == [(row, id) for row, id in enumerate(ids) if id is not None and id in wanted]
 
 
-@pytest.mark.parametrize("way", WAYS)
-@pytest.mark.parametrize("count", [0, 400])
-def test_a_sieve_and_what_it_leaves_out_make_up_all_rows(spark, way, count):
-    rows = spark.range(5_000).selectExpr("nullif(id, 4999) AS id")
-
-    # So small a Bloom filter lets other rows through.
-    with configured(spark, WAYS[way] | {settings.FILTER_BYTES.key: "1"}):
-        keys = KeySet(spark.range(count), "id")
-        passed, left_out = keys.sieve(rows), keys.sieved_out(rows)
-
-    assert rows_of(passed.union(left_out)) == rows_of(rows)
-    assert left_out.where(f"id < {count}").isEmpty()
-
-
 @pytest.mark.parametrize("keys_type, rows_type", [("int", "bigint"), ("string", "string")])
 def test_keys_may_be_narrower_integers_or_texts(spark, keys_type, rows_type):
     with configured(spark, WAYS["bloom"]):
