@@ -7,10 +7,23 @@ import pytest
 from playshelf import settings
 from playshelf.operators import terms
 from playshelf.operators.keys import KeySet
-from playshelf.plans import catalog, libraries, texts
+from playshelf.plans import catalog, libraries, recommendations, texts
 from playshelf.scratch import concurrently
 from playshelf.sources.store import Store
-from tests.support import configured, details, edit, frame, holding, inputs, land, page_body, reply, rows_of, stop_list
+from tests.support import (
+    assert_same_rows,
+    configured,
+    details,
+    edit,
+    frame,
+    holding,
+    inputs,
+    land,
+    page_body,
+    reply,
+    rows_of,
+    stop_list,
+)
 
 
 @pytest.fixture
@@ -110,3 +123,22 @@ def test_jobs_share_the_tokens_whatever_their_stop_words_and_may_run_together(st
 
     run(catalog.backfill_details, store)
     assert words("one", "two") == ["four", "game", "more"]
+
+
+def test_a_few_users_get_the_same_recommendations_from_partly_stale_tokens(spark, sample_data, tmp_path):
+    store = Store(spark, str(sample_data / "sf0.001"), str(tmp_path / "out"))
+    finishers = store.read("owned_games").where("completed = 1").groupBy("user_id").count()
+    users = [row.user_id for row in finishers.orderBy("count", "user_id").tail(2)]
+    whole = store.read("game_details")
+    store.replace("game_details", whole.where("xxhash64(game_id) > 0"))
+    run(texts.update_game_tokens, store)
+    store.table("game_details").append(whole.where("xxhash64(game_id) <= 0"))
+
+    reused, cleaned = concurrently(
+        spark,
+        lambda: run(recommendations.recommend_by_completed, store, users=users).toArrow(),
+        lambda: recommendations.recommend_by_completed(spark, store.data_dir, users=users).toArrow(),
+    )
+
+    assert_same_rows(reused, cleaned)
+    assert max(reused["score"].to_pylist()) > 0
