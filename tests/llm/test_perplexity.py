@@ -2,6 +2,8 @@ import math
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from playshelf.llm import perplexity
@@ -143,3 +145,17 @@ def test_junk_among_the_sample_documents_goes_and_prose_stays(spark, sample_data
     shares = dict(judged.selectExpr("junk", "int(keep)").groupBy("junk").avg().collect())
 
     assert shares[False] > 0.97 and shares[True] < 0.25
+
+
+def test_grams_that_share_a_slot_are_counted_and_found_exactly(monkeypatch):
+    for name, value in {"_SLOT_BITS": 6, "_STRIP_BYTES": 500, "_TASK_GRAMS": 100}.items():
+        monkeypatch.setattr(perplexity, name, value)
+    batch = pa.record_batch({"text": [prose(vocabulary(50), 300, seed) for seed in range(4)]})
+    grams = np.concatenate([strip for strip, _ in perplexity._strips(batch["text"], 3)])
+
+    counted = pa.concat_batches(list(perplexity._count_grams([batch], 3)))
+    assert Counter(np.repeat(counted["gram"].to_numpy(), counted["count"].to_numpy())) == Counter(grams)
+
+    rows = {gram: row for row, (gram, _) in enumerate(Counter(grams).most_common(150))}
+    hot = perplexity._HotGrams(dict.fromkeys(("gram", "cost", "left_out_cost"), np.array(list(rows))))
+    assert hot.rows_of(grams).tolist() == [rows.get(gram, -1) for gram in grams]

@@ -5,10 +5,12 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playshelf.llm import repeats
 from playshelf.llm.bwt import Transform, suffix_array
 from playshelf.llm.queries import repeats_removed
 from playshelf.llm.repeats import remove_repeats, without_repeats
@@ -146,3 +148,16 @@ def test_a_repeated_row_is_a_repeat_and_other_columns_pass_through(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_segments_that_share_only_their_anchor_are_not_transformed(monkeypatch):
+    passage = bytes(range(50, 100))
+    segments = [b"<" + passage, passage + b">", *(b"%03d" % n + passage[:47] for n in range(100))]
+    columns = {"anchor": [1] * 102, "digest": list(range(102)), "copies": [1] * 101 + [2], "bytes": segments}
+    sizes, occurrences = [], repeats.occurrences
+    monkeypatch.setattr(repeats, "occurrences", lambda data, *rest: sizes.append(len(data)) or occurrences(data, *rest))
+
+    (spans,) = repeats._search_shards([pa.record_batch(columns)], [repeats._Rule(50)], 2**18)
+
+    assert [tuple(span.values())[1:] for span in spans.to_pylist()] == [(0, 1, 51), (1, 0, 50), (101, 0, 50)]
+    assert sizes == [51 + 51 + 50]
