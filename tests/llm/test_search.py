@@ -159,3 +159,14 @@ def test_graph_search_on_odd_and_empty_tables(spark, any_limits):
 
     assert ordered(found) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, 0.0)]
     assert NeighbourGraph(items.limit(0)).search(items).isEmpty()
+
+
+def test_a_start_from_cells_gives_a_good_graph_in_one_iteration(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(4000, 64))
+    vectors[:600] = vectors[0] + draw.normal(0, 0.1, (600, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = NeighbourGraph(table(spark, vectors), Descent(iterations=1, cell_size=256))
+
+    links = dict(graph.links.where("other % 20 = 0").select("other", "ids").collect())
+    assert np.mean([other in links[query] for query, _, other, _ in brute_force(vectors, 20)]) > 0.95
