@@ -19,6 +19,9 @@ _RUN_ROWS = 96
 # Large ones are multiplied in pieces of this many rows.
 _PIECE_ROWS = 384
 
+# The buckets of a pack are laid out as tiles of about this many rows.
+_TILE_ROWS = 2048
+
 
 class _Tile:
     """The rows in runs, each with its longest tails first, as a sparse matrix."""
@@ -95,6 +98,41 @@ def best_partners(table: pa.Table, threshold: int, count: int) -> pa.Table:
     return pa.table({"game_id": tile.ids[rows[best]], "other_id": partners[best], "similarity": values[best]})
 
 
+def best_partners_in_pack(games: pa.Table, threshold: int, count: int) -> pa.Table:
+    """Each game's ``count`` most similar partners in all its ``buckets`` together. A row is a whole vector.
+
+    Of several buckets with the very same games, only one is searched.
+    """
+    listed, vectors = games["buckets"].combine_chunks(), games.drop_columns("buckets").combine_chunks()
+    _, buckets, sizes = np.unique(listed.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    rows, prints = pc.list_parent_indices(listed).to_numpy(), np.zeros(len(sizes), np.uint64)
+    np.add.at(prints, buckets, np.random.default_rng(0).integers(0, 2**64, len(games), np.uint64)[rows])
+    needed = np.zeros(len(sizes), bool)
+    needed[np.unique(prints, return_index=True)[1]] = True
+    entries = np.sort((buckets << 32 | rows)[(needed & (sizes > 1))[buckets]])
+    buckets, rows = entries >> 32, entries & 0xFFFFFFFF
+
+    best, found, waiting = joined([], 3), [], 0
+    for start, stop in pairwise([*np.unique(buckets.searchsorted(buckets[::_TILE_ROWS])), len(rows)]):
+        tile = vectors.take(rows[start:stop]).append_column("bucket", pa.array(buckets[start:stop]))
+        partners = best_partners(tile.append_column("block", pa.repeat(0, len(tile))), threshold, count)
+        found.append([column.to_numpy() for column in partners.columns])
+        waiting += len(partners)
+        if waiting > DENSE_CELLS:
+            best, found, waiting = _best_distinct([best, *found], count), [], 0
+    return pa.table(_best_distinct([best, *found], count), ["game_id", "other_id", "similarity"])
+
+
+def _best_distinct(parts: list[list[np.ndarray]], count: int) -> list[np.ndarray]:
+    """Of games, partners and similarities in which a pair may recur, each game's ``count`` best partners."""
+    games, partners, values = joined(parts, 3)
+    order = np.lexsort((-values, partners, games))
+    order = np.delete(order, 1 + np.flatnonzero((np.diff(games[order]) == 0) & (np.diff(partners[order]) == 0)))
+    order = order[np.lexsort((-values[order], games[order]))]
+    best = order[places(games[order]) <= count]
+    return [games[best], partners[best], values[best]]
+
+
 def spanning_links(table: pa.Table, threshold: int) -> pa.Table:
     """Links that connect the same games as the close pairs do, but at most one per row."""
     tile, roots = _Tile(table), np.arange(len(table))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,29 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _GAMES_AT_A_TIME = 512
 
 
-def bucket_keys(batches: Iterator[pa.RecordBatch], keys: int, key_words: int) -> Iterator[pa.RecordBatch]:
-    """From each game's ``words`` and ``weights``, its ``buckets``: so many keys of ``key_words`` words each.
+class Keys(NamedTuple):
+    """Keys of some ``games``: each one's row among those, its bucket, and its lead, the rarest of its words."""
+
+    games: pa.RecordBatch
+    rows: np.ndarray
+    buckets: np.ndarray
+    leads: np.ndarray
+
+
+class Packing(NamedTuple):
+    """Where buckets are searched. Those with one lead share a pack, so a game is in far fewer packs than buckets.
+
+    Most leads are hashed into the ``shared`` packs. Those in ``own`` have that many packs to themselves.
+    The ``crowded`` buckets are too large for any pack.
+    """
+
+    shared: int
+    own: dict[int, int]
+    crowded: np.ndarray
+
+
+def common_keys(batches: Iterator[pa.RecordBatch], keys: int, key_words: int) -> Iterator[Keys]:
+    """Of so many keys of ``key_words`` words per game, those without any of its first ``rare_words`` ``words``.
 
     In a draw every word runs a race with the same luck in all vectors, at a speed of its squared weight
     (Moulton and Jiang, 2018). So two vectors have the same winner the more often, the more weight they share.
@@ -29,20 +51,51 @@ def bucket_keys(batches: Iterator[pa.RecordBatch], keys: int, key_words: int) ->
             games = batch[first : first + _GAMES_AT_A_TIME]
             words, weights = games["words"].flatten().to_numpy().view(np.uint64), games["weights"].flatten().to_numpy()
             ends = np.append(0, np.cumsum(games["words"].value_lengths()))
-            winners = np.array([_winners(words[a:b], weights[a:b], salts) for a, b in pairwise(ends)])
-            buckets = np.arange(keys, dtype=np.uint64)
+            winners = np.array([a + _winners(words[a:b], weights[a:b], salts) for a, b in pairwise(ends)])
+            rarest = winners[:, parts.T].min(axis=1)
+            rows, kept = np.nonzero(rarest >= (ends[:-1] + games["rare_words"].to_numpy())[:, None])
+            buckets = kept.astype(np.uint64)
             for draws in parts.T:
-                buckets = _mixed(buckets + winners[:, draws])
-            offsets = keys * np.arange(len(games) + 1, dtype=np.int32)
-            buckets = pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
-            yield pa.record_batch({"game_id": games["game_id"], "buckets": buckets})
+                buckets = _mixed(buckets + words[winners[rows, draws[kept]]])
+            yield Keys(games, rows, buckets.view(np.int64), words[rarest[rows, kept]].view(np.int64))
+
+
+def listed(keys: Keys) -> pa.RecordBatch:
+    """Each key's ``bucket`` and ``lead``, and the ``size`` of its game's vector."""
+    sizes = keys.games["words"].value_lengths().take(keys.rows)
+    return pa.record_batch({"bucket": keys.buckets, "lead": keys.leads, "size": sizes})
+
+
+def in_packs(keys: Keys, packing: Packing) -> pa.RecordBatch:
+    """Each game once per ``pack`` that has some of its ``buckets``."""
+    ordinary = ~_is_among(keys.buckets, packing.crowded)
+    rows, buckets, leads = keys.rows[ordinary], keys.buckets[ordinary], keys.leads[ordinary]
+    distinct, lead_of = np.unique(leads, return_inverse=True)
+    own = np.array([packing.own.get(lead, 0) for lead in distinct.tolist()], np.int64)[lead_of]
+    packs = np.where(own > 0, leads + buckets % np.maximum(own, 1), leads % packing.shared)
+    order = np.lexsort((packs, rows))
+    rows, packs = rows[order], packs[order]
+    firsts = np.flatnonzero(np.diff([rows, packs], prepend=-1).any(axis=0))
+    together = pa.ListArray.from_arrays(np.append(firsts, len(rows)).astype(np.int32), buckets[order])
+    games = keys.games.take(rows[firsts])
+    return games.append_column("pack", pa.array(packs[firsts])).append_column("buckets", together)
+
+
+def in_crowds(keys: Keys, packing: Packing) -> pa.RecordBatch:
+    """Each game's id once for every crowded ``bucket`` that it is in."""
+    crowded = _is_among(keys.buckets, packing.crowded)
+    return pa.record_batch({"game_id": keys.games["game_id"].take(keys.rows[crowded]), "bucket": keys.buckets[crowded]})
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.searchsorted(values) < ascending.searchsorted(values, "right")
 
 
 def _winners(words: np.ndarray, weights: np.ndarray, salts: np.ndarray) -> np.ndarray:
     winners = []
     for some in np.array_split(salts, len(words) * len(salts) // DENSE_CELLS + 1):
         luck = ((_mixed(some[:, None] ^ words) >> 11).view(np.int64) + 0.5) / 2**53
-        winners.append(words[(np.log(luck) / weights**2).argmax(axis=1)])
+        winners.append((np.log(luck) / weights**2).argmax(axis=1))
     return np.concatenate(winners)
 
 

@@ -5,8 +5,9 @@ cosine comes entirely from their tails from w on, and is at most the product of
 So a game is put only in the buckets of those words whose tail is still as long as the threshold, and
 common words make no buckets. This is the length-bounded prefix filter of Bayardo, Ma and Srikant
 (2007) and of Anastasiu and Karypis (2014). It loses no pair, but at a low threshold its buckets grow with
-the catalog. So by default, a game's nearest games are sought in buckets of games that agree in several words,
-drawn by their weights. Those stay small, and lose a few percent of the pairs. Every cosine found is exact.
+the catalog. So by default, only rare words make such buckets. Games that share none are sought in buckets of games
+that agree in several common words, drawn by their weights. Those are far smaller, and lose a few percent of the pairs.
+Every cosine found is exact.
 
 Games that agree in all words that anyone else uses are copies. Only the lowest, their original, is searched.
 """
@@ -14,21 +15,24 @@ Games that agree in all words that anyone else uses are copies. Only the lowest,
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from playshelf import settings
 from playshelf.functions import named
 from playshelf.functions.numbers import from_millionths, millionths
 from playshelf.kernels import cosine as kernels
 from playshelf.kernels.arrays import MILLION
-from playshelf.kernels.sampling import bucket_keys
+from playshelf.kernels.sampling import Keys, Packing, common_keys, in_crowds, in_packs, listed
 from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.graphs.components import connected_components
-from playshelf.operators.skew import LookupTable, fan_out, lookup, shuffled, sized, top_n
+from playshelf.operators.skew import fan_out, lookup, shuffled, sized, task_count, top_n
 from playshelf.scratch import materialize, materialize_measured
 
 _PRINTS = ["print_1", "print_2"]
+_PARTNERS = "game_id bigint, other_id bigint, similarity bigint"
 
 # Only common words make large buckets, and their tails are short, so a block takes this many times more rows.
 _BLOCK_SCALE = 4
@@ -36,18 +40,25 @@ _BLOCK_SCALE = 4
 # Buckets per game, and the drawn words that make one. They find about 97% of the neighbors from a cosine of 0.5.
 KEYS, KEY_WORDS = 640, 4
 
+# A word is rare if at most this many games use it.
+RARE_GAMES = 256
+
+# Packs are planned on so small a share of the games that a full block has about this many of them.
+_PLANNING_ROWS = 128
+
 
 def nearest_games(documents: DataFrame, min_similarity: float = 0.5, n: int = 10, exact: bool = False) -> DataFrame:
     """Each game's ``n`` most similar other games among those with at least ``min_similarity``."""
     threshold = round(min_similarity * MILLION)
     copies, originals = _copies_and_originals(documents)
     kernel = partial(kernels.best_partners, threshold=threshold, count=n)
-    entries = _by_prefix(originals, threshold) if exact else _by_drawn_words(originals)
+    found = _search(_by_prefix(originals, threshold, only_rare=not exact), kernel, _PARTNERS)
+    if not exact:
+        found = found.unionByName(_by_drawn_words(originals, threshold, n))
     among_copies = originals.selectExpr("game_id", "game_id AS other_id", "copy_similarity AS similarity")
     # A pair meets in several buckets. The product of its tails is the whole cosine in the rarest one.
     partners = (
-        _search(entries, kernel, "game_id bigint, other_id bigint, similarity bigint")
-        .unionByName(among_copies.where(f"similarity >= {threshold}"))
+        found.unionByName(among_copies.where(f"similarity >= {threshold}"))
         .groupBy(*named(original="game_id", partner="other_id"))
         .agg(*named(similarity="max(similarity)"))
     )
@@ -108,6 +119,7 @@ def _copies_and_originals(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             "entries.word AS words",
             "entries.weight AS weights",
             "entries.rest AS rests",
+            f"size(filter(entries.df, df -> df <= {RARE_GAMES})) AS rare_words",
             f"{millionths('pow(entries[0].rest, 2)')} AS copy_similarity",
         )
     )
@@ -131,19 +143,54 @@ def _needed_buckets(entries: DataFrame) -> DataFrame:
     )
 
 
-def _by_drawn_words(vectors: DataFrame) -> DataFrame:
-    """Each whole vector in those of its ``KEYS`` buckets that are needed. Similar ones very likely share one."""
-    keyed = vectors.select("game_id", "words", "weights").mapInArrow(
-        partial(bucket_keys, keys=KEYS, key_words=KEY_WORDS), "game_id bigint, buckets array<bigint>"
+def _by_drawn_words(originals: DataFrame, threshold: int, n: int) -> DataFrame:
+    """Each game's best partners in those of its ``KEYS`` buckets that are made of common words.
+
+    Games whose common words alone make them similar very likely share one. A vector travels once per pack of buckets.
+    """
+    vectors = originals.selectExpr("game_id", "words", "weights", "rare_words", "get(rests, rare_words) AS rest")
+    vectors = vectors.where(f"rest >= {(threshold - 1) / MILLION}D")
+    packing = _plan_packs(vectors)
+    schema = vectors.selectExpr("*", "bigint(NULL) AS pack", "CAST(NULL AS array<bigint>) AS buckets").schema
+    packs = fan_out(_from_keys(vectors, partial(in_packs, packing=packing), schema), "pack").groupBy("pack")
+    search = partial(kernels.best_partners_in_pack, threshold=threshold, count=n)
+    found = packs.applyInArrow(lambda pack: search(pack), _PARTNERS)
+    if not len(packing.crowded):
+        return found
+    crowds = _from_keys(vectors, partial(in_crowds, packing=packing), "game_id bigint, bucket bigint")
+    entries = materialize(crowds).selectExpr("*", "bucket AS position").join(shuffled(vectors), "game_id")
+    return found.unionByName(_search(entries, partial(kernels.best_partners, threshold=threshold, count=n), _PARTNERS))
+
+
+def _plan_packs(vectors: DataFrame) -> Packing:
+    """Estimate the sizes of buckets and packs. That decides where a bucket is searched, never whether."""
+    block_rows, pack_words = _BLOCK_SCALE * settings.TILE_ROWS.of(vectors), settings.PACK_WORDS.of(vectors)
+    step = max(block_rows // _PLANNING_ROWS, 1)
+    some = vectors.where(f"pmod(xxhash64(game_id, 'plan'), {step}) = 0")
+    keys, measured = materialize_measured(
+        _from_keys(some, listed, "bucket bigint, lead bigint, size int"), words=f"{step} * coalesce(sum(size), 0)"
+    )
+    loads = keys.groupBy("lead").agg(*named(words=f"{step} * sum(size)")).where(f"words > {pack_words}")
+    crowded = keys.groupBy("bucket").count().where(f"{step} * count > {block_rows}")
+    return Packing(
+        shared=task_count(vectors) + measured["words"] // pack_words,
+        own=dict(loads.selectExpr("lead", f"ceil(words / {_BLOCK_SCALE * pack_words})").collect()),
+        crowded=np.sort(crowded.select("bucket").toArrow()["bucket"].to_numpy()),
     )
-    entries = materialize(keyed).selectExpr("game_id", "posexplode(buckets) AS (position, bucket)")
-    needed = materialize(LookupTable(_needed_buckets(entries), ["bucket"]).attach(entries, "left_semi"))
-    return needed.join(shuffled(vectors.selectExpr("game_id", "words", "weights", "rests[0] AS rest")), "game_id")
 
 
-def _by_prefix(vectors: DataFrame, threshold: int) -> DataFrame:
-    """The vectors' tails in the buckets of their first words. Every pair that reaches ``threshold`` shares one."""
-    long_enough = f"filter(rests, rest -> rest >= {(threshold - 1) / MILLION}D)"
+def _from_keys(vectors: DataFrame, rows_of: Callable[[Keys], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    keys_of = partial(common_keys, keys=KEYS, key_words=KEY_WORDS)
+    return vectors.mapInArrow(lambda batches: map(rows_of, keys_of(batches)), schema)
+
+
+def _by_prefix(vectors: DataFrame, threshold: int, only_rare: bool = False) -> DataFrame:
+    """The vectors' tails in the buckets of their first words. Every pair that reaches ``threshold`` shares one.
+
+    With ``only_rare``, that holds for the pairs that have a rare word in common.
+    """
+    rests = "slice(rests, 1, rare_words)" if only_rare else "rests"
+    long_enough = f"filter({rests}, rest -> rest >= {(threshold - 1) / MILLION}D)"
     return vectors.selectExpr("*", f"posexplode({long_enough}) AS (position, rest)").selectExpr(
         "game_id",
         "position",

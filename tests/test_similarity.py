@@ -9,6 +9,7 @@ import pytest
 from playshelf import settings
 from playshelf.expected import expected_sql
 from playshelf.jobs import JOBS
+from playshelf.operators import similar_games
 from playshelf.operators.similar_users import overlapping_users
 from tests.support import assert_same_rows, configured, details, frame, holding, inputs, rows_of, run_sql, stop_list
 
@@ -49,6 +50,32 @@ def test_drawn_words_find_nearly_all_similar_games(spark, folder, sample_data, c
     assert len(found) <= len(nearest) and min(similarity for *_, similarity in found) >= 0.5
 
 
+def test_games_that_share_no_rare_word_meet_in_packs_or_crowds(spark, folder, any_limits, monkeypatch):
+    monkeypatch.setattr(similar_games, "RARE_GAMES", 3)
+    columns = "game_id", "other_id", "similarity"
+    found = set(rows_of(JOBS["approx_similar_games"](spark, folder), *columns))
+    nearest = set(rows_of(run_sql(folder, expected_sql("most_similar_games")), *columns))
+
+    assert len(found & nearest) >= 0.95 * len(nearest) and len(found) <= len(nearest)
+
+
+def test_a_vector_travels_once_per_pack_and_not_once_per_bucket(spark, tmp_path, monkeypatch):
+    draw = random.Random(1)
+    texts = [" ".join(f"word{word}" for word in draw.sample(range(20), 8)) for _ in range(900)]
+    folder = inputs(tmp_path, game_details=[details(number, text) for number, text in enumerate(texts)])
+    sent, search = spark.sparkContext.accumulator(0), similar_games.kernels.best_partners_in_pack
+
+    def counting(games, **options):
+        sent.add(len(games))
+        return search(games, **options)
+
+    monkeypatch.setattr(similar_games.kernels, "best_partners_in_pack", counting)
+    found = rows_of(JOBS["approx_similar_games"](spark, folder))
+
+    assert_same_rows(found, rows_of(run_sql(folder, expected_sql("most_similar_games"))))
+    assert 0 < sent.value <= 8 * len(texts)
+
+
 def test_collectors_with_the_same_games_are_not_paired_game_by_game(spark, tmp_path):
     library = [holding(user, number, completed=1) for user in (1, 2, 3) for number in range(0, 60_000, 1 + user // 3)]
     partners = JOBS["co_completed_games"](spark, inputs(tmp_path, owned_games=library))
