@@ -3,6 +3,9 @@
 Word vectors come from latent semantic analysis (Deerwester et al., 1990). The leading singular vectors of the
 catalog's TF-IDF matrix are found by subspace iteration, in which each product is a join and a sum. The vectors
 stay in a table, so every word has one, however rare, and nothing depends on how the work is divided.
+
+A game's weights lie together. The vectors of the common words come to them and are summed on the spot, so only
+the uses of rare words make a vector cross a shuffle.
 """
 
 from functools import partial
@@ -15,7 +18,8 @@ from playshelf.kernels.linear import gram_cells, multiplied
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.catalog_vectors import catalog_weights
 from playshelf.operators.library import completed, unfinished
-from playshelf.operators.skew import LookupTable, lookup, shuffled, top_n
+from playshelf.operators.repeated_joins import PopularRows, StandingRows
+from playshelf.operators.skew import NARROW_ROW_BYTES, LookupTable, lookup, shuffled, top_n
 from playshelf.scratch import materialize
 
 
@@ -28,10 +32,12 @@ def fit(weights: DataFrame, dimensions: int = 32, iterations: int = 2) -> DataFr
     """A ``vector`` for every ``word``, in which each direction is as long as it is strong in the catalog."""
     start = f"transform(sequence(1, {dimensions:d}), i -> xxhash64(game_id, i, {RANDOM_SEED}) / pow(2, 63)) AS vector"
     games = weights.select("game_id").distinct().selectExpr("game_id", start)
-    for _ in range(iterations):
-        words = _product(weights, _orthonormal(games, dimensions), "word", dimensions)
-        games = _product(weights, words, "game_id", dimensions)
-    return _product(weights, _orthonormal(games, dimensions), "word", dimensions)
+    by_word = PopularRows(weights, "word", _row_bytes(dimensions))
+    with StandingRows(weights, "game_id") as by_game:
+        words = _word_vectors(by_game, games, dimensions)
+        for _ in range(iterations):
+            words = _word_vectors(by_game, _summed(by_word.join(words), "game_id", dimensions), dimensions)
+    return words
 
 
 def recommend(words: DataFrame, weights: DataFrame, library: DataFrame, dimensions: int = 32, n: int = 10) -> DataFrame:
@@ -39,22 +45,32 @@ def recommend(words: DataFrame, weights: DataFrame, library: DataFrame, dimensio
 
     A game's vector is the weighted sum of its words' vectors, so every game with a word takes part.
     """
-    vectors = _unit_length(_product(weights, words, "game_id", dimensions), dimensions)
-    games = LookupTable(vectors, ["game_id"], f"{8 * dimensions}")
+    by_word = PopularRows(weights, "word", _row_bytes(dimensions))
+    games = materialize(_unit_length(_summed(by_word.join(words), "game_id", dimensions), dimensions))
+    holdings = PopularRows(library, "game_id", _row_bytes(dimensions))
     total = ", ".join(f"sum(vector[{i}])" for i in range(dimensions))
-    sums = games.attach(completed(library)).groupBy("user_id").agg(*named(vector=f"array({total})"))
-    tastes = _unit_length(sums, dimensions).withColumnRenamed("vector", "taste")
-    scores = games.attach(lookup(unfinished(library), shuffled(tastes), ["user_id"])).selectExpr(
+    sums = holdings.join(games, completed(library)).groupBy("user_id").agg(*named(vector=f"array({total})"))
+    tastes = materialize(_unit_length(sums, dimensions).withColumnRenamed("vector", "taste"))
+    scores = holdings.join(games, lookup(unfinished(library), shuffled(tastes), ["user_id"])).selectExpr(
         "user_id", "game_id", f"round({_dot('taste', 'vector', dimensions)}, 6) AS score"
     )
     return top_n(scores, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
 
 
-def _product(weights: DataFrame, vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
-    """Per ``key``, a word or a game, the weighted sum of the ``vectors`` of its games or words."""
+def _row_bytes(dimensions: int) -> int:
+    return NARROW_ROW_BYTES + 8 * dimensions
+
+
+def _word_vectors(weights: StandingRows, games: DataFrame, dimensions: int) -> DataFrame:
+    """Per word, the weighted sum of its games' vectors, once those are made orthonormal."""
+    games = LookupTable(_orthonormal(games, dimensions), ["game_id"], f"{8 * dimensions}")
+    return materialize(_summed(weights.join(games.table, games.is_small), "word", dimensions))
+
+
+def _summed(weighted: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """Per ``key``, a word or a game, the sum of each ``weight`` times its ``vector``."""
     total = ", ".join(f"sum(weight * vector[{i}])" for i in range(dimensions))
-    table = LookupTable(vectors, vectors.columns[:1], f"{8 * dimensions} + octet_length(string({vectors.columns[0]}))")
-    return table.attach(weights).groupBy(key).agg(*named(vector=f"array({total})"))
+    return weighted.groupBy(key).agg(*named(vector=f"array({total})"))
 
 
 def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:

@@ -150,6 +150,21 @@ def rows_of(result, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result), key=_order)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that it writes to shuffles. What is cached or checkpointed doesn't count."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> list:
     exact = [(False, 0) if value is None or isinstance(value, float) else (True, value) for value in row]
     return [exact, [value for value in row if isinstance(value, float)]]
