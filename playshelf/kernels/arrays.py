@@ -1,5 +1,7 @@
 """Array helpers that the kernels share."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,9 @@ HALF = 0.50000001
 # Cells of a dense matrix that is built for one product.
 DENSE_CELLS = 500_000
 
+# Words, or cells of a sparse matrix, that are spelled out at a time. Each takes about a hundred bytes meanwhile.
+PORTION_CELLS = 100_000
+
 
 def to_millionths(values: np.ndarray) -> np.ndarray:
     """Non-negative values in whole millionths, rounded half up."""
@@ -43,6 +48,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owners, np.arange(len(owners)) + (starts + lengths - np.cumsum(lengths))[owners]
 
 
+def portions(sizes: np.ndarray) -> list[slice]:
+    """Cut rows of these sizes into stretches of at most ``PORTION_CELLS`` plus one row. No rows make one stretch."""
+    portion = (np.cumsum(sizes, dtype=np.int64) - sizes) // PORTION_CELLS
+    return [slice(*ends) for ends in pairwise([0, *(1 + np.flatnonzero(np.diff(portion))).tolist(), len(sizes)])]
+
+
 def joined(parts: list[tuple], columns: int) -> list[np.ndarray]:
     """The columns of parts that each hold one array per column."""
     return [np.concatenate([np.empty(0, np.int64), *(part[i] for part in parts)]) for i in range(columns)]

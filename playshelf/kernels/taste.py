@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from playshelf.kernels.arrays import DENSE_CELLS, highest, joined, positions_in
+from playshelf.kernels.arrays import PORTION_CELLS, highest, joined, portions, positions_in
 from playshelf.kernels.pack import LISTED_NEIGHBORS, SEED, Pack, Strip
 
 BINS = 100
@@ -72,15 +72,19 @@ def ranked_pairs(pack: Pack) -> Iterator[pa.Table]:
 
 def shared_terms(pack: Pack) -> Iterator[pa.Table]:
     """For each candidate and each of its k closest seeds, the terms that make up their cosine."""
-    width = len(pack.vocabulary)
     for rows, k, seeds, _, _ in _matches(pack, neighbors_only=True):
-        # List every cell of each pair's seed, and look for the candidate's cell in the same column.
-        pair, theirs = pack.cells_of(seeds)
-        own = positions_in(rows[pair] * width + pack.columns[theirs], pack.rows * width + pack.columns)
-        pair, theirs, own = pair[own >= 0], theirs[own >= 0], own[own >= 0]
+        for some in portions(pack.row_cells[seeds]):
+            yield _terms_table(pack, rows[some], k[some], seeds[some])
 
-        words, products = pack.words_of(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
-        yield pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], **words, product=products)
+
+def _terms_table(pack: Pack, rows: np.ndarray, k: np.ndarray, seeds: np.ndarray) -> pa.Table:
+    """List every cell of each pair's seed, and look for the candidate's cell in the same column."""
+    (pair, theirs), (_, cells), width = pack.cells_of(seeds), pack.cells_of(np.unique(rows)), len(pack.vocabulary)
+    found = positions_in(rows[pair] * width + pack.columns[theirs], pack.rows[cells] * width + pack.columns[cells])
+    pair, theirs, own = pair[found >= 0], theirs[found >= 0], cells[found[found >= 0]]
+
+    words, products = pack.words_of(pack.columns[own]), pack.weights[own] * pack.weights[theirs]
+    return pack.result(rows[pair], k=k[pair], seed_id=pack.ids[seeds[pair]], **words, product=products)
 
 
 def _sums(pack: Pack, strip: Strip) -> tuple[np.ndarray, ...]:
@@ -109,7 +113,7 @@ def _matches(pack: Pack, neighbors_only: bool) -> Iterator[list[np.ndarray]]:
         row, position = np.nonzero((values > 0) & (np.arange(values.shape[1]) < wanted[:, None]))
         parts.append((rows[row], k[row], seeds[columns[row, position]], values[row, position], position + 1))
         pairs += len(row)
-        if pairs > DENSE_CELLS:
+        if pairs > PORTION_CELLS:
             yield joined(parts, 5)
             parts, pairs = [], 0
     yield joined(parts, 5)
