@@ -5,11 +5,14 @@ list of ids is packed into bytes: each id plus 1, or 0 for a gap, in base 128 wi
 the last. So the commonest words take one byte, and nearly all others two.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import ranges
+from playshelf.kernels.arrays import portions, ranges
 
 
 def packed(ids: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -53,7 +56,9 @@ def word_lists(games: pa.Table) -> pa.ListArray:
     words = games["words"].combine_chunks()
     if "term_words" not in games.column_names:
         return words
-    return pc.coalesce(games["term_words"].combine_chunks().cast(pa.list_(pa.int32())), unpacked(words))
+    sizes = pc.binary_length(words).fill_null(0).to_numpy()
+    ids = pa.concat_arrays([unpacked(words[some]) for some in portions(sizes)])
+    return pc.coalesce(games["term_words"].combine_chunks().cast(pa.list_(pa.int32())), ids)
 
 
 class TermCounts:
@@ -64,20 +69,36 @@ class TermCounts:
     """
 
     def __init__(self, words: pa.ListArray, known: np.ndarray, is_term: np.ndarray):
-        coded, game = words.flatten().dictionary_encode(), words.value_parent_indices().to_numpy()
-        self._words, numbers = coded.dictionary, coded.indices.fill_null(-1).to_numpy().astype(np.int64) + 1
-        single = (numbers > 0) & ~(is_term & (np.bincount(game, minlength=len(words)) > 1))[game]
-        paired = (numbers[:-1] > 0) & (numbers[1:] > 0) & (game[:-1] == game[1:])
-        terms = np.concatenate([numbers[single] << 32, (numbers[:-1] << 32 | numbers[1:])[paired]])
-        game = np.concatenate([game[single], game[1:][paired]])
-
-        self._terms = pc.unique(terms[known[game]])
-        codes = pc.index_in(terms, self._terms).fill_null(-1).to_numpy()
-        cells, self.counts = np.unique((game << 32 | codes)[codes >= 0], return_counts=True)
-        self.codes, self.lengths = cells & 0xFFFFFFFF, np.bincount(cells >> 32, minlength=len(words))
-        self.size = len(self._terms)
+        coded = words.flatten().dictionary_encode()
+        self._words, numbers = coded.dictionary, coded.indices.fill_null(-1).to_numpy()
+        sizes = words.value_lengths().fill_null(0).to_numpy()
+        wanted = [pc.unique(terms) for _, terms in _terms_of(np.flatnonzero(known), numbers, sizes, is_term)]
+        self._terms = pc.unique(pa.chunked_array(wanted))
+
+        index, parts = pd.Index(self._terms.to_numpy()), []
+        self.lengths, self.size = np.zeros(len(words), np.int64), len(self._terms)
+        for game, terms in _terms_of(np.arange(len(words)), numbers, sizes, is_term):
+            codes = index.get_indexer(terms)
+            cells, counts = np.unique((game << 32 | codes)[codes >= 0], return_counts=True)
+            np.add.at(self.lengths, cells >> 32, 1)
+            parts.append(np.array([cells & 0xFFFFFFFF, counts], np.int32))
+        self.codes, self.counts = np.concatenate(parts, axis=1)
 
     def words_of(self, codes: np.ndarray) -> dict[str, pa.Array]:
         """Each term's ``word``, and its ``next_word``, which is null unless the term is a pair."""
         halves = zip(("word", "next_word"), np.divmod(self._terms.to_numpy()[codes], 2**32))
         return {name: self._words.take(pa.array(numbers - 1, mask=numbers == 0)) for name, numbers in halves}
+
+
+def _terms_of(
+    games: np.ndarray, words: np.ndarray, sizes: np.ndarray, is_term: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The game and the term of every use of a term in some ``games``, a bounded portion at a time."""
+    starts = np.cumsum(sizes) - sizes
+    for some in portions(sizes[games]):
+        row, cells = ranges(starts[games[some]], sizes[games[some]])
+        game, numbers = games[some][row], words[cells].astype(np.int64) + 1
+        single = (numbers > 0) & ~(is_term[game] & (sizes[game] > 1))
+        paired = (numbers[:-1] > 0) & (numbers[1:] > 0) & (game[:-1] == game[1:])
+        terms = np.concatenate([numbers[single] << 32, (numbers[:-1] << 32 | numbers[1:])[paired]])
+        yield np.concatenate([game[single], game[1:][paired]]), terms

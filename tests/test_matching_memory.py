@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from playshelf.kernels import pack, taste
+from playshelf.kernels import words as wording
 
 
 def peak_megabytes(action: Callable) -> float:
@@ -41,3 +42,14 @@ def test_the_terms_of_many_neighbors_are_listed_in_portions():
 
     (sums,) = taste.neighbor_sums(lot)
     assert np.isclose(sum(totals), sums["total"].to_numpy().sum() / 1e6) and peak < 50
+
+
+def test_the_terms_of_a_full_pack_are_counted_in_portions():
+    ids, counted = word_ids(20_000, 100), []
+    words = wording.packed(ids.flatten(), ids.offsets.to_numpy())
+    games = pa.table({"words": words, "term_words": pa.nulls(len(ids), ids.type)})
+    known = np.ones(len(ids), bool)
+
+    peak = peak_megabytes(lambda: counted.append(wording.TermCounts(wording.word_lists(games), known, ~known)))
+
+    assert counted[0].counts.sum() == 20_000 * 199 and peak < 100
