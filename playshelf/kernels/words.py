@@ -41,6 +41,11 @@ def with_word_ids(games: pa.Table, entries: pa.Table) -> pa.Table:
 
     Games without a known word give no row.
     """
+    sizes = pc.count_substring(games["text"], " ").fill_null(0).to_numpy() + 1
+    return pa.concat_tables(_translated(games[some], entries) for some in portions(sizes))
+
+
+def _translated(games: pa.Table, entries: pa.Table) -> pa.Table:
     words = pc.split_pattern(games["text"].combine_chunks(), " ")
     entry = pc.index_in(words.flatten(), entries["word"].combine_chunks())
     game, known = words.value_parent_indices().to_numpy(), entry.is_valid().to_numpy(zero_copy_only=False)

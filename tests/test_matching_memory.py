@@ -53,3 +53,13 @@ def test_the_terms_of_a_full_pack_are_counted_in_portions():
     peak = peak_megabytes(lambda: counted.append(wording.TermCounts(wording.word_lists(games), known, ~known)))
 
     assert counted[0].counts.sum() == 20_000 * 199 and peak < 100
+
+
+def test_a_full_shelf_is_translated_in_portions():
+    ids, translated = word_ids(20_000, 100), []
+    games = pa.table({"game_id": range(len(ids)), "text": [" ".join(map(str, own)) for own in ids.to_pylist()]})
+    entries = pa.table({"word": list(map(str, range(200))), "word_id": pa.array(range(200), pa.int32())})
+
+    peak = peak_megabytes(lambda: translated.append(wording.with_word_ids(games, entries)))
+
+    assert wording.unpacked(translated[0]["words"].combine_chunks()) == ids and peak < 30
