@@ -17,12 +17,15 @@ GENRES_PER_ROW = 32
 
 
 class _MixLayout:
-    """A mix travels as arrays, one row per ``part`` of the genres. Each genre has a ``slot`` in its part."""
+    """A mix travels as arrays, one row per ``part`` of the genres. Each genre has a ``slot`` in its part.
 
-    def __init__(self, games: DataFrame):
+    Every broadcast passes through the driver, so mixes are broadcast only if those of all ``trips`` together fit.
+    """
+
+    def __init__(self, games: DataFrame, trips: int):
         genres = games.selectExpr("explode(genres) AS genre").distinct()
         count = genres.count()
-        self._parts = count // GENRES_PER_ROW + 1
+        self._parts, self._trips = count // GENRES_PER_ROW + 1, trips
         parted = genres.selectExpr("genre", f"pmod(xxhash64(genre), {self._parts}) AS part")
         slots, measured = materialize_measured(
             parted.selectExpr("*", "row_number() OVER (PARTITION BY part ORDER BY genre) - 1 AS slot"),
@@ -37,7 +40,7 @@ class _MixLayout:
 
     def along(self, links: DataFrame, mixes: DataFrame, senders: LookupTable) -> DataFrame:
         """Each link with the mix of its end among ``senders``."""
-        side = sized(mixes, senders.rows * self._parts, NARROW_ROW_BYTES + 8 * self._width)
+        side = sized(mixes, senders.rows * self._parts * self._trips, NARROW_ROW_BYTES + 8 * self._width)
         return lookup(links, side, senders.keys)
 
 
@@ -52,7 +55,7 @@ def spread_genres(library: DataFrame, catalog: DataFrame, iterations: int = 10)
         library.sparkSession,
         lambda: LookupTable(degrees.where("unknown > 0"), ["user_id"]),
         lambda: LookupTable(open_links.groupBy("game_id").agg(*named(players="count(*)")), ["game_id"]),
-        lambda: _MixLayout(known.table),
+        lambda: _MixLayout(known.table, trips=2 * max(iterations, 1)),
     )
     open_links = materialize(unknown.attach(users.attach(open_links)).select("user_id", "game_id", "games", "players"))
 

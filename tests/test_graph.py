@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from playshelf import settings
 from playshelf.operators.graphs import propagation
 from playshelf.operators.graphs.components import connected_components
 from playshelf.operators.graphs.influence import influence
 from playshelf.operators.recommend import by_game_weight
-from tests.support import assert_same_rows, details, frame, holding
+from tests.support import assert_same_rows, configured, details, frame, holding
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,11 @@ def test_genres_spread_for_ten_iterations(spark, library, minutes, monkeypatch):
         propagation.spread_genres(library, frame(spark, "game_details", catalog * 2)),
         [(game, names[n], float(share)) for (game, n), share in np.ndenumerate(mixes) if unknown[game] and share],
     )
+
+
+def test_mixes_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(spark, library, plans):
+    catalog = frame(spark, "game_details", [details(game, genre="Action") for game in range(20)])
+    with configured(spark, {settings.BROADCAST_BYTES.key: "10000"}):
+        propagation.spread_genres(library, catalog, iterations=3)
+
+    assert "Broadcast" not in plans().rpartition("== Physical Plan ==")[2]
