@@ -61,11 +61,16 @@ def game_documents(catalog: DataFrame, stop_words: DataFrame, column: str = DESC
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """How often each game uses each word and each pair of neighboring words."""
+    """How often each game uses each word and each pair of neighboring words. ``documents`` has one row per game.
+
+    Terms are sorted and counted within their row, so a task holds those of one description at a time.
+    """
+    ends = "filter(transform(terms, (term, i) -> if(term = get(terms, i + 1), 0, i + 1)), stop -> stop > 0)"
+    runs = "transform(ends, (stop, i) -> struct(terms[stop - 1], bigint(stop - coalesce(get(ends, i - 1), 0))))"
     return (
-        documents.select("game_id", F.explode(text.terms_of("tokens")).alias("term"))
-        .groupBy("game_id", "term")
-        .agg(*named(tf="count(*)"))
+        documents.select("game_id", F.sort_array(text.terms_of("tokens")).alias("terms"))
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("game_id", f"inline({runs}) AS (term, tf)")
         .selectExpr("game_id", "term", "if(contains(term, ' '), 2, 1) AS words", "tf")
     )
 

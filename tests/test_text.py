@@ -11,7 +11,7 @@ from playshelf.functions.text import MARKUP
 from playshelf.operators import clouds, terms
 from playshelf.operators.catalog import with_release_dates
 from playshelf.plans.texts import description_terms
-from tests.support import assert_same_rows, details, frame, inputs, rows_of, stop_list
+from tests.support import assert_same_rows, details, frame, inputs, rows_of, shuffled_rows, stop_list
 
 HTML = {
     None: "",
@@ -133,3 +133,11 @@ def test_release_dates(spark):
     expected = [(text, *parsed) for text, parsed in DATES.items()] + [(text, None, "unknown") for text in NOT_DATES]
 
     assert_same_rows(with_release_dates(texts), expected)
+
+
+def test_terms_are_counted_without_gathering_those_of_many_games(spark):
+    rows = [(1, ["b", "a", "b", "a", "b"]), (2, ["a"]), (3, []), (4, None)]
+    counts = terms.term_counts(spark.createDataFrame(rows, "game_id bigint, tokens array<string>"))
+
+    assert shuffled_rows(counts) == 0
+    assert_same_rows(counts, [(1, "a", 1, 2), (1, "b", 1, 3), (1, "a b", 2, 2), (1, "b a", 2, 2), (2, "a", 1, 1)])
