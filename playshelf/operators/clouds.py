@@ -1,12 +1,13 @@
 """The data behind word clouds: what the descriptions of a taste's seeds talk about most."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from playshelf.functions import named
 from playshelf.functions.text import singular
-from playshelf.operators.seeds import TASTE, seed_texts
-from playshelf.operators.skew import LookupTable, lookup, top_n
-from playshelf.scratch import concurrently, materialize
+from playshelf.operators.seeds import TASTE, from_seed_texts
+from playshelf.operators.skew import LookupTable, top_n
 
 CLOUD_SIZE = 200
 
@@ -16,11 +17,17 @@ PHRASE_THRESHOLD = 30.0
 _NUMBER = r"r'\A[0-9]+\z'"
 
 
-def _seed_words(seeds: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each seed's ``words`` in order, with '' in the place of numbers and of blanked tokens."""
+def _from_seed_words(
+    seeds: DataFrame, documents: DataFrame, count: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """``from_seed_texts`` on each seed's ``words`` in order, with '' in the place of numbers and of blanked tokens."""
     text = f"array_join(transform(tokens, word -> if(NOT word RLIKE {_NUMBER}, word, '')), ' ')"
-    texts = seed_texts(seeds, documents.selectExpr("game_id", f"{text} AS text"), "octet_length(text)")
-    return texts.selectExpr(*TASTE, "split(text, ' ') AS words")
+    return from_seed_texts(
+        seeds,
+        documents.selectExpr("game_id", f"{text} AS text"),
+        "octet_length(text)",
+        lambda texts, are_whole: count(texts.selectExpr(*TASTE, "split(text, ' ') AS words"), are_whole),
+    )
 
 
 def _folded_words(texts: DataFrame) -> DataFrame:
@@ -43,8 +50,8 @@ def _largest(entries: DataFrame, label: str, size: int) -> DataFrame:
 
 def word_frequencies(seeds: DataFrame, documents: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
     """Each taste's commonest words, without numbers and with plurals folded, weighed against the commonest."""
-    words = _folded_words(_seed_words(seeds, documents))
-    return _largest(words, "word", size).select(*TASTE, "rank", "word", "occurrences", "weight")
+    words = _from_seed_words(seeds, documents, lambda texts, _: _largest(_folded_words(texts), "word", size))
+    return words.select(*TASTE, "rank", "word", "occurrences", "weight")
 
 
 def phrase_frequencies(
@@ -56,50 +63,68 @@ def phrase_frequencies(
     can form a phrase. A pair is one if it occurs more often than its words' counts explain, with a
     ``likelihood`` ratio above ``threshold``. Its occurrences then no longer count for the single words.
     """
-    texts = _seed_words(seeds, documents)
-    words = _folded_words(texts)
-    phrases = materialize(_phrases(texts, words, threshold))
-    absorbed = (
-        phrases.selectExpr(*TASTE, "together", "explode(array(head, tail)) AS stem")
-        .groupBy(*TASTE, "stem")
-        .agg(*named(absorbed="sum(together)"))
-    )
-    singles = (
-        LookupTable(absorbed, [*TASTE, "stem"], "octet_length(stem)")
-        .attach(words, "left")
-        .selectExpr(*TASTE, "word AS term", "1 AS words", "occurrences - coalesce(absorbed, 0) AS occurrences")
-    )
-    doubles = phrases.selectExpr(
-        *TASTE, "concat(head_word, ' ', tail_word) AS term", "2 AS words", "together AS occurrences", "likelihood"
-    )
-    entries = singles.where("occurrences > 0").unionByName(doubles, allowMissingColumns=True)
-    return _largest(entries, "term", size).select(
+
+    def cloud(texts: DataFrame, are_whole: bool) -> DataFrame:
+        return _largest(_entries(_stems_and_pairs(texts, are_whole), threshold), "term", size)
+
+    return _from_seed_words(seeds, documents, cloud).select(
         *TASTE, "rank", "term", "words", "occurrences", "weight", "likelihood"
     )
 
 
-def _phrases(texts: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """The repeated pairs of a ``head`` and a ``tail`` stem that stand ``together`` far more often than by chance."""
-    repeated, totals = concurrently(
-        texts.sparkSession,
-        lambda: materialize(words.where("occurrences > 1")),
-        lambda: LookupTable(texts.groupBy(*TASTE).agg(*named(total="sum(size(array_remove(words, '')))")), TASTE),
-    )
-    pairs = (
-        texts.selectExpr(*TASTE, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (one, other)")
-        .where("one != '' AND other != ''")
-        .groupBy(*TASTE, *named(head=singular("one"), tail=singular("other")))
-        .agg(*named(together="count(*)"))
-        .where("together > 1 AND head != tail")
+def _stems_and_pairs(texts: DataFrame, are_whole: bool) -> DataFrame:
+    """How often a ``head`` and a ``tail`` stem stand ``together``, if repeatedly, and their taste's ``total`` words.
+
+    A single stem is its own head and tail, and its row says whether it ``has_singular``.
+    """
+    total = "sum(size(array_remove(words, '')))"
+    if are_whole:
+        texts = texts.selectExpr("*", f"{total} OVER (PARTITION BY {', '.join(TASTE)}) AS total")
+    else:
+        texts = LookupTable(texts.groupBy(*TASTE).agg(*named(total=total)), TASTE).attach(texts)
+    return (
+        texts.selectExpr(*TASTE, "total", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (one, other)")
+        .where("one != ''")
+        .selectExpr("*", f"{singular('one')} AS head", f"{singular('other')} AS next")
+        .selectExpr("*", "explode(array(head, nullif(next, head))) AS tail")
+        .where("tail = head OR (tail IS NOT NULL AND other != '')")
+        .groupBy(*TASTE, "total", "head", "tail")
+        .agg(*named(together="count(*)", has_singular="bool_or(one = head)"))
+        .where("head = tail OR together > 1")
     )
+
+
+def _entries(counted: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that stand together far more often than by chance, and what those leave of the single words.
+
+    A pair meets its stems' rows in windows. Unlike joins, those need no shuffle where a taste lies in one partition.
+    """
+
+    def beside(side: str, aggregate: str) -> str:
+        return f"{aggregate} OVER (PARTITION BY {', '.join(TASTE)}, {side})"
+
     for side in ("head", "tail"):
-        counts = repeated.selectExpr(*TASTE, f"stem AS {side}", f"word AS {side}_word", f"occurrences AS {side}s")
-        pairs = lookup(pairs, counts, [*TASTE, side])
+        has_singular = beside(side, "max(head = tail AND has_singular)")
+        counted = counted.selectExpr(
+            "*",
+            f"{beside(side, 'max(if(head = tail, together, 0))')} AS {side}s",
+            f"if({has_singular}, {side}, concat({side}, 's')) AS {side}_word",
+        )
+    attracted = "head != tail AND together / heads > try_divide(tails, total)"
+    absorbed = "sum(if(head = tail, 0, together))"
     return (
-        totals.attach(pairs)
-        .where("together / heads > try_divide(tails, total)")
-        .selectExpr("*", f"round({_log_likelihood()}, 6) AS likelihood")
-        .where(f"likelihood > {threshold:f}")
+        counted.selectExpr("*", f"if({attracted}, round({_log_likelihood()}, 6), NULL) AS likelihood")
+        .where(f"head = tail OR likelihood > {threshold:f}")
+        .selectExpr("*", f"{beside('tail', absorbed)} AS in_tails")
+        .selectExpr("*", f"{beside('head', absorbed)} AS in_heads")
+        .selectExpr(
+            *TASTE,
+            "if(head = tail, head_word, concat(head_word, ' ', tail_word)) AS term",
+            "if(head = tail, 1, 2) AS words",
+            "if(head = tail, together - in_heads - in_tails, together) AS occurrences",
+            "likelihood",
+        )
+        .where("occurrences > 0")
     )
 
 

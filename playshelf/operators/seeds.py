@@ -18,6 +18,9 @@ TASTE = ("user_id", "strategy")
 # A candidate is scored by this share of the seeds: those closest to it.
 NEIGHBOR_PERCENT = 10
 
+# What a short word takes in a text.
+_WORD_BYTES = 4
+
 
 @dataclass(frozen=True)
 class Strategy:
@@ -75,11 +78,13 @@ def count_seeds(seeds: DataFrame) -> DataFrame:
     return seeds.groupBy(*TASTE).agg(*named(seeds="count(*)"))
 
 
-def seed_texts(seeds: DataFrame, texts: DataFrame, text_bytes: str) -> DataFrame:
-    """Each seed with its taste's number of ``seeds`` and its game's row of ``texts``, ready to be exploded.
+def from_seed_texts(
+    seeds: DataFrame, texts: DataFrame, text_bytes: str, count: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """What ``count`` makes of the seeds, each with its taste's number of ``seeds`` and its game's row of ``texts``.
 
-    While no taste exceeds a task's share, each lies in one partition, and counting its words takes no
-    further shuffle. Otherwise the seeds are spread out, and Spark counts in two stages.
+    It is also told whether the tastes are whole. A taste within a task's share is: it lies in one partition, and
+    counting its words takes no further shuffle. Larger ones are spread out and counted in a second call.
     """
     measures = {"tastes": "count(*)", "seeds": "coalesce(sum(seeds), 0)", "largest": "coalesce(max(seeds), 0)"}
     table, (tastes, measured) = concurrently(
@@ -88,8 +93,13 @@ def seed_texts(seeds: DataFrame, texts: DataFrame, text_bytes: str) -> DataFrame
         lambda: materialize_measured(count_seeds(seeds), **measures),
     )
     counted = lookup(seeds.select(*TASTE, "game_id"), sized(tastes, measured["tastes"]), TASTE)
-    together = measured["largest"] <= min(settings.TILE_SEEDS.of(seeds), measured["seeds"] / task_count(seeds))
-    return table.attach(counted, partition_by=TASTE if together else (*TASTE, "game_id"))
+    limit = min(settings.TILE_SEEDS.of(seeds), measured["seeds"] // task_count(seeds))
+    tasks = measured["seeds"] * table.row_bytes // (_WORD_BYTES * settings.PACK_WORDS.of(seeds))
+    whole = count(table.attach(counted.where(f"seeds <= {limit}"), partition_by=TASTE, min_tasks=tasks), True)
+    if measured["largest"] <= limit:
+        return whole
+    spread = table.attach(counted.where(f"seeds > {limit}"), partition_by=(*TASTE, "game_id"), min_tasks=tasks)
+    return whole.unionByName(count(spread, False))
 
 
 def with_rules(tastes: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:

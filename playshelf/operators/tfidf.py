@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playshelf.functions import named
 from playshelf.functions.predicates import UNFINISHED
 from playshelf.functions.text import terms_of
-from playshelf.operators.seeds import TASTE, Strategy, for_each_strategy, seed_texts, with_rules
+from playshelf.operators.seeds import TASTE, Strategy, for_each_strategy, from_seed_texts, with_rules
 from playshelf.operators.skew import LookupTable
 
 
@@ -22,15 +22,19 @@ def tfidf_fit(seeds: DataFrame, documents: DataFrame, strategies: Sequence[Strat
     """
     terms = documents.select("game_id", F.array_join(F.array_distinct(terms_of("tokens")), ",").alias("terms"))
     bounds = [*TASTE, "seeds", "min_df", "max_df"]
-    return (
-        with_rules(seed_texts(seeds, terms, "octet_length(terms)"), strategies)
-        .where("min_df <= max_df AND terms != ''")
-        .selectExpr(*bounds, "explode(split(terms, ',')) AS term")
-        .groupBy(*bounds, "term")
-        .agg(*named(df="count(*)"))
-        .where("df >= min_df AND df <= max_df")
-        .selectExpr(*TASTE, "term", "df", "ln((1 + seeds) / (1 + df)) + 1 AS idf")
-    )
+
+    def fit(texts: DataFrame, _: bool) -> DataFrame:
+        return (
+            with_rules(texts, strategies)
+            .where("min_df <= max_df AND terms != ''")
+            .selectExpr(*bounds, "explode(split(terms, ',')) AS term")
+            .groupBy(*bounds, "term")
+            .agg(*named(df="count(*)"))
+            .where("df >= min_df AND df <= max_df")
+            .selectExpr(*TASTE, "term", "df", "ln((1 + seeds) / (1 + df)) + 1 AS idf")
+        )
+
+    return from_seed_texts(seeds, terms, "octet_length(terms)", fit)
 
 
 def readiness(

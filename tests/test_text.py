@@ -7,11 +7,12 @@ import time
 from datetime import date
 from html.entities import name2codepoint
 
+from playshelf import settings
 from playshelf.functions.text import MARKUP
 from playshelf.operators import clouds, terms
 from playshelf.operators.catalog import with_release_dates
 from playshelf.plans.texts import description_terms
-from tests.support import assert_same_rows, details, frame, inputs, rows_of, shuffled_rows, stop_list
+from tests.support import assert_same_rows, configured, details, frame, inputs, rows_of, shuffled_rows, stop_list
 
 HTML = {
     None: "",
@@ -141,3 +142,17 @@ def test_terms_are_counted_without_gathering_those_of_many_games(spark):
 
     assert shuffled_rows(counts) == 0
     assert_same_rows(counts, [(1, "a", 1, 2), (1, "b", 1, 3), (1, "a b", 2, 2), (1, "b a", 2, 2), (2, "a", 1, 1)])
+
+
+def test_one_collector_does_not_make_everyone_s_words_cross_a_shuffle(spark):
+    texts = [(game, [*["tower", "defenses", None] * 9, *(f"word{game}x{n}" for n in range(300))]) for game in range(8)]
+    texts += [(game, ["so", "so", None, "deck", "builder"]) for game in range(8, 60)]
+    documents = spark.createDataFrame(texts, "game_id bigint, tokens array<string>")
+    holdings = [(game + 1 if game < 8 else 0, "completed", game) for game in range(60)]
+    seeds = spark.createDataFrame(holdings, "user_id bigint, strategy string, game_id bigint")
+    cloud = clouds.phrase_frequencies(seeds, documents)
+
+    assert shuffled_rows(cloud) < 300
+    assert {row.term for row in cloud.collect() if row.words == 2} == {"tower defenses", "deck builder"}
+    with configured(spark, {settings.TILE_SEEDS.key: "0"}):
+        assert_same_rows(clouds.phrase_frequencies(seeds, documents), cloud)
