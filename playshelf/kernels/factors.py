@@ -1,10 +1,12 @@
 """Inner products between a block of users' and a block of games' learned factors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playshelf.kernels.arrays import DENSE_CELLS, joined, places
+from playshelf.kernels.arrays import DENSE_CELLS, joined, places, ranges
 
 # The best scores among this many of the longest game vectors rule out nearly all of the other games.
 _LEADING_GAMES = 512
@@ -14,25 +16,73 @@ def _factors(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["factors"]).to_numpy().reshape(len(table), -1 if len(table) else 0)
 
 
+def stretches(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices for users and for games that keep all products, but spread games with this Gram matrix evenly.
+
+    Users are long in the directions in which most games are short. So the product of two stretched lengths
+    bounds a score far more closely than that of the plain ones.
+    """
+    strengths, basis = np.linalg.eigh(gram)
+    scales = np.sqrt(np.maximum(strengths / (strengths.max(initial=0) or 1), 1e-8))
+    return basis * scales, basis / scales
+
+
+def stretched_lengths(factors: pa.Array, stretch: np.ndarray) -> pa.Array:
+    """The length of each row's factors before the last, once they are multiplied by ``stretch``."""
+    return pa.array(_lengths(factors.flatten().to_numpy().reshape(-1, len(stretch) + 1)[:, :-1] @ stretch))
+
+
 def best_games(table: pa.Table, count: int) -> pa.Table:
     """Each user's ``count`` highest-scoring games in the tile that reach ``floor`` and aren't in ``played``."""
     users = table.filter(table["is_user"])
     games = table.filter(pc.invert(table["is_user"])).sort_by([("norm", "descending")])
-    tastes, traits, floors, game_ids = _factors(users), _factors(games).T, users["floor"].to_numpy(), games["id"]
-    played = users["played"].combine_chunks()
-    played_rows, played_columns = pc.list_parent_indices(played), pc.index_in(played.flatten(), game_ids)
-    played_rows, played_columns, game_ids = map(np.asarray, (played_rows, played_columns, game_ids))
-
-    parts, height = [], max(DENSE_CELLS // len(games), 1)
-    for start in range(0, len(users), height):
-        scores, needed = tastes[start : start + height] @ traits, floors[start : start + height]
-        cells = slice(*played_rows.searchsorted([start, start + height]))
-        scores[played_rows[cells] - start, played_columns[cells]] = -np.inf
-        if count <= len(games):
-            needed = np.maximum(needed, np.partition(scores[:, : _LEADING_GAMES + count], -count)[:, -count])
-        row, column = np.divmod(np.flatnonzero(scores >= needed[:, None]), len(games))
-        order = np.lexsort((game_ids[column], -scores[row, column], row))
-        best = order[places(row[order]) <= count]
-        parts.append((start + row[best], game_ids[column[best]], scores[row[best], column[best]]))
-    rows, found, scores = joined(parts, 3)
+    tastes, traits, needed = _factors(users), _factors(games), users["floor"].to_numpy().copy()
+    played, game_ids = users["played"].combine_chunks(), games["id"].to_numpy()
+    played_columns = np.asarray(pc.index_in(played.flatten(), games["id"]))
+    plays = played.value_lengths().fill_null(0).to_numpy()
+    first_plays, parts = np.cumsum(plays) - plays, []
+
+    for some, first, scores in _scores(tastes, traits, needed, _LEADING_GAMES + count):
+        row, cells = ranges(first_plays[some], plays[some])
+        column, ids = played_columns[cells] - first, game_ids[first : first + scores.shape[1]]
+        inside = (column >= 0) & (column < len(ids))
+        scores[row[inside], column[inside]] = -np.inf
+        if first == 0 and count <= len(ids):
+            needed[some] = np.maximum(needed[some], np.partition(scores, -count)[:, -count])
+        row, column = np.divmod(np.flatnonzero(scores >= needed[some, None]), len(ids))
+        parts.append(_best(some[row], ids[column], scores[row, column], count))
+    rows, found, scores = _best(*joined(parts, 3), count)
     return pa.table({"user_id": users["id"].take(rows), "game_id": found, "score": scores.astype(float)})
+
+
+def _scores(
+    tastes: np.ndarray, traits: np.ndarray, needed: np.ndarray, leading: int
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Some users, a slab's first game and their scores, for those who may reach what is ``needed`` by then."""
+    first, stop = 0, leading
+    while len(tastes) and first < len(traits):
+        slab = traits[first:stop]
+        active, height = np.flatnonzero(~(_ceilings(tastes, slab) < needed)), max(DENSE_CELLS // len(slab), 1)
+        for start in range(0, len(active), height):
+            some = active[start : start + height]
+            yield some, first, tastes[some] @ slab.T
+        first, stop = stop, 2 * stop
+
+
+def _ceilings(tastes: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    """For each user, a score that none of these games exceeds, with room for rounding."""
+    tastes, traits = tastes.astype(float), traits.astype(float)
+    for_users, for_games = stretches(traits[:, :-1].T @ traits[:, :-1])
+    learned = _lengths(tastes[:, :-1] @ for_users) * _lengths(traits[:, :-1] @ for_games).max()
+    last = np.maximum(tastes[:, -1] * traits[:, -1].max(), tastes[:, -1] * traits[:, -1].min())
+    return learned + last + 1e-4 * _lengths(tastes) * _lengths(traits).max()
+
+
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((ids, -scores, rows))
+    best = order[places(rows[order]) <= count]
+    return rows[best], ids[best], scores[best]
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=1)

@@ -1,12 +1,16 @@
 """Latent tastes from playtime, by implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008)."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.functions import named
-from playshelf.kernels.factors import best_games
+from playshelf.kernels.factors import best_games, stretched_lengths, stretches
+from playshelf.kernels.linear import gram_cells
 from playshelf.learning import RANDOM_SEED
 from playshelf.operators.skew import LookupTable, lookup, rank_across_tasks, rank_within, task_count, top_n
 from playshelf.scratch import concurrently, materialize, materialize_measured
@@ -81,6 +85,7 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
     games, measured = materialize_measured(
         by_norm.selectExpr("game_id", "factors", "norm", f"(rank - 1) div {block_rows} AS block"),
         last_block="coalesce(max(block), 0)",
+        width="max(size(factors))",
     )
     played = lookup(plays, games, ["game_id"]).groupBy("user_id", "block").agg(*named(played="collect_list(game_id)"))
     user_blocks = users.count() // block_rows + 1
@@ -107,42 +112,56 @@ def suggest(users: DataFrame, games: DataFrame, plays: DataFrame, n: int = 10) -
     if measured["last_block"]:
         found = materialize(found)
         floors = found.groupBy("user_id").agg(*named(floor=f"if(count(*) = {n}, float(min(score)), NULL)"))
-        requests = _later_blocks(users.join(floors, "user_id", "left"), games, measured["last_block"])
+        requests = _later_blocks(users.join(floors, "user_id", "left"), games, **measured)
         found = found.unionByName(search(requests, range(1, measured["last_block"] + 1)))
     return top_n(found, ["user_id"], "score DESC, game_id", n).select("user_id", "rank", "game_id", "score")
 
 
-def _later_blocks(users: DataFrame, games: DataFrame, last_block: int) -> DataFrame:
+def _later_blocks(users: DataFrame, games: DataFrame, last_block: int, width: int) -> DataFrame:
     """Each user with every ``block`` after the first whose games could reach the user's ``floor``."""
     # The games from blocks 1, 2, 4 and so on to the end are each summed up by one bound, which keeps their list short.
     starts = [2**power for power in range(last_block.bit_length())]
-    cells = games.where("block > 0").selectExpr(
-        "length(bin(block)) - 1 AS power", f"{_TASTE_NORM} AS taste", "posexplode(factors) AS (place, x)"
+    later, gram = games.where("block > 0"), np.zeros(width**2)
+    vectors = later.selectExpr("CAST(factors AS array<double>) AS vector")
+    parts = vectors.mapInArrow(partial(gram_cells, width=width), "cell bigint, value double")
+    for cell, value in parts.groupBy("cell").sum("value").collect():
+        gram[cell] = value
+    for_users, for_games = stretches(gram.reshape(width, width)[:-1, :-1])
+    cells = later.withColumn("stretched", _stretched(for_games)).selectExpr(
+        "length(bin(block)) - 1 AS power", f"{_TASTE_NORM} AS taste", "stretched", "posexplode(factors) AS (place, x)"
     )
-    extents = cells.groupBy("power", "place").agg(*named(low="min(x)", high="max(x)", taste="max(taste)")).collect()
+    extremes = named(low="min(x)", high="max(x)", taste="max(taste)", stretched="max(stretched)")
+    extents = cells.groupBy("power", "place").agg(*extremes).collect()
     reach = " ".join(
         f"WHEN {_score_bound([row for row in extents if row.power >= power])} < floor THEN {start - 1}"
         for power, start in enumerate(starts)
     )
     return (
         users.selectExpr("user_id", "factors", f"{_TASTE_NORM} AS taste", f"coalesce(floor, {_ANY_SCORE}) AS floor")
-        .selectExpr("* EXCEPT (taste)", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
+        .withColumn("stretched", _stretched(for_users))
+        .selectExpr("*", f"explode(sequence(0L, CASE {reach} ELSE {last_block} END)) AS block")
         .where("block > 0")
+        .drop("taste", "stretched")
     )
 
 
+def _stretched(stretch: np.ndarray) -> Column:
+    return F.arrow_udf(lambda factors: stretched_lengths(factors, stretch), "double")("factors")
+
+
 def _score_bound(extents: list[Row]) -> str:
     """SQL for a score that a user can't exceed with games whose factors lie within these extents.
 
     Each factor adds at most its product with the extreme on the user's side, which bounds by direction. The
-    factors before the last, the popularity, also add at most the product of their lengths.
+    factors before the last, the popularity, also add at most the product of their lengths, plain or stretched.
     """
     terms, largest = [], max(max(-row.low, row.high) for row in extents)
     for place in sorted({row.place for row in extents}):
         own = [row for row in extents if row.place == place]
         high, low = max(row.high for row in own), min(row.low for row in own)
         terms.append(f"factors[{place}] * if(factors[{place}] > 0, {high}D, {low}D)")
-    tastes = f"least({' + '.join(['0', *terms[:-1]])}, taste * {max(row.taste for row in extents)}D)"
+    lengths = (f"{length} * {max(row[length] for row in extents)}D" for length in ("taste", "stretched"))
+    tastes = f"least({' + '.join(['0', *terms[:-1]])}, {', '.join(lengths)})"
     return f"{tastes} + {terms[-1]} + {1e-4 * largest}D * (taste + abs(factors[{len(terms) - 1}]))"
 
 
