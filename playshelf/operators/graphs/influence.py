@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.operators.graphs import MAX_ITERATIONS
-from playshelf.operators.skew import LookupTable, lookup, sized
+from playshelf.operators.repeated_joins import StandingRows
+from playshelf.operators.skew import LookupTable
 from playshelf.scratch import materialize, materialize_measured
 
 # The chance that the walker jumps to any game instead of following a link.
@@ -24,21 +25,26 @@ TOLERANCE = 1e-4
 
 
 class _Network:
-    """The played games with their ``total`` minutes, and the links between them and their players."""
+    """The played games with their ``total`` minutes, and the links between them and their players.
+
+    The links stand still, once ``by_game`` and once ``by_user``. A step shuffles only the values that pass along them.
+    """
 
     def __init__(self, library: DataFrame):
         plays = library.where(PLAYED).selectExpr("user_id", "game_id", "double(playtime_forever) AS minutes")
         self.users = LookupTable(plays.groupBy("user_id").agg(*named(total="sum(minutes)")), ["user_id"])
-        self.links = materialize(self.users.attach(plays).selectExpr(*plays.columns, "minutes / total AS chance"))
+        links = materialize(self.users.attach(plays).selectExpr(*plays.columns, "minutes / total AS chance"))
         diagonal = f"1 - {1 - JUMP}D * sum(minutes * chance) / sum(minutes)"
-        totals = self.links.groupBy("game_id").agg(*named(players="count(*)", total="sum(minutes)", diagonal=diagonal))
+        totals = links.groupBy("game_id").agg(*named(players="count(*)", total="sum(minutes)", diagonal=diagonal))
         self.games = LookupTable(totals, ["game_id"])
+        self.by_game = StandingRows(links.drop("chance"), "game_id")
+        self.by_user = StandingRows(links.drop("minutes"), "user_id")
 
     def multiply(self, state: DataFrame) -> DataFrame:
         """Add ``product`` to a row per game: the system's matrix times the column ``probe``."""
-        rates = sized(state.selectExpr("game_id", "probe / total AS rate"), self.games.rows)
-        visits = lookup(self.links, rates, ["game_id"]).groupBy("user_id").agg(*named(visits="sum(minutes * rate)"))
-        onward = lookup(self.links, sized(visits, self.users.rows), ["user_id"])
+        leaving = self.by_game.join(state.selectExpr("game_id", "probe / total AS rate"), self.games.is_small)
+        visits = leaving.groupBy("user_id").agg(*named(visits="sum(minutes * rate)"))
+        onward = self.by_user.join(visits, self.users.is_small)
         carried = {name: f"max({name})" for name in state.columns if name != "game_id"}
         return (
             state.unionByName(onward.selectExpr("game_id", "chance * visits AS arriving"), allowMissingColumns=True)
@@ -50,6 +56,11 @@ class _Network:
 def influence(library: DataFrame) -> DataFrame:
     """Each played game's number of ``players``, and as ``influence`` the share of steps that end on it."""
     network = _Network(library)
+    with network.by_game, network.by_user:
+        return _solved(network)
+
+
+def _solved(network: _Network) -> DataFrame:
     games = network.games.table
     state = games.select(
         "*", *named(residual=f"{JUMP / max(network.games.rows, 1)}D", influence="0D", direction="0D", effect="0D")

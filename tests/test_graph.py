@@ -79,3 +79,14 @@ def test_mixes_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(spark
         propagation.spread_genres(library, catalog, iterations=3)
 
     assert "Broadcast" not in plans().rpartition("== Physical Plan ==")[2]
+
+
+def test_a_large_network_s_links_stand_still_and_are_released(spark, library, plans):
+    expected = influence(library)
+    spark.catalog.clearCache()
+    with configured(spark, {settings.BROADCAST_BYTES.key: "0", settings.GROUP_ROWS.key: "10"}):
+        found = influence(library)
+
+    assert "InMemoryTableScan" in plans().rpartition("== Physical Plan ==")[2]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert_same_rows(found, expected)
