@@ -1,5 +1,7 @@
 """Themes of the catalog, by latent Dirichlet allocation over the descriptions."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
@@ -19,12 +21,17 @@ THEME_WORDS = 5
 # The fit draws its random numbers block by block, so their number must not follow from the session.
 BLOCKS = 8
 
+# A large catalog gets a block for so many games. Each block adds a table of the model's size to every pass.
+BLOCK_GAMES = 100_000
+
 
 def fit(documents: DataFrame, topics: int, passes: int = 15, blocks: int = BLOCKS) -> PipelineModel | None:
     """A model from ``tokens`` to a ``mix`` of topics; None without any word. Each update reads the whole catalog."""
     described = documents.where("size(tokens) > 0")
-    if described.isEmpty():
+    games = described.count()
+    if not games:
         return None
+    blocks = max(blocks, math.ceil(games / BLOCK_GAMES))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS)
     allocation = LDA(
         k=topics,

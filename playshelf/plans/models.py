@@ -111,7 +111,7 @@ def description_topics(
     """Themes learned from all descriptions, and their shares in each 'game' and each 'user' library.
 
     The shares of one game or user add up to 1. Saves ``topic_model``. The descriptions are fitted in so many
-    ``blocks``, one task each. Raise that number for a large catalog; it also seeds the fit.
+    ``blocks``, one task each, or in more if the catalog is large. Their number also seeds the fit.
     """
     store = Store(spark, data_dir, store_dir)
     documents = materialize(documents_of(store))

@@ -193,6 +193,23 @@ def test_topics_separate_the_themes_and_libraries_average_them(store, world):
     assert np.allclose(users.loc[0], games.reindex(first_library).mean())
 
 
+@pytest.mark.parametrize(("games", "blocks"), [(20, 8), (56, 12)])
+def test_the_tasks_of_a_topic_fit_grow_with_the_catalog(spark, monkeypatch, games, blocks):
+    fitted, fit = [], models.topics.LDA.fit
+
+    def recording(allocation, rows):
+        fitted.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(allocation, rows)
+
+    monkeypatch.setattr(models.topics, "BLOCK_GAMES", 5)
+    monkeypatch.setattr(models.topics.LDA, "fit", recording)
+    documents = spark.range(games).selectExpr("id AS game_id", "array('space', string(id)) AS tokens")
+
+    models.topics.fit(documents, topics=2, passes=1)
+
+    assert fitted == [(blocks, games)]
+
+
 def test_word_vectors_match_games_that_share_no_word(spark, world, tmp_path):
     texts = {900: "space1 space2 space3", 901: "farm4 farm5 farm6", 902: "space4 space5 space6", 903: "race1 race2"}
     catalog = world["game_details"] + [details(number, text) for number, text in texts.items()]
