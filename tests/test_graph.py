@@ -10,7 +10,8 @@ from playshelf.operators.graphs import propagation
 from playshelf.operators.graphs.components import connected_components
 from playshelf.operators.graphs.influence import influence
 from playshelf.operators.recommend import by_game_weight
-from tests.support import assert_same_rows, configured, details, frame, holding
+from playshelf.plans.community import recommend_by_influence
+from tests.support import assert_same_rows, configured, details, frame, holding, inputs
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,15 @@ def test_a_large_network_s_links_stand_still_and_are_released(spark, library, pl
     assert "InMemoryTableScan" in plans().rpartition("== Physical Plan ==")[2]
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
     assert_same_rows(found, expected)
+
+
+def test_lists_by_influence_are_the_same_when_the_links_stand_still(spark, plans, tmp_path):
+    held = [holding(user, game, playtime_forever=1 + user * game) for user in range(4) for game in range(user + 1)]
+    folder = inputs(tmp_path, owned_games=held)
+    expected = recommend_by_influence(spark, folder).collect()
+    with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
+        found = recommend_by_influence(spark, folder).collect()
+
+    assert "InMemoryTableScan" in plans().rpartition("== Physical Plan ==")[2]
+    assert len(found) == len(held)
+    assert_same_rows(found, expected)
