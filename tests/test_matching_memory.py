@@ -63,3 +63,12 @@ def test_a_full_shelf_is_translated_in_portions():
     peak = peak_megabytes(lambda: translated.append(wording.with_word_ids(games, entries)))
 
     assert wording.unpacked(translated[0]["words"].combine_chunks()) == ids and peak < 30
+
+
+def test_all_candidates_of_a_full_pack_are_scored_in_portions():
+    games, scored = pack_of(users=100, seeds=100, words=100), []
+    sizes = (len(sums) for lot in pack.lots(games) for sums in taste.neighbor_sums(lot))
+
+    peak = peak_megabytes(lambda: scored.extend(sizes))
+
+    assert sum(scored) == 100 * 100 and peak < 100
