@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from playshelf.functions import named
 from playshelf.functions.predicates import PLAYED
 from playshelf.operators.graphs import MAX_ITERATIONS
-from playshelf.operators.repeated_joins import StandingRows
+from playshelf.operators.graphs.blocks import NODE, BlockMatrix, Blocks
 from playshelf.operators.skew import LookupTable
-from playshelf.scratch import materialize, materialize_measured
+from playshelf.scratch import materialize, materialize_in_place
 
 # The chance that the walker jumps to any game instead of following a link.
 JUMP = 0.15
@@ -27,29 +27,33 @@ TOLERANCE = 1e-4
 class _Network:
     """The played games with their ``total`` minutes, and the links between them and their players.
 
-    The links stand still, once ``by_game`` and once ``by_user``. A step shuffles only the values that pass along them.
+    The links stand still, once ``by_game`` and once ``by_user``, and so does each game's row. A step shuffles only
+    the values that pass along the links.
     """
 
     def __init__(self, library: DataFrame):
         plays = library.where(PLAYED).selectExpr("user_id", "game_id", "double(playtime_forever) AS minutes")
-        self.users = LookupTable(plays.groupBy("user_id").agg(*named(total="sum(minutes)")), ["user_id"])
-        links = materialize(self.users.attach(plays).selectExpr(*plays.columns, "minutes / total AS chance"))
+        self.blocks, node = Blocks(plays), f"struct({', '.join(NODE)})"
+        totals = plays.groupBy("user_id").agg(*named(total="sum(minutes)"))
+        users = LookupTable(self.blocks.numbered(totals, "user_id"), ["user_id"])
+        played = materialize(
+            users.attach(plays).selectExpr("game_id", "minutes", "minutes / total AS chance", f"{node} AS player")
+        )
         diagonal = f"1 - {1 - JUMP}D * sum(minutes * chance) / sum(minutes)"
-        totals = links.groupBy("game_id").agg(*named(players="count(*)", total="sum(minutes)", diagonal=diagonal))
-        self.games = LookupTable(totals, ["game_id"])
-        self.by_game = StandingRows(links.drop("chance"), "game_id")
-        self.by_user = StandingRows(links.drop("minutes"), "user_id")
+        totals = played.groupBy("game_id").agg(*named(players="count(*)", total="sum(minutes)", diagonal=diagonal))
+        self.games = LookupTable(self.blocks.numbered(totals, "game_id"), ["game_id"])
+        links = materialize(self.games.attach(played).selectExpr(f"{node} AS game", "player", "minutes", "chance"))
+        self.by_game = BlockMatrix(links, "game", "player", "minutes", self.blocks)
+        self.by_user = BlockMatrix(links, "player", "game", "chance", self.blocks)
 
     def multiply(self, state: DataFrame) -> DataFrame:
         """Add ``product`` to a row per game: the system's matrix times the column ``probe``."""
-        leaving = self.by_game.join(state.selectExpr("game_id", "probe / total AS rate"), self.games.is_small)
-        visits = leaving.groupBy("user_id").agg(*named(visits="sum(minutes * rate)"))
-        onward = self.by_user.join(visits, self.users.is_small)
-        carried = {name: f"max({name})" for name in state.columns if name != "game_id"}
+        visits = self.by_game.times(state.selectExpr(*NODE, "probe / total AS value"))
+        carried = {name: f"max({name})" for name in state.columns if name not in NODE}
         return (
-            state.unionByName(onward.selectExpr("game_id", "chance * visits AS arriving"), allowMissingColumns=True)
-            .groupBy("game_id")
-            .agg(*named(**carried, product=f"max(probe) - {1 - JUMP}D * sum(arriving)"))
+            state.unionByName(self.by_user.times(visits), allowMissingColumns=True)
+            .groupBy(*NODE)
+            .agg(*named(**carried, product=f"max(probe) - {1 - JUMP}D * max(value)"))
         )
 
 
@@ -61,13 +65,13 @@ def influence(library: DataFrame) -> DataFrame:
 
 
 def _solved(network: _Network) -> DataFrame:
-    games = network.games.table
+    games = network.blocks.gathered(network.games.table)
     state = games.select(
         "*", *named(residual=f"{JUMP / max(network.games.rows, 1)}D", influence="0D", direction="0D", effect="0D")
     )
     size, step = math.inf, 1.0
     for _ in range(MAX_ITERATIONS):
-        state, measured = materialize_measured(
+        state, measured = materialize_in_place(
             network.multiply(state.selectExpr("*", "residual / diagonal AS probe")),
             size="sum(residual * probe / total)",
             curvature="sum(product * probe / total)",

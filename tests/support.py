@@ -152,6 +152,12 @@ def rows_of(result, *columns: str) -> list[tuple]:
 
 def shuffled_rows(result: DataFrame) -> int:
     """Run a query, and count the rows that it writes to shuffles. What is cached or checkpointed doesn't count."""
+    result.collect()
+    return rows_shuffled_by(result)
+
+
+def rows_shuffled_by(finished: DataFrame) -> int:
+    """``shuffled_rows`` of a query that has run already."""
 
     def written(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -161,8 +167,7 @@ def shuffled_rows(result: DataFrame) -> int:
         own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
         return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
 
-    result.collect()
-    return written(result._jdf.queryExecution().executedPlan())
+    return written(finished._jdf.queryExecution().executedPlan())
 
 
 def _order(row: tuple) -> list:

@@ -7,11 +7,12 @@ import pytest
 
 from playshelf import settings
 from playshelf.operators.graphs import propagation
+from playshelf.operators.graphs.blocks import BlockMatrix, Blocks
 from playshelf.operators.graphs.components import connected_components
 from playshelf.operators.graphs.influence import influence
 from playshelf.operators.recommend import by_game_weight
 from playshelf.plans.community import recommend_by_influence
-from tests.support import assert_same_rows, configured, details, frame, holding, inputs
+from tests.support import assert_same_rows, configured, details, frame, holding, inputs, rows_shuffled_by
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,31 @@ def test_lists_by_influence_are_the_same_when_the_links_stand_still(spark, plans
     assert "InMemoryTableScan" in plans().rpartition("== Physical Plan ==")[2]
     assert len(found) == len(held)
     assert_same_rows(found, expected)
+
+
+def test_a_step_of_influence_shuffles_no_row_per_game_or_link(spark, library, minutes, monkeypatch):
+    frames, steps = type(library), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    with configured(spark, {settings.BROADCAST_BYTES.key: "0"}):
+        influence(library)
+
+    assert 0 < rows_shuffled_by(steps[-1]) < minutes.shape[1]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_the_links_of_a_hub_are_multiplied_in_several_tasks(spark):
+    pairs = [(0, target) for target in range(800)] + [(source, source % 7) for source in range(1, 201)]
+    links = spark.createDataFrame(pairs, "one int, other int")
+    with configured(spark, {settings.BLOCK_LINKS.key: "100"}):
+        blocks = Blocks(links)
+        nodes = blocks.numbered(spark.range(800), "id")
+        for end in links.columns:
+            links = links.join(nodes.selectExpr(f"id AS {end}", f"struct(block, slot) AS {end}_node"), end)
+        with BlockMatrix(links, "one_node", "other_node", "2D", blocks) as matrix:
+            largest = max(matrix.links.rdd.glom().map(len).collect())
+            sums = matrix.times(nodes.selectExpr("*", "id + 1D AS value")).join(nodes, ["block", "slot"]).collect()
+
+    expected = np.bincount([target for _, target in pairs], [2.0 * (source + 1) for source, _ in pairs])
+    assert_same_rows([(row.id, row.value) for row in sums], enumerate(expected.tolist()))
+    assert largest < 300
