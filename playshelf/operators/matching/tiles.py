@@ -65,10 +65,14 @@ def run(kernel: Kernel, tiles: DataFrame, wording: Wording, tiled_rows: int) ->
     """Give the placed games their words and run ``kernel``. A model term's ``game_id`` is its id in the dictionary.
 
     Most tiles are tiny, so they are gathered in packs, those of one user together. A pack gets each of its
-    games' words once and counts their terms once, however many of its users hold the game.
+    games' words once and counts their terms once, however many of its users hold the game. Python holds a pack
+    whole, so there are enough packs to bound both its words and its rows, which outweigh the words of short texts.
     """
     tasks = task_count(tiles)
-    packs = tasks * (1 + tiled_rows * wording.words_per_game // (tasks * settings.PACK_WORDS.of(tiles)))
+    full_packs = max(
+        tiled_rows * wording.words_per_game // settings.PACK_WORDS.of(tiles), tiled_rows // settings.PACK_ROWS.of(tiles)
+    )
+    packs = tasks * (1 + full_packs // tasks)
     pack = f"int(pmod(xxhash64(user_id, candidate_block, seed_block), {packs})) AS pack"
     places = tiles.selectExpr(pack, "game_id", f"role = {MODEL_TERM} AS is_term", "struct(*) AS place")
 
@@ -91,5 +95,7 @@ def run(kernel: Kernel, tiles: DataFrame, wording: Wording, tiled_rows: int) ->
         for lot in lots(pa.Table.from_batches(batches)):
             for result in function(lot):
                 yield from result.to_batches()
+        # A worker outlives its task, and Arrow would keep for it whatever its packs once took.
+        pa.default_memory_pool().release_unused()
 
     return games.drop("game_id", "is_term").groupBy("pack").applyInArrow(run_pack, schema)

@@ -8,6 +8,8 @@ import pyarrow as pa
 
 from playshelf.kernels import pack, taste
 from playshelf.kernels import words as wording
+from playshelf.operators.matching import GameTexts, Matching, tiles
+from playshelf.operators.seeds import BY_COMPLETED
 
 
 def peak_megabytes(action: Callable) -> float:
@@ -72,3 +74,19 @@ def test_all_candidates_of_a_full_pack_are_scored_in_portions():
     peak = peak_megabytes(lambda: scored.extend(sizes))
 
     assert sum(scored) == 100 * 100 and peak < 100
+
+
+def test_a_pack_of_short_texts_has_a_bounded_number_of_rows(spark, monkeypatch):
+    def measured_lots(games: pa.Table):
+        rows = len(games["places"].combine_chunks().flatten())
+        assert rows < 50_000, f"{rows} rows in one pack"
+        return pack.lots(games)
+
+    monkeypatch.setattr(tiles, "lots", measured_lots)
+    documents = spark.range(200).selectExpr("id AS game_id", "array('genre' || id % 7) AS tokens")
+    games = spark.range(300_000).selectExpr("id div 200 AS user_id", "'completed' AS strategy", "id % 200 AS game_id")
+    seeds, candidates = games.where("game_id < 14"), games.where("game_id >= 14")
+
+    scores = Matching(seeds, candidates, GameTexts(spark, lambda: documents), [BY_COMPLETED]).scores()
+
+    assert scores.where("score = 1").count() == 1500 * 186
